@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from batchwright.functions.sql_text import literal, stack
+from batchwright.functions.sql_text import literal
 from batchwright.functions.text import fold, is_filled
 from batchwright.lookups.members import NAME_KEY, Members
-from batchwright.operators.grouping import aggregate
+from batchwright.operators.grouping import aggregate, value_counts
 from batchwright.operators.ordered import scan_groups, sum_before
 from batchwright.plans.feed import BATCH_DATE, Category
 from batchwright.plans.run import Run
@@ -24,12 +24,9 @@ def category_names(extract: DataFrame, categories: Sequence[Category]) -> DataFr
     The columns are lookup, the batch date, name_key, spelling (cleaned) and row_count. Values are
     counted raw and cleaned afterwards, so one spelling may be spread over a few rows.
     """
-    values = stack(["lookup", "raw"], [(literal(c.lookup), c.source) for c in categories])
-    counts = aggregate(
-        extract.selectExpr(BATCH_DATE, values), ["lookup", BATCH_DATE, "raw"], row_count="count(*)"
-    )
-    return counts.where(is_filled("raw")).selectExpr(
-        "lookup", BATCH_DATE, f"{fold('raw')} AS name_key", "trim(raw) AS spelling", "row_count"
+    counts = value_counts(extract, [BATCH_DATE], {c.lookup: c.source for c in categories}, "lookup")
+    return counts.where(is_filled("value")).selectExpr(
+        "lookup", BATCH_DATE, f"{fold('value')} AS name_key", "trim(value) AS spelling", "row_count"
     )
 
 

@@ -13,6 +13,7 @@ from batchwright.functions.comparison import or_default
 from batchwright.functions.sql_text import literal, names_where, stack
 from batchwright.functions.text import clean, fold, is_filled
 from batchwright.operators.grouping import aggregate, latest_rows
+from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed, Field
 
 
@@ -42,7 +43,7 @@ def read_fields(extract: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
 def conform(extract: DataFrame, feed: Feed) -> DataFrame:
     """One conformed row per extract row."""
-    return _beside_raw_text(extract, feed.fields, ARRIVAL_ORDER).selectExpr(
+    return _beside_raw_text(spread_if_small(extract), feed.fields, ARRIVAL_ORDER).selectExpr(
         *ARRIVAL_ORDER,
         f"{fold(feed.key.target)} AS {feed.match_key}",
         *(field.conformed for field in feed.fields),

@@ -1,10 +1,12 @@
 """Aggregations. Each combines rows before the shuffle, so a hot key costs one row per task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwright.functions.sql_text import literal, stack
+
 
 def aggregate(rows: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per value of ``by``, with a column for each named SQL aggregate."""
@@ -19,3 +21,18 @@ def latest_rows(
     payload = ", ".join(column for column in rows.columns if column not in by)
     latest = f"max_by(struct({payload}), struct({', '.join(order)}))"
     return aggregate(rows, by, _latest=latest, **measures).selectExpr(*by, "_latest.*", *measures)
+
+
+def value_counts(
+    rows: DataFrame, by: Sequence[str], values: Mapping[str, str], label: str
+) -> DataFrame:
+    """Count the values of several expressions in one scan.
+
+    The columns are ``by``, ``label`` for the expression's name in ``values``, value and row_count.
+    """
+    # Positions are cheaper to hash and shuffle than names, which are put back afterwards.
+    cells = [(str(position), value) for position, value in enumerate(values.values(), 1)]
+    stacked = rows.selectExpr(*by, stack(["position", "value"], cells))
+    name = f"elt(position, {', '.join(map(literal, values))}) AS {label}"
+    counts = aggregate(stacked, stacked.columns, row_count="count(*)")
+    return counts.selectExpr(*by, name, "value", "row_count")

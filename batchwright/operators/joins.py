@@ -38,6 +38,11 @@ def total_bytes(rows: DataFrame) -> str:
     return f"coalesce(sum({' + '.join([fixed, *lengths])}), 0)"
 
 
+def measure(rows: DataFrame) -> Sized:
+    """Measure rows that are cheap to read twice."""
+    return Sized(rows, rows.selectExpr(total_bytes(rows)).first()[0])
+
+
 def store_sized(rows: DataFrame, label: str) -> Sized:
     """Materialize ``rows`` and measure them in the same pass."""
     measured = Observation()

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -12,6 +14,11 @@ class Table:
     columns: Mapping[str, str]
     partitioned_by: str | None = None
 
+    @classmethod
+    def like(cls, rows: DataFrame, name: str, partitioned_by: str | None = None) -> "Table":
+        """A table for a job's result, with the columns that the result has."""
+        return cls(name, dict(rows.dtypes), partitioned_by)
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())

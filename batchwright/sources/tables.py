@@ -36,7 +36,7 @@ class Tables:
         parts = self.parts_of(table)
         if not (table.partitioned_by and parts):
             return self._scan(table, parts)
-        scans = [self._live_partitions(table, part) for part in parts]
+        scans = [live_rows(self._scan(table, [part]), table, part) for part in parts]
         return reduce(DataFrame.unionByName, scans).selectExpr(*table.columns)
 
     def read_together(self, tables: Sequence[Table]) -> DataFrame:
@@ -45,14 +45,15 @@ class Tables:
         parts = [part for table in tables for part in self.parts_of(table)]
         return self._scan(Table("combined", columns), parts)
 
-    def _live_partitions(self, table: Table, part: Part) -> DataFrame:
-        rows = self._scan(table, [part])
-        if not part.replaced:
-            return rows
-        column = table.partitioned_by
-        return rows.where(f"{column} IS NULL OR NOT {is_one_of(column, part.replaced)}")
-
     def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return inline_rows(self.spark, [], table.ddl).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
+
+
+def live_rows(rows: DataFrame, table: Table, part: Part) -> DataFrame:
+    """The rows read from a part, without those of its replaced partitions."""
+    if not part.replaced:
+        return rows
+    column = table.partitioned_by
+    return rows.where(f"{column} IS NULL OR NOT {is_one_of(column, part.replaced)}")

@@ -151,6 +151,11 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, {f.removesuffix(".parquet"): [Part(f"{folder.path}/{f}")] for f in files})
 
 
+def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """One table of a warehouse or of a plain folder of tables."""
+    return open_tables(spark, location).read(table)
+
+
 def open_branch(spark: SparkSession, location: str, only: Sequence[Table] = ()) -> Warehouse:
     """A scratch warehouse that starts from the tables at ``location``, or ``only`` some of them.
 

@@ -45,7 +45,9 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+            self._files.delete(draft, False)
+            error = FileExistsError if self._files.exists(target) else OSError
+            raise error(f"cannot create {self.path}/{name}")
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

@@ -16,7 +16,7 @@ class Part:
     """A Parquet file or folder of a table, less the partitions that later parts have replaced."""
 
     path: str
-    replaced: Sequence[str] = ()
+    replaced: tuple[str, ...] = ()
 
 
 class Tables:

@@ -8,7 +8,7 @@ follow the newest commit, so they never see the output of a run that failed or w
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,33 +24,64 @@ _DATA = "data"
 
 
 class CommitConflict(Exception):
-    """Another writer committed first. Nothing was published: reopen the warehouse and rerun."""
+    """Another writer changed the same table first. Nothing was published: refresh and rerun."""
+
+
+@dataclass(frozen=True)
+class _Commit:
+    version: int
+    parts: Mapping[str, Sequence[Part]]
+    marks: Mapping[str, str]
+
+    @classmethod
+    def newest(cls, root: Folder) -> "_Commit":
+        state = json.loads(root.read_text(f"{_COMMITS}/{root.names(_COMMITS)[-1]}"))
+        parts = {
+            table: [Part(part["path"], tuple(part["replaced"])) for part in listed]
+            for table, listed in state["parts"].items()
+        }
+        return cls(state["version"], parts, state["marks"])
+
+    def write(self, root: Folder) -> None:
+        """Raises ``FileExistsError`` if this version is taken."""
+        root.create_text(f"{_COMMITS}/{self.version:010d}.json", json.dumps(asdict(self), indent=1))
 
 
 class Warehouse(Tables):
-    """The tables as of the newest commit at the time of opening, plus this object's own commits.
+    """The tables as they were when opened or last refreshed, plus this object's own commits.
 
     A table that was never written is empty. ``marks`` are small notes on the progress of jobs,
     committed together with their data.
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, {})
         self.root = Folder(spark, root)
-        newest = self.root.names(_COMMITS)[-1]
-        state = json.loads(self.root.read_text(f"{_COMMITS}/{newest}"))
-        parts = {name: [Part(**part) for part in found] for name, found in state["tables"].items()}
-        super().__init__(spark, parts)
-        self.version: int = state["version"]
-        self.marks: Mapping[str, str] = state["marks"]
+        self.refresh()
 
     @classmethod
     def create(
-        cls, spark: SparkSession, root: str, adopt: Mapping[str, Sequence[Part]] | None = None
+        cls, spark: SparkSession, root: str, adopt: Tables | None = None, only: Sequence[Table] = ()
     ) -> "Warehouse":
-        """Start a warehouse. Adopted parts are read where they lie and are never changed."""
-        _write_commit(Folder(spark, root), 0, adopt or {}, {})
+        """Start a warehouse, empty or from the tables of ``adopt``, or ``only`` some of them.
+
+        Adopted files are read where they lie and are never changed.
+        """
+        parts = adopt.parts if adopt else {}
+        if only:
+            parts = {table.name: adopt.parts_of(table) for table in only}
+        _Commit(0, parts, {}).write(Folder(spark, root))
         return cls(spark, root)
 
+    @property
+    def version(self) -> int:
+        return self._head.version
+
+    def refresh(self) -> None:
+        """Catch up with the commits of other writers."""
+        self._head = _Commit.newest(self.root)
+        self.parts, self.marks = self._head.parts, self._head.marks
+
     def parts_of(self, table: Table) -> Sequence[Part]:
         return self.parts.get(table.name, [])
 
@@ -63,15 +94,25 @@ class Warehouse(Tables):
         return self.read(table)
 
     def publish(self, changed: Mapping[str, Sequence[Part]], marks: Mapping[str, str]) -> None:
-        """Make written parts visible; this is the one step that readers can notice."""
-        parts, marks = {**self.parts, **changed}, {**self.marks, **marks}
-        _write_commit(self.root, self.version + 1, parts, marks)
-        self.version, self.parts, self.marks = self.version + 1, parts, marks
+        """Make written parts visible. Writers of different tables do not hinder each other."""
+        while True:
+            head = self._head
+            if clashes := [t for t in changed if head.parts.get(t) != self.parts.get(t)]:
+                raise CommitConflict(f"{', '.join(clashes)} changed since this run read it")
+            commit = _Commit(head.version + 1, {**head.parts, **changed}, {**head.marks, **marks})
+            try:
+                commit.write(self.root)
+            except FileExistsError:
+                self._head = _Commit.newest(self.root)
+            else:
+                break
+        self._head = commit
+        self.parts, self.marks = {**self.parts, **changed}, {**self.marks, **marks}
 
     def unused_folders(self) -> list[str]:
-        """Data folders outside the newest commit. Delete them once no reader or load is running."""
+        """The data folders outside the newest commit; they may go once nothing is using them."""
         data = f"{self.root.path}/{_DATA}/"
-        paths = (part.path for parts in self.parts.values() for part in parts)
+        paths = (part.path for parts in _Commit.newest(self.root).parts.values() for part in parts)
         used = {path.removeprefix(data).split("/")[0] for path in paths}
         written = self.root.names(_DATA) if self.root.has(_DATA) else []
         return [data + name for name in written if name not in used]
@@ -96,8 +137,8 @@ class Transaction:
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date]) -> "Transaction":
         """Replace some partitions of a table that is stored by date, leaving the others alone."""
-        replaced = {day.isoformat() for day in dates}
-        kept = [Part(p.path, sorted(replaced.union(p.replaced))) for p in self._parts_of(table)]
+        days = [day.isoformat() for day in dates]
+        kept = [Part(p.path, tuple(sorted({*days, *p.replaced}))) for p in self._parts_of(table)]
         self._changed[table.name] = [*kept, self._queue(table, rows)]
         return self
 
@@ -162,20 +203,8 @@ def open_branch(spark: SparkSession, location: str, only: Sequence[Table] = ())
     Nothing is copied and the original never changes, so any job can be tried on real data.
     """
     tables = open_tables(spark, location)
-    parts = {table.name: tables.parts_of(table) for table in only} or tables.parts
-    return Warehouse.create(spark, Scratch(spark, "branch").path, parts)
+    return Warehouse.create(spark, Scratch(spark, "branch").path, tables, only)
 
 
 def _new_folder(label: str) -> str:
     return f"{_DATA}/{label}-{uuid.uuid4().hex}"
-
-
-def _write_commit(
-    root: Folder, version: int, parts: Mapping[str, Sequence[Part]], marks: Mapping[str, str]
-) -> None:
-    tables = {name: [asdict(part) for part in found] for name, found in parts.items()}
-    state = json.dumps({"version": version, "tables": tables, "marks": marks}, indent=1)
-    try:
-        root.create_text(f"{_COMMITS}/{version:010d}.json", state)
-    except FileExistsError as error:
-        raise CommitConflict(f"commit {version} of {root.path} exists already") from error

@@ -51,10 +51,14 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.root.path}/streams/{self.name}")
             .trigger(**when)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._on_trigger)
             .start()
         )
 
     def drain(self, arrivals: DataFrame) -> None:
         """Process everything that has arrived so far, then return."""
         self.start(arrivals).awaitTermination()
+
+    def _on_trigger(self, rows: DataFrame, trigger: int) -> None:
+        self.warehouse.refresh()
+        self.apply(rows, trigger)

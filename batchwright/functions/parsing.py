@@ -11,36 +11,50 @@ AMOUNT_TYPE = "decimal(19,4)"
 CURRENCY_SIGNS = "$€£¥"
 MAX_MONEY = "922337203685477.5807"
 
-_YEAR = r"((?!0000)\d{4})"
-_DAY = rf"{_YEAR}-(\d\d)-(\d\d)|{_YEAR}(\d\d)(\d\d)|(\d\d?)/(\d\d?)/{_YEAR}"
-_TIME = r"[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?"
-# Year, month and day of whichever layout in _DAY matched; the other groups are empty.
-_ISO_DAY = "$1$4$9-$2$5$7-$3$6$8"
-
+# The three layouts of a day, and the time of day that may follow each.
+_YEAR = r"(?!0000)\d{4}"
+_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
+_COMPACT_DAY = rf"({_YEAR})(\d\d)(\d\d)"
+_MONTH_FIRST_DAY = rf"(\d\d?)/(\d\d?)/({_YEAR})"
+_TIME = r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?"
+
+_INTEGER = r"[+-]?\d+"
 _UNSIGNED = r"(?:\d+(?:\.\d*)?|\.\d+)"
+_MONEY = rf"(?:[+-][{CURRENCY_SIGNS}]?|[{CURRENCY_SIGNS}][+-]?)?{_UNSIGNED}"
 
 
 def parse_date(text: str) -> str:
     """A real day as yyyy-MM-dd, yyyyMMdd or M/d/yyyy. A time may follow and is dropped."""
-    # The last alternative swallows any other text, which leaves nothing that a cast accepts.
-    layouts = rf"(?s)^(?:(?:{_DAY})(?:{_TIME})?\z|.+)"
-    iso_day = f"regexp_replace(nullif(trim({text}), ''), r'{layouts}', '{_ISO_DAY}')"
+    day = f"trim({text})"
+    iso_day = f"""CASE
+        WHEN {_has_shape(day, _ISO_DAY + _TIME)} THEN left({day}, 10)
+        WHEN {_has_shape(day, _COMPACT_DAY + _TIME)}
+            THEN regexp_replace({day}, r'{_COMPACT_DAY}.*', '$1-$2-$3')
+        WHEN {_has_shape(day, _MONTH_FIRST_DAY + _TIME)}
+            THEN regexp_replace({day}, r'{_MONTH_FIRST_DAY}.*', '$3-$1-$2') END"""
     return f"try_cast({iso_day} AS date)"
 
 
 def parse_integer(text: str, data_type: str) -> str:
     """An optional sign and digits, within the range of ``data_type``."""
-    return rf"try_cast(regexp_substr(trim({text}), r'^[+-]?\d+\z') AS {data_type})"
+    number = f"trim({text})"
+    return f"IF({_has_shape(number, _INTEGER)}, try_cast({number} AS {data_type}), NULL)"
 
 
 def parse_decimal(text: str) -> str:
     """An optional sign and digits with at most one point, rounded half away from zero."""
-    return rf"try_cast(regexp_substr(trim({text}), r'^[+-]?{_UNSIGNED}\z') AS {AMOUNT_TYPE})"
+    number = f"trim({text})"
+    is_decimal = _has_shape(number, f"[+-]?{_UNSIGNED}")
+    return f"IF({is_decimal}, try_cast({number} AS {AMOUNT_TYPE}), NULL)"
 
 
 def parse_money(text: str) -> str:
     """A decimal that may hold commas anywhere and one currency sign next to its plus or minus."""
-    shape = rf"^(?:[+-][{CURRENCY_SIGNS}]?|[{CURRENCY_SIGNS}][+-]?)?{_UNSIGNED}\z"
-    checked = f"regexp_substr(replace(trim({text}), ',', ''), r'{shape}')"
-    amount = f"try_cast(translate({checked}, '{CURRENCY_SIGNS}', '') AS {AMOUNT_TYPE})"
-    return f"IF(abs({amount}) <= {MAX_MONEY}, {amount}, NULL)"
+    is_money = _has_shape(f"replace(trim({text}), ',', '')", _MONEY)
+    amount = f"try_cast(regexp_replace({text}, '[ ,{CURRENCY_SIGNS}]', '') AS {AMOUNT_TYPE})"
+    return f"IF({is_money} AND abs({amount}) <= {MAX_MONEY}, {amount}, NULL)"
+
+
+def _has_shape(text: str, pattern: str) -> str:
+    # A $ would also match before a final line break.
+    return rf"{text} RLIKE r'^{pattern}\z'"

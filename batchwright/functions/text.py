@@ -4,12 +4,12 @@
 FLAG_WORDS = {"YES": 1, "TRUE": 1, "NO": 0, "FALSE": 0}
 
 # Either the whole text is digits, or it ends in digits within parentheses.
-_EMPLOYEE_ID = r"^\d+\z|(?<=\()\d+(?=\)\z)"
+_EMPLOYEE_ID = r"^\d+\z|\(\d+\)\z"
 
 
 def clean(text: str) -> str:
     """Drop outer spaces (U+0020 only); text that is then empty becomes null."""
-    return f"nullif(trim({text}), '')"
+    return f"IF(trim({text}) != '', trim({text}), NULL)"
 
 
 def is_filled(text: str) -> str:
@@ -40,4 +40,5 @@ def yes_no_flag(text: str) -> str:
 
 def employee_id(text: str) -> str:
     """The id in ``0042`` or ``Some Name (0042)``, with its leading zeros; otherwise null."""
-    return f"regexp_substr(trim({text}), r'{_EMPLOYEE_ID}')"
+    digits = f"replace(substring_index(trim({text}), '(', -1), ')', '')"
+    return f"IF(trim({text}) RLIKE r'{_EMPLOYEE_ID}', {digits}, NULL)"

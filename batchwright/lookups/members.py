@@ -15,6 +15,9 @@ from batchwright.sources.tables import Tables
 
 NAME_KEY = ["lookup", "name_key"]
 
+# About sixty members: up to here, searching a map entry by entry is faster than a join.
+_INLINE_BYTES = 8 * 1024
+
 
 class Members:
     """``rows`` holds lookup, member_id, member_name and name_key, the name's folded form."""
@@ -69,31 +72,27 @@ class Members:
 
         The three columns of ``mapping`` are a lookup, a key and a value, with at most one row per
         member. ``keys`` gives each lookup the expression to look up and the name of the new column.
-        Lookups within the broadcast limit share one broadcast; any other gets a join of its own.
+        A lookup of a few dozen members becomes a literal map; any other is joined.
         """
-        sizes = {lookup: 0 for lookup in keys} | {k: t.size for k, t in self._totals.items()}
-        limit = broadcast_limit(rows.sparkSession)
-        small = [lookup for lookup in keys if sizes[lookup] <= limit]
+        limit = min(_INLINE_BYTES, broadcast_limit(rows.sparkSession))
         entries = mapping.toDF("lookup", "key", "value")
-
-        def dimension(lookups: Sequence[str]) -> DataFrame:
-            chosen = entries.where(is_one_of("lookup", lookups))
-            return chosen.selectExpr("struct(lookup, key)", "value")
-
-        shared = dimension(small)
-        rows = rows.selectExpr(
-            "*",
-            *(
-                f"named_struct('lookup', {literal(lookup)}, 'key', {key}) AS _in_{lookup}"
-                for lookup, (key, _) in keys.items()
-            ),
+        joined = [lookup for lookup in keys if self._size_of(lookup) > limit]
+        maps = _literal_maps(entries, [lookup for lookup in keys if lookup not in joined])
+        for lookup in joined:
+            key, column = keys[lookup]
+            own = entries.where(f"lookup = {literal(lookup)}").drop("lookup")
+            dimension = Sized(own, self._size_of(lookup)).renamed("_key", column)
+            keyed = rows.selectExpr("*", f"{key} AS _key")
+            rows = join_dimension(keyed, dimension, ["_key"]).drop("_key")
+        inlined = (
+            f"try_element_at({maps[lookup]}, {key}) AS {column}"
+            for lookup, (key, column) in keys.items()
+            if lookup in maps
         )
-        # Shuffled joins come first, while the rows are still narrow.
-        for lookup in sorted(keys, key=small.__contains__):
-            side = Sized(shared if lookup in small else dimension([lookup]), sizes[lookup])
-            on = f"_in_{lookup}"
-            rows = join_dimension(rows, side.renamed(on, keys[lookup][1]), [on])
-        return rows.drop(*(f"_in_{lookup}" for lookup in keys))
+        return rows.selectExpr("*", *inlined)
+
+    def _size_of(self, lookup: str) -> int:
+        return self._totals[lookup].size if lookup in self._totals else 0
 
     @cached_property
     def _totals(self) -> dict[str, Row]:
@@ -106,3 +105,14 @@ def fact_by_name(tables: Tables, feed: Feed, folded: bool = True) -> DataFrame:
     named = Members.read(tables, feed.categories).with_names(tables.read(feed.fact), folded)
     names = {category.target: category.conformed for category in feed.categories}
     return named.selectExpr(*(names.get(column, column) for column in feed.fact.columns))
+
+
+def _literal_maps(entries: DataFrame, lookups: Sequence[str]) -> dict[str, str]:
+    """An SQL map from key to value for each of ``lookups``, which are known to be tiny."""
+    rows = sorted(entries.where(is_one_of("lookup", lookups)).collect()) if lookups else []
+    map_type = "map<{key}, {value}>".format(**dict(entries.dtypes))
+    maps = {}
+    for lookup in lookups:
+        pairs = (f"{literal(key)}, {literal(value)}" for own, key, value in rows if own == lookup)
+        maps[lookup] = f"CAST(map({', '.join(pairs)}) AS {map_type})"
+    return maps

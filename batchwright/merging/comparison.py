@@ -2,15 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from batchwright.functions.comparison import or_default
 from batchwright.lookups.members import Members
 from batchwright.operators import merge
-from batchwright.operators.conform import good_rows, latest_good_rows
-from batchwright.operators.grouping import aggregate, latest_rows
-from batchwright.operators.merge import STANDARD, MergePolicy
+from batchwright.operators.conform import latest_good_rows
+from batchwright.operators.grouping import aggregate
 from batchwright.operators.source_systems import home_source
-from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
-from batchwright.plans.run import Run
+from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.plans.tables import SOURCE_REGISTRY
 from batchwright.sources.tables import Tables
 
@@ -23,12 +20,7 @@ class Comparison:
         self._home = home_source(tables.read(SOURCE_REGISTRY), feed)
         self._members = Members.read(tables, feed.categories)
         self._extract = tables.read(feed.extract)
-        self._fact = tables.read(feed.fact)
-        self._stored = self._home.own_rows(self._fact)
-
-    def merged(self, run: Run, policy: MergePolicy = STANDARD) -> DataFrame:
-        """The whole fact after one merge of each key's newest state."""
-        return merge.upsert(self._fact, self._newest(policy), self._feed, self._home, run, policy)
+        self._stored = self._home.own_rows(tables.read(feed.fact))
 
     def change_feed(self) -> DataFrame:
         """The keys that a standard merge would INSERT or UPDATE."""
@@ -75,10 +67,5 @@ class Comparison:
         batches = self._extract.selectExpr(BATCH_DATE).distinct()
         return batches.join(counts, BATCH_DATE, "left").fillna(0)
 
-    def _newest(self, policy: MergePolicy = STANDARD) -> DataFrame:
-        """Each key's latest good row; if the policy has a recency, that decides first."""
-        order = list(ARRIVAL_ORDER)
-        if policy.recency:
-            order.insert(0, or_default(policy.recency, self._feed.attribute_types[policy.recency]))
-        rows = latest_rows(good_rows(self._extract, self._feed), [self._feed.match_key], order)
-        return self._members.with_ids(rows)
+    def _newest(self) -> DataFrame:
+        return self._members.with_ids(latest_good_rows(self._extract, self._feed))

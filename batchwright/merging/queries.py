@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.merging import history
 from batchwright.merging.comparison import Comparison
+from batchwright.merging.upsert import upsert_extract
 from batchwright.operators.conform import latest_good_rows
 from batchwright.operators.control import batch_calendar
 from batchwright.operators.merge import STANDARD, MergePolicy
@@ -84,5 +85,5 @@ def link_candidate_ids(spark: SparkSession, location: str) -> DataFrame:
 
 def _merge(spark: SparkSession, location: str, run: Run, policy: MergePolicy) -> DataFrame:
     branch = open_branch(spark, location)
-    merged = Comparison(branch, APPLICATIONS).merged(run, policy)
-    return branch.replace(APPLICATIONS.fact, merged).drop(*LINEAGE_COLUMNS)
+    upsert_extract(branch, APPLICATIONS, run, policy)
+    return branch.read(APPLICATIONS.fact).drop(*LINEAGE_COLUMNS)

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from batchwright.functions.comparison import or_default
-from batchwright.functions.sql_text import literal, names_where, stack
+from batchwright.functions.sql_text import compiled_apart, literal, names_where, stack
 from batchwright.functions.text import clean, fold, is_filled
 from batchwright.operators.grouping import aggregate, latest_rows
 from batchwright.operators.partitions import spread_if_small
@@ -19,7 +19,9 @@ from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed, Field
 
 def clean_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Trim the named text columns and turn blanks into nulls."""
-    return replace_columns(rows, {column: clean(column) for column in columns})
+    first, *others = columns
+    cleaned = {first: compiled_apart(clean(first)), **{c: clean(c) for c in others}}
+    return replace_columns(rows, cleaned)
 
 
 def fill_nulls(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -68,7 +70,7 @@ def latest_good_rows(extract: DataFrame, feed: Feed, per_batch: bool = False) ->
 
 def with_faults(extract: DataFrame, feed: Feed) -> DataFrame:
     """Raw rows plus ``bad_columns`` and a ``reason``: BLANK_KEY, BAD_VALUE, or null if good."""
-    bad_columns = names_where({f.source: is_rejected(f) for f in feed.strict_fields})
+    bad_columns = names_where({f.source: _is_rejected(f) for f in feed.strict_fields})
     reason = f"""CASE WHEN NOT {is_filled(feed.key.source)} THEN 'BLANK_KEY'
                       WHEN bad_columns IS NOT NULL THEN 'BAD_VALUE' END"""
     checked = extract.selectExpr("*", f"{bad_columns} AS bad_columns")
@@ -77,15 +79,15 @@ def with_faults(extract: DataFrame, feed: Feed) -> DataFrame:
 
 def bad_values(extract: DataFrame, feed: Feed) -> DataFrame:
     """One row per distinct extract row and rejected value, with the text exactly as it came."""
-    rejected = [
-        (literal(f.source), f"IF({is_rejected(f)}, {f.source}, NULL)") for f in feed.strict_fields
-    ]
-    values = extract.selectExpr(
+    key, strict = feed.key, feed.strict_fields
+    rejected = extract.selectExpr(
         "row_id",
         BATCH_DATE,
-        f"{feed.key.value} AS {feed.key.target}",
-        stack(["column_name", "raw_value"], rejected),
+        f"{compiled_apart(key.value)} AS {key.target}",
+        *(f"IF({_is_rejected(f)}, {f.source}, NULL) AS {f.source}" for f in strict),
     )
+    cells = stack(["column_name", "raw_value"], [(literal(f.source), f.source) for f in strict])
+    values = rejected.selectExpr("row_id", BATCH_DATE, key.target, cells)
     return values.where("raw_value IS NOT NULL").distinct()
 
 
@@ -98,16 +100,18 @@ def key_problems(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(f"{key} = '' OR row_count > 1").selectExpr("*", f"{problem} AS problem")
 
 
-def is_rejected(field: Field) -> str:
+def _is_rejected(field: Field) -> str:
     """An SQL test on a raw row: the field is not blank, and yet its rule reads it as null."""
     return f"({is_filled(field.source)} AND {field.value} IS NULL)"
 
 
 def _beside_raw_text(extract: DataFrame, fields: Sequence[Field], keep: Sequence[str]) -> DataFrame:
     """Typed values next to the text of the strict ones, so that each is parsed only once."""
+    first, *others = fields
     return extract.selectExpr(
         *keep,
-        *(f"{field.value} AS {field.conformed}" for field in fields),
+        f"{compiled_apart(first.value)} AS {first.conformed}",
+        *(f"{field.value} AS {field.conformed}" for field in others),
         *(f"{field.source} AS _raw_{field.source}" for field in fields if field.rule.strict),
     )
 

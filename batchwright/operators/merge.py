@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from batchwright.functions.comparison import or_default, row_differs, value_differs
-from batchwright.functions.sql_text import literal
+from batchwright.functions.sql_text import compiled_apart, literal
 from batchwright.functions.text import fold
 from batchwright.operators.source_systems import HomeSource
 from batchwright.operators.versions import changed_versions, over_batches
@@ -90,7 +90,7 @@ def apply_plan(
         **(run.update_stamp if policy.keep_created else run.stamp),
         "last_change_batch": BATCH_DATE,
     }
-    on_insert = {key: key, "first_batch": "first_batch"}
+    on_insert = {key: compiled_apart(key), "first_batch": "first_batch"}
     if policy.keep_created:
         on_insert |= run.create_stamp
     return plan.where("is_final").selectExpr(
@@ -100,19 +100,6 @@ def apply_plan(
     )
 
 
-def upsert(
-    fact: DataFrame,
-    source: DataFrame,
-    feed: Feed,
-    home: HomeSource,
-    run: Run,
-    policy: MergePolicy = STANDARD,
-) -> DataFrame:
-    """The whole fact after merging a source with one row per key. Other systems skip the join."""
-    plan = plan_merge(source, home.own_rows(fact), feed, policy)
-    return home.other_rows(fact).unionByName(apply_plan(plan, feed, home, run, policy))
-
-
 def change_feed(plan: DataFrame, feed: Feed, home: HomeSource) -> DataFrame:
     """The action and the key, in the source's spelling, of each source row that a plan acts on."""
     acted_on = plan.where("merge_action IS NOT NULL")
@@ -136,9 +123,13 @@ def column_changes(source: DataFrame, stored: DataFrame, feed: Feed) -> DataFram
                NULL)"""
         for column, data_type in feed.attribute_types.items()
     ]
-    return pair_rows(source, stored, feed, "inner").selectExpr(
-        f"stored_{feed.key.target} AS {feed.key.target}",
-        f"inline(array_compact(array({', '.join(changes)})))",
+    key, listed = feed.key.target, compiled_apart(f"array({', '.join(changes)})")
+    return (
+        pair_rows(source, stored, feed, "inner")
+        .selectExpr(f"stored_{key} AS {key}", f"{listed} AS changes")
+        .selectExpr(key, "explode_outer(changes) AS change")
+        .where("change IS NOT NULL")
+        .selectExpr(key, "change.*")
     )
 
 
@@ -150,4 +141,4 @@ def _action(feed: Feed, policy: MergePolicy) -> str:
         overwrite += f" AND {offered} >= {or_default('stored_' + policy.recency, data_type)}"
     return f"""CASE WHEN {feed.key.target} IS NULL THEN NULL
                     WHEN stored_{feed.key.target} IS NULL THEN 'INSERT'
-                    WHEN {overwrite} THEN 'UPDATE' END"""
+                    WHEN {compiled_apart(overwrite)} THEN 'UPDATE' END"""

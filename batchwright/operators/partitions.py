@@ -2,17 +2,27 @@
 
 from pyspark.sql import DataFrame
 
-# A quarter of a usual Parquet row group, which is the smallest unit that a task can read.
-_BYTES_PER_CORE = 32 * 1024 * 1024
+# Per core: the size below which Spark makes fewer splits than there are cores, and that of a usual
+# Parquet row group, which no two tasks can share.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs far more than reading it.
 
-    An input whose own splits can occupy the cluster is returned as it is, without a shuffle.
+    An input whose own splits occupy the cluster is returned as it is, without a shuffle.
     """
-    if rows.isStreaming:
-        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _leaves_cores_idle(rows, cores) else rows
+
+
+def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
+    if rows.isStreaming:
+        return False
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return rows.repartition(cores) if size < cores * _BYTES_PER_CORE else rows
+    if size < cores * _LEAST_SPLIT_BYTES:
+        return size > _LEAST_SPLIT_BYTES / 4
+    if size > cores * _ROW_GROUP_BYTES:
+        return False
+    return rows.selectExpr("spark_partition_id()").distinct().count() < cores / 2

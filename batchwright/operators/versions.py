@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.functions.comparison import row_differs, value_differs
-from batchwright.functions.sql_text import names_where, stack
+from batchwright.functions.sql_text import compiled_apart, names_where, stack
 from batchwright.plans.feed import BATCH_DATE, Feed
 
 
@@ -20,8 +20,8 @@ def changed_versions(rows: DataFrame, key: str, types: Mapping[str, str]) -> Dat
     """
     over_key = over_batches(key)
     compared = rows.selectExpr("*", f"lag(struct({', '.join(types)})) {over_key} AS _previous")
-    changes = compared.where(f"_previous IS NULL OR {row_differs(types, '_previous.')}")
-    return changes.selectExpr(
+    is_change = f"_previous IS NULL OR {row_differs(types, '_previous.')}"
+    return compared.where(compiled_apart(is_change)).selectExpr(
         "* EXCEPT (_previous)",
         f"row_number() {over_key} AS version",
         f"lead({BATCH_DATE}) {over_key} AS valid_to",

@@ -32,20 +32,16 @@ def column_profiles(extract: DataFrame, feed: Feed) -> DataFrame:
 def silent_losses(extract: DataFrame, feed: Feed) -> DataFrame:
     """For each lenient column, the values that its rule cuts short or turns into null."""
     lenient = [f for f in feed.fields if not f.rule.strict and not isinstance(f, Category)]
-    cells = [
-        (literal(f.source), f"trim({f.source}) != ''", f"IF({_is_lost(f)}, trim({f.source}), NULL)")
-        for f in lenient
-    ]
-    values = spread_if_small(extract).selectExpr(
-        BATCH_DATE, stack(["column_name", "is_filled", "lost_value"], cells)
+    losses = spread_if_small(extract).selectExpr(
+        f"{compiled_apart(BATCH_DATE)} AS {BATCH_DATE}",
+        *(f"{_lost_text(field)} AS {field.source}" for field in lenient),
     )
-    commonest = "min_by(lost_value, struct(-repeats, lost_value))"
     return aggregate(
-        aggregate(values, values.columns, repeats="count(*)"),
+        value_counts(losses, [BATCH_DATE], {f.source: f.source for f in lenient}, "column_name"),
         _BATCH_COLUMN,
-        non_blank="sum(IF(is_filled, repeats, 0))",
-        lost="sum(IF(lost_value IS NULL, 0, repeats))",
-        commonest_lost=f"{commonest} FILTER (WHERE lost_value IS NOT NULL)",
+        non_blank="sum(IF(value IS NOT NULL, row_count, 0))",
+        lost="sum(IF(value != '', row_count, 0))",
+        commonest_lost="min_by(value, struct(-row_count, value)) FILTER (WHERE value != '')",
     )
 
 
@@ -72,7 +68,8 @@ def category_shifts(extract: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _is_lost(field: Field) -> str:
-    if field.rule.width:
-        return f"length(trim({field.source})) > {field.rule.width}"
-    return f"trim({field.source}) != '' AND {field.value} IS NULL"
+def _lost_text(field: Field) -> str:
+    """The cleaned text if the rule loses some of it, '' if it does not, and null for a blank."""
+    text, width = f"trim({field.source})", field.rule.width
+    is_lost = f"length({text}) > {width}" if width else f"{field.value} IS NULL"
+    return f"CASE WHEN {text} != '' THEN IF({is_lost}, {text}, '') END"

@@ -12,8 +12,7 @@ WINDOW_ROWS = "spark.batchwright.windowRows"
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
-    # The JVM does not compile longer methods, and code for forty columns exceeds that size.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load compiles more than the default 100 classes, and the next batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

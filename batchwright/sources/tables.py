@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,13 @@ class Part:
     """A Parquet file or folder of a table, less the partitions that later parts have replaced."""
 
     path: str
-    replaced: tuple[str, ...] = ()
+    replaced: tuple[date, ...] = ()
+
+    def live_rows(self, rows: DataFrame, table: Table) -> DataFrame:
+        """Drop the replaced partitions from rows that were read from this part."""
+        if not self.replaced:
+            return rows
+        return rows.where(f"({is_one_of(table.partitioned_by, self.replaced)}) IS NOT TRUE")
 
 
 class Tables:
@@ -36,7 +43,7 @@ class Tables:
         parts = self.parts_of(table)
         if not (table.partitioned_by and parts):
             return self._scan(table, parts)
-        scans = [live_rows(self._scan(table, [part]), table, part) for part in parts]
+        scans = [part.live_rows(self._scan(table, [part]), table) for part in parts]
         return reduce(DataFrame.unionByName, scans).selectExpr(*table.columns)
 
     def read_together(self, tables: Sequence[Table]) -> DataFrame:
@@ -49,11 +56,3 @@ class Tables:
         if not parts:
             return inline_rows(self.spark, [], table.ddl).limit(0)
         return self.spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
-
-
-def live_rows(rows: DataFrame, table: Table, part: Part) -> DataFrame:
-    """The rows read from a part, without those of its replaced partitions."""
-    if not part.replaced:
-        return rows
-    column = table.partitioned_by
-    return rows.where(f"{column} IS NULL OR NOT {is_one_of(column, part.replaced)}")

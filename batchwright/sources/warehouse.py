@@ -7,7 +7,7 @@ follow the newest commit, so they never see the output of a run that failed or w
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -37,14 +37,15 @@ class _Commit:
     def newest(cls, root: Folder) -> "_Commit":
         state = json.loads(root.read_text(f"{_COMMITS}/{root.names(_COMMITS)[-1]}"))
         parts = {
-            table: [Part(part["path"], tuple(part["replaced"])) for part in listed]
+            table: [Part(p["path"], tuple(map(date.fromisoformat, p["replaced"]))) for p in listed]
             for table, listed in state["parts"].items()
         }
         return cls(state["version"], parts, state["marks"])
 
     def write(self, root: Folder) -> None:
         """Raises ``FileExistsError`` if this version is taken."""
-        root.create_text(f"{_COMMITS}/{self.version:010d}.json", json.dumps(asdict(self), indent=1))
+        state = json.dumps(asdict(self), indent=1, default=date.isoformat)
+        root.create_text(f"{_COMMITS}/{self.version:010d}.json", state)
 
 
 class Warehouse(Tables):
@@ -135,10 +136,10 @@ class Transaction:
         self._changed[table.name] = [self._queue(table, rows)]
         return self
 
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date]) -> "Transaction":
-        """Replace some partitions of a table that is stored by date, leaving the others alone."""
-        days = [day.isoformat() for day in dates]
-        kept = [Part(p.path, tuple(sorted({*days, *p.replaced}))) for p in self._parts_of(table)]
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> "Transaction":
+        """Remove some partitions of a table and add ``rows``. Nothing else is rewritten."""
+        parts = (Part(p.path, tuple(sorted({*p.replaced, *dates}))) for p in self._parts_of(table))
+        kept = [part for part in parts if not self._is_wholly_replaced(table, part)]
         self._changed[table.name] = [*kept, self._queue(table, rows)]
         return self
 
@@ -172,6 +173,11 @@ class Transaction:
     def _parts_of(self, table: Table) -> Sequence[Part]:
         return self._changed.get(table.name, self._warehouse.parts_of(table))
 
+    def _is_wholly_replaced(self, table: Table, part: Part) -> bool:
+        replaced = {f"{table.partitioned_by}={day.isoformat()}" for day in part.replaced}
+        names = Folder(self._warehouse.spark, part.path).names()
+        return all(name in replaced or name.startswith("_") for name in names)
+
     def _path(self, folder: str) -> str:
         return f"{self._warehouse.root.path}/{folder}"
 

@@ -10,7 +10,6 @@ from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN, Run
 from batchwright.plans.tables import EXECUTION_LOG, LINEAGE_COLUMNS, Table
-from batchwright.sources.tables import live_rows
 from batchwright.sources.warehouse import open_branch
 from batchwright.streaming.current_state import CurrentStateStream
 from batchwright.streaming.loading import LoadStream, LookupStream
@@ -77,7 +76,7 @@ def stream_overdue_loads(spark: SparkSession, location: str) -> DataFrame:
 
 def _drain(job: StreamJob, table: Table) -> None:
     streams = [
-        live_rows(read_arrivals(job.warehouse.spark, table, part.path), table, part)
+        part.live_rows(read_arrivals(job.warehouse.spark, table, part.path), table)
         for part in job.warehouse.parts_of(table)
     ]
     if streams:

@@ -44,7 +44,8 @@ def _init(options: Options) -> None:
 
 def _land(options: Options) -> None:
     """Land delimited extract files in staging, replacing their dates."""
-    for day in land_files(_open(options), APPLICATIONS, options.inbox, options.date):
+    layout = {"lineSep": "\r\n"} if options.crlf else {}
+    for day in land_files(_open(options), APPLICATIONS, options.inbox, options.date, **layout):
         print(day)
 
 
@@ -145,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add("init", _init, "warehouse", "tables")
     land = add("land", _land, "warehouse", "inbox")
     land.add_argument("--date", action="append", type=date.fromisoformat)
+    land.add_argument("--crlf", action="store_true", help="records end in CR LF instead of LF")
     add("load", _load, "warehouse")
     add("catch-up", _catch_up, "warehouse").add_argument("--quarantine", action="store_true")
     add("reprocess", _reprocess, "warehouse").add_argument("date", type=date.fromisoformat)

@@ -18,7 +18,9 @@ SQL_FUNCTIONS = {
 }
 
 
-def register_sql_functions(spark: SparkSession, names: Iterable[str] = tuple(SQL_FUNCTIONS)) -> None:
+def register_sql_functions(
+    spark: SparkSession, names: Iterable[str] = tuple(SQL_FUNCTIONS)
+) -> None:
     """Make rules callable in the session's select lists, filters and join conditions.
 
     They are SQL functions, which Spark inlines, so they cost no more than the bare expressions.

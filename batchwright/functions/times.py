@@ -3,7 +3,8 @@
 
 def micros_between(start: str, end: str) -> str:
     """The microseconds from ``start`` to ``end``."""
-    return f"CAST(CAST(CAST({end} - {start} AS INTERVAL SECOND) AS decimal(20,6)) * 1000000 AS bigint)"
+    seconds = f"CAST(CAST({end} - {start} AS INTERVAL SECOND) AS decimal(20,6))"
+    return f"CAST({seconds} * 1000000 AS bigint)"
 
 
 def hour_start(time: str) -> str:

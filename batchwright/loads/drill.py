@@ -36,7 +36,9 @@ class StoppingWarehouse(Warehouse):
         super().publish(changed, marks)
 
 
-def stop_and_restart(spark: SparkSession, root: str, feed: Feed, run: Run, amount: str) -> DataFrame:
+def stop_and_restart(
+    spark: SparkSession, root: str, feed: Feed, run: Run, amount: str
+) -> DataFrame:
     """Load the next batch in two tries; report a fresh reader's view before, between and after.
 
     ``amount`` is a fact column whose total serves as a checksum.

@@ -16,15 +16,15 @@ from batchwright.loads.batches import Batch, BatchRejected, FactResult, LookupRe
 from batchwright.loads.execution_log import Counts
 from batchwright.loads.job import Batches, LoadJob
 from batchwright.loads.lookup_load import grow_lookups
-from batchwright.lookups.members import Members
+from batchwright.lookups.members import typed_rows
 from batchwright.operators.conform import (
-    conform,
     key_problems,
     latest_good_rows,
     replace_columns,
     with_faults,
 )
 from batchwright.operators.control import select_batches
+from batchwright.operators.joins import join_dimension, store_sized
 from batchwright.operators.merge import apply_plan, plan_merge, plan_replay
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.sources.scratch import Scratch
@@ -49,10 +49,12 @@ def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool)
         gains = _call_lookup_loads(job, batches, found)
 
         with job.log.step("STAGE", batches) as counts:
+            typed = typed_rows(raw, job.warehouse, job.feed)
             if strict:
-                staged = _stage_all_rows(job, raw, scratch)
+                staged = _stage_unless_bad(typed, scratch)
             else:
-                staged = _stage_latest_good_rows(job, raw, gains, scratch)
+                latest = latest_good_rows(typed, job.feed, per_batch=True)
+                staged = scratch.store(_without_later_members(job, latest, gains))
             counts.update({batch: Counts(batch.batch_rows) for batch in batches})
 
         transaction = job.warehouse.transaction()
@@ -87,33 +89,20 @@ def _call_lookup_loads(
             return grow_lookups(job, pending, totals)
 
 
-def _stage_all_rows(job: LoadJob, raw: DataFrame, scratch: Scratch) -> DataFrame:
+def _stage_unless_bad(typed: DataFrame, scratch: Scratch) -> DataFrame:
     """Store the typed batch, counting its bad rows on the way."""
     faults = Observation()
-    typed = _with_ids(job, conform(raw, job.feed)).observe(
+    observed = typed.observe(
         faults,
         F.expr("count(bad_columns) AS bad_rows"),
         F.expr("min(concat(bad_columns, ' of row ', row_id)) AS example"),
     )
-    staged = scratch.store(typed.drop("bad_columns"))
+    staged = scratch.store(observed.drop("bad_columns"))
     if faults.get["bad_rows"]:
         raise BatchRejected("{bad_rows} rows hold bad values, as in {example}".format(**faults.get))
     return staged
 
 
-def _stage_latest_good_rows(
-    job: LoadJob, raw: DataFrame, gains: Sequence[LookupResult], scratch: Scratch
-) -> DataFrame:
-    typed = _with_ids(job, latest_good_rows(raw, job.feed, per_batch=True))
-    return scratch.store(_without_later_members(job, typed, gains))
-
-
-def _with_ids(job: LoadJob, conformed: DataFrame) -> DataFrame:
-    categories = job.feed.categories
-    typed = Members.read(job.warehouse, categories).with_ids(conformed)
-    return typed.drop("loaded_at", *(category.conformed for category in categories))
-
-
 def _without_later_members(
     job: LoadJob, typed: DataFrame, gains: Sequence[LookupResult]
 ) -> DataFrame:
@@ -140,7 +129,8 @@ def _reject_unusable_keys(job: LoadJob, staged: DataFrame) -> None:
 
 def _rows_set_aside(job: LoadJob, raw: DataFrame, staged: DataFrame) -> DataFrame:
     """Each raw row that was not staged, once. A good one was superseded by a later row."""
-    left_out = raw.join(staged.selectExpr("row_id"), "row_id", "left_anti").distinct()
+    row_ids = raw.selectExpr("row_id").distinct().join(staged, "row_id", "left_anti")
+    left_out = join_dimension(raw, store_sized(row_ids, "left-out"), ["row_id"], "inner").distinct()
     return with_faults(left_out, job.feed).selectExpr(
         "* EXCEPT (reason)",
         "coalesce(reason, 'SUPERSEDED') AS reason",

@@ -13,9 +13,16 @@ from batchwright.loads.drill import stop_and_restart
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
 from batchwright.lookups.members import Members, fact_by_name
-from batchwright.operators.control import fact_control, feed_control, pending_loads, record_loads
+from batchwright.operators.control import (
+    fact_control,
+    feed_control,
+    pending_loads,
+    record_loads,
+    select_batches,
+)
 from batchwright.operators.grouping import aggregate
 from batchwright.plans.applications import APPLICATIONS
+from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN, Run
 from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, LINEAGE_COLUMNS, SOURCE_REGISTRY
 from batchwright.sources.inline import inline_rows
@@ -28,6 +35,13 @@ def pending_batches(spark: SparkSession, location: str) -> DataFrame:
     return pending_loads(tables.read(APPLICATIONS.extract), tables.read(CONTROL), APPLICATIONS)
 
 
+def batch_scan(spark: SparkSession, location: str) -> DataFrame:
+    """The raw rows that the next load would take: the oldest batch pending for the applications."""
+    job = _trial(spark, location, TRIAL_RUN)
+    next_up = job.find_batches().pending_for_fact[:1]
+    return select_batches(job.extract, [batch.src_file_date for batch in next_up])
+
+
 def merge_control(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The control table after marking every pending batch as loaded, without loading any."""
     branch = open_branch(spark, location)
@@ -112,7 +126,7 @@ def reprocess_batch(
 
 
 def restart_after_stop(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
-    """What readers see before a load, after it is killed short of its commit, and after a restart."""
+    """What readers see before a load, once it is killed short of its commit, and after a rerun."""
     root = open_branch(spark, location).root.path
     phases = stop_and_restart(spark, root, APPLICATIONS, run, "job_offr_base_amt_local")
     return phases.withColumnsRenamed({"fact_rows": "job_app_rows", "amount_total": "base_total"})
@@ -125,6 +139,24 @@ def load_with_quarantine(spark: SparkSession, location: str, run: Run = TRIAL_RU
     return fact_by_name(job.warehouse, APPLICATIONS).drop(*LINEAGE_COLUMNS)
 
 
+def account_for_rows(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """Where the rows of each pending batch go in a tolerant load: to the merge or to quarantine."""
+    job = _trial(spark, location, run)
+    loaded = select_batches(job.extract, [r.src_file_date for r in backlog.load_backlog(job)])
+    sizes = aggregate(
+        loaded, [BATCH_DATE], batch_rows="count(*)", copies="count(*) - count(DISTINCT row_id)"
+    )
+    set_aside = aggregate(
+        job.warehouse.read(APPLICATIONS.quarantine).where(f"quarantined_at = {literal(run.time)}"),
+        [BATCH_DATE],
+        blank_keys="count_if(reason = 'BLANK_KEY')",
+        bad_rows="count_if(reason = 'BAD_VALUE')",
+        superseded="count_if(reason = 'SUPERSEDED')",
+    )
+    merged = "batch_rows - copies - blank_keys - bad_rows - superseded AS merged"
+    return sizes.join(set_aside, BATCH_DATE, "left").fillna(0).selectExpr("*", merged)
+
+
 def rebuild_applications(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications as a backfill from nothing but the retained extracts would make them."""
     branch = open_branch(spark, location, only=[APPLICATIONS.extract, SOURCE_REGISTRY])

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 
 from batchwright.functions.sql_text import literal, stack
+from batchwright.lookups.growth import category_names
 from batchwright.lookups.members import NAME_KEY, Members
 from batchwright.operators.components import label_groups
+from batchwright.operators.control import batch_states, fact_control
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import join_dimension
 from batchwright.operators.near_names import near_names
-from batchwright.plans.feed import BATCH_DATE
+from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.sources.scratch import materialize
 
 
@@ -26,6 +28,28 @@ def names_per_batch(names: DataFrame, members: Members) -> DataFrame:
     )
 
 
+def lagging_loads(
+    extract: DataFrame, control: DataFrame, members: Members, feed: Feed
+) -> DataFrame:
+    """Each batch that the fact has loaded but a lookup still has pending, and what is at stake.
+
+    Rows with one of its ``unseen_names`` were stored, or would be, with a null id.
+    """
+    behind = (
+        batch_states(extract, control, feed)
+        .where(f"reason IS NOT NULL AND target_tbl_name != {literal(feed.fact.control_name)}")
+        .join(fact_control(control, feed), "src_file_date", "left_semi")
+        .selectExpr("lower(target_tbl_name) AS lookup", f"src_file_date AS {BATCH_DATE}", "reason")
+    )
+    unseen = aggregate(
+        category_names(extract, members.categories).join(members.ids, NAME_KEY, "left_anti"),
+        ["lookup", BATCH_DATE],
+        unseen_names="count(DISTINCT name_key)",
+        unseen_rows="sum(row_count)",
+    )
+    return behind.join(unseen, ["lookup", BATCH_DATE], "left").fillna(0)
+
+
 def twins(members: Members) -> DataFrame:
     """The members whose name a smaller id has too: lookup, member_id and that ``survivor_id``."""
     names = aggregate(members.rows, NAME_KEY, survivor_id="min(member_id)", holders="count(*)")

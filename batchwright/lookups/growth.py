@@ -33,17 +33,19 @@ def category_names(extract: DataFrame, categories: Sequence[Category]) -> DataFr
 def first_sightings(names: DataFrame, members: Members) -> DataFrame:
     """One row per lookup and name_key of ``category_names``.
 
-    Each has the batches that hold it, the first of them, its least spelling there as
-    ``member_name``, and whether it ``is_new`` to the lookup.
+    Each has its ``row_count``, the batches that hold it, the first of them, its least spelling
+    there as ``member_name``, and whether it ``is_new`` to the lookup.
     """
     seen = aggregate(
         names,
         NAME_KEY,
+        # Without a use for the counts, Spark would skip the counting and sort every raw value.
+        row_count="sum(row_count)",
         earliest=f"min(struct({BATCH_DATE} AS first_batch, spelling AS member_name))",
         batches=f"collect_set({BATCH_DATE})",
     )
     return seen.join(members.ids, NAME_KEY, "left").selectExpr(
-        *NAME_KEY, "earliest.*", "batches", "member_id IS NULL AS is_new"
+        *NAME_KEY, "row_count", "earliest.*", "batches", "member_id IS NULL AS is_new"
     )
 
 

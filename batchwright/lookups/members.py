@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from batchwright.functions.sql_text import is_one_of, literal
 from batchwright.functions.text import fold
+from batchwright.operators.conform import conform
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, total_bytes
 from batchwright.plans.feed import Category, Feed
@@ -100,6 +101,12 @@ class Members:
         return {row.lookup: row for row in aggregate(self.rows, ["lookup"], **measures).collect()}
 
 
+def typed_rows(extract: DataFrame, tables: Tables, feed: Feed) -> DataFrame:
+    """Conformed rows with the ids of the lookups, as they stand, in place of category names."""
+    with_ids = Members.read(tables, feed.categories).with_ids(conform(extract, feed))
+    return with_ids.drop(*(category.conformed for category in feed.categories))
+
+
 def fact_by_name(tables: Tables, feed: Feed, folded: bool = True) -> DataFrame:
     """A feed's fact table with names standing where the lookup ids stood."""
     named = Members.read(tables, feed.categories).with_names(tables.read(feed.fact), folded)

@@ -12,7 +12,7 @@ from batchwright.operators.source_systems import rows_per_system
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import Category
 from batchwright.plans.run import TRIAL_RUN, Run
-from batchwright.plans.tables import SOURCE_REGISTRY
+from batchwright.plans.tables import CONTROL, SOURCE_REGISTRY
 from batchwright.sources.scratch import materialize
 from batchwright.sources.warehouse import open_branch, open_tables
 
@@ -62,6 +62,14 @@ def cluster_sub_source_names(spark: SparkSession, location: str) -> DataFrame:
     return audit.cluster_spellings(*_names_and_members(spark, location, [sub_source]))
 
 
+def lagging_lookups(spark: SparkSession, location: str) -> DataFrame:
+    """The batches on which a lookup is behind the applications, which is how null ids arise."""
+    tables = open_tables(spark, location)
+    members = Members.read(tables, APPLICATIONS.categories)
+    extract = tables.read(APPLICATIONS.extract)
+    return audit.lagging_loads(extract, tables.read(CONTROL), members, APPLICATIONS)
+
+
 def lookup_integrity(spark: SparkSession, location: str) -> DataFrame:
     """Every lookup id with its applications, marked as dangling, twin, unused or used."""
     tables = open_tables(spark, location)

@@ -3,15 +3,14 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import literal, stack
 from batchwright.functions.text import fold
 from batchwright.lookups.audit import twins
 from batchwright.lookups.growth import add_unseen_names
 from batchwright.lookups.members import NAME_KEY, Members
-from batchwright.operators.conform import good_rows, replace_columns
-from batchwright.operators.control import fact_control
+from batchwright.operators.conform import conform, good_rows, replace_columns
+from batchwright.operators.control import loaded_rows
 from batchwright.operators.grouping import aggregate, latest_rows
 from batchwright.operators.joins import join_dimension, store_sized
 from batchwright.operators.merge import pair_rows
@@ -77,12 +76,8 @@ def repair_ids(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
 
 def _broken_ids(warehouse: Warehouse, feed: Feed, home: HomeSource) -> DataFrame:
     """Each stored id without a member, beside the name that its latest loaded row gives."""
-    loads = fact_control(warehouse.read(CONTROL), feed)
-    was_loaded = F.expr(f"{BATCH_DATE} = src_file_date AND loaded_at <= src_tbl_load_datetm")
-    loaded = good_rows(warehouse.read(feed.extract), feed).join(
-        F.broadcast(loads), was_loaded, "left_semi"
-    )
-    names = loaded.selectExpr(
+    loaded = loaded_rows(conform(warehouse.read(feed.extract), feed), warehouse.read(CONTROL), feed)
+    names = good_rows(loaded, feed).selectExpr(
         feed.match_key, *ARRIVAL_ORDER, *(c.conformed for c in feed.categories)
     )
     members = Members.read(warehouse, feed.categories)
@@ -99,7 +94,7 @@ def _broken_ids(warehouse: Warehouse, feed: Feed, home: HomeSource) -> DataFrame
             stack(["lookup", "old_id", "old_name", "spelling"], ids),
         )
         .where("old_name IS NULL AND spelling IS NOT NULL")
-        .selectExpr("* EXCEPT (old_name)", f"{fold('spelling')} AS name_key")
+        .selectExpr("* EXCEPT (old_name)", f"{fold('spelling')} AS name_key", "1 AS row_count")
     )
 
 

@@ -1,10 +1,13 @@
-"""A feed's whole extract set against its fact table, whatever the control table says."""
+"""A feed's whole extract set against its fact table, without writing anything."""
 
 from pyspark.sql import DataFrame
 
-from batchwright.lookups.members import Members
+from batchwright.functions.comparison import value_differs
+from batchwright.functions.sql_text import names_where
+from batchwright.lookups.members import typed_rows
 from batchwright.operators import merge
 from batchwright.operators.conform import latest_good_rows
+from batchwright.operators.control import loaded_rows
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.source_systems import home_source
 from batchwright.plans.feed import BATCH_DATE, Feed
@@ -18,8 +21,8 @@ class Comparison:
     def __init__(self, tables: Tables, feed: Feed):
         self._feed = feed
         self._home = home_source(tables.read(SOURCE_REGISTRY), feed)
-        self._members = Members.read(tables, feed.categories)
         self._extract = tables.read(feed.extract)
+        self._typed = typed_rows(self._extract, tables, feed)
         self._stored = self._home.own_rows(tables.read(feed.fact))
 
     def change_feed(self) -> DataFrame:
@@ -46,7 +49,7 @@ class Comparison:
 
         ``stale_updates`` counts the updates that would decrease the attribute ``recency``.
         """
-        source = self._members.with_ids(latest_good_rows(self._extract, self._feed, per_batch=True))
+        source = latest_good_rows(self._typed, self._feed, per_batch=True)
         keys = aggregate(
             merge.plan_merge(source, self._stored, self._feed, how="left"),
             [self._feed.match_key, BATCH_DATE],
@@ -67,5 +70,25 @@ class Comparison:
         batches = self._extract.selectExpr(BATCH_DATE).distinct()
         return batches.join(counts, BATCH_DATE, "left").fillna(0)
 
+    def unreflected_rows(self, control: DataFrame) -> DataFrame:
+        """Each key whose latest good row, of those already loaded, the fact does not reflect.
+
+        Its ``problem`` is MISSING or DIFFERENT; a key with several stored rows may differ in each.
+        """
+        feed, stored_key = self._feed, f"stored_{self._feed.key.target}"
+        source = latest_good_rows(loaded_rows(self._typed, control, feed), feed)
+        differences = {
+            column: value_differs(column, f"stored_{column}", data_type)
+            for column, data_type in feed.attribute_types.items()
+        }
+        plan = merge.plan_merge(source, self._stored, feed, how="left")
+        return plan.where("merge_action IS NOT NULL").selectExpr(
+            f"coalesce({stored_key}, {feed.key.target}) AS {feed.key.target}",
+            "row_id",
+            BATCH_DATE,
+            f"IF({stored_key} IS NULL, 'MISSING', 'DIFFERENT') AS problem",
+            f"IF({stored_key} IS NULL, NULL, {names_where(differences)}) AS differing_columns",
+        )
+
     def _newest(self) -> DataFrame:
-        return self._members.with_ids(latest_good_rows(self._extract, self._feed))
+        return latest_good_rows(self._typed, self._feed)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from batchwright.functions.sql_text import literal, stack
 from batchwright.functions.text import fold, is_filled
 from batchwright.operators.components import label_groups
-from batchwright.operators.conform import good_rows, latest_good_rows, replace_columns
+from batchwright.operators.conform import conform, good_rows, latest_good_rows, replace_columns
 from batchwright.operators.control import batch_sizes
 from batchwright.operators.grouping import aggregate, latest_rows
 from batchwright.operators.joins import Sized, join_dimension, store_sized
@@ -18,7 +18,7 @@ def version_history(extract: DataFrame, feed: Feed) -> DataFrame:
 
     Categories appear as folded names. Absence from a batch ends nothing.
     """
-    rows = latest_good_rows(extract, feed, per_batch=True)
+    rows = latest_good_rows(conform(extract, feed), feed, per_batch=True)
     versions = changed_versions(rows, feed.match_key, feed.conformed_types).selectExpr(
         feed.match_key,
         "version",
@@ -37,7 +37,7 @@ def state_counts(extract: DataFrame, feed: Feed, field: Field) -> DataFrame:
     A key keeps its state through batches that do not list it. The counts are running sums of the
     moves, so no key is ever repeated for each date.
     """
-    states = good_rows(extract, feed).selectExpr(
+    states = good_rows(conform(extract, feed), feed).selectExpr(
         feed.match_key, *ARRIVAL_ORDER, f"{fold(field.conformed)} AS new_state"
     )
     moves = (

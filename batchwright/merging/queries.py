@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from batchwright.merging import history
 from batchwright.merging.comparison import Comparison
 from batchwright.merging.upsert import upsert_extract
-from batchwright.operators.conform import latest_good_rows
+from batchwright.operators.conform import conform, latest_good_rows
 from batchwright.operators.control import batch_calendar
 from batchwright.operators.merge import STANDARD, MergePolicy
 from batchwright.operators.versions import batch_changes
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN, Run
-from batchwright.plans.tables import LINEAGE_COLUMNS, Table
+from batchwright.plans.tables import CONTROL, LINEAGE_COLUMNS, Table
 from batchwright.sources.warehouse import open_branch, open_tables, read_table
 
 _RECENCY = "job_app_update_date"
@@ -33,6 +33,12 @@ def count_merge_actions(spark: SparkSession, location: str) -> DataFrame:
     return Comparison(open_tables(spark, location), APPLICATIONS).batch_counts(_RECENCY)
 
 
+def verify_loaded_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Applications that are missing or different although their extract rows count as loaded."""
+    tables = open_tables(spark, location)
+    return Comparison(tables, APPLICATIONS).unreflected_rows(tables.read(CONTROL))
+
+
 def merge_upsert(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications after merging the latest good row of each."""
     return _merge(spark, location, run, STANDARD)
@@ -65,7 +71,7 @@ def application_history(spark: SparkSession, location: str) -> DataFrame:
 def batch_diff(spark: SparkSession, location: str) -> DataFrame:
     """The applications that each extract added, dropped or changed, and in which columns."""
     extract = read_table(spark, location, APPLICATIONS.extract)
-    rows = latest_good_rows(extract, APPLICATIONS, per_batch=True)
+    rows = latest_good_rows(conform(extract, APPLICATIONS), APPLICATIONS, per_batch=True)
     return batch_changes(rows, batch_calendar(extract), APPLICATIONS)
 
 

@@ -1,7 +1,7 @@
 """Merging the newest state of every extracted key in one go, outside the batch loads."""
 
 from batchwright.functions.comparison import or_default
-from batchwright.lookups.members import Members
+from batchwright.lookups.members import typed_rows
 from batchwright.operators.conform import good_rows
 from batchwright.operators.grouping import latest_rows
 from batchwright.operators.merge import STANDARD, MergePolicy, apply_plan, plan_merge
@@ -23,8 +23,8 @@ def upsert_extract(
     order = list(ARRIVAL_ORDER)
     if policy.recency:
         order.insert(0, or_default(policy.recency, feed.attribute_types[policy.recency]))
-    newest = latest_rows(good_rows(warehouse.read(feed.extract), feed), [feed.match_key], order)
-    source = Members.read(warehouse, feed.categories).with_ids(newest)
+    typed = typed_rows(warehouse.read(feed.extract), warehouse, feed)
+    source = latest_rows(good_rows(typed, feed), [feed.match_key], order)
 
     fact = warehouse.read(feed.fact)
     plan = plan_merge(source, home.own_rows(fact), feed, policy)

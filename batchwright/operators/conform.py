@@ -53,19 +53,19 @@ def conform(extract: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def good_rows(extract: DataFrame, feed: Feed) -> DataFrame:
+def good_rows(conformed: DataFrame, feed: Feed) -> DataFrame:
     """The conformed rows that are good, without the ``bad_columns`` column."""
     # Spark would push a filter below the projection and so parse each value twice. A generator
     # that yields one row or none stays where it is.
     is_good = f"{feed.key.target} IS NOT NULL AND bad_columns IS NULL"
-    kept = conform(extract, feed).selectExpr("*", f"explode(IF({is_good}, array(1), NULL)) AS _kept")
+    kept = conformed.selectExpr("*", f"explode(IF({is_good}, array(1), NULL)) AS _kept")
     return kept.drop("_kept", "bad_columns")
 
 
-def latest_good_rows(extract: DataFrame, feed: Feed, per_batch: bool = False) -> DataFrame:
+def latest_good_rows(conformed: DataFrame, feed: Feed, per_batch: bool = False) -> DataFrame:
     """The latest good row of each key, over all batches or within each."""
     by = [feed.match_key, BATCH_DATE] if per_batch else [feed.match_key]
-    return latest_rows(good_rows(extract, feed), by, ARRIVAL_ORDER)
+    return latest_rows(good_rows(conformed, feed), by, ARRIVAL_ORDER)
 
 
 def with_faults(extract: DataFrame, feed: Feed) -> DataFrame:
@@ -96,7 +96,9 @@ def key_problems(rows: DataFrame, key: str) -> DataFrame:
     counts = aggregate(
         rows, [BATCH_DATE, key], row_count="count(*)", distinct_rows="count(DISTINCT row_id)"
     )
-    problem = f"CASE WHEN {key} = '' THEN 'BLANK' WHEN distinct_rows = 1 THEN 'COPY' ELSE 'RESENT' END"
+    problem = f"""CASE WHEN {key} = '' THEN 'BLANK'
+                       WHEN distinct_rows = 1 THEN 'COPY'
+                       ELSE 'RESENT' END"""
     return counts.where(f"{key} = '' OR row_count > 1").selectExpr("*", f"{problem} AS problem")
 
 

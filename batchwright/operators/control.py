@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import is_one_of, literal
 from batchwright.operators.conform import replace_columns
@@ -94,6 +95,12 @@ def fact_control(control: DataFrame, feed: Feed) -> DataFrame:
     return control.where(_is_fact_row(feed))
 
 
+def loaded_rows(rows: DataFrame, control: DataFrame, feed: Feed) -> DataFrame:
+    """The raw or conformed rows that had arrived when the fact last loaded their batch."""
+    was_seen = F.expr(f"{BATCH_DATE} = src_file_date AND loaded_at <= src_tbl_load_datetm")
+    return rows.join(F.broadcast(fact_control(control, feed)), was_seen, "left_semi")
+
+
 def flag_for_reload(control: DataFrame, feed: Feed, day: date) -> DataFrame:
     """The control table with the reprocess flag set on the fact's row for ``day``."""
     flag = f"IF({_is_fact_row(feed)} AND src_file_date = {literal(day)}, 1S, reprocess_flag)"
@@ -118,7 +125,9 @@ def reconcile_counts(extract: DataFrame, control: DataFrame, feed: Feed) -> Data
 
 
 def _target_batches(extract: DataFrame, feed: Feed) -> DataFrame:
-    totals = aggregate(extract, [BATCH_DATE], batch_rows="count(*)", last_loaded_at="max(loaded_at)")
+    totals = aggregate(
+        extract, [BATCH_DATE], batch_rows="count(*)", last_loaded_at="max(loaded_at)"
+    )
     return totals.selectExpr(
         f"explode(array({', '.join(map(literal, feed.targets))})) AS target_tbl_name",
         f"{BATCH_DATE} AS src_file_date",

@@ -72,5 +72,6 @@ def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how:
     # Salting by input partition also splits exact copies, which a hash of the row would not.
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    copied = dimension.selectExpr("*", f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0))) AS _salt")
+    own_salts = f"sequence(0, IF({is_hot}, {salts - 1}, 0))"
+    copied = dimension.selectExpr("*", f"explode({own_salts}) AS _salt")
     return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -51,7 +51,7 @@ def plan_merge(
     policy: MergePolicy = STANDARD,
     how: str = "full",
 ) -> DataFrame:
-    """Plan a source with one row per key. With ``how="left"``, unpaired stored rows are left out."""
+    """Plan a source with one row per key. ``how="left"`` leaves out unpaired stored rows."""
     return pair_rows(source, stored, feed, how).selectExpr(
         "*",
         f"{_action(feed, policy)} AS merge_action",

@@ -114,7 +114,7 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataF
 def _carried_over(
     sliced: DataFrame, columns: dict[str, Running], order: Sequence[str], descending: bool
 ) -> DataFrame:
-    """What a slice needs from the others. Only groups at its two ends need any: two rows at most."""
+    """What each slice needs from the others: at most two rows, for the groups at its ends."""
     terms = {
         "last_by": "min_by" if descending else "max_by",
         "position": f"struct({', '.join(order)})",

@@ -8,6 +8,7 @@ from batchwright.functions.sql_text import literal
 from batchwright.functions.text import fold
 from batchwright.operators.grouping import aggregate
 from batchwright.plans.feed import Feed
+from batchwright.plans.tables import SOURCE_REGISTRY
 
 
 class UnknownSourceSystem(Exception):
@@ -36,6 +37,12 @@ class HomeSource:
         return " AND ".join(f"{column} <=> {literal(value)}" for column, value in self.ids.items())
 
 
+def build_registry(pairs: DataFrame, systems: DataFrame, subsystems: DataFrame) -> DataFrame:
+    """The source registry from its normalized form: valid pairs of ids and two tables of names."""
+    named = pairs.join(systems, "src_sys_id").join(subsystems, "sub_src_sys_id")
+    return named.selectExpr(*SOURCE_REGISTRY.columns)
+
+
 def home_source(registry: DataFrame, feed: Feed) -> HomeSource:
     """Find the feed's system by name. Guessing would corrupt keys, so any doubt is an error."""
     matches = registry.where(_is_home(feed)).selectExpr("src_sys_id", "sub_src_sys_id").take(2)

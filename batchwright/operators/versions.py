@@ -29,7 +29,7 @@ def changed_versions(rows: DataFrame, key: str, types: Mapping[str, str]) -> Dat
 
 
 def batch_changes(rows: DataFrame, calendar: DataFrame, feed: Feed) -> DataFrame:
-    """The keys that each batch of conformed rows ADDED, DROPPED or CHANGED since the batch before."""
+    """The keys that each batch of conformed rows ADDED, DROPPED or CHANGED since the last one."""
     key, over_key = feed.match_key, over_batches(feed.match_key)
     neighbours = rows.selectExpr(
         "*",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwright.functions.sql_text import literal, stack
+from batchwright.functions.sql_text import compiled_apart, stack
 from batchwright.functions.text import clean, fold
 from batchwright.operators.control import batch_calendar
 from batchwright.operators.grouping import aggregate, value_counts

@@ -25,7 +25,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes, as measured uncompressed, that one side of a join may have to be broadcast."""
+    """The greatest measured, uncompressed size in bytes at which a dimension is broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024 * 1024)))
 
 

@@ -13,7 +13,8 @@ from batchwright.sources.folders import Folder
 from batchwright.sources.warehouse import Warehouse
 
 # The layout of the files: UTF-8 with a header, commas between fields, and quotes doubled within
-# quoted fields. Outer spaces are data. An empty field is null, and nothing else is.
+# quoted fields. Outer spaces are data. An empty field is null, and nothing else is. The line ending
+# is stated because a reader that detects it also rewrites the line breaks within fields.
 CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",

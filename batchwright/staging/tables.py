@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from batchwright.functions.text import is_filled
-from batchwright.lookups.members import Members
+from batchwright.lookups.members import typed_rows
 from batchwright.operators.conform import bad_values, good_rows, with_faults
 from batchwright.operators.grouping import latest_rows
 from batchwright.operators.partitions import spread_if_small
@@ -20,8 +20,7 @@ def write_typed_extract(warehouse: Warehouse, feed: Feed) -> tuple[DataFrame, Da
     """
     extract = warehouse.read(feed.extract)
     home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
-    with_ids = Members.read(warehouse, feed.categories).with_ids(good_rows(extract, feed))
-    typed = with_ids.selectExpr(
+    typed = good_rows(typed_rows(extract, warehouse, feed), feed).selectExpr(
         "row_id", BATCH_DATE, feed.key.target, *home.columns, *feed.attribute_types
     )
     rejects = with_faults(spread_if_small(extract), feed).where("reason IS NOT NULL")

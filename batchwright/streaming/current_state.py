@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from batchwright.operators.conform import good_rows
+from batchwright.operators.conform import conform, good_rows
 from batchwright.operators.grouping import latest_rows
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.tables import Table
@@ -36,7 +36,7 @@ class CurrentStateStream(StreamJob):
         self.table = Table(self.name, layout)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        good = good_rows(arrivals, self._feed)
+        good = good_rows(conform(arrivals, self._feed), self._feed)
         return good.selectExpr(self._feed.match_key, *ARRIVAL_ORDER, *self._columns)
 
     def apply(self, rows: DataFrame, trigger: int) -> None:

@@ -19,7 +19,7 @@ BLANKS = [None, None, "", "  "]
 HARMLESS = {
     "text": ["C1", " c1 ", "C2", "C3", "c4", "Ærø", "a\tb", "x" * 49 + " tail", "😀" * 600, "NULL"],
     "code": ["USD", "usd ", "EURO", "GB", "€"],
-    "employee": ["42", "0042", "Pat Doe (42)", "Pat (On Leave) (7) ", "(7) desk", "E-1", "٤٢", "7\n"],
+    "employee": ["42", "0042", "Pat (42)", "Pat (On Leave) (7) ", "(7) desk", "E-1", "٤٢", "7\n"],
     "flag": ["Yes", " true", "NO ", "False", "Y", "1", "Yes\t"],
     "integer": ["0", "7", "+007", " -1 ", "32767"],
     "decimal": ["0", "100", "100.00004", ".5", "5.", "-1.23455", "999999999999999.9999", "600"],
@@ -124,7 +124,7 @@ def _stored_rows(random: Random, states: dict[str, dict]) -> list[dict]:
             return min(ids, default=None)
         if value is None and random.random() < 0.05:
             return placeholders.get(field.target_type, 0)
-        return date(2024, 1, 20) if value == date(1899, 12, 31) and "sent" in field.target else value
+        return value
 
     owners = [(key, key[:510], 4, 1) for key in KEYS[10:-1]]
     owners += [(key, f" {key.upper()}", 4, 1) for key in KEYS[10:15]] + [("App-0", " ", 4, 1)]
@@ -137,7 +137,8 @@ def _stored_rows(random: Random, states: dict[str, dict]) -> list[dict]:
         }
         for key, *stored_key in owners
     ]
-    for row, amount in zip(reversed(rows), ["19.9999", 20, 100, 100, 500, "500.0001"], strict=False):
+    around_outlier_limits = ["19.9999", 20, 100, 100, 500, "500.0001"]
+    for row, amount in zip(reversed(rows), around_outlier_limits, strict=False):
         row.update(job_code=random.choice(["Peer", " peer"]), job_offr_sal_currn_code="GB ")
         row["job_offr_base_amt_local"] = Decimal(amount)
     return rows

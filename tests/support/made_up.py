@@ -55,7 +55,7 @@ def write_table(path: Path, table: Table, rows: list[dict]) -> None:
 
 
 def write_tables(folder: Path, feed: Feed = APPLICATIONS, **rows: list[dict]) -> str:
-    """Write all tables of a feed. The registry defaults to the home pair (4, 1), others to empty."""
+    """Write all tables of a feed. Unless given, they are empty but for the home pair (4, 1)."""
     folder.mkdir(exist_ok=True)
     rows.setdefault(SOURCE_REGISTRY.name, [system(4, 1, *feed.system_names)])
     lookups = [category.table for category in feed.categories]
@@ -70,8 +70,8 @@ def new_warehouse(spark, folder: Path, feed: Feed = ORDERS, **rows: list[dict])
     return Warehouse.create(spark, str(folder / "warehouse"), given)
 
 
-def system(system_id: int, subsystem_id: int, name: str, sub_name: str) -> dict:
-    return dict(zip(SOURCE_REGISTRY.columns, (system_id, subsystem_id, name, sub_name), strict=True))
+def system(system_id: int, sub_id: int, name: str, sub_name: str) -> dict:
+    return dict(zip(SOURCE_REGISTRY.columns, (system_id, sub_id, name, sub_name), strict=True))
 
 
 def arrival(day: date) -> datetime:
@@ -87,7 +87,7 @@ def stored_order(order_id: str, **values) -> dict:
 
 
 def members(lookup: str, names: dict[int, str]) -> list[dict]:
-    return [{f"{lookup}_id": key, f"{lookup}_name": name, **OLD_STAMP} for key, name in names.items()]
+    return [{f"{lookup}_id": i, f"{lookup}_name": name, **OLD_STAMP} for i, name in names.items()]
 
 
 def control_row(target: str, source: str, day: date, **values) -> dict:

@@ -146,12 +146,13 @@ class ModelWarehouse:
             c.lookup: {row[c.member_id]: row[c.member_name] for row in read(c.lookup)}
             for c in APPLICATIONS.categories
         }
-        (self.home,) = [
-            {"job_app_src_sys_id": row["src_sys_id"], "job_app_sub_src_sys_id": row["sub_src_sys_id"]}
+        (home_ids,) = [
+            (row["src_sys_id"], row["sub_src_sys_id"])
             for row in read("src_sys_registry")
             if (fold(row["src_sys_name"]), fold(row["sub_src_sys_name"]))
             == ("RECRUITING SUITE", "NOT APPLICABLE")
         ]
+        self.home = dict(zip(APPLICATIONS.system_columns, home_ids, strict=True))
 
     def batch(self, day: date) -> list[dict]:
         return [row for row in self.extract if row["source_extracted_date"] == day]
@@ -170,7 +171,7 @@ class ModelWarehouse:
             row = self.control.get((target, day))
             if row is None or row["reprocess_flag"] == 1 or row["src_tbl_load_datetm"] is None:
                 return True
-            return any(listed["loaded_at"] > row["src_tbl_load_datetm"] for listed in self.batch(day))
+            return any(raw["loaded_at"] > row["src_tbl_load_datetm"] for raw in self.batch(day))
 
         return list(filter(is_pending, self.dates))
 

@@ -12,7 +12,7 @@ from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
 from batchwright.lookups.members import fact_by_name
 from batchwright.monitoring.runs import load_runs
-from batchwright.operators.source_systems import UnknownSourceSystem
+from batchwright.operators.source_systems import UnknownSourceSystem, build_registry, home_source
 from batchwright.plans.run import TRIAL_RUN
 from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, EXECUTION_LOG
 from batchwright.sources.warehouse import Warehouse
@@ -127,6 +127,15 @@ def test_load_stops_unless_exactly_one_system_matches(spark, tmp_path, subsystem
     assert stored(warehouse, CONTROL, "*") == []
 
 
+def test_home_source_is_found_among_the_valid_pairs_of_a_normalized_registry(spark):
+    registry = build_registry(
+        spark.sql("SELECT * FROM VALUES (1, 2), (1, 3), (9, 2) AS t (src_sys_id, sub_src_sys_id)"),
+        spark.sql("SELECT * FROM VALUES (1, 'Shop'), (5, 'Shop') AS t (src_sys_id, src_sys_name)"),
+        spark.sql("SELECT * FROM VALUES (2, 'web ') AS t (sub_src_sys_id, sub_src_sys_name)"),
+    )
+    assert home_source(registry, ORDERS).ids == {"sys_id": 1, "sub_sys_id": 2}
+
+
 def test_killed_load_shows_as_an_open_run_and_is_finished_by_the_next(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path, order_extract=[extract_row(1, JAN, order_no="A")])
     doomed = StoppingWarehouse(spark, warehouse.root.path, ORDERS.fact)

@@ -1,6 +1,7 @@
 """Repairs and clean-ups of the lookups, against the row model."""
 
 from collections import Counter
+from datetime import datetime
 from itertools import combinations
 
 import pytest
@@ -67,8 +68,8 @@ def test_repair_fills_broken_ids_from_loaded_rows(spark, tables):
         if name_key not in model.member_ids(lookup):
             assert new_id > last_ids[lookup] and new_id not in model.lookups[lookup]
             model.lookups[lookup][new_id] = name_key
-    cutoffs = {day: model.recorded(day, "src_tbl_load_datetm") for day in model.dates}
-    loaded = [r for day, t in cutoffs.items() for r in model.batch(day) if t and r["loaded_at"] <= t]
+    seen = {day: model.recorded(day, "src_tbl_load_datetm") or datetime.min for day in model.dates}
+    loaded = [r for r in model.extract if r["loaded_at"] <= seen[r["source_extracted_date"]]]
     sources = latest_good(loaded)
     expected = []
     for category in APPLICATIONS.categories:

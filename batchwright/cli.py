@@ -15,7 +15,7 @@ from batchwright.loads.lookup_load import load_lookups
 from batchwright.lookups import repair
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.run import Run
-from batchwright.plans.tables import EXECUTION_LOG, SOURCE_REGISTRY
+from batchwright.plans.tables import SOURCE_REGISTRY
 from batchwright.reports.export import export_applications
 from batchwright.session import build_session
 from batchwright.sources.delimited import land_files
@@ -104,15 +104,10 @@ def _export(options: Options) -> None:
     print(warehouse.parts["job_app_export"][0].path)
 
 
-def _compact(options: Options) -> None:
-    """Rewrite the lookups and the log as one folder each, and print the folders no longer used."""
-    warehouse = _open(options)
-    transaction = warehouse.transaction()
-    for table in [EXECUTION_LOG, *(category.table for category in APPLICATIONS.categories)]:
-        if len(warehouse.parts_of(table)) > 1:
-            transaction.replace(table, warehouse.read(table).hint("rebalance"))
-    transaction.commit()
-    print(*warehouse.unused_folders(), sep="\n")
+def _unused_folders(options: Options) -> None:
+    """Print the folders of old table versions and failed runs, for a retention job to delete."""
+    for folder in _open(options).unused_folders():
+        print(folder)
 
 
 def _query(options: Options) -> None:
@@ -160,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     add("repair-ids", _repair_ids, "warehouse")
     add("merge-twins", _merge_twins, "warehouse")
     add("export", _export, "warehouse")
-    add("compact", _compact, "warehouse")
+    add("unused-folders", _unused_folders, "warehouse")
     query = add("query", _query, "tables")
     query.add_argument("name", choices=catalog.all_queries(), metavar="name")
     query.add_argument("--output", help="a new folder to write the whole result to, as Parquet")

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+from batchwright.functions.sql_text import literal
 from batchwright.loads.batches import Batch, BatchRejected, FactResult
 from batchwright.loads.fact_load import load_strictly, load_tolerantly
 from batchwright.loads.job import Batches, LoadJob
-from batchwright.operators.control import flag_for_reload
+from batchwright.operators.control import fact_control, flag_for_reload
 from batchwright.plans.tables import CONTROL
 
 
@@ -33,10 +34,17 @@ def catch_up(job: LoadJob) -> list[FactResult]:
     return results
 
 
-def load_backlog(job: LoadJob) -> list[FactResult]:
-    """Tolerantly load every pending batch, quarantining the rows that cannot be merged."""
+def load_backlog(job: LoadJob, batches_per_commit: int = 50) -> list[FactResult]:
+    """Tolerantly load every pending batch, quarantining the rows that cannot be merged.
+
+    The batches of one commit share a pass over the fact; the result does not depend on how many.
+    """
     found = job.find_batches()
-    return load_tolerantly(job, found.pending_for_fact, found)
+    pending = found.pending_for_fact
+    results: list[FactResult] = []
+    for first in range(0, len(pending), batches_per_commit):
+        results += load_tolerantly(job, pending[first : first + batches_per_commit], found)
+    return results
 
 
 def reprocess(job: LoadJob, day: date) -> list[FactResult]:
@@ -44,7 +52,10 @@ def reprocess(job: LoadJob, day: date) -> list[FactResult]:
 
     Old values overwrite newer ones. A batch that fails keeps its flag.
     """
-    job.warehouse.replace(CONTROL, flag_for_reload(job.warehouse.read(CONTROL), job.feed, day))
+    control = job.warehouse.read(CONTROL)
+    if fact_control(control, job.feed).where(f"src_file_date = {literal(day)}").isEmpty():
+        raise LookupError(f"{job.feed.fact_name} has never loaded {day}")
+    job.warehouse.replace(CONTROL, flag_for_reload(control, job.feed, day))
     found = job.find_batches()
     return [attempt(job, batch, found) for batch in found.of_fact if batch.reason == "FLAGGED"]
 

@@ -38,7 +38,7 @@ def load_strictly(job: LoadJob, batch: Batch, found: Batches) -> FactResult:
 
 def load_tolerantly(job: LoadJob, batches: Sequence[Batch], found: Batches) -> list[FactResult]:
     """Load batches as if one by one, oldest first, but with one pass over the fact."""
-    return _load(job, batches, found, strict=False) if batches else []
+    return _load(job, batches, found, strict=False)
 
 
 def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool) -> list[FactResult]:
@@ -62,7 +62,7 @@ def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool)
             if strict:
                 _reject_unusable_keys(job, staged)
             else:
-                transaction.append(job.feed.quarantine, _rows_set_aside(job, raw, staged))
+                transaction.append(job.feed.quarantine, _set_aside(job, raw, staged, scratch))
             plan = (plan_merge if len(batches) == 1 else plan_replay)(staged, stored, job.feed)
             counts.update(_write_fact(job, transaction, fact, plan, batches))
 
@@ -127,10 +127,10 @@ def _reject_unusable_keys(job: LoadJob, staged: DataFrame) -> None:
         raise BatchRejected(f"{count} keys are blank or repeated, such as {example!r}")
 
 
-def _rows_set_aside(job: LoadJob, raw: DataFrame, staged: DataFrame) -> DataFrame:
+def _set_aside(job: LoadJob, raw: DataFrame, staged: DataFrame, scratch: Scratch) -> DataFrame:
     """Each raw row that was not staged, once. A good one was superseded by a later row."""
     row_ids = raw.selectExpr("row_id").distinct().join(staged, "row_id", "left_anti")
-    left_out = join_dimension(raw, store_sized(row_ids, "left-out"), ["row_id"], "inner").distinct()
+    left_out = join_dimension(raw, store_sized(row_ids, scratch), ["row_id"], "inner").distinct()
     return with_faults(left_out, job.feed).selectExpr(
         "* EXCEPT (reason)",
         "coalesce(reason, 'SUPERSEDED') AS reason",

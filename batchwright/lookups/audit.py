@@ -83,7 +83,7 @@ def member_usage(fact: DataFrame, members: Members) -> DataFrame:
 def suggest_members(names: DataFrame, members: Members, max_edits: int = 2) -> DataFrame:
     """Each unseen name, with the nearest member within ``max_edits``; ties go to the least id."""
     totals = aggregate(names, NAME_KEY, row_count="sum(row_count)")
-    compared = materialize(totals.join(members.ids, NAME_KEY, "full"), "names")
+    compared = materialize(totals.join(members.ids, NAME_KEY, "full"))
     unseen = compared.where("member_id IS NULL").drop("member_id")
     known = compared.where("member_id IS NOT NULL AND name_key != ''")
     pairs = near_names(
@@ -101,7 +101,7 @@ def cluster_spellings(names: DataFrame, members: Members) -> DataFrame:
     """Group the names of one lookup by chains of single edits; the commonest is the standard."""
     listed = members.rows.where("name_key != ''").selectExpr("name_key", "0L AS row_count")
     counts = names.selectExpr("name_key", "row_count").union(listed)
-    totals = materialize(aggregate(counts, ["name_key"], row_count="sum(row_count)"), "names")
+    totals = materialize(aggregate(counts, ["name_key"], row_count="sum(row_count)"))
     texts = totals.selectExpr("0 AS scope", "name_key AS text", "0 AS rank")
     links = near_names(texts, texts, max_edits=1).selectExpr("probe", "name")
     clusters = label_groups(totals, "name_key", links, "struct(-row_count, name_key)")

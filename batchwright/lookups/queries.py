@@ -47,7 +47,7 @@ def distinct_lookup_values(spark: SparkSession, location: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Every name in the extract that its lookup lacks, with a consecutive, reproducible id."""
     names, members = _names_and_members(spark, location, APPLICATIONS.categories)
-    unseen = materialize(first_sightings(names, members).where("is_new"), "unseen-names")
+    unseen = materialize(first_sightings(names, members).where("is_new"))
     return number_new_names(unseen, members.last_ids)
 
 

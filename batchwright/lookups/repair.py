@@ -28,7 +28,7 @@ def merge_twins(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
     Fact and lookups share one commit, so no reader meets an id whose member is already gone.
     """
     members = Members.read(warehouse, feed.categories)
-    removed = materialize(twins(members), "twins")
+    removed = materialize(twins(members))
     new_ids = _new_id_columns(feed)
     keys = {c.lookup: (c.target, new_ids[c.target]) for c in feed.categories}
     fact = members.translate(warehouse.read(feed.fact), removed, keys)
@@ -54,7 +54,7 @@ def repair_ids(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
     """
     key = feed.key.target
     home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
-    broken = store_sized(_broken_ids(warehouse, feed, home), "broken-ids")
+    broken = store_sized(_broken_ids(warehouse, feed, home))
     add_unseen_names(warehouse, broken.rows, feed.categories, run)
 
     members = Members.read(warehouse, feed.categories)

@@ -67,7 +67,7 @@ def linked_ids(extract: DataFrame, feed: Feed, field: Field) -> DataFrame:
     seen = extract.where(is_filled(field.source)).selectExpr(
         f"{feed.match_value} AS owner", f"{fold(field.value)} AS id"
     )
-    pairs = store_sized(seen.distinct(), "key-ids")
+    pairs = store_sized(seen.distinct())
     owners = aggregate(pairs.rows.where("owner != ''"), ["owner"], anchor="min(id)", ids="count(*)")
     anchors = Sized(owners.where("ids > 1"), pairs.size)
     links = join_dimension(pairs.rows, anchors, ["owner"], "inner").selectExpr("id", "anchor")

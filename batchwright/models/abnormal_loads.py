@@ -56,7 +56,7 @@ def load_measures(control: DataFrame, log: DataFrame) -> DataFrame:
     )
     delay = micros_between("CAST(src_file_date AS timestamp_ntz)", "src_tbl_load_datetm")
     tasks = control.selectExpr("*", "concat('LOAD_', target_tbl_name) AS task_name")
-    return join_dimension(tasks, store_sized(successes, "successes"), TASK_AND_DATE).selectExpr(
+    return join_dimension(tasks, store_sized(successes), TASK_AND_DATE).selectExpr(
         *_FEED,
         "src_file_date",
         "coalesce(src_tbl_rec_cnt DIV coalesce(successes, 1), logged_rows) AS staged_rows",
@@ -71,9 +71,9 @@ def flag_abnormal(loads: DataFrame, threshold: float = 3.5) -> DataFrame:
     A score is the distance from the usual value in standard deviations; it is null if the measure
     is unknown or the feed too young. ``is_abnormal`` is true if there is any reason.
     """
-    loads = materialize(loads, "load-measures")
+    loads = materialize(loads)
     summaries = {name: _summary(measure) for name, measure in MEASURES.items()}
-    usual = store_sized(aggregate(loads, _FEED, **summaries), "feeds")
+    usual = store_sized(aggregate(loads, _FEED, **summaries))
     typical = {name: f"percentile_approx({name}.spread, 0.5)" for name in MEASURES}
     typical_spreads = aggregate(usual.rows, [], **typical).first()
 

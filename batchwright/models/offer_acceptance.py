@@ -58,7 +58,7 @@ def train(warehouse: Warehouse, offers: DataFrame) -> None:
     spark = warehouse.spark
     median = "percentile_approx(CAST(job_offr_base_amt_local AS double), 0.5, 1000)"
     paid = offers.where("job_offr_base_amt_local > 0 AND job_key != '' AND currency != ''")
-    typical_pay = store_sized(aggregate(paid, _PAY_GROUP, typical_pay=median), "typical-pay")
+    typical_pay = store_sized(aggregate(paid, _PAY_GROUP, typical_pay=median))
 
     answered = _with_predictors(offers.where("accepted IS NOT NULL"), typical_pay)
     examples = answered.selectExpr("accepted AS label", f"array({', '.join(PREDICTORS)}) AS inputs")

@@ -30,7 +30,7 @@ def infer_source_type(spark: SparkSession, location: str, newest_batches: int =
     """A suggested source type for each sub-source name that only the newest batches hold."""
     extract = read_table(spark, location, APPLICATIONS.extract)
     is_new = is_one_of("first_batch", list(batch_sizes(extract))[-newest_batches:])
-    names = materialize(source_types.stated_types(extract), "sub-sources")
+    names = materialize(source_types.stated_types(extract))
     suggested = source_types.suggest_types(names.where(f"NOT {is_new}"), names.where(is_new))
     return suggested.drop("first_batch")
 
@@ -39,7 +39,7 @@ def predict_staging_time(
     spark: SparkSession, location: str, cutoff: datetime = datetime(2024, 4, 1)
 ) -> DataFrame:
     """Actual and expected staging times from ``cutoff`` on, so that slow runs stand out."""
-    timings = materialize(staging_timings(read_table(spark, location, EXECUTION_LOG)), "timings")
+    timings = materialize(staging_timings(read_table(spark, location, EXECUTION_LOG)))
     is_earlier = f"ended_at < {literal(cutoff)}"
     model = StagingModel.fit(timings.where(is_earlier))
     return model.predict(timings.where(f"NOT {is_earlier}").drop("ended_at"))

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,9 @@ def suggest_types(known: DataFrame, new: DataFrame) -> DataFrame:
 
     labels = StringIndexer(inputCol="stated_type", outputCol="label").fit(examples)
     stages = [
-        HashingTF(inputCol="fragments", outputCol="features", numFeatures=2**16, binary=True),
+        HashingTF(inputCol="fragments", outputCol="hashed", numFeatures=2**16, binary=True),
+        # Overlapping fragments repeat each other's evidence, which would inflate the confidence.
+        Normalizer(inputCol="hashed", outputCol="features"),
         NaiveBayes(smoothing=0.1),
         IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
     ]

@@ -59,7 +59,7 @@ class StagingModel:
         own = f"count(*) * percentile_approx({_log_pace(str(overhead))}, 0.5, 1000)"
         blended = f"({own} + {_PRIOR_TIMINGS * log_pace}D) / (count(*) + {_PRIOR_TIMINGS}D)"
         paces = aggregate(timings, ["task_name"], log_pace=blended)
-        return cls(overhead, log_pace, store_sized(paces, "paces"))
+        return cls(overhead, log_pace, store_sized(paces))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds`` to rows with a ``task_name`` and ``staged_rows``."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, store_sized
+from batchwright.sources.scratch import Scratch
 
 
 def label_groups(items: DataFrame, key: str, links: DataFrame, preference: str) -> DataFrame:
@@ -36,24 +37,26 @@ def label_groups(items: DataFrame, key: str, links: DataFrame, preference: str)
 
 def connected_components(links: DataFrame) -> Sized:
     """Each linked ``node`` and its ``component``, which is named after one of its nodes."""
-    edges = _store_edges(links.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
-    merges: list[Sized] = []
-    while edges.size:
-        leaders = _choose_leaders(edges, seed=len(merges))
-        merges.append(leaders)
-        moved = join_dimension(edges.rows, leaders.renamed("a", "new_a"), ["a"])
-        moved = join_dimension(moved, leaders.renamed("b", "new_b"), ["b"])
-        edges = _store_edges(moved.selectExpr("new_a AS a", "new_b AS b"))
-
-    labels = merges.pop() if merges else edges
+    merges = _contract(links.toDF("a", "b"))
+    labels = merges.pop() if merges else Sized(links.limit(0), 0)
     for leaders in reversed(merges):
         traced = join_dimension(leaders.rows, labels.renamed("leader", "top"), ["leader"])
-        labels = store_sized(traced.selectExpr("node", "coalesce(top, leader) AS top"), "labels")
+        labels = store_sized(traced.selectExpr("node", "coalesce(top, leader) AS top"))
     return labels.renamed("node", "component")
 
 
-def _store_edges(pairs: DataFrame) -> Sized:
-    return store_sized(pairs.where("a != b").distinct(), "edges")
+def _contract(links: DataFrame) -> list[Sized]:
+    """The ``leader`` into which each ``node`` merges, for every step until no link is left."""
+    pairs = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
+    merges: list[Sized] = []
+    with Scratch(links.sparkSession, "edges") as scratch:
+        while (edges := store_sized(pairs.where("a != b").distinct(), scratch)).size:
+            leaders = _choose_leaders(edges, seed=len(merges))
+            merges.append(leaders)
+            moved = join_dimension(edges.rows, leaders.renamed("a", "new_a"), ["a"])
+            moved = join_dimension(moved, leaders.renamed("b", "new_b"), ["b"])
+            pairs = moved.selectExpr("new_a AS a", "new_b AS b")
+    return merges
 
 
 def _choose_leaders(edges: Sized, seed: int) -> Sized:
@@ -63,4 +66,4 @@ def _choose_leaders(edges: Sized, seed: int) -> Sized:
     within_one = aggregate(edges.rows, ["a"], best=f"max(greatest({ranked('a')}, {ranked('b')}))")
     neighbours = join_dimension(edges.rows, Sized(within_one.toDF("b", "best"), edges.size), ["b"])
     within_two = aggregate(neighbours, ["a"], leader="max(best).node")
-    return store_sized(within_two.toDF("node", "leader"), "leaders")
+    return store_sized(within_two.toDF("node", "leader"))

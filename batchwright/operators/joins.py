@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from batchwright.functions.sql_text import is_one_of
 from batchwright.session import broadcast_limit
-from batchwright.sources.scratch import materialize
+from batchwright.sources.scratch import Scratch, materialize
 
 # Only the commonest keys are salted; any other key holds under a thousandth of the rows.
 _HOT_KEYS = 1000
@@ -43,10 +43,11 @@ def measure(rows: DataFrame) -> Sized:
     return Sized(rows, rows.selectExpr(total_bytes(rows)).first()[0])
 
 
-def store_sized(rows: DataFrame, label: str) -> Sized:
-    """Materialize ``rows`` and measure them in the same pass."""
+def store_sized(rows: DataFrame, scratch: Scratch | None = None) -> Sized:
+    """Store ``rows``, by default until the application ends, and measure them in the same pass."""
     measured = Observation()
-    stored = materialize(rows.observe(measured, F.expr(f"{total_bytes(rows)} AS size")), label)
+    observed = rows.observe(measured, F.expr(f"{total_bytes(rows)} AS size"))
+    stored = scratch.store(observed) if scratch else materialize(observed)
     return Sized(stored, measured.get["size"])
 
 

@@ -44,7 +44,7 @@ def near_names(
         if blocks.rows.where("is_crowded AND can_narrow").isEmpty():
             break
         crowded = entries.where("is_crowded AND width > 1")
-        crowd = materialize(crowded.selectExpr(*crowd.columns), "crowded-blocks")
+        crowd = materialize(crowded.selectExpr(*crowd.columns))
 
     distance = f"levenshtein(probe, name, {max_edits}) AS distance"
     return reduce(DataFrame.union, candidates).selectExpr("*", distance).where("distance > 0")
@@ -102,7 +102,7 @@ def _shared_blocks(entries: DataFrame, block_rows: int) -> Sized:
         is_mixed="min(xxhash64(text)) != max(xxhash64(text))",
     )
     shared = blocks.where("is_shared AND is_mixed").drop("is_shared", "is_mixed")
-    return store_sized(shared, "blocks")
+    return store_sized(shared)
 
 
 def _pairs(entries: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def scan_groups(
 
 def lower_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group, ``group_rows`` and the exact ``median``: the value at place ceil(n / 2)."""
-    counts = materialize(aggregate(rows, [*group, value], repeats="count(*)"), "value-counts")
+    counts = materialize(aggregate(rows, [*group, value], repeats="count(*)"))
     ranked = scan_groups(
         counts, group, [value], below=sum_before("repeats"), group_rows=group_sum("repeats")
     )
@@ -108,7 +108,7 @@ def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataF
     """Number the ranges. They come from sampling, so the result is stored to keep them fixed."""
     ranged = rows.repartitionByRange(*group, *order)
     marks = [f"struct({', '.join(group)}) AS _group", "spark_partition_id() AS _slice"]
-    return materialize(ranged.selectExpr("*", *marks), "slices")
+    return materialize(ranged.selectExpr("*", *marks))
 
 
 def _carried_over(

@@ -41,7 +41,7 @@ def amount_outliers(
     medians = lower_medians(amounts, peers, "amount").where(f"group_rows >= {min_peers}")
     direction = f"""CASE WHEN amount > {factor} * median THEN 'HIGH'
                          WHEN {factor} * amount < median THEN 'LOW' END"""
-    compared = join_dimension(amounts, store_sized(medians, "medians"), peers, "inner").selectExpr(
+    compared = join_dimension(amounts, store_sized(medians), peers, "inner").selectExpr(
         *keys, "amount", "median AS median_amount", "group_rows", f"{direction} AS direction"
     )
     return compared.where("direction IS NOT NULL")

@@ -39,6 +39,6 @@ class Scratch(TemporaryFolder):
         self.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Cut the lineage of ``rows``. The result stays readable until the application ends."""
-    return Scratch(rows.sparkSession, label).store(rows)
+    return Scratch(rows.sparkSession, "result").store(rows)

@@ -14,10 +14,21 @@ from batchwright.sources.inline import inline_rows
 
 @dataclass(frozen=True)
 class Part:
-    """A Parquet file or folder of a table, less the partitions that later parts have replaced."""
+    """A Parquet file or folder of a table, less the partitions that later parts have replaced.
+
+    ``generation`` counts how often its rows have been compacted.
+    """
 
     path: str
     replaced: tuple[date, ...] = ()
+    generation: int = 0
+
+    @classmethod
+    def from_json(cls, fields: dict) -> "Part":
+        return cls(**fields | {"replaced": tuple(map(date.fromisoformat, fields["replaced"]))})
+
+    def without(self, dates: Sequence[date]) -> "Part":
+        return Part(self.path, tuple(sorted({*self.replaced, *dates})), self.generation)
 
     def live_rows(self, rows: DataFrame, table: Table) -> DataFrame:
         """Drop the replaced partitions from rows that were read from this part."""

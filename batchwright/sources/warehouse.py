@@ -22,6 +22,9 @@ from batchwright.sources.tables import Part, Tables
 _COMMITS = "commits"
 _DATA = "data"
 
+# How many parts of one generation are rewritten as one part of the next.
+COMPACT_AFTER = 32
+
 
 class CommitConflict(Exception):
     """Another writer changed the same table first. Nothing was published: refresh and rerun."""
@@ -35,17 +38,25 @@ class _Commit:
 
     @classmethod
     def newest(cls, root: Folder) -> "_Commit":
-        state = json.loads(root.read_text(f"{_COMMITS}/{root.names(_COMMITS)[-1]}"))
-        parts = {
-            table: [Part(p["path"], tuple(map(date.fromisoformat, p["replaced"]))) for p in listed]
-            for table, listed in state["parts"].items()
-        }
-        return cls(state["version"], parts, state["marks"])
+        # Versions have no gaps, so a few probes find the last one without listing them all.
+        version, step = 0, 1
+        while step:
+            if root.has(cls._file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        state = json.loads(root.read_text(cls._file(version)))
+        parts = {table: list(map(Part.from_json, found)) for table, found in state["parts"].items()}
+        return cls(version, parts, state["marks"])
 
     def write(self, root: Folder) -> None:
         """Raises ``FileExistsError`` if this version is taken."""
         state = json.dumps(asdict(self), indent=1, default=date.isoformat)
-        root.create_text(f"{_COMMITS}/{self.version:010d}.json", state)
+        root.create_text(self._file(self.version), state)
+
+    @staticmethod
+    def _file(version: int) -> str:
+        return f"{_COMMITS}/{version:010d}.json"
 
 
 class Warehouse(Tables):
@@ -120,7 +131,7 @@ class Warehouse(Tables):
 
 
 class Transaction:
-    """Writes that become visible together, when ``commit`` is called."""
+    """Writes, at most one for each table, that become visible together on ``commit``."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
@@ -128,7 +139,7 @@ class Transaction:
         self._queued: list[Callable[[], None]] = []
 
     def append(self, table: Table, rows: DataFrame) -> "Transaction":
-        self._changed[table.name] = [*self._parts_of(table), self._queue(table, rows)]
+        self._changed[table.name] = [*self._compacted(table), self._queue(table, rows)]
         return self
 
     def replace(self, table: Table, rows: DataFrame) -> "Transaction":
@@ -138,13 +149,13 @@ class Transaction:
 
     def replace_dates(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> "Transaction":
         """Remove some partitions of a table and add ``rows``. Nothing else is rewritten."""
-        parts = (Part(p.path, tuple(sorted({*p.replaced, *dates}))) for p in self._parts_of(table))
+        parts = (part.without(dates) for part in self._published(table))
         kept = [part for part in parts if not self._is_wholly_replaced(table, part)]
         self._changed[table.name] = [*kept, self._queue(table, rows)]
         return self
 
     def append_routed(self, tables: Sequence[Table], rows: DataFrame, route: str) -> "Transaction":
-        """Append to tables of one layout in a single pass; ``route`` names each row's table."""
+        """Write now, in one pass, to tables of one layout; ``route`` names each row's table."""
         layout = tables[0]
         folder = _new_folder("routed")
         partitions = ["_table", *filter(None, [layout.partitioned_by])]
@@ -153,7 +164,7 @@ class Transaction:
         for table in tables:
             subfolder = f"{folder}/_table={table.name}"
             if self._warehouse.root.has(subfolder):
-                self._changed[table.name] = [*self._parts_of(table), Part(self._path(subfolder))]
+                self._changed[table.name] = [*self._compacted(table), Part(self._path(subfolder))]
         return self
 
     def abandon(self, table: Table) -> None:
@@ -170,8 +181,24 @@ class Transaction:
         if self._changed or marks:
             self._warehouse.publish(self._changed, marks)
 
-    def _parts_of(self, table: Table) -> Sequence[Part]:
-        return self._changed.get(table.name, self._warehouse.parts_of(table))
+    def _published(self, table: Table) -> Sequence[Part]:
+        if table.name in self._changed:
+            raise ValueError(f"{table.name} has been changed in this transaction already")
+        return self._warehouse.parts_of(table)
+
+    def _compacted(self, table: Table) -> Sequence[Part]:
+        """The table's parts, kept few however often it is appended to, at a logarithmic cost.
+
+        The first part, which may be a large adopted table, is never rewritten.
+        """
+        parts = self._published(table)
+        for generation in {part.generation for part in parts}:
+            peers = [part for part in parts[1:] if part.generation == generation]
+            if len(peers) >= COMPACT_AFTER:
+                rows = Tables(self._warehouse.spark, {table.name: peers}).read(table)
+                merged = Part(self._queue(table, rows).path, generation=generation + 1)
+                return [*(part for part in parts if part not in peers), merged]
+        return parts
 
     def _is_wholly_replaced(self, table: Table, part: Part) -> bool:
         replaced = {f"{table.partitioned_by}={day.isoformat()}" for day in part.replaced}

@@ -43,7 +43,7 @@ def test_landing_loading_correcting_and_exporting(spark, tmp_path, capsys):
     assert [json.loads(line)["updated"] for line in run("load")] == [1]
     assert run("load") == run("load-lookups") == []
 
-    assert any("/etl_execution_log-" in folder for folder in run("compact"))
+    assert any("/job_app-" in folder for folder in run("unused-folders"))
     (exported,) = spark.read.parquet(*run("export")).collect()
     assert (exported.job_offr_stat_typ_name, exported.create_month) == ("Accepted", JAN)
 

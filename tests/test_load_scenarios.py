@@ -88,6 +88,8 @@ def test_reprocessing_adds_to_the_count_and_keeps_an_unchanged_fact(spark, tmp_p
         etl_control=loaded,
     )
     fact_files = warehouse.parts_of(ORDERS.fact)
+    with pytest.raises(LookupError, match="2024-02-01"):
+        backlog.reprocess(fresh_job(warehouse), FEB)
     backlog.reprocess(fresh_job(warehouse), JAN)
     columns = "target_tbl_name", "src_tbl_rec_cnt", "reprocess_flag", "etl_update_emp_login_name"
     assert stored(warehouse, CONTROL, *columns) == [
@@ -169,7 +171,10 @@ def test_tolerant_load_accounts_for_every_row(spark, tmp_path):
     assert stored(warehouse, CONTROL, "src_tbl_rec_cnt") == [(8,), (8,)]
 
 
-def test_backlog_counts_each_batch_and_sees_no_member_before_its_time(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("batches_per_commit", [2, 3])
+def test_backlog_counts_each_batch_and_sees_no_member_before_its_time(
+    spark, tmp_path, as_if_large, batches_per_commit
+):
     warehouse = new_warehouse(
         spark,
         tmp_path,
@@ -185,7 +190,8 @@ def test_backlog_counts_each_batch_and_sees_no_member_before_its_time(spark, tmp
         etl_control=[made_up.control_row("STATUSES", "ORDER_EXTRACT", JAN)],
     )
     job = fresh_job(warehouse)
-    counts = [(r.src_file_date, r.inserted, r.updated) for r in backlog.load_backlog(job)]
+    results = backlog.load_backlog(job, batches_per_commit)
+    counts = [(result.src_file_date, result.inserted, result.updated) for result in results]
     assert counts == [(JAN, 1, 1), (FEB, 1, 0), (MAR, 0, 2)]
     columns = "order_id", "status_name", "amount", "etl_update_emp_login_name", "last_change_batch"
     assert sorted(fact_by_name(job.warehouse, ORDERS).select(*columns).collect()) == [

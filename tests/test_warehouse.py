@@ -52,6 +52,15 @@ def test_table_can_be_replaced_by_a_function_of_itself(spark, warehouse):
     assert warehouse.unused_folders() == [old_part.path]
 
 
+def test_many_appends_leave_few_parts(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("batchwright.sources.warehouse.COMPACT_AFTER", 2)
+    for number in range(9):
+        warehouse.transaction().append(LEFT, spark.range(number, number + 1, 1, 1)).commit()
+    reader = reopened(warehouse)
+    assert ids(reader, LEFT) == list(range(9))
+    assert sorted(part.generation for part in reader.parts_of(LEFT)) == [0, 0, 0, 1, 2]
+
+
 def test_second_writer_of_a_table_is_refused(spark, warehouse):
     rival = reopened(warehouse)
     warehouse.replace(LEFT, spark.range(1))

@@ -3,9 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from batchwright.session import BROADCAST_BYTES, WINDOW_ROWS, build_session
+from batchwright.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.made_up import write_tables
+from tests.support.running import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -44,11 +45,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Takes the paths meant for large data: no dimension is broadcast and every group is sliced."""
-    configure(BROADCAST_BYTES, "0")
-    configure(WINDOW_ROWS, "0")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture(scope="session")

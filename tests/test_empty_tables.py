@@ -4,16 +4,19 @@ import pytest
 
 from batchwright.catalog import all_queries
 from tests.support.made_up import write_tables
+from tests.support.running import running_ahead
 
 # The queries that have something to say about nothing.
 ROWS = {"resolve_source_system": 1, "restart_after_stop": 3}
 
 
 @pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def result_of(spark, tmp_path_factory):
+    empty = write_tables(tmp_path_factory.mktemp("empty"))
+    with running_ahead(spark, all_queries().values(), empty) as results:
+        yield results
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_query_on_empty_tables(spark, empty, name):
-    assert len(all_queries()[name](spark, empty).collect()) == ROWS.get(name, 0)
+def test_query_on_empty_tables(result_of, name):
+    assert result_of(all_queries()[name]).num_rows == ROWS.get(name, 0)

@@ -5,11 +5,13 @@ import pytest
 from batchwright.catalog import all_queries
 from batchwright.plans.expected import expected_sql
 from tests.support.results import assert_same_table, run_in_duckdb
+from tests.support.running import AS_IF_LARGE, running_ahead
 
 QUERIES = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
-# The queries whose plan changes once a dimension or a group is large.
+# Between them, these reach every plan that changes once a dimension or a group is large.
 SIZE_DEPENDENT = [
+    "account_for_rows",
     "assign_surrogate_keys",
     "failure_recovery",
     "hiring_funnel",
@@ -25,17 +27,33 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name, folder):
-    query = QUERIES[name]
-    assert_same_table(query(spark, folder).toArrow(), run_in_duckdb(expected_sql(query), folder))
+def checker(spark, names, folder):
+    def check(name):
+        query = QUERIES[name]
+        assert_same_table(result_of(query), run_in_duckdb(expected_sql(query), folder))
+
+    with running_ahead(spark, map(QUERIES.get, names), folder) as result_of:
+        yield check
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def check(spark, request):
+    yield from checker(spark, QUERIES, request.getfixturevalue(request.param))
+
+
+@pytest.fixture(scope="module")
+def check_as_if_large(spark, awkward):
+    session = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        session.conf.set(key, value)
+    yield from checker(session, SIZE_DEPENDENT, awkward)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, request, name, tables):
-    check(spark, name, request.getfixturevalue(tables))
+def test_query_matches_its_statement(check, name):
+    check(name)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_gives_the_same_rows(spark, as_if_large, awkward, name):
-    check(spark, name, awkward)
+def test_plan_for_large_data_gives_the_same_rows(check_as_if_large, name):
+    check_as_if_large(name)

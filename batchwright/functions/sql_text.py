@@ -29,7 +29,7 @@ def is_one_of(expression: str, values: Iterable[Value]) -> str:
 def names_where(conditions: Mapping[str, str]) -> str:
     """The names whose condition holds, sorted and joined by commas; null if there is none."""
     names = (f"IF({conditions[name]}, {literal(name)}, NULL)" for name in sorted(conditions))
-    joined = f"concat_ws(',', {', '.join(names)})"
+    joined = f"concat_ws({', '.join([literal(','), *names])})"
     return f"nullif({compiled_apart(joined)}, '')"
 
 

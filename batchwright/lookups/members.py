@@ -103,15 +103,19 @@ class Members:
 
 def typed_rows(extract: DataFrame, tables: Tables, feed: Feed) -> DataFrame:
     """Conformed rows with the ids of the lookups, as they stand, in place of category names."""
-    with_ids = Members.read(tables, feed.categories).with_ids(conform(extract, feed))
-    return with_ids.drop(*(category.conformed for category in feed.categories))
+    rows = conform(extract, feed)
+    if feed.categories:
+        rows = Members.read(tables, feed.categories).with_ids(rows)
+    return rows.drop(*(category.conformed for category in feed.categories))
 
 
 def fact_by_name(tables: Tables, feed: Feed, folded: bool = True) -> DataFrame:
     """A feed's fact table with names standing where the lookup ids stood."""
-    named = Members.read(tables, feed.categories).with_names(tables.read(feed.fact), folded)
+    fact = tables.read(feed.fact)
+    if feed.categories:
+        fact = Members.read(tables, feed.categories).with_names(fact, folded)
     names = {category.target: category.conformed for category in feed.categories}
-    return named.selectExpr(*(names.get(column, column) for column in feed.fact.columns))
+    return fact.selectExpr(*(names.get(column, column) for column in feed.fact.columns))
 
 
 def _literal_maps(entries: DataFrame, lookups: Sequence[str]) -> dict[str, str]:

@@ -19,7 +19,7 @@ def label_groups(items: DataFrame, key: str, links: DataFrame, preference: str)
     least ``preference``. An item without links is a group of one.
     """
     components = connected_components(links).renamed(key, "_group")
-    labelled = join_dimension(items, components, [key])
+    labelled = items.join(components.rows, key, "left")
     groups = aggregate(
         labelled.where("_group IS NOT NULL"),
         ["_group"],

@@ -7,14 +7,19 @@ from pyspark.sql import DataFrame
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 
+# One task is done with this much sooner than a shuffle would be.
+_TRIVIAL_BYTES = 1024 * 1024
 
-def spread_if_small(rows: DataFrame) -> DataFrame:
+
+def spread_if_small(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs far more than reading it.
 
-    An input whose own splits occupy the cluster is returned as it is, without a shuffle.
+    An input whose own splits occupy the cluster is returned as it is, without a shuffle. So is a
+    stream, whose size is unknown, unless it reads the same files as the batch input ``like``.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _leaves_cores_idle(rows, cores) else rows
+    is_narrow = _leaves_cores_idle(rows if like is None else like, cores)
+    return rows.repartition(cores) if is_narrow else rows
 
 
 def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
@@ -22,7 +27,7 @@ def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
         return False
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size < cores * _LEAST_SPLIT_BYTES:
-        return size > _LEAST_SPLIT_BYTES / 4
+        return size > _TRIVIAL_BYTES
     if size > cores * _ROW_GROUP_BYTES:
         return False
     return rows.selectExpr("spark_partition_id()").distinct().count() < cores / 2

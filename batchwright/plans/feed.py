@@ -82,6 +82,15 @@ class Feed:
     system_names: tuple[str, str]
     attributes: tuple[Field, ...]
 
+    def __post_init__(self) -> None:
+        if self.key.rule.kind != "text" or not self.attributes:
+            raise ValueError("a feed needs a text key and at least one attribute")
+        extract_columns = [*ARRIVAL_ORDER, *(f.source for f in self.fields)]
+        fact_columns = [self.match_key, *self.key_columns, *(f.target for f in self.attributes)]
+        for columns in (extract_columns, fact_columns, [c.lookup for c in self.categories]):
+            if unfit := {c for c in columns if columns.count(c) > 1 or not c.isidentifier()}:
+                raise ValueError(f"names must be plain and unique: {sorted(unfit)}")
+
     @property
     def fields(self) -> tuple[Field, ...]:
         return (self.key, *self.attributes)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.functions.registry import register_sql_functions
 from batchwright.operators.conform import clean_columns, key_problems, read_fields
+from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.sources.warehouse import open_branch, read_table
@@ -38,7 +39,8 @@ def conform_text_and_codes(spark: SparkSession, location: str) -> DataFrame:
 
 def conform_dates(spark: SparkSession, location: str) -> DataFrame:
     """The dates of each extract row, read from mixed formats, and how many were bad."""
-    return read_fields(_extract(spark, location), APPLICATIONS.fields_of_kind("date"))
+    extract = spread_if_small(_extract(spark, location))
+    return read_fields(extract, APPLICATIONS.fields_of_kind("date"))
 
 
 def conform_numbers(spark: SparkSession, location: str) -> DataFrame:

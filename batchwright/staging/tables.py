@@ -31,7 +31,7 @@ def write_typed_extract(warehouse: Warehouse, feed: Feed) -> tuple[DataFrame, Da
 
 def write_deduplicated_extract(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Publish the raw row that arrived last for each batch and key, with its ``dropped_rows``."""
-    extract = warehouse.read(feed.extract).where(is_filled(feed.key.source))
+    extract = spread_if_small(warehouse.read(feed.extract)).where(is_filled(feed.key.source))
     keyed = extract.selectExpr("*", f"{feed.match_value} AS {feed.match_key}")
     latest = latest_rows(
         keyed, [feed.match_key, BATCH_DATE], ARRIVAL_ORDER, dropped_rows="count(*) - 1"

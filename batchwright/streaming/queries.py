@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.functions.text import fold
 from batchwright.lookups.members import Members, fact_by_name
+from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN, Run
@@ -21,7 +22,7 @@ from batchwright.streaming.validation import ValidationStream
 def stream_load(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications, with names for ids, after loading the pending extracts from a stream."""
     branch = open_branch(spark, location)
-    _drain(LoadStream(branch, APPLICATIONS, run), APPLICATIONS.extract)
+    _drain(LoadStream(branch, APPLICATIONS, run), APPLICATIONS.extract, spread=True)
     return fact_by_name(branch, APPLICATIONS).drop(*LINEAGE_COLUMNS)
 
 
@@ -37,7 +38,8 @@ def stream_lookup_members(spark: SparkSession, location: str, run: Run = TRIAL_R
 
 def stream_validate_extract(spark: SparkSession, location: str) -> DataFrame:
     """The verdict on each distinct extract row, read from the accepted and quarantine tables."""
-    job = ValidationStream(open_branch(spark, location), APPLICATIONS)
+    branch = open_branch(spark, location, only=[APPLICATIONS.extract])
+    job = ValidationStream(branch, APPLICATIONS)
     _drain(job, APPLICATIONS.extract)
     verdict = "coalesce(reason, 'ACCEPTED') AS verdict"
     return job.routed().selectExpr("row_id", BATCH_DATE, verdict, "bad_columns")
@@ -47,8 +49,9 @@ def stream_latest_applications(spark: SparkSession, location: str) -> DataFrame:
     """The current status, update date and base pay of every application in the stream."""
     details = ["job_app_update_date", "job_offr_base_amt_local"]
     status = "job_offr_stat_typ_name"
-    job = CurrentStateStream(open_branch(spark, location), APPLICATIONS, [status, *details])
-    _drain(job, APPLICATIONS.extract)
+    branch = open_branch(spark, location, only=[APPLICATIONS.extract])
+    job = CurrentStateStream(branch, APPLICATIONS, [status, *details])
+    _drain(job, APPLICATIONS.extract, spread=True)
     return job.current().selectExpr(
         APPLICATIONS.match_key,
         "row_id",
@@ -62,22 +65,25 @@ def stream_latest_applications(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_batch_arrivals(spark: SparkSession, location: str) -> DataFrame:
     """Rows and faulty rows per batch and hour of arrival."""
-    job = ArrivalMonitor(open_branch(spark, location), APPLICATIONS)
-    _drain(job, APPLICATIONS.extract)
+    branch = open_branch(spark, location, only=[APPLICATIONS.extract])
+    job = ArrivalMonitor(branch, APPLICATIONS)
+    _drain(job, APPLICATIONS.extract, spread=True)
     return job.warehouse.read(job.table)
 
 
 def stream_overdue_loads(spark: SparkSession, location: str) -> DataFrame:
     """An alert for each load in the log that had not ended 15 minutes after its start."""
-    job = OverdueLoadMonitor(open_branch(spark, location))
+    job = OverdueLoadMonitor(open_branch(spark, location, only=[EXECUTION_LOG]))
     _drain(job, EXECUTION_LOG)
     return job.warehouse.read(OVERDUE_LOADS)
 
 
-def _drain(job: StreamJob, table: Table) -> None:
+def _drain(job: StreamJob, table: Table, spread: bool = False) -> None:
+    """Stream a table's files. ``spread`` suits a job that works hard before its first shuffle."""
     streams = [
         part.live_rows(read_arrivals(job.warehouse.spark, table, part.path), table)
         for part in job.warehouse.parts_of(table)
     ]
     if streams:
-        job.drain(reduce(DataFrame.union, streams))
+        arrivals = reduce(DataFrame.union, streams)
+        job.drain(spread_if_small(arrivals, job.warehouse.read(table)) if spread else arrivals)

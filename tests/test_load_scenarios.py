@@ -1,5 +1,6 @@
 """The promises of the loads, one small story at a time, on the four-column order feed."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
@@ -216,3 +217,20 @@ def test_lookup_ids_last_from_one_call_to_the_next(spark, tmp_path):
     assert members == [(7, "Accepted"), (8, "New"), (9, "Agency")]
     log_ids = [event["log_id"] for event in rows_of(warehouse.read(EXECUTION_LOG))]
     assert sorted(log_ids) == list(range(1, 17))
+
+
+def test_feed_needs_neither_lookups_nor_strict_rules(spark, tmp_path):
+    notes = replace(ORDERS, attributes=(ORDERS.field_from("note"),))
+    rows = [extract_row(1, JAN, order_no="A", note="first"), extract_row(2, FEB, order_no="A")]
+    warehouse = new_warehouse(spark, tmp_path, notes, order_extract=rows)
+    backlog.load_backlog(LoadJob(warehouse, notes, TRIAL_RUN))
+    assert fact_by_name(warehouse, notes).select("order_id", "note").collect() == [("A", None)]
+
+
+@pytest.mark.parametrize(
+    "change",
+    [{"key": ORDERS.field_from("total")}, {"attributes": ORDERS.attributes * 2}, {"match_key": ""}],
+)
+def test_faulty_feed_is_refused_when_declared(change):
+    with pytest.raises(ValueError):
+        replace(ORDERS, **change)

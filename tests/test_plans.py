@@ -66,10 +66,14 @@ def test_ranking_is_cut_before_the_shuffle(query_plan):
     assert re.search(r"WindowGroupLimit .* Partial", query_plan("top_referrers"))
 
 
-@pytest.mark.parametrize(("megabytes", "is_spread"), [(2, True), (5, True), (200, False)])
-def test_only_a_small_input_is_spread(spark, megabytes, is_spread):
+def test_only_an_input_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
-    count = cores * megabytes * 1024 * 1024 // 8
-    in_one_split = spark.range(0, count, numPartitions=1)
-    expected = cores if is_spread and (megabytes < 4 or cores > 2) else 1
-    assert spread_if_small(in_one_split).rdd.getNumPartitions() == expected
+
+    def is_spread(megabytes, splits):
+        rows = spark.range(0, int(megabytes * 2**20 / 8), numPartitions=splits)
+        return spread_if_small(rows) is not rows
+
+    assert is_spread(2, splits=1)
+    assert not is_spread(0.5, splits=1)
+    assert not is_spread(5 * cores, splits=cores)
+    assert not is_spread(200 * cores, splits=cores)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from batchwright.functions.text import fold
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, measure, store_sized
+from batchwright.operators.partitions import for_sketching
 from batchwright.plans.tables import Table
 from batchwright.reports.recruiting import sent_offers
 from batchwright.sources.inline import inline_rows
@@ -58,7 +59,7 @@ def train(warehouse: Warehouse, offers: DataFrame) -> None:
     spark = warehouse.spark
     median = "percentile_approx(CAST(job_offr_base_amt_local AS double), 0.5, 1000)"
     paid = offers.where("job_offr_base_amt_local > 0 AND job_key != '' AND currency != ''")
-    typical_pay = store_sized(aggregate(paid, _PAY_GROUP, typical_pay=median))
+    typical_pay = store_sized(aggregate(for_sketching(paid), _PAY_GROUP, typical_pay=median))
 
     answered = _with_predictors(offers.where("accepted IS NOT NULL"), typical_pay)
     examples = answered.selectExpr("accepted AS label", f"array({', '.join(PREDICTORS)}) AS inputs")

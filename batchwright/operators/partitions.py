@@ -1,4 +1,4 @@
-"""Keeping all cores busy on inputs that are too small to split."""
+"""Fitting the number of tasks to the work: neither idle cores nor a flood of partial results."""
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,17 @@ _ROW_GROUP_BYTES = 128 * 1024 * 1024
 # One task is done with this much sooner than a shuffle would be.
 _TRIVIAL_BYTES = 1024 * 1024
 
+_MAX_SKETCHING_TASKS = 10_000
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in a bounded number of tasks, without a shuffle.
+
+    Every task emits a sketch of many kilobytes per group, and a single task has to merge those of
+    one group. This keeps that merge from growing with the input.
+    """
+    return rows.coalesce(_MAX_SKETCHING_TASKS)
+
 
 def spread_if_small(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs far more than reading it.

@@ -10,6 +10,7 @@ from batchwright.functions.sql_text import is_one_of, literal, stack
 from batchwright.functions.text import fold
 from batchwright.operators.control import select_batches
 from batchwright.operators.grouping import aggregate, value_counts
+from batchwright.operators.partitions import for_sketching
 from batchwright.plans.feed import BATCH_DATE, Feed, Field
 from batchwright.plans.tables import Table
 from batchwright.sources.warehouse import Warehouse
@@ -50,7 +51,7 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def amount_quantiles(extract: DataFrame, amount: Field, currency: Field) -> DataFrame:
     """Per batch and currency, the number of positive amounts and estimates of three quantiles."""
-    amounts = extract.selectExpr(
+    amounts = for_sketching(extract).selectExpr(
         BATCH_DATE, f"{fold(currency.value)} AS currency", f"{amount.value} AS amount"
     )
     levels = ", ".join(map(str, _QUANTILES.values()))
@@ -78,7 +79,7 @@ def heavy_hitters(extract: DataFrame, columns: Sequence[str], percent: int = 1)
     """
     hashes = {column: f"xxhash64({fold(column)})" for column in columns}
     hashed = extract.selectExpr(*(f"{value} AS {column}" for column, value in hashes.items()))
-    candidates = hashed.stat.freqItems(list(columns), percent / 200).first()
+    candidates = for_sketching(hashed).stat.freqItems(list(columns), percent / 200).first()
     values = {
         column: f"IF({is_one_of(hashes[column], found)}, {fold(column)}, NULL)"
         for column, found in zip(columns, candidates, strict=True)
@@ -94,6 +95,6 @@ def heavy_hitters(extract: DataFrame, columns: Sequence[str], percent: int = 1)
 def _sketch(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
     folded = extract.selectExpr(BATCH_DATE, *(f"nullif({fold(c)}, '') AS {c}" for c in columns))
     sketches = {column: f"hll_sketch_agg({column}, {_SKETCH_BITS})" for column in columns}
-    return aggregate(folded, [BATCH_DATE], **sketches).selectExpr(
+    return aggregate(for_sketching(folded), [BATCH_DATE], **sketches).selectExpr(
         BATCH_DATE, stack(["column_name", "sketch"], [(literal(c), c) for c in columns])
     )

@@ -120,11 +120,12 @@ def _query(options: Options) -> None:
 
 
 def _queries(options: Options) -> None:
-    """List the ready-made queries."""
+    """List the ready-made queries with their purposes, as in QUERIES.md."""
+    print("# Ready-made queries")
     for area in catalog.AREAS:
-        print(area)
+        print(f"\n## {area}\n")
         for name, query in catalog.queries_of(area).items():
-            print(f"  {name:<28}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"- `{name}`: {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,9 +3,9 @@
 from datetime import date
 
 from batchwright.functions.sql_text import literal
-from batchwright.loads.batches import Batch, BatchRejected, FactResult
+from batchwright.loads.batches import Batch, Batches, BatchRejected, FactResult
 from batchwright.loads.fact_load import load_strictly, load_tolerantly
-from batchwright.loads.job import Batches, LoadJob
+from batchwright.loads.job import LoadJob
 from batchwright.operators.control import fact_control, flag_for_reload
 from batchwright.plans.tables import CONTROL
 

@@ -4,7 +4,7 @@ import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -18,6 +18,11 @@ from batchwright.sources.warehouse import Warehouse
 MESSAGE_WIDTH = 255
 
 
+def task_name(target: str) -> str:
+    """The name under which the load of a target appears in the log."""
+    return f"LOAD_{target}"
+
+
 @dataclass(frozen=True)
 class Counts:
     """The row counts of an END event."""
@@ -47,18 +52,18 @@ class ExecutionLog:
     @contextmanager
     def step(self, name: str, batches: Sequence[Batch]) -> Iterator[dict[Batch, Counts]]:
         """Log a block as a step of each batch's task. The block may fill in counts for the END."""
-        for batch in batches:
-            self._add(batch, "START", name, f"began {name}", Counts())
+        tasks = {batch: (batch.target_tbl_name, batch.src_file_date) for batch in batches}
+        for task in tasks.values():
+            self._add(*task, "START", name, f"began {name}", Counts())
         counts: dict[Batch, Counts] = {}
         try:
             yield counts
         except Exception as error:
-            for batch in batches:
-                message = f"FAILED: {batch.task_name}: {type(error).__name__}: {error}"
-                self._add(batch, "FAILED" if name == "LOAD" else "ERROR", name, message, Counts())
+            for task in tasks.values():
+                self._add_failure(*task, name, error)
             raise
-        for batch in batches:
-            self._add(batch, "END", name, f"finished {name}", counts.get(batch, Counts()))
+        for batch, task in tasks.items():
+            self._add(*task, "END", name, f"finished {name}", counts.get(batch, Counts()))
 
     @contextmanager
     def load(self, batches: Sequence[Batch]) -> Iterator[dict[Batch, Counts]]:
@@ -72,6 +77,17 @@ class ExecutionLog:
             raise
         self.flush()
 
+    @contextmanager
+    def discovery(self, targets: Sequence[str]) -> Iterator[None]:
+        """The search for batches. It is logged only if it fails, as a FAILED without a date."""
+        try:
+            yield
+        except Exception as error:
+            for target in targets:
+                self._add_failure(target, None, "LOAD", error)
+            self.flush()
+            raise
+
     def flush(self) -> None:
         """Append the waiting events, numbered on from the log's greatest id."""
         numbered = enumerate(self._waiting, self._last_earlier_id + self._written + 1)
@@ -89,11 +105,17 @@ class ExecutionLog:
     def _last_earlier_id(self) -> int:
         return self._warehouse.read(EXECUTION_LOG).selectExpr("coalesce(max(log_id), 0)").first()[0]
 
-    def _add(self, batch: Batch, event: str, step: str, message: str, counts: Counts) -> None:
+    def _add_failure(self, target: str, day: date | None, step: str, error: Exception) -> None:
+        message = f"FAILED: {task_name(target)}: {type(error).__name__}: {error}"
+        self._add(target, day, "FAILED" if step == "LOAD" else "ERROR", step, message, Counts())
+
+    def _add(
+        self, target: str, day: date | None, event: str, step: str, message: str, counts: Counts
+    ) -> None:
         self._waiting.append(
             {
-                "task_name": batch.task_name,
-                "src_file_date": batch.src_file_date,
+                "task_name": task_name(target),
+                "src_file_date": day,
                 "event_name": event,
                 "event_step": step,
                 "message": message[:MESSAGE_WIDTH],

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import literal
-from batchwright.loads.batches import Batch, BatchRejected, FactResult, LookupResult
-from batchwright.loads.execution_log import Counts
-from batchwright.loads.job import Batches, LoadJob
+from batchwright.loads.batches import Batch, Batches, BatchRejected, FactResult, LookupResult
+from batchwright.loads.execution_log import Counts, task_name
+from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import grow_lookups
 from batchwright.lookups.members import typed_rows
 from batchwright.operators.conform import (
@@ -82,7 +82,8 @@ def _call_lookup_loads(
     pending = [batch for batch in found.pending_for_lookups if batch.src_file_date in dates]
     with ExitStack() as calls:
         for category in job.feed.categories:
-            calls.enter_context(job.log.step(f"CALL LOAD_{category.table.control_name}", batches))
+            call = f"CALL {task_name(category.table.control_name)}"
+            calls.enter_context(job.log.step(call, batches))
         if not pending:
             return []
         with job.log.step("LOAD", pending) as totals:

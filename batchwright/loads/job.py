@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from batchwright.loads.batches import Batch
+from batchwright.loads.batches import Batch, Batches
 from batchwright.loads.execution_log import ExecutionLog
 from batchwright.operators.control import batch_states, record_loads
 from batchwright.operators.source_systems import HomeSource, home_source
@@ -41,9 +41,13 @@ class LoadJob:
     def home(self) -> HomeSource:
         return home_source(self.warehouse.read(SOURCE_REGISTRY), self.feed)
 
-    def find_batches(self) -> "Batches":
-        """Compare staging with the control table as it stands."""
-        states = batch_states(self.extract, self.warehouse.read(CONTROL), self.feed).collect()
+    def find_batches(self, targets: Sequence[str] = ()) -> Batches:
+        """Compare staging with the control table as it stands.
+
+        A failure is logged for ``targets``, by default for the fact.
+        """
+        with self.log.discovery(targets or [self.feed.fact.control_name]):
+            states = batch_states(self.extract, self.warehouse.read(CONTROL), self.feed).collect()
         return Batches(self.feed, [Batch(**state.asDict()) for state in states])
 
     def commit(self, transaction: Transaction, batches: Sequence[Batch]) -> None:
@@ -52,14 +56,3 @@ class LoadJob:
             loaded = inline_rows(self.warehouse.spark, map(asdict, batches), _LOADED)
             control = record_loads(self.warehouse.read(CONTROL), loaded, self.feed, self.run)
             transaction.replace(CONTROL, control).commit()
-
-
-class Batches:
-    """The batches in staging, oldest first, as the fact and the lookups see them."""
-
-    def __init__(self, feed: Feed, states: Sequence[Batch]):
-        ordered = sorted(states, key=lambda batch: (batch.src_file_date, batch.target_tbl_name))
-        fact = feed.fact.control_name
-        self.of_fact = [batch for batch in ordered if batch.target_tbl_name == fact]
-        self.pending_for_fact = [batch for batch in self.of_fact if batch.reason]
-        self.pending_for_lookups = [b for b in ordered if b.reason and b.target_tbl_name != fact]

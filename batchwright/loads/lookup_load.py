@@ -21,11 +21,11 @@ def load_lookups(
     ``max_batches`` limits each lookup to its oldest few. With nothing pending nothing is written,
     not even to the log.
     """
-    pending = job.find_batches().pending_for_lookups
+    targets = [category.table.control_name for category in categories or job.feed.categories]
+    pending = job.find_batches(targets).pending_for_lookups
     batches = []
-    for category in job.feed.categories if categories is None else categories:
-        own = [batch for batch in pending if batch.target_tbl_name == category.table.control_name]
-        batches += own[:max_batches]
+    for target in dict.fromkeys(targets):
+        batches += [batch for batch in pending if batch.target_tbl_name == target][:max_batches]
     if not batches:
         return []
     with job.log.load(batches) as totals:

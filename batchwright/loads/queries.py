@@ -10,6 +10,7 @@ from batchwright.functions.sql_text import literal
 from batchwright.loads import backlog
 from batchwright.loads.batches import BatchRejected, FactResult
 from batchwright.loads.drill import stop_and_restart
+from batchwright.loads.execution_log import task_name
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
 from batchwright.lookups.members import Members, fact_by_name
@@ -84,7 +85,7 @@ def record_failure(spark: SparkSession, location: str, run: Run = TRIAL_RUN) ->
         error_step="max(event_step) FILTER (WHERE event_name = 'ERROR')",
         message="max(message) FILTER (WHERE event_name = 'FAILED')",
     )
-    targets = [{"target": t, "task_name": f"LOAD_{t}"} for t in APPLICATIONS.targets]
+    targets = [{"target": t, "task_name": task_name(t)} for t in APPLICATIONS.targets]
     return (
         inline_rows(spark, targets if found.of_fact else [], "target string, task_name string")
         .join(tasks, "task_name", "left")

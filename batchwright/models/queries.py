@@ -1,4 +1,4 @@
-"""The models, each trained on the older part of a table and applied to the newer."""
+"""The models, applied to the warehouse. Those that predict learn only from its older rows."""
 
 from datetime import date, datetime
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -48,6 +49,6 @@ def test_landing_loading_correcting_and_exporting(spark, tmp_path, capsys):
     assert (exported.job_offr_stat_typ_name, exported.create_month) == ("Accepted", JAN)
 
 
-def test_queries_are_listed_with_their_purpose(capsys):
+def test_published_list_of_queries_is_current(capsys):
     main(["queries"])
-    assert "top_referrers" in capsys.readouterr().out
+    assert capsys.readouterr().out == (Path(__file__).parents[1] / "QUERIES.md").read_text()

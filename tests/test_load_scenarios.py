@@ -130,6 +130,15 @@ def test_load_stops_unless_exactly_one_system_matches(spark, tmp_path, subsystem
     assert stored(warehouse, CONTROL, "*") == []
 
 
+def test_unreadable_staging_is_logged_as_a_failure_without_a_date(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path)
+    (tmp_path / "given" / "order_extract.parquet").write_text("made up: this is not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        backlog.load_next_batch(fresh_job(warehouse))
+    columns = "task_name", "event_name", "src_file_date", "length(message)"
+    assert stored(warehouse, EXECUTION_LOG, *columns) == [("LOAD_ORDERS", "FAILED", None, 255)]
+
+
 def test_home_source_is_found_among_the_valid_pairs_of_a_normalized_registry(spark):
     registry = build_registry(
         spark.sql("SELECT * FROM VALUES (1, 2), (1, 3), (9, 2) AS t (src_sys_id, sub_src_sys_id)"),

@@ -25,8 +25,10 @@ from batchwright.operators.conform import (
 )
 from batchwright.operators.control import select_batches
 from batchwright.operators.joins import join_dimension, store_sized
-from batchwright.operators.merge import apply_plan, plan_merge, plan_replay
+from batchwright.operators.merge import apply_plan, plan_merge, plan_replay, split_fact
+from batchwright.operators.source_systems import HomeSource, home_source
 from batchwright.plans.feed import BATCH_DATE
+from batchwright.plans.tables import SOURCE_REGISTRY
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Transaction
 
@@ -44,8 +46,7 @@ def load_tolerantly(job: LoadJob, batches: Sequence[Batch], found: Batches) -> l
 def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool) -> list[FactResult]:
     raw = select_batches(job.extract, [batch.src_file_date for batch in batches])
     with job.log.load(batches) as totals, Scratch(job.warehouse.spark, "staged") as scratch:
-        fact = job.warehouse.read(job.feed.fact)
-        stored = job.home.own_rows(fact)
+        home = home_source(job.warehouse.read(SOURCE_REGISTRY), job.feed)
         gains = _call_lookup_loads(job, batches, found)
 
         with job.log.step("STAGE", batches) as counts:
@@ -63,8 +64,7 @@ def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool)
                 _reject_unusable_keys(job, staged)
             else:
                 transaction.append(job.feed.quarantine, _set_aside(job, raw, staged, scratch))
-            plan = (plan_merge if len(batches) == 1 else plan_replay)(staged, stored, job.feed)
-            counts.update(_write_fact(job, transaction, fact, plan, batches))
+            counts.update(_write_fact(job, transaction, staged, home, batches))
 
         job.commit(transaction, batches)
         totals.update(counts)
@@ -142,14 +142,17 @@ def _set_aside(job: LoadJob, raw: DataFrame, staged: DataFrame, scratch: Scratch
 def _write_fact(
     job: LoadJob,
     transaction: Transaction,
-    fact: DataFrame,
-    plan: DataFrame,
+    staged: DataFrame,
+    home: HomeSource,
     batches: Sequence[Batch],
 ) -> dict[Batch, Counts]:
     """Write the merged fact, still unpublished, and count each batch's actions on the way.
 
     The counting happens in the stage that writes, where Spark counts a retried task only once.
     """
+    feed = job.feed
+    stored, passing = split_fact(job.warehouse.read(feed.fact), staged, feed, home)
+    plan = (plan_merge if len(batches) == 1 else plan_replay)(staged, stored, feed)
     actions = Observation()
     counters = [
         f"count_if(merge_action = '{action}' AND {BATCH_DATE} = {literal(batch.src_file_date)}) "
@@ -157,11 +160,11 @@ def _write_fact(
         for place, batch in enumerate(batches)
         for action in ("INSERT", "UPDATE")
     ]
-    merged = apply_plan(plan.observe(actions, *map(F.expr, counters)), job.feed, job.home, job.run)
-    transaction.replace(job.feed.fact, job.home.other_rows(fact).unionByName(merged)).write()
+    merged = apply_plan(plan.observe(actions, *map(F.expr, counters)), feed, home, job.run)
+    transaction.replace(feed.fact, passing.unionByName(merged)).write()
     counted = actions.get
     if not any(counted.values()):
-        transaction.abandon(job.feed.fact)
+        transaction.abandon(feed.fact)
     return {
         batch: Counts.merged(counted[f"INSERT_{place}"], counted[f"UPDATE_{place}"])
         for place, batch in enumerate(batches)

@@ -8,14 +8,18 @@ INSERT, UPDATE, or null for none. Nothing is ever deleted.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from batchwright.functions.comparison import or_default, row_differs, value_differs
 from batchwright.functions.sql_text import compiled_apart, literal
 from batchwright.functions.text import fold
+from batchwright.operators.joins import measure
+from batchwright.operators.partitions import estimated_bytes
 from batchwright.operators.source_systems import HomeSource
 from batchwright.operators.versions import changed_versions, over_batches
 from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.plans.run import Run
+from batchwright.session import broadcast_limit
 
 
 @dataclass(frozen=True)
@@ -34,6 +38,26 @@ class MergePolicy:
 
 STANDARD = MergePolicy()
 
+# Below this share of the fact's size, picking out a source's rows beats shuffling the fact.
+_TRICKLE_SHARE = 0.05
+
+
+def split_fact(
+    fact: DataFrame, source: DataFrame, feed: Feed, home: HomeSource
+) -> tuple[DataFrame, DataFrame]:
+    """The fact rows that a merge has to pair, and those that can pass by without a shuffle.
+
+    Other systems' rows always pass. If the source, which should be a stored table, is a mere
+    trickle and its keys are within the broadcast limit, so do all rows that it does not list.
+    """
+    if estimated_bytes(source) < _TRICKLE_SHARE * estimated_bytes(fact):
+        keys = measure(source.selectExpr(feed.match_key))
+        if keys.size <= broadcast_limit(fact.sparkSession):
+            listed = F.broadcast(keys.rows)
+            on = F.expr(f"{home.is_own} AND {fold(feed.key.target)} = {feed.match_key}")
+            return fact.join(listed, on, "left_semi"), fact.join(listed, on, "left_anti")
+    return home.own_rows(fact), home.other_rows(fact)
+
 
 def pair_rows(source: DataFrame, stored: DataFrame, feed: Feed, how: str) -> DataFrame:
     """Join source and stored rows on the match key; the stored columns begin with ``stored_``."""

@@ -13,6 +13,11 @@ _TRIVIAL_BYTES = 1024 * 1024
 _MAX_SKETCHING_TASKS = 10_000
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, made from file sizes without running anything."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def for_sketching(rows: DataFrame) -> DataFrame:
     """The same rows in a bounded number of tasks, without a shuffle.
 
@@ -36,7 +41,7 @@ def spread_if_small(rows: DataFrame, like: DataFrame | None = None) -> DataFrame
 def _leaves_cores_idle(rows: DataFrame, cores: int) -> bool:
     if rows.isStreaming:
         return False
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = estimated_bytes(rows)
     if size < cores * _LEAST_SPLIT_BYTES:
         return size > _TRIVIAL_BYTES
     if size > cores * _ROW_GROUP_BYTES:

@@ -27,13 +27,14 @@ class HomeSource:
         return [f"{literal(value)} AS {column}" for column, value in self.ids.items()]
 
     def own_rows(self, fact: DataFrame) -> DataFrame:
-        return fact.where(self._is_own)
+        return fact.where(self.is_own)
 
     def other_rows(self, fact: DataFrame) -> DataFrame:
-        return fact.where(f"NOT ({self._is_own})")
+        return fact.where(f"NOT ({self.is_own})")
 
     @property
-    def _is_own(self) -> str:
+    def is_own(self) -> str:
+        """An SQL test for this system's fact rows."""
         return " AND ".join(f"{column} <=> {literal(value)}" for column, value in self.ids.items())
 
 

@@ -13,9 +13,11 @@ from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
 from batchwright.lookups.members import fact_by_name
 from batchwright.monitoring.runs import load_runs
+from batchwright.operators.conform import conform
+from batchwright.operators.merge import split_fact
 from batchwright.operators.source_systems import UnknownSourceSystem, build_registry, home_source
 from batchwright.plans.run import TRIAL_RUN
-from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, EXECUTION_LOG
+from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, EXECUTION_LOG, SOURCE_REGISTRY
 from batchwright.sources.warehouse import Warehouse
 from tests.support import made_up
 from tests.support.made_up import FEB, JAN, MAR, ORDERS, extract_row, new_warehouse, stored_order
@@ -211,6 +213,22 @@ def test_backlog_counts_each_batch_and_sees_no_member_before_its_time(
     ]
 
 
+def test_trickle_pairs_only_the_rows_that_it_lists(spark, tmp_path):
+    many = [stored_order(f"o{number}", note=str(number)) for number in range(50_000)]
+    rows = [extract_row(1, JAN, order_no="O7", note="seven"), extract_row(2, JAN, order_no="new")]
+    orders = [*many, stored_order("o7", sys_id=9)]
+    warehouse = new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
+    source = conform(warehouse.read(ORDERS.extract), ORDERS)
+    home = home_source(warehouse.read(SOURCE_REGISTRY), ORDERS)
+    paired, passing = split_fact(warehouse.read(ORDERS.fact), source, ORDERS, home)
+    assert (paired.count(), passing.count()) == (1, 50_000)
+
+    result = backlog.load_next_batch(LoadJob(warehouse, ORDERS, TRIAL_RUN))
+    fact = warehouse.read(ORDERS.fact)
+    assert (result.inserted, result.updated, fact.count()) == (1, 1, 50_002)
+    assert fact.where("note = 'seven'").select("order_id", "sys_id").collect() == [("o7", 4)]
+
+
 def test_lookup_ids_last_from_one_call_to_the_next(spark, tmp_path):
     names = [(JAN, "ACCEPTED"), (JAN, "new"), (JAN, "New"), (JAN, " "), (FEB, "Agency")]
     warehouse = new_warehouse(

@@ -31,8 +31,8 @@ def infer_source_type(spark: SparkSession, location: str, newest_batches: int =
     extract = read_table(spark, location, APPLICATIONS.extract)
     is_new = is_one_of("first_batch", list(batch_sizes(extract))[-newest_batches:])
     names = materialize(source_types.stated_types(extract))
-    suggested = source_types.suggest_types(names.where(f"NOT {is_new}"), names.where(is_new))
-    return suggested.drop("first_batch")
+    rules = source_types.learn_rules(names.where(f"NOT {is_new}"))
+    return source_types.suggest_types(names.where(is_new).drop("first_batch"), rules)
 
 
 def predict_staging_time(

@@ -1,20 +1,27 @@
-"""Which source type a sub-source belongs to, going by its name: naive Bayes on its fragments."""
+"""Which source type a sub-source belongs to, going by its name.
+
+The model is a decision list (Yarowsky, "Decision Lists for Lexical Ambiguity Resolution", 1994).
+Each fragment of the known names becomes a rule that suggests its commonest type, and a new name
+follows the most reliable rule that applies to it. The rules are an ordinary table, so neither the
+number of fragments nor that of types is limited by one machine.
+"""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from batchwright.functions.text import fold, is_filled
 from batchwright.operators.grouping import aggregate
+from batchwright.operators.joins import Sized, join_dimension, store_sized
 from batchwright.plans.feed import BATCH_DATE
 
 # Whole words, and every run of five characters, which survives a typing slip elsewhere in a word.
-_FRAGMENTS = r"""concat(
+# Every name also has the empty fragment, whose rule is simply the commonest type of all.
+_FRAGMENTS = r"""array_distinct(concat(
+    array(''),
     regexp_extract_all(name_key, r'\p{L}+', 0),
-    regexp_extract_all(concat('^', name_key, '$'), r'(?s)(?=(.{5}))', 1))"""
+    regexp_extract_all(concat('^', name_key, '$'), r'(?s)(?=(.{5}))', 1)))"""
+
+# Each rule is charged with this many misses in advance, so that rare fragments count for little.
+_ASSUMED_MISSES = 3
 
 
 def stated_types(extract: DataFrame) -> DataFrame:
@@ -29,27 +36,28 @@ def stated_types(extract: DataFrame) -> DataFrame:
     return aggregate(votes, ["name_key"], stated_type=commonest, first_batch="min(seen)")
 
 
-def suggest_types(known: DataFrame, new: DataFrame) -> DataFrame:
-    """Add ``predicted_type`` and ``confidence`` to ``new``; both are rows of ``stated_types``.
+def learn_rules(known: DataFrame) -> Sized:
+    """One rule per fragment of some ``stated_types``: its type and its ``reliability``."""
+    examples = _with_fragments(known.where("stated_type IS NOT NULL"))
+    rules = aggregate(
+        aggregate(examples, ["fragment", "stated_type"], names="count(*)"),
+        ["fragment"],
+        suggested="min_by(stated_type, struct(-names, stated_type))",
+        reliability=f"max(names) / (sum(names) + {_ASSUMED_MISSES})",
+    )
+    return store_sized(rules)
 
-    The two columns are null if no known name has a type to learn from.
-    """
-    examples = known.where("stated_type IS NOT NULL")
-    if examples.isEmpty():
-        return new.selectExpr("*", "string(NULL) AS predicted_type", "double(NULL) AS confidence")
 
-    labels = StringIndexer(inputCol="stated_type", outputCol="label").fit(examples)
-    stages = [
-        HashingTF(inputCol="fragments", outputCol="hashed", numFeatures=2**16, binary=True),
-        # Overlapping fragments repeat each other's evidence, which would inflate the confidence.
-        Normalizer(inputCol="hashed", outputCol="features"),
-        NaiveBayes(smoothing=0.1),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels.labels),
-    ]
-    model = Pipeline(stages=stages).fit(labels.transform(_with_fragments(examples)))
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(_with_fragments(new)).select(*new.columns, "predicted_type", confidence)
+def suggest_types(names: DataFrame, rules: Sized) -> DataFrame:
+    """Add ``predicted_type`` and ``confidence`` to distinct names; both are null without rules."""
+    best = "min_by(suggested, struct(-reliability, suggested)) FILTER (WHERE reliability > 0)"
+    return aggregate(
+        join_dimension(_with_fragments(names), rules, ["fragment"]),
+        names.columns,
+        predicted_type=best,
+        confidence="max(reliability)",
+    )
 
 
 def _with_fragments(names: DataFrame) -> DataFrame:
-    return names.selectExpr("*", f"{_FRAGMENTS} AS fragments")
+    return names.selectExpr("*", f"explode({_FRAGMENTS}) AS fragment")

@@ -34,13 +34,15 @@ def replace_columns(rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"{values[c]} AS {c}" if c in values else c for c in rows.columns))
 
 
-def read_fields(extract: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """``row_id`` and some fields, typed. If any is strict, ``bad_values`` counts the rejections."""
-    columns = ["row_id", *(field.conformed for field in fields)]
+def read_fields(
+    extract: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ("row_id",)
+) -> DataFrame:
+    """Some fields, typed, after ``keep``. If any is strict, ``bad_values`` counts rejections."""
+    columns = [*keep, *(field.conformed for field in fields)]
     rejections = [f"CAST({_is_bad(field)} AS int)" for field in fields if field.rule.strict]
     if rejections:
         columns.append(f"{' + '.join(rejections)} AS bad_values")
-    return _beside_raw_text(extract, fields, ["row_id"]).selectExpr(*columns)
+    return _beside_raw_text(extract, fields, keep).selectExpr(*columns)
 
 
 def conform(extract: DataFrame, feed: Feed) -> DataFrame:

@@ -49,16 +49,16 @@ def test_source_types_of_new_names_are_mostly_right(spark, larger_sample):
 
 
 @pytest.mark.parametrize(
-    ("taught", "suggestion"), [(" campus", ("CAMPUS", 1.0)), (" ", (None, None))]
+    ("taught", "suggestion"), [(" campus", ("CAMPUS", 0.25)), (" ", (None, None))]
 )
 def test_source_type_with_one_label_or_none_to_learn(spark, tmp_path, taught, suggestion):
-    listed = [(JAN, "Old", taught), (MAR, "OLD ", None), (FEB, "?", "b"), (MAR, "?", "a")]
+    listed = [(JAN, "Old", taught), (MAR, "OLD ", None), (FEB, "new", "b"), (MAR, "New", "a")]
     rows = [
         extract_row(row_id, day, source_referring_value=name, source_reference_type=stated)
         for row_id, (day, name, stated) in enumerate(listed)
     ]
     tables = write_tables(tmp_path, job_app_extract=rows)
-    assert queries.infer_source_type(spark, tables).collect() == [("?", "A", *suggestion)]
+    assert queries.infer_source_type(spark, tables).collect() == [("NEW", "A", *suggestion)]
 
 
 def test_most_staging_times_are_predicted_within_thirty_percent(spark, larger_sample):

@@ -58,15 +58,16 @@ def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool)
                 staged = scratch.store(_without_later_members(job, latest, gains))
             counts.update({batch: Counts(batch.batch_rows) for batch in batches})
 
-        transaction = job.warehouse.transaction()
         with job.log.step("MERGE", batches) as counts:
+            transaction = job.transaction_for(batches)
             if strict:
                 _reject_unusable_keys(job, staged)
             else:
                 transaction.append(job.feed.quarantine, _set_aside(job, raw, staged, scratch))
             counts.update(_write_fact(job, transaction, staged, home, batches))
 
-        job.commit(transaction, batches)
+        with job.log.step("CONTROL", batches):
+            transaction.commit()
         totals.update(counts)
     return [
         FactResult(b.src_file_date, b.batch_rows, "LOADED", n.records_inserted, n.records_updated)

@@ -44,9 +44,8 @@ class LoadJob:
             states = batch_states(self.extract, self.warehouse.read(CONTROL), self.feed).collect()
         return Batches(self.feed, [Batch(**state.asDict()) for state in states])
 
-    def commit(self, transaction: Transaction, batches: Sequence[Batch]) -> None:
-        """Publish a transaction together with the control rows of the batches that it loaded."""
-        with self.log.step("CONTROL", batches):
-            loaded = inline_rows(self.warehouse.spark, map(asdict, batches), _LOADED)
-            control = record_loads(self.warehouse.read(CONTROL), loaded, self.feed, self.run)
-            transaction.replace(CONTROL, control).commit()
+    def transaction_for(self, batches: Sequence[Batch]) -> Transaction:
+        """A transaction that records ``batches`` as loaded, along with whatever is added to it."""
+        loaded = inline_rows(self.warehouse.spark, map(asdict, batches), _LOADED)
+        control = record_loads(self.warehouse.read(CONTROL), loaded, self.feed, self.run)
+        return self.warehouse.transaction().replace(CONTROL, control)

@@ -41,17 +41,18 @@ def grow_lookups(
     """
     by_target = {category.table.control_name: category for category in job.feed.categories}
     categories = {batch: by_target[batch.target_tbl_name] for batch in batches}
-    transaction = job.warehouse.transaction()
     with Scratch(job.warehouse.spark, "names") as scratch:
         with job.log.step("STAGE", batches) as counts:
             staged = _stage(job, categories, scratch)
             results = {b: _result(staged, categories[b].lookup, b) for b in batches}
             counts.update({b: Counts(result.names_staged) for b, result in results.items()})
         with job.log.step("MERGE", batches) as counts:
+            transaction = job.transaction_for(batches)
             staged.insert(transaction, job.run)
             transaction.write()
             counts.update({b: Counts.merged(r.names_inserted) for b, r in results.items()})
-    job.commit(transaction, batches)
+    with job.log.step("CONTROL", batches):
+        transaction.commit()
     totals.update(counts)
     return list(results.values())
 

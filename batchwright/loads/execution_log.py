@@ -5,7 +5,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +12,7 @@ from batchwright.loads.batches import Batch
 from batchwright.plans.run import Run
 from batchwright.plans.tables import EXECUTION_LOG
 from batchwright.sources.inline import inline_rows
+from batchwright.sources.tables import Part
 from batchwright.sources.warehouse import Warehouse
 
 MESSAGE_WIDTH = 255
@@ -47,7 +47,8 @@ class ExecutionLog:
         self._run = run
         self._began = time.monotonic()
         self._waiting: list[dict[str, object]] = []
-        self._written = 0
+        self._written: list[range] = []
+        self._left_behind: Sequence[Part] | None = None
 
     @contextmanager
     def step(self, name: str, batches: Sequence[Batch]) -> Iterator[dict[Batch, Counts]]:
@@ -90,19 +91,26 @@ class ExecutionLog:
 
     def flush(self) -> None:
         """Append the waiting events, numbered on from the log's greatest id."""
-        numbered = enumerate(self._waiting, self._last_earlier_id + self._written + 1)
-        events = ({"log_id": log_id, **event} for log_id, event in numbered)
+        if not self._waiting:
+            return
+        last_id = self._greatest_id()
+        ids = range(last_id + 1, last_id + 1 + len(self._waiting))
+        events = ({"log_id": i, **event} for i, event in zip(ids, self._waiting, strict=True))
         rows = inline_rows(self._warehouse.spark, events, EXECUTION_LOG.ddl)
         self._warehouse.transaction().append(EXECUTION_LOG, rows).commit()
-        self._written += len(self._waiting)
+        self._written.append(ids)
+        self._left_behind = self._warehouse.parts_of(EXECUTION_LOG)
         self._waiting = []
 
     def read_back(self) -> DataFrame:
         """The events of this run, as stored."""
-        return self._warehouse.read(EXECUTION_LOG).where(f"log_id > {self._last_earlier_id}")
+        is_own = " OR ".join(f"log_id BETWEEN {ids[0]} AND {ids[-1]}" for ids in self._written)
+        return self._warehouse.read(EXECUTION_LOG).where(is_own or "false")
 
-    @cached_property
-    def _last_earlier_id(self) -> int:
+    def _greatest_id(self) -> int:
+        """The log is scanned only if someone else has written to it since the last flush."""
+        if self._warehouse.parts_of(EXECUTION_LOG) == self._left_behind:
+            return self._written[-1][-1]
         return self._warehouse.read(EXECUTION_LOG).selectExpr("coalesce(max(log_id), 0)").first()[0]
 
     def _add_failure(self, target: str, day: date | None, step: str, error: Exception) -> None:

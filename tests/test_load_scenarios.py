@@ -242,8 +242,16 @@ def test_lookup_ids_last_from_one_call_to_the_next(spark, tmp_path):
         assert (result.src_file_date, result.names_inserted) == (day, 1)
     members = stored(warehouse, STATUSES, "statuses_id", "statuses_name")
     assert members == [(7, "Accepted"), (8, "New"), (9, "Agency")]
-    log_ids = [event["log_id"] for event in rows_of(warehouse.read(EXECUTION_LOG))]
-    assert sorted(log_ids) == list(range(1, 17))
+
+
+def test_runs_that_take_turns_never_share_a_log_id(spark, tmp_path):
+    rows = [extract_row(day.month, day) for day in (JAN, FEB, MAR)]
+    warehouse = new_warehouse(spark, tmp_path, order_extract=rows)
+    first, second = (LoadJob(warehouse, ORDERS, TRIAL_RUN) for _ in range(2))
+    for job in (first, second, first):
+        load_lookups(job, max_batches=1)
+    assert stored(warehouse, EXECUTION_LOG, "log_id") == [(log_id,) for log_id in range(1, 25)]
+    assert {event["src_file_date"] for event in rows_of(first.log.read_back())} == {JAN, MAR}
 
 
 def test_feed_needs_neither_lookups_nor_strict_rules(spark, tmp_path):

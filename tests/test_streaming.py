@@ -127,6 +127,25 @@ def test_arrival_counts_span_triggers_and_take_late_rows(spark, tmp_path):
     ]
 
 
+def test_running_stream_publishes_after_every_arrival(spark, tmp_path):
+    warehouse = made_up.new_warehouse(spark, tmp_path)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = ArrivalMonitor(warehouse, ORDERS)
+    query = job.start(read_arrivals(spark, ORDERS.extract, str(inbox)), "100 milliseconds")
+    try:
+        for row_id in (1, 2):
+            made_up.write_table(tmp_path / "upload", ORDERS.extract, [extract_row(row_id, JAN)])
+            (tmp_path / "upload").rename(inbox / f"{row_id}.parquet")
+            # The first call may return on a listing that was taken just before the file came.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            published = Warehouse(spark, warehouse.root.path).read(job.table)
+            assert values(published, "row_count") == [(row_id,)]
+    finally:
+        query.stop()
+
+
 def test_alert_comes_once_the_log_is_past_the_deadline(spark, tmp_path):
     start = datetime(2024, 1, 1)
     deadline, tick = start + timedelta(minutes=15), timedelta(microseconds=1)

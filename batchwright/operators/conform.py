@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from batchwright.functions.comparison import or_default
 from batchwright.functions.sql_text import compiled_apart, literal, names_where, stack
 from batchwright.functions.text import clean, fold, is_filled
+from batchwright.operators.filters import keep_where
 from batchwright.operators.grouping import aggregate, latest_rows
 from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed, Field
@@ -57,11 +58,8 @@ def conform(extract: DataFrame, feed: Feed) -> DataFrame:
 
 def good_rows(conformed: DataFrame, feed: Feed) -> DataFrame:
     """The conformed rows that are good, without the ``bad_columns`` column."""
-    # Spark would push a filter below the projection and so parse each value twice. A generator
-    # that yields one row or none stays where it is.
     is_good = f"{feed.key.target} IS NOT NULL AND bad_columns IS NULL"
-    kept = conformed.selectExpr("*", f"explode(IF({is_good}, array(1), NULL)) AS _kept")
-    return kept.drop("_kept", "bad_columns")
+    return keep_where(conformed, is_good).drop("bad_columns")
 
 
 def latest_good_rows(conformed: DataFrame, feed: Feed, per_batch: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from batchwright.operators.filters import keep_where
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, store_sized
 from batchwright.operators.partitions import spread_if_small
@@ -22,17 +23,22 @@ from batchwright.sources.scratch import materialize
 
 _PIECES_PER_SPLIT = 6
 
+# Spark's edit distance takes time quadratic in the length, so it only gets texts up to this long.
+_SHORT_TEXT = 100
+
 
 def near_names(
     probes: DataFrame, names: DataFrame, max_edits: int, block_rows: int = 200
 ) -> DataFrame:
-    """Pair ``probes`` (scope, text) with ``names`` (scope, text, rank) within ``max_edits``.
+    """Pair ``probes`` (scope, text) with ``names`` (scope, text, rank) within 1 or 2 edits.
 
     The columns are scope, probe, name, rank and distance; pairs may repeat, and equal texts make
     none. Each probe that is no name itself is paired with its nearest name, of several the one of
     least rank. Any other close name is left out only where a third, close to both, stands for it.
     ``block_rows``, the size above which a block is split, affects the speed alone.
     """
+    if max_edits not in (1, 2):
+        raise ValueError("max_edits must be 1 or 2")
     windows = range(max_edits)
     crowd = _whole_name_windows(probes, names, windows)
     candidates = []
@@ -45,9 +51,8 @@ def near_names(
             break
         crowded = entries.where("is_crowded AND width > 1")
         crowd = materialize(crowded.selectExpr(*crowd.columns))
-
-    distance = f"levenshtein(probe, name, {max_edits}) AS distance"
-    return reduce(DataFrame.union, candidates).selectExpr("*", distance).where("distance > 0")
+    measured = _with_distance(reduce(DataFrame.union, candidates), max_edits)
+    return keep_where(measured, f"distance BETWEEN 1 AND {max_edits}")
 
 
 def _whole_name_windows(probes: DataFrame, names: DataFrame, windows: range) -> DataFrame:
@@ -113,3 +118,40 @@ def _pairs(entries: DataFrame) -> DataFrame:
     return probes.join(best, ["block", "scope"]).selectExpr(
         "scope", "probe", "best.text AS name", "best.rank AS rank"
     )
+
+
+def _with_distance(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """Add ``distance``, which is exact wherever it lies between 0 and ``max_edits``.
+
+    Long texts first lose their common head and tail. If much is left even then, one edit is needed
+    at each end, so the distance is 2 exactly if everything in between is equal.
+    """
+    shorter = "least(length(probe), length(name))"
+    cores = (
+        pairs.selectExpr("*", f"{shorter} AS shorter")
+        .selectExpr("*", f"{_common_length('left', 'shorter')} AS head")
+        .selectExpr("*", f"{_common_length('right', 'shorter - head')} AS tail")
+        .selectExpr(
+            *pairs.columns,
+            "substring(probe, head + 1, length(probe) - head - tail) AS a",
+            "substring(name, head + 1, length(name) - head - tail) AS b",
+        )
+    )
+    # The characters that a replacement, a deletion and an insertion take from either text.
+    edits = [(1, 1), (1, 0), (0, 1)]
+    is_equal_within = " OR ".join(
+        f"substring(a, {1 + i}, length(a) - {i + k}) = substring(b, {1 + j}, length(b) - {j + m})"
+        for i, j in edits
+        for k, m in edits
+    )
+    distance = f"""CASE WHEN length(a) <= {_SHORT_TEXT} THEN levenshtein(a, b, {max_edits})
+                        WHEN {is_equal_within} THEN 2 END"""
+    return cores.selectExpr(*pairs.columns, f"{distance} AS distance")
+
+
+def _common_length(end: str, limit: str) -> str:
+    """How many characters a long pair shares at its ``left`` or ``right`` end, by bisection."""
+    more = "known + shiftleft(1, power)"
+    agrees = f"{more} <= {limit} AND {end}(probe, {more}) = {end}(name, {more})"
+    search = f"aggregate(sequence(30, 0), 0, (known, power) -> IF({agrees}, {more}, known))"
+    return f"IF(length(probe) <= {_SHORT_TEXT}, 0, {search})"

@@ -99,6 +99,30 @@ def test_nearest_name_is_never_missed(spark, block_rows):
         assert min(found, default=None) == (min(ranked) if min(ranked)[0] <= 2 else None)
 
 
+@pytest.mark.parametrize("max_edits", [1, 2])
+def test_slips_are_found_anywhere_in_long_names(spark, max_edits):
+    random = Random(4)
+    name = "".join(random.choices("aé", k=160))
+    probes = set()
+    for _ in range(150):
+        probe = name
+        for _ in range(random.randint(1, 3)):
+            at = random.choice([0, 1, 20, 80, 140, len(probe) - 1, len(probe)])
+            probe = probe[:at] + random.choice(["", "a", "😀"]) + probe[at + random.randint(0, 1) :]
+        probes.add(probe)
+    pairs = near_names(texts(spark, probes), texts(spark, [name]), max_edits).collect()
+    distances = {(probe, edit_distance(probe, name)) for probe in probes}
+    expected = {pair for pair in distances if 0 < pair[1] <= max_edits}
+    assert {(pair.probe, pair.distance) for pair in pairs} == expected
+
+
+def test_very_long_names_stay_affordable(spark):
+    name = "abcdefghij" * 5000
+    probes = texts(spark, [f"x{name}y", name[1:], f"x{name[:25_000]}{name[25_001:]}y"])
+    pairs = near_names(probes, texts(spark, [name]), 2).selectExpr("length(probe)", "distance")
+    assert set(pairs.collect()) == {(50_002, 2), (49_999, 1)}
+
+
 def test_crowded_blocks_keep_close_names_connected(spark):
     names = crowded_names(Random(3))
     pairs = near_names(texts(spark, names), texts(spark, names), 1, block_rows=2).collect()

@@ -2,17 +2,18 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, MapType, StringType, StructType
 
-from batchwright.functions.sql_text import is_one_of
-from batchwright.session import broadcast_limit
+from batchwright.session import broadcast_limit, shuffle_partitions
+from batchwright.sources.inline import inline_rows
 from batchwright.sources.scratch import Scratch, materialize
 
-# Only the commonest keys are salted; any other key holds under a thousandth of the rows.
-_HOT_KEYS = 1000
+# A key is hot, and is cut into pieces, once it would fill more than a quarter of an even partition.
+_PIECES_PER_PARTITION = 4
 _BYTES_PER_VALUE = 16
 
 
@@ -56,8 +57,9 @@ def join_dimension(
 ) -> DataFrame:
     """Join ``rows`` to a dimension with few rows per key. ``how`` is "left" or "inner".
 
-    A dimension within the broadcast limit is broadcast. A larger one is shuffled, and then the
-    rows of each hot key are spread over all partitions, each of which gets a copy of its match.
+    A dimension within the broadcast limit is broadcast. A larger one is shuffled, after a pass
+    over the key columns has counted the rows of each key. A hot key is cut into as many pieces as
+    its size needs, and only its own match is copied, once for each piece.
     """
     if dimension.size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(dimension.rows), list(on), how)
@@ -65,14 +67,36 @@ def join_dimension(
 
 
 def _salted_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(on)})"
-    counts = rows.selectExpr(f"{key_hash} AS key_hash").groupBy("key_hash").count()
-    commonest = counts.orderBy(F.desc("count")).limit(_HOT_KEYS).collect()
-    is_hot = is_one_of(key_hash, (row.key_hash for row in commonest))
-
-    # Salting by input partition also splits exact copies, which a hash of the row would not.
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.selectExpr("*", f"IF({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
-    own_salts = f"sequence(0, IF({is_hot}, {salts - 1}, 0))"
-    copied = dimension.selectExpr("*", f"explode({own_salts}) AS _salt")
-    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    key_hash = f"xxhash64({', '.join(on)}) AS _key_hash"
+    hot = _hot_keys(rows.selectExpr(key_hash))
+    if not hot:
+        return rows.join(dimension.hint("merge"), list(on), how)
+
+    pieces = F.broadcast(inline_rows(rows.sparkSession, hot, "_key_hash bigint, _pieces bigint"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", key_hash).join(pieces, "_key_hash", "left")
+        return marked.selectExpr("* EXCEPT (_key_hash, _pieces)", f"{salt} AS _salt")
+
+    # The input partition splits exact copies, which a hash of the values alone would not.
+    values = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    spread = f"xxhash64({', '.join(['spark_partition_id()', *values])})"
+    split = salted(rows, f"IF(_pieces IS NULL, 0, pmod({spread}, _pieces))")
+    copied = salted(dimension, "explode(sequence(0, coalesce(_pieces, 1) - 1))")
+    return split.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(hashes: DataFrame) -> list[dict[str, int]]:
+    """The hash of every hot key and its number of pieces: at most four keys per partition."""
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(hashes.sparkSession)
+    seen = Observation()
+    counts = hashes.observe(seen, F.expr("count(*) AS total")).groupBy("_key_hash").count()
+    largest = counts.orderBy(F.desc("count")).limit(pieces).collect()
+    if not largest:
+        return []
+    piece_rows = ceil(seen.get["total"] / pieces)
+    return [
+        {"_key_hash": key_hash, "_pieces": ceil(count / piece_rows)}
+        for key_hash, count in largest
+        if count > piece_rows
+    ]

@@ -34,6 +34,11 @@ def window_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(WINDOW_ROWS, "50000"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session deals the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     if len(actions) < 2:

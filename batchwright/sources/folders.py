@@ -16,6 +16,10 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.path: str = self._root.toString()
 
+    def create(self) -> None:
+        """Make this folder, unless it is there already."""
+        self._files.mkdirs(self._root)
+
     def is_directory(self) -> bool:
         return self._files.getFileStatus(self._root).isDirectory()
 
@@ -35,13 +39,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a file appear whole, by renaming a hidden draft. Never replaces a file."""
         target = self._child(name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
@@ -61,7 +65,7 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-        self._files.mkdirs(self._root)
+        self.create()
         self._files.deleteOnExit(self._root)
 
     def remove(self) -> None:

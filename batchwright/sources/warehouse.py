@@ -52,7 +52,7 @@ class _Commit:
     def write(self, root: Folder) -> None:
         """Raises ``FileExistsError`` if this version is taken."""
         state = json.dumps(asdict(self), indent=1, default=date.isoformat)
-        root.create_text(self._file(self.version), state)
+        root.create_file(self._file(self.version), state.encode())
 
     @staticmethod
     def _file(version: int) -> str:

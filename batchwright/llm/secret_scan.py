@@ -31,7 +31,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 # lengths of MD5, SHA-1 and SHA-2, UUIDs, ULIDs and content ids.
 _KNOWN_FORM = re.compile(
     r"""(?<![A-Za-z0-9])(?:
-        (?:md5|sha1|sha256|sha384|sha512)[-=][A-Za-z0-9+/]+=*
+        (?:md5|sha1|sha256|sha384|sha512)-[A-Za-z0-9+/]+
         | (?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})
         | (?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})
         | [0-7][0-9A-HJKMNP-TV-Z]{25}
@@ -70,7 +70,7 @@ def find_secrets(
     - access: a cloud access key id
     - hex: 24 or more lower-case hexadecimal digits
     - random: ``min_length`` or more characters of the Base64 alphabets that, without known digests
-      and identifiers, have no more than ``max_characters_per_token``
+      and identifiers, have no more than ``max_characters_per_token``, unless a pattern found them
 
     ``vocabulary`` is a tiktoken rank file that every executor has. Texts are scanned whole, with
     no shuffle. A null or empty text has no spans, and a repeated row is returned each time. No rows
@@ -90,7 +90,11 @@ def _scan(batches: Batches, path: str, min_length: int, max_ratio: float) -> Ite
     encoding = _encoding(path)
 
     def spans(text: str) -> list[Span]:
-        found = [*_pattern_spans(text), *_random_spans(text, encoding, min_length, max_ratio)]
+        found = list(_pattern_spans(text))
+        starts = {end: start for _, start, end in reversed(found)}
+        for start, end in _random_strings(text, encoding, min_length, max_ratio):
+            if start < starts.get(end, end):
+                found.append((RANDOM, start, end))
         return sorted(found, key=lambda span: span[1])
 
     for batch in portions(batches, "text"):
@@ -105,18 +109,18 @@ def _pattern_spans(text: str) -> Iterator[Span]:
             yield kind, *match.span()
 
 
-def _random_spans(
+def _random_strings(
     text: str, encoding: tiktoken.Encoding, min_length: int, max_ratio: float
-) -> Iterator[Span]:
-    for match in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}={{0,2}}", text):
-        unknown = _KNOWN_FORM.sub("", match[0])
+) -> Iterator[tuple[int, int]]:
+    for match in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}=*", text):
+        unknown = _KNOWN_FORM.sub("", match[0].rstrip("="))
         parts = _PART.findall(unknown)
         odd = sum(len(part) for part in parts if not _NAME_PART.fullmatch(part))
         if len(unknown) < min_length or 2 * odd < min_length:
             continue
         stretches = (unknown[at : at + _STRETCH] for at in range(0, len(unknown), _STRETCH))
         if len(unknown) <= max_ratio * sum(map(len, map(encoding.encode_ordinary, stretches))):
-            yield RANDOM, *match.span()
+            yield match.span()
 
 
 @cache

@@ -31,8 +31,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical without their ASCII white space. Of equal texts the
     longest original stays, and of those the smallest id. Null, empty and blank texts are all
-    equal. A repeated row is counted and returned each time, with the same verdict. No rows give no
-    rows, and other columns are ignored.
+    equal. A row without an id yields to any copy that has one. A repeated row is counted and
+    returned each time, with the same verdict. No rows give no rows, and other columns are ignored.
 
     However many copies a text has, the last stage sees at most ``salts`` of them. Any ``digest``
     gives the same groups; one that collides only makes the final join carry the texts.
@@ -41,7 +41,7 @@ def exact_duplicates(
         id_and_text(docs, id_column, text_column)
         .select(
             "doc_id",
-            F.expr("struct(-length(text) AS shortness, doc_id) AS claim"),
+            F.expr("struct(doc_id IS NULL, -length(text), doc_id) AS claim"),
             F.regexp_replace("text", f"[{BLANKS}]+", "").alias("content"),
         )
         .withColumn("digest", digest(F.col("content")))
@@ -59,7 +59,7 @@ def exact_duplicates(
         "doc_id",
         "coalesce(keep_id, doc_id) AS keep_id",
         "coalesce(copies, 1) AS group_size",
-        "coalesce(keep_id = doc_id, true) AS kept",
+        "copies IS NULL OR keep_id <=> doc_id AS kept",
         "digest",
     )
 

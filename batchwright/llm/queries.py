@@ -4,19 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import literal
-from batchwright.llm.corpus import DOCUMENTS, EMBEDDINGS, PAGES
+from batchwright.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from batchwright.llm.exact_dedup import exact_duplicates
+from batchwright.llm.jaccard_join import jaccard_classes
+from batchwright.llm.kneser_ney import train_kneser_ney
+from batchwright.llm.language import identify_languages, train_text_model
+from batchwright.llm.lm_scoring import score_texts
+from batchwright.llm.lm_training import train_language_model
+from batchwright.llm.markup import content_text, declared_language
 from batchwright.llm.packing import pack_pieces
+from batchwright.llm.quality_filter import classify_quality
 from batchwright.llm.search import top_inner_products
 from batchwright.llm.secret_scan import PATTERN_KINDS, RANDOM, find_secrets
 from batchwright.llm.settings import SEQUENCE_TOKENS, standard_mix, standard_pieces
 from batchwright.llm.warc import PAGE_ID_PATTERN, read_archives, write_archives
+from batchwright.operators.joins import join_dimension, measure
 from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.tables import Table
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import read_table
 
 
+def identified_languages(spark: SparkSession, location: str) -> DataFrame:
+    """The language of every page and every document; a row has the id of the one or the other.
+
+    The text model learns from the documents' ``lang``. A document has no markup or address, so
+    that column is its declaration too, and its source is its host.
+    """
+    model = train_text_model(read_table(spark, location, DOCUMENTS))
+    documents = _read(spark, location, DOCUMENTS).selectExpr(
+        "struct(doc_id, bigint(NULL) AS page_id) AS id", "text", "lang", "source AS address"
+    )
+    pages = _read(spark, location, PAGES).select(
+        F.expr("struct(bigint(NULL) AS doc_id, page_id)"),
+        content_text(F.col("html")),
+        declared_language(F.col("html")),
+        "url",
+    )
+    identified = identify_languages(
+        documents.union(pages), model, "id", declared_column="lang", address_column="address"
+    )
+    return identified.select("doc_id.*", *identified.columns[1:])
+
+
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest inner product in 256ths."""
     vectors = (
@@ -27,6 +57,21 @@ def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def language_model_scores(spark: SparkSession, location: str) -> DataFrame:
+    """How likely each document is under a trigram model of all but a held-out seventh of them."""
+    docs, is_held_out = _read(spark, location, DOCUMENTS), "crc32(string(doc_id)) % 7 = 2"
+    model = train_language_model(docs.where(f"NOT {is_held_out}"), Scratch(spark, "model").path)
+    return score_texts(docs, model).selectExpr(
+        "doc_id",
+        f"{is_held_out} AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{literal(model.tokens)} AS train_tokens",
+        "base_score",
+        "score",
+    )
+
+
 def secret_spans(spark: SparkSession, location: str) -> DataFrame:
     """Where each document holds secrets, with counts and a digest of those found by pattern."""
 
@@ -48,6 +93,14 @@ def exact_copies(spark: SparkSession, location: str) -> DataFrame:
     return verdicts.withColumnRenamed("digest", "text_sha256")
 
 
+def quality_by_perplexity(spark: SparkSession, location: str) -> DataFrame:
+    """Whether each document reads like those labelled good and harmless, for its language."""
+    labels = read_table(spark, location, LABELS).where("quality = 1 AND toxic = 0")
+    docs = read_table(spark, location, DOCUMENTS)
+    trusted = join_dimension(docs, measure(labels.select("doc_id")), ["doc_id"], "inner")
+    return classify_quality(spread_if_small(docs), train_kneser_ney(trusted))
+
+
 def packed_sequences(spark: SparkSession, location: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     pieces = standard_pieces(_read(spark, location, DOCUMENTS))
@@ -83,5 +136,10 @@ def archived_pages(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's class and number of links, at a five-word shingle similarity of 0.8."""
+    return jaccard_classes(_read(spark, location, DOCUMENTS))
+
+
 def _read(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return spread_if_small(read_table(spark, location, table))

@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,11 +50,18 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def dealt_to_tasks(rows: DataFrame, task: str, tasks: int, order: Sequence[str]) -> DataFrame:
+def dealt_to_tasks(
+    rows: DataFrame, task: str, tasks: int, order: Sequence[Column | str]
+) -> DataFrame:
     """Send each row to the task that its integer column ``task`` names, and sort it there."""
     return rows.repartitionById(tasks, task).sortWithinPartitions(*order)
 
 
+def task_number() -> int:
+    """Which partition the running task computes. It is the same when the task is run again."""
+    return TaskContext.get().partitionId()
+
+
 def groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
     """Each run of rows with one integer ``key``, streamed.
 
@@ -76,12 +84,20 @@ def whole(batches: Batches) -> pa.RecordBatch:
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
-def portions(batches: Batches, column: str, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+def stored_bytes(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
+def portions(
+    batches: Batches,
+    column: str,
+    limit: int = PORTION_BYTES,
+    measure: Callable[[pa.Array], np.ndarray] = stored_bytes,
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``limit`` bytes of ``column``, plus one row."""
     held, room = [], limit
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-        ends = np.cumsum(sizes, dtype=np.int64)
+        ends = np.cumsum(measure(batch[column]) + _ROW_OVERHEAD_BYTES, dtype=np.int64)
         while len(ends) and ends[-1] >= room:
             taken = int(np.searchsorted(ends, room)) + 1
             yield pa.concat_batches([*held, batch[:taken]])

@@ -15,7 +15,6 @@ from typing import Any
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from batchwright.llm.tasks import (
     map_batches,
     open_shared,
     portions,
+    task_number,
 )
 from batchwright.llm.warc_records import (
     GZIP_MAGIC,
@@ -200,7 +200,7 @@ def _write_archive(batches: Batches, folder: str, crawl: str, date: str) -> Iter
     if (first := next(parts, None)) is None:
         return
     records = 0
-    with create_shared(folder, f"{crawl}-{TaskContext.get().partitionId():06d}.warc.gz") as file:
+    with create_shared(folder, f"{crawl}-{task_number():06d}.warc.gz") as file:
         for batch in chain([first], parts):
             for page in batch.to_pylist():
                 file.write(_page_record(page, crawl, date))

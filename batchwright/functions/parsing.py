@@ -16,7 +16,8 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _COMPACT_DAY = rf"({_YEAR})(\d\d)(\d\d)"
 _MONTH_FIRST_DAY = rf"(\d\d?)/(\d\d?)/({_YEAR})"
-_TIME = r"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?"
+_TIME = rf"(?:[ T](?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?{_ZONE})?"
 
 _INTEGER = r"[+-]?\d+"
 _UNSIGNED = r"(?:\d+(?:\.\d*)?|\.\d+)"

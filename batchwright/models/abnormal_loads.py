@@ -69,7 +69,8 @@ def flag_abnormal(loads: DataFrame, threshold: float = 3.5) -> DataFrame:
     """Add each measure's usual value and score to ``load_measures``, and the ``reasons`` to worry.
 
     A score is the distance from the usual value in standard deviations; it is null if the measure
-    is unknown or the feed too young. ``is_abnormal`` is true if there is any reason.
+    is unknown or the feed too young. ``is_abnormal`` is true if there is any reason, and null for a
+    load without any score, which has not been judged.
     """
     loads = materialize(loads)
     summaries = {name: _summary(measure) for name, measure in MEASURES.items()}
@@ -92,9 +93,9 @@ def flag_abnormal(loads: DataFrame, threshold: float = 3.5) -> DataFrame:
         "FEW_UPDATES": f"updates_score < -{threshold}",
     }
     scored = join_dimension(loads, usual, _FEED).selectExpr(*loads.columns, *columns)
-    return scored.selectExpr(
-        "*", f"{names_where(reasons)} AS reasons", "reasons IS NOT NULL AS is_abnormal"
-    )
+    is_judged = " OR ".join(f"{name}_score IS NOT NULL" for name in MEASURES)
+    verdict = f"IF({is_judged}, reasons IS NOT NULL, NULL) AS is_abnormal"
+    return scored.selectExpr("*", f"{names_where(reasons)} AS reasons", verdict)
 
 
 def _summary(measure: Measure) -> str:

@@ -38,7 +38,8 @@ FROM (
            CASE WHEN kind = 'date' THEN try_strptime(
                regexp_extract(cleaned,
                    '^(\d{4}-\d{2}-\d{2}|\d{8}|\d{1,2}/\d{1,2}/\d{4})'
-                   || '([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$', 1),
+                   || '([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?'
+                   || '(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?$', 1),
                ['%Y-%m-%d', '%Y%m%d', '%m/%d/%Y'])::DATE END AS day,
            regexp_extract(cleaned, '^[+-]?\d+$') AS whole_number,
            CASE kind

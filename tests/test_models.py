@@ -99,6 +99,7 @@ def test_planted_faults_and_nothing_else_are_abnormal(spark, tmp_path):
     tables = write_tables(tmp_path, etl_control=control, etl_execution_log=log)
     loads = queries.detect_abnormal_loads(spark, tables).collect()
     assert len(loads) == len(control)
+    assert [row.target_tbl_name for row in loads if row.is_abnormal is None] == ["YOUNG"]
     assert {(row.src_file_date - JAN).days: row.reasons for row in loads if row.is_abnormal} == {
         10: "LOW_VOLUME",
         20: "HIGH_VOLUME",

@@ -12,11 +12,14 @@ from batchwright.loads import backlog
 from batchwright.loads.batches import BatchRejected, FactResult, LookupResult
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
+from batchwright.loads.release import awaiting_correction, release_rows
 from batchwright.lookups import repair
+from batchwright.operators.source_systems import build_registry
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.run import Run
-from batchwright.plans.tables import SOURCE_REGISTRY
+from batchwright.plans.tables import REGISTRY_PARTS, SOURCE_REGISTRY
 from batchwright.reports.export import export_applications
+from batchwright.reports.requisitions import load_with_summary
 from batchwright.session import build_session
 from batchwright.sources.delimited import land_files
 from batchwright.sources.warehouse import Warehouse, open_tables
@@ -37,9 +40,11 @@ def main(arguments: Sequence[str] | None = None) -> str | None:
 
 
 def _init(options: Options) -> None:
-    """Start a warehouse from a folder of tables, which must include the source registry."""
+    """Start a warehouse from a folder of tables, with the source registry in one or three."""
     spark = build_session()
-    Warehouse.create(spark, options.warehouse, open_tables(spark, options.tables))
+    warehouse = Warehouse.create(spark, options.warehouse, open_tables(spark, options.tables))
+    if not warehouse.folders_of(SOURCE_REGISTRY):
+        warehouse.replace(SOURCE_REGISTRY, build_registry(*map(warehouse.read, REGISTRY_PARTS)))
 
 
 def _land(options: Options) -> None:
@@ -61,6 +66,19 @@ def _catch_up(options: Options) -> None:
     _report(load(_job(options)))
 
 
+def _summarize(options: Options) -> None:
+    """Load all pending batches with a quarantine, keeping the requisition summary in step."""
+    _report(load_with_summary(_open(options), Run.now()))
+
+
+def _release(options: Options) -> None:
+    """Apply a Parquet table of row_id, column_name and new_text to the quarantined rows."""
+    warehouse = _open(options)
+    corrections = warehouse.spark.read.parquet(options.corrections)
+    release_rows(warehouse, APPLICATIONS, corrections, Run.now())
+    print(awaiting_correction(warehouse.read(APPLICATIONS.quarantine)).count(), "rows still held")
+
+
 def _reprocess(options: Options) -> None:
     """Flag a loaded date and reload every flagged batch."""
     _report(backlog.reprocess(_job(options), options.date))
@@ -81,7 +99,7 @@ def _rebuild(options: Options) -> None:
 
 
 def _stream(options: Options) -> None:
-    """Load the Parquet extracts that arrive in a folder, with a quarantine."""
+    """Stage and load the Parquet extracts that arrive in a folder, with a quarantine."""
     job = LoadStream(_open(options), APPLICATIONS)
     arrivals = read_arrivals(job.warehouse.spark, APPLICATIONS.extract, options.folder)
     job.start(arrivals, options.every).awaitTermination()
@@ -97,11 +115,19 @@ def _merge_twins(options: Options) -> None:
     print(repair.merge_twins(_open(options), APPLICATIONS, Run.now()).count(), "ids repointed")
 
 
+def _compact_lookups(options: Options) -> None:
+    """Rewrite each lookup, which gains a folder with every load that adds to it, as one folder."""
+    warehouse = _open(options)
+    for category in APPLICATIONS.categories:
+        warehouse.replace(category.table, warehouse.read(category.table).hint("rebalance"))
+
+
 def _export(options: Options) -> None:
     """Publish the readable copy of the applications and print its folder."""
     warehouse = _open(options)
     export_applications(warehouse)
-    print(warehouse.parts["job_app_export"][0].path)
+    for month in warehouse.folders["job_app_export"][:1]:
+        print(month.rpartition("/")[0])
 
 
 def _unused_folders(options: Options) -> None:
@@ -145,6 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--crlf", action="store_true", help="records end in CR LF instead of LF")
     add("load", _load, "warehouse")
     add("catch-up", _catch_up, "warehouse").add_argument("--quarantine", action="store_true")
+    add("summarize", _summarize, "warehouse")
+    add("release", _release, "warehouse", "corrections")
     add("reprocess", _reprocess, "warehouse").add_argument("date", type=date.fromisoformat)
     lookups = add("load-lookups", _load_lookups, "warehouse")
     names = [category.lookup for category in APPLICATIONS.categories]
@@ -155,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     add("repair-ids", _repair_ids, "warehouse")
     add("merge-twins", _merge_twins, "warehouse")
+    add("compact-lookups", _compact_lookups, "warehouse")
     add("export", _export, "warehouse")
     add("unused-folders", _unused_folders, "warehouse")
     query = add("query", _query, "tables")

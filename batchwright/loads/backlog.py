@@ -7,7 +7,6 @@ from batchwright.loads.batches import Batch, Batches, BatchRejected, FactResult
 from batchwright.loads.fact_load import load_strictly, load_tolerantly
 from batchwright.loads.job import LoadJob
 from batchwright.operators.control import fact_control, flag_for_reload
-from batchwright.plans.tables import CONTROL
 
 
 def load_next_batch(job: LoadJob) -> FactResult | None:
@@ -37,7 +36,7 @@ def catch_up(job: LoadJob) -> list[FactResult]:
 def load_backlog(job: LoadJob, batches_per_commit: int = 50) -> list[FactResult]:
     """Tolerantly load every pending batch, quarantining the rows that cannot be merged.
 
-    The batches of one commit share a pass over the fact; the result does not depend on how many.
+    The batches of one commit share one merge; the result does not depend on how many.
     """
     found = job.find_batches()
     pending = found.pending_for_fact
@@ -52,10 +51,10 @@ def reprocess(job: LoadJob, day: date) -> list[FactResult]:
 
     Old values overwrite newer ones. A batch that fails keeps its flag.
     """
-    control = job.warehouse.read(CONTROL)
+    control = job.control_rows()
     if fact_control(control, job.feed).where(f"src_file_date = {literal(day)}").isEmpty():
         raise LookupError(f"{job.feed.fact_name} has never loaded {day}")
-    job.warehouse.replace(CONTROL, flag_for_reload(control, job.feed, day))
+    job.warehouse.replace(job.feed.control, flag_for_reload(control, job.feed, day))
     found = job.find_batches()
     return [attempt(job, batch, found) for batch in found.of_fact if batch.reason == "FLAGGED"]
 

@@ -24,6 +24,7 @@ class Batches:
     def __init__(self, feed: Feed, states: Sequence[Batch]):
         ordered = sorted(states, key=lambda batch: (batch.src_file_date, batch.target_tbl_name))
         fact = feed.fact.control_name
+        self.of_all_targets = ordered
         self.of_fact = [batch for batch in ordered if batch.target_tbl_name == fact]
         self.pending_for_fact = [batch for batch in self.of_fact if batch.reason]
         self.pending_for_lookups = [b for b in ordered if b.reason and b.target_tbl_name != fact]

@@ -1,22 +1,30 @@
-"""A recovery drill: stop a load at its worst moment and see what readers and a restart find."""
+"""Recovery drills: kill or break a real load, and see what readers and a restart find."""
 
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from functools import partial, reduce
+from typing import Any
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.functions.sql_text import literal
 from batchwright.loads.backlog import load_next_batch
-from batchwright.loads.batches import BatchRejected
+from batchwright.loads.batches import Batch, BatchRejected
+from batchwright.loads.execution_log import task_name
 from batchwright.loads.job import LoadJob
 from batchwright.lookups.members import Members
 from batchwright.operators.control import batch_states, feed_control
+from batchwright.operators.grouping import aggregate
 from batchwright.plans.feed import Feed
 from batchwright.plans.run import Run
-from batchwright.plans.tables import CONTROL, Table
-from batchwright.sources.tables import Part
-from batchwright.sources.warehouse import Warehouse
+from batchwright.plans.tables import CONTROL
+from batchwright.sources.inline import inline_rows
+from batchwright.sources.landing import staged_totals
+from batchwright.sources.tables import Tables, partition_of
+from batchwright.sources.warehouse import Transaction, Warehouse
+
+_UNION = partial(DataFrame.unionByName, allowMissingColumns=True)
 
 
 class Stopped(BaseException):
@@ -24,16 +32,38 @@ class Stopped(BaseException):
 
 
 class StoppingWarehouse(Warehouse):
-    """A warehouse whose writer stops after writing ``table``, just before publishing it."""
+    """A warehouse whose writer stops after writing a feed's fact, just before its commit."""
 
-    def __init__(self, spark: SparkSession, root: str, table: Table):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed):
         super().__init__(spark, root)
-        self._table = table
-
-    def publish(self, changed: Mapping[str, Sequence[Part]], marks: Mapping[str, str]) -> None:
-        if self._table.name in changed:
+        self._feed = feed
+
+    def publish(
+        self, owner: str, changed: Mapping[str, Sequence[str]], marks: Mapping[str, Any]
+    ) -> None:
+        control = self._feed.control
+        new = set(changed.get(control.name, ())) - set(self.folders_of(control))
+        if self._feed.fact.control_name in {partition_of(control, folder) for folder in new}:
             raise Stopped
-        super().publish(changed, marks)
+        super().publish(owner, changed, marks)
+
+
+class BrokenLookupJob(LoadJob):
+    """A run in which the Spark job that writes one lookup's new members fails."""
+
+    FAULT = "the drill broke this lookup"
+
+    def __init__(self, warehouse: Warehouse, feed: Feed, run: Run, lookup: str):
+        super().__init__(warehouse, feed, run)
+        self._table = feed.category(lookup).table
+
+    def transaction_for(self, batches: Sequence[Batch], control: Sequence[str]) -> Transaction:
+        transaction, table = super().transaction_for(batches, control), self._table
+        if batches[0].target_tbl_name != table.control_name:
+            return transaction
+        fault = f"raise_error({literal(self.FAULT)})"
+        columns = (f"CAST({fault} AS {kind}) AS {name}" for name, kind in table.columns.items())
+        return transaction.append(table, self.warehouse.spark.range(0, 1, 1, 1).selectExpr(*columns))
 
 
 def stop_and_restart(
@@ -50,13 +80,66 @@ def stop_and_restart(
 
     before = view("BEFORE")
     with suppress(Stopped, BatchRejected):
-        load_next_batch(LoadJob(StoppingWarehouse(spark, root, feed.fact), feed, run))
+        load_next_batch(LoadJob(StoppingWarehouse(spark, root, feed), feed, run))
     stopped = view("STOPPED")
     with suppress(BatchRejected):
         load_next_batch(LoadJob(Warehouse(spark, root), feed, run))
     return before.union(stopped).union(view("RESTARTED"))
 
 
+def break_and_rerun(spark: SparkSession, root: str, feed: Feed, run: Run, lookup: str) -> DataFrame:
+    """Load the next batch with one lookup broken, and if that struck, again without the fault.
+
+    For each ``attempt`` and target, reports what the stored log and tables say of it.
+    """
+    first = BrokenLookupJob(Warehouse(spark, root), feed, run, lookup)
+    start = Warehouse(spark, root)
+    try:
+        with suppress(BatchRejected):
+            load_next_batch(first)
+    except SparkRuntimeException as error:
+        if BrokenLookupJob.FAULT not in str(error):
+            raise
+    else:
+        return _trace(1, first, start)
+    failed, second = _trace(1, first, start), LoadJob(Warehouse(spark, root), feed, run)
+    with suppress(BatchRejected):
+        load_next_batch(second)
+    return failed.union(_trace(2, second, first.warehouse))
+
+
+def _trace(attempt: int, job: LoadJob, before: Tables) -> DataFrame:
+    """One row per target as a fresh reader finds it now, or none if the run logged nothing."""
+    feed, call = job.feed, f"CALL {task_name('')}"
+    events = job.log.read_back().where("event_name != 'START'")
+
+    def rows_in(tables: Tables, sign: int) -> DataFrame:
+        members = Members.read(tables, feed.categories).rows.selectExpr("upper(lookup) AS target")
+        facts = tables.read(feed.fact).selectExpr(literal(feed.fact.control_name))
+        return members.union(facts).selectExpr("target", f"{sign}L AS gain")
+
+    contributions = [
+        inline_rows(before.spark, ({"target": name} for name in feed.targets), "target string"),
+        events.selectExpr(
+            f"substring(task_name, {len(task_name('')) + 1}) AS target",
+            "IF(event_step = 'LOAD', event_name, NULL) AS last_event",
+            "IF(event_name = 'ERROR', event_step, NULL) AS error_step",
+        ),
+        events.where(f"startswith(event_step, {literal(call)})").selectExpr(
+            f"substring(event_step, {len(call) + 1}) AS target", "event_name AS call_event"
+        ),
+        rows_in(before, -1),
+        rows_in(Warehouse(before.spark, job.warehouse.root.path), 1),
+    ]
+    traced = aggregate(
+        reduce(_UNION, contributions),
+        ["target"],
+        **{column: f"max({column})" for column in ("last_event", "call_event", "error_step")},
+        rows_added="coalesce(sum(gain), 0)",
+    ).selectExpr(f"{attempt} AS attempt", "*")
+    return traced.limit(0) if events.isEmpty() else traced
+
+
 def _figures(warehouse: Warehouse, feed: Feed, run: Run, amount: str) -> DataFrame:
     control = warehouse.read(CONTROL)
     is_pending = f"target_tbl_name = {literal(feed.fact.control_name)} AND reason IS NOT NULL"
@@ -66,12 +149,11 @@ def _figures(warehouse: Warehouse, feed: Feed, run: Run, amount: str) -> DataFra
         ),
         Members.read(warehouse, feed.categories).rows.selectExpr("1 AS member"),
         feed_control(control, feed).selectExpr("src_tbl_rec_cnt"),
-        batch_states(warehouse.read(feed.extract), control, feed).selectExpr(
+        batch_states(staged_totals(warehouse, feed), control, feed).selectExpr(
             f"{is_pending} AS is_pending"
         ),
     ]
-    union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, contributions).selectExpr(
+    return reduce(_UNION, contributions).selectExpr(
         "count(fact_row) AS fact_rows",
         "count_if(is_stamped) AS stamped_rows",
         f"CAST(coalesce(sum({amount}), 0) AS decimal(38,4)) AS amount_total",

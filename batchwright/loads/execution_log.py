@@ -1,6 +1,8 @@
 """Writing the execution log: a START and an END, ERROR or FAILED event around every step."""
 
+import json
 import time
+import zlib
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
@@ -11,12 +13,15 @@ from pyspark.sql import DataFrame
 from batchwright.loads.batches import Batch
 from batchwright.plans.run import Run
 from batchwright.plans.tables import EXECUTION_LOG
-from batchwright.sources.inline import inline_rows
-from batchwright.sources.tables import Part
-from batchwright.sources.warehouse import Warehouse
+from batchwright.sources.folders import NumberedFiles
+from batchwright.sources.warehouse import LOG_FOLDER, Warehouse
 
 MESSAGE_WIDTH = 255
 
+# Each feed numbers its events within a range of its own. All ids fit a double exactly.
+_ID_RANGES = 1 << 23
+_IDS_PER_RANGE = 1 << 30
+
 
 def task_name(target: str) -> str:
     """The name under which the load of a target appears in the log."""
@@ -37,18 +42,22 @@ class Counts:
 
 
 class ExecutionLog:
-    """Gathers the events of a run and appends them in commits of their own.
+    """Appends a run's events, as JSON lines, to the log folder of its feed.
 
-    The events are therefore kept when a load's own transaction is given up.
+    That takes no Spark job and no commit, so events are written whenever a load begins or ends, are
+    kept when its transaction is given up, and never make one feed wait for another.
     """
 
-    def __init__(self, warehouse: Warehouse, run: Run):
+    def __init__(self, warehouse: Warehouse, feed_name: str, run: Run):
         self._warehouse = warehouse
+        self._feed_name = feed_name
         self._run = run
         self._began = time.monotonic()
+        self._files = NumberedFiles(warehouse.root, f"{LOG_FOLDER}/{feed_name}")
+        self._last_file = 0
         self._waiting: list[dict[str, object]] = []
         self._written: list[range] = []
-        self._left_behind: Sequence[Part] | None = None
+        self._failed_steps: dict[str, str] = {}
 
     @contextmanager
     def step(self, name: str, batches: Sequence[Batch]) -> Iterator[dict[Batch, Counts]]:
@@ -68,7 +77,7 @@ class ExecutionLog:
 
     @contextmanager
     def load(self, batches: Sequence[Batch]) -> Iterator[dict[Batch, Counts]]:
-        """The outermost LOAD step. Its START is written at once, so that a killed run shows."""
+        """The LOAD step. Its START is written at once, so that a killed run shows."""
         try:
             with self.step("LOAD", batches) as counts:
                 self.flush()
@@ -90,31 +99,42 @@ class ExecutionLog:
             raise
 
     def flush(self) -> None:
-        """Append the waiting events, numbered on from the log's greatest id."""
+        """Append the waiting events, numbered on from the feed's last one."""
         if not self._waiting:
             return
-        last_id = self._greatest_id()
+        files = self._files.count(self._last_file)
+        last_id = self._last_id(files)
         ids = range(last_id + 1, last_id + 1 + len(self._waiting))
         events = ({"log_id": i, **event} for i, event in zip(ids, self._waiting, strict=True))
-        rows = inline_rows(self._warehouse.spark, events, EXECUTION_LOG.ddl)
-        self._warehouse.transaction().append(EXECUTION_LOG, rows).commit()
+        lines = (json.dumps(event, default=lambda moment: moment.isoformat()) for event in events)
+        self._files.add(files + 1, "\n".join(lines))
+        self._last_file, self._waiting = files + 1, []
+        if self._written and self._written[-1].stop == ids.start:
+            ids = range(self._written.pop().start, ids.stop)
         self._written.append(ids)
-        self._left_behind = self._warehouse.parts_of(EXECUTION_LOG)
-        self._waiting = []
 
     def read_back(self) -> DataFrame:
         """The events of this run, as stored."""
         is_own = " OR ".join(f"log_id BETWEEN {ids[0]} AND {ids[-1]}" for ids in self._written)
         return self._warehouse.read(EXECUTION_LOG).where(is_own or "false")
 
-    def _greatest_id(self) -> int:
-        """The log is scanned only if someone else has written to it since the last flush."""
-        if self._warehouse.parts_of(EXECUTION_LOG) == self._left_behind:
-            return self._written[-1][-1]
-        return self._warehouse.read(EXECUTION_LOG).selectExpr("coalesce(max(log_id), 0)").first()[0]
+    def _last_id(self, files: int) -> int:
+        """The adopted log is searched only before the feed's very first event."""
+        if files:
+            return json.loads(self._files.read(files).rpartition("\n")[2])["log_id"]
+        own = _id_range(self._feed_name)
+        for other in set(self._warehouse.root.names(LOG_FOLDER)) - {self._feed_name}:
+            if _id_range(other) == own:
+                raise ValueError(f"{self._feed_name} would share log ids with {other}; rename it")
+        taken = self._warehouse.read(EXECUTION_LOG).where(f"log_id BETWEEN {own[0]} AND {own[-1]}")
+        return taken.selectExpr(f"coalesce(max(log_id), {own[0]})").first()[0]
 
     def _add_failure(self, target: str, day: date | None, step: str, error: Exception) -> None:
-        message = f"FAILED: {task_name(target)}: {type(error).__name__}: {error}"
+        """The FAILED of a load names the step of its ERROR as well."""
+        if step != "LOAD":
+            self._failed_steps[target] = step
+        origin = self._failed_steps.pop(target, step) if step == "LOAD" else step
+        message = f"FAILED: {task_name(target)}: {origin}: {type(error).__name__}: {error}"
         self._add(target, day, "FAILED" if step == "LOAD" else "ERROR", step, message, Counts())
 
     def _add(
@@ -131,3 +151,8 @@ class ExecutionLog:
                 **asdict(counts),
             }
         )
+
+
+def _id_range(feed_name: str) -> range:
+    first = zlib.crc32(feed_name.encode()) % _ID_RANGES * _IDS_PER_RANGE
+    return range(first, first + _IDS_PER_RANGE)

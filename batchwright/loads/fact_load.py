@@ -6,31 +6,22 @@ rest. Either way the lookups commit first and keep their gains if a later step f
 """
 
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import literal
-from batchwright.loads.batches import Batch, Batches, BatchRejected, FactResult, LookupResult
+from batchwright.loads.batches import Batch, Batches, FactResult, LookupResult
 from batchwright.loads.execution_log import Counts, task_name
 from batchwright.loads.job import LoadJob
-from batchwright.loads.lookup_load import grow_lookups
-from batchwright.lookups.members import typed_rows
-from batchwright.operators.conform import (
-    key_problems,
-    latest_good_rows,
-    replace_columns,
-    with_faults,
-)
-from batchwright.operators.control import select_batches
-from batchwright.operators.joins import join_dimension, store_sized
-from batchwright.operators.merge import apply_plan, plan_merge, plan_replay, split_fact
-from batchwright.operators.source_systems import HomeSource, home_source
+from batchwright.loads.lookup_load import lookup_loads
+from batchwright.loads.staged_batches import StagedBatches
+from batchwright.lookups.members import with_lookup_ids
+from batchwright.merging.upsert import FactMerge
+from batchwright.operators.conform import replace_columns
 from batchwright.plans.feed import BATCH_DATE
-from batchwright.plans.tables import SOURCE_REGISTRY
+from batchwright.session import SparkThreads
 from batchwright.sources.scratch import Scratch
-from batchwright.sources.warehouse import Transaction
 
 
 def load_strictly(job: LoadJob, batch: Batch, found: Batches) -> FactResult:
@@ -39,32 +30,47 @@ def load_strictly(job: LoadJob, batch: Batch, found: Batches) -> FactResult:
 
 
 def load_tolerantly(job: LoadJob, batches: Sequence[Batch], found: Batches) -> list[FactResult]:
-    """Load batches as if one by one, oldest first, but with one pass over the fact."""
+    """Load batches as if one by one, oldest first, but with one merge into the fact."""
     return _load(job, batches, found, strict=False)
 
 
 def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool) -> list[FactResult]:
-    raw = select_batches(job.extract, [batch.src_file_date for batch in batches])
-    with job.log.load(batches) as totals, Scratch(job.warehouse.spark, "staged") as scratch:
-        home = home_source(job.warehouse.read(SOURCE_REGISTRY), job.feed)
+    feed, spark, dates = job.feed, job.warehouse.spark, [b.src_file_date for b in batches]
+    with (
+        job.log.load(batches) as totals,
+        Scratch(spark, "staged") as scratch,
+        SparkThreads(spark) as threads,
+    ):
+        # Neither typing nor the control rows depend on the lookups, so they need not wait for them.
+        typing = threads.submit(StagedBatches, job.staged_rows(dates), feed, scratch)
+        control = threads.submit(job.write_control, batches)
+        merge = FactMerge(job.warehouse, feed, job.run)
         gains = _call_lookup_loads(job, batches, found)
 
         with job.log.step("STAGE", batches) as counts:
-            typed = typed_rows(raw, job.warehouse, job.feed)
+            staged = typing.result()
             if strict:
-                staged = _stage_unless_bad(typed, scratch)
-            else:
-                latest = latest_good_rows(typed, job.feed, per_batch=True)
-                staged = scratch.store(_without_later_members(job, latest, gains))
+                staged.reject_bad_values()
             counts.update({batch: Counts(batch.batch_rows) for batch in batches})
 
         with job.log.step("MERGE", batches) as counts:
-            transaction = job.transaction_for(batches)
+            job.log.flush()
             if strict:
-                _reject_unusable_keys(job, staged)
-            else:
-                transaction.append(job.feed.quarantine, _set_aside(job, raw, staged, scratch))
-            counts.update(_write_fact(job, transaction, staged, home, batches))
+                staged.reject_unusable_keys()
+            source = with_lookup_ids(staged.latest(), job.warehouse, feed, scratch)
+            set_aside = threads.submit(_write_quarantine, job, staged)
+            plan = merge.plan(_without_later_members(job, source, gains), len(batches) > 1)
+            changes = _store_changes(merge, plan, batches, counts, scratch)
+
+            # A batch that is loaded again replaces what it had put into quarantine.
+            transaction = job.transaction_for(batches, control.result())
+            transaction.drop_dates(feed.quarantine, dates).add(feed.quarantine, set_aside.result)
+            if any(count.records_affected for count in counts.values()):
+                merge.write(transaction, changes)
+                transaction.write()
+                for follow in job.followers:
+                    follow(transaction, batches)
+            transaction.write()
 
         with job.log.step("CONTROL", batches):
             transaction.commit()
@@ -79,30 +85,13 @@ def _call_lookup_loads(
     job: LoadJob, batches: Sequence[Batch], found: Batches
 ) -> list[LookupResult]:
     """Load these same dates into the lookups that lack them, so that none lags behind the fact."""
-    dates = {batch.src_file_date for batch in batches}
+    dates, gains = {batch.src_file_date for batch in batches}, []
     pending = [batch for batch in found.pending_for_lookups if batch.src_file_date in dates]
-    with ExitStack() as calls:
+    with lookup_loads(job, pending) as loads:
         for category in job.feed.categories:
-            call = f"CALL {task_name(category.table.control_name)}"
-            calls.enter_context(job.log.step(call, batches))
-        if not pending:
-            return []
-        with job.log.step("LOAD", pending) as totals:
-            return grow_lookups(job, pending, totals)
-
-
-def _stage_unless_bad(typed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store the typed batch, counting its bad rows on the way."""
-    faults = Observation()
-    observed = typed.observe(
-        faults,
-        F.expr("count(bad_columns) AS bad_rows"),
-        F.expr("min(concat(bad_columns, ' of row ', row_id)) AS example"),
-    )
-    staged = scratch.store(observed.drop("bad_columns"))
-    if faults.get["bad_rows"]:
-        raise BatchRejected("{bad_rows} rows hold bad values, as in {example}".format(**faults.get))
-    return staged
+            with job.log.step(f"CALL {task_name(category.table.control_name)}", batches):
+                gains += loads.load(category)
+    return gains
 
 
 def _without_later_members(
@@ -122,38 +111,25 @@ def _without_later_members(
     return replace_columns(typed, ids)
 
 
-def _reject_unusable_keys(job: LoadJob, staged: DataFrame) -> None:
-    key = job.feed.match_key
-    count, example = key_problems(staged, key).selectExpr("count(*)", f"max({key})").first()
-    if count:
-        raise BatchRejected(f"{count} keys are blank or repeated, such as {example!r}")
+def _write_quarantine(job: LoadJob, staged: StagedBatches) -> list[str]:
+    if (rows := staged.set_aside()) is None:
+        return []
+    unreleased = (f"CAST(NULL AS {kind}) AS {c}" for c, kind in job.feed.release_columns.items())
+    stamped = rows.selectExpr("*", f"{literal(job.run.time)} AS quarantined_at", *unreleased)
+    return job.warehouse.write(job.feed.quarantine, stamped)
 
 
-def _set_aside(job: LoadJob, raw: DataFrame, staged: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each raw row that was not staged, once. A good one was superseded by a later row."""
-    row_ids = raw.selectExpr("row_id").distinct().join(staged, "row_id", "left_anti")
-    left_out = join_dimension(raw, store_sized(row_ids, scratch), ["row_id"], "inner").distinct()
-    return with_faults(left_out, job.feed).selectExpr(
-        "* EXCEPT (reason)",
-        "coalesce(reason, 'SUPERSEDED') AS reason",
-        f"{literal(job.run.time)} AS quarantined_at",
-    )
-
-
-def _write_fact(
-    job: LoadJob,
-    transaction: Transaction,
-    staged: DataFrame,
-    home: HomeSource,
+def _store_changes(
+    merge: FactMerge,
+    plan: DataFrame,
     batches: Sequence[Batch],
-) -> dict[Batch, Counts]:
-    """Write the merged fact, still unpublished, and count each batch's actions on the way.
+    counts: dict[Batch, Counts],
+    scratch: Scratch,
+) -> DataFrame:
+    """Store the rows that a plan changes, and fill in each batch's ``counts`` on the way.
 
     The counting happens in the stage that writes, where Spark counts a retried task only once.
     """
-    feed = job.feed
-    stored, passing = split_fact(job.warehouse.read(feed.fact), staged, feed, home)
-    plan = (plan_merge if len(batches) == 1 else plan_replay)(staged, stored, feed)
     actions = Observation()
     counters = [
         f"count_if(merge_action = '{action}' AND {BATCH_DATE} = {literal(batch.src_file_date)}) "
@@ -161,12 +137,8 @@ def _write_fact(
         for place, batch in enumerate(batches)
         for action in ("INSERT", "UPDATE")
     ]
-    merged = apply_plan(plan.observe(actions, *map(F.expr, counters)), feed, home, job.run)
-    transaction.replace(feed.fact, passing.unionByName(merged)).write()
+    changes = scratch.store(merge.changes(plan.observe(actions, *map(F.expr, counters))))
     counted = actions.get
-    if not any(counted.values()):
-        transaction.abandon(feed.fact)
-    return {
-        batch: Counts.merged(counted[f"INSERT_{place}"], counted[f"UPDATE_{place}"])
-        for place, batch in enumerate(batches)
-    }
+    for place, batch in enumerate(batches):
+        counts[batch] = Counts.merged(counted[f"INSERT_{place}"], counted[f"UPDATE_{place}"])
+    return changes

@@ -1,51 +1,84 @@
 """The state that the steps of a load share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from batchwright.functions.sql_text import is_one_of
 from batchwright.loads.batches import Batch, Batches
 from batchwright.loads.execution_log import ExecutionLog
-from batchwright.operators.control import batch_states, record_loads
+from batchwright.operators.control import batch_states, feed_control, record_loads, select_batches
 from batchwright.plans.feed import Feed
 from batchwright.plans.run import Run
 from batchwright.plans.tables import CONTROL
 from batchwright.sources.inline import inline_rows
+from batchwright.sources.landing import staged_totals
+from batchwright.sources.tables import Tables, partition_of
 from batchwright.sources.warehouse import Transaction, Warehouse
 
+# Adds tables that derive from the fact to the transaction in which some batches have changed it.
+Follower = Callable[[Transaction, Sequence[Batch]], None]
+
 _LOADED = (
     "target_tbl_name string, src_file_date date, batch_rows bigint, last_loaded_at timestamp_ntz"
 )
 
 
 class LoadJob:
-    """One run of a feed's loads against a warehouse.
+    """One run of a feed's loads against a warehouse. It writes nothing of any other feed.
 
-    The run sees the staging table as it is now, or ``extract`` instead if that is given. Rows that
-    land later make their batch pending again for the next run.
+    The run sees the staging table as it is now. Rows that land later make their batch pending again
+    for the next run.
     """
 
     def __init__(
-        self, warehouse: Warehouse, feed: Feed, run: Run, extract: DataFrame | None = None
+        self, warehouse: Warehouse, feed: Feed, run: Run, followers: Sequence[Follower] = ()
     ):
         self.warehouse = warehouse
         self.feed = feed
         self.run = run
-        self.extract = warehouse.read(feed.extract) if extract is None else extract
-        self.log = ExecutionLog(warehouse, run)
+        self.followers = followers
+        self.log = ExecutionLog(warehouse, feed.fact_name, run)
+        self._staging = Tables(warehouse.spark, {feed.extract_name: [], **warehouse.folders})
+
+    def staged_rows(self, dates: Sequence[date]) -> DataFrame:
+        """The raw rows of some batches. The folders of other dates are not even listed."""
+        extract, wanted = self.feed.extract, {None, *(day.isoformat() for day in dates)}
+        folders = self._staging.folders_of(extract)
+        rows = self._staging.scan(extract, [f for f in folders if partition_of(extract, f) in wanted])
+        return select_batches(rows, dates)
+
+    def control_rows(self) -> DataFrame:
+        """The feed's control rows: its own, and adopted ones for the targets it has not loaded."""
+        table, warehouse = self.feed.control, self.warehouse
+        loaded = {partition_of(table, folder) for folder in warehouse.folders_of(table)}
+        is_adopted = is_one_of("target_tbl_name", sorted(set(self.feed.targets) - loaded))
+        adopted = warehouse.scan(CONTROL, warehouse.folders_of(CONTROL)).where(is_adopted)
+        return feed_control(adopted, self.feed).union(warehouse.read(table))
 
     def find_batches(self, targets: Sequence[str] = ()) -> Batches:
-        """Compare staging with the control table as it stands.
+        """Compare staging with the control rows as they stand.
 
         A failure is logged for ``targets``, by default for the fact.
         """
         with self.log.discovery(targets or [self.feed.fact.control_name]):
-            states = batch_states(self.extract, self.warehouse.read(CONTROL), self.feed).collect()
+            totals = staged_totals(self._staging, self.feed)
+            states = batch_states(totals, self.control_rows(), self.feed).collect()
         return Batches(self.feed, [Batch(**state.asDict()) for state in states])
 
-    def transaction_for(self, batches: Sequence[Batch]) -> Transaction:
-        """A transaction that records ``batches`` as loaded, along with whatever is added to it."""
+    def write_control(self, batches: Sequence[Batch]) -> list[str]:
+        """Write, unpublished, the control rows that each target will have after ``batches``."""
         loaded = inline_rows(self.warehouse.spark, map(asdict, batches), _LOADED)
-        control = record_loads(self.warehouse.read(CONTROL), loaded, self.feed, self.run)
-        return self.warehouse.transaction().replace(CONTROL, control)
+        targets = sorted({batch.target_tbl_name for batch in batches})
+        control = self.control_rows().where(is_one_of("target_tbl_name", targets))
+        recorded = record_loads(control, loaded, self.feed, self.run)
+        return self.warehouse.write(self.feed.control, recorded.coalesce(1))
+
+    def transaction_for(self, batches: Sequence[Batch], control: Sequence[str]) -> Transaction:
+        """A transaction that records ``batches`` as loaded, by folders from ``write_control``."""
+        table, targets = self.feed.control, {batch.target_tbl_name for batch in batches}
+        kept = [f for f in self.warehouse.folders_of(table) if partition_of(table, f) not in targets]
+        taken = [folder for folder in control if partition_of(table, folder) in targets]
+        return self.warehouse.transaction().point(table, [*kept, *taken])

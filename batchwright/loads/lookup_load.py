@@ -1,6 +1,11 @@
 """The lookup load: add the unseen names of pending batches and record those batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Executor, Future
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from batchwright.functions.sql_text import is_one_of, literal
 from batchwright.loads.batches import Batch, LookupResult
@@ -8,8 +13,8 @@ from batchwright.loads.execution_log import Counts
 from batchwright.loads.job import LoadJob
 from batchwright.lookups.growth import StagedNames, category_names
 from batchwright.lookups.members import Members
-from batchwright.operators.control import select_batches
 from batchwright.plans.feed import BATCH_DATE, Category
+from batchwright.session import SparkThreads
 from batchwright.sources.scratch import Scratch
 
 
@@ -21,53 +26,70 @@ def load_lookups(
     ``max_batches`` limits each lookup to its oldest few. With nothing pending nothing is written,
     not even to the log.
     """
-    targets = [category.table.control_name for category in categories or job.feed.categories]
-    pending = job.find_batches(targets).pending_for_lookups
+    chosen = {c.table.control_name: c for c in categories or job.feed.categories}
+    pending = job.find_batches(list(chosen)).pending_for_lookups
     batches = []
-    for target in dict.fromkeys(targets):
+    for target in chosen:
         batches += [batch for batch in pending if batch.target_tbl_name == target][:max_batches]
-    if not batches:
-        return []
-    with job.log.load(batches) as totals:
-        return grow_lookups(job, batches, totals)
+    with lookup_loads(job, batches) as loads:
+        return [result for category in chosen.values() for result in loads.load(category)]
 
 
-def grow_lookups(
-    job: LoadJob, batches: Sequence[Batch], totals: dict[Batch, Counts]
-) -> list[LookupResult]:
-    """The steps within LOAD, for any mix of lookups and dates: one scan and one commit.
+@contextmanager
+def lookup_loads(job: LoadJob, batches: Sequence[Batch]) -> Iterator["LookupLoads"]:
+    """Get ready to load any mix of lookups and dates."""
+    spark = job.warehouse.spark
+    with Scratch(spark, "names") as scratch, SparkThreads(spark) as threads:
+        yield LookupLoads(job, batches, scratch, threads)
+
+
+class LookupLoads:
+    """Lookups that are loaded, logged and committed one by one, but share one scan of staging.
 
-    The result is that of loading the batches one by one, oldest first.
+    Each is compared with the scanned names in the background. Whatever keeps a lookup waiting or
+    breaks it shows in that lookup's own steps.
     """
-    by_target = {category.table.control_name: category for category in job.feed.categories}
-    categories = {batch: by_target[batch.target_tbl_name] for batch in batches}
-    with Scratch(job.warehouse.spark, "names") as scratch:
-        with job.log.step("STAGE", batches) as counts:
-            staged = _stage(job, categories, scratch)
-            results = {b: _result(staged, categories[b].lookup, b) for b in batches}
-            counts.update({b: Counts(result.names_staged) for b, result in results.items()})
-        with job.log.step("MERGE", batches) as counts:
-            transaction = job.transaction_for(batches)
-            staged.insert(transaction, job.run)
-            transaction.write()
-            counts.update({b: Counts.merged(r.names_inserted) for b, r in results.items()})
-    with job.log.step("CONTROL", batches):
-        transaction.commit()
-    totals.update(counts)
-    return list(results.values())
-
-
-def _stage(job: LoadJob, categories: dict[Batch, Category], scratch: Scratch) -> StagedNames:
-    dates = {category: [] for category in categories.values()}
-    for batch, category in categories.items():
-        dates[category].append(batch.src_file_date)
-    is_wanted = " OR ".join(
-        f"(lookup = {literal(category.lookup)} AND {is_one_of(BATCH_DATE, days)})"
-        for category, days in dates.items()
-    )
-    rows = select_batches(job.extract, sorted({batch.src_file_date for batch in categories}))
-    names = category_names(rows, list(dates)).where(is_wanted)
-    return StagedNames(names, Members.read(job.warehouse, list(dates)), scratch)
+
+    def __init__(self, job: LoadJob, batches: Sequence[Batch], scratch: Scratch, threads: Executor):
+        self._job, self._scratch = job, scratch
+        self._batches = {
+            category: own
+            for category in job.feed.categories
+            if (own := [b for b in batches if b.target_tbl_name == category.table.control_name])
+        }
+        if batches:
+            names = threads.submit(self._scan, sorted({b.src_file_date for b in batches}))
+            self._control = threads.submit(job.write_control, batches)
+            self._staged = {c: threads.submit(self._compare, c, names) for c in self._batches}
+
+    def load(self, category: Category) -> list[LookupResult]:
+        """One commit with the result of loading the lookup's batches one by one, oldest first."""
+        job, batches = self._job, self._batches.get(category)
+        if not batches:
+            return []
+        with job.log.load(batches) as totals:
+            with job.log.step("STAGE", batches) as counts:
+                staged = self._staged[category].result()
+                results = {batch: _result(staged, category.lookup, batch) for batch in batches}
+                counts.update({b: Counts(result.names_staged) for b, result in results.items()})
+            with job.log.step("MERGE", batches) as counts:
+                transaction = job.transaction_for(batches, self._control.result())
+                staged.insert(transaction, job.run, self._scratch)
+                transaction.write()
+                counts.update({b: Counts.merged(r.names_inserted) for b, r in results.items()})
+            with job.log.step("CONTROL", batches):
+                transaction.commit()
+            totals.update(counts)
+        return list(results.values())
+
+    def _scan(self, dates: Sequence[date]) -> DataFrame:
+        rows = self._job.staged_rows(dates)
+        return self._scratch.store(category_names(rows, list(self._batches)))
+
+    def _compare(self, category: Category, names: Future[DataFrame]) -> StagedNames:
+        is_pending = is_one_of(BATCH_DATE, (b.src_file_date for b in self._batches[category]))
+        own = names.result().where(f"lookup = {literal(category.lookup)} AND {is_pending}")
+        return StagedNames(own, Members.read(self._job.warehouse, [category]))
 
 
 def _result(staged: StagedNames, lookup: str, batch: Batch) -> LookupResult:

@@ -9,25 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 from batchwright.functions.sql_text import literal
 from batchwright.loads import backlog
 from batchwright.loads.batches import BatchRejected, FactResult
-from batchwright.loads.drill import stop_and_restart
+from batchwright.loads.drill import break_and_rerun, stop_and_restart
 from batchwright.loads.execution_log import task_name
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
+from batchwright.loads.release import awaiting_correction, release_rows
 from batchwright.lookups.members import Members, fact_by_name
-from batchwright.operators.control import (
-    fact_control,
-    feed_control,
-    pending_loads,
-    record_loads,
-    select_batches,
-)
+from batchwright.monitoring.batches import target_totals
+from batchwright.operators.conform import bad_values
+from batchwright.operators.control import fact_control, pending_loads
 from batchwright.operators.grouping import aggregate
-from batchwright.plans.applications import APPLICATIONS
+from batchwright.plans.applications import APPLICATIONS, REQUISITIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN, Run
-from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, LINEAGE_COLUMNS, SOURCE_REGISTRY
+from batchwright.plans.tables import (
+    AUDIT_COLUMNS,
+    CONTROL,
+    EXECUTION_LOG,
+    LINEAGE_COLUMNS,
+    SOURCE_REGISTRY,
+)
+from batchwright.session import run_together
 from batchwright.sources.inline import inline_rows
-from batchwright.sources.warehouse import open_branch, open_tables
+from batchwright.sources.warehouse import Warehouse, open_branch, open_tables
 
 
 def pending_batches(spark: SparkSession, location: str) -> DataFrame:
@@ -40,15 +44,15 @@ def batch_scan(spark: SparkSession, location: str) -> DataFrame:
     """The raw rows that the next load would take: the oldest batch pending for the applications."""
     job = _trial(spark, location, TRIAL_RUN)
     next_up = job.find_batches().pending_for_fact[:1]
-    return select_batches(job.extract, [batch.src_file_date for batch in next_up])
+    return job.staged_rows([batch.src_file_date for batch in next_up])
 
 
 def merge_control(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The control table after marking every pending batch as loaded, without loading any."""
-    branch = open_branch(spark, location)
-    control = branch.read(CONTROL)
-    pending = pending_loads(branch.read(APPLICATIONS.extract), control, APPLICATIONS)
-    return branch.replace(CONTROL, record_loads(control, pending, APPLICATIONS, run))
+    job = _trial(spark, location, run)
+    if pending := [batch for batch in job.find_batches().of_all_targets if batch.reason]:
+        job.transaction_for(pending, job.write_control(pending)).commit()
+    return job.warehouse.read(CONTROL)
 
 
 def load_applications(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
@@ -133,6 +137,31 @@ def restart_after_stop(spark: SparkSession, location: str, run: Run = TRIAL_RUN)
     return phases.withColumnsRenamed({"fact_rows": "job_app_rows", "amount_total": "base_total"})
 
 
+def trace_lookup_failure(
+    spark: SparkSession,
+    location: str,
+    lookup: str = "job_app_sub_src_ref_typ",
+    run: Run = TRIAL_RUN,
+) -> DataFrame:
+    """How each target fares when one lookup breaks during the next load, and in the rerun."""
+    return break_and_rerun(spark, open_branch(spark, location).root.path, APPLICATIONS, run, lookup)
+
+
+def load_feeds_side_by_side(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """Each target's control and log totals after two feeds have loaded at the same time."""
+    branch = open_branch(spark, location)
+    applications, requisitions = (
+        LoadJob(Warehouse(spark, branch.root.path), feed, run)
+        for feed in (APPLICATIONS, REQUISITIONS)
+    )
+    with suppress(BatchRejected):
+        run_together(
+            spark, lambda: load_lookups(requisitions), lambda: backlog.load_next_batch(applications)
+        )
+    branch.refresh()
+    return target_totals(branch.read(CONTROL), branch.read(EXECUTION_LOG), run.time)
+
+
 def load_with_quarantine(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications, with names for ids, after a tolerant load of the whole backlog."""
     job = _trial(spark, location, run)
@@ -143,7 +172,7 @@ def load_with_quarantine(spark: SparkSession, location: str, run: Run = TRIAL_RU
 def account_for_rows(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Where the rows of each pending batch go in a tolerant load: to the merge or to quarantine."""
     job = _trial(spark, location, run)
-    loaded = select_batches(job.extract, [r.src_file_date for r in backlog.load_backlog(job)])
+    loaded = job.staged_rows([result.src_file_date for result in backlog.load_backlog(job)])
     sizes = aggregate(
         loaded, [BATCH_DATE], batch_rows="count(*)", copies="count(*) - count(DISTINCT row_id)"
     )
@@ -158,6 +187,17 @@ def account_for_rows(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -
     return sizes.join(set_aside, BATCH_DATE, "left").fillna(0).selectExpr("*", merged)
 
 
+def release_quarantine(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """What becomes of each row that a tolerant load rejects, once its bad values are blanked."""
+    job = _trial(spark, location, run)
+    backlog.load_backlog(job)
+    waiting = awaiting_correction(job.warehouse.read(APPLICATIONS.quarantine))
+    corrections = bad_values(waiting, APPLICATIONS).selectExpr("*", "NULL AS new_text")
+    release_rows(job.warehouse, APPLICATIONS, corrections, run)
+    judged = job.warehouse.read(APPLICATIONS.quarantine).where("outcome IS NOT NULL")
+    return judged.selectExpr("row_id", BATCH_DATE, *APPLICATIONS.release_columns)
+
+
 def rebuild_applications(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications as a backfill from nothing but the retained extracts would make them."""
     branch = open_branch(spark, location, only=[APPLICATIONS.extract, SOURCE_REGISTRY])
@@ -170,7 +210,7 @@ def refresh_lookups(spark: SparkSession, location: str, run: Run = TRIAL_RUN) ->
     job = _trial(spark, location, run)
     ddl = "lookup string, src_file_date date, names_staged bigint, names_inserted bigint"
     results = inline_rows(spark, map(asdict, load_lookups(job)), ddl)
-    counts = feed_control(job.warehouse.read(CONTROL), APPLICATIONS).selectExpr(
+    counts = job.control_rows().selectExpr(
         "lower(target_tbl_name) AS lookup", "src_file_date", "src_tbl_rec_cnt"
     )
     return results.join(counts, ["lookup", "src_file_date"])
@@ -237,5 +277,5 @@ def _load_one_lookup(job: LoadJob, lookup: str) -> DataFrame:
 def _beside_control_rows(job: LoadJob, results: list[FactResult]) -> DataFrame:
     ddl = "src_file_date date, outcome string, batch_rows bigint, inserted bigint, updated bigint"
     outcomes = inline_rows(job.warehouse.spark, map(asdict, results), ddl)
-    control = fact_control(job.warehouse.read(CONTROL), job.feed)
+    control = fact_control(job.control_rows(), job.feed)
     return outcomes.join(control, "src_file_date", "left")

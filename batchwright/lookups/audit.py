@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame
 from batchwright.functions.sql_text import literal, stack
 from batchwright.lookups.growth import category_names
 from batchwright.lookups.members import NAME_KEY, Members
-from batchwright.operators.components import label_groups
-from batchwright.operators.control import batch_states, fact_control
+from batchwright.operators.control import batch_states, batch_totals, fact_control
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import join_dimension
-from batchwright.operators.near_names import near_names
+from batchwright.operators.near_names import group_near_names, nearest_names
 from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.sources.scratch import materialize
 
@@ -36,7 +35,7 @@ def lagging_loads(
     Rows with one of its ``unseen_names`` were stored, or would be, with a null id.
     """
     behind = (
-        batch_states(extract, control, feed)
+        batch_states(batch_totals(extract), control, feed)
         .where(f"reason IS NOT NULL AND target_tbl_name != {literal(feed.fact.control_name)}")
         .join(fact_control(control, feed), "src_file_date", "left_semi")
         .selectExpr("lower(target_tbl_name) AS lookup", f"src_file_date AS {BATCH_DATE}", "reason")
@@ -86,15 +85,12 @@ def suggest_members(names: DataFrame, members: Members, max_edits: int = 2) -> D
     compared = materialize(totals.join(members.ids, NAME_KEY, "full"))
     unseen = compared.where("member_id IS NULL").drop("member_id")
     known = compared.where("member_id IS NOT NULL AND name_key != ''")
-    pairs = near_names(
+    nearest = nearest_names(
         unseen.selectExpr("lookup AS scope", "name_key AS text"),
         known.selectExpr("lookup AS scope", "name_key AS text", "member_id AS rank"),
         max_edits,
-    )
-    nearest = aggregate(pairs, ["scope", "probe"], nearest="min(struct(distance, rank))")
-    return unseen.join(nearest.toDF(*NAME_KEY, "nearest"), NAME_KEY, "left").selectExpr(
-        *unseen.columns, "nearest.rank AS member_id", "nearest.distance AS distance"
-    )
+    ).selectExpr("scope AS lookup", "probe AS name_key", "rank AS member_id", "distance")
+    return unseen.join(nearest, NAME_KEY, "left")
 
 
 def cluster_spellings(names: DataFrame, members: Members) -> DataFrame:
@@ -102,7 +98,5 @@ def cluster_spellings(names: DataFrame, members: Members) -> DataFrame:
     listed = members.rows.where("name_key != ''").selectExpr("name_key", "0L AS row_count")
     counts = names.selectExpr("name_key", "row_count").union(listed)
     totals = materialize(aggregate(counts, ["name_key"], row_count="sum(row_count)"))
-    texts = totals.selectExpr("0 AS scope", "name_key AS text", "0 AS rank")
-    links = near_names(texts, texts, max_edits=1).selectExpr("probe", "name")
-    clusters = label_groups(totals, "name_key", links, "struct(-row_count, name_key)")
+    clusters = group_near_names(totals, "name_key", "struct(-row_count, name_key)")
     return clusters.toDF("name_key", "row_count", "standard_name", "cluster_size")

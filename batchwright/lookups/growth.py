@@ -13,7 +13,6 @@ from batchwright.operators.grouping import aggregate, value_counts
 from batchwright.operators.ordered import scan_groups, sum_before
 from batchwright.plans.feed import BATCH_DATE, Category
 from batchwright.plans.run import Run
-from batchwright.session import run_together
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Transaction, Warehouse
 
@@ -50,7 +49,10 @@ def first_sightings(names: DataFrame, members: Members) -> DataFrame:
 
 
 def number_new_names(
-    sightings: DataFrame, last_ids: Mapping[str, int], largest_gain: int | None = None
+    sightings: DataFrame,
+    last_ids: Mapping[str, int],
+    largest_gain: int | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Give the new names of each lookup consecutive ids, by first batch and then by name.
 
@@ -61,6 +63,7 @@ def number_new_names(
         ["lookup"],
         ["first_batch", "name_key"],
         largest_group=largest_gain,
+        scratch=scratch,
         earlier=sum_before("1"),
     )
     starts = ", ".join(f"{literal(lookup)}, {literal(last)}" for lookup, last in last_ids.items())
@@ -77,25 +80,29 @@ class NameCounts:
 
 
 class StagedNames:
-    """Names that have been compared with the lookups and are ready to be inserted."""
+    """Stored ``category_names`` that have been compared with the lookups, ready to be inserted."""
 
-    def __init__(self, names: DataFrame, members: Members, scratch: Scratch):
+    def __init__(self, names: DataFrame, members: Members):
         self._members = members
-        self._sightings, self._last_ids = run_together(
-            members.rows.sparkSession,
-            lambda: scratch.store(first_sightings(names, members)),
-            lambda: members.last_ids,
+        self._sightings = first_sightings(names, members)
+        listed = self._sightings.selectExpr("*", "explode(batches) AS batch").selectExpr(
+            "lookup", "batch", "is_new AND batch = first_batch AS is_added", "0L AS member_id"
         )
-        counts = aggregate(
-            self._sightings.selectExpr("*", "explode(batches) AS batch"),
+        # The members join in under no batch, so that the same job finds their greatest ids.
+        totals = aggregate(
+            listed.union(members.rows.selectExpr("lookup", "NULL", "false", "member_id")),
             ["lookup", "batch"],
             staged="count(*)",
-            inserted="count_if(is_new AND batch = first_batch)",
-        )
+            inserted="count_if(is_added)",
+            last_id="greatest(max(member_id), 0)",
+        ).collect()
         self._counts = {
             (row.lookup, row.batch): NameCounts(row.staged, row.inserted)
-            for row in counts.collect()
+            for row in totals
+            if row.batch
         }
+        self._last_ids = {category.lookup: 0 for category in members.categories}
+        self._last_ids |= {row.lookup: row.last_id for row in totals if not row.batch}
 
     def counts(self, lookup: str, batch: date) -> NameCounts:
         return self._counts.get((lookup, batch), NameCounts())
@@ -104,12 +111,12 @@ class StagedNames:
         """The lookup's greatest id once the batches up to ``batch`` have added their names."""
         return self._last_ids[lookup] + self._gain(lookup, until=batch)
 
-    def insert(self, transaction: Transaction, run: Run) -> None:
+    def insert(self, transaction: Transaction, run: Run, scratch: Scratch) -> None:
         """Append the new members. Existing ones are not rewritten, and so cannot change."""
         for category in self._members.categories:
             if gain := self._gain(category.lookup, until=date.max):
                 own = self._sightings.where(f"lookup = {literal(category.lookup)}")
-                added = number_new_names(own, self._last_ids, gain).selectExpr(
+                added = number_new_names(own, self._last_ids, gain, scratch).selectExpr(
                     f"member_id AS {category.member_id}",
                     f"member_name AS {category.member_name}",
                     *(f"{value} AS {column}" for column, value in run.stamp.items()),
@@ -130,5 +137,6 @@ def add_unseen_names(
     """Add whichever of ``category_names`` are unseen, in one commit. Repeating it adds nothing."""
     with Scratch(warehouse.spark, "names") as scratch:
         transaction = warehouse.transaction()
-        StagedNames(names, Members.read(warehouse, categories), scratch).insert(transaction, run)
+        staged = StagedNames(scratch.store(names), Members.read(warehouse, categories))
+        staged.insert(transaction, run, scratch)
         transaction.commit()

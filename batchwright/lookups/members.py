@@ -9,9 +9,10 @@ from batchwright.functions.sql_text import is_one_of, literal
 from batchwright.functions.text import fold
 from batchwright.operators.conform import conform
 from batchwright.operators.grouping import aggregate
-from batchwright.operators.joins import Sized, join_dimension, total_bytes
+from batchwright.operators.joins import Sized, join_dimension, store_sized, total_bytes
 from batchwright.plans.feed import Category, Feed
 from batchwright.session import broadcast_limit
+from batchwright.sources.scratch import Scratch
 from batchwright.sources.tables import Tables
 
 NAME_KEY = ["lookup", "name_key"]
@@ -55,10 +56,10 @@ class Members:
         """Give a table with at most one row per member the members' size as its bound."""
         return Sized(derived, sum(totals.size for totals in self._totals.values()))
 
-    def with_ids(self, conformed: DataFrame) -> DataFrame:
+    def with_ids(self, conformed: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """Add each category's id, null for an unseen name. A blank finds a blank member, if any."""
         keys = {c.lookup: (fold(c.conformed), c.target) for c in self.categories}
-        return self.translate(conformed, self.ids, keys)
+        return self.translate(conformed, self.ids, keys, scratch)
 
     def with_names(self, fact: DataFrame, folded: bool) -> DataFrame:
         """Add the name behind each category's id, null if the id has no member."""
@@ -67,13 +68,18 @@ class Members:
         return self.translate(fact, names, keys)
 
     def translate(
-        self, rows: DataFrame, mapping: DataFrame, keys: Mapping[str, tuple[str, str]]
+        self,
+        rows: DataFrame,
+        mapping: DataFrame,
+        keys: Mapping[str, tuple[str, str]],
+        scratch: Scratch | None = None,
     ) -> DataFrame:
         """Add one column per lookup, without losing or multiplying rows.
 
         The three columns of ``mapping`` are a lookup, a key and a value, with at most one row per
         member. ``keys`` gives each lookup the expression to look up and the name of the new column.
-        A lookup of a few dozen members becomes a literal map; any other is joined.
+        A lookup of a few dozen members becomes a literal map; any other is joined. One that is too
+        large to broadcast is first cut down, in ``scratch`` if given, to the members in use.
         """
         limit = min(_INLINE_BYTES, broadcast_limit(rows.sparkSession))
         entries = mapping.toDF("lookup", "key", "value")
@@ -84,6 +90,9 @@ class Members:
             own = entries.where(f"lookup = {literal(lookup)}").drop("lookup")
             dimension = Sized(own, self._size_of(lookup)).renamed("_key", column)
             keyed = rows.selectExpr("*", f"{key} AS _key")
+            if dimension.size > broadcast_limit(rows.sparkSession):
+                in_use = dimension.rows.join(keyed.select("_key").distinct(), "_key", "left_semi")
+                dimension = store_sized(in_use, scratch)
             rows = join_dimension(keyed, dimension, ["_key"]).drop("_key")
         inlined = (
             f"try_element_at({maps[lookup]}, {key}) AS {column}"
@@ -101,12 +110,13 @@ class Members:
         return {row.lookup: row for row in aggregate(self.rows, ["lookup"], **measures).collect()}
 
 
-def typed_rows(extract: DataFrame, tables: Tables, feed: Feed) -> DataFrame:
+def with_lookup_ids(
+    conformed: DataFrame, tables: Tables, feed: Feed, scratch: Scratch | None = None
+) -> DataFrame:
     """Conformed rows with the ids of the lookups, as they stand, in place of category names."""
-    rows = conform(extract, feed)
     if feed.categories:
-        rows = Members.read(tables, feed.categories).with_ids(rows)
-    return rows.drop(*(category.conformed for category in feed.categories))
+        conformed = Members.read(tables, feed.categories).with_ids(conformed, scratch)
+    return conformed.drop(*(category.conformed for category in feed.categories))
 
 
 def fact_by_name(tables: Tables, feed: Feed, folded: bool = True) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from batchwright.functions.comparison import value_differs
 from batchwright.functions.sql_text import names_where
-from batchwright.lookups.members import typed_rows
+from batchwright.lookups.members import with_lookup_ids
 from batchwright.operators import merge
-from batchwright.operators.conform import latest_good_rows
+from batchwright.operators.conform import conform, latest_good_rows
 from batchwright.operators.control import loaded_rows
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.source_systems import home_source
@@ -19,15 +19,15 @@ class Comparison:
     """What merging the extract would do. The lookups stay as they are: unseen names get no id."""
 
     def __init__(self, tables: Tables, feed: Feed):
-        self._feed = feed
+        self._tables, self._feed = tables, feed
         self._home = home_source(tables.read(SOURCE_REGISTRY), feed)
         self._extract = tables.read(feed.extract)
-        self._typed = typed_rows(self._extract, tables, feed)
+        self._conformed = conform(self._extract, feed)
         self._stored = self._home.own_rows(tables.read(feed.fact))
 
     def change_feed(self) -> DataFrame:
         """The keys that a standard merge would INSERT or UPDATE."""
-        plan = merge.plan_merge(self._newest(), self._stored, self._feed, how="left")
+        plan = merge.plan_merge(self._newest(), self._stored, self._feed)
         return merge.change_feed(plan, self._feed, self._home)
 
     def column_changes(self) -> DataFrame:
@@ -41,7 +41,7 @@ class Comparison:
                         WHEN any(merge_action = 'UPDATE') THEN 'CHANGED'
                         ELSE 'SAME' END"""
         newest_row = {column: f"max({column})" for column in ("row_id", BATCH_DATE)}
-        plan = merge.plan_merge(self._newest(), self._stored, self._feed)
+        plan = merge.plan_merge(self._newest(), self._stored, self._feed, how="full")
         return aggregate(plan, [self._feed.match_key], state=state, **newest_row)
 
     def batch_counts(self, recency: str) -> DataFrame:
@@ -49,9 +49,9 @@ class Comparison:
 
         ``stale_updates`` counts the updates that would decrease the attribute ``recency``.
         """
-        source = latest_good_rows(self._typed, self._feed, per_batch=True)
+        source = self._source(self._conformed, per_batch=True)
         keys = aggregate(
-            merge.plan_merge(source, self._stored, self._feed, how="left"),
+            merge.plan_merge(source, self._stored, self._feed),
             [self._feed.match_key, BATCH_DATE],
             inserts="any(merge_action <=> 'INSERT')",
             updates="any(merge_action <=> 'UPDATE')",
@@ -76,12 +76,12 @@ class Comparison:
         Its ``problem`` is MISSING or DIFFERENT; a key with several stored rows may differ in each.
         """
         feed, stored_key = self._feed, f"stored_{self._feed.key.target}"
-        source = latest_good_rows(loaded_rows(self._typed, control, feed), feed)
+        source = self._source(loaded_rows(self._conformed, control, feed))
         differences = {
             column: value_differs(column, f"stored_{column}", data_type)
             for column, data_type in feed.attribute_types.items()
         }
-        plan = merge.plan_merge(source, self._stored, feed, how="left")
+        plan = merge.plan_merge(source, self._stored, feed)
         return plan.where("merge_action IS NOT NULL").selectExpr(
             f"coalesce({stored_key}, {feed.key.target}) AS {feed.key.target}",
             "row_id",
@@ -91,4 +91,8 @@ class Comparison:
         )
 
     def _newest(self) -> DataFrame:
-        return latest_good_rows(self._typed, self._feed)
+        return self._source(self._conformed)
+
+    def _source(self, conformed: DataFrame, per_batch: bool = False) -> DataFrame:
+        latest = latest_good_rows(conformed, self._feed, per_batch)
+        return with_lookup_ids(latest, self._tables, self._feed)

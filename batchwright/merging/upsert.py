@@ -1,15 +1,77 @@
-"""Merging the newest state of every extracted key in one go, outside the batch loads."""
+"""Merging typed rows into the stored fact, with a shuffle that follows the batch and not the fact.
+
+The feed's own rows are kept in buckets by match key, and those of other systems in a folder of
+their own. The first merge that changes anything sorts an adopted fact into that form. From then on
+only the source is shuffled, and the other systems' files are not touched.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from batchwright.functions.comparison import or_default
-from batchwright.lookups.members import typed_rows
-from batchwright.operators.conform import good_rows
-from batchwright.operators.grouping import latest_rows
-from batchwright.operators.merge import STANDARD, MergePolicy, apply_plan, plan_merge
+from batchwright.lookups.members import with_lookup_ids
+from batchwright.operators.conform import conform, good_rows
+from batchwright.operators.grouping import aggregate, latest_rows
+from batchwright.operators.merge import (
+    STANDARD,
+    MergePolicy,
+    apply_plan,
+    plan_merge,
+    plan_replay,
+    with_match_key,
+)
+from batchwright.operators.partitions import estimated_bytes
 from batchwright.operators.source_systems import home_source
 from batchwright.plans.feed import ARRIVAL_ORDER, Feed
 from batchwright.plans.run import Run
 from batchwright.plans.tables import SOURCE_REGISTRY
-from batchwright.sources.warehouse import Warehouse
+from batchwright.sources.buckets import Buckets
+from batchwright.sources.scratch import Scratch
+from batchwright.sources.warehouse import Transaction, Warehouse
+
+
+class FactMerge:
+    """One merge into a feed's fact: ``plan`` it, store its ``changes``, and ``write`` any."""
+
+    def __init__(self, warehouse: Warehouse, feed: Feed, run: Run, policy: MergePolicy = STANDARD):
+        self._feed, self._run, self._policy = feed, run, policy
+        self.home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
+        self._fact = warehouse.read(feed.fact)
+        label = "system_{}_{}".format(*self.home.ids.values())
+        self._buckets = Buckets(warehouse, feed.fact, feed.match_key, label)
+        own = self._buckets.read() if self._buckets.folder else self.home.own_rows(self._fact)
+        self._stored = with_match_key(own, feed)
+
+    def plan(self, source: DataFrame, replay: bool = False) -> DataFrame:
+        """Pair a source of one row per key, or with ``replay`` of one per key and batch."""
+        if self._buckets.folder:
+            source = source.repartition(self._buckets.count, self._feed.match_key)
+        if replay:
+            return plan_replay(source, self._stored, self._feed)
+        return plan_merge(source, self._stored, self._feed, self._policy)
+
+    def changes(self, plan: DataFrame) -> DataFrame:
+        """The fact rows that a plan inserts or overwrites, with match key and ``merge_action``."""
+        return apply_plan(plan, self._feed, self.home, self._run, self._policy)
+
+    def write(self, transaction: Transaction, changes: DataFrame) -> None:
+        """Put stored ``changes`` in the place of the rows that they replace."""
+        count = self._buckets.count_for(estimated_bytes(self._stored) + estimated_bytes(changes))
+        if not self._buckets.folder:
+            transaction.replace(self._feed.fact, self.home.other_rows(self._fact))
+        self._buckets.replace(transaction, self.merged(changes, count), count)
+
+    def merged(self, changes: DataFrame, buckets: int) -> DataFrame:
+        """The feed's own rows after ``changes``, in one partition per bucket."""
+        key, spelling, stored = self._feed.match_key, self._feed.key.target, self._stored
+        if buckets != self._buckets.count:
+            stored = stored.repartition(buckets, key)
+        changes = changes.selectExpr(*stored.columns).repartition(buckets, key)
+        # A second equality would become part of the join's key, which the buckets would not fit.
+        replaced = aggregate(changes, [key], spellings=f"collect_list({spelling})")
+        is_replaced = F.expr(f"{key} = _key AND array_contains(_spellings, {spelling})")
+        kept = stored.join(replaced.toDF("_key", "_spellings").hint("merge"), is_replaced, "anti")
+        return kept.union(changes)
 
 
 def upsert_extract(
@@ -19,14 +81,15 @@ def upsert_extract(
 
     Lookups and control table stay as they are, so an unseen name gets no id.
     """
-    home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
-    order = list(ARRIVAL_ORDER)
+    merge, order = FactMerge(warehouse, feed, run, policy), list(ARRIVAL_ORDER)
     if policy.recency:
         order.insert(0, or_default(policy.recency, feed.attribute_types[policy.recency]))
-    typed = typed_rows(warehouse.read(feed.extract), warehouse, feed)
-    source = latest_rows(good_rows(typed, feed), [feed.match_key], order)
-
-    fact = warehouse.read(feed.fact)
-    plan = plan_merge(source, home.own_rows(fact), feed, policy)
-    merged = apply_plan(plan, feed, home, run, policy)
-    warehouse.replace(feed.fact, home.other_rows(fact).unionByName(merged))
+    good = good_rows(conform(warehouse.read(feed.extract), feed), feed)
+    with Scratch(warehouse.spark, "changes") as scratch:
+        latest = latest_rows(good, [feed.match_key], order)
+        source = with_lookup_ids(latest, warehouse, feed, scratch)
+        changes = scratch.store(merge.changes(merge.plan(source)))
+        if not changes.isEmpty():
+            transaction = warehouse.transaction()
+            merge.write(transaction, changes)
+            transaction.commit()

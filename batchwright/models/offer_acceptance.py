@@ -23,7 +23,9 @@ from batchwright.sources.warehouse import Warehouse
 TYPICAL_PAY = Table(
     "offer_model_typical_pay", {"job_key": "string", "currency": "string", "typical_pay": "double"}
 )
-WEIGHTS = Table("offer_model_weights", {"predictor": "string", "weight": "double"})
+WEIGHTS = Table(
+    "offer_model_weights", {"predictor": "string", "weight": "double"}, owner=TYPICAL_PAY.name
+)
 
 _PAY_GROUP = ["job_key", "currency"]
 _PAY_RATIO = "try_divide(CAST(job_offr_base_amt_local AS double), typical_pay)"

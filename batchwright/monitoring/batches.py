@@ -1,6 +1,6 @@
 """Reports on batches: what staging holds, and how the control table has recorded it."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +45,26 @@ def feed_freshness(control: DataFrame, today: date) -> DataFrame:
     )
 
 
+def target_totals(control: DataFrame, log: DataFrame, loaded_at: datetime) -> DataFrame:
+    """For each target, its control rows, those loaded at one time, and what its loads logged."""
+    recorded = aggregate(
+        control,
+        ["target_tbl_name"],
+        control_rows="count(*)",
+        control_total="sum(src_tbl_rec_cnt)",
+        stamped_rows=f"count_if(target_tbl_load_datetm = {literal(loaded_at)})",
+    )
+    logged = aggregate(
+        log.where("event_step = 'LOAD' AND event_name = 'END'"),
+        ["task_name"],
+        loads_ended="count(*)",
+        inserted="sum(records_inserted)",
+        updated="sum(records_updated)",
+    )
+    is_own_task = F.expr("task_name = concat('LOAD_', target_tbl_name)")
+    return recorded.join(logged, is_own_task, "left").drop("task_name").fillna(0)
+
+
 def unmatched_loads(control: DataFrame, log: DataFrame) -> DataFrame:
     """Each task and date that succeeded only in the log (LOG_ONLY) or only in control."""
     logged = log.where(

@@ -5,6 +5,8 @@ Local Contractions", 2018): every node merges into the highest-ranked node withi
 no link is left. The ranks are hashes, so even a long chain needs only logarithmically many steps.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from batchwright.operators.grouping import aggregate
@@ -37,33 +39,41 @@ def label_groups(items: DataFrame, key: str, links: DataFrame, preference: str)
 
 def connected_components(links: DataFrame) -> Sized:
     """Each linked ``node`` and its ``component``, which is named after one of its nodes."""
-    merges = _contract(links.toDF("a", "b"))
-    labels = merges.pop() if merges else Sized(links.limit(0), 0)
-    for leaders in reversed(merges):
-        traced = join_dimension(leaders.rows, labels.renamed("leader", "top"), ["leader"])
-        labels = store_sized(traced.selectExpr("node", "coalesce(top, leader) AS top"))
-    return labels.renamed("node", "component")
+    with Scratch(links.sparkSession, "leaders") as scratch:
+        merges = _contract(links.toDF("a", "b"), scratch)
+        labels = merges.pop() if merges else Sized(links.limit(0), 0)
+        for leaders in reversed(merges):
+            traced = join_dimension(leaders.rows, labels.renamed("leader", "top"), ["leader"])
+            labels = store_sized(traced.selectExpr("node", "coalesce(top, leader) AS top"), scratch)
+        return store_sized(labels.rows.toDF("node", "component"))
+
 
+def _contract(links: DataFrame, scratch: Scratch) -> list[Sized]:
+    """The ``leader`` into which each ``node`` merges, for every step until no link is left.
 
-def _contract(links: DataFrame) -> list[Sized]:
-    """The ``leader`` into which each ``node`` merges, for every step until no link is left."""
+    The edges of a step are removed as soon as those of the next have been written.
+    """
     pairs = links.selectExpr("stack(2, a, b, b, a) AS (a, b)")
     merges: list[Sized] = []
-    with Scratch(links.sparkSession, "edges") as scratch:
-        while (edges := store_sized(pairs.where("a != b").distinct(), scratch)).size:
-            leaders = _choose_leaders(edges, seed=len(merges))
+    with ExitStack() as earlier:
+        while True:
+            step = Scratch(links.sparkSession, "edges")
+            edges = store_sized(pairs.where("a != b").distinct(), step)
+            earlier.close()
+            earlier.enter_context(step)
+            if not edges.size:
+                return merges
+            leaders = store_sized(_choose_leaders(edges, seed=len(merges)), scratch)
             merges.append(leaders)
             moved = join_dimension(edges.rows, leaders.renamed("a", "new_a"), ["a"])
             moved = join_dimension(moved, leaders.renamed("b", "new_b"), ["b"])
             pairs = moved.selectExpr("new_a AS a", "new_b AS b")
-    return merges
 
 
-def _choose_leaders(edges: Sized, seed: int) -> Sized:
+def _choose_leaders(edges: Sized, seed: int) -> DataFrame:
     def ranked(node: str) -> str:
         return f"struct(xxhash64({seed}, {node}) AS rank, {node} AS node)"
 
     within_one = aggregate(edges.rows, ["a"], best=f"max(greatest({ranked('a')}, {ranked('b')}))")
     neighbours = join_dimension(edges.rows, Sized(within_one.toDF("b", "best"), edges.size), ["b"])
-    within_two = aggregate(neighbours, ["a"], leader="max(best).node")
-    return store_sized(within_two.toDF("node", "leader"))
+    return aggregate(neighbours, ["a"], leader="max(best).node").toDF("node", "leader")

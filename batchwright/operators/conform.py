@@ -46,14 +46,24 @@ def read_fields(
     return _beside_raw_text(extract, fields, keep).selectExpr(*columns)
 
 
-def conform(extract: DataFrame, feed: Feed) -> DataFrame:
-    """One conformed row per extract row."""
-    return _beside_raw_text(spread_if_small(extract), feed.fields, ARRIVAL_ORDER).selectExpr(
+def conform(extract: DataFrame, feed: Feed, keep_rejected: bool = False) -> DataFrame:
+    """One conformed row per extract row.
+
+    ``keep_rejected`` adds the struct ``rejected``: the raw row if it is not good, and else null.
+    """
+    bad_columns = names_where({f.source: _is_bad(f) for f in feed.strict_fields})
+    whole = [f"struct({', '.join(feed.extract.columns)}) AS _whole"] if keep_rejected else []
+    rows = _beside_raw_text(spread_if_small(extract), feed.fields, [*ARRIVAL_ORDER, *whole])
+    columns = [
         *ARRIVAL_ORDER,
         f"{fold(feed.key.target)} AS {feed.match_key}",
         *(field.conformed for field in feed.fields),
-        f"{names_where({f.source: _is_bad(f) for f in feed.strict_fields})} AS bad_columns",
-    )
+        f"{bad_columns} AS bad_columns",
+    ]
+    if keep_rejected:
+        faults = [f"{feed.key.target} IS NULL", *map(_is_bad, feed.strict_fields)]
+        columns.append(f"IF({' OR '.join(faults)}, _whole, NULL) AS rejected")
+    return rows.selectExpr(*columns)
 
 
 def good_rows(conformed: DataFrame, feed: Feed) -> DataFrame:
@@ -68,11 +78,16 @@ def latest_good_rows(conformed: DataFrame, feed: Feed, per_batch: bool = False)
     return latest_rows(good_rows(conformed, feed), by, ARRIVAL_ORDER)
 
 
+def fault_reason(is_key_blank: str) -> str:
+    """Why a row with ``bad_columns`` is not good: BLANK_KEY, BAD_VALUE, or null if it is."""
+    return f"""CASE WHEN {is_key_blank} THEN 'BLANK_KEY'
+                    WHEN bad_columns IS NOT NULL THEN 'BAD_VALUE' END"""
+
+
 def with_faults(extract: DataFrame, feed: Feed) -> DataFrame:
-    """Raw rows plus ``bad_columns`` and a ``reason``: BLANK_KEY, BAD_VALUE, or null if good."""
+    """Raw rows plus ``bad_columns`` and their ``fault_reason`` as ``reason``."""
     bad_columns = names_where({f.source: _is_rejected(f) for f in feed.strict_fields})
-    reason = f"""CASE WHEN NOT {is_filled(feed.key.source)} THEN 'BLANK_KEY'
-                      WHEN bad_columns IS NOT NULL THEN 'BAD_VALUE' END"""
+    reason = fault_reason(f"NOT {is_filled(feed.key.source)}")
     checked = extract.selectExpr("*", f"{bad_columns} AS bad_columns")
     return checked.selectExpr("*", f"{reason} AS reason")
 

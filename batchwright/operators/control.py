@@ -45,12 +45,17 @@ def batch_calendar(extract: DataFrame) -> DataFrame:
     return inline_rows(extract.sparkSession, rows, ddl)
 
 
-def batch_states(extract: DataFrame, control: DataFrame, feed: Feed) -> DataFrame:
-    """One row per target and batch. ``reason`` says why it is pending, and is null if it is not."""
+def batch_totals(extract: DataFrame) -> DataFrame:
+    """The ``batch_rows`` and ``last_loaded_at`` of each batch."""
+    return aggregate(extract, [BATCH_DATE], batch_rows="count(*)", last_loaded_at="max(loaded_at)")
+
+
+def batch_states(totals: DataFrame, control: DataFrame, feed: Feed) -> DataFrame:
+    """One row per target and row of ``batch_totals``, with the ``reason`` if it is pending."""
     reason = """CASE WHEN src_tbl_name IS NULL THEN 'NEW'
                      WHEN reprocess_flag = 1 THEN 'FLAGGED'
                      WHEN coalesce(src_tbl_load_datetm < last_loaded_at, true) THEN 'LATE' END"""
-    return _beside_control(_target_batches(extract, feed), control, feed, "left").selectExpr(
+    return _beside_control(_per_target(totals, feed), control, feed, "left").selectExpr(
         *_LOAD_KEY, f"{reason} AS reason", "batch_rows", "last_loaded_at"
     )
 
@@ -58,12 +63,12 @@ def batch_states(extract: DataFrame, control: DataFrame, feed: Feed) -> DataFram
 def pending_loads(extract: DataFrame, control: DataFrame, feed: Feed) -> DataFrame:
     """The pending ``batch_states``, numbered from each target's oldest."""
     position = "row_number() OVER (PARTITION BY target_tbl_name ORDER BY src_file_date)"
-    pending = batch_states(extract, control, feed).where("reason IS NOT NULL")
+    pending = batch_states(batch_totals(extract), control, feed).where("reason IS NOT NULL")
     return pending.selectExpr("*", f"{position} AS queue_position")
 
 
 def record_loads(control: DataFrame, loads: DataFrame, feed: Feed, run: Run) -> DataFrame:
-    """The control table after ``loads``, which are rows of ``batch_states``.
+    """The feed's control rows after ``loads``, which are rows of ``batch_states``.
 
     A first load inserts its row. A reload adds its rows to the count, clears the reprocess flag
     and gets the update stamp.
@@ -81,8 +86,7 @@ def record_loads(control: DataFrame, loads: DataFrame, feed: Feed, run: Run) ->
         _beside_control(loads, control, feed, "full"),
         {column: f"IF(batch_rows IS NULL, {column}, {new})" for column, new in after_load.items()},
     )
-    other_feeds = control.where(f"NOT ({_belongs_to(feed)})")
-    return other_feeds.union(recorded.selectExpr(*control.columns))
+    return recorded.selectExpr(*control.columns)
 
 
 def feed_control(control: DataFrame, feed: Feed) -> DataFrame:
@@ -102,7 +106,7 @@ def loaded_rows(rows: DataFrame, control: DataFrame, feed: Feed) -> DataFrame:
 
 
 def flag_for_reload(control: DataFrame, feed: Feed, day: date) -> DataFrame:
-    """The control table with the reprocess flag set on the fact's row for ``day``."""
+    """The control rows with the reprocess flag set on the fact's row for ``day``."""
     flag = f"IF({_is_fact_row(feed)} AND src_file_date = {literal(day)}, 1S, reprocess_flag)"
     return replace_columns(control, {"reprocess_flag": flag})
 
@@ -116,7 +120,8 @@ def reconcile_counts(extract: DataFrame, control: DataFrame, feed: Feed) -> Data
                       WHEN src_tbl_rec_cnt < batch_rows THEN 'SHORT'
                       WHEN src_tbl_rec_cnt % batch_rows = 0 THEN 'RELOADED'
                       ELSE 'OVER' END"""
-    return _beside_control(_target_batches(extract, feed), control, feed, "full").selectExpr(
+    batches = _per_target(batch_totals(extract), feed)
+    return _beside_control(batches, control, feed, "full").selectExpr(
         *_LOAD_KEY,
         "coalesce(batch_rows, 0) AS batch_rows",
         "src_tbl_rec_cnt AS control_count",
@@ -124,10 +129,7 @@ def reconcile_counts(extract: DataFrame, control: DataFrame, feed: Feed) -> Data
     )
 
 
-def _target_batches(extract: DataFrame, feed: Feed) -> DataFrame:
-    totals = aggregate(
-        extract, [BATCH_DATE], batch_rows="count(*)", last_loaded_at="max(loaded_at)"
-    )
+def _per_target(totals: DataFrame, feed: Feed) -> DataFrame:
     return totals.selectExpr(
         f"explode(array({', '.join(map(literal, feed.targets))})) AS target_tbl_name",
         f"{BATCH_DATE} AS src_file_date",

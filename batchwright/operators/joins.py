@@ -6,7 +6,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, MapType, StringType, StructType
 
 from batchwright.session import broadcast_limit, shuffle_partitions
 from batchwright.sources.inline import inline_rows
@@ -33,7 +33,7 @@ def total_bytes(rows: DataFrame) -> str:
     lengths = [
         f"coalesce(octet_length(CAST({field.name} AS string)), 0)"
         for field in rows.schema
-        if isinstance(field.dataType, (StringType, StructType, ArrayType, MapType))
+        if isinstance(field.dataType, (StringType, BinaryType, StructType, ArrayType, MapType))
     ]
     fixed = f"{_BYTES_PER_VALUE * (len(rows.columns) + 1)}L"
     return f"coalesce(sum({' + '.join([fixed, *lengths])}), 0)"
@@ -48,8 +48,7 @@ def store_sized(rows: DataFrame, scratch: Scratch | None = None) -> Sized:
     """Store ``rows``, by default until the application ends, and measure them in the same pass."""
     measured = Observation()
     observed = rows.observe(measured, F.expr(f"{total_bytes(rows)} AS size"))
-    stored = scratch.store(observed) if scratch else materialize(observed)
-    return Sized(stored, measured.get["size"])
+    return Sized(materialize(observed, scratch), measured.get["size"])
 
 
 def join_dimension(

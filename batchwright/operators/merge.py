@@ -8,18 +8,15 @@ INSERT, UPDATE, or null for none. Nothing is ever deleted.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from batchwright.functions.comparison import or_default, row_differs, value_differs
 from batchwright.functions.sql_text import compiled_apart, literal
 from batchwright.functions.text import fold
-from batchwright.operators.joins import measure
-from batchwright.operators.partitions import estimated_bytes
+from batchwright.operators.filters import keep_where
 from batchwright.operators.source_systems import HomeSource
 from batchwright.operators.versions import changed_versions, over_batches
 from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.plans.run import Run
-from batchwright.session import broadcast_limit
 
 
 @dataclass(frozen=True)
@@ -38,33 +35,18 @@ class MergePolicy:
 
 STANDARD = MergePolicy()
 
-# Below this share of the fact's size, picking out a source's rows beats shuffling the fact.
-_TRICKLE_SHARE = 0.05
 
-
-def split_fact(
-    fact: DataFrame, source: DataFrame, feed: Feed, home: HomeSource
-) -> tuple[DataFrame, DataFrame]:
-    """The fact rows that a merge has to pair, and those that can pass by without a shuffle.
-
-    Other systems' rows always pass. If the source, which should be a stored table, is a mere
-    trickle and its keys are within the broadcast limit, so do all rows that it does not list.
-    """
-    if estimated_bytes(source) < _TRICKLE_SHARE * estimated_bytes(fact):
-        keys = measure(source.selectExpr(feed.match_key))
-        if keys.size <= broadcast_limit(fact.sparkSession):
-            listed = F.broadcast(keys.rows)
-            on = F.expr(f"{home.is_own} AND {fold(feed.key.target)} = {feed.match_key}")
-            return fact.join(listed, on, "left_semi"), fact.join(listed, on, "left_anti")
-    return home.own_rows(fact), home.other_rows(fact)
+def with_match_key(stored: DataFrame, feed: Feed) -> DataFrame:
+    """Fact rows with their match key. Rows that are bucketed by it bring it along."""
+    if feed.match_key in stored.columns:
+        return stored
+    return stored.selectExpr("*", f"{fold(feed.key.target)} AS {feed.match_key}")
 
 
 def pair_rows(source: DataFrame, stored: DataFrame, feed: Feed, how: str) -> DataFrame:
     """Join source and stored rows on the match key; the stored columns begin with ``stored_``."""
-    keyed = stored.selectExpr(
-        f"{fold(feed.key.target)} AS {feed.match_key}",
-        *(f"{column} AS stored_{column}" for column in stored.columns),
-    )
+    renamed = (f"{c} AS stored_{c}" for c in stored.columns if c != feed.match_key)
+    keyed = with_match_key(stored, feed).selectExpr(feed.match_key, *renamed)
     return source.join(keyed, feed.match_key, how)
 
 
@@ -73,9 +55,9 @@ def plan_merge(
     stored: DataFrame,
     feed: Feed,
     policy: MergePolicy = STANDARD,
-    how: str = "full",
+    how: str = "left",
 ) -> DataFrame:
-    """Plan a source with one row per key. ``how="left"`` leaves out unpaired stored rows."""
+    """Plan a source with one row per key. ``how="full"`` adds the unpaired stored rows."""
     return pair_rows(source, stored, feed, how).selectExpr(
         "*",
         f"{_action(feed, policy)} AS merge_action",
@@ -89,7 +71,7 @@ def plan_replay(source: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
 
     After a standard merge the stored row no longer differs from the source row. So only a key's
     first row has to be compared with the fact; a later one updates it exactly if it differs from
-    the row before. Any number of batches thus needs a single pass over the fact.
+    the row before. Any number of batches thus needs a single join with the fact.
     """
     key, over_key = feed.key.target, over_batches(feed.match_key)
     versions = changed_versions(source, feed.match_key, feed.attribute_types).selectExpr(
@@ -97,7 +79,7 @@ def plan_replay(source: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
         f"first({key}) {over_key} AS {key}",
         f"first({BATCH_DATE}) {over_key} AS first_batch",
     )
-    return pair_rows(versions, stored, feed, "full").selectExpr(
+    return pair_rows(versions, stored, feed, "left").selectExpr(
         "*",
         f"IF(version > 1, 'UPDATE', {_action(feed, STANDARD)}) AS merge_action",
         "valid_to IS NULL AS is_final",
@@ -107,20 +89,22 @@ def plan_replay(source: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
 def apply_plan(
     plan: DataFrame, feed: Feed, home: HomeSource, run: Run, policy: MergePolicy = STANDARD
 ) -> DataFrame:
-    """The stored rows after a plan. An update writes every attribute but keeps the stored key."""
+    """The rows that a plan writes. An update sets every attribute but keeps the stored key."""
     key = feed.key.target
     on_write = {
-        **{column: column for column in feed.attribute_types},
         **(run.update_stamp if policy.keep_created else run.stamp),
         "last_change_batch": BATCH_DATE,
     }
-    on_insert = {key: compiled_apart(key), "first_batch": "first_batch"}
+    on_insert = {key: key, "first_batch": "first_batch"}
     if policy.keep_created:
         on_insert |= run.create_stamp
-    return plan.where("is_final").selectExpr(
+    return keep_where(plan, "is_final AND merge_action IS NOT NULL").selectExpr(
+        feed.match_key,
+        "merge_action",
         *home.columns,
+        *feed.attribute_types,
         *(f"IF(stored_{key} IS NULL, {new}, stored_{c}) AS {c}" for c, new in on_insert.items()),
-        *(f"IF(merge_action IS NULL, stored_{c}, {new}) AS {c}" for c, new in on_write.items()),
+        *(f"{new} AS {column}" for column, new in on_write.items()),
     )
 
 

@@ -15,11 +15,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from batchwright.operators.components import label_groups
 from batchwright.operators.filters import keep_where
 from batchwright.operators.grouping import aggregate
-from batchwright.operators.joins import Sized, join_dimension, store_sized
+from batchwright.operators.joins import join_dimension, store_sized
 from batchwright.operators.partitions import spread_if_small
-from batchwright.sources.scratch import materialize
+from batchwright.sources.scratch import Scratch, materialize
 
 _PIECES_PER_SPLIT = 6
 
@@ -27,15 +28,38 @@ _PIECES_PER_SPLIT = 6
 _SHORT_TEXT = 100
 
 
-def near_names(
+def nearest_names(
     probes: DataFrame, names: DataFrame, max_edits: int, block_rows: int = 200
 ) -> DataFrame:
-    """Pair ``probes`` (scope, text) with ``names`` (scope, text, rank) within 1 or 2 edits.
+    """For ``probes`` (scope, text), the nearest of ``names`` (scope, text, rank) in 1 or 2 edits.
 
-    The columns are scope, probe, name, rank and distance; pairs may repeat, and equal texts make
-    none. Each probe that is no name itself is paired with its nearest name, of several the one of
-    least rank. Any other close name is left out only where a third, close to both, stands for it.
-    ``block_rows``, the size above which a block is split, affects the speed alone.
+    The columns are scope, probe, distance, rank and name; of equally near names the least rank
+    wins. A probe gets no row if no name is that near or if it is a name itself. ``block_rows``, the
+    size above which a block is split, affects the speed alone.
+    """
+    unseen = probes.join(names, ["scope", "text"], "left_anti")
+    with Scratch(probes.sparkSession, "blocks") as scratch:
+        pairs = _near_pairs(scratch.store(unseen), names, max_edits, block_rows, scratch)
+        best = aggregate(pairs, ["scope", "probe"], best="min(struct(distance, rank, name))")
+        return materialize(best.selectExpr("scope", "probe", "best.*"))
+
+
+def group_near_names(
+    items: DataFrame, name: str, preference: str, block_rows: int = 200
+) -> DataFrame:
+    """``label_groups`` for items whose unique ``name``s are linked by chains of single edits."""
+    texts = items.selectExpr("0 AS scope", f"{name} AS text", "0 AS rank")
+    with Scratch(items.sparkSession, "blocks") as scratch:
+        links = _near_pairs(texts, texts, 1, block_rows, scratch).selectExpr("probe", "name")
+        return label_groups(items, name, links, preference)
+
+
+def _near_pairs(
+    probes: DataFrame, names: DataFrame, max_edits: int, block_rows: int, scratch: Scratch
+) -> DataFrame:
+    """Close pairs of unequal texts, but for those where a better name, close to both, stands in.
+
+    Which these are depends on the blocks. The nearest name and the connected groups do not.
     """
     if max_edits not in (1, 2):
         raise ValueError("max_edits must be 1 or 2")
@@ -44,13 +68,12 @@ def near_names(
     candidates = []
     while True:
         entries = _narrow(spread_if_small(crowd), windows)
-        blocks = _shared_blocks(entries, block_rows)
-        entries = join_dimension(entries, blocks, ["block"], "inner")
+        blocks = store_sized(_shared_blocks(entries, block_rows), scratch)
+        entries = scratch.store(join_dimension(entries, blocks, ["block"], "inner"))
         candidates.append(_pairs(entries.where("NOT is_crowded OR width = 1")))
         if blocks.rows.where("is_crowded AND can_narrow").isEmpty():
             break
-        crowded = entries.where("is_crowded AND width > 1")
-        crowd = materialize(crowded.selectExpr(*crowd.columns))
+        crowd = entries.where("is_crowded AND width > 1").selectExpr(*crowd.columns)
     measured = _with_distance(reduce(DataFrame.union, candidates), max_edits)
     return keep_where(measured, f"distance BETWEEN 1 AND {max_edits}")
 
@@ -96,7 +119,7 @@ def _narrow(crowd: DataFrame, windows: range) -> DataFrame:
     return rows.where(" AND ".join(conditions)).selectExpr("*", f"{block} AS block")
 
 
-def _shared_blocks(entries: DataFrame, block_rows: int) -> Sized:
+def _shared_blocks(entries: DataFrame, block_rows: int) -> DataFrame:
     """The blocks that hold both sides and more than one text. Only hashes are shuffled for this."""
     blocks = aggregate(
         entries,
@@ -106,8 +129,7 @@ def _shared_blocks(entries: DataFrame, block_rows: int) -> Sized:
         is_shared="any(is_probe) AND NOT every(is_probe)",
         is_mixed="min(xxhash64(text)) != max(xxhash64(text))",
     )
-    shared = blocks.where("is_shared AND is_mixed").drop("is_shared", "is_mixed")
-    return store_sized(shared)
+    return blocks.where("is_shared AND is_mixed").drop("is_shared", "is_mixed")
 
 
 def _pairs(entries: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from batchwright.operators.grouping import aggregate
 from batchwright.session import window_limit
-from batchwright.sources.scratch import materialize
+from batchwright.sources.scratch import Scratch, materialize
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -56,6 +56,7 @@ def scan_groups(
     *,
     descending: bool = False,
     largest_group: int | None = None,
+    scratch: Scratch | None = None,
     **columns: Running,
 ) -> DataFrame:
     """Add running ``columns``, computed along ``order`` within each group.
@@ -63,7 +64,7 @@ def scan_groups(
     ``order`` must be unique within a group; null is an ordinary group value. If the largest group
     (counted here unless given) is within the window limit, this is a plain window. Otherwise the
     rows are cut into ranges of even size, each range is scanned on its own, and only a summary
-    passes from one range to the next.
+    passes from one range to the next. The ranges are stored, in ``scratch`` if that is given.
     """
     if largest_group is None:
         sizes = aggregate(rows, group, size="count(*)")
@@ -72,7 +73,7 @@ def scan_groups(
     if largest_group <= window_limit(rows.sparkSession):
         return rows.selectExpr("*", *_window_columns(columns, ", ".join(group), sort_order))
 
-    sliced = _slice(rows, group, order)
+    sliced = materialize(_slice(rows, group, order), scratch)
     scanned = sliced.selectExpr("*", *_window_columns(columns, "_group, _slice", sort_order))
     carried = F.broadcast(_carried_over(sliced, columns, order, descending))
     combined = [
@@ -105,10 +106,10 @@ def _over(running: Running, value: str, partition: str, sort_order: str) -> str:
 
 
 def _slice(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number the ranges. They come from sampling, so the result is stored to keep them fixed."""
+    """Number the ranges. They come from sampling, so only storing the result fixes them."""
     ranged = rows.repartitionByRange(*group, *order)
     marks = [f"struct({', '.join(group)}) AS _group", "spark_partition_id() AS _slice"]
-    return materialize(ranged.selectExpr("*", *marks))
+    return ranged.selectExpr("*", *marks)
 
 
 def _carried_over(

@@ -1,5 +1,7 @@
 """The job application feed of the recruiting warehouse."""
 
+from dataclasses import replace
+
 from batchwright.plans.feed import Category, Feed, Field
 from batchwright.plans.rules import DATE, DECIMAL, EMPLOYEE, FLAG, MONEY, code, integer, text
 
@@ -56,3 +58,10 @@ APPLICATIONS = Feed(
         Field("allowance_amount_3", "alw_3_amt_local", MONEY),
     ),
 )
+
+# A second feed on the same extract, which keeps a lookup of all requisitions.
+REQUISITIONS = replace(
+    APPLICATIONS,
+    fact_name="job_app_reqn",
+    attributes=(Category("req_id", "job_reqn_id", lookup="job_reqn"),),
+)

@@ -1,11 +1,11 @@
 """A feed: how one kind of dated text extract maps to a fact table and its lookups."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from batchwright.functions.text import fold
 from batchwright.plans.rules import CATEGORY, Rule
-from batchwright.plans.tables import AUDIT_COLUMNS, LINEAGE_COLUMNS, Table
+from batchwright.plans.tables import AUDIT_COLUMNS, LINEAGE_COLUMNS, Table, control_of
 
 BATCH_DATE = "source_extracted_date"
 
@@ -38,10 +38,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Category(Field):
-    """A field whose text is a name in a lookup table; the fact stores that name's id."""
+    """A field whose text is a name in a lookup table; the fact stores that name's id.
+
+    The feed that declares it makes itself the lookup's ``owner``.
+    """
 
     rule: Rule = CATEGORY
     lookup: str = field(kw_only=True)
+    owner: str | None = field(default=None, kw_only=True)
 
     @property
     def conformed(self) -> str:
@@ -62,7 +66,7 @@ class Category(Field):
     @property
     def table(self) -> Table:
         columns = {self.member_id: "bigint", self.member_name: "string", **AUDIT_COLUMNS}
-        return Table(self.lookup, columns)
+        return Table(self.lookup, columns, owner=self.owner)
 
 
 @dataclass(frozen=True)
@@ -90,6 +94,8 @@ class Feed:
         for columns in (extract_columns, fact_columns, [c.lookup for c in self.categories]):
             if unfit := {c for c in columns if columns.count(c) > 1 or not c.isidentifier()}:
                 raise ValueError(f"names must be plain and unique: {sorted(unfit)}")
+        owned = {category: replace(category, owner=self.fact_name) for category in self.categories}
+        object.__setattr__(self, "attributes", tuple(owned.get(f, f) for f in self.attributes))
 
     @property
     def fields(self) -> tuple[Field, ...]:
@@ -143,6 +149,17 @@ class Feed:
         columns = {"row_id": "bigint", **text, BATCH_DATE: "date", "loaded_at": "timestamp_ntz"}
         return Table(self.extract_name, columns, partitioned_by=BATCH_DATE)
 
+    @cached_property
+    def landings(self) -> Table:
+        """The number of rows and the last arrival in each folder that was landed in staging."""
+        totals = {BATCH_DATE: "date", "batch_rows": "bigint", "last_loaded_at": "timestamp_ntz"}
+        columns = {"folder": "string", **totals}
+        return Table(f"{self.extract_name}_landings", columns, owner=self.extract_name)
+
+    @cached_property
+    def control(self) -> Table:
+        return control_of(self.fact_name)
+
     @cached_property
     def fact(self) -> Table:
         columns = {
@@ -154,9 +171,14 @@ class Feed:
         }
         return Table(self.fact_name, columns)
 
+    @property
+    def release_columns(self) -> dict[str, str]:
+        """What the quarantine notes on a row once a release has looked at it."""
+        return {self.match_key: "string", "corrections": "int", "outcome": "string"}
+
     @cached_property
     def quarantine(self) -> Table:
         """Raw rows that a load did not merge, and why."""
         why = {"reason": "string", "bad_columns": "string", "quarantined_at": "timestamp_ntz"}
-        columns = {**self.extract.columns, **why}
-        return Table(f"{self.fact_name}_quarantine", columns, partitioned_by=BATCH_DATE)
+        columns = {**self.extract.columns, **why, **self.release_columns}
+        return Table(f"{self.fact_name}_quarantine", columns, BATCH_DATE, self.fact_name)

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named table. ``columns`` maps each column, in order, to its Spark SQL type."""
+    """A named table. ``columns`` maps each column, in order, to its Spark SQL type.
+
+    Tables with one ``owner`` can be committed together. Without one, a table is its own owner.
+    """
 
     name: str
     columns: Mapping[str, str]
     partitioned_by: str | None = None
+    owner: str | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, name: str, partitioned_by: str | None = None) -> "Table":
@@ -49,6 +53,13 @@ SOURCE_REGISTRY = Table(
     },
 )
 
+# The registry in normalized form: the valid pairs of ids, and the names of either.
+REGISTRY_PARTS = (
+    Table("src_sys_pair", {"src_sys_id": "bigint", "sub_src_sys_id": "bigint"}),
+    Table("src_sys", {"src_sys_id": "bigint", "src_sys_name": "string"}),
+    Table("sub_src_sys", {"sub_src_sys_id": "bigint", "sub_src_sys_name": "string"}),
+)
+
 CONTROL = Table(
     "etl_control",
     {
@@ -79,3 +90,8 @@ EXECUTION_LOG = Table(
         "records_updated": "bigint",
     },
 )
+
+
+def control_of(owner: str) -> Table:
+    """The control rows that one feed has written, in a folder for each of its targets."""
+    return Table(f"{CONTROL.name}_of_{owner}", CONTROL.columns, "target_tbl_name", owner)

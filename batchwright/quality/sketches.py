@@ -10,9 +10,11 @@ from batchwright.functions.sql_text import is_one_of, literal, stack
 from batchwright.functions.text import fold
 from batchwright.operators.control import select_batches
 from batchwright.operators.grouping import aggregate, value_counts
+from batchwright.operators.joins import Sized, join_dimension, measure
 from batchwright.operators.partitions import for_sketching
 from batchwright.plans.feed import BATCH_DATE, Feed, Field
 from batchwright.plans.tables import Table
+from batchwright.sources.scratch import materialize
 from batchwright.sources.warehouse import Warehouse
 
 # 2^15 HyperLogLog buckets take 32 KB and give a standard error of 0.6%.
@@ -20,6 +22,9 @@ _SKETCH_BITS = 15
 
 _QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+# Below this, an amount with four decimal places survives the way through a double.
+_EXACT_AS_DOUBLE = 10**11
+
 
 def store_sketches(
     warehouse: Warehouse, feed: Feed, columns: Sequence[str], dates: Sequence[date] | None = None
@@ -34,7 +39,7 @@ def store_sketches(
     if dates is None:
         return warehouse.replace(table, _sketch(extract, columns))
     sketches = _sketch(select_batches(extract, dates), columns)
-    warehouse.transaction().replace_dates(table, sketches, dates).commit()
+    warehouse.transaction().drop_dates(table, dates).append(table, sketches).commit()
     return warehouse.read(table)
 
 
@@ -50,25 +55,30 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(extract: DataFrame, amount: Field, currency: Field) -> DataFrame:
-    """Per batch and currency, the number of positive amounts and estimates of three quantiles."""
-    amounts = for_sketching(extract).selectExpr(
+    """Per batch and currency, the number of positive amounts and estimates of three quantiles.
+
+    The sketch works on doubles, which tell amounts apart only up to 15 digits. A longer estimate is
+    settled on the right one of the amounts that share its double.
+    """
+    group = [BATCH_DATE, "currency"]
+    amounts = extract.selectExpr(
         BATCH_DATE, f"{fold(currency.value)} AS currency", f"{amount.value} AS amount"
+    ).where("amount > 0")
+    levels = f"array({', '.join(map(str, _QUANTILES.values()))})"
+    sketch = f"percentile_approx(double(amount), {levels}, 1000)"
+    estimates = materialize(
+        aggregate(for_sketching(amounts), group, amounts="count(*)", found=sketch).selectExpr(
+            *group, "amounts", f"inline(arrays_zip({levels}, found)) AS (level, estimate)"
+        )
     )
-    levels = ", ".join(map(str, _QUANTILES.values()))
-    groups = aggregate(
-        amounts.where("amount > 0"),
-        [BATCH_DATE, "currency"],
-        amounts="count(*)",
-        lowest="min(amount)",
-        highest="max(amount)",
-        estimates=f"percentile_approx(CAST(amount AS double), array({levels}), 1000)",
+    is_exact = f"estimate < {_EXACT_AS_DOUBLE}"
+    exact = estimates.where(is_exact).selectExpr(
+        *group, "amounts", "level", f"CAST(estimate AS {AMOUNT_TYPE}) AS amount"
     )
-    # The way through doubles can carry an estimate just outside the group, or past the type.
-    estimates = [
-        f"greatest(lowest, least(highest, try_cast(estimates[{place}] AS {AMOUNT_TYPE}))) AS {name}"
-        for place, name in enumerate(_QUANTILES)
-    ]
-    return groups.selectExpr(BATCH_DATE, "currency", "amounts", *estimates)
+    if (coarse := measure(estimates.where(f"NOT {is_exact}"))).size:
+        exact = exact.union(_settled(amounts, coarse, group))
+    columns = {name: f"max(amount) FILTER (WHERE level = {q})" for name, q in _QUANTILES.items()}
+    return aggregate(exact, [*group, "amounts"], **columns)
 
 
 def heavy_hitters(extract: DataFrame, columns: Sequence[str], percent: int = 1) -> DataFrame:
@@ -92,6 +102,17 @@ def heavy_hitters(extract: DataFrame, columns: Sequence[str], percent: int = 1)
     )
 
 
+def _settled(amounts: DataFrame, estimates: Sized, group: Sequence[str]) -> DataFrame:
+    """Of the amounts that share an estimate's double, at most 1,251, the nearest to its rank."""
+    key = [*group, "amounts", "level"]
+    up_to = join_dimension(amounts, estimates, group, "inner").where("double(amount) <= estimate")
+    tied = up_to.selectExpr(*key, "IF(double(amount) = estimate, amount, NULL) AS tied")
+    rank = f"sum(n) OVER (PARTITION BY {', '.join(key)} ORDER BY tied) AS rank"
+    ranked = aggregate(tied, tied.columns, n="count(*)").selectExpr("*", rank)
+    nearest = "coalesce(min(tied) FILTER (WHERE rank >= level * amounts), max(tied))"
+    return aggregate(ranked, key, amount=nearest)
+
+
 def _sketch(extract: DataFrame, columns: Sequence[str]) -> DataFrame:
     folded = extract.selectExpr(BATCH_DATE, *(f"nullif({fold(c)}, '') AS {c}" for c in columns))
     sketches = {column: f"hll_sketch_agg({column}, {_SKETCH_BITS})" for column in columns}

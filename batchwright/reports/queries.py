@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from batchwright.lookups.members import Members
 from batchwright.operators.conform import fill_nulls
 from batchwright.plans.applications import APPLICATIONS
+from batchwright.plans.run import TRIAL_RUN, Run
 from batchwright.reports import recruiting
 from batchwright.reports.export import export_applications
+from batchwright.reports.requisitions import SUMMARY, load_with_summary
 from batchwright.sources.warehouse import open_branch, open_tables, read_table
 
 
@@ -47,6 +49,15 @@ def export_application_view(spark: SparkSession, location: str) -> DataFrame:
     return export_applications(open_branch(spark, location))
 
 
+def maintain_requisition_summary(
+    spark: SparkSession, location: str, run: Run = TRIAL_RUN
+) -> DataFrame:
+    """Applications, offers, hires and time to fill per requisition, kept up through every load."""
+    branch = open_branch(spark, location)
+    load_with_summary(branch, run)
+    return branch.read(SUMMARY)
+
+
 def _with_names_from(spark: SparkSession, location: str, lookup: str) -> DataFrame:
     tables = open_tables(spark, location)
     members = Members.read(tables, [APPLICATIONS.category(lookup)])

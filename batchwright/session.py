@@ -1,7 +1,7 @@
 """The Spark session: how to build one, and the settings that this library reads from it."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MOST_THREADS = 16
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -39,10 +41,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class SparkThreads(ThreadPoolExecutor):
+    """Threads whose Spark jobs have the group, pool and tags of the thread that submits them."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(_MOST_THREADS)
+        self._spark = spark
+
+    def submit(self, action: Callable[..., Any], /, *arguments: Any) -> Future:
+        return super().submit(inheritable_thread_target(self._spark)(action), *arguments)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side, so that small ones do not idle the cluster."""
     if len(actions) < 2:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    with SparkThreads(spark) as threads:
+        running = [threads.submit(action) for action in actions]
         return [future.result() for future in running]

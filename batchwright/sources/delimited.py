@@ -1,7 +1,7 @@
 """Landing delimited extract files in the staging table."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,8 @@ from batchwright.functions.sql_text import is_one_of
 from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.plans.tables import Table
 from batchwright.sources.folders import Folder
+from batchwright.sources.landing import stage_rows
+from batchwright.sources.tables import partition_of
 from batchwright.sources.warehouse import Warehouse
 
 # The layout of the files: UTF-8 with a header, commas between fields, and quotes doubled within
@@ -45,7 +47,8 @@ def land_files(
     """Land some dates, by default all in the inbox, and return them in order.
 
     The files of a date lie in the inbox's folders whose names end in its yyyy-MM-dd. They replace
-    what staging held for that date and leave the others alone. If any is at fault, nothing changes.
+    what staging held for that date and leave the others alone. If any is at fault, or a date has no
+    rows at all, nothing changes.
     """
     folder = Folder(warehouse.spark, inbox)
     delivered = {
@@ -54,12 +57,20 @@ def land_files(
         if (ending := re.search(r"\d{4}-\d\d-\d\d$", name))
     }
     dates = sorted(set(delivered.values() if dates is None else dates))
-    if missing := [day.isoformat() for day in dates if day not in delivered.values()]:
-        raise FileNotFoundError(f"{folder.path} has no folder for {', '.join(missing)}")
+
+    def require(found: Iterable[object], what: str) -> None:
+        if missing := sorted(set(map(str, dates)) - set(map(str, found))):
+            raise FileNotFoundError(f"{folder.path} has no {what} for {', '.join(missing)}")
+
+    require(delivered.values(), "folder")
     if dates:
         paths = [path for path, day in delivered.items() if day in dates]
         rows = _checked(read_delimited(warehouse.spark, feed.extract, paths, **layout), dates)
-        warehouse.transaction().replace_dates(feed.extract, rows, dates).commit()
+        transaction = warehouse.transaction().drop_dates(feed.extract, dates)
+        stage_rows(transaction, feed, rows)
+        staged = transaction.folders_of(feed.extract)
+        require((partition_of(feed.extract, path) for path in staged), "rows")
+        transaction.commit()
     return dates
 
 

@@ -16,9 +16,9 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.path: str = self._root.toString()
 
-    def create(self) -> None:
-        """Make this folder, unless it is there already."""
-        self._files.mkdirs(self._root)
+    def create(self, subfolder: str = ".") -> None:
+        """Make this folder or a subfolder, unless it is there already."""
+        self._files.mkdirs(self._child(subfolder))
 
     def is_directory(self) -> bool:
         return self._files.getFileStatus(self._root).isDirectory()
@@ -57,6 +57,33 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
+class NumberedFiles:
+    """JSON files in a subfolder, numbered from 1 without gaps. Each is written once."""
+
+    def __init__(self, root: Folder, subfolder: str):
+        self._root, self._subfolder = root, subfolder
+
+    def count(self, at_least: int = 0) -> int:
+        """A few probes find the last number without listing them all."""
+        number, step = at_least, 1
+        while step:
+            if self._root.has(self._name(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return number
+
+    def read(self, number: int) -> str:
+        return self._root.read_text(self._name(number))
+
+    def add(self, number: int, text: str) -> None:
+        """Raises ``FileExistsError`` if the number is taken."""
+        self._root.create_file(self._name(number), text.encode())
+
+    def _name(self, number: int) -> str:
+        return f"{self._subfolder}/{number:010d}.json"
+
+
 class TemporaryFolder(Folder):
     """A folder that is made here, under a name nothing else has, and so is safe to remove.
 

@@ -39,6 +39,6 @@ class Scratch(TemporaryFolder):
         self.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of ``rows``. The result stays readable until the application ends."""
-    return Scratch(rows.sparkSession, "result").store(rows)
+def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """Cut the lineage of ``rows``. The result lasts as long as ``scratch``, or the application."""
+    return (scratch or Scratch(rows.sparkSession, "result")).store(rows)

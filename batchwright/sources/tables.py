@@ -1,69 +1,82 @@
-"""Reading Parquet tables by their declared layouts."""
+"""Reading tables by their declared layouts."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwright.functions.sql_text import is_one_of
-from batchwright.plans.tables import Table
+from batchwright.plans.tables import CONTROL, EXECUTION_LOG, Table, control_of
 from batchwright.sources.inline import inline_rows
 
+# Every write gets a folder of this name and a unique id. Spark takes it for a partition column, so
+# partition folders from any number of writes can be read, and pruned, in one scan.
+WRITE_FOLDER = "write_id="
 
-@dataclass(frozen=True)
-class Part:
-    """A Parquet file or folder of a table, less the partitions that later parts have replaced.
-
-    ``generation`` counts how often its rows have been compacted.
-    """
-
-    path: str
-    replaced: tuple[date, ...] = ()
-    generation: int = 0
-
-    @classmethod
-    def from_json(cls, fields: dict) -> "Part":
-        return cls(**fields | {"replaced": tuple(map(date.fromisoformat, fields["replaced"]))})
-
-    def without(self, dates: Sequence[date]) -> "Part":
-        return Part(self.path, tuple(sorted({*self.replaced, *dates})), self.generation)
-
-    def live_rows(self, rows: DataFrame, table: Table) -> DataFrame:
-        """Drop the replaced partitions from rows that were read from this part."""
-        if not self.replaced:
-            return rows
-        return rows.where(f"({is_one_of(table.partitioned_by, self.replaced)}) IS NOT TRUE")
+# Among the folders of the tables, this entry lists those of log events in JSON lines.
+EVENT_FOLDERS = "etl_execution_log_events"
 
 
 class Tables:
-    """A set of tables, each made of parts. No schema is ever inferred from the files."""
+    """A set of tables, each a list of Parquet folders. No schema is inferred from the files."""
 
-    def __init__(self, spark: SparkSession, parts: Mapping[str, Sequence[Part]]):
+    def __init__(self, spark: SparkSession, folders: Mapping[str, Sequence[str]]):
         self.spark = spark
-        self.parts = parts
+        self.folders = folders
 
-    def parts_of(self, table: Table) -> Sequence[Part]:
-        if table.name not in self.parts:
-            raise FileNotFoundError(f"no table {table.name} among {sorted(self.parts)}")
-        return self.parts[table.name]
+    def folders_of(self, table: Table) -> Sequence[str]:
+        if table.name not in self.folders:
+            raise FileNotFoundError(f"no table {table.name} among {sorted(self.folders)}")
+        return self.folders[table.name]
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. A filter on its partition column skips the other folders."""
-        parts = self.parts_of(table)
-        if not (table.partitioned_by and parts):
-            return self._scan(table, parts)
-        scans = [part.live_rows(self._scan(table, [part]), table) for part in parts]
-        return reduce(DataFrame.unionByName, scans).selectExpr(*table.columns)
+        """The table's rows. The control table and the log gather what every feed has written."""
+        rows = self.scan(table, self.folders_of(table))
+        if table is CONTROL:
+            return self._with_control_of_feeds(rows)
+        if table is EXECUTION_LOG and (events := self.folders.get(EVENT_FOLDERS)):
+            reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
+            return rows.union(reader.json(list(events), mode="FAILFAST"))
+        return rows
 
     def read_together(self, tables: Sequence[Table]) -> DataFrame:
         """Several unpartitioned tables in one scan; a row is null in the other tables' columns."""
         columns = {column: kind for table in tables for column, kind in table.columns.items()}
-        parts = [part for table in tables for part in self.parts_of(table)]
-        return self._scan(Table("combined", columns), parts)
-
-    def _scan(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        if not parts:
+        folders = [folder for table in tables for folder in self.folders_of(table)]
+        return self.scan(Table("combined", columns), folders)
+
+    def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders. A filter on the partition column skips the other folders."""
+        scans = [
+            self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
+            for options, paths in fewest_scans(table, folders)
+        ]
+        if not scans:
             return inline_rows(self.spark, [], table.ddl).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*(part.path for part in parts))
+        if not table.partitioned_by:
+            return scans[0]
+        return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
+
+    def _with_control_of_feeds(self, adopted: DataFrame) -> DataFrame:
+        """A feed takes over all control rows of a target when it first loads that target."""
+        layout = control_of("")
+        own = [f for name in self.folders if name.startswith(layout.name) for f in self.folders[name]]
+        if not own:
+            return adopted
+        written = self.scan(layout, own)
+        return adopted.join(written, ["target_tbl_name", "src_tbl_name"], "left_anti").union(written)
+
+
+def partition_of(table: Table, folder: str) -> str | None:
+    """The value of the partition column for which a folder is named, if it is."""
+    column, _, value = folder.rpartition("/")[2].partition("=")
+    return value if column == table.partitioned_by else None
+
+
+def fewest_scans(table: Table, folders: Sequence[str]) -> list[tuple[dict[str, str], list[str]]]:
+    """The reader options and paths of the fewest scans: one per warehouse that wrote any folder."""
+    by_base = defaultdict(list)
+    for folder in folders:
+        base = folder.rpartition(f"/{WRITE_FOLDER}")[0] if partition_of(table, folder) else None
+        by_base[base].append(folder)
+    return [({"basePath": base} if base else {}, paths) for base, paths in by_base.items()]

@@ -1,74 +1,48 @@
-"""Publishing several Parquet tables together or not at all.
+"""Publishing a table and its control rows together or not at all.
 
-Files are never changed in place. Each write goes to a new folder below ``data/``, and a commit is
-one small numbered file below ``commits/`` that says which folders make up each table. Readers
-follow the newest commit, so they never see the output of a run that failed or was killed.
+Files are never changed in place. Each write goes to a new folder below ``data/``. A small *pointer*
+file says which folders make up the tables of one owner, such as a feed, and a commit is the next
+such file. Readers follow the newest, so they never see the output of a run that failed or was
+killed. A pointer has one writer at a time, and the writers of different pointers never meet.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwright.plans.tables import Table
+from batchwright.functions.sql_text import is_one_of
+from batchwright.plans.tables import EXECUTION_LOG, Table
 from batchwright.session import run_together
-from batchwright.sources.folders import Folder
+from batchwright.sources.folders import Folder, NumberedFiles
 from batchwright.sources.scratch import Scratch
-from batchwright.sources.tables import Part, Tables
+from batchwright.sources.tables import EVENT_FOLDERS, WRITE_FOLDER, Tables, partition_of
 
-_COMMITS = "commits"
-_DATA = "data"
+LOG_FOLDER = "log"
 
-# How many parts of one generation are rewritten as one part of the next.
-COMPACT_AFTER = 32
+_ADOPTED = "adopted.json"
+_POINTERS = "pointers"
+_DATA = "data"
 
 
 class CommitConflict(Exception):
-    """Another writer changed the same table first. Nothing was published: refresh and rerun."""
-
-
-@dataclass(frozen=True)
-class _Commit:
-    version: int
-    parts: Mapping[str, Sequence[Part]]
-    marks: Mapping[str, str]
-
-    @classmethod
-    def newest(cls, root: Folder) -> "_Commit":
-        # Versions have no gaps, so a few probes find the last one without listing them all.
-        version, step = 0, 1
-        while step:
-            if root.has(cls._file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        state = json.loads(root.read_text(cls._file(version)))
-        parts = {table: list(map(Part.from_json, found)) for table, found in state["parts"].items()}
-        return cls(version, parts, state["marks"])
-
-    def write(self, root: Folder) -> None:
-        """Raises ``FileExistsError`` if this version is taken."""
-        state = json.dumps(asdict(self), indent=1, default=date.isoformat)
-        root.create_file(self._file(self.version), state.encode())
-
-    @staticmethod
-    def _file(version: int) -> str:
-        return f"{_COMMITS}/{version:010d}.json"
+    """Another writer got to the same tables first. Nothing was published."""
 
 
 class Warehouse(Tables):
     """The tables as they were when opened or last refreshed, plus this object's own commits.
 
     A table that was never written is empty. ``marks`` are small notes on the progress of jobs,
-    committed together with their data.
+    committed together with their data. ``version`` counts the commits.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, {})
         self.root = Folder(spark, root)
+        self._adopted = json.loads(self.root.read_text(_ADOPTED))
         self.refresh()
 
     @classmethod
@@ -79,23 +53,38 @@ class Warehouse(Tables):
 
         Adopted files are read where they lie and are never changed.
         """
-        parts = adopt.parts if adopt else {}
-        if only:
-            parts = {table.name: adopt.parts_of(table) for table in only}
-        _Commit(0, parts, {}).write(Folder(spark, root))
+        given, folder = adopt.folders if adopt else {}, Folder(spark, root)
+        adopted = {table.name: adopt.folders_of(table) for table in only} or dict(given)
+        events = given.get(EVENT_FOLDERS, []) if not only or EXECUTION_LOG in only else []
+        adopted[EVENT_FOLDERS] = [*events, f"{folder.path}/{LOG_FOLDER}"]
+        for name in (_POINTERS, _DATA, LOG_FOLDER):
+            folder.create(name)
+        folder.create_file(_ADOPTED, json.dumps(adopted, indent=1).encode())
         return cls(spark, root)
 
-    @property
-    def version(self) -> int:
-        return self._head.version
-
     def refresh(self) -> None:
         """Catch up with the commits of other writers."""
-        self._head = _Commit.newest(self.root)
-        self.parts, self.marks = self._head.parts, self._head.marks
+        self._pointers = {}
+        for owner in self.root.names(_POINTERS):
+            files = self._pointer_files(owner)
+            if number := files.count():
+                self._pointers[owner] = json.loads(files.read(number))
+        self._follow_pointers()
+
+    def folders_of(self, table: Table) -> Sequence[str]:
+        return self.folders.get(table.name, [])
 
-    def parts_of(self, table: Table) -> Sequence[Part]:
-        return self.parts.get(table.name, [])
+    def new_folder(self, name: str) -> str:
+        return f"{self.root.path}/{_DATA}/{name}/{WRITE_FOLDER}w{uuid.uuid4().hex}"
+
+    def write(self, table: Table, rows: DataFrame) -> list[str]:
+        """Write rows without publishing them. Returns their folder, or one for each partition."""
+        folder = self.new_folder(table.name)
+        rows.selectExpr(*table.columns).write.parquet(folder, partitionBy=table.partitioned_by)
+        return self.partitions_in(folder) if table.partitioned_by else [folder]
+
+    def partitions_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self.root.names(folder) if "=" in name]
 
     def transaction(self) -> "Transaction":
         return Transaction(self)
@@ -105,124 +94,133 @@ class Warehouse(Tables):
         self.transaction().replace(table, rows).commit()
         return self.read(table)
 
-    def publish(self, changed: Mapping[str, Sequence[Part]], marks: Mapping[str, str]) -> None:
-        """Make written parts visible. Writers of different tables do not hinder each other."""
-        while True:
-            head = self._head
-            if clashes := [t for t in changed if head.parts.get(t) != self.parts.get(t)]:
-                raise CommitConflict(f"{', '.join(clashes)} changed since this run read it")
-            commit = _Commit(head.version + 1, {**head.parts, **changed}, {**head.marks, **marks})
-            try:
-                commit.write(self.root)
-            except FileExistsError:
-                self._head = _Commit.newest(self.root)
-            else:
-                break
-        self._head = commit
-        self.parts, self.marks = {**self.parts, **changed}, {**self.marks, **marks}
+    def publish(
+        self, owner: str, changed: Mapping[str, Sequence[str]], marks: Mapping[str, Any]
+    ) -> None:
+        """Move one pointer, unless someone else has moved it since this object read it."""
+        for other, pointer in self._pointers.items():
+            if other != owner and (taken := pointer["folders"].keys() & changed.keys()):
+                raise CommitConflict(f"{', '.join(taken)} is written by {other}, not by {owner}")
+        old = self._pointers.get(owner, {"number": 0, "folders": {}, "marks": {}})
+        new = {
+            "number": old["number"] + 1,
+            "folders": {**old["folders"], **changed},
+            "marks": {**old["marks"], **marks},
+        }
+        try:
+            self._pointer_files(owner).add(new["number"], json.dumps(new, indent=1))
+        except FileExistsError:
+            raise CommitConflict(f"{owner} has changed since this run read it") from None
+        self._pointers[owner] = new
+        self._follow_pointers()
 
     def unused_folders(self) -> list[str]:
-        """The data folders outside the newest commit; they may go once nothing is using them."""
-        data = f"{self.root.path}/{_DATA}/"
-        paths = (part.path for parts in _Commit.newest(self.root).parts.values() for part in parts)
-        used = {path.removeprefix(data).split("/")[0] for path in paths}
-        written = self.root.names(_DATA) if self.root.has(_DATA) else []
-        return [data + name for name in written if name not in used]
+        """The data folders that no pointer names now; they may go once nothing is reading them."""
+        newest = Warehouse(self.spark, self.root.path)
+        used = {folder for folders in newest.folders.values() for folder in folders}
+
+        def unused_in(parent: str) -> Iterator[str]:
+            for folder in sorted(set(self.partitions_in(parent)) - used):
+                is_partly_used = any(other.startswith(f"{folder}/") for other in used)
+                yield from unused_in(folder) if is_partly_used else [folder]
+
+        tables = (f"{self.root.path}/{_DATA}/{name}" for name in self.root.names(_DATA))
+        return [folder for table in tables for folder in unused_in(table)]
+
+    def _pointer_files(self, owner: str) -> NumberedFiles:
+        return NumberedFiles(self.root, f"{_POINTERS}/{owner}")
+
+    def _follow_pointers(self) -> None:
+        folders, marks = dict(self._adopted), {}
+        for pointer in self._pointers.values():
+            folders |= pointer["folders"]
+            marks |= pointer["marks"]
+        self.folders, self.marks = folders, marks
+        self.version = sum(pointer["number"] for pointer in self._pointers.values())
 
 
 class Transaction:
-    """Writes, at most one for each table, that become visible together on ``commit``."""
+    """Changes to the tables of one owner, and ``marks``, that become visible on ``commit``."""
 
     def __init__(self, warehouse: Warehouse):
-        self._warehouse = warehouse
-        self._changed: dict[str, Sequence[Part]] = {}
+        self.warehouse = warehouse
+        self.marks: dict[str, Any] = {}
+        self._owner: str | None = None
+        self._changed: dict[str, list[str]] = {}
         self._queued: list[Callable[[], None]] = []
 
-    def append(self, table: Table, rows: DataFrame) -> "Transaction":
-        self._changed[table.name] = [*self._compacted(table), self._queue(table, rows)]
+    def folders_of(self, table: Table) -> Sequence[str]:
+        """The table's folders with the changes that have been written so far."""
+        return self._changed.get(table.name, self.warehouse.folders_of(table))
+
+    def point(self, table: Table, folders: Iterable[str]) -> "Transaction":
+        """Make a table consist of folders that have been written already."""
+        owner = table.owner or table.name
+        if self._owner not in (None, owner):
+            raise ValueError(f"{table.name} cannot be committed with the tables of {self._owner}")
+        self._owner = owner
+        self._changed.setdefault(table.name, [])[:] = list(folders)
         return self
 
-    def replace(self, table: Table, rows: DataFrame) -> "Transaction":
-        """``rows`` may well be computed from the table that they replace."""
-        self._changed[table.name] = [self._queue(table, rows)]
+    def add(self, table: Table, write: Callable[[], Sequence[str]]) -> "Transaction":
+        """Add to a table the folders that ``write`` is going to make."""
+        self.point(table, self.folders_of(table))
+        self._queued.append(lambda: self._changed[table.name].extend(write()))
         return self
 
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Sequence[date]) -> "Transaction":
-        """Remove some partitions of a table and add ``rows``. Nothing else is rewritten."""
-        parts = (part.without(dates) for part in self._published(table))
-        kept = [part for part in parts if not self._is_wholly_replaced(table, part)]
-        self._changed[table.name] = [*kept, self._queue(table, rows)]
+    def append(self, table: Table, rows: DataFrame) -> "Transaction":
+        return self.add(table, lambda: self.warehouse.write(table, rows))
+
+    def replace(self, table: Table, rows: DataFrame) -> "Transaction":
+        """``rows`` may well be computed from the table that they replace."""
+        return self.point(table, []).append(table, rows)
+
+    def drop_dates(self, table: Table, dates: Sequence[date]) -> "Transaction":
+        """Remove some partitions. Adopted files that hold any are split by date, once."""
+        dropped = {day.isoformat() for day in dates}
+        kept = [f for f in self.folders_of(table) if partition_of(table, f) not in dropped]
+        self.point(table, kept)
+        if adopted := [folder for folder in kept if not partition_of(table, folder)]:
+            rows = self.warehouse.scan(table, adopted)
+            is_dropped = is_one_of(table.partitioned_by, dates)
+            if not rows.where(is_dropped).isEmpty():
+                self.point(table, (folder for folder in kept if folder not in adopted))
+                self.append(table, rows.where(f"({is_dropped}) IS NOT TRUE"))
         return self
 
     def append_routed(self, tables: Sequence[Table], rows: DataFrame, route: str) -> "Transaction":
-        """Write now, in one pass, to tables of one layout; ``route`` names each row's table."""
-        layout = tables[0]
-        folder = _new_folder("routed")
-        partitions = ["_table", *filter(None, [layout.partitioned_by])]
-        routed = rows.selectExpr(*layout.columns, f"{route} AS _table")
-        routed.write.partitionBy(*partitions).parquet(self._path(folder))
+        """Write now, in one pass, to tables with one partition column; ``route`` names the table.
+
+        ``rows`` has the columns of them all.
+        """
+        folder = self.warehouse.new_folder(f"{tables[0].owner}-routed")
+        columns = dict.fromkeys(column for table in tables for column in table.columns)
+        routed = rows.selectExpr(*columns, f"{route} AS route")
+        routed.write.parquet(folder, partitionBy=["route", tables[0].partitioned_by])
         for table in tables:
-            subfolder = f"{folder}/_table={table.name}"
-            if self._warehouse.root.has(subfolder):
-                self._changed[table.name] = [*self._compacted(table), Part(self._path(subfolder))]
+            if self.warehouse.root.has(own := f"{folder}/route={table.name}"):
+                self.point(table, [*self.folders_of(table), *self.warehouse.partitions_in(own)])
         return self
 
-    def abandon(self, table: Table) -> None:
-        """Commit a table as it was, whatever has been written for it."""
-        self._changed[table.name] = self._warehouse.parts_of(table)
-
     def write(self) -> None:
         """Run the writes asked for so far, side by side, without publishing them."""
         queued, self._queued = self._queued, []
-        run_together(self._warehouse.spark, *queued)
+        run_together(self.warehouse.spark, *queued)
 
-    def commit(self, **marks: str) -> None:
+    def commit(self, **marks: Any) -> None:
         self.write()
-        if self._changed or marks:
-            self._warehouse.publish(self._changed, marks)
-
-    def _published(self, table: Table) -> Sequence[Part]:
-        if table.name in self._changed:
-            raise ValueError(f"{table.name} has been changed in this transaction already")
-        return self._warehouse.parts_of(table)
-
-    def _compacted(self, table: Table) -> Sequence[Part]:
-        """The table's parts, kept few however often it is appended to, at a logarithmic cost.
-
-        The first part, which may be a large adopted table, is never rewritten.
-        """
-        parts = self._published(table)
-        for generation in {part.generation for part in parts}:
-            peers = [part for part in parts[1:] if part.generation == generation]
-            if len(peers) >= COMPACT_AFTER:
-                rows = Tables(self._warehouse.spark, {table.name: peers}).read(table)
-                merged = Part(self._queue(table, rows).path, generation=generation + 1)
-                return [*(part for part in parts if part not in peers), merged]
-        return parts
-
-    def _is_wholly_replaced(self, table: Table, part: Part) -> bool:
-        replaced = {f"{table.partitioned_by}={day.isoformat()}" for day in part.replaced}
-        names = Folder(self._warehouse.spark, part.path).names()
-        return all(name in replaced or name.startswith("_") for name in names)
-
-    def _path(self, folder: str) -> str:
-        return f"{self._warehouse.root.path}/{folder}"
-
-    def _queue(self, table: Table, rows: DataFrame) -> Part:
-        part = Part(self._path(_new_folder(table.name)))
-        writer = rows.selectExpr(*table.columns).write
-        self._queued.append(lambda: writer.parquet(part.path, partitionBy=table.partitioned_by))
-        return part
+        if self._changed:
+            self.warehouse.publish(self._owner, self._changed, self.marks | marks)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """Open a warehouse, or a plain folder with one ``<table>.parquet`` file or folder per table."""
     folder = Folder(spark, location)
     names = folder.names()
-    if _COMMITS in names:
+    if _ADOPTED in names:
         return Warehouse(spark, location)
     files = [name for name in names if name.endswith(".parquet")]
-    return Tables(spark, {f.removesuffix(".parquet"): [Part(f"{folder.path}/{f}")] for f in files})
+    return Tables(spark, {f.removesuffix(".parquet"): [f"{folder.path}/{f}"] for f in files})
 
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
@@ -237,7 +235,3 @@ def open_branch(spark: SparkSession, location: str, only: Sequence[Table] = ())
     """
     tables = open_tables(spark, location)
     return Warehouse.create(spark, Scratch(spark, "branch").path, tables, only)
-
-
-def _new_folder(label: str) -> str:
-    return f"{_DATA}/{label}-{uuid.uuid4().hex}"

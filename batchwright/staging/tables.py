@@ -1,32 +1,41 @@
 """Jobs that turn the raw extract into further staging tables, each stored by extract date."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from batchwright.functions.sql_text import literal
 from batchwright.functions.text import is_filled
-from batchwright.lookups.members import typed_rows
-from batchwright.operators.conform import bad_values, good_rows, with_faults
+from batchwright.lookups.members import with_lookup_ids
+from batchwright.operators.conform import bad_values, conform, fault_reason
 from batchwright.operators.grouping import latest_rows
 from batchwright.operators.partitions import spread_if_small
 from batchwright.operators.source_systems import home_source
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.tables import SOURCE_REGISTRY, Table
+from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Warehouse
 
 
 def write_typed_extract(warehouse: Warehouse, feed: Feed) -> tuple[DataFrame, DataFrame]:
     """Publish the good rows in the fact's layout and the others as rejects; return both tables.
 
-    The lookups are used as they stand, so an unseen name gets a null id.
+    Both come from one pass. The lookups are used as they stand, so an unseen name gets a null id.
     """
-    extract = warehouse.read(feed.extract)
     home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
-    typed = good_rows(typed_rows(extract, warehouse, feed), feed).selectExpr(
-        "row_id", BATCH_DATE, feed.key.target, *home.columns, *feed.attribute_types
-    )
-    rejects = with_faults(spread_if_small(extract), feed).where("reason IS NOT NULL")
-    typed_table, reject_table = _by_date(feed, "typed", typed), _by_date(feed, "rejects", rejects)
-    warehouse.transaction().replace(typed_table, typed).replace(reject_table, rejects).commit()
-    return warehouse.read(typed_table), warehouse.read(reject_table)
+    conformed = conform(warehouse.read(feed.extract), feed, keep_rejected=True)
+    reason = fault_reason(f"{feed.key.target} IS NULL")
+    with Scratch(warehouse.spark, "members") as scratch:
+        rows = with_lookup_ids(conformed, warehouse, feed, scratch)
+        rows = rows.selectExpr("*", *home.columns, f"{reason} AS reason")
+        layout = ["row_id", BATCH_DATE, *feed.key_columns, *feed.attribute_types]
+        typed = _by_date(feed, "typed", rows.select(layout))
+        rejects = _by_date(feed, "rejects", rows.select(BATCH_DATE, "rejected", "bad_columns", "reason"))
+        tables = [replace(table, owner=typed.name) for table in (typed, rejects)]
+        route = f"IF(reason IS NULL, {literal(typed.name)}, {literal(rejects.name)})"
+        transaction = warehouse.transaction().point(tables[0], []).point(tables[1], [])
+        transaction.append_routed(tables, rows, route).commit()
+    return warehouse.read(typed), warehouse.read(rejects).select("rejected.*", "bad_columns", "reason")
 
 
 def write_deduplicated_extract(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame
 
 from batchwright.operators.conform import conform, good_rows
 from batchwright.operators.grouping import latest_rows
+from batchwright.operators.partitions import estimated_bytes
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.tables import Table
+from batchwright.sources.buckets import Buckets
+from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Warehouse
 from batchwright.streaming.runner import StreamJob
 
@@ -15,18 +18,15 @@ from batchwright.streaming.runner import StreamJob
 class CurrentStateStream(StreamJob):
     """Keeps some conformed ``columns`` of each key's latest good row, and the batches that list it.
 
-    Two summaries of a key combine to the same result in any order and however often. A trigger
-    therefore only appends the summaries of its own keys, and ``current`` combines them. The whole
-    table is rewritten just when it has reached ``max_parts``.
+    After every trigger ``table`` holds one row per key. It is bucketed by key, so only the trigger's
+    rows are shuffled. Two summaries of a key combine to the same result in any order and however
+    often, which makes a repeated trigger harmless.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, feed: Feed, columns: Sequence[str], max_parts: int = 8
-    ):
+    def __init__(self, warehouse: Warehouse, feed: Feed, columns: Sequence[str]):
         super().__init__(warehouse, f"{feed.fact_name}_current")
         self._feed = feed
-        self._columns = columns
-        self._max_parts = max_parts
+        self._latest = [*ARRIVAL_ORDER, *columns]
         layout = {
             feed.match_key: "string",
             **{column: feed.extract.columns[column] for column in ARRIVAL_ORDER},
@@ -37,23 +37,30 @@ class CurrentStateStream(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         good = good_rows(conform(arrivals, self._feed), self._feed)
-        return good.selectExpr(self._feed.match_key, *ARRIVAL_ORDER, *self._columns)
+        return good.selectExpr(self._feed.match_key, *self._latest)
 
     def apply(self, rows: DataFrame, trigger: int) -> None:
-        dates = f"collect_set({BATCH_DATE})"
-        news = latest_rows(rows, [self._feed.match_key], ARRIVAL_ORDER, listed_in=dates)
-        if len(self.warehouse.parts_of(self.table)) < self._max_parts:
-            self.warehouse.transaction().append(self.table, news).commit()
-        else:
-            summaries = self.warehouse.read(self.table).unionByName(news)
-            self.warehouse.replace(self.table, self._combine(summaries))
-
-    def current(self) -> DataFrame:
-        """One row per key, as of the last trigger."""
-        stored = self.warehouse.read(self.table)
-        return self._combine(stored) if len(self.warehouse.parts_of(self.table)) > 1 else stored
-
-    def _combine(self, summaries: DataFrame) -> DataFrame:
-        dates = "array_distinct(flatten(collect_list(listed_in)))"
-        combined = latest_rows(summaries, [self._feed.match_key], ARRIVAL_ORDER, all_dates=dates)
-        return combined.selectExpr("* EXCEPT (listed_in, all_dates)", "all_dates AS listed_in")
+        key, transaction = self._feed.match_key, self.warehouse.transaction()
+        buckets = Buckets(self.warehouse, self.table, key)
+        stored = buckets.read() if buckets.folder else self.warehouse.read(self.table)
+        with Scratch(self.warehouse.spark, "trigger") as scratch:
+            dates = f"collect_set({BATCH_DATE})"
+            news = scratch.store(latest_rows(rows, [key], ARRIVAL_ORDER, listed_in=dates))
+            count = buckets.count_for(estimated_bytes(stored) + estimated_bytes(news))
+            if count != buckets.count:
+                stored = stored.repartition(count, key)
+            buckets.replace(transaction, self._combine(stored, news.repartition(count, key)), count)
+            transaction.commit()
+
+    def _combine(self, stored: DataFrame, news: DataFrame) -> DataFrame:
+        key, row = self._feed.match_key, f"struct({', '.join(self._latest)})"
+        old, new = (
+            rows.selectExpr(key, f"{row} AS {side}", f"listed_in AS {side}_dates")
+            for side, rows in (("old", stored), ("new", news))
+        )
+        dates = "coalesce(array_union(old_dates, new_dates), old_dates, new_dates)"
+        return (
+            old.join(new, key, "full")
+            .selectExpr(key, "greatest(old, new) AS latest", f"{dates} AS listed_in")
+            .selectExpr(key, "latest.*", "listed_in")
+        )

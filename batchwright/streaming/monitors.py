@@ -24,7 +24,7 @@ OVERDUE_LOADS = Table(
         "deadline": "timestamp_ntz",
     },
 )
-_RECENT_EVENTS = Table("etl_recent_load_events", EXECUTION_LOG.columns)
+_RECENT_EVENTS = Table("etl_recent_load_events", EXECUTION_LOG.columns, owner=OVERDUE_LOADS.name)
 
 # How far the log must have passed a deadline before an answer is no longer expected.
 _GRACE = timedelta(seconds=1)
@@ -82,7 +82,7 @@ class OverdueLoadMonitor(StreamJob):
 
     def apply(self, rows: DataFrame, trigger: int) -> None:
         marks = self.warehouse.marks
-        if trigger <= int(marks.get("overdue_trigger", -1)):
+        if trigger <= marks.get("overdue_trigger", -1):
             return
         clock = rows.selectExpr("max(event_time)").first()[0]
         if clock is None:
@@ -96,7 +96,7 @@ class OverdueLoadMonitor(StreamJob):
         transaction = self.warehouse.transaction()
         transaction.append(OVERDUE_LOADS, self._unanswered(events, is_decided))
         transaction.replace(_RECENT_EVENTS, events.where(f"NOT {is_decided}"))
-        transaction.commit(overdue_trigger=str(trigger), overdue_clock=clock.isoformat())
+        transaction.commit(overdue_trigger=trigger, overdue_clock=clock.isoformat())
 
     def _unanswered(self, events: DataFrame, is_decided: str) -> DataFrame:
         deadline = f"event_time + INTERVAL {self._patience.total_seconds()} SECONDS"

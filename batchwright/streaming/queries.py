@@ -1,7 +1,5 @@
 """Trial runs of the streaming jobs: each streams a table's files into a branch until drained."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.functions.text import fold
@@ -11,18 +9,19 @@ from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN, Run
 from batchwright.plans.tables import EXECUTION_LOG, LINEAGE_COLUMNS, Table
-from batchwright.sources.warehouse import open_branch
+from batchwright.sources.warehouse import open_branch, open_tables
 from batchwright.streaming.current_state import CurrentStateStream
 from batchwright.streaming.loading import LoadStream, LookupStream
 from batchwright.streaming.monitors import OVERDUE_LOADS, ArrivalMonitor, OverdueLoadMonitor
-from batchwright.streaming.runner import StreamJob, read_arrivals
+from batchwright.streaming.runner import StreamJob, replay_table
 from batchwright.streaming.validation import ValidationStream
 
 
 def stream_load(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications, with names for ids, after loading the pending extracts from a stream."""
     branch = open_branch(spark, location)
-    _drain(LoadStream(branch, APPLICATIONS, run), APPLICATIONS.extract, spread=True)
+    branch.transaction().point(APPLICATIONS.extract, []).commit()
+    _drain(LoadStream(branch, APPLICATIONS, run), location, APPLICATIONS.extract)
     return fact_by_name(branch, APPLICATIONS).drop(*LINEAGE_COLUMNS)
 
 
@@ -30,7 +29,7 @@ def stream_lookup_members(spark: SparkSession, location: str, run: Run = TRIAL_R
     """The members that the lookups gain from a stream of all extract rows."""
     branch = open_branch(spark, location)
     given = Members.read(branch, APPLICATIONS.categories).rows
-    _drain(LookupStream(branch, APPLICATIONS, run), APPLICATIONS.extract)
+    _drain(LookupStream(branch, APPLICATIONS, run), location, APPLICATIONS.extract)
     grown = Members.read(branch, APPLICATIONS.categories).rows
     added = grown.join(given, ["lookup", "member_id"], "left_anti")
     return added.selectExpr("lookup", "name_key", "member_name", "member_id")
@@ -40,7 +39,7 @@ def stream_validate_extract(spark: SparkSession, location: str) -> DataFrame:
     """The verdict on each distinct extract row, read from the accepted and quarantine tables."""
     branch = open_branch(spark, location, only=[APPLICATIONS.extract])
     job = ValidationStream(branch, APPLICATIONS)
-    _drain(job, APPLICATIONS.extract)
+    _drain(job, location, APPLICATIONS.extract)
     verdict = "coalesce(reason, 'ACCEPTED') AS verdict"
     return job.routed().selectExpr("row_id", BATCH_DATE, verdict, "bad_columns")
 
@@ -51,8 +50,8 @@ def stream_latest_applications(spark: SparkSession, location: str) -> DataFrame:
     status = "job_offr_stat_typ_name"
     branch = open_branch(spark, location, only=[APPLICATIONS.extract])
     job = CurrentStateStream(branch, APPLICATIONS, [status, *details])
-    _drain(job, APPLICATIONS.extract, spread=True)
-    return job.current().selectExpr(
+    _drain(job, location, APPLICATIONS.extract, spread=True)
+    return branch.read(job.table).selectExpr(
         APPLICATIONS.match_key,
         "row_id",
         BATCH_DATE,
@@ -67,23 +66,19 @@ def stream_batch_arrivals(spark: SparkSession, location: str) -> DataFrame:
     """Rows and faulty rows per batch and hour of arrival."""
     branch = open_branch(spark, location, only=[APPLICATIONS.extract])
     job = ArrivalMonitor(branch, APPLICATIONS)
-    _drain(job, APPLICATIONS.extract, spread=True)
+    _drain(job, location, APPLICATIONS.extract, spread=True)
     return job.warehouse.read(job.table)
 
 
 def stream_overdue_loads(spark: SparkSession, location: str) -> DataFrame:
     """An alert for each load in the log that had not ended 15 minutes after its start."""
     job = OverdueLoadMonitor(open_branch(spark, location, only=[EXECUTION_LOG]))
-    _drain(job, EXECUTION_LOG)
+    _drain(job, location, EXECUTION_LOG)
     return job.warehouse.read(OVERDUE_LOADS)
 
 
-def _drain(job: StreamJob, table: Table, spread: bool = False) -> None:
+def _drain(job: StreamJob, location: str, table: Table, spread: bool = False) -> None:
     """Stream a table's files. ``spread`` suits a job that works hard before its first shuffle."""
-    streams = [
-        part.live_rows(read_arrivals(job.warehouse.spark, table, part.path), table)
-        for part in job.warehouse.parts_of(table)
-    ]
-    if streams:
-        arrivals = reduce(DataFrame.union, streams)
-        job.drain(spread_if_small(arrivals, job.warehouse.read(table)) if spread else arrivals)
+    source = open_tables(job.warehouse.spark, location)
+    if (arrivals := replay_table(source, table)) is not None:
+        job.drain(spread_if_small(arrivals, source.read(table)) if spread else arrivals)

@@ -1,12 +1,14 @@
 """Reading arriving files as a stream, and running a job on each trigger."""
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from batchwright.plans.tables import Table
+from batchwright.plans.tables import EXECUTION_LOG, Table
 from batchwright.sources.folders import Folder
+from batchwright.sources.tables import EVENT_FOLDERS, Tables, fewest_scans
 from batchwright.sources.warehouse import Warehouse
 
 
@@ -23,6 +25,25 @@ def read_arrivals(
     return reader.parquet(pattern).selectExpr(*table.columns)
 
 
+def replay_table(tables: Tables, table: Table) -> DataFrame | None:
+    """A stream of the files that make up a table; None if it has none."""
+
+    def reader() -> DataStreamReader:
+        return tables.spark.readStream.schema(table.ddl)
+
+    streams = []
+    for options, folders in fewest_scans(table, tables.folders_of(table)):
+        if base := options.get("basePath"):
+            choices = ",".join(folder.removeprefix(f"{base}/") for folder in folders)
+            streams.append(reader().options(**options).parquet(f"{base}/{{{choices}}}"))
+        else:
+            streams += [read_arrivals(tables.spark, table, folder) for folder in folders]
+    if table is EXECUTION_LOG:
+        streams += [reader().json(f"{log}/*/*.json") for log in tables.folders.get(EVENT_FOLDERS, ())]
+    aligned = [stream.selectExpr(*table.columns) for stream in streams]
+    return reduce(DataFrame.union, aligned) if aligned else None
+
+
 class StreamJob(ABC):
     """A job that folds each trigger's rows into warehouse tables."""
 

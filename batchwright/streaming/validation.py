@@ -22,13 +22,13 @@ class ValidationStream(StreamJob):
         super().__init__(warehouse, f"{feed.extract_name}_validation")
         self._feed = feed
         columns = {**feed.extract.columns, "reason": "string", "bad_columns": "string"}
-        self.accepted = Table(f"{feed.extract_name}_accepted", columns, BATCH_DATE)
-        self.quarantined = Table(f"{feed.extract_name}_quarantined", columns, BATCH_DATE)
+        self.accepted = Table(f"{feed.extract_name}_accepted", columns, BATCH_DATE, self.name)
+        self.quarantined = Table(f"{feed.extract_name}_quarantined", columns, BATCH_DATE, self.name)
 
     def apply(self, rows: DataFrame, trigger: int) -> None:
         tables = [self.accepted, self.quarantined]
         unseen = rows.distinct()
-        if any(map(self.warehouse.parts_of, tables)):
+        if any(map(self.warehouse.folders_of, tables)):
             seen = select_batches(self.routed(), list(batch_sizes(rows))).selectExpr("row_id")
             unseen = unseen.join(seen, "row_id", "left_anti")
         route = f"IF(reason IS NULL, {', '.join(literal(table.name) for table in tables)})"

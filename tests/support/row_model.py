@@ -67,8 +67,9 @@ def _amount(text: str, limit: Decimal) -> Decimal | None:
 def _day(text: str) -> date | None:
     day, *clock = re.split("[ T]", text, maxsplit=1)
     if clock:
-        time = re.fullmatch(r"(?a)(\d\d?):(\d\d)(?::(\d\d)(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?", *clock)
-        if not time or int(time[1]) > 23 or int(time[2]) > 59 or int(time[3] or 0) > 59:
+        shape = r"(?a)(\d\d?):(\d\d)(?::(\d\d)(?:\.\d+)?)?(?:Z|[+-](\d\d):(\d\d))?"
+        time, limits = re.fullmatch(shape, *clock), (23, 59, 59, 23, 59)
+        if not time or any(int(n) > most for n, most in zip(time.groups(0), limits, strict=True)):
             return None
     layouts = [
         r"(?P<year>\d{4})-(?P<month>\d\d)-(?P<day>\d\d)",
@@ -88,16 +89,17 @@ def app_key(row: dict) -> str:
     return fold(read_value(APPLICATIONS.key.rule, row["application_id"]))
 
 
-def has_bad_value(row: dict) -> bool:
-    return any(
-        clean(row[field.source]) and read_value(field.rule, row[field.source]) is None
+def bad_columns(row: dict) -> list[str]:
+    return [
+        field.source
         for field in APPLICATIONS.strict_fields
-    )
+        if clean(row[field.source]) and read_value(field.rule, row[field.source]) is None
+    ]
 
 
 def latest_good(rows: list[dict]) -> dict[str, dict]:
     ordered = sorted(rows, key=lambda r: (r["source_extracted_date"], r["loaded_at"], r["row_id"]))
-    return {app_key(row): row for row in ordered if app_key(row) and not has_bad_value(row)}
+    return {app_key(row): row for row in ordered if app_key(row) and not bad_columns(row)}
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -191,9 +193,9 @@ class ModelWarehouse:
         rows = self.batch(day)
         source = latest_good(rows)
         if strict and len(source) < len(rows):
-            outcome.failed_step = "STAGE" if any(map(has_bad_value, rows)) else "MERGE"
+            outcome.failed_step = "STAGE" if any(map(bad_columns, rows)) else "MERGE"
         else:
-            self._merge(source, outcome)
+            self.merge(source, outcome)
             self._commit("JOB_APP", day)
         return outcome
 
@@ -205,7 +207,7 @@ class ModelWarehouse:
                 row[category.conformed] = None if name is None else fold(name)
         return rows
 
-    def _merge(self, source: dict[str, dict], outcome: Outcome) -> None:
+    def merge(self, source: dict[str, dict], outcome: Outcome) -> None:
         def comparable(value):
             value = fold(value) if isinstance(value, str) else value
             return None if value in ("", 0, date(1900, 1, 1)) else value
@@ -230,5 +232,6 @@ class ModelWarehouse:
         row = self.control.setdefault((target, day), {"src_tbl_rec_cnt": 0})
         batch = self.batch(day)
         row.update(reprocess_flag=0, src_tbl_load_datetm=max(r["loaded_at"] for r in batch))
+        row["target_tbl_load_datetm"] = TRIAL_RUN.time
         if row["src_tbl_rec_cnt"] is not None:
             row["src_tbl_rec_cnt"] += len(batch)

@@ -8,7 +8,9 @@ import pyarrow.parquet as pq
 
 from batchwright.cli import main
 from batchwright.plans.applications import APPLICATIONS
-from tests.support.made_up import FEB, JAN, arrival, write_tables
+from batchwright.plans.tables import REGISTRY_PARTS, SOURCE_REGISTRY
+from batchwright.sources.warehouse import read_table
+from tests.support.made_up import FEB, JAN, arrival, write_table, write_tables
 
 
 def deliver(inbox, day, **values):
@@ -44,11 +46,22 @@ def test_landing_loading_correcting_and_exporting(spark, tmp_path, capsys):
     assert [json.loads(line)["updated"] for line in run("load")] == [1]
     assert run("load") == run("load-lookups") == []
 
-    assert any("/job_app-" in folder for folder in run("unused-folders"))
+    assert run("compact-lookups") == run("summarize") == []
+    assert any("/job_app/" in folder for folder in run("unused-folders"))
     (exported,) = spark.read.parquet(*run("export")).collect()
     assert (exported.job_offr_stat_typ_name, exported.create_month) == ("Accepted", JAN)
 
 
+def test_registry_may_come_in_normalized_form(spark, tmp_path):
+    rows = [[(4, 1), (5, 1)], [(4, "Shop")], [(1, "Web")]]
+    for table, values in zip(REGISTRY_PARTS, rows, strict=True):
+        named = [dict(zip(table.columns, row, strict=True)) for row in values]
+        write_table(tmp_path / f"{table.name}.parquet", table, named)
+    main(["init", str(tmp_path / "warehouse"), str(tmp_path)])
+    registry = read_table(spark, str(tmp_path / "warehouse"), SOURCE_REGISTRY)
+    assert registry.collect() == [(4, 1, "Shop", "Web")]
+
+
 def test_published_list_of_queries_is_current(capsys):
     main(["queries"])
     assert capsys.readouterr().out == (Path(__file__).parents[1] / "QUERIES.md").read_text()

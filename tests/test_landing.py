@@ -5,9 +5,11 @@ from datetime import datetime
 
 import pytest
 
+from batchwright.loads.job import LoadJob
+from batchwright.plans.run import TRIAL_RUN
 from batchwright.sources.delimited import land_files
 from batchwright.sources.warehouse import Warehouse
-from tests.support.made_up import FEB, JAN, MAR, ORDERS, extract_row, new_warehouse
+from tests.support.made_up import FEB, JAN, MAR, ORDERS, arrival, extract_row, new_warehouse
 
 HEADER = list(ORDERS.extract.columns)
 ARRIVED = datetime(2024, 3, 10, 2, 30, 0, 123456)
@@ -84,3 +86,30 @@ def test_date_without_files_is_not_emptied(spark, tmp_path):
     deliver(tmp_path / "inbox", FEB, [record(2, FEB)])
     with pytest.raises(FileNotFoundError, match="2024-01-01"):
         land_files(warehouse, ORDERS, str(tmp_path / "inbox"), [JAN, FEB])
+
+
+@pytest.mark.parametrize("with_header", [False, True])
+def test_folder_without_rows_does_not_empty_its_date(spark, tmp_path, with_header):
+    warehouse = new_warehouse(spark, tmp_path, order_extract=[extract_row(1, JAN)])
+    deliver(tmp_path / "inbox", FEB, [record(2, FEB)])
+    (tmp_path / "inbox" / JAN.isoformat()).mkdir()
+    if with_header:
+        deliver(tmp_path / "inbox", JAN, [])
+    with pytest.raises(FileNotFoundError, match="no rows for 2024-01-01"):
+        land_files(warehouse, ORDERS, str(tmp_path / "inbox"))
+    assert staged(warehouse) == [(1, JAN)]
+
+
+def test_finding_batches_reads_no_landed_file(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path, order_extract=[extract_row(1, MAR)])
+    for day, rows in [(JAN, 5), (FEB, 1), (JAN, 2)]:
+        deliver(tmp_path / "inbox", day, [record(row_id, day) for row_id in range(rows)])
+        land_files(warehouse, ORDERS, str(tmp_path / "inbox"), [day])
+    for file in tmp_path.glob("warehouse/data/order_extract/**/*.parquet"):
+        file.write_text("made up: this is no longer Parquet")
+    found = LoadJob(warehouse, ORDERS, TRIAL_RUN).find_batches().of_fact
+    assert [(b.src_file_date, b.batch_rows, b.last_loaded_at) for b in found] == [
+        (JAN, 2, ARRIVED),
+        (FEB, 1, ARRIVED),
+        (MAR, 1, arrival(MAR)),
+    ]

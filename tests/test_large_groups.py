@@ -6,8 +6,8 @@ from random import Random
 import pytest
 
 from batchwright.operators.components import label_groups
-from batchwright.operators.joins import join_dimension, measure
-from batchwright.operators.near_names import near_names
+from batchwright.operators.joins import _hot_keys, join_dimension, measure
+from batchwright.operators.near_names import group_near_names, nearest_names
 from batchwright.operators.ordered import group_sum, last_before, scan_groups, sum_before
 from batchwright.sources.inline import inline_rows
 from tests.support.row_model import connected_groups, edit_distance
@@ -29,6 +29,20 @@ def test_join_to_a_large_dimension_spreads_a_hot_key(spark, as_if_large):
     assert largest_share(joined) < 0.5
 
 
+def test_join_splits_every_hot_key_by_its_size_and_copies_no_cold_one(spark, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    keys = "IF(id < 400000, id % 2000, id)"
+    hot = _hot_keys(spark.range(0, 500_000, numPartitions=4).selectExpr(f"{keys} AS _key_hash"))
+    assert sorted(key["_key_hash"] for key in hot) == list(range(2000))
+    assert {key["_pieces"] for key in hot} == {4}
+
+
+def test_join_stays_balanced_with_thousands_of_equally_common_keys(spark, as_if_large):
+    rows = spark.range(0, 200_000, numPartitions=1).selectExpr("id", "id % 2000 AS key")
+    dimension = measure(spark.range(2000).selectExpr("id AS key", "-id AS value"))
+    assert largest_share(join_dimension(rows, dimension, ["key"], "inner")) < 1.3 / 8
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_sliced_scan_equals_a_plain_window(spark, as_if_large, descending):
     rows = spark.range(3000).selectExpr(
@@ -88,15 +102,15 @@ def crowded_names(random):
 
 
 @pytest.mark.parametrize("block_rows", [2, 1000])
-def test_nearest_name_is_never_missed(spark, block_rows):
+def test_nearest_names_are_the_same_for_any_block_size(spark, block_rows):
     names = crowded_names(Random(2))
     probes, known = names[::2], names[1::2]
-    pairs = near_names(texts(spark, probes), texts(spark, known), 2, block_rows).collect()
-    assert all(pair.distance == edit_distance(pair.probe, pair.name) for pair in set(pairs))
-    for probe in probes:
-        ranked = [(edit_distance(probe, name), rank) for rank, name in enumerate(known)]
-        found = [(pair.distance, pair.rank) for pair in pairs if pair.probe == probe]
-        assert min(found, default=None) == (min(ranked) if min(ranked)[0] <= 2 else None)
+    found = nearest_names(texts(spark, probes + known[:9]), texts(spark, known), 2, block_rows)
+    nearest = [
+        (0, probe, *min((edit_distance(probe, name), rank, name) for rank, name in enumerate(known)))
+        for probe in sorted(probes)
+    ]
+    assert sorted(found.collect()) == [row for row in nearest if row[2] <= 2]
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
@@ -110,7 +124,7 @@ def test_slips_are_found_anywhere_in_long_names(spark, max_edits):
             at = random.choice([0, 1, 20, 80, 140, len(probe) - 1, len(probe)])
             probe = probe[:at] + random.choice(["", "a", "😀"]) + probe[at + random.randint(0, 1) :]
         probes.add(probe)
-    pairs = near_names(texts(spark, probes), texts(spark, [name]), max_edits).collect()
+    pairs = nearest_names(texts(spark, probes), texts(spark, [name]), max_edits).collect()
     distances = {(probe, edit_distance(probe, name)) for probe in probes}
     expected = {pair for pair in distances if 0 < pair[1] <= max_edits}
     assert {(pair.probe, pair.distance) for pair in pairs} == expected
@@ -119,13 +133,14 @@ def test_slips_are_found_anywhere_in_long_names(spark, max_edits):
 def test_very_long_names_stay_affordable(spark):
     name = "abcdefghij" * 5000
     probes = texts(spark, [f"x{name}y", name[1:], f"x{name[:25_000]}{name[25_001:]}y"])
-    pairs = near_names(probes, texts(spark, [name]), 2).selectExpr("length(probe)", "distance")
+    pairs = nearest_names(probes, texts(spark, [name]), 2).selectExpr("length(probe)", "distance")
     assert set(pairs.collect()) == {(50_002, 2), (49_999, 1)}
 
 
-def test_crowded_blocks_keep_close_names_connected(spark):
+@pytest.mark.parametrize("block_rows", [2, 1000])
+def test_groups_of_close_names_are_the_same_for_any_block_size(spark, block_rows):
     names = crowded_names(Random(3))
-    pairs = near_names(texts(spark, names), texts(spark, names), 1, block_rows=2).collect()
+    found = group_near_names(texts(spark, names).select("text"), "text", "text", block_rows)
     close = [(a, b) for a, b in combinations(names, 2) if edit_distance(a, b) == 1]
-    found = [(pair.probe, pair.name) for pair in pairs]
-    assert connected_groups(names, found) == connected_groups(names, close)
+    groups = connected_groups(names, close)
+    assert sorted(found.collect()) == sorted((n, min(g), len(g)) for n, g in groups.items())

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
@@ -11,13 +12,16 @@ from batchwright.loads.batches import BatchRejected
 from batchwright.loads.drill import Stopped, StoppingWarehouse
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
+from batchwright.loads.release import release_rows
 from batchwright.lookups.members import fact_by_name
+from batchwright.monitoring.batches import unmatched_loads
 from batchwright.monitoring.runs import load_runs
-from batchwright.operators.conform import conform
-from batchwright.operators.merge import split_fact
+from batchwright.operators.control import flag_for_reload
 from batchwright.operators.source_systems import UnknownSourceSystem, build_registry, home_source
+from batchwright.plans.feed import Category
 from batchwright.plans.run import TRIAL_RUN
-from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, EXECUTION_LOG, SOURCE_REGISTRY
+from batchwright.plans.tables import AUDIT_COLUMNS, CONTROL, EXECUTION_LOG
+from batchwright.session import run_together
 from batchwright.sources.warehouse import Warehouse
 from tests.support import made_up
 from tests.support.made_up import FEB, JAN, MAR, ORDERS, extract_row, new_warehouse, stored_order
@@ -26,6 +30,9 @@ from tests.support.row_model import STAMP
 
 STATUSES = ORDERS.category("statuses").table
 
+# A second feed on the same extract.
+NOTES = replace(ORDERS, fact_name="noted", attributes=(Category("note", "note_id", lookup="notes"),))
+
 
 def fresh_job(warehouse):
     """A job that knows only what is stored."""
@@ -90,7 +97,7 @@ def test_reprocessing_adds_to_the_count_and_keeps_an_unchanged_fact(spark, tmp_p
         order_extract=[extract_row(1, JAN, order_no="A")],
         etl_control=loaded,
     )
-    fact_files = warehouse.parts_of(ORDERS.fact)
+    fact_files = warehouse.folders_of(ORDERS.fact)
     with pytest.raises(LookupError, match="2024-02-01"):
         backlog.reprocess(fresh_job(warehouse), FEB)
     backlog.reprocess(fresh_job(warehouse), JAN)
@@ -99,7 +106,8 @@ def test_reprocessing_adds_to_the_count_and_keeps_an_unchanged_fact(spark, tmp_p
         ("ORDERS", 2, 0, TRIAL_RUN.login),
         ("STATUSES", 1, 0, None),
     ]
-    assert warehouse.parts_of(ORDERS.fact) == fact_files
+    assert warehouse.folders_of(ORDERS.fact) == fact_files
+    assert not warehouse.root.has("data/orders")
 
 
 @pytest.mark.parametrize(
@@ -152,16 +160,17 @@ def test_home_source_is_found_among_the_valid_pairs_of_a_normalized_registry(spa
 
 def test_killed_load_shows_as_an_open_run_and_is_finished_by_the_next(spark, tmp_path):
     warehouse = new_warehouse(spark, tmp_path, order_extract=[extract_row(1, JAN, order_no="A")])
-    doomed = StoppingWarehouse(spark, warehouse.root.path, ORDERS.fact)
+    doomed = StoppingWarehouse(spark, warehouse.root.path, ORDERS)
     with pytest.raises(Stopped):
         backlog.load_next_batch(LoadJob(doomed, ORDERS, TRIAL_RUN))
-    assert any("/orders-" in folder for folder in warehouse.unused_folders())
+    assert any("/orders/" in folder for folder in warehouse.unused_folders())
     assert stored(warehouse, ORDERS.fact, "order_id") == []
 
     backlog.load_next_batch(fresh_job(warehouse))
     assert stored(warehouse, CONTROL, "src_tbl_rec_cnt") == [(1,), (1,)]
     runs = load_runs(warehouse.read(EXECUTION_LOG)).where("task_name = 'LOAD_ORDERS'")
     assert sorted(runs.select("attempt", "outcome").collect()) == [(1, "OPEN"), (2, "END")]
+    assert unmatched_loads(warehouse.read(CONTROL), warehouse.read(EXECUTION_LOG)).isEmpty()
 
 
 def test_tolerant_load_accounts_for_every_row(spark, tmp_path):
@@ -213,20 +222,103 @@ def test_backlog_counts_each_batch_and_sees_no_member_before_its_time(
     ]
 
 
-def test_trickle_pairs_only_the_rows_that_it_lists(spark, tmp_path):
-    many = [stored_order(f"o{number}", note=str(number)) for number in range(50_000)]
-    rows = [extract_row(1, JAN, order_no="O7", note="seven"), extract_row(2, JAN, order_no="new")]
-    orders = [*many, stored_order("o7", sys_id=9)]
+def test_merges_leave_other_systems_files_and_equal_spellings_alone(spark, tmp_path):
+    orders = [stored_order("a", note="old"), stored_order("A ", note="new"), stored_order("a", sys_id=9)]
+    rows = [extract_row(1, JAN, order_no="B"), extract_row(2, FEB, order_no="A", note="new")]
     warehouse = new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
-    source = conform(warehouse.read(ORDERS.extract), ORDERS)
-    home = home_source(warehouse.read(SOURCE_REGISTRY), ORDERS)
-    paired, passing = split_fact(warehouse.read(ORDERS.fact), source, ORDERS, home)
-    assert (paired.count(), passing.count()) == (1, 50_000)
+    job = LoadJob(warehouse, ORDERS, TRIAL_RUN)
+    backlog.load_next_batch(job)
+    after_first = set(warehouse.folders_of(ORDERS.fact))
+    assert backlog.load_next_batch(job).updated == 1
+
+    untouched = list(after_first & set(warehouse.folders_of(ORDERS.fact)))
+    assert warehouse.scan(ORDERS.fact, untouched).select("sys_id").collect() == [(9,)]
+    assert stored(warehouse, ORDERS.fact, "order_id", "sys_id", "note", "last_change_batch") == [
+        ("A ", 4, "new", None),
+        ("B", 4, None, JAN),
+        ("a", 4, "new", FEB),
+        ("a", 9, None, None),
+    ]
+
+
+def test_reloaded_batch_holds_each_rejected_row_once(spark, tmp_path):
+    rows = [extract_row(1, JAN, order_no="A", total="?"), extract_row(2, FEB)]
+    warehouse = new_warehouse(spark, tmp_path, order_extract=rows)
+    job = LoadJob(warehouse, ORDERS, TRIAL_RUN)
+    backlog.load_backlog(job)
+    warehouse.replace(ORDERS.control, flag_for_reload(job.control_rows(), ORDERS, JAN))
+    assert len(backlog.load_backlog(job)) == 1
+    assert stored(warehouse, ORDERS.quarantine, "row_id") == [(1,), (2,)]
 
-    result = backlog.load_next_batch(LoadJob(warehouse, ORDERS, TRIAL_RUN))
-    fact = warehouse.read(ORDERS.fact)
-    assert (result.inserted, result.updated, fact.count()) == (1, 1, 50_002)
-    assert fact.where("note = 'seven'").select("order_id", "sys_id").collect() == [("o7", 4)]
+
+def test_release_merges_corrected_rows_once_and_never_over_newer_ones(spark, tmp_path):
+    bad = {"total": "?"}
+    rows = [
+        extract_row(1, JAN, order_no="new", **bad),
+        extract_row(2, JAN, order_no="same", **bad),
+        extract_row(3, JAN, order_no="relisted", **bad),
+        extract_row(4, JAN, order_no="twice", **bad),
+        extract_row(5, FEB, **bad),
+        extract_row(6, FEB, order_no="relisted", total="6"),
+    ]
+    orders = [stored_order("same", amount=Decimal(2)), stored_order("twice")]
+    warehouse = new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
+    backlog.load_backlog(LoadJob(warehouse, ORDERS, TRIAL_RUN))
+
+    def release(*fixes):
+        corrections = spark.createDataFrame(fixes, ["row_id", "column_name", "new_text"])
+        release_rows(warehouse, ORDERS, corrections, TRIAL_RUN)
+        return stored(warehouse, ORDERS.quarantine, "row_id", "total", "corrections", "outcome")
+
+    fixes = [*((row_id, "total", str(row_id)) for row_id in (1, 2, 3, 5)), (5, "order_no", "TWICE")]
+    assert (outcomes := release(*fixes)) == [
+        (1, "?", 1, "INSERTED"),
+        (2, "?", 1, "UNCHANGED"),
+        (3, "?", 1, "SUPERSEDED"),
+        (4, "?", 0, "HELD"),
+        (5, "?", 2, "UPDATED"),
+    ]
+    version = warehouse.version
+    assert (release(*fixes), warehouse.version) == (outcomes, version)
+    with pytest.raises(Exception, match="no column sum"):
+        release((4, "sum", "4"))
+    assert release((4, "total", "4"))[3] == (4, "?", 1, "SUPERSEDED")
+    amounts = stored(warehouse, ORDERS.fact, "order_id", "amount")
+    assert amounts == [("new", 1), ("relisted", 6), ("same", 2), ("twice", 5)]
+
+
+def test_two_feeds_that_start_together_both_commit_with_unique_log_ids(spark, tmp_path):
+    old_event = made_up.event(1, "START", made_up.arrival(JAN), task_name="LOAD_OTHER")
+    warehouse = new_warehouse(
+        spark,
+        tmp_path,
+        order_extract=[extract_row(1, JAN, order_no="A", status="Paid", note="Hello")],
+        etl_control=[made_up.control_row("OTHER", "FEED", JAN, src_tbl_rec_cnt=7)],
+        etl_execution_log=[old_event],
+    )
+    jobs = [LoadJob(Warehouse(spark, warehouse.root.path), f, TRIAL_RUN) for f in (ORDERS, NOTES)]
+    run_together(spark, *(partial(backlog.load_next_batch, job) for job in jobs))
+    counts = dict(stored(warehouse, CONTROL, "target_tbl_name", "src_tbl_rec_cnt"))
+    assert counts == {"OTHER": 7} | dict.fromkeys([*ORDERS.targets, *NOTES.targets], 1)
+    log_ids = stored(warehouse, EXECUTION_LOG, "log_id")
+    assert len(set(log_ids)) == len(log_ids) == 1 + 2 * 18
+
+
+def test_broken_lookup_is_named_and_the_one_before_it_stays_committed(spark, tmp_path):
+    feed = replace(ORDERS, attributes=(ORDERS.field_from("status"), *NOTES.attributes))
+    rows = [extract_row(1, JAN, order_no="A", status="Paid", note="Hello")]
+    warehouse = new_warehouse(spark, tmp_path, feed, order_extract=rows)
+    (tmp_path / "given" / "notes.parquet").write_text("made up: this is not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        backlog.load_next_batch(LoadJob(warehouse, feed, TRIAL_RUN))
+    assert endings(warehouse) == [
+        ("CALL LOAD_STATUSES", "END"),
+        ("CALL LOAD_NOTES", "ERROR"),
+        ("LOAD", "FAILED"),
+    ]
+    failures = warehouse.read(EXECUTION_LOG).where("event_name IN ('ERROR', 'FAILED')")
+    assert ["LOAD_NOTES" in event.message for event in failures.collect()] == [True] * 4
+    assert stored(warehouse, CONTROL, "target_tbl_name") == [("STATUSES",)]
 
 
 def test_lookup_ids_last_from_one_call_to_the_next(spark, tmp_path):
@@ -250,7 +342,8 @@ def test_runs_that_take_turns_never_share_a_log_id(spark, tmp_path):
     first, second = (LoadJob(warehouse, ORDERS, TRIAL_RUN) for _ in range(2))
     for job in (first, second, first):
         load_lookups(job, max_batches=1)
-    assert stored(warehouse, EXECUTION_LOG, "log_id") == [(log_id,) for log_id in range(1, 25)]
+    log_ids = [event.log_id for event in stored(warehouse, EXECUTION_LOG, "log_id")]
+    assert log_ids == list(range(log_ids[0], log_ids[0] + 24))
     assert {event["src_file_date"] for event in rows_of(first.log.read_back())} == {JAN, MAR}
 
 

@@ -1,16 +1,26 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from batchwright.catalog import all_queries
+from batchwright.lookups.members import with_lookup_ids
+from batchwright.merging.upsert import FactMerge, upsert_extract
 from batchwright.operators.conform import conform, good_rows
 from batchwright.operators.control import select_batches
 from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.applications import APPLICATIONS
-from batchwright.sources.warehouse import open_branch, read_table
-from tests.support.made_up import FEB
+from batchwright.plans.feed import BATCH_DATE
+from batchwright.plans.run import TRIAL_RUN
+from batchwright.sources.buckets import Buckets
+from batchwright.sources.scratch import materialize
+from batchwright.sources.warehouse import Warehouse, open_branch, read_table
+from tests.support import made_up
+from tests.support.made_up import FEB, JAN, ORDERS, extract_row, stored_order
 
 
 @pytest.fixture
@@ -38,6 +48,37 @@ def test_batch_filter_reaches_the_scan(spark, sample, plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*2024-02", plan_of(select_batches(by_date, [FEB])))
 
 
+def test_staging_is_one_scan_after_hundreds_of_landings(spark, tmp_path, plan_of):
+    warehouse, folders = Warehouse.create(spark, str(tmp_path)), []
+    for day in (JAN + timedelta(days=number) for number in range(200)):
+        folders.append(f"{warehouse.new_folder(ORDERS.extract_name)}/{BATCH_DATE}={day}")
+        (local := Path(folders[-1].removeprefix("file:"))).mkdir(parents=True)
+        made_up.write_table(local / "rows.parquet", ORDERS.extract, [extract_row(1, day)])
+        warehouse.transaction().point(ORDERS.extract, folders).commit()
+    staging = read_table(spark, str(tmp_path), ORDERS.extract)
+    assert plan_of(staging).count("FileScan") == 1 and "Filter " not in plan_of(staging)
+    assert staging.select(BATCH_DATE).distinct().count() == 200
+
+
+def test_from_the_second_merge_on_the_fact_is_not_shuffled(spark, tmp_path, as_if_large, plan_of):
+    orders = [stored_order(f"o{n}", note=str(n * 2654435761 % 2**40)) for n in range(50_000)]
+    rows = [extract_row(1, JAN, order_no="O7", note="seven"), extract_row(2, JAN, order_no="new")]
+    warehouse = made_up.new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
+    upsert_extract(warehouse, ORDERS, TRIAL_RUN)
+    buckets = Buckets(warehouse, ORDERS.fact, ORDERS.match_key, "system_4_1")
+    files = list(Path(buckets.folder.removeprefix("file:")).glob("*.parquet"))
+    assert len(files) == buckets.count > 1
+
+    merge = FactMerge(warehouse, ORDERS, TRIAL_RUN)
+    typed = with_lookup_ids(conform(warehouse.read(ORDERS.extract), ORDERS), warehouse, ORDERS)
+    changes = merge.changes(merge.plan(materialize(typed.withColumn("note", F.lit("changed")))))
+    merged = merge.merged(materialize(changes), buckets.count)
+    for rows, small_sides in ((changes, 1), (merged, 2)):
+        assert "Bucketed: true" in (plan := plan_of(rows))
+        assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == small_sides
+    assert (merged.count(), merged.where("note = 'changed'").count()) == (50_001, 2)
+
+
 def test_cleaning_reads_only_its_columns_and_does_not_shuffle(query_plan):
     plan = query_plan("extract_employee_ids")
     assert "struct<row_id:bigint,reports_to_manager:string,referred_by:string>" in plan
@@ -58,8 +99,15 @@ def test_comparison_shuffles_each_side_once_and_stays_in_the_jvm(configure, quer
     assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
-def test_lookup_beyond_the_limit_is_not_broadcast(as_if_large, query_plan):
-    assert "Broadcast" not in query_plan("hiring_funnel")
+def test_lookup_beyond_the_limit_is_not_broadcast_but_only_its_hot_keys(as_if_large, query_plan):
+    plan = query_plan("hiring_funnel")
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_key_hash"}
+    assert "SortMergeJoin [_key#" in plan
+
+
+def test_ids_are_looked_up_after_deduplication(query_plan):
+    later, _, earlier = query_plan("detect_changes").partition("partial_max_by")
+    assert "AS job_offr_stat_typ_id" in later and "AS job_offr_stat_typ_id" not in earlier
 
 
 def test_ranking_is_cut_before_the_shuffle(query_plan):

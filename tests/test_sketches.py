@@ -6,7 +6,7 @@ import pytest
 
 from batchwright.plans import rules
 from batchwright.quality import queries, sketches
-from tests.support.made_up import FEB, JAN, ORDERS, extract_row, new_warehouse
+from tests.support.made_up import FEB, JAN, ORDERS, extract_row, new_warehouse, write_tables
 from tests.support.row_model import ModelWarehouse, fold, read_value
 
 
@@ -43,6 +43,21 @@ def test_estimate_to_date_needs_only_the_sketches_of_earlier_batches(spark, tmp_
 
 
 def test_quantiles_are_within_one_percent_of_their_rank(spark, tables):
+    assert_ranks_of_quantiles(spark, tables)
+
+
+def test_quantiles_of_amounts_that_doubles_cannot_tell_apart(spark, tmp_path):
+    amounts = {
+        "ONE": ["1", *["123456789012345.6789"] * 100, "999999999999999"],
+        "TWO": [f"999999999999999.{n:04d}" for n in range(7000, 10_000)],
+        "MIX": [f"{10**11 + n % 3 - 1}.{n:04d}" for n in range(300)],
+    }
+    offers = [{"offer_currency": code, "offer_base": a} for code in amounts for a in amounts[code]]
+    rows = [extract_row(row_id, JAN, **offer) for row_id, offer in enumerate(offers)]
+    assert_ranks_of_quantiles(spark, write_tables(tmp_path, job_app_extract=rows))
+
+
+def assert_ranks_of_quantiles(spark, tables):
     groups = defaultdict(list)
     for row in ModelWarehouse(tables).extract:
         if (amount := read_value(rules.DECIMAL, row["offer_base"]) or 0) > 0:

@@ -7,21 +7,25 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from batchwright.lookups.members import Members
+from batchwright.loads.backlog import load_backlog
+from batchwright.loads.drill import Stopped, StoppingWarehouse
+from batchwright.loads.job import LoadJob
+from batchwright.lookups.members import Members, fact_by_name
 from batchwright.lookups.queries import assign_surrogate_keys
 from batchwright.plans.expected import expected_sql
 from batchwright.plans.run import TRIAL_RUN
 from batchwright.plans.tables import CONTROL, EXECUTION_LOG
+from batchwright.sources.inline import inline_rows
 from batchwright.sources.warehouse import Warehouse
 from batchwright.streaming import queries
 from batchwright.streaming.current_state import CurrentStateStream
 from batchwright.streaming.loading import LoadStream, LookupStream
 from batchwright.streaming.monitors import OVERDUE_LOADS, ArrivalMonitor, OverdueLoadMonitor
-from batchwright.streaming.runner import read_arrivals
+from batchwright.streaming.runner import read_arrivals, replay_table
 from batchwright.streaming.validation import ValidationStream
 from tests.support import made_up
 from tests.support.made_up import FEB, JAN, MAR, ORDERS, event, extract_row
-from tests.support.results import assert_same_table, run_in_duckdb
+from tests.support.results import assert_same_rows, assert_same_table, rows_of, run_in_duckdb
 
 
 class Deliveries:
@@ -72,6 +76,60 @@ def test_repeated_trigger_loads_a_batch_once(spark, tmp_path):
     assert counts == sorted([(JAN, 2), (FEB, 1), (MAR, 1)] * 2)
 
 
+@pytest.mark.parametrize("delay", [timedelta(0), timedelta(hours=-1)], ids=["equal", "falling"])
+def test_batch_split_over_triggers_equals_the_batch_loaded_whole(spark, tmp_path, delay):
+    files = [
+        [{"order_no": "A", "total": "1"}, {"order_no": "B", "total": "?"}],
+        [{"order_no": "C", "status": "Paid"}, {"order_no": "A", "total": "2"}],
+        [{"order_no": "D", "status": "Lost"}, {"total": "3"}],
+    ]
+    stream, rows = Deliveries(spark, tmp_path, lambda w: LoadStream(w, ORDERS, TRIAL_RUN)), []
+    for number, file in enumerate(files):
+        arrived = {"loaded_at": made_up.arrival(JAN) + number * delay}
+        part = [extract_row(len(rows) + i, JAN, **row, **arrived) for i, row in enumerate(file)]
+        streamed = stream.deliver(part, twice=number == 1).warehouse
+        rows += part
+
+    (tmp_path / "whole").mkdir()
+    whole = made_up.new_warehouse(spark, tmp_path / "whole", order_extract=rows)
+    load_backlog(LoadJob(whole, ORDERS, TRIAL_RUN))
+    assert_same_rows(*(rows_of(fact_by_name(each, ORDERS)) for each in (streamed, whole)))
+    for table in (ORDERS.quarantine, ORDERS.extract):
+        assert_same_rows(rows_of(streamed.read(table)), rows_of(whole.read(table)))
+    assert values(streamed.read(CONTROL), "src_tbl_rec_cnt") == [(6,), (6,)]
+
+
+def test_trigger_that_dies_between_staging_and_its_commit_is_finished_once(spark, tmp_path):
+    root = made_up.new_warehouse(spark, tmp_path).root.path
+    first, second = (
+        inline_rows(spark, [extract_row(row_id, JAN, order_no=key)], ORDERS.extract.ddl)
+        for row_id, key in enumerate("AB")
+    )
+    LoadStream(Warehouse(spark, root), ORDERS).apply(first, 0)
+    with pytest.raises(Stopped):
+        LoadStream(StoppingWarehouse(spark, root, ORDERS), ORDERS).apply(second, 1)
+    LoadStream(restarted := Warehouse(spark, root), ORDERS).apply(second, 1)
+    assert values(restarted.read(ORDERS.fact), "order_id") == [("A",), ("B",)]
+    assert values(restarted.read(CONTROL), "src_tbl_rec_cnt") == [(2,), (2,)]
+
+    # What the loads have written can be replayed as a stream in its turn.
+    for table in (ORDERS.extract, EXECUTION_LOG):
+        sink = replay_table(restarted, table).writeStream.trigger(availableNow=True)
+        folder = str(tmp_path / table.name)
+        sink.start(folder, checkpointLocation=f"{folder}-progress").awaitTermination()
+        assert_same_rows(rows_of(spark.read.parquet(folder)), rows_of(restarted.read(table)))
+
+
+def test_triggers_leave_no_scratch_behind(spark, tmp_path, as_if_large):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    warehouse, before = made_up.new_warehouse(spark, tmp_path), set(scratch.iterdir())
+    for trigger in range(2):
+        for job in (LookupStream(warehouse, ORDERS), LoadStream(warehouse, ORDERS)):
+            row = extract_row(trigger, JAN, order_no="A", status=f"{job.name} {trigger}")
+            job.apply(inline_rows(spark, [row], ORDERS.extract.ddl), trigger)
+    assert set(scratch.iterdir()) == before
+
+
 def test_streamed_members_keep_their_first_ids(spark, tmp_path):
     given = made_up.members("statuses", {5: "Open"})
     stream = Deliveries(spark, tmp_path, lambda w: LookupStream(w, ORDERS), statuses=given)
@@ -100,9 +158,10 @@ def test_each_row_is_routed_once(spark, tmp_path):
 
 def test_older_row_never_replaces_a_newer_one(spark, tmp_path):
     def current(job):
-        return values(job.current(), "order_key", "amount", "array_sort(listed_in)")
+        published = Warehouse(spark, job.warehouse.root.path).read(job.table)
+        return values(published, "order_key", "amount", "array_sort(listed_in)")
 
-    stream = Deliveries(spark, tmp_path, lambda w: CurrentStateStream(w, ORDERS, ["amount"], 2))
+    stream = Deliveries(spark, tmp_path, lambda w: CurrentStateStream(w, ORDERS, ["amount"]))
     job = stream.deliver([extract_row(1, FEB, order_no="a", total="2")], twice=True)
     assert current(job) == [("A", 2, [FEB])]
     job = stream.deliver(
@@ -113,7 +172,8 @@ def test_older_row_never_replaces_a_newer_one(spark, tmp_path):
         ]
     )
     assert current(job) == [("A", 2, [JAN, FEB]), ("B", None, [MAR])]
-    assert len(job.warehouse.parts_of(job.table)) == 1
+    job = stream.deliver([extract_row(5, MAR, order_no="A", total="5")])
+    assert current(job) == [("A", 5, [JAN, FEB, MAR]), ("B", None, [MAR])]
 
 
 def test_arrival_counts_span_triggers_and_take_late_rows(spark, tmp_path):

@@ -1,5 +1,7 @@
 """What readers see of a warehouse, and when."""
 
+from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,9 @@ from batchwright.plans.tables import Table
 from batchwright.sources.scratch import Scratch, scratch_root
 from batchwright.sources.warehouse import CommitConflict, Warehouse, open_branch, open_tables
 
-LEFT, RIGHT = Table("left_table", {"id": "bigint"}), Table("right_table", {"id": "bigint"})
+LEFT = Table("left_table", {"id": "bigint"})
+RIGHT = Table("right_table", {"id": "bigint"}, owner=LEFT.name)
+DATED = Table("dated_table", {"id": "bigint", "day": "date"}, partitioned_by="day")
 
 
 @pytest.fixture
@@ -21,6 +25,11 @@ def ids(tables, table):
     return sorted(row.id for row in tables.read(table).collect())
 
 
+def dated(spark, first, end):
+    """Even ids fall on the first of January, and odd ones on the second."""
+    return spark.range(first, end).selectExpr("id", "make_date(2024, 1, 1 + id % 2) AS day")
+
+
 def reopened(warehouse):
     return open_tables(warehouse.spark, warehouse.root.path)
 
@@ -45,30 +54,39 @@ def test_one_failed_write_publishes_nothing(spark, warehouse):
 
 def test_table_can_be_replaced_by_a_function_of_itself(spark, warehouse):
     old = warehouse.replace(LEFT, spark.range(2))
-    (old_part,) = warehouse.parts_of(LEFT)
+    old_folders = warehouse.folders_of(LEFT)
     warehouse.replace(LEFT, old.selectExpr("id + 10 AS id"))
     assert ids(warehouse, LEFT) == [10, 11]
     assert old.count() == 2
-    assert warehouse.unused_folders() == [old_part.path]
+    assert warehouse.unused_folders() == old_folders
 
 
-def test_many_appends_leave_few_parts(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("batchwright.sources.warehouse.COMPACT_AFTER", 2)
-    for number in range(9):
-        warehouse.transaction().append(LEFT, spark.range(number, number + 1, 1, 1)).commit()
-    reader = reopened(warehouse)
-    assert ids(reader, LEFT) == list(range(9))
-    assert sorted(part.generation for part in reader.parts_of(LEFT)) == [0, 0, 0, 1, 2]
+def test_replacing_a_date_frees_just_its_folder(spark, warehouse):
+    warehouse.replace(DATED, dated(spark, 0, 4))
+    first_day, second_day = warehouse.folders_of(DATED)
+    transaction = warehouse.transaction().drop_dates(DATED, [date(2024, 1, 1)])
+    transaction.append(DATED, dated(spark, 8, 9)).commit()
+    assert ids(reopened(warehouse), DATED) == [1, 3, 8]
+    assert second_day in warehouse.folders_of(DATED)
+    assert warehouse.unused_folders() == [first_day]
 
 
-def test_second_writer_of_a_table_is_refused(spark, warehouse):
+def test_writers_of_different_owners_never_meet_and_a_second_of_one_is_refused(spark, warehouse):
     rival = reopened(warehouse)
     warehouse.replace(LEFT, spark.range(1))
-    rival.replace(RIGHT, spark.range(2))
+    rival.replace(DATED, dated(spark, 0, 2))
     with pytest.raises(CommitConflict, match="left_table"):
         rival.replace(LEFT, spark.range(3))
     reader = reopened(warehouse)
-    assert (ids(reader, LEFT), ids(reader, RIGHT)) == ([0], [0, 1])
+    assert (ids(reader, LEFT), ids(reader, DATED)) == ([0], [0, 1])
+
+
+def test_a_table_has_one_owner_and_a_commit_too(spark, warehouse):
+    warehouse.replace(LEFT, spark.range(1))
+    with pytest.raises(CommitConflict, match="written by left_table"):
+        warehouse.replace(replace(LEFT, owner="another"), spark.range(2))
+    with pytest.raises(ValueError, match="cannot be committed with"):
+        warehouse.transaction().append(LEFT, spark.range(1)).append(DATED, dated(spark, 0, 1))
 
 
 def test_existing_warehouse_is_not_created_again(spark, warehouse):
@@ -83,6 +101,13 @@ def test_branch_leaves_its_origin_alone(spark, warehouse):
     assert (ids(branch, LEFT), ids(reopened(warehouse), LEFT)) == ([0, 5], [0])
 
 
+def test_branch_reads_dates_from_its_origin_and_its_own(spark, warehouse):
+    warehouse.replace(DATED, dated(spark, 0, 2))
+    branch = open_branch(spark, warehouse.root.path)
+    branch.transaction().append(DATED, dated(spark, 2, 3)).commit()
+    assert ids(branch, DATED) == [0, 1, 2]
+
+
 def test_plain_folder_reports_a_missing_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="left_table"):
         open_tables(spark, str(tmp_path)).read(LEFT)

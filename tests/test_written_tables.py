@@ -10,8 +10,7 @@ from tests.support.made_up import FEB, JAN, ORDERS, extract_row, new_warehouse
 
 
 def folders(warehouse, table_name):
-    (part,) = warehouse.parts[table_name]
-    return sorted(path.name for path in Path(part.path.removeprefix("file:")).glob("*=*"))
+    return sorted(Path(folder).name for folder in warehouse.folders[table_name])
 
 
 def test_typed_and_rejected_rows_add_up_and_lie_in_folders_by_date(spark, tmp_path):

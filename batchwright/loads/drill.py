@@ -63,7 +63,8 @@ class BrokenLookupJob(LoadJob):
             return transaction
         fault = f"raise_error({literal(self.FAULT)})"
         columns = (f"CAST({fault} AS {kind}) AS {name}" for name, kind in table.columns.items())
-        return transaction.append(table, self.warehouse.spark.range(0, 1, 1, 1).selectExpr(*columns))
+        one_row = self.warehouse.spark.range(0, 1, numPartitions=1)
+        return transaction.append(table, one_row.selectExpr(*columns))
 
 
 def stop_and_restart(

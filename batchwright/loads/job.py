@@ -47,8 +47,8 @@ class LoadJob:
         """The raw rows of some batches. The folders of other dates are not even listed."""
         extract, wanted = self.feed.extract, {None, *(day.isoformat() for day in dates)}
         folders = self._staging.folders_of(extract)
-        rows = self._staging.scan(extract, [f for f in folders if partition_of(extract, f) in wanted])
-        return select_batches(rows, dates)
+        chosen = [folder for folder in folders if partition_of(extract, folder) in wanted]
+        return select_batches(self._staging.scan(extract, chosen), dates)
 
     def control_rows(self) -> DataFrame:
         """The feed's control rows: its own, and adopted ones for the targets it has not loaded."""
@@ -79,6 +79,7 @@ class LoadJob:
     def transaction_for(self, batches: Sequence[Batch], control: Sequence[str]) -> Transaction:
         """A transaction that records ``batches`` as loaded, by folders from ``write_control``."""
         table, targets = self.feed.control, {batch.target_tbl_name for batch in batches}
-        kept = [f for f in self.warehouse.folders_of(table) if partition_of(table, f) not in targets]
+        published = self.warehouse.folders_of(table)
+        kept = [folder for folder in published if partition_of(table, folder) not in targets]
         taken = [folder for folder in control if partition_of(table, folder) in targets]
         return self.warehouse.transaction().point(table, [*kept, *taken])

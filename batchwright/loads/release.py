@@ -9,7 +9,7 @@ from batchwright.operators.conform import conform, good_rows, latest_good_rows,
 from batchwright.operators.control import batch_sizes, select_batches
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import join_dimension, measure
-from batchwright.plans.feed import ARRIVAL_ORDER, Feed
+from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.run import Run
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Warehouse
@@ -27,8 +27,10 @@ def release_rows(warehouse: Warehouse, feed: Feed, corrections: DataFrame, run:
 
     Every waiting row keeps its original text and gets an ``outcome``: HELD if it is still faulty,
     SUPERSEDED if its key has a later good or released row, and else INSERTED, UPDATED or UNCHANGED.
-    Fact and outcomes share one commit. Lookups and control rows stay as they are. Two different
-    corrections of one value are an error, and so is a column that the extract lacks.
+    Fact and outcomes share one commit. Lookups and control rows stay as they are.
+
+    Corrections apply to the original text, so a held row needs all of its own in one call. Two
+    different corrections of one value are an error, and so is a column that the extract lacks.
     """
     merge, quarantine = FactMerge(warehouse, feed, run), warehouse.read(feed.quarantine)
     with Scratch(warehouse.spark, "release") as scratch:
@@ -41,7 +43,7 @@ def release_rows(warehouse: Warehouse, feed: Feed, corrections: DataFrame, run:
         if not (dates := list(batch_sizes(news))):
             return
 
-        noted = select_batches(quarantine, dates).join(news.select("row_id", "new"), "row_id", "left")
+        noted = select_batches(quarantine, dates).join(news.drop(BATCH_DATE), "row_id", "left")
         values = {column: f"coalesce(new.{column}, {column})" for column in feed.release_columns}
         transaction = warehouse.transaction().drop_dates(feed.quarantine, dates)
         transaction.append(feed.quarantine, replace_columns(noted, values))
@@ -56,7 +58,8 @@ def _corrected(waiting: DataFrame, corrections: DataFrame, feed: Feed) -> DataFr
     checked = f"""IF(column_name IN ({", ".join(map(literal, columns))}), column_name,
                      raise_error(concat('the extract has no column ', column_name)))"""
     distinct = corrections.selectExpr("row_id", f"{checked} AS name", "string(new_text)").distinct()
-    fixes = aggregate(distinct, ["row_id"], fixes="map_from_entries(collect_list((name, new_text)))")
+    by_column = "map_from_entries(collect_list(struct(name, new_text)))"
+    fixes = aggregate(distinct, ["row_id"], fixes=by_column)
     texts = {
         column: f"IF(map_contains_key(fixes, '{column}'), fixes['{column}'], {column})"
         for column in columns
@@ -72,9 +75,10 @@ def _unrivalled(conformed: DataFrame, warehouse: Warehouse, feed: Feed) -> DataF
     keyed = warehouse.read(feed.extract).selectExpr("*", f"{feed.match_value} AS {key}")
     staged = join_dimension(keyed, measure(latest.select(key)), [key], "inner").drop(key)
     released = warehouse.read(feed.quarantine).where("outcome != 'HELD'")
-    rivals = good_rows(conform(staged, feed), feed).select(key, *ARRIVAL_ORDER)
-    newest = aggregate(rivals.union(released.select(rivals.columns)), [key], rival=f"max({_ARRIVAL})")
-    return latest.join(newest, key, "left").where(f"rival IS NULL OR rival < {_ARRIVAL}").drop("rival")
+    good = good_rows(conform(staged, feed), feed).select(key, *ARRIVAL_ORDER)
+    rivals = aggregate(good.union(released.select(good.columns)), [key], rival=f"max({_ARRIVAL})")
+    is_latest = f"rival IS NULL OR rival < {_ARRIVAL}"
+    return latest.join(rivals, key, "left").where(is_latest).drop("rival")
 
 
 def _new_outcomes(
@@ -89,10 +93,11 @@ def _new_outcomes(
                        WHEN action = 'INSERT' THEN 'INSERTED'
                        WHEN action = 'UPDATE' THEN 'UPDATED'
                        ELSE 'UNCHANGED' END"""
-    before = corrected.selectExpr("row_id", "applied", f"({', '.join(feed.release_columns)}) AS old")
+    old = f"struct({', '.join(feed.release_columns)}) AS old"
+    new = f"struct({key}, applied AS corrections, {outcome} AS outcome) AS new"
     return (
-        conformed.join(before, "row_id")
+        conformed.join(corrected.selectExpr("row_id", "applied", old), "row_id")
         .join(merged, "row_id", "left")
-        .selectExpr(*ARRIVAL_ORDER, "old", f"({key}, applied AS corrections, {outcome} AS outcome) AS new")
+        .selectExpr("row_id", BATCH_DATE, "old", new)
         .where("new != old")
     )

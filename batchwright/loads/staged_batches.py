@@ -42,7 +42,8 @@ class StagedBatches:
     def reject_unusable_keys(self) -> None:
         key = self._feed.match_key
         if self._faults["faulty_rows"] or self._repeated.size:
-            count, example = key_problems(self._rows, key).selectExpr("count(*)", f"max({key})").first()
+            problems = key_problems(self._rows, key)
+            count, example = problems.selectExpr("count(*)", f"max({key})").first()
             raise BatchRejected(f"{count} keys are blank or repeated, such as {example!r}")
 
     def latest(self) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Row
 
 from batchwright.functions.sql_text import is_one_of, literal
 from batchwright.functions.text import fold
-from batchwright.operators.conform import conform
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, store_sized, total_bytes
 from batchwright.plans.feed import Category, Feed

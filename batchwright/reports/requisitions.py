@@ -82,6 +82,8 @@ def _refresh(transaction: Transaction, batch: date | None) -> Transaction:
     )
     changed_in = f"IF(figures <=> {figures}, since, {literal(batch) if batch else 'NULL'})"
     fresh = summarize_requisitions(warehouse.scan(APPLICATIONS.fact, folders))
-    dated = fresh.join(before, list(_KEY), "left").selectExpr("*", f"{changed_in} AS last_change_batch")
+    compared = fresh.join(before, list(_KEY), "left")
     transaction.marks[_SUMMARIZED] = folders
-    return transaction.replace(SUMMARY, dated)
+    return transaction.replace(
+        SUMMARY, compared.selectExpr("*", f"{changed_in} AS last_change_batch")
+    )

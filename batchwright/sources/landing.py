@@ -13,7 +13,7 @@ from batchwright.sources.warehouse import Transaction
 
 
 def stage_rows(transaction: Transaction, feed: Feed, rows: DataFrame) -> None:
-    """Write rows to staging, a folder per date, and note each new folder's rows and last arrival."""
+    """Write rows to staging, a folder per date, and note each folder's rows and last arrival."""
     warehouse = transaction.warehouse
     transaction.append(feed.extract, rows).write()
     folders = transaction.folders_of(feed.extract)

@@ -60,11 +60,11 @@ class Tables:
     def _with_control_of_feeds(self, adopted: DataFrame) -> DataFrame:
         """A feed takes over all control rows of a target when it first loads that target."""
         layout = control_of("")
-        own = [f for name in self.folders if name.startswith(layout.name) for f in self.folders[name]]
-        if not own:
+        of_feeds = (name for name in self.folders if name.startswith(layout.name))
+        if not (folders := [folder for name in of_feeds for folder in self.folders[name]]):
             return adopted
-        written = self.scan(layout, own)
-        return adopted.join(written, ["target_tbl_name", "src_tbl_name"], "left_anti").union(written)
+        written = self.scan(layout, folders)
+        return adopted.join(written, ["target_tbl_name", "src_tbl_name"], "anti").union(written)
 
 
 def partition_of(table: Table, folder: str) -> str | None:

@@ -193,7 +193,7 @@ class Transaction:
 
         ``rows`` has the columns of them all.
         """
-        folder = self.warehouse.new_folder(f"{tables[0].owner}-routed")
+        folder = self.warehouse.new_folder(f"{tables[0].name}-routed")
         columns = dict.fromkeys(column for table in tables for column in table.columns)
         routed = rows.selectExpr(*columns, f"{route} AS route")
         routed.write.parquet(folder, partitionBy=["route", tables[0].partitioned_by])

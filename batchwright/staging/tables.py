@@ -28,14 +28,15 @@ def write_typed_extract(warehouse: Warehouse, feed: Feed) -> tuple[DataFrame, Da
     with Scratch(warehouse.spark, "members") as scratch:
         rows = with_lookup_ids(conformed, warehouse, feed, scratch)
         rows = rows.selectExpr("*", *home.columns, f"{reason} AS reason")
-        layout = ["row_id", BATCH_DATE, *feed.key_columns, *feed.attribute_types]
-        typed = _by_date(feed, "typed", rows.select(layout))
-        rejects = _by_date(feed, "rejects", rows.select(BATCH_DATE, "rejected", "bad_columns", "reason"))
-        tables = [replace(table, owner=typed.name) for table in (typed, rejects)]
+        good = rows.select("row_id", BATCH_DATE, *feed.key_columns, *feed.attribute_types)
+        faulty = rows.select(BATCH_DATE, "rejected", "bad_columns", "reason")
+        typed = _by_date(feed, "typed", good)
+        rejects = replace(_by_date(feed, "rejects", faulty), owner=typed.name)
         route = f"IF(reason IS NULL, {literal(typed.name)}, {literal(rejects.name)})"
-        transaction = warehouse.transaction().point(tables[0], []).point(tables[1], [])
-        transaction.append_routed(tables, rows, route).commit()
-    return warehouse.read(typed), warehouse.read(rejects).select("rejected.*", "bad_columns", "reason")
+        transaction = warehouse.transaction().point(typed, []).point(rejects, [])
+        transaction.append_routed([typed, rejects], rows, route).commit()
+    rejected = warehouse.read(rejects).select("rejected.*", "bad_columns", "reason")
+    return warehouse.read(typed), rejected
 
 
 def write_deduplicated_extract(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -18,7 +18,7 @@ from batchwright.streaming.runner import StreamJob
 class CurrentStateStream(StreamJob):
     """Keeps some conformed ``columns`` of each key's latest good row, and the batches that list it.
 
-    After every trigger ``table`` holds one row per key. It is bucketed by key, so only the trigger's
+    After every trigger ``table`` holds one row per key. It is bucketed by key, so that only new
     rows are shuffled. Two summaries of a key combine to the same result in any order and however
     often, which makes a repeated trigger harmless.
     """

@@ -39,7 +39,8 @@ def replay_table(tables: Tables, table: Table) -> DataFrame | None:
         else:
             streams += [read_arrivals(tables.spark, table, folder) for folder in folders]
     if table is EXECUTION_LOG:
-        streams += [reader().json(f"{log}/*/*.json") for log in tables.folders.get(EVENT_FOLDERS, ())]
+        events = tables.folders.get(EVENT_FOLDERS, ())
+        streams += [reader().json(f"{folder}/*/*.json") for folder in events]
     aligned = [stream.selectExpr(*table.columns) for stream in streams]
     return reduce(DataFrame.union, aligned) if aligned else None
 

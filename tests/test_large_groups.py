@@ -107,7 +107,7 @@ def test_nearest_names_are_the_same_for_any_block_size(spark, block_rows):
     probes, known = names[::2], names[1::2]
     found = nearest_names(texts(spark, probes + known[:9]), texts(spark, known), 2, block_rows)
     nearest = [
-        (0, probe, *min((edit_distance(probe, name), rank, name) for rank, name in enumerate(known)))
+        (0, probe, *min((edit_distance(probe, name), i, name) for i, name in enumerate(known)))
         for probe in sorted(probes)
     ]
     assert sorted(found.collect()) == [row for row in nearest if row[2] <= 2]

@@ -31,7 +31,9 @@ from tests.support.row_model import STAMP
 STATUSES = ORDERS.category("statuses").table
 
 # A second feed on the same extract.
-NOTES = replace(ORDERS, fact_name="noted", attributes=(Category("note", "note_id", lookup="notes"),))
+NOTES = replace(
+    ORDERS, fact_name="noted", attributes=(Category("note", "note_id", lookup="notes"),)
+)
 
 
 def fresh_job(warehouse):
@@ -223,7 +225,8 @@ def test_backlog_counts_each_batch_and_sees_no_member_before_its_time(
 
 
 def test_merges_leave_other_systems_files_and_equal_spellings_alone(spark, tmp_path):
-    orders = [stored_order("a", note="old"), stored_order("A ", note="new"), stored_order("a", sys_id=9)]
+    spellings = [stored_order("a", note="old"), stored_order("A ", note="new")]
+    orders = [*spellings, stored_order("a", sys_id=9)]
     rows = [extract_row(1, JAN, order_no="B"), extract_row(2, FEB, order_no="A", note="new")]
     warehouse = new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
     job = LoadJob(warehouse, ORDERS, TRIAL_RUN)

@@ -70,6 +70,7 @@ CASES = {
         [
             *["2/30/2024", "2023-02-29", "13/1/2024", "0000-01-01", "2024-04", "2024-4-10"],
             *["2024-04-10 soon", "2024-04-10 24:00", "2024-04-10T", "2024-04-10\n", "4/10/24"],
+            *["2024-04-10 9:00+99:99", "2024-04-10 9:00-24:00", "2024-04-10 9:00+01:60"],
         ],
     ),
 }

@@ -244,5 +244,6 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
 def _score_texts(batches: Batches, model: TextModel) -> Iterator[Columns]:
     for batch in portions(batches, "text", _PORTION_BYTES):
         features, starts = _trigram_features(batch["text"])
-        sums = [np.add.reduceat(row[features], starts, dtype=float) for row in model.log_likelihoods]
+        per_byte = (language[features] for language in model.log_likelihoods)
+        sums = [np.add.reduceat(values, starts, dtype=float) for values in per_byte]
         yield {"known": batch["known"], "likelihoods": list(np.column_stack(sums))}

@@ -24,8 +24,8 @@ def content_text(html: Column) -> Column:
 
 def declared_language(html: Column) -> Column:
     """What the ``lang`` attribute says, or else the Content-Language tag; null without either."""
-    found = (F.nullif(F.regexp_extract(html, tag, 1), F.lit("")) for tag in (_HTML_LANG, _META_LANG))
-    return F.coalesce(*found)
+    found = (F.regexp_extract(html, tag, 1) for tag in (_HTML_LANG, _META_LANG))
+    return F.coalesce(*(F.nullif(code, F.lit("")) for code in found))
 
 
 def language_code(tag: Column) -> Column:

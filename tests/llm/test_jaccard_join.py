@@ -48,7 +48,7 @@ def test_odd_texts_copies_chains_and_the_exact_threshold(spark, as_if_large):
     at_threshold = [numbered("on", 0, 44), numbered("on", 0, 54)]
     just_below = [numbered("below", 0, 44), numbered("below", 0, 55)]
     long_twin = edited(ODD_TEXTS[-1], 0, 200)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, long_twin, *chain[::-1], *chain[:3], *at_threshold, *just_below]
+    texts = [*ODD_TEXTS * 2, long_twin, *chain[::-1], *chain[:3], *at_threshold, *just_below]
     assert by_id(jaccard_classes(docs_of(spark, texts))) == all_pairs(dict(enumerate(texts)))
 
 

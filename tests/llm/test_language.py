@@ -18,7 +18,8 @@ EVIDENCE = {"declared_column": "declared", "address_column": "address"}
 def model(spark):
     rows = [(1, (GERMAN + "xyz ") * 500, "de"), (2, (FRENCH + "xyz ") * 500, "FR-ca")]
     rows += [(3, "no label", None), (4, "123", "it"), (5, None, "es")]
-    return train_text_model(with_clashes(table(spark, rows, "doc_id int, text string, lang string")))
+    labelled = table(spark, rows, "doc_id int, text string, lang string")
+    return train_text_model(with_clashes(labelled))
 
 
 def identify(spark, model, pages):
@@ -83,8 +84,8 @@ def test_markup_gives_content_and_declaration(spark):
         '<nav>no</nav>one<script>a="</p>"</script>two<style>no': (None, ["one", "two"]),
         "<" * 100_000 + ">": (None, ["<" * 99_999]),
     }
-    html = F.col("html")
-    rows = table(spark, zip(pages), "html string").select(declared_language(html), content_text(html))
+    given = table(spark, zip(pages), "html string")
+    rows = given.select(declared_language(given.html), content_text(given.html))
     assert [(code, text.split()) for code, text in rows.collect()] == list(pages.values())
 
 

@@ -91,14 +91,16 @@ def test_odd_and_repeated_rows_survive_the_round_trip(spark, ids_of):
 def test_places_do_not_depend_on_partitioning(spark):
     def places(docs):
         pieces = cut_pieces(docs, capacity=32, end_id=2)
-        return sorted(pack_pieces(pieces, 300, capacity=32, open_bins=8, lane_documents=99).collect())
+        packed = pack_pieces(pieces, 300, capacity=32, open_bins=8, lane_documents=99)
+        return sorted(packed.collect())
 
     docs = docs_of(spark, [prose(seed, seed % 20) for seed in range(300)])
     assert places(docs) == places(docs.repartition(7))
 
 
 def test_empty_table(spark):
-    assert pack_pieces(cut_pieces(docs_of(spark, []), capacity=8, end_id=2), 0, capacity=8).isEmpty()
+    pieces = cut_pieces(docs_of(spark, []), capacity=8, end_id=2)
+    assert pack_pieces(pieces, 0, capacity=8).isEmpty()
 
 
 def test_query_needs_hardly_more_sequences_than_the_tokens_fill(spark, corpus, documents, ids_of):

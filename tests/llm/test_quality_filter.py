@@ -10,6 +10,7 @@ from batchwright.llm.corpus import bounded_sample
 from batchwright.llm.kneser_ney import perplexities, train_kneser_ney
 from batchwright.llm.quality_filter import classify_quality
 from batchwright.llm.queries import quality_by_perplexity
+from batchwright.operators.grouping import aggregate
 from tests.llm.made_up import ODD_TEXTS, by_id, docs_of, prose, table, with_clashes, words_of
 
 END = b" "
@@ -100,7 +101,7 @@ def test_each_language_is_cut_at_its_own_quantile(spark, model, as_if_large):
 
 def test_empty_tables_and_odd_ids(spark, model):
     assert classify_quality(table(spark, [], LABELLED), model).count() == 0
-    docs = table(spark, [(1, "a b", "x"), (1, "a b", "x"), (2, None, "x"), (None, "c", "x")], LABELLED)
+    docs = table(spark, [*[(1, "a b", "x")] * 2, (2, None, "x"), (None, "c", "x")], LABELLED)
     found = by_id(classify_quality(docs, train_kneser_ney(docs_of(spark, []))))
     assert {i: (row["n_tokens"], row["keep"]) for i, row in found.items()} == {
         1: (6, True),
@@ -131,5 +132,5 @@ def test_held_out_good_documents_are_kept_and_bad_ones_dropped(spark, test_data)
     labelled = docs.join(labels, "doc_id")
     trained = train_kneser_ney(labelled.where("quality = 1 AND doc_id % 2 = 0"))
     judged = classify_quality(labelled.where("doc_id % 2 = 1"), trained).join(labels, "doc_id")
-    kept = dict(judged.selectExpr("quality", "int(keep) AS k").groupBy("quality").avg("k").collect())
+    kept = dict(aggregate(judged, ["quality"], share="avg(int(keep))").collect())
     assert kept[1] > 0.94 and kept[0] < 0.6, kept

@@ -12,7 +12,8 @@ def vectors_of(spark, rows, kind="bigint"):
 
 
 def search(vectors, k, is_query="true", **options):
-    return sorted(map(tuple, top_inner_products(vectors.where(is_query), vectors, k, **options).collect()))
+    found = top_inner_products(vectors.where(is_query), vectors, k, **options)
+    return sorted(map(tuple, found.collect()))
 
 
 def brute_force(matrix, queries, k):
@@ -46,7 +47,8 @@ def test_bounds_drop_most_pairs_and_never_one_that_reaches_the_floor():
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [(5, None), (6, [1.0, None]), (7, [nan]), (8, [-inf]), (None, [9.0])]
-    vectors = vectors_of(spark, [(1, [0.5, 2.0]), (2, [3.0]), (2, [3.0]), (3, []), *unusable], "float")
+    usable = [(1, [0.5, 2.0]), (2, [3.0]), (2, [3.0]), (3, [])]
+    vectors = vectors_of(spark, usable + unusable, "float")
     assert search(vectors, 5, "vec_id < 3") == [
         (1, 1, 2, 1.5),
         (1, 2, 3, 0.0),

@@ -1,4 +1,4 @@
-"""Round trips, splits at every kind of place, and archives that are made up or damaged on purpose."""
+"""Round trips and splits at every kind of place. The archives and their damage are made up."""
 
 import gzip
 import random
@@ -29,7 +29,8 @@ def test_pages_survive_the_round_trip_at_any_split_size(spark, tmp_path, as_if_l
     shared = "<p>shared</p>" * 100
     rows = [(i, f"http://example.org/{i}", html) for i, html in enumerate(ODD_TEXTS)]
     rows += [(20, "http://example.org/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1\r\n\r\n\r\n")]
-    rows += [(None, None, "nameless"), *[(i, f"http://c.org/{i}", shared) for i in (30, 31, 32, 32)]]
+    rows += [(i, f"http://c.org/{i}", shared) for i in (30, 31, 32, 32)]
+    rows += [(None, None, "nameless")]
     folder = str(tmp_path / "new folder")
     assert write_archives(with_clashes(table(spark, rows, PAGES)), folder) == len(rows)
 

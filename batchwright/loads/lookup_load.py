@@ -46,8 +46,8 @@ def lookup_loads(job: LoadJob, batches: Sequence[Batch]) -> Iterator["LookupLoad
 class LookupLoads:
     """Lookups that are loaded, logged and committed one by one, but share one scan of staging.
 
-    Each is compared with the scanned names in the background. Whatever keeps a lookup waiting or
-    breaks it shows in that lookup's own steps.
+    Their new members are found and written, unpublished, side by side in the background. Whatever
+    keeps a lookup waiting or breaks it shows in that lookup's own steps.
     """
 
     def __init__(self, job: LoadJob, batches: Sequence[Batch], scratch: Scratch, threads: Executor):
@@ -61,6 +61,7 @@ class LookupLoads:
             names = threads.submit(self._scan, sorted({b.src_file_date for b in batches}))
             self._control = threads.submit(job.write_control, batches)
             self._staged = {c: threads.submit(self._compare, c, names) for c in self._batches}
+            self._written = {c: threads.submit(self._write, c) for c in self._batches}
 
     def load(self, category: Category) -> list[LookupResult]:
         """One commit with the result of loading the lookup's batches one by one, oldest first."""
@@ -74,8 +75,7 @@ class LookupLoads:
                 counts.update({b: Counts(result.names_staged) for b, result in results.items()})
             with job.log.step("MERGE", batches) as counts:
                 transaction = job.transaction_for(batches, self._control.result())
-                staged.insert(transaction, job.run, self._scratch)
-                transaction.write()
+                transaction.add(category.table, self._written[category].result).write()
                 counts.update({b: Counts.merged(r.names_inserted) for b, r in results.items()})
             with job.log.step("CONTROL", batches):
                 transaction.commit()
@@ -91,6 +91,13 @@ class LookupLoads:
         own = names.result().where(f"lookup = {literal(category.lookup)} AND {is_pending}")
         return StagedNames(own, Members.read(self._job.warehouse, [category]))
 
+    def _write(self, category: Category) -> list[str]:
+        staged, job = self._staged[category].result(), self._job
+        if not staged.growing:
+            return []
+        members = staged.new_members(category, job.run, self._scratch)
+        return job.warehouse.write(category.table, members)
+
 
 def _result(staged: StagedNames, lookup: str, batch: Batch) -> LookupResult:
     day = batch.src_file_date

@@ -1,7 +1,5 @@
 """Batches that have been typed once, and are sorted into rows to merge and rows to set aside."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -33,6 +31,7 @@ class StagedBatches:
         self._faults = seen.get
         is_good = f"{feed.key.target} IS NOT NULL AND bad_columns IS NULL"
         self._good = self._rows.where(is_good).drop("rejected", "bad_columns")
+        self._repeated = self._repeated_keys()
 
     def reject_bad_values(self) -> None:
         if self._faults["bad_rows"]:
@@ -68,8 +67,7 @@ class StagedBatches:
         ).selectExpr("*", "'SUPERSEDED' AS reason", "string(NULL) AS bad_columns")
         return rows.unionByName(superseded).distinct()
 
-    @cached_property
-    def _repeated(self) -> Sized:
+    def _repeated_keys(self) -> Sized:
         """The keys with several good rows in a batch, and the id of the latest."""
         keys = aggregate(
             self._good,

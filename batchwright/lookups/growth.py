@@ -11,10 +11,11 @@ from batchwright.functions.text import fold, is_filled
 from batchwright.lookups.members import NAME_KEY, Members
 from batchwright.operators.grouping import aggregate, value_counts
 from batchwright.operators.ordered import scan_groups, sum_before
+from batchwright.operators.partitions import gather_if_tiny
 from batchwright.plans.feed import BATCH_DATE, Category
 from batchwright.plans.run import Run
 from batchwright.sources.scratch import Scratch
-from batchwright.sources.warehouse import Transaction, Warehouse
+from batchwright.sources.warehouse import Warehouse
 
 
 def category_names(extract: DataFrame, categories: Sequence[Category]) -> DataFrame:
@@ -43,7 +44,7 @@ def first_sightings(names: DataFrame, members: Members) -> DataFrame:
         earliest=f"min(struct({BATCH_DATE} AS first_batch, spelling AS member_name))",
         batches=f"collect_set({BATCH_DATE})",
     )
-    return seen.join(members.ids, NAME_KEY, "left").selectExpr(
+    return seen.join(members.ids.hint("merge"), NAME_KEY, "left").selectExpr(
         *NAME_KEY, "row_count", "earliest.*", "batches", "member_id IS NULL AS is_new"
     )
 
@@ -83,14 +84,15 @@ class StagedNames:
     """Stored ``category_names`` that have been compared with the lookups, ready to be inserted."""
 
     def __init__(self, names: DataFrame, members: Members):
-        self._members = members
-        self._sightings = first_sightings(names, members)
+        names, known = gather_if_tiny(names, members.rows)
+        self._categories = members.categories
+        self._sightings = first_sightings(names, Members(known, members.categories))
         listed = self._sightings.selectExpr("*", "explode(batches) AS batch").selectExpr(
             "lookup", "batch", "is_new AND batch = first_batch AS is_added", "0L AS member_id"
         )
         # The members join in under no batch, so that the same job finds their greatest ids.
         totals = aggregate(
-            listed.union(members.rows.selectExpr("lookup", "NULL", "false", "member_id")),
+            listed.union(known.selectExpr("lookup", "NULL", "false", "member_id")),
             ["lookup", "batch"],
             staged="count(*)",
             inserted="count_if(is_added)",
@@ -111,17 +113,20 @@ class StagedNames:
         """The lookup's greatest id once the batches up to ``batch`` have added their names."""
         return self._last_ids[lookup] + self._gain(lookup, until=batch)
 
-    def insert(self, transaction: Transaction, run: Run, scratch: Scratch) -> None:
-        """Append the new members. Existing ones are not rewritten, and so cannot change."""
-        for category in self._members.categories:
-            if gain := self._gain(category.lookup, until=date.max):
-                own = self._sightings.where(f"lookup = {literal(category.lookup)}")
-                added = number_new_names(own, self._last_ids, gain, scratch).selectExpr(
-                    f"member_id AS {category.member_id}",
-                    f"member_name AS {category.member_name}",
-                    *(f"{value} AS {column}" for column, value in run.stamp.items()),
-                )
-                transaction.append(category.table, added)
+    @property
+    def growing(self) -> list[Category]:
+        """The categories whose lookups lack any of the names."""
+        return [c for c in self._categories if self._gain(c.lookup, until=date.max)]
+
+    def new_members(self, category: Category, run: Run, scratch: Scratch) -> DataFrame:
+        """The rows to append to a lookup. Existing ones are not rewritten, and so cannot change."""
+        own = self._sightings.where(f"lookup = {literal(category.lookup)}")
+        gain = self._gain(category.lookup, until=date.max)
+        return number_new_names(own, self._last_ids, gain, scratch).selectExpr(
+            f"member_id AS {category.member_id}",
+            f"member_name AS {category.member_name}",
+            *(f"{value} AS {column}" for column, value in run.stamp.items()),
+        )
 
     def _gain(self, lookup: str, until: date) -> int:
         return sum(
@@ -138,5 +143,6 @@ def add_unseen_names(
     with Scratch(warehouse.spark, "names") as scratch:
         transaction = warehouse.transaction()
         staged = StagedNames(scratch.store(names), Members.read(warehouse, categories))
-        staged.insert(transaction, run, scratch)
+        for category in staged.growing:
+            transaction.append(category.table, staged.new_members(category, run, scratch))
         transaction.commit()

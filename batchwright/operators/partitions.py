@@ -27,6 +27,13 @@ def for_sketching(rows: DataFrame) -> DataFrame:
     return rows.coalesce(_MAX_SKETCHING_TASKS)
 
 
+def gather_if_tiny(*inputs: DataFrame) -> tuple[DataFrame, ...]:
+    """Put inputs that are tiny into one partition each, so that combining them needs no shuffle."""
+    if sum(map(estimated_bytes, inputs)) > _TRIVIAL_BYTES:
+        return inputs
+    return tuple(rows.coalesce(1) for rows in inputs)
+
+
 def spread_if_small(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Deal a small input out to all cores, ahead of work that costs far more than reading it.
 

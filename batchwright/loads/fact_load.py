@@ -44,7 +44,7 @@ def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool)
         # Neither typing nor the control rows depend on the lookups, so they need not wait for them.
         typing = threads.submit(StagedBatches, job.staged_rows(dates), feed, scratch)
         control = threads.submit(job.write_control, batches)
-        merge = FactMerge(job.warehouse, feed, job.run)
+        merge = FactMerge(job.warehouse, feed, job.run, folders=job.fact_folders())
         gains = _call_lookup_loads(job, batches, found)
 
         with job.log.step("STAGE", batches) as counts:
@@ -62,8 +62,9 @@ def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool)
             plan = merge.plan(_without_later_members(job, source, gains), len(batches) > 1)
             changes = _store_changes(merge, plan, batches, counts, scratch)
 
-            # A batch that is loaded again replaces what it had put into quarantine.
             transaction = job.transaction_for(batches, control.result())
+            transaction.point(feed.fact, job.fact_folders())
+            # A batch that is loaded again replaces what it had put into quarantine.
             transaction.drop_dates(feed.quarantine, dates).add(feed.quarantine, set_aside.result)
             if any(count.records_affected for count in counts.values()):
                 merge.write(transaction, changes)

@@ -50,6 +50,10 @@ class LoadJob:
         chosen = [folder for folder in folders if partition_of(extract, folder) in wanted]
         return select_batches(self._staging.scan(extract, chosen), dates)
 
+    def fact_folders(self) -> Sequence[str]:
+        """The state of the fact that the next merge starts from."""
+        return self.warehouse.folders_of(self.feed.fact)
+
     def control_rows(self) -> DataFrame:
         """The feed's control rows: its own, and adopted ones for the targets it has not loaded."""
         table, warehouse = self.feed.control, self.warehouse

@@ -5,6 +5,8 @@ their own. The first merge that changes anything sorts an adopted fact into that
 only the source is shuffled, and the other systems' files are not touched.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,25 @@ from batchwright.sources.warehouse import Transaction, Warehouse
 
 
 class FactMerge:
-    """One merge into a feed's fact: ``plan`` it, store its ``changes``, and ``write`` any."""
+    """One merge into a feed's fact: ``plan`` it, store its ``changes``, and ``write`` any.
+
+    It starts from the published fact, or else from the ``folders`` of an earlier one.
+    """
 
-    def __init__(self, warehouse: Warehouse, feed: Feed, run: Run, policy: MergePolicy = STANDARD):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        feed: Feed,
+        run: Run,
+        policy: MergePolicy = STANDARD,
+        folders: Sequence[str] | None = None,
+    ):
         self._feed, self._run, self._policy = feed, run, policy
         self.home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
-        self._fact = warehouse.read(feed.fact)
+        folders = warehouse.folders_of(feed.fact) if folders is None else folders
+        self._fact = warehouse.scan(feed.fact, folders)
         label = "system_{}_{}".format(*self.home.ids.values())
-        self._buckets = Buckets(warehouse, feed.fact, feed.match_key, label)
+        self._buckets = Buckets(warehouse, feed.fact, folders, feed.match_key, label)
         own = self._buckets.read() if self._buckets.folder else self.home.own_rows(self._fact)
         self._stored = with_match_key(own, feed)
 

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from math import ceil
 
@@ -17,17 +17,19 @@ _LEAST_BUCKET_BYTES = 256 * 1024
 
 
 class Buckets:
-    """The one folder of a table that is bucketed by the text column ``key``, if there is one.
+    """The one of a table's ``folders`` that is bucketed by the text column ``key``, if any is.
 
     Its name holds a ``label`` and the number of buckets. To any other reader it is plain Parquet.
     Spark knows bucketing only through its catalog, so an external table names the folder briefly.
     """
 
-    def __init__(self, warehouse: Warehouse, table: Table, key: str, label: str = "rows"):
+    def __init__(
+        self, warehouse: Warehouse, table: Table, folders: Sequence[str], key: str, label: str
+    ):
         self._warehouse, self._table, self._key, self._label = warehouse, table, key, label
         self._layout = Table(table.name, {**table.columns, key: "string"})
         self.folder, self.count = None, 0
-        for folder in warehouse.folders_of(table):
+        for folder in folders:
             if found := re.search(rf"/{re.escape(label)}_in_(\d+)_buckets$", folder):
                 self.folder, self.count = folder, int(found[1])
 

@@ -41,7 +41,8 @@ class CurrentStateStream(StreamJob):
 
     def apply(self, rows: DataFrame, trigger: int) -> None:
         key, transaction = self._feed.match_key, self.warehouse.transaction()
-        buckets = Buckets(self.warehouse, self.table, key)
+        folders = self.warehouse.folders_of(self.table)
+        buckets = Buckets(self.warehouse, self.table, folders, key, "keys")
         stored = buckets.read() if buckets.folder else self.warehouse.read(self.table)
         with Scratch(self.warehouse.spark, "trigger") as scratch:
             dates = f"collect_set({BATCH_DATE})"

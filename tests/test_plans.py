@@ -65,7 +65,8 @@ def test_from_the_second_merge_on_the_fact_is_not_shuffled(spark, tmp_path, as_i
     rows = [extract_row(1, JAN, order_no="O7", note="seven"), extract_row(2, JAN, order_no="new")]
     warehouse = made_up.new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
     upsert_extract(warehouse, ORDERS, TRIAL_RUN)
-    buckets = Buckets(warehouse, ORDERS.fact, ORDERS.match_key, "system_4_1")
+    folders = warehouse.folders_of(ORDERS.fact)
+    buckets = Buckets(warehouse, ORDERS.fact, folders, ORDERS.match_key, "system_4_1")
     files = list(Path(buckets.folder.removeprefix("file:")).glob("*.parquet"))
     assert len(files) == buckets.count > 1
 

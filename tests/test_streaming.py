@@ -79,11 +79,12 @@ def test_repeated_trigger_loads_a_batch_once(spark, tmp_path):
 @pytest.mark.parametrize("delay", [timedelta(0), timedelta(hours=-1)], ids=["equal", "falling"])
 def test_batch_split_over_triggers_equals_the_batch_loaded_whole(spark, tmp_path, delay):
     files = [
-        [{"order_no": "A", "total": "1"}, {"order_no": "B", "total": "?"}],
-        [{"order_no": "C", "status": "Paid"}, {"order_no": "A", "total": "2"}],
-        [{"order_no": "D", "status": "Lost"}, {"total": "3"}],
+        [{"order_no": "A", "total": "1"}, {"total": "?"}, {"order_no": "B", "total": "4"}],
+        [{"order_no": "C", "status": "Paid"}, {"order_no": "a", "total": "2"}],
+        [{"order_no": "D", "status": "Lost", "total": "?"}, {"order_no": "B"}],
     ]
-    stream, rows = Deliveries(spark, tmp_path, lambda w: LoadStream(w, ORDERS, TRIAL_RUN)), []
+    orders, rows = [made_up.stored_order("B")], []
+    stream = Deliveries(spark, tmp_path, lambda w: LoadStream(w, ORDERS, TRIAL_RUN), orders=orders)
     for number, file in enumerate(files):
         arrived = {"loaded_at": made_up.arrival(JAN) + number * delay}
         part = [extract_row(len(rows) + i, JAN, **row, **arrived) for i, row in enumerate(file)]
@@ -91,12 +92,24 @@ def test_batch_split_over_triggers_equals_the_batch_loaded_whole(spark, tmp_path
         rows += part
 
     (tmp_path / "whole").mkdir()
-    whole = made_up.new_warehouse(spark, tmp_path / "whole", order_extract=rows)
+    whole = made_up.new_warehouse(spark, tmp_path / "whole", order_extract=rows, orders=orders)
     load_backlog(LoadJob(whole, ORDERS, TRIAL_RUN))
     assert_same_rows(*(rows_of(fact_by_name(each, ORDERS)) for each in (streamed, whole)))
     for table in (ORDERS.quarantine, ORDERS.extract):
         assert_same_rows(rows_of(streamed.read(table)), rows_of(whole.read(table)))
-    assert values(streamed.read(CONTROL), "src_tbl_rec_cnt") == [(6,), (6,)]
+    assert values(streamed.read(CONTROL), "src_tbl_rec_cnt") == [(len(rows),)] * 2
+
+
+def test_triggers_may_end_in_the_middle_of_a_batch(spark, tmp_path):
+    days = [JAN, FEB, FEB, MAR, MAR]
+    rows = [extract_row(i, day, order_no="aAbBb"[i], total=str(i)) for i, day in enumerate(days)]
+    warehouse = made_up.new_warehouse(spark, tmp_path)
+    for trigger, part in enumerate([rows[:2], rows[2:4], rows[4:]]):
+        LoadStream(warehouse, ORDERS).apply(inline_rows(spark, part, ORDERS.extract.ddl), trigger)
+    assert values(warehouse.read(ORDERS.fact), "order_id", "amount") == [("a", 1), ("b", 4)]
+    assert values(warehouse.read(ORDERS.quarantine), "row_id", "reason") == [(3, "SUPERSEDED")]
+    counts = values(warehouse.read(CONTROL), "src_file_date", "src_tbl_rec_cnt")
+    assert counts == sorted([(JAN, 1), (FEB, 2), (MAR, 2)] * 2)
 
 
 def test_trigger_that_dies_between_staging_and_its_commit_is_finished_once(spark, tmp_path):

@@ -12,9 +12,18 @@ from pyspark.sql import DataFrame
 from batchwright.llm.corpus import id_and_text
 from batchwright.llm.lm_training import LanguageModel
 from batchwright.llm.ngram_trie import STEPS_PER_DECADE, open_trie
-from batchwright.llm.ngrams import LOOKUPS, Lanes, Layout, address_lookups, arriving_lookups
+from batchwright.llm.ngrams import (
+    LOOKUPS,
+    PARTIAL_SUMS,
+    Lanes,
+    Layout,
+    Sums,
+    address_lookups,
+    address_sums,
+    arriving_lookups,
+    total_sums,
+)
 from batchwright.llm.tasks import Batches, Columns, dealt_to_tasks, groups, map_batches, portions
-from batchwright.operators.grouping import aggregate
 from batchwright.session import shuffle_partitions
 
 
@@ -32,19 +41,14 @@ def score_texts(
     lanes = Lanes.of(model.loads, shuffle_partitions(docs.sparkSession))
     texts = id_and_text(docs, id_column, text_column).where("doc_id IS NOT NULL")
     lookups = map_batches(texts, _ask, LOOKUPS, layout=model.layout, lanes=lanes)
-    parts = map_batches(
-        dealt_to_tasks(lookups, "task", lanes.tasks, ["shard"]),
-        _answer,
-        "doc_id bigint, tokens bigint, known bigint, base double, steps bigint",
-        model=model,
-    )
-    return aggregate(
-        parts,
-        ["doc_id"],
-        n_tokens="sum(tokens)",
-        n_known="sum(known)",
-        base_score="sum(base)",
-        score=f"sum(steps) / {STEPS_PER_DECADE}",
+    by_shard = dealt_to_tasks(lookups, "task", lanes.tasks, ["shard"])
+    partial = map_batches(by_shard, _answer, PARTIAL_SUMS, model=model, tasks=lanes.tasks)
+    return total_sums(partial, lanes.tasks, ["tokens", "known", "base_score", "steps"]).selectExpr(
+        "doc_id",
+        "bigint(tokens) AS n_tokens",
+        "bigint(known) AS n_known",
+        "base_score",
+        f"steps / {STEPS_PER_DECADE} AS score",
     )
 
 
@@ -54,15 +58,14 @@ def _ask(batches: Batches, layout: Layout, lanes: Lanes) -> Iterator[Columns]:
         yield address_lookups(windows, np.repeat(batch["doc_id"].to_numpy(), tokens), layout, lanes)
 
 
-def _answer(batches: Batches, model: LanguageModel) -> Iterator[Columns]:
+def _answer(batches: Batches, model: LanguageModel, tasks: int) -> Iterator[Columns]:
+    return address_sums(_look_up(batches, model), tasks)
+
+
+def _look_up(batches: Batches, model: LanguageModel) -> Iterator[Sums]:
     for shard, rows in groups(batches, "shard"):
         with open_trie(f"{model.folder}/{model.shard_name(shard)}") as trie:
             for lookups in arriving_lookups(rows, model.layout.order):
                 counts, steps = trie.look_up(lookups.windows)
-                yield {
-                    "doc_id": lookups.doc_ids,
-                    "tokens": lookups.lengths,
-                    "known": lookups.per_run(np.sign(counts)),
-                    "base": lookups.per_run(np.log10((counts + 1) / model.unigram_total)),
-                    "steps": lookups.per_run(steps),
-                }
+                base = np.log10((counts + 1) / model.unigram_total)
+                yield lookups.summed(np.ones_like(counts), np.sign(counts), base, steps)

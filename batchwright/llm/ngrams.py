@@ -6,7 +6,7 @@ compressed blocks, which takes a fraction of the bytes and time that one Spark r
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,8 +27,13 @@ NOTHING, BOUNDARY, UNKNOWN = 0, 1, 2
 FIRST_WORD = 3
 
 LOOKUPS = "task int, shard int, windows binary, runs binary"
+PARTIAL_SUMS = "task int, sums binary"
+
+# Document ids, and a row of numbers for each.
+Sums = tuple[np.ndarray, np.ndarray]
 
 _UNPACKED_AT_ONCE = 12 << 20
+_SUMS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -99,8 +104,10 @@ class Lookups:
     doc_ids: np.ndarray
     lengths: np.ndarray
 
-    def per_run(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts_of(self.lengths))
+    def summed(self, *values: np.ndarray) -> Sums:
+        """Each run's document, and its sums of some values that every window has."""
+        starts = starts_of(self.lengths)
+        return self.doc_ids, np.column_stack([np.add.reduceat(v, starts) for v in values])
 
 
 def pack(*columns: np.ndarray) -> bytes:
@@ -180,6 +187,49 @@ def arriving_lookups(batches: Batches, order: int) -> Iterator[Lookups]:
         yield Lookups(unpack(batch["windows"], order), doc_ids, lengths)
 
 
+def address_sums(parts: Iterable[Sums], tasks: int) -> Iterator[Columns]:
+    """Rows of ``PARTIAL_SUMS`` that take what a task has found to the tasks of the documents."""
+    for doc_ids, sums in _combined(parts):
+        homes = scramble(doc_ids) % np.uint64(tasks)
+        order = np.lexsort((doc_ids, homes))
+        starts = run_starts(homes[order])
+        blocks = pack_runs(starts, doc_ids[order], sums[order].view(np.uint64))
+        yield {"task": homes[order[starts]], "sums": blocks}
+
+
+def total_sums(partial: DataFrame, tasks: int, names: Sequence[str]) -> DataFrame:
+    """From rows of ``PARTIAL_SUMS``, one row per ``doc_id`` with a double for each name."""
+    schema = ", ".join(["doc_id bigint", *(f"{name} double" for name in names)])
+    sums = map_batches(partial.repartitionById(tasks, "task"), _add_up, schema, names=names)
+    return aggregate(sums, ["doc_id"], **{name: f"sum({name})" for name in names})
+
+
+def _add_up(batches: Batches, names: Sequence[str]) -> Iterator[Columns]:
+    blocks = (b["sums"] for b in portions(batches, "sums", _UNPACKED_AT_ONCE, _unpacked_bytes))
+    records = (unpack(some, 1 + len(names)) for some in blocks)
+    parts = ((some[:, 0].view(np.int64), some[:, 1:].view(np.float64)) for some in records)
+    for doc_ids, sums in _combined(parts):
+        yield {"doc_id": doc_ids, **dict(zip(names, sums.T, strict=True))}
+
+
+def _combined(parts: Iterable[Sums]) -> Iterator[Sums]:
+    """Add up the rows of each document, within a bounded number of rows at a time."""
+
+    def added_up() -> Sums:
+        doc_ids, sums = map(np.concatenate, zip(*held, strict=True))
+        distinct, totals = sum_by_row(doc_ids.view(np.uint64)[:, None], sums.astype(np.float64))
+        return distinct.ravel().view(np.int64), totals
+
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        if (rows := rows + len(part[0])) >= _SUMS_AT_ONCE:
+            yield added_up()
+            held, rows = [], 0
+    if rows:
+        yield added_up()
+
+
 def _unpacked_bytes(blocks: pa.BinaryArray) -> np.ndarray:
     return np.fromiter(map(zstandard.frame_content_size, blocks.to_pylist()), np.int64)
 

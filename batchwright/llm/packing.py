@@ -23,6 +23,9 @@ from batchwright.llm.token_ids import encoder_for
 # A sequence id holds its lane above this many bits.
 _SEQUENCE_BITS = 36
 
+# Each distinct word of a portion is encoded once, so large portions pay.
+_PORTION_BYTES = 8 << 20
+
 
 class OpenBins:
     """At most ``limit`` open bins. Bit f of a bitset says whether one has exactly f free places."""
@@ -144,7 +147,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _cut(batches: Batches, path: str, capacity: int, end_id: int) -> Iterator[Columns]:
-    for batch in portions(batches, "text"):
+    for batch in portions(batches, "text", _PORTION_BYTES):
         ids, bounds = encoder_for(path).encode(batch["text"])
         stream = np.insert(ids, bounds[1:], end_id).astype("<u4")
         totals = np.diff(bounds) + 1

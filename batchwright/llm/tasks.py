@@ -26,9 +26,10 @@ from batchwright.sources.scratch import Scratch
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
-PORTION_BYTES = 8 << 20
+PORTION_BYTES = 4 << 20
 
 _ROW_OVERHEAD_BYTES = 64
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipping = threading.Lock()
@@ -38,13 +39,23 @@ _shipped_to: set[str] = set()
 def map_batches(
     rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str, /, **arguments: Any
 ) -> DataFrame:
-    """Call ``function(batches, **arguments)`` in each task; it yields columns by name."""
-    _ship_package(rows.sparkSession)
+    """Call ``function(batches, **arguments)`` in each task; it yields columns by name.
+
+    A session that has not chosen a size for Arrow batches gets that of a portion. Spark's own is 64
+    MB, of which a task holds several copies outside the heap.
+    """
+    spark = rows.sparkSession
+    _ship_package(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, PORTION_BYTES)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in function(batches, **arguments):
             yield pa.RecordBatch.from_pydict(columns, schema=layout)
+        # A worker outlives its task, and would otherwise sit on its peak while it is idle.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     run.__name__ = function.__name__
     return rows.mapInArrow(run, schema)

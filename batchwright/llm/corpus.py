@@ -46,8 +46,8 @@ def tokenizer_path(file: str) -> str:
     return file if os.path.isabs(file) else os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
-def bounded_sample(docs: DataFrame, max_bytes: int, stratum: str = "0") -> DataFrame:
-    """A reproducible sample of whole texts: at most ``max_bytes`` for each value of ``stratum``.
+def bounded_sample(docs: DataFrame, max_bytes: int, stratum: str | None = None) -> DataFrame:
+    """A reproducible sample of whole texts: at most ``max_bytes``, in all or per ``stratum``.
 
     ``docs`` has ``doc_id`` and ``text``. A hash of the id puts each row on one of some thousand
     steps, and steps are taken for as long as their measured bytes fit. So nothing is sorted, and a
@@ -55,13 +55,19 @@ def bounded_sample(docs: DataFrame, max_bytes: int, stratum: str = "0") -> DataF
     """
     draw = f"log2(1D + shiftrightunsigned(xxhash64(doc_id), 1)) * {_DRAWS_PER_HALVING}"
     stepped = docs.selectExpr(
-        "*", f"{stratum} AS _stratum", f"int({draw}) AS _step", "octet_length(text) + 1L AS _bytes"
+        "*",
+        f"{stratum or 0} AS _stratum",
+        f"int({draw}) AS _step",
+        "octet_length(text) + 1L AS _bytes",
     ).where(f"_bytes <= {max_bytes}")
     steps = aggregate(stepped, ["_stratum", "_step"], _bytes="sum(_bytes)").selectExpr(
         "_stratum", "_step", "sum(_bytes) OVER (PARTITION BY _stratum ORDER BY _step) AS _total"
     )
     last = aggregate(steps.where(f"_total <= {max_bytes}"), ["_stratum"], _last="max(_step)")
-    limited = join_dimension(stepped, store_sized(last), ["_stratum"], "inner")
+    if stratum:
+        limited = join_dimension(stepped, store_sized(last), ["_stratum"], "inner")
+    else:
+        limited = stepped.withColumn("_last", F.lit(last.selectExpr("max(_last)").first()[0]))
     return limited.where("_step <= _last").select(docs.columns)
 
 

@@ -15,6 +15,8 @@ Space-Efficient Storage", 2012), so that scoring a token takes one value from on
 import io
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import starmap
 from math import ceil, log10
 
 import numpy as np
@@ -30,7 +32,8 @@ from batchwright.llm.ngrams import (
     Layout,
     commonest_words,
     deal_counts,
-    merge_counts,
+    dealt_by_shard,
+    merged_counts,
     pack,
     pack_runs,
     unpack,
@@ -38,12 +41,10 @@ from batchwright.llm.ngrams import (
 from batchwright.llm.tasks import (
     Batches,
     Columns,
-    dealt_to_tasks,
     groups,
     map_batches,
     open_shared,
     releasing_shuffles,
-    task_number,
     whole,
 )
 from batchwright.sources.folders import Folder
@@ -54,6 +55,9 @@ _LISTED_WORDS = 1 << 18
 _LEAST_REPEATS = 3
 _HOT_SHARE_OF_SHARD = 1 / 16
 
+# Every task gets one number per shard. Beyond this many, shards grow larger instead.
+_MOST_SHARDS = 1 << 20
+
 _DESCRIPTION = "model.npz"
 _MESSAGES = "shard int, sender int, size bigint, block binary"
 
@@ -126,18 +130,19 @@ def train_language_model(
     with releasing_shuffles(spark), Scratch(spark, "ngrams") as scratch:
         tokens, listed, counts = commonest_words(texts, _LISTED_WORDS, _LEAST_REPEATS)
         hot = FIRST_WORD + int(np.count_nonzero(counts > shard_tokens * _HOT_SHARE_OF_SHARD))
-        layout = SuffixLayout(order, max(1, ceil(tokens / shard_tokens)), listed, hot)
+        shards = min(max(1, ceil(tokens / shard_tokens)), _MOST_SHARDS)
+        layout = SuffixLayout(order, shards, listed, hot)
 
         schema = "shard int, tokens bigint, cold_words bigint, block binary"
         counted = scratch.store(
-            map_batches(deal_counts(texts, layout), _count_shard, schema, layout=layout)
+            map_batches(deal_counts(texts, layout), _count_shards, schema, layout=layout)
         )
         totals = counted.drop("block").toArrow().sort_by("shard")
         distinct = int(totals["cold_words"].to_numpy().sum()) + hot - FIRST_WORD + (tokens > 0)
         model = LanguageModel(target.path, layout, totals["tokens"].to_numpy(), distinct)
 
         def delivered(messages: DataFrame) -> DataFrame:
-            return dealt_to_tasks(messages, "shard", layout.shards, ["shard", "sender"])
+            return dealt_by_shard(messages, layout, "sender")
 
         # The successors of a context lie in many shards, so its totals are summed in yet another.
         shares = map_batches(counted, _report_contexts, _MESSAGES, layout=layout)
@@ -194,8 +199,13 @@ class _Nodes:
         return scores
 
 
-def _count_shard(batches: Batches, layout: SuffixLayout) -> Iterator[Columns]:
-    windows, counts = merge_counts(batches, layout.order)
+def _count_shards(batches: Batches, layout: SuffixLayout) -> Iterator[Columns]:
+    return starmap(partial(_count_shard, layout), merged_counts(batches, layout.order))
+
+
+def _count_shard(
+    layout: SuffixLayout, shard: int, windows: np.ndarray, counts: np.ndarray
+) -> Columns:
     tokens, grams, repeats = counts.sum(), [], []
     for last in range(layout.order - 1, 0, -1):
         is_node = (windows[:, last] != NOTHING) & (counts > 1)
@@ -208,8 +218,8 @@ def _count_shard(batches: Batches, layout: SuffixLayout) -> Iterator[Columns]:
     hot = np.zeros((layout.hot - BOUNDARY, layout.order), np.uint64)
     hot[:, 0] = np.arange(BOUNDARY, layout.hot)
     words, counts = sum_by_row(np.concatenate([windows, hot]), np.pad(counts, (0, len(hot))))
-    yield {
-        "shard": [task_number()],
+    return {
+        "shard": [shard],
         "tokens": [tokens],
         "cold_words": [cold_words],
         "block": [pack(np.concatenate([*grams, words]), np.concatenate([*repeats, counts]))],

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchwright.llm.arrays import run_starts, scramble, starts_of, sum_by_row
-from batchwright.llm.tasks import Batches, Columns, map_batches, portions
+from batchwright.llm.tasks import Batches, Columns, dealt_to_tasks, groups, map_batches, portions
 from batchwright.llm.words import split_words
 from batchwright.operators.grouping import aggregate
+from batchwright.session import shuffle_partitions
 
 # Ids that stand for no word: the padding of a short window, a text's ends, and any unknown word.
 NOTHING, BOUNDARY, UNKNOWN = 0, 1, 2
@@ -143,21 +144,25 @@ def commonest_words(
     return int(counts[:1].sum()), top["word"][1:].to_numpy().view(np.uint64), counts[1:]
 
 
+def dealt_by_shard(rows: DataFrame, layout: Layout, *order: str) -> DataFrame:
+    """Deal the shards out to the tasks in turn. A task works through its own one at a time."""
+    tasks = min(layout.shards, shuffle_partitions(rows.sparkSession))
+    numbered = rows.selectExpr("*", f"shard % {tasks} AS task")
+    return dealt_to_tasks(numbered, "task", tasks, ["shard", *order])
+
+
 def deal_counts(texts: DataFrame, layout: Layout) -> DataFrame:
-    """Blocks of partly summed ``counts`` of all windows, each shard in the task of its number."""
+    """Blocks of partly summed ``counts`` of all windows, at least one for every ``shard``."""
     partial = map_batches(texts.select("text"), _count, "shard int, counts binary", layout=layout)
-    return partial.repartitionById(layout.shards, "shard")
+    nothing = F.lit(pack(np.empty((0, layout.order + 1))))
+    shards = texts.sparkSession.range(0, layout.shards, 1, 1).select(F.expr("int(id)"), nothing)
+    return dealt_by_shard(partial.union(shards), layout)
 
 
-def merge_counts(batches: Batches, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's distinct windows and their counts. Memory follows these, not the repeats."""
-    merged, waiting = np.empty((0, order + 1), np.uint64), []
-    for batch in portions(batches, "counts", _UNPACKED_AT_ONCE, _unpacked_bytes):
-        if sum(map(len, waiting)) > 2 * len(merged):
-            merged, waiting = np.column_stack(_summed([merged, *waiting])), []
-        waiting.append(unpack(batch["counts"], order + 1))
-    windows, counts = _summed([merged, *waiting])
-    return windows, counts.astype(np.int64)
+def merged_counts(batches: Batches, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard with its distinct windows and their counts. Memory follows these, not repeats."""
+    for shard, rows in groups(batches, "shard"):
+        yield shard, *_merge(rows, order)
 
 
 def address_lookups(
@@ -234,9 +239,19 @@ def _unpacked_bytes(blocks: pa.BinaryArray) -> np.ndarray:
     return np.fromiter(map(zstandard.frame_content_size, blocks.to_pylist()), np.int64)
 
 
-def _summed(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    records = np.concatenate(parts)
-    return sum_by_row(records[:, :-1], records[:, -1])
+def _merge(batches: Batches, order: int) -> tuple[np.ndarray, np.ndarray]:
+    def summed() -> tuple[np.ndarray, np.ndarray]:
+        records = np.concatenate(parts)
+        parts.clear()
+        return sum_by_row(records[:, :-1], records[:, -1])
+
+    parts = []
+    for batch in portions(batches, "counts", _UNPACKED_AT_ONCE, _unpacked_bytes):
+        if parts and sum(map(len, parts)) > 3 * len(parts[0]):
+            parts.append(np.column_stack(summed()))
+        parts.append(unpack(batch["counts"], order + 1))
+    windows, counts = summed()
+    return windows, counts.view(np.int64)
 
 
 def _count_words(batches: Batches, least: int) -> Iterator[Columns]:

@@ -13,10 +13,8 @@ from batchwright.loads.drill import break_and_rerun, stop_and_restart
 from batchwright.loads.execution_log import task_name
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
-from batchwright.loads.release import awaiting_correction, release_rows
 from batchwright.lookups.members import Members, fact_by_name
 from batchwright.monitoring.batches import target_totals
-from batchwright.operators.conform import bad_values
 from batchwright.operators.control import fact_control, pending_loads
 from batchwright.operators.grouping import aggregate
 from batchwright.plans.applications import APPLICATIONS, REQUISITIONS
@@ -187,17 +185,6 @@ def account_for_rows(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -
     return sizes.join(set_aside, BATCH_DATE, "left").fillna(0).selectExpr("*", merged)
 
 
-def release_quarantine(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
-    """What becomes of each row that a tolerant load rejects, once its bad values are blanked."""
-    job = _trial(spark, location, run)
-    backlog.load_backlog(job)
-    waiting = awaiting_correction(job.warehouse.read(APPLICATIONS.quarantine))
-    corrections = bad_values(waiting, APPLICATIONS).selectExpr("*", "NULL AS new_text")
-    release_rows(job.warehouse, APPLICATIONS, corrections, run)
-    judged = job.warehouse.read(APPLICATIONS.quarantine).where("outcome IS NOT NULL")
-    return judged.selectExpr("row_id", BATCH_DATE, *APPLICATIONS.release_columns)
-
-
 def rebuild_applications(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """The applications as a backfill from nothing but the retained extracts would make them."""
     branch = open_branch(spark, location, only=[APPLICATIONS.extract, SOURCE_REGISTRY])

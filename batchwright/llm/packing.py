@@ -8,10 +8,10 @@ Bin Packing: Best Is Better than First", 2001).
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import pairwise
 from math import ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from batchwright.llm.arrays import ranges
 from batchwright.llm.corpus import id_and_text, tokenizer_path
 from batchwright.llm.tasks import Batches, Columns, groups, map_batches, portions
 from batchwright.llm.token_ids import encoder_for
+from batchwright.llm.words import cut_bytes
 
 # A sequence id holds its lane above this many bits.
 _SEQUENCE_BITS = 36
@@ -148,8 +149,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _cut(batches: Batches, path: str, capacity: int, end_id: int) -> Iterator[Columns]:
     for batch in portions(batches, "text", _PORTION_BYTES):
-        ids, bounds = encoder_for(path).encode(batch["text"])
-        stream = np.insert(ids, bounds[1:], end_id).astype("<u4")
+        ids = encoder_for(path).encode(batch["text"])
+        bounds = ids.offsets.to_numpy()
+        stream = np.insert(ids.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
         totals = np.diff(bounds) + 1
         counts = -(-totals // capacity)
         owner = np.repeat(np.arange(len(batch)), counts)
@@ -161,7 +163,7 @@ def _cut(batches: Batches, path: str, capacity: int, end_id: int) -> Iterator[Co
             "piece": piece,
             "start": end - length,
             "length": length,
-            "ids": [stream[a:b].tobytes() for a, b in pairwise([0, *np.cumsum(length)])],
+            "ids": cut_bytes(stream, stream.itemsize * np.cumsum([0, *length]), pa.binary()),
         }
 
 

@@ -1,15 +1,13 @@
 """Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library."""
 
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
-from batchwright.llm.arrays import ranges
-from batchwright.llm.words import bytes_of
+from batchwright.llm.words import bytes_of, cut_bytes
 
 _WORDS_PER_CALL = 256
 
@@ -38,36 +36,29 @@ class Encoder:
         widths |= {token_id: len(token.content.encode()) for token_id, token in added.items()}
         self._widths = np.bincount(list(widths), list(widths.values())).astype(np.int64)
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and where those of each text begin and the last end."""
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text."""
         if not self._is_wordwise:
             return self._encode_each(texts)
         words, firsts = _cut_before_spaces(texts)
         coded = words.dictionary_encode()
-        ids, starts, lengths = self._encode_words(coded.dictionary)
-        used = coded.indices.to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(lengths[used])])[firsts]
-        return ids[ranges(starts[used], lengths[used])], bounds
+        per_word = self._encode_words(coded.dictionary).take(coded.indices)
+        return pa.ListArray.from_arrays(per_word.offsets.take(firsts), per_word.values)
 
-    def _encode_words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, and the start and length of each word's. Inner words share calls, as lines."""
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Words that can be cut apart again share calls, and are told apart by their bytes."""
         is_inner = pc.match_substring_regex(words, r"(?s)^ .*[!-~]$").to_numpy(False)
         data, offsets = bytes_of(words.filter(is_inner))
-        lines = _strings(data, np.append(offsets[::_WORDS_PER_CALL], offsets[-1]))
-        inner_ids, _ = self._encode_each(lines)
-        inner = np.searchsorted(np.cumsum(self._widths[inner_ids]), offsets, side="right")
-        outer_ids, outer = self._encode_each(words.filter(~is_inner))
+        lines = cut_bytes(data, np.append(offsets[::_WORDS_PER_CALL], offsets[-1]), pa.string())
+        ids = self._encode_each(lines).values
+        bounds = np.searchsorted(np.cumsum(self._widths[ids]), offsets, side="right")
+        parts = [pa.ListArray.from_arrays(bounds, ids), self._encode_each(words.filter(~is_inner))]
+        places = np.where(is_inner, np.cumsum(is_inner), len(parts[0]) + np.cumsum(~is_inner))
+        return pa.concat_arrays(parts).take(places - 1)
 
-        starts, lengths = np.empty((2, len(words)), np.int64)
-        starts[is_inner], lengths[is_inner] = inner[:-1], np.diff(inner)
-        starts[~is_inner], lengths[~is_inner] = outer[:-1] + len(inner_ids), np.diff(outer)
-        return np.concatenate([inner_ids, outer_ids]), starts, lengths
-
-    def _encode_each(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        lists = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        bounds = np.cumsum([0, *map(len, lists)])
-        return np.fromiter(chain.from_iterable(lists), np.uint32, bounds[-1]), bounds
+    def _encode_each(self, texts: pa.StringArray) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+        return pa.array([np.array(e.ids, np.uint32) for e in encodings], pa.list_(pa.uint32()))
 
 
 @cache
@@ -83,9 +74,4 @@ def _cut_before_spaces(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarra
     is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return _strings(data, cuts), np.searchsorted(cuts, offsets)
-
-
-def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
-    bounds = pa.py_buffer(offsets.astype(np.int32))
-    return pa.StringArray.from_buffers(len(offsets) - 1, bounds, pa.py_buffer(data))
+    return cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, offsets)

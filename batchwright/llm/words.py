@@ -42,3 +42,9 @@ def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, bounds, data = values.buffers()
     offsets = np.frombuffer(bounds, np.int64, len(values) + 1, 8 * values.offset)
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Strings or blobs that are views of the bytes of ``data`` between ``offsets``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)

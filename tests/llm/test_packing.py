@@ -51,8 +51,7 @@ def sequences_of(packed, capacity):
 @given(texts=st.lists(TRICKY_TEXTS | st.text(max_size=20), min_size=1, max_size=5))
 def test_batched_ids_equal_those_of_the_tokenizer(tokenizers, texts):
     for path, tokenizer in tokenizers.items():
-        ids, bounds = encoder_for(path).encode(pa.array(["skipped", *texts])[1:])
-        found = [part.tolist() for part in np.split(ids, bounds)[1:-1]]
+        found = encoder_for(path).encode(pa.array(["skipped", *texts])[1:]).to_pylist()
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 

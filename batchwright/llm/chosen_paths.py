@@ -24,8 +24,8 @@ TOKENS = 128
 _SLOWEST_SHRINKING = 4
 
 # A leaf is compared in blocks of no more sets, or shingles, than these.
-_BLOCK_SETS = 512
-_BLOCK_SHINGLES = 500_000
+_BLOCK_SETS = 256
+_BLOCK_SHINGLES = 250_000
 
 
 def agreement_odds(similarity: float) -> np.ndarray:

@@ -19,6 +19,7 @@ from batchwright.llm.corpus import id_and_text
 from batchwright.llm.tasks import (
     Batches,
     Columns,
+    dealt_to_tasks,
     groups,
     map_batches,
     portions,
@@ -134,8 +135,12 @@ def overlaps(elements: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
 
 
 def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every tile of its leaves in which its block takes part."""
+    """Each set once for every tile of its leaves in which its block takes part.
+
+    The tiles of a leaf get consecutive numbers, so that they go to different tasks.
+    """
     members = sets.selectExpr("set_id", "copies", "size", "sketch", "leaves", "inline(leaves)")
+    later = "greatest(block, facing)"
     return (
         members.selectExpr(
             "* EXCEPT (leaves)",
@@ -145,7 +150,7 @@ def _tiles(sets: DataFrame) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
         .selectExpr(
             "* EXCEPT (bucket, blocks, block, facing)",
-            "xxhash64(bucket, least(block, facing), greatest(block, facing)) AS tile",
+            f"shiftright(bucket, 1) + {later} * ({later} + 1) DIV 2 + least(block, facing) AS tile",
             "int(sign(block - facing)) AS side",
         )
     )
@@ -154,7 +159,8 @@ def _tiles(sets: DataFrame) -> DataFrame:
 def _by_tile(rows: DataFrame) -> DataFrame:
     """A fixed number of tasks, because these rows cost far more than their bytes suggest."""
     tasks = shuffle_partitions(rows.sparkSession)
-    return rows.repartition(tasks, "tile").sortWithinPartitions("tile", "set_id")
+    numbered = rows.selectExpr("*", f"int(pmod(tile, {tasks})) AS task")
+    return dealt_to_tasks(numbered, "task", tasks, ["tile", "set_id"])
 
 
 def _verdicts(sets: DataFrame, linked: DataFrame) -> DataFrame:

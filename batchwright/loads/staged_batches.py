@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from batchwright.loads.batches import BatchRejected
-from batchwright.operators.conform import conform, fault_reason, key_problems
+from batchwright.operators.conform import conform, key_problems, rejected_rows
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, store_sized
 from batchwright.plans.feed import BATCH_DATE, Feed
@@ -55,9 +55,7 @@ class StagedBatches:
 
     def set_aside(self) -> DataFrame | None:
         """Every other raw row, once, with ``reason`` and ``bad_columns``; None if there is none."""
-        faulty = self._rows.where(f"{self._feed.key.target} IS NULL OR bad_columns IS NOT NULL")
-        reason = fault_reason(f"{self._feed.key.target} IS NULL")
-        rows = faulty.selectExpr("rejected.*", f"{reason} AS reason", "bad_columns")
+        rows = rejected_rows(self._rows, self._feed)
         if not self._repeated.size:
             return rows.distinct() if self._faults["faulty_rows"] else None
         rivals = join_dimension(self._good, self._repeated, self._batch_key, "inner")

@@ -49,10 +49,11 @@ def read_fields(
 def conform(extract: DataFrame, feed: Feed, keep_rejected: bool = False) -> DataFrame:
     """One conformed row per extract row.
 
-    ``keep_rejected`` adds the struct ``rejected``: the raw row if it is not good, and else null.
+    ``keep_rejected`` adds ``rejected``: the raw texts of a row that is not good, and else null.
     """
     bad_columns = names_where({f.source: _is_bad(f) for f in feed.strict_fields})
-    whole = [f"struct({', '.join(feed.extract.columns)}) AS _whole"] if keep_rejected else []
+    texts = ", ".join(field.source for field in feed.fields)
+    whole = [f"array({texts}) AS _whole"] if keep_rejected else []
     rows = _beside_raw_text(spread_if_small(extract), feed.fields, [*ARRIVAL_ORDER, *whole])
     columns = [
         *ARRIVAL_ORDER,
@@ -72,24 +73,28 @@ def good_rows(conformed: DataFrame, feed: Feed) -> DataFrame:
     return keep_where(conformed, is_good).drop("bad_columns")
 
 
+def rejected_rows(conformed: DataFrame, feed: Feed) -> DataFrame:
+    """The rows that were kept as ``rejected``, raw again, with ``bad_columns`` and ``reason``."""
+    texts = {field.source: f"rejected[{place}]" for place, field in enumerate(feed.fields)}
+    reason = _fault_reason(texts[feed.key.source])
+    return conformed.where("rejected IS NOT NULL").selectExpr(
+        *(f"{texts.get(column, column)} AS {column}" for column in feed.extract.columns),
+        "bad_columns",
+        f"{reason} AS reason",
+    )
+
+
 def latest_good_rows(conformed: DataFrame, feed: Feed, per_batch: bool = False) -> DataFrame:
     """The latest good row of each key, over all batches or within each."""
     by = [feed.match_key, BATCH_DATE] if per_batch else [feed.match_key]
     return latest_rows(good_rows(conformed, feed), by, ARRIVAL_ORDER)
 
 
-def fault_reason(is_key_blank: str) -> str:
-    """Why a row with ``bad_columns`` is not good: BLANK_KEY, BAD_VALUE, or null if it is."""
-    return f"""CASE WHEN {is_key_blank} THEN 'BLANK_KEY'
-                    WHEN bad_columns IS NOT NULL THEN 'BAD_VALUE' END"""
-
-
 def with_faults(extract: DataFrame, feed: Feed) -> DataFrame:
-    """Raw rows plus ``bad_columns`` and their ``fault_reason`` as ``reason``."""
+    """Raw rows plus ``bad_columns`` and a ``reason``: BLANK_KEY, BAD_VALUE, or null if good."""
     bad_columns = names_where({f.source: _is_rejected(f) for f in feed.strict_fields})
-    reason = fault_reason(f"NOT {is_filled(feed.key.source)}")
     checked = extract.selectExpr("*", f"{bad_columns} AS bad_columns")
-    return checked.selectExpr("*", f"{reason} AS reason")
+    return checked.selectExpr("*", f"{_fault_reason(feed.key.source)} AS reason")
 
 
 def bad_values(extract: DataFrame, feed: Feed) -> DataFrame:
@@ -117,6 +122,11 @@ def key_problems(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(f"{key} = '' OR row_count > 1").selectExpr("*", f"{problem} AS problem")
 
 
+def _fault_reason(raw_key: str) -> str:
+    return f"""CASE WHEN NOT {is_filled(raw_key)} THEN 'BLANK_KEY'
+                    WHEN bad_columns IS NOT NULL THEN 'BAD_VALUE' END"""
+
+
 def _is_rejected(field: Field) -> str:
     """An SQL test on a raw row: the field is not blank, and yet its rule reads it as null."""
     return f"({is_filled(field.source)} AND {field.value} IS NULL)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from batchwright.functions.sql_text import literal
 from batchwright.functions.text import is_filled
 from batchwright.lookups.members import with_lookup_ids
-from batchwright.operators.conform import bad_values, conform, fault_reason
+from batchwright.operators.conform import bad_values, conform, rejected_rows
 from batchwright.operators.grouping import latest_rows
 from batchwright.operators.partitions import spread_if_small
 from batchwright.operators.source_systems import home_source
@@ -24,19 +24,16 @@ def write_typed_extract(warehouse: Warehouse, feed: Feed) -> tuple[DataFrame, Da
     """
     home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
     conformed = conform(warehouse.read(feed.extract), feed, keep_rejected=True)
-    reason = fault_reason(f"{feed.key.target} IS NULL")
     with Scratch(warehouse.spark, "members") as scratch:
-        rows = with_lookup_ids(conformed, warehouse, feed, scratch)
-        rows = rows.selectExpr("*", *home.columns, f"{reason} AS reason")
+        rows = with_lookup_ids(conformed, warehouse, feed, scratch).selectExpr("*", *home.columns)
         good = rows.select("row_id", BATCH_DATE, *feed.key_columns, *feed.attribute_types)
-        faulty = rows.select(BATCH_DATE, "rejected", "bad_columns", "reason")
+        faulty = rows.select(*ARRIVAL_ORDER, "rejected", "bad_columns")
         typed = _by_date(feed, "typed", good)
         rejects = replace(_by_date(feed, "rejects", faulty), owner=typed.name)
-        route = f"IF(reason IS NULL, {literal(typed.name)}, {literal(rejects.name)})"
+        route = f"IF(rejected IS NULL, {literal(typed.name)}, {literal(rejects.name)})"
         transaction = warehouse.transaction().point(typed, []).point(rejects, [])
         transaction.append_routed([typed, rejects], rows, route).commit()
-    rejected = warehouse.read(rejects).select("rejected.*", "bad_columns", "reason")
-    return warehouse.read(typed), rejected
+    return warehouse.read(typed), rejected_rows(warehouse.read(rejects), feed)
 
 
 def write_deduplicated_extract(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -13,8 +13,7 @@ from importlib.resources import files
 def expected_sql(query: Callable[..., object]) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
-    file = files(package) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
+    if not package or not (file := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
     statement = file.read_text(encoding="utf-8")
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(statement).items())

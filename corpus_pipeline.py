@@ -23,6 +23,9 @@ from batchwright.session import build_session
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import read_table
 
+# The pieces carry their token ids, so that a lane of this many documents is some tens of megabytes.
+_LANE_DOCUMENTS = 8192
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language cannot be told, such as null or empty ones.
@@ -65,7 +68,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, repeats included: its token ids and its place."""
     pieces = standard_pieces(spread_if_small(docs))
-    return pack_pieces(pieces, docs.count(), capacity=SEQUENCE_TOKENS)
+    return pack_pieces(
+        pieces, docs.count(), capacity=SEQUENCE_TOKENS, lane_documents=_LANE_DOCUMENTS
+    )
 
 
 STAGES = [

@@ -6,7 +6,8 @@ exactly on the texts of the sets that remain. A pair belongs to the first leaf t
 sets. So a tile can count its own links and report one row per set, and no pair is ever a row.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from batchwright.llm.arrays import row_hashes, run_starts, scramble, starts_of
 from batchwright.llm.chosen_paths import TOKENS, agreement_odds, leaf_buckets
 from batchwright.llm.corpus import id_and_text
+from batchwright.llm.leaf_tiles import all_tiles, fringe_tiles, leaf_members, spanning_tiles
 from batchwright.llm.tasks import (
     Batches,
     Columns,
@@ -39,6 +41,9 @@ _SHINGLES_AT_ONCE = 2048
 # The part of the allowed misses that goes to the sketch filter; the paths get the rest.
 _SKETCH_SHARE = 0.01
 
+# Up to this many blocks, comparing a whole leaf costs less than first finding its main class.
+_FEW_BLOCKS = 16
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -50,6 +55,7 @@ def jaccard_classes(
     recall: float = 0.999,
     leaf_sets: int = 256,
     seed: int = 0,
+    count_links: bool = True,
 ) -> DataFrame:
     """For every row: ``doc_id``, ``class_id`` and ``n_links``.
 
@@ -58,6 +64,9 @@ def jaccard_classes(
     exactly. One just at the threshold is found with a probability of at least ``recall``, a
     stronger one with more, and equal sets always. The result does not depend on partitioning.
 
+    Without ``count_links`` the last column is ``is_linked``. The classes are the same, but a large
+    group of near copies then costs time in proportion to its size instead of its square.
+
     Words are separated by ASCII white space, and A to Z count as lower case. A text with too few
     words is one shingle. A row without words or without an id has no links and is its own class. A
     repeated row is a copy like any other. No rows give no rows, and other columns are ignored.
@@ -77,29 +86,28 @@ def jaccard_classes(
         )
         sets = scratch.store(distinct)
         leaves = leaf_buckets(sets, threshold, recall + sketch_misses, leaf_sets, seed, scratch)
+        placed = sets.drop("digest", "tokens").join(leaves, "set_id")
 
-        suspects = map_batches(
-            _by_tile(_tiles(sets.join(leaves, "set_id"))),
-            _compare_sketches,
-            "tile bigint, set_id bigint, copies bigint, partners binary",
+        compare = partial(
+            _links_in,
+            texts=texts,
             threshold=threshold,
             least_shared=int(np.searchsorted(agreement_odds(threshold).cumsum(), sketch_misses)),
-        )
-        with_texts = join_dimension(
-            texts.toDF("set_id", "text"), store_sized(suspects, scratch), ["set_id"], "inner"
-        )
-        linked = map_batches(
-            _by_tile(with_texts),
-            _compare_texts,
-            "set_id bigint, leader bigint, links bigint",
-            threshold=threshold,
             width=shingle_words,
+            scratch=scratch,
         )
-        verdicts = store_sized(_verdicts(sets, scratch.store(linked)), scratch)
+        if count_links:
+            linked = compare(all_tiles(leaf_members(placed)))
+        else:
+            linked = _connecting_links(leaf_members(scratch.store(placed)), compare, scratch)
+
+        verdicts = store_sized(_verdicts(sets, linked), scratch)
         rows = sketched.selectExpr("doc_id", "IF(doc_id IS NULL, NULL, digest) AS digest")
         return materialize(
             join_dimension(rows, verdicts, ["digest"]).selectExpr(
-                "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(links, 0) AS n_links"
+                "doc_id",
+                "coalesce(class_id, doc_id) AS class_id",
+                "coalesce(links, 0) AS n_links" if count_links else "isnotnull(links) AS is_linked",
             )
         )
 
@@ -134,26 +142,45 @@ def overlaps(elements: np.ndarray, sizes: Sequence[int]) -> np.ndarray:
     return shared
 
 
-def _tiles(sets: DataFrame) -> DataFrame:
-    """Each set once for every tile of its leaves in which its block takes part.
+def _links_in(
+    tiles: DataFrame,
+    texts: DataFrame,
+    threshold: float,
+    least_shared: int,
+    width: int,
+    scratch: Scratch,
+) -> DataFrame:
+    """For each tile, every linked ``set_id`` with its ``leader`` and ``links`` there; stored."""
+    suspects = map_batches(
+        _by_tile(tiles),
+        _compare_sketches,
+        "tile bigint, set_id bigint, copies bigint, partners binary",
+        threshold=threshold,
+        least_shared=least_shared,
+    )
+    with_texts = join_dimension(
+        texts.toDF("set_id", "text"), store_sized(suspects, scratch), ["set_id"], "inner"
+    )
+    schema = "set_id bigint, leader bigint, links bigint"
+    return scratch.store(
+        map_batches(_by_tile(with_texts), _compare_texts, schema, threshold=threshold, width=width)
+    )
+
+
+def _connecting_links(
+    members: DataFrame, compare: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """Enough links to connect every class.
 
-    The tiles of a leaf get consecutive numbers, so that they go to different tasks.
+    A few tiles of a large leaf connect most of its near copies. A further link between two of
+    those could change no class, so only the pairs with another of its sets are left to compare.
     """
-    members = sets.selectExpr("set_id", "copies", "size", "sketch", "leaves", "inline(leaves)")
-    later = "greatest(block, facing)"
-    return (
-        members.selectExpr(
-            "* EXCEPT (leaves)",
-            "filter(leaves.bucket, other -> other < bucket) AS earlier",
-            "pmod(xxhash64(set_id), blocks) AS block",
-        )
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS facing")
-        .selectExpr(
-            "* EXCEPT (bucket, blocks, block, facing)",
-            f"shiftright(bucket, 1) + {later} * ({later} + 1) DIV 2 + least(block, facing) AS tile",
-            "int(sign(block - facing)) AS side",
-        )
-    )
+    small, large = (members.where(f"blocks {sign} {_FEW_BLOCKS}") for sign in ("<=", ">"))
+    if large.isEmpty():
+        return compare(all_tiles(small))
+    spanning = compare(spanning_tiles(large))
+    left = fringe_tiles(_with_classes(large, spanning), scratch)
+    return spanning.union(compare(all_tiles(small).union(left)))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -163,17 +190,20 @@ def _by_tile(rows: DataFrame) -> DataFrame:
     return dealt_to_tasks(numbered, "task", tasks, ["tile", "set_id"])
 
 
-def _verdicts(sets: DataFrame, linked: DataFrame) -> DataFrame:
-    """The ``digest``, ``class_id`` and ``links`` of each set that has copies or partners."""
+def _with_classes(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add the ``class_id`` and the number of ``links`` that ``linked`` gives each set."""
     totals = aggregate(linked, ["set_id"], links="sum(links)")
     classes = label_groups(totals, "set_id", linked.select("set_id", "leader"), "set_id")
+    return sets.join(classes, "set_id", "left").selectExpr(
+        *sets.columns, "coalesce(representative, set_id) AS class_id", "coalesce(links, 0) AS links"
+    )
+
+
+def _verdicts(sets: DataFrame, linked: DataFrame) -> DataFrame:
+    """The ``digest``, ``class_id`` and ``links`` of each set that has copies or partners."""
     return (
-        sets.join(classes, "set_id", "left")
-        .selectExpr(
-            "digest",
-            "coalesce(representative, set_id) AS class_id",
-            "coalesce(links, 0) + copies - 1 AS links",
-        )
+        _with_classes(sets, linked)
+        .selectExpr("digest", "class_id", "links + copies - 1 AS links")
         .where("links > 0")
     )
 

@@ -32,6 +32,13 @@ def all_pairs(texts, width=5, threshold=0.8):
     return rows
 
 
+def without_counts(rows):
+    return {
+        i: {"doc_id": i, "class_id": row["class_id"], "is_linked": row["n_links"] > 0}
+        for i, row in rows.items()
+    }
+
+
 def numbered(tag, first, count):
     return " ".join(f"{tag}_{n}" for n in range(first, first + count))
 
@@ -61,6 +68,18 @@ def test_crowded_buckets_are_split_or_tiled_and_lose_no_link(spark, monkeypatch)
     assert found == all_pairs(dict(enumerate(texts)))
 
 
+def test_classes_are_the_same_when_links_are_not_counted(spark, monkeypatch):
+    monkeypatch.setattr(chosen_paths, "_BLOCK_SETS", 8)
+    hot = numbered("hot", 0, 150)
+    near_copies = [edited(hot, seed, 1) for seed in range(200)]
+    # Each of these is near one of the copies, and so is most unlikely to meet it in a first tile.
+    hangers_on = [f"{text} {numbered(n, 0, 35)}" for n, text in enumerate(near_copies[:30])]
+    strangers = [f"{hot} {numbered(f'far{n}', 0, 45)}" for n in range(20)]
+    texts = [*hangers_on, *strangers, *near_copies, *ODD_TEXTS]
+    found = jaccard_classes(docs_of(spark, texts), recall=0.999999, count_links=False)
+    assert by_id(found) == without_counts(all_pairs(dict(enumerate(texts))))
+
+
 def test_other_widths_and_thresholds(spark):
     texts = [edited(numbered(seed % 9, 0, 30), seed, seed % 8) for seed in range(90)]
     found = by_id(jaccard_classes(docs_of(spark, texts), shingle_words=2, threshold=0.45))

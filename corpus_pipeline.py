@@ -55,7 +55,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of similar texts. Rows without words or id stay."""
     docs = docs.select(*DOCUMENTS.columns)
-    linked = jaccard_classes(spread_if_small(docs)).where("n_links > 0")
+    linked = jaccard_classes(spread_if_small(docs), count_links=False).where("is_linked")
     return keep_one_per_group(docs, linked.selectExpr("doc_id", "doc_id = class_id AS stays"))
 
 

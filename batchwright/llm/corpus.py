@@ -21,6 +21,7 @@ DOCUMENTS = Table(
 )
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
+BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
 EMBEDDINGS = Table("embeddings", {"vec_id": "bigint", "embedding": "array<float>"})
 
 # Space, tab, line feed, vertical tab, form feed and carriage return, as a regular expression.

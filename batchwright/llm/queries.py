@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import literal
-from batchwright.llm.corpus import DOCUMENTS, EMBEDDINGS, LABELS, PAGES
+from batchwright.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from batchwright.llm.exact_dedup import exact_duplicates
 from batchwright.llm.jaccard_join import jaccard_classes
 from batchwright.llm.kneser_ney import train_kneser_ney
 from batchwright.llm.language import identify_languages, train_text_model
+from batchwright.llm.lexical_search import rank_documents
 from batchwright.llm.lm_scoring import score_texts
 from batchwright.llm.lm_training import train_language_model
 from batchwright.llm.markup import content_text, declared_language
@@ -17,7 +18,9 @@ from batchwright.llm.quality_filter import classify_quality
 from batchwright.llm.search import top_inner_products
 from batchwright.llm.secret_scan import PATTERN_KINDS, RANDOM, find_secrets
 from batchwright.llm.settings import SEQUENCE_TOKENS, standard_mix, standard_pieces
+from batchwright.llm.sharding import shard_records, text_bytes
 from batchwright.llm.warc import PAGE_ID_PATTERN, read_archives, write_archives
+from batchwright.llm.whitening import fit_whitening, group_vectors, whiten
 from batchwright.operators.joins import join_dimension, measure
 from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.tables import Table
@@ -49,11 +52,7 @@ def identified_languages(spark: SparkSession, location: str) -> DataFrame:
 
 def nearest_embeddings(spark: SparkSession, location: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the greatest inner product in 256ths."""
-    vectors = (
-        read_table(spark, location, EMBEDDINGS)
-        .where("forall(embedding, x -> abs(x) < float('inf'))")
-        .selectExpr("vec_id", "transform(embedding, x -> floor(256 * double(x))) AS embedding")
-    )
+    vectors = _integer_embeddings(spark, location, "floor(256 * double(x))")
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
@@ -141,5 +140,60 @@ def near_duplicate_classes(spark: SparkSession, location: str) -> DataFrame:
     return jaccard_classes(_read(spark, location, DOCUMENTS))
 
 
+def ranked_documents(spark: SparkSession, location: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match its terms best by BM25."""
+    items = read_table(spark, location, BENCHMARK)
+    return rank_documents(items, _read(spark, location, DOCUMENTS), k=10)
+
+
+def sharded_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's place in eight shards of nearly equal bytes; equal texts are adjacent."""
+    docs = _read(spark, location, DOCUMENTS).selectExpr("doc_id", "coalesce(text, '') AS text")
+    return shard_records(docs, 8, F.xxhash64("text"), text_bytes("text")).select(
+        "doc_id",
+        text_bytes("text").alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding, in 64ths around a million, along its 32 main axes at unit variance.
+
+    ``deviation`` is its exact squared distance from the mean, times the squared number of vectors;
+    null if that does not fit 64 bits.
+    """
+    groups = group_vectors(_integer_embeddings(spark, location, "floor(64 * double(x)) + 1000000"))
+    model = fit_whitening(groups, components=32)
+    result, n = whiten(groups, model), model.centre.weight
+    sums = f"CAST(array({', '.join(map(literal, model.centre.sums))}) AS array<bigint>)"
+    gaps = f"zip_with(vector, {sums}, (x, total) -> try_subtract(try_multiply({n}L, x), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    entries = result.rows.selectExpr("vec_id", f"{deviation} AS deviation", "whitened").selectExpr(
+        "vec_id", "deviation", "posexplode(whitened) AS (place, whitened)"
+    )
+    return entries.select(
+        "vec_id",
+        F.expr("place + 1 AS component"),
+        F.expr(f"{n}L AS n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(result.identity_error()).alias("identity_error"),
+    )
+
+
+def _integer_embeddings(spark: SparkSession, location: str, of_x: str) -> DataFrame:
+    """The embeddings whose entries are all finite, with each entry x replaced by ``of_x``."""
+    embeddings = read_table(spark, location, EMBEDDINGS)
+    # Guarding each entry keeps a later filter, which Spark may test first, from an overflow.
+    entries = f"transform(embedding, x -> IF(abs(x) < float('inf'), {of_x}, NULL)) AS embedding"
+    finite = embeddings.where("forall(embedding, x -> abs(x) < float('inf'))")
+    return finite.selectExpr("vec_id", entries)
+
+
 def _read(spark: SparkSession, location: str, table: Table) -> DataFrame:
     return spread_if_small(read_table(spark, location, table))

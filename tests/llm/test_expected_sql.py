@@ -18,6 +18,7 @@ def odd_corpus(tmp_path_factory):
     vectors = [[0.5, -0.25], None, [0.5, None], [nan, 1], [1, -inf], [], [0.5], [-0.001, 0.7]] * 14
     tables = {
         "documents": {"doc_id": range(len(texts)), "text": texts},
+        "benchmark": {"item_id": range(len(ODD_TEXTS)), "text": ODD_TEXTS},
         "pages": {"page_id": range(-3, len(texts) - 3), "url": texts[::-1], "html": texts},
         "embeddings": {
             "vec_id": range(-50, len(vectors) - 50),
@@ -31,7 +32,13 @@ def odd_corpus(tmp_path_factory):
 
 @pytest.mark.parametrize("tables", ["corpus", "odd_corpus"])
 @pytest.mark.parametrize(
-    "query", [queries.nearest_embeddings, queries.exact_copies, queries.archived_pages]
+    "query",
+    [
+        queries.nearest_embeddings,
+        queries.exact_copies,
+        queries.archived_pages,
+        queries.ranked_documents,
+    ],
 )
 def test_query_matches_its_statement(spark, request, query, tables):
     folder = request.getfixturevalue(tables)

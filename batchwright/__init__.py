@@ -4,11 +4,13 @@ from batchwright.loads.backlog import catch_up, load_backlog, load_next_batch, r
 from batchwright.loads.batches import BatchRejected
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
+from batchwright.merging.replica import Replica
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import Category, Feed, Field
 from batchwright.plans.run import Run
 from batchwright.session import build_session
 from batchwright.sources.delimited import land_files
+from batchwright.sources.named import NamedWarehouse
 from batchwright.sources.warehouse import Warehouse, open_branch, open_tables
 
 __all__ = [
@@ -18,6 +20,8 @@ __all__ = [
     "Feed",
     "Field",
     "LoadJob",
+    "NamedWarehouse",
+    "Replica",
     "Run",
     "Warehouse",
     "build_session",

@@ -10,19 +10,26 @@ from datetime import date
 from batchwright import catalog
 from batchwright.loads import backlog
 from batchwright.loads.batches import BatchRejected, FactResult, LookupResult
+from batchwright.loads.by_name import load_by_name
+from batchwright.loads.erasure import erase
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
 from batchwright.loads.release import awaiting_correction, release_rows
-from batchwright.lookups import repair
+from batchwright.lookups import employees, repair
+from batchwright.merging.change_feed import expire_images
+from batchwright.merging.replica import Replica
+from batchwright.merging.upsert import arrange_fact
 from batchwright.operators.source_systems import build_registry
 from batchwright.plans.applications import APPLICATIONS
+from batchwright.plans.feed import Feed
 from batchwright.plans.run import Run
 from batchwright.plans.tables import REGISTRY_PARTS, SOURCE_REGISTRY
 from batchwright.reports.export import export_applications
 from batchwright.reports.requisitions import load_with_summary
 from batchwright.session import build_session
 from batchwright.sources.delimited import land_files
-from batchwright.sources.warehouse import Warehouse, open_tables
+from batchwright.sources.warehouse import Warehouse, is_warehouse, open_tables
+from batchwright.staging import date_layouts
 from batchwright.streaming.loading import LoadStream
 from batchwright.streaming.runner import read_arrivals
 
@@ -66,16 +73,71 @@ def _catch_up(options: Options) -> None:
     _report(load(_job(options)))
 
 
+def _load_named(options: Options) -> None:
+    """Strictly load the pending batches of one catalog database into the tables of another."""
+    databases = options.staging_database, options.warehouse_database
+    _report(list(load_by_name(build_session(), APPLICATIONS, *databases, Run.now())))
+
+
+def _detect_layouts(options: Options) -> None:
+    """Find and print the dates that came day first. All later commands read them that way."""
+    warehouse = _open(options)
+    extract = warehouse.read(APPLICATIONS.extract)
+    layouts = date_layouts.write_layouts(warehouse, extract, APPLICATIONS)
+    for found in sorted(layouts.where(f"layout = '{date_layouts.DAY_FIRST}'").collect()):
+        print(json.dumps(found.asDict(), default=str))
+
+
+def _replicate(options: Options) -> None:
+    """Bring the copy of the applications in another warehouse up to date, or start one there."""
+    source = _open(options)
+    opening = Warehouse if is_warehouse(source.spark, options.replica) else Warehouse.create
+    replica = Replica(source, opening(source.spark, options.replica), APPLICATIONS)
+    if replica.position is None or options.start_over:
+        replica.copy_fact()
+    print(replica.catch_up(), "commits applied, up to", replica.position)
+
+
+def _expire_images(options: Options) -> None:
+    """Give up the images up to a commit that every replica has applied."""
+    expire_images(_open(options), APPLICATIONS, options.commit)
+
+
+def _arrange(options: Options) -> None:
+    """Rewrite the applications as one folder for each source system and creation month."""
+    arrange_fact(_open(options), APPLICATIONS)
+
+
+def _erase(options: Options) -> None:
+    """Erase the candidates in a Parquet table of ids, and print the folders left to delete."""
+    warehouse = _open(options)
+    requests = warehouse.spark.read.parquet(options.requests)
+    erase(warehouse, APPLICATIONS, APPLICATIONS.field_from("candidate_id"), requests)
+    _unused_folders(options)
+
+
+def _link_names(options: Options) -> None:
+    """Give employee ids to the names in a Parquet table, learning the directory if there is none."""
+    warehouse = _open(options)
+    if options.learn or not warehouse.folders_of(employees.DIRECTORY):
+        pairs = employees.named_employees(warehouse.read(APPLICATIONS.extract), APPLICATIONS)
+        employees.write_directory(warehouse, pairs)
+    names = warehouse.spark.read.parquet(options.names)
+    links = employees.link_names(names, options.column, warehouse.read(employees.DIRECTORY))
+    links.write.parquet(options.output)
+
+
 def _summarize(options: Options) -> None:
     """Load all pending batches with a quarantine, keeping the requisition summary in step."""
-    _report(load_with_summary(_open(options), Run.now()))
+    warehouse = _open(options)
+    _report(load_with_summary(warehouse, Run.now(), _feed_of(warehouse)))
 
 
 def _release(options: Options) -> None:
     """Apply a Parquet table of row_id, column_name and new_text to the quarantined rows."""
     warehouse = _open(options)
     corrections = warehouse.spark.read.parquet(options.corrections)
-    release_rows(warehouse, APPLICATIONS, corrections, Run.now())
+    release_rows(warehouse, _feed_of(warehouse), corrections, Run.now())
     print(awaiting_correction(warehouse.read(APPLICATIONS.quarantine)).count(), "rows still held")
 
 
@@ -100,8 +162,9 @@ def _rebuild(options: Options) -> None:
 
 def _stream(options: Options) -> None:
     """Stage and load the Parquet extracts that arrive in a folder, with a quarantine."""
-    job = LoadStream(_open(options), APPLICATIONS)
-    arrivals = read_arrivals(job.warehouse.spark, APPLICATIONS.extract, options.folder)
+    warehouse = _open(options)
+    job = LoadStream(warehouse, _feed_of(warehouse))
+    arrivals = read_arrivals(warehouse.spark, APPLICATIONS.extract, options.folder)
     job.start(arrivals, options.every).awaitTermination()
 
 
@@ -171,6 +234,15 @@ def _parser() -> argparse.ArgumentParser:
     land.add_argument("--crlf", action="store_true", help="records end in CR LF instead of LF")
     add("load", _load, "warehouse")
     add("catch-up", _catch_up, "warehouse").add_argument("--quarantine", action="store_true")
+    add("load-named", _load_named, "staging_database", "warehouse_database")
+    add("detect-layouts", _detect_layouts, "warehouse")
+    replicate = add("replicate", _replicate, "warehouse", "replica")
+    replicate.add_argument("--start-over", action="store_true", help="copy the whole table again")
+    add("expire-images", _expire_images, "warehouse").add_argument("commit", type=int)
+    add("arrange", _arrange, "warehouse")
+    add("erase", _erase, "warehouse", "requests")
+    link = add("link-names", _link_names, "warehouse", "names", "column", "output")
+    link.add_argument("--learn", action="store_true", help="first add what staging now states")
     add("summarize", _summarize, "warehouse")
     add("release", _release, "warehouse", "corrections")
     add("reprocess", _reprocess, "warehouse").add_argument("date", type=date.fromisoformat)
@@ -199,7 +271,14 @@ def _open(options: Options) -> Warehouse:
 
 
 def _job(options: Options) -> LoadJob:
-    return LoadJob(_open(options), APPLICATIONS, Run.now())
+    warehouse = _open(options)
+    return LoadJob(warehouse, _feed_of(warehouse), Run.now())
+
+
+def _feed_of(warehouse: Warehouse) -> Feed:
+    """The applications, with their dates read by the layouts that were last detected, if any."""
+    layouts = warehouse.read(date_layouts.layouts_of(APPLICATIONS))
+    return date_layouts.with_layouts(APPLICATIONS, layouts)
 
 
 def _print_results(results: Sequence[FactResult | LookupResult]) -> None:

@@ -36,6 +36,11 @@ def parse_date(text: str) -> str:
     return f"try_cast({iso_day} AS date)"
 
 
+def swap_day_and_month(text: str) -> str:
+    """Exchange a and b in text that begins a/b/ after any spaces. Other text stays as it is."""
+    return rf"regexp_replace({text}, r'^( *)(\d\d?)/(\d\d?)/', '$1$3/$2/')"
+
+
 def parse_integer(text: str, data_type: str) -> str:
     """An optional sign and digits, within the range of ``data_type``."""
     number = f"trim({text})"

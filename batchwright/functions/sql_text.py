@@ -20,6 +20,11 @@ def literal(value: Value) -> str:
     return f"'{escaped}'"
 
 
+def identifier(*parts: str) -> str:
+    """A quoted name of several parts, such as a database and a table."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+
+
 def is_one_of(expression: str, values: Iterable[Value]) -> str:
     """An IN test that also works for an empty list."""
     listed = ", ".join(map(literal, values))

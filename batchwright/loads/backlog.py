@@ -8,6 +8,8 @@ from batchwright.loads.fact_load import load_strictly, load_tolerantly
 from batchwright.loads.job import LoadJob
 from batchwright.operators.control import fact_control, flag_for_reload
 
+BATCHES_PER_COMMIT = 50
+
 
 def load_next_batch(job: LoadJob) -> FactResult | None:
     """Strictly load the oldest pending batch. With none pending, write nothing and return None.
@@ -33,7 +35,7 @@ def catch_up(job: LoadJob) -> list[FactResult]:
     return results
 
 
-def load_backlog(job: LoadJob, batches_per_commit: int = 50) -> list[FactResult]:
+def load_backlog(job: LoadJob, batches_per_commit: int = BATCHES_PER_COMMIT) -> list[FactResult]:
     """Tolerantly load every pending batch, quarantining the rows that cannot be merged.
 
     The batches of one commit share one merge; the result does not depend on how many.

@@ -14,11 +14,12 @@ from batchwright.loads.batches import Batch, BatchRejected
 from batchwright.loads.execution_log import task_name
 from batchwright.loads.job import LoadJob
 from batchwright.lookups.members import Members
-from batchwright.operators.control import batch_states, feed_control
+from batchwright.monitoring.batches import unmatched_loads
+from batchwright.operators.control import batch_states, fact_control, feed_control
 from batchwright.operators.grouping import aggregate
 from batchwright.plans.feed import Feed
 from batchwright.plans.run import Run
-from batchwright.plans.tables import CONTROL
+from batchwright.plans.tables import CONTROL, EXECUTION_LOG
 from batchwright.sources.inline import inline_rows
 from batchwright.sources.landing import staged_totals
 from batchwright.sources.tables import Tables, partition_of
@@ -32,20 +33,22 @@ class Stopped(BaseException):
 
 
 class StoppingWarehouse(Warehouse):
-    """A warehouse whose writer stops after writing a feed's fact, just before its commit."""
+    """A warehouse whose writer stops just before it commits a feed's fact, or else just after."""
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed):
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, after_commit: bool = False):
         super().__init__(spark, root)
-        self._feed = feed
+        self._feed, self._after_commit = feed, after_commit
 
     def publish(
         self, owner: str, changed: Mapping[str, Sequence[str]], marks: Mapping[str, Any]
     ) -> None:
         control = self._feed.control
         new = set(changed.get(control.name, ())) - set(self.folders_of(control))
-        if self._feed.fact.control_name in {partition_of(control, folder) for folder in new}:
+        stops = self._feed.fact.control_name in {partition_of(control, folder) for folder in new}
+        if self._after_commit or not stops:
+            super().publish(owner, changed, marks)
+        if stops:
             raise Stopped
-        super().publish(owner, changed, marks)
 
 
 class BrokenLookupJob(LoadJob):
@@ -88,6 +91,41 @@ def stop_and_restart(
     return before.union(stopped).union(view("RESTARTED"))
 
 
+def stop_before_logging(spark: SparkSession, root: str, feed: Feed, run: Run) -> DataFrame:
+    """Kill the next load between its commit and its last events, and then start two more runs.
+
+    For each phase: the fact's ``control_rows``, its ``loads_ended`` in the log with the rows that
+    these ``affected``, and the ``mismatches`` between the two tables.
+    """
+    task = f"task_name = {literal(task_name(feed.fact.control_name))}"
+
+    def view(phase: str) -> dict[str, Any]:
+        control, log = map(Warehouse(spark, root).read, (CONTROL, EXECUTION_LOG))
+        ends = log.where(f"{task} AND event_step = 'LOAD' AND event_name = 'END'")
+        contributions = [
+            fact_control(control, feed).selectExpr("1 AS recorded"),
+            ends.selectExpr("1 AS ended", "records_affected"),
+            unmatched_loads(control, log).where(task).select("problem"),
+        ]
+        figures = reduce(_UNION, contributions).selectExpr(
+            "count(recorded) AS control_rows",
+            "count(ended) AS loads_ended",
+            "coalesce(sum(records_affected), 0) AS affected",
+            "count(problem) AS mismatches",
+        )
+        return {"phase": phase, **figures.first().asDict()}
+
+    phases = [view("BEFORE")]
+    with suppress(Stopped, BatchRejected):
+        load_next_batch(LoadJob(StoppingWarehouse(spark, root, feed, after_commit=True), feed, run))
+    phases.append(view("STOPPED"))
+    for phase in ("RESTARTED", "RESTARTED_AGAIN"):
+        LoadJob(Warehouse(spark, root), feed, run).find_batches()
+        phases.append(view(phase))
+    counts = ", ".join(f"{name} bigint" for name in list(phases[0])[1:])
+    return inline_rows(spark, phases, f"phase string, {counts}")
+
+
 def break_and_rerun(spark: SparkSession, root: str, feed: Feed, run: Run, lookup: str) -> DataFrame:
     """Load the next batch with one lookup broken, and if that struck, again without the fault.
 

@@ -3,7 +3,7 @@
 import json
 import time
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import date, timedelta
@@ -14,10 +14,12 @@ from batchwright.loads.batches import Batch
 from batchwright.plans.run import Run
 from batchwright.plans.tables import EXECUTION_LOG
 from batchwright.sources.folders import NumberedFiles
-from batchwright.sources.warehouse import LOG_FOLDER, Warehouse
+from batchwright.sources.warehouse import LOG_FOLDER, NO_EVENTS, Transaction, Warehouse
 
 MESSAGE_WIDTH = 255
 
+Event = dict[str, str | int | None]
+
 # Each feed numbers its events within a range of its own. All ids fit a double exactly.
 _ID_RANGES = 1 << 23
 _IDS_PER_RANGE = 1 << 30
@@ -46,6 +48,10 @@ class ExecutionLog:
 
     That takes no Spark job and no commit, so events are written whenever a load begins or ends, are
     kept when its transaction is given up, and never make one feed wait for another.
+
+    The events that close a load can only be written after its commit. So that a kill in between
+    loses none, they also ride in that commit as an *outbox*, with the number of the file that is to
+    hold them. The next run writes that file if it is missing, and so delivers them exactly once.
     """
 
     def __init__(self, warehouse: Warehouse, feed_name: str, run: Run):
@@ -55,7 +61,8 @@ class ExecutionLog:
         self._began = time.monotonic()
         self._files = NumberedFiles(warehouse.root, f"{LOG_FOLDER}/{feed_name}")
         self._last_file = 0
-        self._waiting: list[dict[str, object]] = []
+        self._outbox = f"log outbox of {feed_name}"
+        self._waiting: list[Event] = []
         self._written: list[range] = []
         self._failed_steps: dict[str, str] = {}
 
@@ -87,9 +94,27 @@ class ExecutionLog:
             raise
         self.flush()
 
+    def commit(self, transaction: Transaction, totals: Mapping[Batch, Counts]) -> None:
+        """The CONTROL step, which is the last of a load with these ``totals``."""
+        with self.step("CONTROL", list(totals)):
+            closing = [
+                self._event(b.target_tbl_name, b.src_file_date, "END", step, f"finished {step}", n)
+                for step, counts in (("CONTROL", dict.fromkeys(totals, Counts())), ("LOAD", totals))
+                for b, n in counts.items()
+            ]
+            outbox = {"file": self._last_file + 1, "events": [*self._waiting, *closing]}
+            transaction.commit(**{self._outbox: outbox})
+
+    def deliver_outbox(self) -> None:
+        """Write the closing events of the feed's last commit, if its run did not live to."""
+        outbox = self._warehouse.marks.get(self._outbox)
+        if outbox and not self._waiting and self._files.count(self._last_file) < outbox["file"]:
+            self._append(outbox["events"])
+
     @contextmanager
     def discovery(self, targets: Sequence[str]) -> Iterator[None]:
         """The search for batches. It is logged only if it fails, as a FAILED without a date."""
+        self.deliver_outbox()
         try:
             yield
         except Exception as error:
@@ -99,16 +124,10 @@ class ExecutionLog:
             raise
 
     def flush(self) -> None:
-        """Append the waiting events, numbered on from the feed's last one."""
+        """Write the waiting events."""
         if not self._waiting:
             return
-        files = self._files.count(self._last_file)
-        last_id = self._last_id(files)
-        ids = range(last_id + 1, last_id + 1 + len(self._waiting))
-        events = ({"log_id": i, **event} for i, event in zip(ids, self._waiting, strict=True))
-        lines = (json.dumps(event, default=lambda moment: moment.isoformat()) for event in events)
-        self._files.add(files + 1, "\n".join(lines))
-        self._last_file, self._waiting = files + 1, []
+        ids, self._waiting = self._append(self._waiting), []
         if self._written and self._written[-1].stop == ids.start:
             ids = range(self._written.pop().start, ids.stop)
         self._written.append(ids)
@@ -118,12 +137,22 @@ class ExecutionLog:
         is_own = " OR ".join(f"log_id BETWEEN {ids[0]} AND {ids[-1]}" for ids in self._written)
         return self._warehouse.read(EXECUTION_LOG).where(is_own or "false")
 
+    def _append(self, events: Sequence[Event]) -> range:
+        """Add a file of events, numbered on from the feed's last one, and return their ids."""
+        files = self._files.count(self._last_file)
+        last_id = self._last_id(files)
+        ids = range(last_id + 1, last_id + 1 + len(events))
+        lines = (json.dumps({"log_id": i, **event}) for i, event in zip(ids, events, strict=True))
+        self._files.add(files + 1, "\n".join(lines))
+        self._last_file = files + 1
+        return ids
+
     def _last_id(self, files: int) -> int:
         """The adopted log is searched only before the feed's very first event."""
         if files:
             return json.loads(self._files.read(files).rpartition("\n")[2])["log_id"]
         own = _id_range(self._feed_name)
-        for other in set(self._warehouse.root.names(LOG_FOLDER)) - {self._feed_name}:
+        for other in set(self._warehouse.root.names(LOG_FOLDER)) - {self._feed_name, NO_EVENTS}:
             if _id_range(other) == own:
                 raise ValueError(f"{self._feed_name} would share log ids with {other}; rename it")
         taken = self._warehouse.read(EXECUTION_LOG).where(f"log_id BETWEEN {own[0]} AND {own[-1]}")
@@ -140,17 +169,21 @@ class ExecutionLog:
     def _add(
         self, target: str, day: date | None, event: str, step: str, message: str, counts: Counts
     ) -> None:
-        self._waiting.append(
-            {
-                "task_name": task_name(target),
-                "src_file_date": day,
-                "event_name": event,
-                "event_step": step,
-                "message": message[:MESSAGE_WIDTH],
-                "event_time": self._run.time + timedelta(seconds=time.monotonic() - self._began),
-                **asdict(counts),
-            }
-        )
+        self._waiting.append(self._event(target, day, event, step, message, counts))
+
+    def _event(
+        self, target: str, day: date | None, event: str, step: str, message: str, counts: Counts
+    ) -> Event:
+        moment = self._run.time + timedelta(seconds=time.monotonic() - self._began)
+        return {
+            "task_name": task_name(target),
+            "src_file_date": day and day.isoformat(),
+            "event_name": event,
+            "event_step": step,
+            "message": message[:MESSAGE_WIDTH],
+            "event_time": moment.isoformat(),
+            **asdict(counts),
+        }
 
 
 def _id_range(feed_name: str) -> range:

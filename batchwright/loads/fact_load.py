@@ -5,141 +5,176 @@ takes any number of batches, merges the latest good row of each key in each, and
 rest. Either way the lookups commit first and keep their gains if a later step fails.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import literal
 from batchwright.loads.batches import Batch, Batches, FactResult, LookupResult
+from batchwright.loads.corrections import Overlay
 from batchwright.loads.execution_log import Counts, task_name
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import lookup_loads
 from batchwright.loads.staged_batches import StagedBatches
 from batchwright.lookups.members import with_lookup_ids
+from batchwright.merging.change_feed import write_images
 from batchwright.merging.upsert import FactMerge
 from batchwright.operators.conform import replace_columns
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.session import SparkThreads
 from batchwright.sources.scratch import Scratch
+from batchwright.sources.warehouse import Transaction
+
+Totals = dict[Batch, Counts]
 
 
 def load_strictly(job: LoadJob, batch: Batch, found: Batches) -> FactResult:
     """Load one batch. Raises ``BatchRejected`` for a bad value or a blank or repeated key."""
-    return _load(job, [batch], found, strict=True)[0]
+    return FactLoad(job, [batch], found).run(strict=True)[0]
 
 
 def load_tolerantly(job: LoadJob, batches: Sequence[Batch], found: Batches) -> list[FactResult]:
     """Load batches as if one by one, oldest first, but with one merge into the fact."""
-    return _load(job, batches, found, strict=False)
-
-
-def _load(job: LoadJob, batches: Sequence[Batch], found: Batches, strict: bool) -> list[FactResult]:
-    feed, spark, dates = job.feed, job.warehouse.spark, [b.src_file_date for b in batches]
-    with (
-        job.log.load(batches) as totals,
-        Scratch(spark, "staged") as scratch,
-        SparkThreads(spark) as threads,
-    ):
-        # Neither typing nor the control rows depend on the lookups, so they need not wait for them.
-        typing = threads.submit(StagedBatches, job.staged_rows(dates), feed, scratch)
-        control = threads.submit(job.write_control, batches)
-        merge = FactMerge(job.warehouse, feed, job.run, folders=job.fact_folders())
-        gains = _call_lookup_loads(job, batches, found)
-
-        with job.log.step("STAGE", batches) as counts:
-            staged = typing.result()
-            if strict:
-                staged.reject_bad_values()
-            counts.update({batch: Counts(batch.batch_rows) for batch in batches})
-
-        with job.log.step("MERGE", batches) as counts:
-            job.log.flush()
-            if strict:
-                staged.reject_unusable_keys()
-            source = with_lookup_ids(staged.latest(), job.warehouse, feed, scratch)
-            set_aside = threads.submit(_write_quarantine, job, staged)
-            plan = merge.plan(_without_later_members(job, source, gains), len(batches) > 1)
-            changes = _store_changes(merge, plan, batches, counts, scratch)
-
-            transaction = job.transaction_for(batches, control.result())
-            transaction.point(feed.fact, job.fact_folders())
-            # A batch that is loaded again replaces what it had put into quarantine.
-            transaction.drop_dates(feed.quarantine, dates).add(feed.quarantine, set_aside.result)
-            if any(count.records_affected for count in counts.values()):
-                merge.write(transaction, changes)
+    return FactLoad(job, batches, found).run()
+
+
+class FactLoad:
+    """The steps that take some batches into the fact in one commit."""
+
+    scratch: Scratch
+
+    def __init__(self, job: LoadJob, batches: Sequence[Batch], found: Batches):
+        self.job, self.feed, self.warehouse, self.batches = job, job.feed, job.warehouse, batches
+        self.dates = [batch.src_file_date for batch in batches]
+        # The lookups get these same dates, so that none lags behind the fact.
+        self.for_lookups = [b for b in found.pending_for_lookups if b.src_file_date in self.dates]
+        self._gains: list[LookupResult] = []
+        self._overlay: Overlay | None = None
+
+    def run(self, strict: bool = False) -> list[FactResult]:
+        job, batches, spark = self.job, self.batches, self.warehouse.spark
+        with (
+            Scratch(spark, "staged") as self.scratch,
+            SparkThreads(spark) as threads,
+            job.log.load(batches) as totals,
+        ):
+            # Neither typing nor the control rows depend on the lookups, so they need not wait.
+            typing = threads.submit(self.stage)
+            control = threads.submit(job.write_control, batches)
+            merge = FactMerge(self.warehouse, self.feed, job.run)
+            self._call_lookup_loads()
+
+            with job.log.step("STAGE", batches) as counts:
+                staged = typing.result()
+                if strict:
+                    staged.reject_bad_values()
+                counts.update({batch: Counts(batch.batch_rows) for batch in batches})
+
+            with job.log.step("MERGE", batches) as counts:
+                job.log.flush()
+                if strict:
+                    staged.reject_unusable_keys()
+                set_aside = threads.submit(self._write_quarantine, staged)
+                images = self.merge(merge, staged, counts)
+                transaction = job.transaction_for(batches, control.result())
+                self.prepare(transaction, staged)
+                transaction.add(self.feed.quarantine, set_aside.result)
+                merge.apply(transaction, images)
                 transaction.write()
-                for follow in job.followers:
-                    follow(transaction, batches)
-            transaction.write()
-
-        with job.log.step("CONTROL", batches):
-            transaction.commit()
-        totals.update(counts)
-    return [
-        FactResult(b.src_file_date, b.batch_rows, "LOADED", n.records_inserted, n.records_updated)
-        for b, n in totals.items()
-    ]
-
-
-def _call_lookup_loads(
-    job: LoadJob, batches: Sequence[Batch], found: Batches
-) -> list[LookupResult]:
-    """Load these same dates into the lookups that lack them, so that none lags behind the fact."""
-    dates, gains = {batch.src_file_date for batch in batches}, []
-    pending = [batch for batch in found.pending_for_lookups if batch.src_file_date in dates]
-    with lookup_loads(job, pending) as loads:
-        for category in job.feed.categories:
-            with job.log.step(f"CALL {task_name(category.table.control_name)}", batches):
-                gains += loads.load(category)
-    return gains
-
-
-def _without_later_members(
-    job: LoadJob, typed: DataFrame, gains: Sequence[LookupResult]
-) -> DataFrame:
-    """Null the ids that only a later batch added, which a load batch by batch would not find."""
-    ids = {}
-    for category in job.feed.categories:
-        is_too_new = " OR ".join(
-            f"({BATCH_DATE} < {literal(gain.src_file_date)} "
-            f"AND {category.target} > {gain.last_id - gain.names_inserted})"
-            for gain in gains
-            if gain.lookup == category.lookup and gain.names_inserted
+                self.finish(transaction, images)
+
+            job.log.commit(transaction, counts)
+            totals.update(counts)
+        return [
+            FactResult(b.src_file_date, b.batch_rows, "LOADED", n.records_inserted, n.records_updated)
+            for b, n in totals.items()
+        ]
+
+    def stage(self) -> StagedBatches:
+        """Type the rows. Those that were corrected and released count with their corrections."""
+        raw = self.job.staged_rows(self.dates)
+        self._overlay = Overlay.find(self.warehouse, self.feed, raw, self.dates, self.scratch)
+        rows = self._overlay.applied_to(raw) if self._overlay else raw
+        return StagedBatches(rows, self.feed, self.scratch)
+
+    def rows_for_lookups(self) -> DataFrame | None:
+        """The raw rows in which the lookups look for names, if not all of their batches."""
+        return None
+
+    def set_aside(self, staged: StagedBatches) -> DataFrame | None:
+        """The rows that this commit puts into quarantine, if any."""
+        rows = staged.set_aside()
+        stamped = None if rows is None else self.as_quarantined(rows)
+        return self._overlay.carried_into(stamped) if self._overlay else stamped
+
+    def merge(self, merge: FactMerge, staged: StagedBatches, counts: Totals) -> list[str]:
+        """Write the images of the merge, and fill in each batch's ``counts``."""
+        source, stored = self.with_ids(staged.latest()), merge.stored(staged.latest())
+        images, counted = self.counting(merge.images(source, stored, len(self.batches) > 1))
+        written = write_images(self.warehouse, self.feed, images)
+        counts.update(counted())
+        return written
+
+    def prepare(self, transaction: Transaction, staged: StagedBatches) -> None:
+        """A batch that is loaded again replaces what it had put into quarantine."""
+        transaction.drop_dates(self.feed.quarantine, self.dates)
+
+    def finish(self, transaction: Transaction, images: Sequence[str]) -> None:
+        """Let the tables that derive from the fact follow, now that it is written."""
+        for follow in self.job.followers if images else ():
+            follow(transaction, self.warehouse.scan(self.feed.images, images))
+        transaction.write()
+
+    def with_ids(self, conformed: DataFrame) -> DataFrame:
+        """Rows with lookup ids, but for those of members that only a later batch has added."""
+        ids = {}
+        for category in self.feed.categories:
+            is_too_new = " OR ".join(
+                f"({BATCH_DATE} < {literal(gain.src_file_date)} "
+                f"AND {category.target} > {gain.last_id - gain.names_inserted})"
+                for gain in self._gains
+                if gain.lookup == category.lookup and gain.names_inserted
+            )
+            if is_too_new:
+                ids[category.target] = f"IF({is_too_new}, NULL, {category.target})"
+        typed = with_lookup_ids(conformed, self.warehouse, self.feed, self.scratch)
+        return replace_columns(typed, ids)
+
+    def as_quarantined(self, rows: DataFrame) -> DataFrame:
+        """Raw rows with their reasons, as rows of the quarantine that no release has seen."""
+        stamped = rows.selectExpr("*", f"{literal(self.job.run.time)} AS quarantined_at")
+        present, layout = set(stamped.columns), self.feed.quarantine.columns
+        return stamped.selectExpr(
+            *(c if c in present else f"CAST(NULL AS {kind}) AS {c}" for c, kind in layout.items())
         )
-        if is_too_new:
-            ids[category.target] = f"IF({is_too_new}, NULL, {category.target})"
-    return replace_columns(typed, ids)
-
-
-def _write_quarantine(job: LoadJob, staged: StagedBatches) -> list[str]:
-    if (rows := staged.set_aside()) is None:
-        return []
-    unreleased = (f"CAST(NULL AS {kind}) AS {c}" for c, kind in job.feed.release_columns.items())
-    stamped = rows.selectExpr("*", f"{literal(job.run.time)} AS quarantined_at", *unreleased)
-    return job.warehouse.write(job.feed.quarantine, stamped)
-
-
-def _store_changes(
-    merge: FactMerge,
-    plan: DataFrame,
-    batches: Sequence[Batch],
-    counts: dict[Batch, Counts],
-    scratch: Scratch,
-) -> DataFrame:
-    """Store the rows that a plan changes, and fill in each batch's ``counts`` on the way.
-
-    The counting happens in the stage that writes, where Spark counts a retried task only once.
-    """
-    actions = Observation()
-    counters = [
-        f"count_if(merge_action = '{action}' AND {BATCH_DATE} = {literal(batch.src_file_date)}) "
-        f"AS {action}_{place}"
-        for place, batch in enumerate(batches)
-        for action in ("INSERT", "UPDATE")
-    ]
-    changes = scratch.store(merge.changes(plan.observe(actions, *map(F.expr, counters))))
-    counted = actions.get
-    for place, batch in enumerate(batches):
-        counts[batch] = Counts.merged(counted[f"INSERT_{place}"], counted[f"UPDATE_{place}"])
-    return changes
+
+    def counting(self, images: DataFrame) -> tuple[DataFrame, Callable[[], Totals]]:
+        """The same images, and a way to get each batch's counts once they have been written.
+
+        The counting happens in the stage that writes, where Spark counts a retried task only once.
+        """
+        seen, places = Observation(), list(enumerate(self.batches))
+        counters = [
+            f"count_if(image = '{image}' AND src_file_date = {literal(batch.src_file_date)}) "
+            f"AS {image}_{place}"
+            for place, batch in places
+            for image in ("INSERT", "UPDATE_AFTER")
+        ]
+
+        def counted() -> Totals:
+            n = seen.get
+            return {b: Counts.merged(n[f"INSERT_{i}"], n[f"UPDATE_AFTER_{i}"]) for i, b in places}
+
+        return images.observe(seen, *map(F.expr, counters)), counted
+
+    def _call_lookup_loads(self) -> None:
+        with lookup_loads(self.job, self.for_lookups, self.rows_for_lookups()) as loads:
+            for category in self.feed.categories:
+                step = f"CALL {task_name(category.table.control_name)}"
+                with self.job.log.step(step, self.batches):
+                    self._gains += loads.load(category)
+
+    def _write_quarantine(self, staged: StagedBatches) -> list[str]:
+        rows = self.set_aside(staged)
+        return [] if rows is None else self.warehouse.write(self.feed.quarantine, rows)

@@ -15,11 +15,11 @@ from batchwright.plans.run import Run
 from batchwright.plans.tables import CONTROL
 from batchwright.sources.inline import inline_rows
 from batchwright.sources.landing import staged_totals
-from batchwright.sources.tables import Tables, partition_of
+from batchwright.sources.tables import Tables, folders_for, partition_of
 from batchwright.sources.warehouse import Transaction, Warehouse
 
-# Adds tables that derive from the fact to the transaction in which some batches have changed it.
-Follower = Callable[[Transaction, Sequence[Batch]], None]
+# Adds tables that derive from the fact to a transaction that changes it, given the images.
+Follower = Callable[[Transaction, DataFrame], None]
 
 _LOADED = (
     "target_tbl_name string, src_file_date date, batch_rows bigint, last_loaded_at timestamp_ntz"
@@ -43,16 +43,14 @@ class LoadJob:
         self.log = ExecutionLog(warehouse, feed.fact_name, run)
         self._staging = Tables(warehouse.spark, {feed.extract_name: [], **warehouse.folders})
 
+    def staged_folders(self, dates: Sequence[date]) -> list[str]:
+        """The folders of staging that can hold rows of some batches."""
+        return folders_for(self.feed.extract, self._staging.folders_of(self.feed.extract), dates)
+
     def staged_rows(self, dates: Sequence[date]) -> DataFrame:
         """The raw rows of some batches. The folders of other dates are not even listed."""
-        extract, wanted = self.feed.extract, {None, *(day.isoformat() for day in dates)}
-        folders = self._staging.folders_of(extract)
-        chosen = [folder for folder in folders if partition_of(extract, folder) in wanted]
-        return select_batches(self._staging.scan(extract, chosen), dates)
-
-    def fact_folders(self) -> Sequence[str]:
-        """The state of the fact that the next merge starts from."""
-        return self.warehouse.folders_of(self.feed.fact)
+        rows = self._staging.scan(self.feed.extract, self.staged_folders(dates))
+        return select_batches(rows, dates)
 
     def control_rows(self) -> DataFrame:
         """The feed's control rows: its own, and adopted ones for the targets it has not loaded."""

@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 from concurrent.futures import Executor, Future
 from contextlib import contextmanager
-from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -36,11 +35,15 @@ def load_lookups(
 
 
 @contextmanager
-def lookup_loads(job: LoadJob, batches: Sequence[Batch]) -> Iterator["LookupLoads"]:
-    """Get ready to load any mix of lookups and dates."""
+def lookup_loads(
+    job: LoadJob, batches: Sequence[Batch], rows: DataFrame | None = None
+) -> Iterator["LookupLoads"]:
+    """Get ready to load any mix of lookups and dates, from all their rows or from just ``rows``."""
     spark = job.warehouse.spark
+    if rows is None:
+        rows = job.staged_rows(sorted({batch.src_file_date for batch in batches}))
     with Scratch(spark, "names") as scratch, SparkThreads(spark) as threads:
-        yield LookupLoads(job, batches, scratch, threads)
+        yield LookupLoads(job, batches, rows, scratch, threads)
 
 
 class LookupLoads:
@@ -50,7 +53,14 @@ class LookupLoads:
     keeps a lookup waiting or breaks it shows in that lookup's own steps.
     """
 
-    def __init__(self, job: LoadJob, batches: Sequence[Batch], scratch: Scratch, threads: Executor):
+    def __init__(
+        self,
+        job: LoadJob,
+        batches: Sequence[Batch],
+        rows: DataFrame,
+        scratch: Scratch,
+        threads: Executor,
+    ):
         self._job, self._scratch = job, scratch
         self._batches = {
             category: own
@@ -58,7 +68,7 @@ class LookupLoads:
             if (own := [b for b in batches if b.target_tbl_name == category.table.control_name])
         }
         if batches:
-            names = threads.submit(self._scan, sorted({b.src_file_date for b in batches}))
+            names = threads.submit(self._scan, rows)
             self._control = threads.submit(job.write_control, batches)
             self._staged = {c: threads.submit(self._compare, c, names) for c in self._batches}
             self._written = {c: threads.submit(self._write, c) for c in self._batches}
@@ -77,13 +87,11 @@ class LookupLoads:
                 transaction = job.transaction_for(batches, self._control.result())
                 transaction.add(category.table, self._written[category].result).write()
                 counts.update({b: Counts.merged(r.names_inserted) for b, r in results.items()})
-            with job.log.step("CONTROL", batches):
-                transaction.commit()
+            job.log.commit(transaction, counts)
             totals.update(counts)
         return list(results.values())
 
-    def _scan(self, dates: Sequence[date]) -> DataFrame:
-        rows = self._job.staged_rows(dates)
+    def _scan(self, rows: DataFrame) -> DataFrame:
         return self._scratch.store(category_names(rows, list(self._batches)))
 
     def _compare(self, category: Category, names: Future[DataFrame]) -> StagedNames:

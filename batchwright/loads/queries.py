@@ -9,11 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from batchwright.functions.sql_text import literal
 from batchwright.loads import backlog
 from batchwright.loads.batches import BatchRejected, FactResult
-from batchwright.loads.drill import break_and_rerun, stop_and_restart
+from batchwright.loads.by_name import load_by_name, target_states, trial_databases
+from batchwright.loads.drill import break_and_rerun, stop_and_restart, stop_before_logging
 from batchwright.loads.execution_log import task_name
 from batchwright.loads.job import LoadJob
 from batchwright.loads.lookup_load import load_lookups
-from batchwright.lookups.members import Members, fact_by_name
+from batchwright.loads.partition_report import partition_changes
+from batchwright.lookups.members import Members, by_name, fact_by_name
+from batchwright.merging.change_feed import last_commit, read_images
+from batchwright.merging.replica import Replica
+from batchwright.merging.upsert import arrange_fact
 from batchwright.monitoring.batches import target_totals
 from batchwright.operators.control import fact_control, pending_loads
 from batchwright.operators.grouping import aggregate
@@ -29,6 +34,7 @@ from batchwright.plans.tables import (
 )
 from batchwright.session import run_together
 from batchwright.sources.inline import inline_rows
+from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Warehouse, open_branch, open_tables
 
 
@@ -135,6 +141,11 @@ def restart_after_stop(spark: SparkSession, location: str, run: Run = TRIAL_RUN)
     return phases.withColumnsRenamed({"fact_rows": "job_app_rows", "amount_total": "base_total"})
 
 
+def deliver_log_after_stop(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """How log and control table agree when a load is killed just after its commit, and later."""
+    return stop_before_logging(spark, open_branch(spark, location).root.path, APPLICATIONS, run)
+
+
 def trace_lookup_failure(
     spark: SparkSession,
     location: str,
@@ -167,6 +178,41 @@ def load_with_quarantine(spark: SparkSession, location: str, run: Run = TRIAL_RU
     return fact_by_name(job.warehouse, APPLICATIONS).drop(*LINEAGE_COLUMNS)
 
 
+def load_changed_partitions(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """The rows that each pending batch changes and writes, by source system and creation month."""
+    job = _trial(spark, location, run)
+    arrange_fact(job.warehouse, APPLICATIONS)
+    changes = partition_changes(job, "job_offr_base_amt_local")
+    return changes.withColumnsRenamed({"month": "create_month", "total": "base_total"})
+
+
+def replicate_applications(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """The images that loading the backlog publishes, once a replica has caught up from them."""
+    job = _trial(spark, location, run)
+    source, downstream = job.warehouse, Warehouse.create(spark, Scratch(spark, "replica").path)
+    start, replica = last_commit(source, APPLICATIONS), Replica(source, downstream, APPLICATIONS)
+    replica.copy_fact()
+    backlog.load_backlog(job, batches_per_commit=1)
+    replica.catch_up()
+    if not replica.differences().isEmpty():
+        raise RuntimeError("the replica differs from the applications")
+    columns = [column for column in APPLICATIONS.fact.columns if column not in LINEAGE_COLUMNS]
+    images = read_images(source, APPLICATIONS, start).select("src_file_date", "image", *columns)
+    return by_name(images, source, APPLICATIONS)
+
+
+def load_named_tables(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
+    """What SQL users see of each target after each strict load from one database into another."""
+    states = []
+    with trial_databases(open_tables(spark, location), APPLICATIONS) as databases:
+        for result in load_by_name(spark, APPLICATIONS, *databases, run):
+            seen = target_states(spark, APPLICATIONS, *databases, result.src_file_date, run)
+            states += [row.asDict() for row in seen.collect()]
+    ddl = """src_file_date date, target string, table_rows bigint, stamped_rows bigint,
+             src_tbl_rec_cnt bigint, pending boolean, loads_ended bigint"""
+    return inline_rows(spark, states, ddl)
+
+
 def account_for_rows(spark: SparkSession, location: str, run: Run = TRIAL_RUN) -> DataFrame:
     """Where the rows of each pending batch go in a tolerant load: to the merge or to quarantine."""
     job = _trial(spark, location, run)

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 
 from batchwright.functions.sql_text import literal
+from batchwright.loads.corrections import with_fixes
 from batchwright.lookups.members import with_lookup_ids
+from batchwright.merging.change_feed import write_images
 from batchwright.merging.upsert import FactMerge
 from batchwright.operators.conform import conform, good_rows, latest_good_rows, replace_columns
 from batchwright.operators.control import batch_sizes, select_batches
 from batchwright.operators.grouping import aggregate
-from batchwright.operators.joins import join_dimension, measure
+from batchwright.operators.joins import measure
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.run import Run
+from batchwright.sources.key_search import rows_with_keys
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Warehouse
 
@@ -29,8 +32,9 @@ def release_rows(warehouse: Warehouse, feed: Feed, corrections: DataFrame, run:
     SUPERSEDED if its key has a later good or released row, and else INSERTED, UPDATED or UNCHANGED.
     Fact and outcomes share one commit. Lookups and control rows stay as they are.
 
-    Corrections apply to the original text, so a held row needs all of its own in one call. Two
-    different corrections of one value are an error, and so is a column that the extract lacks.
+    A row keeps its corrections, in ``fixes``. So a held row can get the rest of them later, where
+    the newer of two counts, and a reload of its batch takes a released row as corrected. Two
+    different corrections of one value in one call are an error, and so is an unknown column.
     """
     merge, quarantine = FactMerge(warehouse, feed, run), warehouse.read(feed.quarantine)
     with Scratch(warehouse.spark, "release") as scratch:
@@ -38,42 +42,41 @@ def release_rows(warehouse: Warehouse, feed: Feed, corrections: DataFrame, run:
         conformed = scratch.store(conform(corrected, feed))
         winners = scratch.store(_unrivalled(conformed, warehouse, feed))
         source = with_lookup_ids(winners, warehouse, feed, scratch)
-        changes = scratch.store(merge.changes(merge.plan(source)))
-        news = scratch.store(_new_outcomes(corrected, conformed, winners, changes, feed))
+        written = write_images(warehouse, feed, merge.images(source, merge.stored(winners)))
+        images = warehouse.scan(feed.images, written)
+        news = scratch.store(_new_outcomes(corrected, conformed, winners, images, feed))
         if not (dates := list(batch_sizes(news))):
             return
 
         noted = select_batches(quarantine, dates).join(news.drop(BATCH_DATE), "row_id", "left")
-        values = {column: f"coalesce(new.{column}, {column})" for column in feed.release_columns}
+        values = {c: f"coalesce(new.{c}, {c})" for c in (*feed.release_columns, "fixes")}
         transaction = warehouse.transaction().drop_dates(feed.quarantine, dates)
         transaction.append(feed.quarantine, replace_columns(noted, values))
-        if not changes.isEmpty():
-            merge.write(transaction, changes)
+        merge.apply(transaction, written)
         transaction.commit()
 
 
 def _corrected(waiting: DataFrame, corrections: DataFrame, feed: Feed) -> DataFrame:
-    """The rows with their new texts, and in ``applied`` how many they got."""
+    """The rows with their new texts, all their ``fixes``, and what was noted before as ``old``."""
     columns = [field.source for field in feed.fields]
     checked = f"""IF(column_name IN ({", ".join(map(literal, columns))}), column_name,
                      raise_error(concat('the extract has no column ', column_name)))"""
-    distinct = corrections.selectExpr("row_id", f"{checked} AS name", "string(new_text)").distinct()
-    by_column = "map_from_entries(collect_list(struct(name, new_text)))"
-    fixes = aggregate(distinct, ["row_id"], fixes=by_column)
-    texts = {
-        column: f"IF(map_contains_key(fixes, '{column}'), fixes['{column}'], {column})"
-        for column in columns
-    }
-    return replace_columns(waiting.join(fixes, "row_id", "left"), texts).selectExpr(
-        "* EXCEPT (fixes)", "IF(fixes IS NULL, 0, size(fixes)) AS applied"
+    fix = f"struct({checked} AS column_name, string(new_text) AS new_text)"
+    given = aggregate(corrections, ["row_id"], given=f"collect_set({fix})")
+    earlier = "filter(fixes, fix -> array_contains(given.column_name, fix.column_name) IS NOT TRUE)"
+    rows = waiting.join(given, "row_id", "left").selectExpr(
+        *feed.extract.columns,
+        f"struct({', '.join(feed.release_columns)}, fixes) AS old",
+        f"sort_array(concat(coalesce(given, array()), coalesce({earlier}, array()))) AS fixes",
     )
+    return with_fixes(rows, feed)
 
 
 def _unrivalled(conformed: DataFrame, warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The corrected rows that are the latest of their keys. Only those keys' rows are typed."""
+    """The corrected rows that are the latest of their keys. Only those keys' rows are read."""
     key, latest = feed.match_key, latest_good_rows(conformed, feed)
-    keyed = warehouse.read(feed.extract).selectExpr("*", f"{feed.match_value} AS {key}")
-    staged = join_dimension(keyed, measure(latest.select(key)), [key], "inner").drop(key)
+    folders, keys = warehouse.folders_of(feed.extract), measure(latest.select(key))
+    staged = rows_with_keys(warehouse, feed.extract, folders, keys).drop(key)
     released = warehouse.read(feed.quarantine).where("outcome != 'HELD'")
     good = good_rows(conform(staged, feed), feed).select(key, *ARRIVAL_ORDER)
     rivals = aggregate(good.union(released.select(good.columns)), [key], rival=f"max({_ARRIVAL})")
@@ -82,21 +85,20 @@ def _unrivalled(conformed: DataFrame, warehouse: Warehouse, feed: Feed) -> DataF
 
 
 def _new_outcomes(
-    corrected: DataFrame, conformed: DataFrame, winners: DataFrame, changes: DataFrame, feed: Feed
+    corrected: DataFrame, conformed: DataFrame, winners: DataFrame, images: DataFrame, feed: Feed
 ) -> DataFrame:
     """The rows whose release columns change, with the ``new`` values of these."""
     key = feed.match_key
-    actions = aggregate(changes, [key], action="max(merge_action)")
+    actions = aggregate(images, [key], action="min(image)")
     merged = winners.join(actions, key, "left").selectExpr("row_id", "action", "true AS is_latest")
     outcome = f"""CASE WHEN {key} = '' OR bad_columns IS NOT NULL THEN 'HELD'
                        WHEN is_latest IS NULL THEN 'SUPERSEDED'
                        WHEN action = 'INSERT' THEN 'INSERTED'
-                       WHEN action = 'UPDATE' THEN 'UPDATED'
+                       WHEN action = 'UPDATE_AFTER' THEN 'UPDATED'
                        ELSE 'UNCHANGED' END"""
-    old = f"struct({', '.join(feed.release_columns)}) AS old"
-    new = f"struct({key}, applied AS corrections, {outcome} AS outcome) AS new"
+    new = f"struct({key}, size(fixes) AS corrections, {outcome} AS outcome, fixes) AS new"
     return (
-        conformed.join(corrected.selectExpr("row_id", "applied", old), "row_id")
+        conformed.join(corrected.select("row_id", "fixes", "old"), "row_id")
         .join(merged, "row_id", "left")
         .selectExpr("row_id", BATCH_DATE, "old", new)
         .where("new != old")

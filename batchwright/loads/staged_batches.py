@@ -60,10 +60,8 @@ class StagedBatches:
             return rows.distinct() if self._faults["faulty_rows"] else None
         rivals = join_dimension(self._good, self._repeated, self._batch_key, "inner")
         losers = rivals.where("row_id != _winner").selectExpr("row_id").distinct()
-        superseded = join_dimension(
-            self._raw, store_sized(losers, self._scratch), ["row_id"], "inner"
-        ).selectExpr("*", "'SUPERSEDED' AS reason", "string(NULL) AS bad_columns")
-        return rows.unionByName(superseded).distinct()
+        raw = join_dimension(self._raw, store_sized(losers, self._scratch), ["row_id"], "inner")
+        return rows.unionByName(as_superseded(raw)).distinct()
 
     def _repeated_keys(self) -> Sized:
         """The keys with several good rows in a batch, and the id of the latest."""
@@ -74,3 +72,8 @@ class StagedBatches:
             _winner="max(struct(loaded_at, row_id)).row_id",
         )
         return store_sized(keys.where("copies > 1").drop("copies"), self._scratch)
+
+
+def as_superseded(raw: DataFrame) -> DataFrame:
+    """Good raw rows that are set aside because their key has a later one."""
+    return raw.selectExpr("*", "'SUPERSEDED' AS reason", "string(NULL) AS bad_columns")

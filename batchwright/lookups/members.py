@@ -120,11 +120,14 @@ def with_lookup_ids(
 
 def fact_by_name(tables: Tables, feed: Feed, folded: bool = True) -> DataFrame:
     """A feed's fact table with names standing where the lookup ids stood."""
-    fact = tables.read(feed.fact)
-    if feed.categories:
-        fact = Members.read(tables, feed.categories).with_names(fact, folded)
+    return by_name(tables.read(feed.fact), tables, feed, folded)
+
+
+def by_name(rows: DataFrame, tables: Tables, feed: Feed, folded: bool = True) -> DataFrame:
+    """Any rows with a feed's lookup ids, with names standing where these stood."""
     names = {category.target: category.conformed for category in feed.categories}
-    return fact.selectExpr(*(names.get(column, column) for column in feed.fact.columns))
+    named = Members.read(tables, feed.categories).with_names(rows, folded) if names else rows
+    return named.selectExpr(*(names.get(column, column) for column in rows.columns))
 
 
 def _literal_maps(entries: DataFrame, lookups: Sequence[str]) -> dict[str, str]:

@@ -1,7 +1,5 @@
 """Jobs that mend the lookup ids stored in a fact table. Mended rows get the run's update stamp."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from batchwright.functions.sql_text import literal, stack
@@ -9,9 +7,11 @@ from batchwright.functions.text import fold
 from batchwright.lookups.audit import twins
 from batchwright.lookups.growth import add_unseen_names
 from batchwright.lookups.members import NAME_KEY, Members
-from batchwright.operators.conform import conform, good_rows, replace_columns
+from batchwright.merging.change_feed import apply_images, write_images
+from batchwright.operators.conform import conform, good_rows
 from batchwright.operators.control import loaded_rows
 from batchwright.operators.grouping import aggregate, latest_rows
+from batchwright.operators.images import update_images
 from batchwright.operators.joins import join_dimension, store_sized
 from batchwright.operators.merge import pair_rows
 from batchwright.operators.source_systems import HomeSource, home_source
@@ -19,7 +19,8 @@ from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.run import Run
 from batchwright.plans.tables import CONTROL, SOURCE_REGISTRY
 from batchwright.sources.scratch import materialize
-from batchwright.sources.warehouse import Warehouse
+from batchwright.sources.segments import Segments
+from batchwright.sources.warehouse import Transaction, Warehouse
 
 
 def merge_twins(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
@@ -34,7 +35,7 @@ def merge_twins(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
     fact = members.translate(warehouse.read(feed.fact), removed, keys)
 
     if affected := [row.lookup for row in removed.selectExpr("lookup").distinct().collect()]:
-        transaction = warehouse.transaction().replace(feed.fact, _with_new_ids(fact, new_ids, run))
+        transaction = _setting_new_ids(warehouse, feed, fact, run)
         for category in map(feed.category, affected):
             gone = removed.where(f"lookup = {literal(category.lookup)}")
             gone = gone.selectExpr(f"member_id AS {category.member_id}")
@@ -67,10 +68,8 @@ def repair_ids(warehouse: Warehouse, feed: Feed, run: Run) -> DataFrame:
             new_ids[c.target]: f"max(new_id) FILTER (WHERE lookup = {literal(c.lookup)})"
             for c in feed.categories
         }
-        fact = warehouse.read(feed.fact)
-        own = home.own_rows(fact).join(aggregate(repairs, [key], **pivot), key, "left")
-        mended = home.other_rows(fact).unionByName(_with_new_ids(own, new_ids, run))
-        warehouse.replace(feed.fact, mended)
+        own = home.own_rows(warehouse.read(feed.fact)).join(aggregate(repairs, [key], **pivot), key)
+        _setting_new_ids(warehouse, feed, own, run, home).commit()
     return repairs
 
 
@@ -102,9 +101,14 @@ def _new_id_columns(feed: Feed) -> dict[str, str]:
     return {category.target: f"_new_{category.target}" for category in feed.categories}
 
 
-def _with_new_ids(fact: DataFrame, new_ids: Mapping[str, str], run: Run) -> DataFrame:
-    """Move the values of the ``new_ids`` columns, where not null, into the id columns."""
-    is_same = f"coalesce({', '.join(new_ids.values())}) IS NULL"
+def _setting_new_ids(
+    warehouse: Warehouse, feed: Feed, rows: DataFrame, run: Run, home: HomeSource | None = None
+) -> Transaction:
+    """A transaction that gives fact ``rows`` the values of their new-id columns, where not null."""
+    new_ids = _new_id_columns(feed)
     ids = {column: f"coalesce({new}, {column})" for column, new in new_ids.items()}
-    stamp = {column: f"IF({is_same}, {column}, {new})" for column, new in run.update_stamp.items()}
-    return replace_columns(fact, ids | stamp).drop(*new_ids.values())
+    mended = rows.where(f"coalesce({', '.join(new_ids.values())}) IS NOT NULL")
+    written = write_images(warehouse, feed, update_images(mended, ids | run.update_stamp, feed))
+    transaction = warehouse.transaction()
+    apply_images(transaction, feed, Segments(warehouse, feed, home), written)
+    return transaction

@@ -1,90 +1,54 @@
-"""Merging typed rows into the stored fact, with a shuffle that follows the batch and not the fact.
+"""Merging typed rows into the stored fact, at a cost that follows the batch and not the fact.
 
-The feed's own rows are kept in buckets by match key, and those of other systems in a folder of
-their own. The first merge that changes anything sorts an adopted fact into that form. From then on
-only the source is shuffled, and the other systems' files are not touched.
+One look at the stored keys finds the folders that the source can touch. Only these are read in
+full, only the source is shuffled, and only the folders in which a row changes are written.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from batchwright.functions.comparison import or_default
 from batchwright.lookups.members import with_lookup_ids
+from batchwright.merging.change_feed import apply_images, write_images
 from batchwright.operators.conform import conform, good_rows
-from batchwright.operators.grouping import aggregate, latest_rows
-from batchwright.operators.merge import (
-    STANDARD,
-    MergePolicy,
-    apply_plan,
-    plan_merge,
-    plan_replay,
-    with_match_key,
-)
-from batchwright.operators.partitions import estimated_bytes
+from batchwright.operators.grouping import latest_rows
+from batchwright.operators.merge import STANDARD, MergePolicy, plan_images, plan_merge, plan_replay
 from batchwright.operators.source_systems import home_source
 from batchwright.plans.feed import ARRIVAL_ORDER, Feed
 from batchwright.plans.run import Run
 from batchwright.plans.tables import SOURCE_REGISTRY
-from batchwright.sources.buckets import Buckets
 from batchwright.sources.scratch import Scratch
+from batchwright.sources.segments import Segments
 from batchwright.sources.warehouse import Transaction, Warehouse
 
 
 class FactMerge:
-    """One merge into a feed's fact: ``plan`` it, store its ``changes``, and ``write`` any.
+    """One merge into a feed's fact: find the ``stored`` rows, write the ``images``, ``apply`` them."""
 
-    It starts from the published fact, or else from the ``folders`` of an earlier one.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        feed: Feed,
-        run: Run,
-        policy: MergePolicy = STANDARD,
-        folders: Sequence[str] | None = None,
-    ):
+    def __init__(self, warehouse: Warehouse, feed: Feed, run: Run, policy: MergePolicy = STANDARD):
         self._feed, self._run, self._policy = feed, run, policy
-        self.home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
-        folders = warehouse.folders_of(feed.fact) if folders is None else folders
-        self._fact = warehouse.scan(feed.fact, folders)
-        label = "system_{}_{}".format(*self.home.ids.values())
-        self._buckets = Buckets(warehouse, feed.fact, folders, feed.match_key, label)
-        own = self._buckets.read() if self._buckets.folder else self.home.own_rows(self._fact)
-        self._stored = with_match_key(own, feed)
-
-    def plan(self, source: DataFrame, replay: bool = False) -> DataFrame:
-        """Pair a source of one row per key, or with ``replay`` of one per key and batch."""
-        if self._buckets.folder:
-            source = source.repartition(self._buckets.count, self._feed.match_key)
-        if replay:
-            return plan_replay(source, self._stored, self._feed)
-        return plan_merge(source, self._stored, self._feed, self._policy)
+        self._home = home_source(warehouse.read(SOURCE_REGISTRY), feed)
+        self.fact = Segments(warehouse, feed, self._home)
+        self._reached: Sequence[str] | None = None
 
-    def changes(self, plan: DataFrame) -> DataFrame:
-        """The fact rows that a plan inserts or overwrites, with match key and ``merge_action``."""
-        return apply_plan(plan, self._feed, self.home, self._run, self._policy)
+    def stored(self, keys: DataFrame) -> DataFrame:
+        """Stored rows of the feed's own system, among which are all with these match keys."""
+        self._reached = self.fact.own_folders_with(keys)
+        return self._home.own_rows(self.fact.read(self._reached))
 
-    def write(self, transaction: Transaction, changes: DataFrame) -> None:
-        """Put stored ``changes`` in the place of the rows that they replace."""
-        count = self._buckets.count_for(estimated_bytes(self._stored) + estimated_bytes(changes))
-        if not self._buckets.folder:
-            transaction.replace(self._feed.fact, self.home.other_rows(self._fact))
-        self._buckets.replace(transaction, self.merged(changes, count), count)
+    def images(self, source: DataFrame, stored: DataFrame, replay: bool = False) -> DataFrame:
+        """What a source of one row per key changes, or with ``replay`` of one per key and batch."""
+        source, feed = self.fact.aligned(source), self._feed
+        if replay:
+            plan = plan_replay(source, stored, feed)
+        else:
+            plan = plan_merge(source, stored, feed, self._policy)
+        return plan_images(plan, feed, self._home, self._run, self._policy)
 
-    def merged(self, changes: DataFrame, buckets: int) -> DataFrame:
-        """The feed's own rows after ``changes``, in one partition per bucket."""
-        key, spelling, stored = self._feed.match_key, self._feed.key.target, self._stored
-        if buckets != self._buckets.count:
-            stored = stored.repartition(buckets, key)
-        changes = changes.selectExpr(*stored.columns).repartition(buckets, key)
-        # A second equality would become part of the join's key, which the buckets would not fit.
-        replaced = aggregate(changes, [key], spellings=f"collect_list({spelling})")
-        is_replaced = F.expr(f"{key} = _key AND array_contains(_spellings, {spelling})")
-        kept = stored.join(replaced.toDF("_key", "_spellings").hint("merge"), is_replaced, "anti")
-        return kept.union(changes)
+    def apply(self, transaction: Transaction, written: Sequence[str]) -> None:
+        """Add the ``written`` images of this merge, and the changed folders, to a transaction."""
+        apply_images(transaction, self._feed, self.fact, written, self._reached)
 
 
 def upsert_extract(
@@ -97,12 +61,21 @@ def upsert_extract(
     merge, order = FactMerge(warehouse, feed, run, policy), list(ARRIVAL_ORDER)
     if policy.recency:
         order.insert(0, or_default(policy.recency, feed.attribute_types[policy.recency]))
-    good = good_rows(conform(warehouse.read(feed.extract), feed), feed)
-    with Scratch(warehouse.spark, "changes") as scratch:
-        latest = latest_rows(good, [feed.match_key], order)
+    extract = warehouse.read(feed.extract)
+    stored = merge.stored(extract.selectExpr(f"{feed.match_value} AS {feed.match_key}").distinct())
+    with Scratch(warehouse.spark, "members") as scratch:
+        latest = latest_rows(good_rows(conform(extract, feed), feed), [feed.match_key], order)
         source = with_lookup_ids(latest, warehouse, feed, scratch)
-        changes = scratch.store(merge.changes(merge.plan(source)))
-        if not changes.isEmpty():
-            transaction = warehouse.transaction()
-            merge.write(transaction, changes)
-            transaction.commit()
+        written = write_images(warehouse, feed, merge.images(source, stored))
+    if written:
+        transaction = warehouse.transaction()
+        merge.apply(transaction, written)
+        transaction.commit()
+
+
+def arrange_fact(warehouse: Warehouse, feed: Feed) -> None:
+    """Write the fact anew, as one folder for each source system and month. No row changes."""
+    fact = Segments(warehouse, feed, home_source(warehouse.read(SOURCE_REGISTRY), feed))
+    transaction = warehouse.transaction()
+    fact.arrange(transaction, warehouse.read(feed.fact))
+    transaction.commit()

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from batchwright.functions.comparison import or_default, row_differs, value_differs
 from batchwright.functions.sql_text import compiled_apart, literal
 from batchwright.functions.text import fold
-from batchwright.operators.filters import keep_where
 from batchwright.operators.source_systems import HomeSource
 from batchwright.operators.versions import changed_versions, over_batches
 from batchwright.plans.feed import BATCH_DATE, Feed
@@ -62,7 +61,8 @@ def plan_merge(
         "*",
         f"{_action(feed, policy)} AS merge_action",
         f"{BATCH_DATE} AS first_batch",
-        "true AS is_final",
+        "1 AS version",
+        "date(NULL) AS valid_to",
     )
 
 
@@ -80,31 +80,47 @@ def plan_replay(source: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
         f"first({BATCH_DATE}) {over_key} AS first_batch",
     )
     return pair_rows(versions, stored, feed, "left").selectExpr(
-        "*",
-        f"IF(version > 1, 'UPDATE', {_action(feed, STANDARD)}) AS merge_action",
-        "valid_to IS NULL AS is_final",
+        "*", f"IF(version > 1, 'UPDATE', {_action(feed, STANDARD)}) AS merge_action"
     )
 
 
-def apply_plan(
+def plan_images(
     plan: DataFrame, feed: Feed, home: HomeSource, run: Run, policy: MergePolicy = STANDARD
 ) -> DataFrame:
-    """The rows that a plan writes. An update sets every attribute but keeps the stored key."""
+    """The images of what a plan changes. An update sets every attribute but keeps the stored key.
+
+    A pair can yield three: the stored row when it is first replaced, the row written, and that row
+    again when a later batch replaces it. So a replay needs no look at neighbouring rows.
+    """
     key = feed.key.target
-    on_write = {
-        **(run.update_stamp if policy.keep_created else run.stamp),
-        "last_change_batch": BATCH_DATE,
-    }
     on_insert = {key: key, "first_batch": "first_batch"}
     if policy.keep_created:
         on_insert |= run.create_stamp
-    return keep_where(plan, "is_final AND merge_action IS NOT NULL").selectExpr(
+    written = {
+        **{column: column for column in feed.attribute_types},
+        **run.stamp,
+        "last_change_batch": BATCH_DATE,
+        **{c: f"IF(stored_{key} IS NULL, {new}, stored_{c})" for c, new in on_insert.items()},
+    }
+    replaced_in = f"IF(merge_action = 'UPDATE', {BATCH_DATE}, valid_to)"
+    after = "IF(merge_action = 'INSERT', 'INSERT', 'UPDATE_AFTER')"
+    shots = [
+        ("'UPDATE_BEFORE'", f"version = 1 AND stored_{key} IS NOT NULL", replaced_in, "true"),
+        (after, "merge_action IS NOT NULL", BATCH_DATE, "false"),
+        ("'UPDATE_BEFORE'", "merge_action IS NOT NULL", "valid_to", "false"),
+    ]
+    listed = ", ".join(
+        f"struct({image} AS image, IF({when}, {day}, NULL) AS src_file_date, {is_stored} AS _stored)"
+        for image, when, day, is_stored in shots
+    )
+    taken = f"inline(filter(array({listed}), shot -> shot.src_file_date IS NOT NULL))"
+    return plan.selectExpr("*", taken).selectExpr(
         feed.match_key,
-        "merge_action",
+        "src_file_date",
+        "image",
+        "image != 'UPDATE_BEFORE' AND valid_to IS NULL AS is_final",
         *home.columns,
-        *feed.attribute_types,
-        *(f"IF(stored_{key} IS NULL, {new}, stored_{c}) AS {c}" for c, new in on_insert.items()),
-        *(f"{new} AS {column}" for column, new in on_write.items()),
+        *(f"IF(_stored, stored_{column}, {new}) AS {column}" for column, new in written.items()),
     )
 
 

@@ -57,6 +57,7 @@ APPLICATIONS = Feed(
         Field("allowance_amount_2", "alw_2_amt_local", MONEY),
         Field("allowance_amount_3", "alw_3_amt_local", MONEY),
     ),
+    aged_by="job_app_create_date",
 )
 
 # A second feed on the same extract, which keeps a lookup of all requisitions.
@@ -64,4 +65,5 @@ REQUISITIONS = replace(
     APPLICATIONS,
     fact_name="job_app_reqn",
     attributes=(Category("req_id", "job_reqn_id", lookup="job_reqn"),),
+    aged_by="first_batch",
 )

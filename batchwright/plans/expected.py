@@ -15,7 +15,11 @@ def expected_sql(query: Callable[..., object]) -> str | None:
     package = query.__module__.rpartition(".")[0]
     if not package or not (file := files(package) / "sql" / f"{query.__name__}.sql").is_file():
         return None
-    statement = file.read_text(encoding="utf-8")
+    return with_definitions(file.read_text(encoding="utf-8"))
+
+
+def with_definitions(statement: str) -> str:
+    """A statement together with the shared definitions that it uses."""
     shared = ",\n".join(f"{name} AS (\n{text})" for name, text in _used_by(statement).items())
     return f"WITH {shared}\nSELECT * FROM (\n{statement})" if shared else statement
 

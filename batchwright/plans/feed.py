@@ -1,10 +1,13 @@
 """A feed: how one kind of dated text extract maps to a fact table and its lookups."""
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import cached_property
 
+from batchwright.functions.sql_text import is_one_of
 from batchwright.functions.text import fold
-from batchwright.plans.rules import CATEGORY, Rule
+from batchwright.plans.rules import CATEGORY, Rule, day_first_where
 from batchwright.plans.tables import AUDIT_COLUMNS, LINEAGE_COLUMNS, Table, control_of
 
 BATCH_DATE = "source_extracted_date"
@@ -12,6 +15,9 @@ BATCH_DATE = "source_extracted_date"
 # Of several extract rows, the greatest in this order is the latest. Rows that tie are copies.
 ARRIVAL_ORDER = (BATCH_DATE, "loaded_at", "row_id")
 
+# The corrections that a quarantined row has been given.
+FIXES_TYPE = "array<struct<column_name:string,new_text:string>>"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -75,7 +81,8 @@ class Feed:
 
     A fact row is identified by ``key`` and the two ``system_columns``. These hold the ids of the
     system and subsystem that sent the row, which the registry knows by ``system_names``. Keys are
-    matched folded, in a working column named ``match_key``.
+    matched folded, in a working column named ``match_key``. The fact is stored by the month of its
+    date column ``aged_by``, which should be one by which old rows seldom change.
     """
 
     extract_name: str
@@ -85,6 +92,7 @@ class Feed:
     system_columns: tuple[str, str]
     system_names: tuple[str, str]
     attributes: tuple[Field, ...]
+    aged_by: str = "first_batch"
 
     def __post_init__(self) -> None:
         if self.key.rule.kind != "text" or not self.attributes:
@@ -94,9 +102,22 @@ class Feed:
         for columns in (extract_columns, fact_columns, [c.lookup for c in self.categories]):
             if unfit := {c for c in columns if columns.count(c) > 1 or not c.isidentifier()}:
                 raise ValueError(f"names must be plain and unique: {sorted(unfit)}")
+        if (self.attribute_types | LINEAGE_COLUMNS).get(self.aged_by) != "date":
+            raise ValueError(f"{self.aged_by} is no date column of {self.fact_name}")
         owned = {category: replace(category, owner=self.fact_name) for category in self.categories}
         object.__setattr__(self, "attributes", tuple(owned.get(f, f) for f in self.attributes))
 
+    def reading_day_first(self, batches: Mapping[str, Sequence[date]]) -> "Feed":
+        """This feed, but reading some date columns of the extract day first in their ``batches``."""
+        dated = {f.source: f for f in self.fields_of_kind("date")}
+        if unknown := sorted(batches.keys() - dated.keys()):
+            raise ValueError(f"not date columns of {self.extract_name}: {unknown}")
+        swapped = {
+            dated[column]: replace(dated[column], rule=day_first_where(is_one_of(BATCH_DATE, days)))
+            for column, days in batches.items()
+        }
+        return replace(self, attributes=tuple(swapped.get(f, f) for f in self.attributes))
+
     @property
     def fields(self) -> tuple[Field, ...]:
         return (self.key, *self.attributes)
@@ -147,7 +168,8 @@ class Feed:
         """The staging table: all fields as text, plus the three columns that landing adds."""
         text = {f.source: "string" for f in self.fields}
         columns = {"row_id": "bigint", **text, BATCH_DATE: "date", "loaded_at": "timestamp_ntz"}
-        return Table(self.extract_name, columns, partitioned_by=BATCH_DATE)
+        search_key = (self.match_key, self.match_value)
+        return Table(self.extract_name, columns, BATCH_DATE, search_key=search_key)
 
     @cached_property
     def landings(self) -> Table:
@@ -171,6 +193,13 @@ class Feed:
         }
         return Table(self.fact_name, columns)
 
+    @cached_property
+    def images(self) -> Table:
+        """The fact rows that each commit has changed, as they were before and after."""
+        about = {"commit_no": "bigint", "src_file_date": "date", "image": "string"}
+        columns = {**about, "is_final": "boolean", self.match_key: "string", **self.fact.columns}
+        return Table(f"{self.fact_name}_images", columns, "commit_no", self.fact_name)
+
     @property
     def release_columns(self) -> dict[str, str]:
         """What the quarantine notes on a row once a release has looked at it."""
@@ -180,5 +209,5 @@ class Feed:
     def quarantine(self) -> Table:
         """Raw rows that a load did not merge, and why."""
         why = {"reason": "string", "bad_columns": "string", "quarantined_at": "timestamp_ntz"}
-        columns = {**self.extract.columns, **why, **self.release_columns}
+        columns = {**self.extract.columns, **why, **self.release_columns, "fixes": FIXES_TYPE}
         return Table(f"{self.fact_name}_quarantine", columns, BATCH_DATE, self.fact_name)

@@ -36,6 +36,15 @@ def integer(data_type: str) -> Rule:
     return Rule("integer", data_type, read, strict=True)
 
 
+def day_first_where(condition: str = "true") -> Rule:
+    """Like ``DATE``, but d/M/yyyy instead of M/d/yyyy in the extract rows that meet a condition."""
+
+    def read(value: str) -> str:
+        return parsing.parse_date(f"IF({condition}, {parsing.swap_day_and_month(value)}, {value})")
+
+    return Rule("date", "date", read, strict=True)
+
+
 DATE = Rule("date", "date", parsing.parse_date, strict=True)
 DECIMAL = Rule("decimal", parsing.AMOUNT_TYPE, parsing.parse_decimal, strict=True)
 MONEY = Rule("money", parsing.AMOUNT_TYPE, parsing.parse_money)

@@ -1,7 +1,7 @@
 """Declared table layouts, and the tables that all feeds of a warehouse share."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -11,18 +11,26 @@ class Table:
     """A named table. ``columns`` maps each column, in order, to its Spark SQL type.
 
     Tables with one ``owner`` can be committed together. Without one, a table is its own owner.
+    A ``search_key`` is the name and SQL of a text column that is stored beside the others, with a
+    Bloom filter, only to find rows by.
     """
 
     name: str
     columns: Mapping[str, str]
     partitioned_by: str | None = None
     owner: str | None = None
+    search_key: tuple[str, str] | None = None
 
     @classmethod
     def like(cls, rows: DataFrame, name: str, partitioned_by: str | None = None) -> "Table":
         """A table for a job's result, with the columns that the result has."""
         return cls(name, dict(rows.dtypes), partitioned_by)
 
+    @property
+    def as_stored(self) -> "Table":
+        """This table with its search key as a last column."""
+        return replace(self, columns={**self.columns, self.search_key[0]: "string"})
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {data_type}" for column, data_type in self.columns.items())

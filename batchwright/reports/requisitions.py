@@ -1,20 +1,25 @@
-"""A summary of the applications per requisition, published in the same commit as every load."""
+"""A summary of the applications per requisition, published in the same commit as every load.
 
-from collections.abc import Sequence
-from datetime import date
+A load's images are all that the counts need: a before image is taken off and an after image added.
+An earliest date cannot be taken off. Only a requisition that has lost its own is counted anew.
+"""
 
 from pyspark.sql import DataFrame
 
-from batchwright.functions.comparison import known_date
+from batchwright.functions.comparison import NO_DATE, known_date
 from batchwright.functions.sql_text import literal
 from batchwright.functions.text import fold
 from batchwright.loads.backlog import load_backlog
-from batchwright.loads.batches import Batch, FactResult
+from batchwright.loads.batches import FactResult
 from batchwright.loads.job import LoadJob
 from batchwright.operators.grouping import aggregate
+from batchwright.operators.images import TAKES_AWAY
+from batchwright.operators.joins import join_dimension, measure
 from batchwright.plans.applications import APPLICATIONS
+from batchwright.plans.feed import Feed
 from batchwright.plans.run import Run
 from batchwright.plans.tables import Table
+from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Transaction, Warehouse
 
 _KEY = {**dict.fromkeys(APPLICATIONS.system_columns, "bigint"), "req_key": "string"}
@@ -27,6 +32,10 @@ _FIGURES = {
     "days_to_fill": "int",
 }
 
+_COUNTS = ("applications", "offers", "hires")
+_EARLIEST = ("first_application", "first_hire")
+_DAYS_TO_FILL = "datediff(first_hire, first_application) AS days_to_fill"
+
 SUMMARY = Table(
     "job_reqn_summary",
     {**_KEY, **_FIGURES, "last_change_batch": "date"},
@@ -37,53 +46,95 @@ SUMMARY = Table(
 _SUMMARIZED = "summarized_folders"
 
 
-def load_with_summary(warehouse: Warehouse, run: Run) -> list[FactResult]:
+def load_with_summary(
+    warehouse: Warehouse, run: Run, feed: Feed = APPLICATIONS
+) -> list[FactResult]:
     """Tolerantly load the pending batches one by one, keeping ``SUMMARY`` equal to a fresh one.
 
     The summary is first brought up to date if it is missing, or if another job changed the fact.
     """
     if warehouse.marks.get(_SUMMARIZED) != list(warehouse.folders_of(APPLICATIONS.fact)):
-        _refresh(warehouse.transaction(), None).commit()
-
-    def follow(transaction: Transaction, batches: Sequence[Batch]) -> None:
-        _refresh(transaction, batches[-1].src_file_date)
-
-    return load_backlog(LoadJob(warehouse, APPLICATIONS, run, [follow]), batches_per_commit=1)
+        fresh = summarize_requisitions(warehouse.read(APPLICATIONS.fact))
+        compared = fresh.join(_as_it_was(warehouse), list(_KEY), "left")
+        _publish(warehouse.transaction(), compared.selectExpr("*", "date(NULL) AS batch")).commit()
+    return load_backlog(LoadJob(warehouse, feed, run, [_follow]), batches_per_commit=1)
 
 
 def summarize_requisitions(fact: DataFrame) -> DataFrame:
     """The figures of each requisition. Eight columns are read, and combined before the shuffle."""
+    figures = {c: f"sum({c})" for c in _COUNTS} | {c: f"min({c})" for c in _EARLIEST}
+    return aggregate(_contributions(fact), list(_KEY), **figures).selectExpr("*", _DAYS_TO_FILL)
+
+
+def _contributions(rows: DataFrame) -> DataFrame:
+    """Fact rows or images with a requisition, and the figures that each would give it alone."""
     is_withdrawn = (
         f"coalesce({known_date('job_offr_decln_date')}, {known_date('job_offr_rescind_date')})"
         " IS NOT NULL"
     )
-    rows = fact.selectExpr(
+    return rows.selectExpr(
         "*",
         f"{fold('job_reqn_id')} AS req_key",
-        f"IF({is_withdrawn}, NULL, {known_date('job_offr_accpt_date')}) AS hired",
-    )
-    return aggregate(
-        rows.where("req_key != ''"),
-        list(_KEY),
-        applications="count(*)",
-        offers=f"count({known_date('job_offr_sent_date')})",
-        hires="count(hired)",
-        first_application=f"min({known_date('job_app_create_date')})",
-        first_hire="min(hired)",
-    ).selectExpr("*", "datediff(first_hire, first_application) AS days_to_fill")
-
-
-def _refresh(transaction: Transaction, batch: date | None) -> Transaction:
-    """Summarize the transaction's fact; rows that are new or differ are put down to ``batch``."""
-    warehouse, folders = transaction.warehouse, list(transaction.folders_of(APPLICATIONS.fact))
-    figures = f"struct({', '.join(_FIGURES)})"
-    before = warehouse.read(SUMMARY).selectExpr(
-        *_KEY, f"{figures} AS figures", "last_change_batch AS since"
+        f"{known_date('job_app_create_date')} AS first_application",
+        f"IF({is_withdrawn}, NULL, {known_date('job_offr_accpt_date')}) AS first_hire",
+        "1L AS applications",
+        f"bigint({known_date('job_offr_sent_date')} IS NOT NULL) AS offers",
+        "bigint(first_hire IS NOT NULL) AS hires",
+    ).where("req_key != ''")
+
+
+def _follow(transaction: Transaction, images: DataFrame) -> None:
+    """Bring the summary up to the fact that a transaction has written, by its images."""
+    warehouse, key = transaction.warehouse, list(_KEY)
+    moves = aggregate(
+        _contributions(images),
+        key,
+        batch="max(src_file_date)",
+        **{c: f"sum(IF({TAKES_AWAY}, -{c}, {c}))" for c in _COUNTS},
+        **{f"gained_{c}": f"min({c}) FILTER (WHERE is_final)" for c in _EARLIEST},
+        **{f"lost_{c}": f"min({c}) FILTER (WHERE {TAKES_AWAY})" for c in _EARLIEST},
     )
-    changed_in = f"IF(figures <=> {figures}, since, {literal(batch) if batch else 'NULL'})"
-    fresh = summarize_requisitions(warehouse.scan(APPLICATIONS.fact, folders))
-    compared = fresh.join(before, list(_KEY), "left")
-    transaction.marks[_SUMMARIZED] = folders
-    return transaction.replace(
-        SUMMARY, compared.selectExpr("*", f"{changed_in} AS last_change_batch")
+    losses = (f"(lost_{c} <= old.{c} AND (gained_{c} <= old.{c}) IS NOT TRUE)" for c in _EARLIEST)
+    moved = moves.join(_as_it_was(warehouse), key, "full").selectExpr(
+        *key,
+        *(f"coalesce(old.{c}, 0) + coalesce({c}, 0) AS {c}" for c in _COUNTS),
+        *(f"least(old.{c}, gained_{c}) AS {c}" for c in _EARLIEST),
+        _DAYS_TO_FILL,
+        "old",
+        "since",
+        "batch",
+        f"({' OR '.join(losses)}) IS TRUE AS is_doubtful",
     )
+    with Scratch(warehouse.spark, "summary") as scratch:
+        summary = scratch.store(moved.where("applications > 0"))
+        doubtful = summary.where("is_doubtful")
+        if (recounted := _recount(transaction, doubtful)) is not None:
+            settled = doubtful.drop(*_FIGURES).join(recounted, key)
+            summary = summary.where("NOT is_doubtful").unionByName(settled)
+        _publish(transaction, summary).write()
+
+
+def _recount(transaction: Transaction, doubtful: DataFrame) -> DataFrame | None:
+    """Fresh figures for some requisitions. Months before their first applications are skipped."""
+    keys = measure(doubtful.select(*_KEY))
+    if not keys.size:
+        return None
+    created, oldest = "job_app_create_date", doubtful.selectExpr("min(first_application)").first()[0]
+    tests = [f"{created} IS NULL", f"{created} = {NO_DATE}"]
+    if oldest:
+        tests.append(f"{created} >= {literal(oldest)}")
+    fact = transaction.warehouse.scan(APPLICATIONS.fact, transaction.folders_of(APPLICATIONS.fact))
+    recent = fact.where(" OR ".join(tests)).selectExpr("*", f"{fold('job_reqn_id')} AS req_key")
+    return summarize_requisitions(join_dimension(recent, keys, list(_KEY), "inner").drop("req_key"))
+
+
+def _as_it_was(warehouse: Warehouse) -> DataFrame:
+    old = f"struct({', '.join(_FIGURES)}) AS old"
+    return warehouse.read(SUMMARY).selectExpr(*_KEY, old, "last_change_batch AS since")
+
+
+def _publish(transaction: Transaction, summary: DataFrame) -> Transaction:
+    """Rows whose figures are not their ``old`` ones are put down to their ``batch``."""
+    transaction.marks[_SUMMARIZED] = list(transaction.folders_of(APPLICATIONS.fact))
+    changed_in = f"IF(old <=> struct({', '.join(_FIGURES)}), since, batch) AS last_change_batch"
+    return transaction.replace(SUMMARY, summary.selectExpr("*", changed_in))

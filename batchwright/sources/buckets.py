@@ -1,15 +1,21 @@
-"""Keeping rows in Spark's bucketed layout, so that joining them by key needs no shuffle."""
+"""Keeping rows in Spark's bucketed layout, so that joining them by key needs no shuffle.
+
+To any other reader the files are plain Parquet. Spark knows bucketing only through its catalog, so
+an external table names the folders briefly.
+"""
 
 import re
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.functions.sql_text import literal
 from batchwright.plans.tables import Table
+from batchwright.sources.tables import as_patterns
 from batchwright.sources.warehouse import Transaction, Warehouse
 
 _BUCKET_BYTES = 128 * 1024 * 1024
@@ -19,8 +25,7 @@ _LEAST_BUCKET_BYTES = 256 * 1024
 class Buckets:
     """The one of a table's ``folders`` that is bucketed by the text column ``key``, if any is.
 
-    Its name holds a ``label`` and the number of buckets. To any other reader it is plain Parquet.
-    Spark knows bucketing only through its catalog, so an external table names the folder briefly.
+    Its name holds a ``label`` and the number of buckets.
     """
 
     def __init__(
@@ -35,12 +40,7 @@ class Buckets:
 
     def read(self) -> DataFrame:
         spark = self._warehouse.spark
-        with _passing_name(spark) as name:
-            spark.sql(f"""
-                CREATE TABLE {name} ({self._layout.ddl}) USING parquet
-                CLUSTERED BY ({self._key}) SORTED BY ({self._key}) INTO {self.count} BUCKETS
-                LOCATION {literal(self.folder)}""")
-            return spark.table(name)
+        return read_bucketed(spark, self._layout, [self.folder], self._key, self.count)
 
     def count_for(self, size: int) -> int:
         """How many buckets ``size`` bytes need. The number stays until it is half of that."""
@@ -52,21 +52,44 @@ class Buckets:
         """Replace the bucketed folder by rows that are in ``count`` partitions by key."""
         table = self._table
         folder = f"{self._warehouse.new_folder(table.name)}/{self._label}_in_{count}_buckets"
-        writer = rows.selectExpr(*self._layout.columns).write.bucketBy(count, self._key)
 
         def write() -> list[str]:
-            with _passing_name(rows.sparkSession) as name:
-                writer.sortBy(self._key).saveAsTable(name, "parquet", path=folder)
+            write_bucketed(rows.selectExpr(*self._layout.columns), folder, self._key, count)
             return [folder]
 
         kept = (other for other in transaction.folders_of(table) if other != self.folder)
         transaction.point(table, kept).add(table, write)
 
 
+def read_bucketed(
+    spark: SparkSession, layout: Table, folders: Sequence[str], key: str, count: int, *extra: str
+) -> DataFrame:
+    """Folders that are all in ``count`` buckets. ``extra`` columns may use the files' metadata."""
+
+    def read(pattern: str) -> DataFrame:
+        with _passing_name(spark) as name:
+            spark.sql(f"""
+                CREATE TABLE {name} ({layout.ddl}) USING parquet
+                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS
+                LOCATION {literal(pattern)}""")
+            return spark.table(name).selectExpr("*", *extra)
+
+    return reduce(DataFrame.union, map(read, as_patterns(folders)))
+
+
+def write_bucketed(
+    rows: DataFrame, folder: str, key: str, count: int, partitioned_by: str | None = None
+) -> None:
+    """Write rows that are in ``count`` partitions by key, so that each task fills one bucket."""
+    with _passing_name(rows.sparkSession) as name:
+        writer = rows.write.bucketBy(count, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", partitionBy=partitioned_by, path=folder)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """A new name for an external table. Dropping such a table leaves its files alone."""
-    name = f"batchwright_{uuid.uuid4().hex}"
+    name = f"spark_catalog.default.batchwright_{uuid.uuid4().hex}"
     try:
         yield name
     finally:

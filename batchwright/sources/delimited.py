@@ -5,12 +5,15 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchwright.functions.sql_text import is_one_of
 from batchwright.plans.feed import BATCH_DATE, Feed
 from batchwright.plans.tables import Table
 from batchwright.sources.folders import Folder
 from batchwright.sources.landing import stage_rows
+from batchwright.sources.scratch import Scratch
+from batchwright.sources.split_records import split_records
 from batchwright.sources.tables import partition_of
 from batchwright.sources.warehouse import Warehouse
 
@@ -28,6 +31,11 @@ CSV_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# A file larger than this is not left to a single task.
+WHOLE_FILE_BYTES = 256 * 1024 * 1024
+
+_STRICT = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
+
 
 def read_delimited(
     spark: SparkSession, table: Table, paths: Sequence[str], **layout: str
@@ -35,22 +43,41 @@ def read_delimited(
     """Read files by a table's declared columns; ``layout`` overrides entries of ``CSV_FORMAT``.
 
     A header that does not match or a malformed record fails the read. Fields may span lines, so
-    each file is read by one task: a large extract should come as many files.
+    each file is read by one task.
     """
-    strict = {"enforceSchema": "false", "mode": "FAILFAST", "multiLine": "true"}
-    return spark.read.schema(table.ddl).options(**CSV_FORMAT | layout | strict).csv(list(paths))
+    return spark.read.schema(table.ddl).options(**CSV_FORMAT | layout | _STRICT).csv(list(paths))
+
+
+def read_delimited_in_splits(
+    spark: SparkSession, table: Table, paths: Sequence[str], scratch: Scratch, **layout: str
+) -> DataFrame:
+    """The same rows as ``read_delimited``, but with every file shared among many tasks."""
+    options = CSV_FORMAT | layout | _STRICT
+    line_end, separator = options["lineSep"], options.get("sep", ",")
+    records = split_records(spark, paths, line_end, separator, scratch)
+    names = F.lower(F.replace("record", F.lit('"'))) == separator.join(table.columns).lower()
+    wrong = F.raise_error(F.concat(F.lit(f"not the header of {table.name}: "), "record"))
+    data = records.where(F.when(~F.col("is_header"), True).when(names, False).otherwise(wrong))
+    return data.select(F.inline(F.array(F.from_csv("record", table.ddl, options))))
 
 
 def land_files(
-    warehouse: Warehouse, feed: Feed, inbox: str, dates: Sequence[date] | None = None, **layout: str
+    warehouse: Warehouse,
+    feed: Feed,
+    inbox: str,
+    dates: Sequence[date] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    **layout: str,
 ) -> list[date]:
     """Land some dates, by default all in the inbox, and return them in order.
 
     The files of a date lie in the inbox's folders whose names end in its yyyy-MM-dd. They replace
     what staging held for that date and leave the others alone. If any is at fault, or a date has no
-    rows at all, nothing changes.
+    rows at all, nothing changes. If a file is above ``whole_file_bytes`` all are read in splits,
+    provided that ``layout`` sets no more than lineSep and sep.
     """
-    folder = Folder(warehouse.spark, inbox)
+    spark = warehouse.spark
+    folder = Folder(spark, inbox)
     delivered = {
         f"{folder.path}/{name}": date.fromisoformat(ending.group())
         for name in folder.names()
@@ -65,15 +92,24 @@ def land_files(
     require(delivered.values(), "folder")
     if dates:
         paths = [path for path, day in delivered.items() if day in dates]
-        rows = _checked(read_delimited(warehouse.spark, feed.extract, paths, **layout), dates)
         transaction = warehouse.transaction().drop_dates(feed.extract, dates)
-        stage_rows(transaction, feed, rows)
+        with Scratch(spark, "lines") as scratch:
+            if set(layout) <= {"lineSep", "sep"} and _largest_file(spark, paths) > whole_file_bytes:
+                rows = read_delimited_in_splits(spark, feed.extract, paths, scratch, **layout)
+            else:
+                rows = read_delimited(spark, feed.extract, paths, **layout)
+            stage_rows(transaction, feed, _checked(rows, dates))
         staged = transaction.folders_of(feed.extract)
         require((partition_of(feed.extract, path) for path in staged), "rows")
         transaction.commit()
     return dates
 
 
+def _largest_file(spark: SparkSession, paths: Sequence[str]) -> int:
+    """From the listing alone; no content is read."""
+    return spark.read.format("binaryFile").load(list(paths)).agg(F.max("length")).first()[0] or 0
+
+
 def _checked(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
     """Fail on a row that the loads could not order, or that belongs to a date not being landed."""
     is_sound = f"row_id IS NOT NULL AND loaded_at IS NOT NULL AND {is_one_of(BATCH_DATE, dates)}"

@@ -1,6 +1,8 @@
 """Folder operations on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Collection
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,11 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.path: str = self._root.toString()
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Folder":
+        """The folder at a location as the catalog gives it, with its special characters escaped."""
+        return cls(spark, unquote(uri))
+
     def create(self, subfolder: str = ".") -> None:
         """Make this folder or a subfolder, unless it is there already."""
         self._files.mkdirs(self._child(subfolder))
@@ -84,14 +91,27 @@ class NumberedFiles:
         return f"{self._subfolder}/{number:010d}.json"
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made here, under a name nothing else has, and so is safe to remove.
+class OwnFolder(Folder):
+    """A folder under a new name that nothing else has, so that all in it is safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
+
+    def remove_all_but(self, kept: Collection[str]) -> None:
+        """Remove this folder, or else those of its subfolders whose paths are not ``kept``."""
+        inside = {path.removeprefix(self.path) for path in kept if path.startswith(self.path)}
+        if not inside:
+            self._files.delete(self._root, True)
+        elif "" not in inside:
+            for name in set(self.names()) - {path.split("/")[1] for path in inside}:
+                self._files.delete(self._child(name), True)
+
 
-    It goes when ``remove`` is called, or at the latest when the application ends.
-    """
+class TemporaryFolder(OwnFolder):
+    """A folder that goes when ``remove`` is called, or at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        super().__init__(spark, parent, f"{label}-")
         self.create()
         self._files.deleteOnExit(self._root)
 

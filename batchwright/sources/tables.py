@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ WRITE_FOLDER = "write_id="
 # Among the folders of the tables, this entry lists those of log events in JSON lines.
 EVENT_FOLDERS = "etl_execution_log_events"
 
+# An entry among a table's folders that begins like this names a table or view of Spark's catalog.
+BY_NAME = "table:"
+
 
 class Tables:
     """A set of tables, each a list of Parquet folders. No schema is inferred from the files."""
@@ -47,21 +51,39 @@ class Tables:
 
     def scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders. A filter on the partition column skips the other folders."""
+        named = [entry for entry in folders if entry.startswith(BY_NAME)]
         scans = [
             self.spark.read.schema(table.ddl).options(**options).parquet(*paths)
-            for options, paths in fewest_scans(table, folders)
+            for options, paths in fewest_scans(table, [f for f in folders if f not in named])
         ]
+        scans += [self._scan_named(table, entry.removeprefix(BY_NAME)) for entry in named]
         if not scans:
             return inline_rows(self.spark, [], table.ddl).limit(0)
-        if not table.partitioned_by:
+        if len(scans) == 1 and not table.partitioned_by:
             return scans[0]
         return reduce(DataFrame.union, (scan.selectExpr(*table.columns) for scan in scans))
 
-    def _with_control_of_feeds(self, adopted: DataFrame) -> DataFrame:
-        """A feed takes over all control rows of a target when it first loads that target."""
+    def control_of_feeds(self) -> tuple[Table, list[str]]:
+        """The layout and the folders of the control rows that all feeds have written."""
         layout = control_of("")
         of_feeds = (name for name in self.folders if name.startswith(layout.name))
-        if not (folders := [folder for name in of_feeds for folder in self.folders[name]]):
+        return layout, [folder for name in of_feeds for folder in self.folders[name]]
+
+    def _scan_named(self, table: Table, name: str) -> DataFrame:
+        """Like a file, a catalog table is null in the declared columns that it lacks."""
+        rows = self.spark.table(name)
+        present = {column.lower() for column in rows.columns}
+        return rows.selectExpr(
+            *(
+                f"CAST({column if column.lower() in present else 'NULL'} AS {kind}) AS {column}"
+                for column, kind in table.columns.items()
+            )
+        )
+
+    def _with_control_of_feeds(self, adopted: DataFrame) -> DataFrame:
+        """A feed takes over all control rows of a target when it first loads that target."""
+        layout, folders = self.control_of_feeds()
+        if not folders:
             return adopted
         written = self.scan(layout, folders)
         return adopted.join(written, ["target_tbl_name", "src_tbl_name"], "anti").union(written)
@@ -73,6 +95,23 @@ def partition_of(table: Table, folder: str) -> str | None:
     return value if column == table.partitioned_by else None
 
 
+def folders_for(table: Table, folders: Sequence[str], dates: Sequence[date]) -> list[str]:
+    """Those of a table's folders that can hold rows of these dates."""
+    wanted = {None, *(day.isoformat() for day in dates)}
+    return [folder for folder in folders if partition_of(table, folder) in wanted]
+
+
+def as_patterns(folders: Sequence[str]) -> list[str]:
+    """Path patterns for places that take no list: one per warehouse table that wrote any folder."""
+    adopted, by_base = [], defaultdict(list)
+    for folder in folders:
+        if base := folder.rpartition(f"/{WRITE_FOLDER}")[0]:
+            by_base[base].append(folder.removeprefix(f"{base}/"))
+        else:
+            adopted.append(folder)
+    return [*adopted, *(f"{base}/{{{','.join(own)}}}" for base, own in by_base.items())]
+
+
 def fewest_scans(table: Table, folders: Sequence[str]) -> list[tuple[dict[str, str], list[str]]]:
     """The reader options and paths of the fewest scans: one per warehouse that wrote any folder."""
     by_base = defaultdict(list)

@@ -7,7 +7,6 @@ killed. A pointer has one writer at a time, and the writers of different pointer
 """
 
 import json
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from typing import Any
@@ -17,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from batchwright.functions.sql_text import is_one_of
 from batchwright.plans.tables import EXECUTION_LOG, Table
 from batchwright.session import run_together
-from batchwright.sources.folders import Folder, NumberedFiles
+from batchwright.sources.folders import Folder, NumberedFiles, OwnFolder
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.tables import EVENT_FOLDERS, WRITE_FOLDER, Tables, partition_of
 
 LOG_FOLDER = "log"
 
+# An empty file among the feeds' log folders, so that a pattern for them all always has a match.
+NO_EVENTS = "none.json"
+
 _ADOPTED = "adopted.json"
 _POINTERS = "pointers"
 _DATA = "data"
@@ -42,6 +44,7 @@ class Warehouse(Tables):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, {})
         self.root = Folder(spark, root)
+        self._made: list[OwnFolder] = []
         self._adopted = json.loads(self.root.read_text(_ADOPTED))
         self.refresh()
 
@@ -57,8 +60,9 @@ class Warehouse(Tables):
         adopted = {table.name: adopt.folders_of(table) for table in only} or dict(given)
         events = given.get(EVENT_FOLDERS, []) if not only or EXECUTION_LOG in only else []
         adopted[EVENT_FOLDERS] = [*events, f"{folder.path}/{LOG_FOLDER}"]
-        for name in (_POINTERS, _DATA, LOG_FOLDER):
+        for name in (_POINTERS, _DATA):
             folder.create(name)
+        folder.create_file(f"{LOG_FOLDER}/{NO_EVENTS}", b"")
         folder.create_file(_ADOPTED, json.dumps(adopted, indent=1).encode())
         return cls(spark, root)
 
@@ -75,12 +79,19 @@ class Warehouse(Tables):
         return self.folders.get(table.name, [])
 
     def new_folder(self, name: str) -> str:
-        return f"{self.root.path}/{_DATA}/{name}/{WRITE_FOLDER}w{uuid.uuid4().hex}"
+        folder = OwnFolder(self.spark, f"{self.root.path}/{_DATA}/{name}", f"{WRITE_FOLDER}w")
+        self._made.append(folder)
+        return folder.path
 
     def write(self, table: Table, rows: DataFrame) -> list[str]:
         """Write rows without publishing them. Returns their folder, or one for each partition."""
         folder = self.new_folder(table.name)
-        rows.selectExpr(*table.columns).write.parquet(folder, partitionBy=table.partitioned_by)
+        columns, options = list(table.columns), {}
+        if table.search_key:
+            columns.append("{1} AS {0}".format(*table.search_key))
+            options = _bloom_filter_on(table.search_key[0])
+        writer = rows.selectExpr(*columns).write.options(**options)
+        writer.parquet(folder, partitionBy=table.partitioned_by)
         return self.partitions_in(folder) if table.partitioned_by else [folder]
 
     def partitions_in(self, folder: str) -> list[str]:
@@ -127,6 +138,16 @@ class Warehouse(Tables):
         tables = (f"{self.root.path}/{_DATA}/{name}" for name in self.root.names(_DATA))
         return [folder for table in tables for folder in unused_in(table)]
 
+    def remove_own_unused_folders(self) -> None:
+        """Delete what this very object has written and no pointer names now.
+
+        It is for data that must not stay. A reader that is still at an older commit will fail.
+        """
+        self.refresh()
+        used = {folder for folders in self.folders.values() for folder in folders}
+        for folder in self._made:
+            folder.remove_all_but(used)
+
     def _pointer_files(self, owner: str) -> NumberedFiles:
         return NumberedFiles(self.root, f"{_POINTERS}/{owner}")
 
@@ -213,13 +234,16 @@ class Transaction:
             self.warehouse.publish(self._owner, self._changed, self.marks | marks)
 
 
+def is_warehouse(spark: SparkSession, location: str) -> bool:
+    return Folder(spark, location).has(_ADOPTED)
+
+
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """Open a warehouse, or a plain folder with one ``<table>.parquet`` file or folder per table."""
-    folder = Folder(spark, location)
-    names = folder.names()
-    if _ADOPTED in names:
+    if is_warehouse(spark, location):
         return Warehouse(spark, location)
-    files = [name for name in names if name.endswith(".parquet")]
+    folder = Folder(spark, location)
+    files = [name for name in folder.names() if name.endswith(".parquet")]
     return Tables(spark, {f.removesuffix(".parquet"): [f"{folder.path}/{f}"] for f in files})
 
 
@@ -235,3 +259,14 @@ def open_branch(spark: SparkSession, location: str, only: Sequence[Table] = ())
     """
     tables = open_tables(spark, location)
     return Warehouse.create(spark, Scratch(spark, "branch").path, tables, only)
+
+
+def _bloom_filter_on(column: str) -> dict[str, object]:
+    """Sized to each row group, and sharp enough to be asked for a thousand keys at once."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": True,
+        f"parquet.bloom.filter.fpp#{column}": 0.0001,
+        "parquet.bloom.filter.adaptive.enabled": True,
+        "parquet.bloom.filter.candidates.number": 10,
+        "parquet.bloom.filter.max.bytes": 4 << 20,
+    }

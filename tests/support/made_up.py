@@ -1,5 +1,6 @@
 """Building small tables by hand. Columns that a row does not name are null."""
 
+from dataclasses import replace
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -10,6 +11,8 @@ from batchwright.plans import rules
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import Category, Feed, Field
 from batchwright.plans.tables import CONTROL, EXECUTION_LOG, LINEAGE_COLUMNS, SOURCE_REGISTRY, Table
+from batchwright.sources.inline import inline_rows
+from batchwright.sources.landing import stage_rows
 from batchwright.sources.warehouse import Warehouse, open_tables
 
 JAN, FEB, MAR, APR, MAY, JUN = (date(2024, month, 1) for month in range(1, 7))
@@ -37,6 +40,13 @@ ORDERS = Feed(
     ),
 )
 
+# The same with a date, by whose month the orders are stored.
+DATED_ORDERS = replace(
+    ORDERS,
+    attributes=(*ORDERS.attributes[1:], Field("placed", "placed_on", rules.DATE)),
+    aged_by="placed_on",
+)
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "smallint": pa.int16(),
@@ -70,6 +80,12 @@ def new_warehouse(spark, folder: Path, feed: Feed = ORDERS, **rows: list[dict])
     return Warehouse.create(spark, str(folder / "warehouse"), given)
 
 
+def land(warehouse: Warehouse, feed: Feed, rows: list[dict]) -> None:
+    transaction = warehouse.transaction()
+    stage_rows(transaction, feed, inline_rows(warehouse.spark, rows, feed.extract.ddl))
+    transaction.commit()
+
+
 def system(system_id: int, sub_id: int, name: str, sub_name: str) -> dict:
     return dict(zip(SOURCE_REGISTRY.columns, (system_id, sub_id, name, sub_name), strict=True))
 

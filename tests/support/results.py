@@ -14,6 +14,10 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return [row.asDict() for row in frame.collect()]
 
 
+def values(frame: DataFrame, *columns: str) -> list[tuple]:
+    return sorted(map(tuple, frame.selectExpr(*columns).collect()))
+
+
 def run_in_duckdb(statement: str, folder: Path | str) -> pa.Table:
     """Run a statement over the Parquet tables of a folder, each visible under its name."""
     with duckdb.connect() as database:

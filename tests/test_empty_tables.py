@@ -7,7 +7,7 @@ from tests.support.made_up import write_tables
 from tests.support.running import running_ahead
 
 # The queries that have something to say about nothing.
-ROWS = {"resolve_source_system": 1, "restart_after_stop": 3}
+ROWS = {"resolve_source_system": 1, "restart_after_stop": 3, "deliver_log_after_stop": 4}
 
 
 @pytest.fixture(scope="module")

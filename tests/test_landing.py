@@ -7,7 +7,7 @@ import pytest
 
 from batchwright.loads.job import LoadJob
 from batchwright.plans.run import TRIAL_RUN
-from batchwright.sources.delimited import land_files
+from batchwright.sources.delimited import WHOLE_FILE_BYTES, land_files
 from batchwright.sources.warehouse import Warehouse
 from tests.support.made_up import FEB, JAN, MAR, ORDERS, arrival, extract_row, new_warehouse
 
@@ -36,17 +36,48 @@ def staged(warehouse):
     return sorted((row.row_id, row.source_extracted_date) for row in rows.collect())
 
 
+either_reader = pytest.mark.parametrize("limit", [WHOLE_FILE_BYTES, 0], ids=["whole", "in splits"])
+
+
+@either_reader
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_every_character_survives(spark, tmp_path, line_end):
+def test_every_character_survives(spark, tmp_path, line_end, limit):
     records = [record(row_id, JAN, note) for row_id, note in enumerate(NOTES)]
     deliver(tmp_path / "inbox", JAN, records, line_end=line_end)
     warehouse = new_warehouse(spark, tmp_path)
-    land_files(warehouse, ORDERS, str(tmp_path / "inbox"), lineSep=line_end)
+    land_files(warehouse, ORDERS, str(tmp_path / "inbox"), None, limit, lineSep=line_end)
     assert sorted(warehouse.read(ORDERS.extract).collect()) == [
         (row_id, "A", None, None, None, note, JAN, ARRIVED) for row_id, note in enumerate(NOTES)
     ]
 
 
+def test_one_file_with_line_breaks_in_its_fields_lands_through_many_tasks(
+    spark, tmp_path, configure, as_if_large
+):
+    lookalike = ",".join(map(str, record(0, JAN))) + "\n"
+    notes = [*NOTES[:-1], lookalike * 400, '"\n"', "\n" * 200, 'a\n""\nb'] * 12
+    records = [record(row_id, JAN, note) for row_id, note in enumerate(notes)]
+    for row in records[::3]:
+        row[2] = "two fields\nwith breaks"
+    deliver(tmp_path / "inbox", JAN, records)
+    warehouse = new_warehouse(spark, tmp_path)
+    configure("spark.sql.files.maxPartitionBytes", "9000")
+    land_files(warehouse, ORDERS, str(tmp_path / "inbox"), whole_file_bytes=100_000)
+
+    assert len(list(tmp_path.glob("warehouse/data/order_extract/**/*.parquet"))) >= 8
+    landed = warehouse.read(ORDERS.extract).select("row_id", "status", "note").collect()
+    assert sorted(landed) == [(row[0], row[2] or None, row[5]) for row in records]
+
+
+@pytest.mark.parametrize("strays", [1, 2])
+def test_stray_quotes_never_swallow_records_in_silence(spark, tmp_path, strays):
+    deliver(tmp_path / "inbox", JAN, [record(row_id, JAN, "5? disk") for row_id in range(3)])
+    file = tmp_path / "inbox" / JAN.isoformat() / "extract.csv"
+    file.write_text(file.read_text().replace("?", '"', strays))
+    with pytest.raises(Exception, match="holds a stray quote"):
+        land_files(new_warehouse(spark, tmp_path), ORDERS, str(tmp_path / "inbox"), None, 0)
+
+
 def test_landing_a_date_again_replaces_only_that_date(spark, tmp_path):
     inbox = tmp_path / "inbox"
     adopted = [extract_row(1, JAN), extract_row(9, MAR)]
@@ -73,11 +104,13 @@ def test_landing_a_date_again_replaces_only_that_date(spark, tmp_path):
     ],
     ids=["header", "short record", "long record", "bad id", "no id", "other date"],
 )
-def test_faulty_file_changes_nothing(spark, tmp_path, header, faulty):
+@either_reader
+def test_faulty_file_changes_nothing(spark, tmp_path, header, faulty, limit):
     warehouse = new_warehouse(spark, tmp_path, order_extract=[extract_row(1, JAN)])
     deliver(tmp_path / "inbox", JAN, [faulty], header)
-    with pytest.raises(Exception, match="FAILED_READ_FILE|lacks its id"):
-        land_files(warehouse, ORDERS, str(tmp_path / "inbox"))
+    unreadable = "FAILED_READ_FILE" if limit else "MALFORMED_RECORD|not the header"
+    with pytest.raises(Exception, match=f"{unreadable}|lacks its id"):
+        land_files(warehouse, ORDERS, str(tmp_path / "inbox"), whole_file_bytes=limit)
     assert staged(warehouse) == [(1, JAN)]
 
 

@@ -175,6 +175,21 @@ def test_killed_load_shows_as_an_open_run_and_is_finished_by_the_next(spark, tmp
     assert unmatched_loads(warehouse.read(CONTROL), warehouse.read(EXECUTION_LOG)).isEmpty()
 
 
+def test_events_of_a_load_killed_after_its_commit_are_delivered_once(spark, tmp_path):
+    warehouse = new_warehouse(spark, tmp_path, order_extract=[extract_row(1, JAN, order_no="A")])
+    doomed = StoppingWarehouse(spark, warehouse.root.path, ORDERS, after_commit=True)
+    with pytest.raises(Stopped):
+        backlog.load_next_batch(LoadJob(doomed, ORDERS, TRIAL_RUN))
+    assert endings(warehouse)[-1] == ("STAGE", "END")
+
+    for _ in range(2):
+        assert backlog.load_next_batch(fresh_job(warehouse)) is None
+    steps = ["CALL LOAD_STATUSES", "STAGE", "MERGE", "CONTROL", "LOAD"]
+    assert endings(warehouse) == [(step, "END") for step in steps]
+    assert stored(warehouse, EXECUTION_LOG, "log_id", "records_inserted")[-1][1] == 1
+    assert unmatched_loads(warehouse.read(CONTROL), warehouse.read(EXECUTION_LOG)).isEmpty()
+
+
 def test_tolerant_load_accounts_for_every_row(spark, tmp_path):
     late = {"loaded_at": made_up.arrival(JAN) + timedelta(days=1)}
     rows = [
@@ -235,7 +250,8 @@ def test_merges_leave_other_systems_files_and_equal_spellings_alone(spark, tmp_p
     assert backlog.load_next_batch(job).updated == 1
 
     untouched = list(after_first & set(warehouse.folders_of(ORDERS.fact)))
-    assert warehouse.scan(ORDERS.fact, untouched).select("sys_id").collect() == [(9,)]
+    kept = warehouse.scan(ORDERS.fact, untouched).select("order_id", "sys_id")
+    assert sorted(kept.collect()) == [("B", 4), ("a", 9)]
     assert stored(warehouse, ORDERS.fact, "order_id", "sys_id", "note", "last_change_batch") == [
         ("A ", 4, "new", None),
         ("B", 4, None, JAN),

@@ -16,7 +16,6 @@ from batchwright.operators.partitions import spread_if_small
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import BATCH_DATE
 from batchwright.plans.run import TRIAL_RUN
-from batchwright.sources.buckets import Buckets
 from batchwright.sources.scratch import materialize
 from batchwright.sources.warehouse import Warehouse, open_branch, read_table
 from tests.support import made_up
@@ -65,15 +64,16 @@ def test_from_the_second_merge_on_the_fact_is_not_shuffled(spark, tmp_path, as_i
     rows = [extract_row(1, JAN, order_no="O7", note="seven"), extract_row(2, JAN, order_no="new")]
     warehouse = made_up.new_warehouse(spark, tmp_path, orders=orders, order_extract=rows)
     upsert_extract(warehouse, ORDERS, TRIAL_RUN)
-    folders = warehouse.folders_of(ORDERS.fact)
-    buckets = Buckets(warehouse, ORDERS.fact, folders, ORDERS.match_key, "system_4_1")
-    files = list(Path(buckets.folder.removeprefix("file:")).glob("*.parquet"))
-    assert len(files) == buckets.count > 1
-
     merge = FactMerge(warehouse, ORDERS, TRIAL_RUN)
+    (undated,) = [folder for folder in merge.fact.folders if "undated" in folder]
+    files = list(Path(undated.removeprefix("file:")).glob("*.parquet"))
+    assert len(files) == merge.fact.buckets > 1
+
     typed = with_lookup_ids(conform(warehouse.read(ORDERS.extract), ORDERS), warehouse, ORDERS)
-    changes = merge.changes(merge.plan(materialize(typed.withColumn("note", F.lit("changed")))))
-    merged = merge.merged(materialize(changes), buckets.count)
+    source = materialize(typed.withColumn("note", F.lit("changed")))
+    changes = merge.images(source, stored := merge.stored(source))
+    images = materialize(changes)
+    merged = merge.fact.replaced(stored, images.where("NOT is_final"), images.where("is_final"))
     for rows, small_sides in ((changes, 1), (merged, 2)):
         assert "Bucketed: true" in (plan := plan_of(rows))
         assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == small_sides

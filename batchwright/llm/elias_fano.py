@@ -62,6 +62,12 @@ class EliasFano:
         bucket = self._select(places, ones=True) - places - 1
         return bucket << self._low_bits | self._low[places]
 
+    def decode(self) -> np.ndarray:
+        """All values, in one sweep."""
+        ones = np.flatnonzero(np.unpackbits(self._high.view(np.uint8), bitorder="little"))
+        places = np.arange(len(ones))
+        return (ones - places - 1) << self._low_bits | self._low[places]
+
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value at or above each target, and whether it is the target."""
         bucket = np.minimum(targets >> self._low_bits, self._buckets)

@@ -5,6 +5,7 @@ shard, and a small second one adds up the partial sums of each document.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,23 +24,45 @@ from batchwright.llm.ngrams import (
     arriving_lookups,
     total_sums,
 )
-from batchwright.llm.tasks import Batches, Columns, dealt_to_tasks, groups, map_batches, portions
+from batchwright.llm.tasks import (
+    Batches,
+    Columns,
+    dealt_to_tasks,
+    groups,
+    map_batches,
+    portions,
+    releasing_shuffles,
+)
 from batchwright.session import shuffle_partitions
+from batchwright.sources.scratch import Scratch
 
 
 def score_texts(
-    docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    *,
+    rounds: int = 2,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known``, and two log10 probabilities of its whole text.
 
     ``base_score`` is exact under add-one unigrams. ``score`` is that of the n-gram model, within
-    half a quantisation step, 0.002, for each token.
+    half a quantisation step, 0.002, for each token. The windows of all texts are larger than the
+    texts. So the documents take turns, in ``rounds``, and only one round's are on disk at a time.
 
     A null or empty text is scored as its end alone. Rows that share an id are added up, and rows
     without one are left out. No rows give no rows, and other columns are ignored.
     """
-    lanes = Lanes.of(model.loads, shuffle_partitions(docs.sparkSession))
     texts = id_and_text(docs, id_column, text_column).where("doc_id IS NOT NULL")
+    turns = (texts.where(f"pmod(hash(doc_id), {rounds}) = {turn}") for turn in range(rounds))
+    results = Scratch(docs.sparkSession, "scores")
+    with releasing_shuffles(docs.sparkSession):
+        return reduce(DataFrame.union, (results.store(_scores(turn, model)) for turn in turns))
+
+
+def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    lanes = Lanes.of(model.loads, shuffle_partitions(texts.sparkSession))
     lookups = map_batches(texts, _ask, LOOKUPS, layout=model.layout, lanes=lanes)
     by_shard = dealt_to_tasks(lookups, "task", lanes.tasks, ["shard"])
     partial = map_batches(by_shard, _answer, PARTIAL_SUMS, model=model, tasks=lanes.tasks)
@@ -64,7 +87,7 @@ def _answer(batches: Batches, model: LanguageModel, tasks: int) -> Iterator[Colu
 
 def _look_up(batches: Batches, model: LanguageModel) -> Iterator[Sums]:
     for shard, rows in groups(batches, "shard"):
-        with open_trie(f"{model.folder}/{model.shard_name(shard)}") as trie:
+        with open_trie(*model.files_of(shard)) as trie:
             for lookups in arriving_lookups(rows, model.layout.order):
                 counts, steps = trie.look_up(lookups.windows)
                 base = np.log10((counts + 1) / model.unigram_total)

@@ -1,11 +1,12 @@
 """Estimating an n-gram language model from a whole corpus, in as many shards as it needs.
 
-Smoothing is interpolated absolute discounting with a discount of one, down to add-one unigrams:
+Smoothing is interpolated absolute discounting, down to add-one unigrams:
 
-    P(w | h) = (c(hw) - 1) / c(h) + backoff(h) * P(w | h without its first word)
+    P(w | h) = max(c(hw) - D, 0) / c(h) + backoff(h) * P(w | h without its first word)
 
-where backoff(h) is the number of distinct words after h, divided by c(h). Every n-gram is counted.
-One that occurs once adds its whole count to the backoff weight, and so needs no node of its own.
+where backoff(h) is D times the number of distinct words after h, divided by c(h). Each order's
+discount D is n1 / (n1 + 2 n2), from how many of its n-grams occur once and twice. Every n-gram of
+the corpus gets a node.
 
 N-grams are sharded by their last word, or their last two if that word is hot. Backoff weights are
 folded into the stored probabilities (Heafield, Koehn and Lavie, "Language Model Rest Costs and
@@ -15,20 +16,19 @@ Space-Efficient Storage", 2012), so that scoring a token takes one value from on
 import io
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
-from itertools import starmap
-from math import ceil, log10
+from math import ceil
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwright.llm.arrays import row_hashes, run_starts, scramble, starts_of, sum_by_row
+from batchwright.llm.arrays import run_starts, scramble
 from batchwright.llm.corpus import whole_text
-from batchwright.llm.ngram_trie import quantise, write_trie
+from batchwright.llm.ngram_trie import Trie, open_trie, write_scores, write_trie
 from batchwright.llm.ngrams import (
     BOUNDARY,
     FIRST_WORD,
-    NOTHING,
     Layout,
     commonest_words,
     deal_counts,
@@ -47,6 +47,7 @@ from batchwright.llm.tasks import (
     releasing_shuffles,
     whole,
 )
+from batchwright.llm.words import bytes_of, cut_bytes
 from batchwright.sources.folders import Folder
 from batchwright.sources.scratch import Scratch
 
@@ -58,8 +59,15 @@ _HOT_SHARE_OF_SHARD = 1 / 16
 # Every task gets one number per shard. Beyond this many, shards grow larger instead.
 _MOST_SHARDS = 1 << 20
 
+# The discount of an order with too few n-grams to estimate one from.
+_FALLBACK_DISCOUNT = 0.75
+
+# A shard sums about as many contexts as it has tokens, and tells them apart by this much of a hash.
+_KEY_BYTES = 6
+
 _DESCRIPTION = "model.npz"
-_MESSAGES = "shard int, sender int, size bigint, block binary"
+_ANSWERS = "shard int, sender int, block binary"
+_REPORTS = f"{_ANSWERS}, keys binary"
 
 
 @dataclass(frozen=True)
@@ -103,9 +111,8 @@ class LanguageModel:
         """The sum of the add-one counts, with one more for any unseen word."""
         return self.tokens + self.distinct + 1
 
-    @staticmethod
-    def shard_name(shard: int) -> str:
-        return f"shard-{shard:07d}.arrow"
+    def files_of(self, shard: int) -> list[str]:
+        return [f"{self.folder}/{_file_name(part, shard)}" for part in ("trie", "scores")]
 
 
 def train_language_model(
@@ -119,7 +126,7 @@ def train_language_model(
     """Learn from every whole text and write the model to ``folder``, which must not hold one yet.
 
     Words are separated by ASCII white space, A to Z count as lower case, and each text ends with a
-    boundary token. A task needs about 200 bytes for each of ``shard_tokens``; no score depends on
+    boundary token. A task needs about 250 bytes for each of ``shard_tokens``; no score depends on
     that number. A null text is empty and a repeated row counts each time. No rows give a model that
     knows no word and gives every text probability 1. Other columns are ignored.
     """
@@ -133,22 +140,26 @@ def train_language_model(
         shards = min(max(1, ceil(tokens / shard_tokens)), _MOST_SHARDS)
         layout = SuffixLayout(order, shards, listed, hot)
 
-        schema = "shard int, tokens bigint, cold_words bigint, block binary"
+        schema = "shard int, tokens bigint, cold_words bigint, rarities array<bigint>, block binary"
+        dealt = deal_counts(texts, layout)
         counted = scratch.store(
-            map_batches(deal_counts(texts, layout), _count_shards, schema, layout=layout)
+            map_batches(dealt, _write_tries, schema, layout=layout, folder=target.path)
         )
         totals = counted.drop("block").toArrow().sort_by("shard")
         distinct = int(totals["cold_words"].to_numpy().sum()) + hot - FIRST_WORD + (tokens > 0)
         model = LanguageModel(target.path, layout, totals["tokens"].to_numpy(), distinct)
+        rarities = np.sum(totals["rarities"].to_numpy()).reshape(-1, 2)
+        discounts = [n1 / (n1 + 2 * n2) if n1 and n2 else _FALLBACK_DISCOUNT for n1, n2 in rarities]
 
         def delivered(messages: DataFrame) -> DataFrame:
             return dealt_by_shard(messages, layout, "sender")
 
         # The successors of a context lie in many shards, so its totals are summed in yet another.
-        shares = map_batches(counted, _report_contexts, _MESSAGES, layout=layout)
-        sums = map_batches(delivered(shares), _sum_contexts, _MESSAGES)
-        own = counted.selectExpr("shard", "-1 AS sender", "0L AS size", "block")
-        map_batches(delivered(own.union(sums)), _write_shards, "shard int", model=model).count()
+        own = counted.selectExpr("shard", "-1 AS sender", "block")
+        shares = map_batches(delivered(own), _report_contexts, _REPORTS, model=model)
+        sums = scratch.store(map_batches(delivered(shares), _sum_contexts, _ANSWERS))
+        informed = delivered(own.union(sums))
+        map_batches(informed, _write_scores, "shard int", model=model, discounts=discounts).count()
 
     description = io.BytesIO()
     np.savez(description, loads=model.loads, distinct=distinct, **asdict(layout))
@@ -157,110 +168,128 @@ def train_language_model(
 
 
 class _Nodes:
-    """A shard's n-grams, and the sorted hashes of all contexts that they are or that they have."""
-
-    def __init__(self, records: np.ndarray):
-        self.grams, self.counts = records[:, :-1], records[:, -1].astype(np.int64)
-        self.order = self.grams.shape[1]
-        self.lengths = np.count_nonzero(self.grams, axis=1)
-        self.is_context, self.has_context = self.lengths < self.order, self.lengths > 1
-        named = [self.grams[self.is_context, :-1], self.grams[self.has_context, 1:]]
-        self.keys, places = np.unique(row_hashes(np.concatenate(named)), return_inverse=True)
-        self.itself, self.context = np.zeros((2, len(self.grams)), np.int64)
-        self.itself[self.is_context] = places[: len(named[0])]
-        self.context[self.has_context] = places[len(named[0]) :]
-
-    def shares(self) -> tuple[np.ndarray, np.ndarray]:
-        """This shard's part of each context's count, and of what its successors keep of that."""
-        size = len(self.keys)
-        return (
-            np.bincount(self.itself, self.counts * self.is_context, size),
-            np.bincount(self.context, (self.counts - 1) * self.has_context, size),
-        )
+    """A shard's nodes level by level, and the hashes of the contexts that it must know about.
+
+    These are the context of each node, and each node that is itself one. A node that was seen once
+    is spared the asking, as it has had exactly one successor, unless its text ended with it.
+    """
 
-    def folded_scores(self, totals: np.ndarray, kept: np.ndarray, unigram_total: int) -> np.ndarray:
-        """Each n-gram's log probability, plus the backoffs of the contexts that it ends, less
-        those that the previous token has paid for the contexts that it does continue."""
-        backoffs = 1 - kept / np.maximum(totals, 1)
-        probability_of, folded_of = (totals + 1) / unigram_total, np.log10(backoffs)
-        scores = np.log10(probability_of[self.itself]) + folded_of[self.itself]
-        for length in range(2, self.order + 1):
-            level = np.flatnonzero(self.lengths == length)
-            shorter = self.grams[level, :-1] * (np.arange(self.order - 1) < length - 1)
-            parent, context = np.searchsorted(self.keys, row_hashes(shorter)), self.context[level]
-            own_part = (self.counts[level] - 1) / totals[context]
-            probability = own_part + backoffs[context] * probability_of[parent]
-            folded = folded_of[parent] - np.log10(backoffs[context])
-            if length < self.order:
-                itself = self.itself[level]
-                folded += np.log10(backoffs[itself])
-                probability_of[itself], folded_of[itself] = probability, folded
-            scores[level] = np.log10(probability) + folded
-        return scores
-
-
-def _count_shards(batches: Batches, layout: SuffixLayout) -> Iterator[Columns]:
-    return starmap(partial(_count_shard, layout), merged_counts(batches, layout.order))
-
-
-def _count_shard(
-    layout: SuffixLayout, shard: int, windows: np.ndarray, counts: np.ndarray
-) -> Columns:
-    tokens, grams, repeats = counts.sum(), [], []
-    for last in range(layout.order - 1, 0, -1):
-        is_node = (windows[:, last] != NOTHING) & (counts > 1)
-        grams, repeats = [*grams, windows[is_node]], [*repeats, counts[is_node]]
-        windows[:, last] = NOTHING
-        windows, counts = sum_by_row(windows, counts)
-    cold_words = np.count_nonzero(windows[:, 0] >= layout.hot)
+    def __init__(self, trie: Trie, counts: np.ndarray, layout: SuffixLayout):
+        self.parents, words = zip(*map(trie.edges, range(1, layout.order)), strict=True)
+        self.counts = np.split(counts, np.cumsum([len(trie.words), *map(len, words[:-1])]))
+        itself, ends_text = scramble(trie.words), trie.words == BOUNDARY
+        self.asks = [(self.counts[0] > 1) | (trie.words < layout.hot)]
+        asked, contexts = [itself[self.asks[0]]], [scramble(words[0])]
+        for level in range(1, layout.order - 1):
+            above = self.parents[level - 1]
+            itself, ends_text = scramble(itself[above] ^ words[level - 1]), ends_text[above]
+            self.asks.append((self.counts[level] > 1) | ends_text)
+            asked.append(itself[self.asks[level]])
+            contexts.append(scramble(contexts[-1][self.parents[level]] ^ words[level]))
+        places, self.keys = pd.factorize(np.concatenate(contexts + asked))
+        stretches = np.split(places, np.cumsum(list(map(len, contexts + asked)))[:-1])
+        self.contexts, self.asked = stretches[: len(contexts)], stretches[len(contexts) :]
+        summers = (self.keys >> 32) * np.uint64(layout.shards) >> 32
+        self.summers = summers.astype(np.min_scalar_type(layout.shards))
+        self.sending_order = np.argsort(self.summers, kind="stable")
 
+    @classmethod
+    def of(cls, model: LanguageModel, shard: int, block: pa.BinaryArray) -> "_Nodes":
+        with open_trie(model.files_of(shard)[0]) as trie:
+            return cls(trie, unpack(block, 1).ravel().view(np.int64), model.layout)
+
+    def shares(self) -> list[np.ndarray]:
+        """In sending order, this shard's part of each context's count and of its successors."""
+        contexts, counts = np.concatenate(self.contexts), np.concatenate(self.counts[1:])
+        sums = (np.bincount(contexts, weights, len(self.keys)) for weights in (counts, None))
+        return [own[self.sending_order] for own in sums]
+
+    def folded_scores(
+        self, answers: np.ndarray, discounts: list[float], unigram_total: int
+    ) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The count of each word, and each level's scores, from the summed ``shares``.
+
+        A score is the n-gram's log probability, plus the backoffs of the contexts that it ends,
+        less those that the previous token has paid for the contexts that it does continue.
+        """
+        totals, successors = np.empty((2, len(self.keys)))
+        totals[self.sending_order], successors[self.sending_order] = answers.T
+
+        def own_backoffs(level: int) -> np.ndarray | float:
+            if level == len(self.asks):
+                return 1.0
+            seen, followers = self.counts[level].astype(np.float64), np.ones(len(self.asks[level]))
+            seen[self.asks[level]] = totals[self.asked[level]]
+            followers[self.asks[level]] = successors[self.asked[level]]
+            return np.where(seen > 0, discounts[level] * followers / np.maximum(seen, 1), 1)
+
+        word_counts = self.counts[0].copy()
+        word_counts[self.asks[0]] = totals[self.asked[0]]
+        probability, folded = (word_counts + 1) / unigram_total, own_backoffs(0)
+        scores = [np.log10(probability * folded)]
+        for level, (above, context) in enumerate(zip(self.parents, self.contexts, strict=True), 1):
+            total, discount = totals[context], discounts[level - 1]
+            backoff = discount * successors[context] / total
+            probability = (self.counts[level] - discount) / total + backoff * probability[above]
+            folded = folded[above] / backoff * own_backoffs(level)
+            scores.append(np.log10(probability * folded))
+        return word_counts, scores
+
+
+def _file_name(part: str, shard: int) -> str:
+    return f"{part}-{shard:07d}.arrow"
+
+
+def _write_tries(batches: Batches, layout: SuffixLayout, folder: str) -> Iterator[Columns]:
     # Any shard may be asked for a hot word, after a word that it has never followed.
-    hot = np.zeros((layout.hot - BOUNDARY, layout.order), np.uint64)
-    hot[:, 0] = np.arange(BOUNDARY, layout.hot)
-    words, counts = sum_by_row(np.concatenate([windows, hot]), np.pad(counts, (0, len(hot))))
-    return {
-        "shard": [shard],
-        "tokens": [tokens],
-        "cold_words": [cold_words],
-        "block": [pack(np.concatenate([*grams, words]), np.concatenate([*repeats, counts]))],
-    }
-
-
-def _report_contexts(batches: Batches, layout: SuffixLayout) -> Iterator[Columns]:
+    hot_words = np.arange(BOUNDARY, layout.hot, dtype=np.uint64)
+    for shard, windows, repeats in merged_counts(batches, layout.order):
+        words, *longer = write_trie(folder, _file_name("trie", shard), windows, repeats, hot_words)
+        yield {
+            "shard": [shard],
+            "tokens": [words.sum()],
+            "cold_words": [np.count_nonzero(words[layout.hot :])],
+            "rarities": [[np.count_nonzero(level == n) for level in longer for n in (1, 2)]],
+            "block": [pack(np.concatenate([words, *longer]))],
+        }
+
+
+def _report_contexts(batches: Batches, model: LanguageModel) -> Iterator[Columns]:
     for shard, rows in groups(batches, "shard"):
-        nodes = _Nodes(unpack(whole(rows)["block"], layout.order + 1))
-        # Ranges of the sorted hashes, so that the answers line up when ordered by their sender.
-        summers = (nodes.keys >> 32) * np.uint64(layout.shards) >> 32
-        starts = run_starts(summers)
+        nodes = _Nodes.of(model, shard, whole(rows)["block"])
+        summers, keys = nodes.summers[nodes.sending_order], nodes.keys[nodes.sending_order]
+        starts, short_keys = run_starts(summers), keys[:, None].view(np.uint8)[:, :_KEY_BYTES]
+        bounds = _KEY_BYTES * np.append(starts, len(keys))
         yield {
             "shard": summers[starts],
             "sender": [shard] * len(starts),
-            "size": np.diff(starts, append=len(summers)),
-            "block": pack_runs(starts, nodes.keys, *nodes.shares()),
+            "block": pack_runs(starts, *nodes.shares()),
+            "keys": cut_bytes(short_keys.ravel(), bounds, pa.binary()),
         }
 
 
 def _sum_contexts(batches: Batches) -> Iterator[Columns]:
+    """Each sender is answered in the order in which it has asked."""
     for shard, rows in groups(batches, "shard"):
         reports = whole(rows)
-        keys, *shares = unpack(reports["block"], 3).T
-        _, context = np.unique(keys, return_inverse=True)
+        short_keys, bounds = bytes_of(reports["keys"])
+        keys = np.pad(short_keys.reshape(-1, _KEY_BYTES), [(0, 0), (0, 8 - _KEY_BYTES)])
+        context, _ = pd.factorize(keys.view(np.uint64).ravel())
+        shares = unpack(reports["block"], 2).T
         sums = (np.bincount(context, share.astype(np.float64))[context] for share in shares)
         yield {
             "shard": reports["sender"],
             "sender": [shard] * len(reports),
-            "size": reports["size"],
-            "block": pack_runs(starts_of(reports["size"].to_numpy()), *sums),
+            "block": pack_runs(bounds[:-1] // _KEY_BYTES, *sums),
         }
 
 
-def _write_shards(batches: Batches, model: LanguageModel) -> Iterator[Columns]:
-    unseen = int(quantise(-log10(model.unigram_total)))
+def _write_scores(
+    batches: Batches, model: LanguageModel, discounts: list[float]
+) -> Iterator[Columns]:
     for shard, rows in groups(batches, "shard"):
         blocks = whole(rows)["block"]
-        nodes = _Nodes(unpack(blocks[:1], model.layout.order + 1))
-        totals, kept = unpack(blocks[1:], 2).astype(np.float64).T
-        scores = quantise(nodes.folded_scores(totals, kept, model.unigram_total))
-        word_counts = totals[nodes.itself]
-        write_trie(model.folder, model.shard_name(shard), nodes.grams, word_counts, scores, unseen)
+        nodes = _Nodes.of(model, shard, blocks[:1])
+        counts, scores = nodes.folded_scores(unpack(blocks[1:], 2), discounts, model.unigram_total)
+        write_scores(model.folder, _file_name("scores", shard), counts, scores)
         yield {"shard": [shard]}

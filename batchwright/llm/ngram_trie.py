@@ -1,4 +1,4 @@
-"""One shard of a language model as an Elias-Fano trie in a memory-mapped Arrow file.
+"""One shard of a language model as an Elias-Fano trie in memory-mapped Arrow files.
 
 The layout follows Pibiri and Venturini, "Handling Massive N-Gram Datasets Efficiently" (2019). The
 first level is the shard's sorted vocabulary, and each further level extends its parents by one
@@ -8,16 +8,18 @@ earlier word. It has three arrays:
 - labels: each child's word, added to the last label before its siblings, so that these rise too.
   A child is found by a successor search for that base plus the word.
 - scores: one quantised log probability for each child.
+
+Scores need the counts of all shards, and so are written later, to a file of their own.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from batchwright.llm.arrays import starts_of
+from batchwright.llm.arrays import run_starts, starts_of
 from batchwright.llm.elias_fano import EliasFano, PackedInts
 from batchwright.llm.ngrams import NOTHING
 from batchwright.llm.tasks import create_shared, open_shared
@@ -35,7 +37,15 @@ class Trie:
 
     def __init__(self, arrays: dict[str, np.ndarray]):
         self._arrays = arrays
-        self._vocabulary = pd.Index(arrays["vocabulary"])
+        self.words = arrays["vocabulary"]
+        self._vocabulary = pd.Index(self.words)
+
+    def edges(self, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each node of a level after the first, its parent and its word."""
+        pointers = EliasFano(self._arrays[f"pointers_{level}"]).decode()
+        labels = EliasFano(self._arrays[f"labels_{level}"]).decode()
+        parents = np.repeat(np.arange(len(pointers) - 1), np.diff(pointers))
+        return parents, self.words[labels[1:] - labels[pointers[parents]]]
 
     def look_up(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each window, the count of its token and the score of its longest stored n-gram."""
@@ -66,49 +76,51 @@ class Trie:
 
 
 def write_trie(
-    folder: str, name: str, grams: np.ndarray, counts: np.ndarray, scores: np.ndarray, unseen: int
-) -> None:
-    """Store distinct windows padded with ``NOTHING``, among which are the shorter forms of each.
-
-    Of ``counts`` only those of single words are kept. ``unseen`` is the score of any other word.
-    """
-    vocabulary, labels = np.unique(np.append(grams, np.uint64(NOTHING)), return_inverse=True)
-    labels, lengths = labels[:-1].reshape(grams.shape), np.count_nonzero(grams, axis=1)
-
-    def per_node(length: int, size: int, values: np.ndarray, default: int = 0) -> np.ndarray:
-        placed = np.full(size, default)
-        placed[nodes[lengths == length]] = values[lengths == length]
-        return PackedInts.encode(placed)
-
-    nodes, size = labels[:, 0].copy(), len(vocabulary)
-    arrays = {
-        "vocabulary": vocabulary,
-        "counts": per_node(1, size, counts),
-        "scores_0": per_node(1, size, scores, unseen),
-    }
-    for level in range(1, grams.shape[1]):
-        longer = lengths > level
-        paths = nodes[longer] * len(vocabulary) + labels[longer, level]
-        edges, nodes[longer] = np.unique(paths, return_inverse=True)
+    folder: str, name: str, windows: np.ndarray, counts: np.ndarray, more_words: np.ndarray
+) -> list[np.ndarray]:
+    """Store every n-gram that the windows end in, and return the counts of each level's nodes."""
+    codes, words = pd.factorize(np.concatenate([np.uint64([NOTHING]), more_words, windows.ravel()]))
+    vocabulary, ranks = np.unique(words, return_inverse=True)
+    labels = ranks[codes[1 + len(more_words) :]].reshape(windows.shape)
+    nodes, size, arrays = labels[:, 0], len(vocabulary), {"vocabulary": vocabulary}
+    per_level = [np.bincount(nodes, counts, size)]
+    for level in range(1, windows.shape[1]):
+        longer = np.flatnonzero(labels[:, level])
+        labels, counts = labels.take(longer, axis=0), counts[longer]
+        paths = nodes[longer] * len(vocabulary) + labels[:, level]
+        edges, nodes = np.unique(paths, return_inverse=True)
         parents, words = np.divmod(edges, len(vocabulary))
-        greatest = np.zeros(size, np.int64)
-        np.maximum.at(greatest, parents, words)
-        pointers = np.searchsorted(parents, np.arange(size + 1))
-        size = len(edges)
+        pointers = np.append(0, np.cumsum(np.bincount(parents, minlength=size)))
+        greatest, families = np.zeros(size, np.int64), parents[run_starts(parents)]
+        greatest[families] = words[pointers[families + 1] - 1]
         arrays |= {
             f"pointers_{level}": EliasFano.encode(pointers),
             f"labels_{level}": EliasFano.encode(np.append(0, starts_of(greatest)[parents] + words)),
-            f"scores_{level}": per_node(level + 1, size, scores),
         }
+        size = len(edges)
+        per_level.append(np.bincount(nodes, counts, size))
+    _write_arrays(folder, name, arrays)
+    return [level.astype(np.int64) for level in per_level]
 
-    row = pa.record_batch({k: pa.ListArray.from_arrays([0, len(a)], a) for k, a in arrays.items()})
-    with create_shared(folder, name) as file, pa.ipc.new_file(file, row.schema) as writer:
-        writer.write_batch(row)
+
+def write_scores(
+    folder: str, name: str, word_counts: np.ndarray, scores: Sequence[np.ndarray]
+) -> None:
+    """Store the count of each word of a trie, and the log probability of each level's nodes."""
+    values = {f"scores_{level}": quantise(own) for level, own in enumerate(scores)}
+    values["counts"] = word_counts
+    _write_arrays(folder, name, {key: PackedInts.encode(own) for key, own in values.items()})
 
 
 @contextmanager
-def open_trie(path: str) -> Iterator[Trie]:
-    """The levels are views of the mapped file; from an object store the shard is read instead."""
-    with open_shared(path) as file:
-        row = pa.ipc.open_file(file).get_batch(0)
-        yield Trie({name: row[name].values.to_numpy() for name in row.schema.names})
+def open_trie(*paths: str) -> Iterator[Trie]:
+    """The levels are views of the mapped files; from an object store these are read instead."""
+    with ExitStack() as files:
+        rows = (pa.ipc.open_file(files.enter_context(open_shared(p))).get_batch(0) for p in paths)
+        yield Trie({name: row[name].values.to_numpy() for row in rows for name in row.schema.names})
+
+
+def _write_arrays(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
+    row = pa.record_batch({k: pa.ListArray.from_arrays([0, len(a)], a) for k, a in arrays.items()})
+    with create_shared(folder, name) as file, pa.ipc.new_file(file, row.schema) as writer:
+        writer.write_batch(row)

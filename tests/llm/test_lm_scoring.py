@@ -25,6 +25,9 @@ class PlainModel:
                 for start in range(len(history) + 1):
                     self.after[history[start:]][word] += 1
         self.totals = Counter({history: words.total() for history, words in self.after.items()})
+        rarities = Counter((len(h), n) for h, words in self.after.items() for n in words.values())
+        rare = ((rarities[length, 1], rarities[length, 2]) for length in range(order))
+        self.discounts = [n1 / (n1 + 2 * n2) if n1 and n2 else 0.75 for n1, n2 in rare]
 
     def events(self, text):
         tokens = [END, *words_of(text), END]
@@ -38,7 +41,8 @@ class PlainModel:
         lower = self.probability(history[1:], word)
         if not words:
             return lower
-        return (max(words[word] - 1, 0) + len(words) * lower) / self.totals[history]
+        taken = self.discounts[len(history)]
+        return (max(words[word] - taken, 0) + taken * len(words) * lower) / self.totals[history]
 
     def expected(self, text):
         events = list(self.events(text))
@@ -73,7 +77,13 @@ def test_scores_are_those_of_all_counts_within_half_a_step(spark, tmp_path, orde
     assert model.layout.shards > 5 and model.layout.hot > 5
     texts = [*SHORT_TEXTS, "unseen w0 unseen unseen w1"]
     found = by_id(score_texts(docs_of(spark, texts), model))
-    assert_scores(found, texts, PlainModel(SHORT_TEXTS[:500], order))
+    assert_scores(found, texts, plain := PlainModel(SHORT_TEXTS[:500], order))
+
+    nodes = 0
+    for shard in range(model.layout.shards):
+        with open_trie(*model.files_of(shard)) as trie:
+            nodes += sum(len(trie.edges(level)[0]) for level in range(1, order))
+    assert nodes == sum(len(words) for history, words in plain.after.items() if history)
 
 
 def test_odd_texts_score_alike_however_the_model_is_sharded(spark, tmp_path):
@@ -102,12 +112,12 @@ def test_a_hot_word_is_spread_and_shards_are_mapped_not_loaded(spark, tmp_path):
     assert model.loads.max() < 1.3 * model.loads.mean()
 
     allocated = pa.total_allocated_bytes()
-    with open_trie(f"{model.folder}/{model.shard_name(0)}"):
+    with open_trie(*model.files_of(0)):
         assert pa.total_allocated_bytes() - allocated < 1000
-    assert Path(tmp_path, model.shard_name(0)).stat().st_size > 10_000
+    assert Path(model.files_of(0)[0].removeprefix("file:")).stat().st_size > 10_000
 
 
-def test_query_learns_from_six_sevenths_and_beats_unigrams_on_the_rest(spark, corpus, documents):
+def test_query_learns_from_six_sevenths_and_predicts_the_rest(spark, corpus, documents):
     held_out = {d["doc_id"] for d in documents if zlib.crc32(b"%d" % d["doc_id"]) % 7 == 2}
     plain = PlainModel([d["text"] for d in documents if d["doc_id"] not in held_out], order=3)
     found = by_id(language_model_scores(spark, corpus))
@@ -116,4 +126,5 @@ def test_query_learns_from_six_sevenths_and_beats_unigrams_on_the_rest(spark, co
         stated = {"doc_id": doc["doc_id"], "held_out": doc["doc_id"] in held_out}
         stated |= {"train_tokens": plain.totals[()]} | plain.expected(doc["text"])
         assert found[doc["doc_id"]] == stated
-    assert sum(found[i]["score"] - found[i]["base_score"] for i in held_out) > 0
+    score, tokens = (sum(found[i][column] for i in held_out) for column in ("score", "n_tokens"))
+    assert 10 ** (-score / tokens) < 2100

@@ -22,12 +22,11 @@ from pyspark.sql import DataFrame
 from batchwright.llm.arrays import ranges
 from batchwright.llm.corpus import id_and_text
 from batchwright.llm.tasks import Batches, Columns, map_batches, portions
-from batchwright.llm.top_k import Leaders, ranked
+from batchwright.llm.top_k import Leaders, query_blocks, ranked
 from batchwright.llm.words import bytes_of, cut_bytes
 from batchwright.operators.grouping import aggregate
-from batchwright.operators.ordered import scan_groups, sum_before
 from batchwright.operators.partitions import for_sketching
-from batchwright.sources.scratch import Scratch, materialize
+from batchwright.sources.scratch import Scratch
 
 # A term's impact on a document is in millionths, and at most one whole.
 FULL_IMPACT = 1_000_000
@@ -40,7 +39,7 @@ DIGIT_BITS = 53 - (TILE_TERMS * FULL_IMPACT).bit_length()
 # Keeps digits and all bytes beyond ASCII, puts letters in lower case, and turns the rest to spaces.
 _TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
-_ITEM_OVERHEAD_BYTES = 64
+_ITEM_BYTES = "octet_length(text) + 64"
 
 
 @dataclass(frozen=True)
@@ -124,7 +123,7 @@ def rank_documents(
     results = Scratch(spark, "ranking")
     rankings = (
         _rank_block(block, texts, k, k1_tenths, b_percent, results)
-        for block in _item_blocks(asked.where("item_id IS NOT NULL"), block_bytes)
+        for block in query_blocks(asked.where("item_id IS NOT NULL"), _ITEM_BYTES, block_bytes)
     )
     return reduce(DataFrame.union, rankings)
 
@@ -141,21 +140,6 @@ def tile_scores(items: ItemTile, documents: DocumentTile) -> np.ndarray:
     return scores
 
 
-def _item_blocks(items: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    """At least one block. Each holds at most ``block_bytes``, plus one item."""
-    with Scratch(items.sparkSession, "items") as scratch:
-        distinct = materialize(items.distinct(), scratch)
-        size = f"sum(octet_length(text) + {_ITEM_OVERHEAD_BYTES})"
-        sizes = aggregate(distinct, ["item_id"], size=size).selectExpr("*", "true AS together")
-        placed = scan_groups(
-            sizes, ["together"], ["item_id"], scratch=scratch, before=sum_before("size")
-        )
-        blocks = placed.selectExpr("item_id", f"before DIV {block_bytes} AS block")
-        numbered = materialize(distinct.join(blocks, "item_id"), scratch)
-        for (number,) in sorted(numbered.select("block").distinct().collect()) or [(0,)]:
-            yield numbered.where(f"block = {number}").toArrow()
-
-
 def _rank_block(
     block: pa.Table, texts: DataFrame, k: int, k1_tenths: int, b_percent: int, results: Scratch
 ) -> DataFrame:

@@ -1,15 +1,16 @@
 """Exact top-k search for the greatest inner products, by columnar branch and bound.
 
-Spark deals queries and candidates into blocks and gives each task tiles of one block of each. A
-task lays its candidates out by dimension and adds up the scores a few dimensions at a time. What
-the other dimensions can still add is at most the product of the two remaining lengths. Pairs that
-cannot reach the query's k-th best score are dropped, and the rest are compacted and go on (de Vries
-et al., "Efficient k-NN Search on Vertically Decomposed Data", 2002).
+Candidates stay in their tasks, and the queries pass over them in blocks of bounded size. A task
+lays its candidates out by dimension and adds up a query's scores a few dimensions at a time, those
+that weigh most in the query first. What the other dimensions can still add is at most the product
+of the two remaining lengths. After every block, the candidates that cannot reach the query's k-th
+best score are dropped and the rest are compacted (de Vries et al., "Efficient k-NN Search on
+Vertically Decomposed Data", 2002). That score is carried through all of a task's candidates.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,48 +18,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from batchwright.llm.arrays import ranges, run_starts
-from batchwright.llm.tasks import Batches, Columns, dealt_to_tasks, groups, map_batches, whole
-from batchwright.session import shuffle_partitions
+from batchwright.llm.tasks import Batches, Columns, map_batches
+from batchwright.llm.top_k import Leaders, query_blocks, ranked
+from batchwright.operators.partitions import for_sketching
+from batchwright.sources.scratch import Scratch
 
 _DIMENSION_BLOCKS = 8
-_QUERIES_AT_ONCE = 256
-_FIRST_STRIPE, _WIDEST_STRIPE = 64, 1024
 
-# A surviving pair costs far more than one in a matrix product, so compaction waits for this share.
-_COMPACT_BELOW = 0.02
+# Candidates are taken in stripes that double in width, so that the first few seed the floors.
+_FIRST_STRIPE = 32
 
 # Widens the bounds by more than rounding can narrow them.
-_SLACK = 1e-9
+_SLACK = 1e-6
 
+# Stands for any score that is too far below zero for 64 bits.
+_TOO_LOW = 1 - 2**63
+_OVERFLOW = "a score among the best does not fit 64 bits"
 
-@dataclass(frozen=True)
-class VerticalBlock:
-    """Vectors in the order of their ids, as ``values[dimension block, dimension, vector]``.
 
-    ``remaining[b]`` is the length of each vector from dimension block b on.
-    """
+@dataclass(frozen=True)
+class Query:
+    """A vector's dimensions in ``blocks`` of falling weight, and its mass ``after`` each."""
 
-    ids: np.ndarray
-    values: np.ndarray
-    remaining: np.ndarray
+    vector: np.ndarray
+    blocks: list[np.ndarray]
+    after: np.ndarray
+    length: float
 
     @classmethod
-    def of(cls, ids: np.ndarray, vectors: pa.ListArray, dimensions: int) -> "VerticalBlock":
-        lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
-        width = ceil(dimensions / _DIMENSION_BLOCKS)
-        padded = np.zeros((len(ids), _DIMENSION_BLOCKS * width), components.dtype)
-        padded[np.arange(padded.shape[1]) < lengths[:, None]] = components
-        ids, firsts = np.unique(ids, return_index=True)
-        values = padded[firsts].T.copy().reshape(_DIMENSION_BLOCKS, width, len(ids))
-        mass = np.square(values, dtype=np.float64).sum(axis=1)
-        return cls(ids, values, np.sqrt(np.cumsum(mass[::-1], axis=0)[::-1]))
+    def of(cls, vector: np.ndarray) -> "Query":
+        mass = np.square(vector, dtype=np.float64)
+        order = np.argsort(-mass, kind="stable")
+        blocks = np.array_split(order, _DIMENSION_BLOCKS)
+        left = np.append(np.cumsum(mass[order[::-1]])[::-1], 0)
+        return cls(vector, blocks, left[np.cumsum(list(map(len, blocks)))], np.sqrt(left[0]))
 
-    def __getitem__(self, part: slice) -> "VerticalBlock":
-        return VerticalBlock(self.ids[part], self.values[:, :, part], self.remaining[:, part])
 
-    def as_floats(self) -> "VerticalBlock":
-        return VerticalBlock(self.ids, self.values.astype(np.float64, copy=False), self.remaining)
+class Stripe:
+    """Some candidates as ``values[dimension, candidate]``, with their squared lengths."""
+
+    def __init__(self, ids: np.ndarray, vectors: pa.ListArray):
+        self.ids = ids
+        lengths, components = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+        self.exact = np.zeros((len(ids), lengths.max()), components.dtype)
+        self.exact[np.arange(lengths.max()) < lengths[:, None]] = components
+        self.values = self.exact.T.astype(np.float64, order="C")
+        self.mass = np.square(self.values).sum(axis=0)
+        self.lengths = np.sqrt(self.mass)
+
+    def columns(self, dimensions: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        if len(candidates) == len(self.ids):
+            return self.values[dimensions]
+        return self.values.take(dimensions[:, None] * len(self.ids) + candidates)
+
+    def survivors(self, query: Query, floor: float) -> tuple[np.ndarray, np.ndarray]:
+        """The places and scores of the candidates that may reach ``floor``."""
+        alive, scores, mass = np.arange(len(self.ids)), np.zeros(len(self.ids)), self.mass
+        needed = floor - _SLACK * query.length * self.lengths
+        for block, query_mass in zip(query.blocks, query.after, strict=True):
+            dimensions = block[block < len(self.values)]
+            columns = self.columns(dimensions, alive)
+            scores += (columns * query.vector[dimensions, None]).sum(axis=0)
+            mass = mass - np.einsum("dc,dc->c", columns, columns)
+            kept = np.flatnonzero(scores + np.sqrt(query_mass * np.abs(mass)) >= needed)
+            alive, scores, mass, needed = alive[kept], scores[kept], mass[kept], needed[kept]
+            if not len(alive):
+                break
+        return alive, scores
 
 
 def top_inner_products(
@@ -69,122 +95,90 @@ def top_inner_products(
     vector_column: str = "embedding",
     *,
     skip_own_id: bool = True,
-    block_values: int = 1 << 20,
+    block_values: int = 1 << 22,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Ties go to the smaller id, and a query with fewer candidates gets them all. Integer vectors
-    give exact integer scores, and an error if those might not fit 64 bits; others give doubles.
-    A block holds about ``block_values`` components, which bounds a task's memory.
+    give exact integer scores, and an error only if one that is returned does not fit 64 bits;
+    others give doubles. The candidates are read once for every ``block_values`` components of
+    queries, which also bounds what a task is sent, and are never shuffled.
 
     A row takes no part if its id or vector is null or a component is null or not finite. Shorter
-    vectors are padded with zeros. A repeated row counts once. Without queries or candidates there
-    are no rows, and other columns are ignored.
+    vectors count as padded with zeros. A repeated row counts once. Without queries or candidates
+    there are no rows, and other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be positive")
     kinds = (rows.schema[vector_column].dataType.elementType for rows in (queries, candidates))
     kind = "bigint" if all(isinstance(each, IntegralType) for each in kinds) else "double"
-    asking, query_blocks = _in_blocks(queries, id_column, vector_column, kind, block_values)
-    offered, blocks = _in_blocks(candidates, id_column, vector_column, kind, block_values)
-
-    own_row = f"sequence(block * {blocks}, (block + 1) * {blocks} - 1)"
-    own_column = f"sequence(block, {query_blocks * blocks - 1}, {blocks})"
-    tiled = asking.selectExpr("id", "vector", "true AS asks", f"explode({own_row}) AS tile").union(
-        offered.selectExpr("id", "vector", "false", f"explode({own_column})")
-    )
-    tasks = min(query_blocks * blocks, shuffle_partitions(queries.sparkSession))
-    tiled = tiled.selectExpr("*", f"int(tile % {tasks}) AS task")
-    best_of_tiles = map_batches(
-        dealt_to_tasks(tiled, "task", tasks, ["tile"]),
-        _search_tiles,
-        f"query_id bigint, vec_id bigint, score {kind}",
-        k=k,
-        skip_own_id=skip_own_id,
+    asking, offered = (
+        rows.select(
+            F.col(id_column).cast("long").alias("id"),
+            F.col(vector_column).cast(f"array<{kind}>").alias("vector"),
+        ).where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
+        for rows in (queries, candidates)
     )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
-    return best_of_tiles.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
-
-
-def surviving_pairs(
-    queries: VerticalBlock, stripe: VerticalBlock, floors: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, candidate and exact score of the pairs that may reach their query's floor."""
-    floors = floors - _SLACK * queries.remaining[0] * stripe.remaining[0].max()
-    scores = queries.values[0].T @ stripe.values[0]
-    for block in range(1, _DIMENSION_BLOCKS):
-        reach = np.outer(queries.remaining[block], stripe.remaining[block])
-        is_alive = scores + reach >= floors[:, None]
-        if np.count_nonzero(is_alive) < _COMPACT_BELOW * is_alive.size:
-            break
-        scores += queries.values[block].T @ stripe.values[block]
-    else:
-        block, is_alive = _DIMENSION_BLOCKS, scores >= floors[:, None]
-
-    query, candidate = np.nonzero(is_alive)
-    score = scores[query, candidate]
-    for later in range(block, _DIMENSION_BLOCKS):
-        reach = queries.remaining[later, query] * stripe.remaining[later, candidate]
-        alive = np.flatnonzero(score + reach >= floors[query])
-        query, candidate = query[alive], candidate[alive]
-        products = queries.values[later][:, query] * stripe.values[later][:, candidate]
-        score = score[alive] + products.sum(axis=0)
-    return query, candidate, score
-
-
-def _in_blocks(
-    rows: DataFrame, id_column: str, vector_column: str, kind: str, block_values: int
-) -> tuple[DataFrame, int]:
-    """The usable rows as ``id``, ``vector`` and ``block``, and the number of blocks."""
-    usable = rows.select(
-        F.col(id_column).cast("long").alias("id"),
-        F.col(vector_column).cast(f"array<{kind}>").alias("vector"),
-    ).where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
-    values = usable.selectExpr(f"sum(size(vector) + {_DIMENSION_BLOCKS})").first()[0] or 1
-    blocks = ceil(values / block_values)
-    return usable.selectExpr("*", f"pmod(xxhash64(id), {blocks}) AS block"), blocks
-
-
-def _search_tiles(batches: Batches, k: int, skip_own_id: bool) -> Iterator[Columns]:
-    for _, rows in groups(batches, "tile"):
-        tile = whole(rows)
-        ids, vectors, asks = tile["id"].to_numpy(), tile["vector"], tile["asks"].to_numpy(False)
-        if asks.all() or not asks.any():
-            continue
-        dimensions = vectors.value_lengths().to_numpy().max()
-        queries = VerticalBlock.of(ids[asks], vectors.filter(asks), dimensions)
-        candidates = VerticalBlock.of(ids[~asks], vectors.filter(~asks), dimensions)
-
-        # Doubles multiply much faster than integers, and exactly as long as the sums are small.
-        largest = queries.remaining[0].max() * candidates.remaining[0].max()
-        if largest < 2**52:
-            queries, candidates = queries.as_floats(), candidates.as_floats()
-        elif queries.values.dtype == np.int64 and largest >= 2**63:
-            raise OverflowError("the inner products of these vectors may not fit 64 bits")
-        for first in range(0, len(queries.ids), _QUERIES_AT_ONCE):
-            yield _best_of(queries[first : first + _QUERIES_AT_ONCE], candidates, k, skip_own_id)
-
-
-def _best_of(
-    queries: VerticalBlock, candidates: VerticalBlock, k: int, skip_own_id: bool
-) -> Columns:
-    """Scan the candidates in stripes that widen as the queries' k-th best scores rise."""
-    floors = np.full(len(queries.ids), -np.inf)
-    best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, queries.values.dtype)
-    start, width = 0, _FIRST_STRIPE
-    while start < len(candidates.ids):
-        stripe = candidates[start : start + width]
-        query, candidate, score = surviving_pairs(queries, stripe, floors)
-        found = query, stripe.ids[candidate], score
-        query, vec_id, score = map(np.concatenate, zip(best, found, strict=True))
-
-        order = np.lexsort((vec_id, -score, query))
-        if skip_own_id:
-            order = order[vec_id[order] != queries.ids[query[order]]]
-        firsts = run_starts(query[order])
-        counts = np.minimum(np.diff(firsts, append=len(order)), k)
-        kth, kept = order[firsts[counts == k] + k - 1], order[ranges(firsts, counts)]
-        floors[query[kth]] = score[kth]
-        best = query[kept], vec_id[kept], score[kept]
-        start, width = start + width, min(2 * width, _WIDEST_STRIPE)
-    return {"query_id": queries.ids[best[0]], "vec_id": best[1], "score": best[2]}
+    schema = f"query_id bigint, vec_id bigint, score {kind}"
+    results = Scratch(queries.sparkSession, "search")
+
+    def search(block: pa.Table) -> DataFrame:
+        settings = {"queries": block, "k": k, "skip_own_id": skip_own_id}
+        best = ranked(map_batches(for_sketching(offered), best_of_task, schema, **settings), k, True)
+        if kind == "bigint":
+            checked = f"IF(score = {_TOO_LOW}, raise_error('{_OVERFLOW}'), score)"
+            best = best.withColumn("score", F.expr(checked))
+        return results.store(best)
+
+    blocks = query_blocks(asking, f"size(vector) + {_DIMENSION_BLOCKS}", block_values)
+    return reduce(DataFrame.union, map(search, blocks))
+
+
+def best_of_task(
+    batches: Batches, queries: pa.Table, k: int, skip_own_id: bool
+) -> Iterator[Columns]:
+    """The best of some candidates for each of ``queries``; both have an ``id`` and a ``vector``."""
+    ids, firsts = np.unique(queries["id"].to_numpy(), return_index=True)
+    asked = [Query.of(queries["vector"][row].values.to_numpy()) for row in firsts]
+    is_integral = pa.types.is_integer(queries["vector"].type.value_type)
+    leaders = Leaders(np.full(len(ids), _TOO_LOW if is_integral else -np.inf), k, distinct=True)
+    for stripe in _stripes(batches) if asked else ():
+        found = []
+        for number, (query, floor) in enumerate(zip(asked, leaders.floors, strict=True)):
+            alive, scores = stripe.survivors(query, -np.inf if floor == _TOO_LOW else floor)
+            if skip_own_id:
+                is_other = stripe.ids[alive] != ids[number]
+                alive, scores = alive[is_other], scores[is_other]
+            if is_integral:
+                scores = _whole_scores(query, stripe, alive, scores)
+            best = np.argsort(-scores, kind="stable")[:k]
+            found.append((np.full(len(best), number), stripe.ids[alive[best]], scores[best]))
+        leaders.offer(*map(np.concatenate, zip(*found, strict=True)))
+    yield {"query_id": ids[leaders.queries], "vec_id": leaders.ids, "score": leaders.scores}
+
+
+def _stripes(batches: Batches) -> Iterator[Stripe]:
+    """Each has rising ids, and vectors of like lengths, so that padding at most doubles it."""
+    seen = 0
+    for batch in batches:
+        ids, rows = np.unique(batch["id"].to_numpy(), return_index=True)
+        _, sizes = np.frexp(batch["vector"].value_lengths().to_numpy()[rows])
+        for size in np.unique(sizes):
+            waiting = np.flatnonzero(sizes == size)
+            while len(waiting):
+                taken, waiting = np.split(waiting, [seen + _FIRST_STRIPE])
+                seen += len(taken)
+                yield Stripe(ids[taken], batch["vector"].take(rows[taken]))
+
+
+def _whole_scores(
+    query: Query, stripe: Stripe, alive: np.ndarray, scores: np.ndarray
+) -> np.ndarray:
+    """Doubles are exact as long as the sums are small. Otherwise the survivors are scored anew."""
+    if query.length * stripe.lengths[alive].max(initial=0) < 2**52:
+        return scores.astype(np.int64)
+    shared = min(len(query.vector), len(stripe.values))
+    exact = stripe.exact[alive, :shared].astype(object) @ query.vector[:shared].astype(object)
+    if exact.max() >= 2**63:
+        raise OverflowError(_OVERFLOW)
+    return np.maximum(exact, _TOO_LOW).astype(np.int64)

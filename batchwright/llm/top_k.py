@@ -1,24 +1,30 @@
-"""Keeping each query's k best candidates, within a task and then across tasks.
+"""Passing queries over candidates in blocks, and keeping their best in a task and across tasks.
 
 The order is by falling score and then by rising id at both levels. It is total, so the result does
 not depend on how the candidates are split or in which order they come.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from batchwright.llm.arrays import ranges, run_starts
+from batchwright.operators.grouping import aggregate
+from batchwright.operators.ordered import scan_groups, sum_before
+from batchwright.sources.scratch import Scratch
 
 
 class Leaders:
     """The best candidates so far of some queries, which are numbered from 0.
 
     No candidate below a query's entry in ``floors`` can still be among its best. One that equals
-    it can, by having a smaller id.
+    it can, by having a smaller id. With ``distinct``, one that is offered twice counts once.
     """
 
-    def __init__(self, floors: np.ndarray, k: int):
-        self.floors, self._k = floors, k
+    def __init__(self, floors: np.ndarray, k: int, distinct: bool = False):
+        self.floors, self._k, self._distinct = floors, k, distinct
         self.queries, self.ids = np.empty(0, np.int64), np.empty(0, np.int64)
         self.scores = np.empty(0, floors.dtype)
 
@@ -28,6 +34,8 @@ class Leaders:
         queries, ids = np.append(self.queries, queries), np.append(self.ids, ids)
         scores = np.append(self.scores, scores)
         order = np.lexsort((ids, -scores, queries))
+        if self._distinct:
+            order = order[run_starts(queries[order], ids[order])]
         firsts = run_starts(queries[order])
         counts = np.minimum(np.diff(firsts, append=len(order)), self._k)
         kept, last = order[ranges(firsts, counts)], order[firsts[counts == self._k] + self._k - 1]
@@ -35,8 +43,25 @@ class Leaders:
         self.queries, self.ids, self.scores = queries[kept], ids[kept], scores[kept]
 
 
-def ranked(leaders: DataFrame, k: int) -> DataFrame:
+def query_blocks(queries: DataFrame, size: str, limit: int) -> Iterator[pa.Table]:
+    """The distinct rows in at least one block. Those with one id, the first column, stay together.
+
+    The ``size`` of a block's rows adds up to at most ``limit``, plus that of one query.
+    """
+    key = queries.columns[0]
+    with Scratch(queries.sparkSession, "queries") as scratch:
+        distinct = scratch.store(queries.distinct())
+        sizes = aggregate(distinct, [key], size=f"sum({size})").selectExpr("*", "true AS together")
+        placed = scan_groups(sizes, ["together"], [key], scratch=scratch, before=sum_before("size"))
+        blocks = placed.selectExpr(key, f"before DIV {limit} AS block")
+        numbered = scratch.store(distinct.join(blocks, key))
+        for (number,) in sorted(numbered.select("block").distinct().collect()) or [(0,)]:
+            yield numbered.where(f"block = {number}").toArrow()
+
+
+def ranked(leaders: DataFrame, k: int, distinct: bool = False) -> DataFrame:
     """From the (query, candidate, score) of all tasks, each query's best with ``rank`` from 1."""
     query, candidate, score = leaders.columns
     rank = f"row_number() OVER (PARTITION BY {query} ORDER BY {score} DESC, {candidate}) AS rank"
-    return leaders.selectExpr(query, rank, candidate, score).where(f"rank <= {k}")
+    offered = leaders.distinct() if distinct else leaders
+    return offered.selectExpr(query, rank, candidate, score).where(f"rank <= {k}")

@@ -1,9 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 
-from batchwright.llm.search import VerticalBlock, surviving_pairs, top_inner_products
+from batchwright.llm.queries import nearest_embeddings
+from batchwright.llm.search import Query, Stripe, best_of_task, top_inner_products
 from tests.llm.made_up import table, with_clashes
 
 
@@ -33,15 +35,44 @@ def test_equals_brute_force_with_ties_and_a_hot_vector(spark, dimensions, larges
     assert search(vectors, 7, "vec_id % 10 = 0", block_values=200 * (dimensions + 8)) == expected
 
 
+def in_256ths(folder):
+    given = pq.read_table(f"{folder}/embeddings.parquet").sort_by("vec_id")
+    return np.floor(256 * np.array(given["embedding"].to_pylist())).astype(np.int64)
+
+
 def test_bounds_drop_most_pairs_and_never_one_that_reaches_the_floor():
     matrix = np.random.default_rng(1).normal(size=(2000, 64)) * 0.95 ** np.arange(64)
-    block = VerticalBlock.of(np.arange(2000), pa.array(list(matrix)), 64)
-    scores = matrix[:50] @ matrix.T
-    floors = np.sort(scores)[:, -5]
-    query, candidate, score = surviving_pairs(block[:50], block, floors)
-    assert len(score) < 0.01 * scores.size
-    assert score == pytest.approx(scores[query, candidate])
-    assert np.count_nonzero(scores[query, candidate] >= floors[query]) == 50 * 5
+    stripe = Stripe(np.arange(2000), pa.array(list(matrix)))
+    for vector in matrix[:50]:
+        scores = matrix @ vector
+        alive, found = stripe.survivors(Query.of(vector), np.sort(scores)[-5])
+        assert set(np.argsort(scores)[-5:]) <= set(alive) and len(alive) < 20
+        assert found == pytest.approx(scores[alive])
+
+
+def test_pruning_spares_a_good_part_of_the_products_on_the_sample(test_data, monkeypatch):
+    matrix, columns, products = in_256ths(test_data / "sf0.1"), Stripe.columns, []
+
+    def counted(stripe, dimensions, candidates):
+        products.append(len(dimensions) * len(candidates))
+        return columns(stripe, dimensions, candidates)
+
+    monkeypatch.setattr(Stripe, "columns", counted)
+    vectors = pa.table({"id": range(len(matrix)), "vector": list(matrix)})
+    queries = vectors.take(np.arange(0, len(matrix), 50))
+    list(best_of_task(vectors.to_batches(), queries, 5, skip_own_id=True))
+    assert sum(products) < 0.6 * len(queries) * matrix.size
+
+
+def test_query_equals_brute_force(spark, corpus):
+    matrix = in_256ths(corpus)
+    expected = list(brute_force(matrix, range(0, len(matrix), 50), 5))
+    assert sorted(map(tuple, nearest_embeddings(spark, corpus).collect())) == expected
+
+
+def test_one_very_long_vector_does_not_pad_the_others(spark):
+    vectors = vectors_of(spark, [(0, [1] * 400_000), *((i, [i]) for i in range(1, 9000))])
+    assert search(vectors.coalesce(1), 1, "vec_id < 2") == [(0, 1, 8999, 8999), (1, 1, 8999, 8999)]
 
 
 def test_odd_rows(spark):
@@ -61,6 +92,11 @@ def test_odd_rows(spark):
     assert search(vectors_of(spark, [(1, [4])]), 5) == search(vectors_of(spark, []), 5) == []
 
 
-def test_scores_that_might_overflow_are_refused(spark):
+def test_only_a_returned_score_has_to_fit_64_bits(spark):
+    huge = vectors_of(spark, enumerate([[2**40 + 1, 0], [2**20 + 1, 128], [64, 256], [-(2**40)]]))
+    expected = [(0, 1, 1, (2**40 + 1) * (2**20 + 1)), (0, 2, 2, (2**40 + 1) * 64)]
+    assert search(huge, 2, "vec_id = 0") == expected
+    with pytest.raises(Exception, match="64 bits"):
+        search(huge, 3, "vec_id = 0")
     with pytest.raises(PythonException, match="64 bits"):
         search(vectors_of(spark, [(1, [2**40]), (2, [2**40])]), 1)

@@ -52,7 +52,6 @@ SUFFIX_LANGUAGES = {
     "us": "en",
 }
 
-_MAX_LANGUAGES = 256
 _FEATURE_BITS = 16
 _FEATURES = 1 << _FEATURE_BITS
 _PSEUDO_COUNT = 0.1
@@ -61,16 +60,23 @@ _PORTION_BYTES = 2 << 20
 # Every byte lies in three trigrams, which would otherwise count as three independent witnesses.
 _OVERLAP = 3
 
+# How far a language's floor lies on the way from its own unseen text to random letters.
+_FLOOR_DEPTH = 0.6
+
 # Keeps small letters and all bytes beyond ASCII, and turns the rest into gaps.
 _LETTERS = np.array([b if chr(b).islower() or b > 127 else 0 for b in range(256)], np.uint32)
 
 
 @dataclass(frozen=True)
 class TextModel:
-    """A row of log likelihoods per language. The first, undetermined, finds all trigrams alike."""
+    """For each language but the first, undetermined: the log likelihoods of the trigrams.
+
+    Text that averages less than the entry in ``floors`` of even its best language is in another.
+    """
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
+    floors: np.ndarray
 
 
 def train_text_model(
@@ -80,11 +86,16 @@ def train_text_model(
     label_column: str = "lang",
     *,
     max_bytes_per_language: int = 2 << 20,
+    max_languages: int = 256,
+    min_share: float = 0.02,
 ) -> TextModel:
-    """Fit up to 256 languages, each to at most ``max_bytes_per_language`` of its whole texts.
+    """Fit each language to at most ``max_bytes_per_language`` of its whole texts.
 
-    Rows without a language code or without letters teach nothing, and a repeated row counts each
-    time. No rows give a model that knows no language. Other columns are ignored.
+    Stray labels are no languages: rows count as unlabelled if their label has less than
+    ``min_share`` of the sampled letters of the best supplied one, or is not among the
+    ``max_languages`` best supplied. So do rows without a language code or without letters. A
+    repeated row counts each time. No rows give a model that knows no language. Other columns are
+    ignored.
     """
     labelled = docs.select(
         F.col(id_column).alias("doc_id"),
@@ -94,18 +105,23 @@ def train_text_model(
     sample = bounded_sample(labelled, max_bytes_per_language, "label").drop("doc_id")
     partial = map_batches(sample, _count_features, "label string, feature int, n bigint")
     counted = aggregate(partial, ["label", "feature"], n="sum(n)")
-    lists = aggregate(counted, ["label"], found="collect_list(struct(feature, n))")
-    rows = lists.selectExpr("label", "found.feature", "found.n").orderBy("label")
-    profiles = rows.limit(_MAX_LANGUAGES + 1).toArrow()
-    if len(profiles) > _MAX_LANGUAGES:
-        raise ValueError(f"{label_column} holds more than {_MAX_LANGUAGES} languages")
-
-    counts = np.full((len(profiles) + 1, _FEATURES), _PSEUDO_COUNT)
-    for row, features, n in zip(counts[1:], profiles["feature"], profiles["n"], strict=True):
-        row[features.values.to_numpy()] += n.values.to_numpy()
-    likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)) / _OVERLAP
+    lists = aggregate(counted, ["label"], letters="sum(n)", found="collect_list(struct(feature, n))")
+    largest = lists.orderBy(F.desc("letters"), "label").limit(max_languages)
+    profiles = largest.selectExpr("label", "letters", "found.feature", "found.n").toArrow()
+    letters = profiles["letters"].to_numpy()
+    profiles = profiles.filter(letters >= min_share * letters.max(initial=0)).sort_by("label")
+
+    counts = np.zeros((len(profiles), _FEATURES))
+    for row, features, n in zip(counts, profiles["feature"], profiles["n"], strict=True):
+        row[features.values.to_numpy()] = n.values.to_numpy()
+    totals = counts.sum(axis=1, keepdims=True) + _PSEUDO_COUNT * _FEATURES
+    likelihoods = np.pad(np.log((counts + _PSEUDO_COUNT) / totals), [(0, 0), (0, 1)])
+    # Each trigram is held out in turn, which tells how a language's unseen text would fare.
+    held_out = np.log((np.maximum(counts - 1, 0) + _PSEUDO_COUNT) / (totals - 1))
+    usual = (counts * held_out).sum(axis=1) / counts.sum(axis=1)
+    floors = (1 - _FLOOR_DEPTH) * usual - _FLOOR_DEPTH * log(_FEATURES)
     languages = (UNDETERMINED, *profiles["label"].to_pylist())
-    return TextModel(languages, np.pad(likelihoods, [(0, 0), (0, 1)]).astype(np.float32))
+    return TextModel(languages, (likelihoods / _OVERLAP).astype(np.float32), floors / _OVERLAP)
 
 
 def identify_languages(
@@ -131,7 +147,8 @@ def identify_languages(
 
     A text that is null, has no letters or resembles no known language is "und" and not accepted. A
     null or unknown declaration or address is no evidence. Ties go to the first language by code. A
-    repeated row votes and is returned each time. No rows give no rows; other columns are ignored.
+    repeated row votes and is returned each time. A very long text is scored whole. No rows give no
+    rows, and other columns are ignored.
     """
 
     def optional(column: str | None) -> Column:
@@ -246,4 +263,6 @@ def _score_texts(batches: Batches, model: TextModel) -> Iterator[Columns]:
         features, starts = _trigram_features(batch["text"])
         per_byte = (language[features] for language in model.log_likelihoods)
         sums = [np.add.reduceat(values, starts, dtype=float) for values in per_byte]
-        yield {"known": batch["known"], "likelihoods": list(np.column_stack(sums))}
+        floors = model.floors[np.argmax(sums, axis=0)] if sums else -1.0
+        unknown = floors * np.add.reduceat(features < _FEATURES, starts, dtype=float)
+        yield {"known": batch["known"], "likelihoods": list(np.column_stack([unknown, *sums]))}

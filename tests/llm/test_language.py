@@ -1,5 +1,10 @@
 """Held-out accuracy, and what each kind of evidence does to a text that could be either."""
 
+import random
+import re
+from collections import Counter
+from math import exp, log
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +60,41 @@ def test_the_posterior_follows_bayes_rule(spark, model):
     assert first["confidence"] == pytest.approx(french / (german + french))
 
 
+def plain_likelihoods(text):
+    """Of und, de and fr. No two trigrams of these few words share a feature."""
+
+    def trigrams(words):
+        return Counter(re.findall("(?=(.[a-z].))", f" {words} "))
+
+    profiles, features = [trigrams((own + "xyz ") * 500) for own in (GERMAN, FRENCH)], 2**16
+    total, asked = profiles[0].total() + features / 10, trigrams(text)
+    known = [sum(n * log((own[g] + 0.1) / total) for g, n in asked.items()) for own in profiles]
+    usual = sum(n * log((n - 0.9) / (total - 1)) for n in profiles[0].values()) / profiles[0].total()
+    return [each / 3 for each in (asked.total() * (0.4 * usual - 0.6 * log(features)), *known)]
+
+
+def test_every_posterior_equals_that_of_a_plain_model(spark, model):
+    chance, codes = random.Random(0), ["und", "de", "fr"]
+    hosts = [f"{h}.{d}.{s}" for h in "ab" for d in ("one", "two") for s in ("de", "fr", "org")]
+    texts = ["xyz", "xyz xyz", "aba", "cdc xyz", "aba cddc", "qqq", GERMAN, FRENCH]
+    pages = [tuple(map(chance.choice, (texts, [None, *codes[1:]], hosts))) for _ in range(90)]
+    own = [
+        [value + log(20) * (code == declared) for code, value in zip(codes, plain_likelihoods(text))]
+        for text, declared, _ in pages
+    ]
+    votes = [(host.split("."), scores.index(max(scores))) for (*_, host), scores in zip(pages, own)]
+    for place, row in enumerate(identify(spark, model, pages)):
+        address, tallies = votes[place][0], Counter()
+        for other, vote in votes[:place] + votes[place + 1 :]:
+            tallies[sum(other[-n:] == address[-n:] for n in (1, 2, 3)), vote] += vote > 0
+        belief = [(tallies[0, i] + 1) * (10 if c == address[-1] else 1) for i, c in enumerate(codes)]
+        for level in (1, 2, 3):
+            belief = [tallies[level, i] + 5 * part / sum(belief) for i, part in enumerate(belief)]
+        joint = [exp(value) * part for value, part in zip(own[place], belief)]
+        assert row["confidence"] == pytest.approx(max(joint) / sum(joint), rel=1e-5)
+        assert joint[codes.index(row["language"])] == pytest.approx(max(joint), rel=1e-5)
+
+
 def test_clear_text_outweighs_all_else_and_odd_texts_are_rejected(spark, model):
     pages = [(FRENCH * 20_000, "de", "a.de"), *[(GERMAN, "de", "a.de")] * 50]
     odd = [(text, "de", "a.de") for text in (None, "", " 12 + 3! ", "совсем другой язык " * 9)]
@@ -107,6 +147,17 @@ def test_held_out_accuracy_from_the_text_alone(spark, corpus):
     assert found.where("accepted AND language = lang").count() >= 0.99 * 500
 
 
+def test_withheld_language_is_rejected_and_stray_labels_are_no_languages(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    code = "'q' || chr(97 + doc_id % 20) || chr(97 + doc_id DIV 20) AS lang"
+    strays = docs.where("doc_id < 300").selectExpr("doc_id", "left(text, 999) AS text", code)
+    trained = train_text_model(docs.where("lang != 'de'").select(strays.columns).union(strays))
+    assert trained.languages == ("und", "en", "es", "fr")
+    found = identify_languages(docs, trained, declared_column="lang").join(docs, "doc_id")
+    shares = dict(found.groupBy("lang").agg(F.expr("avg(int(language = 'und'))")).collect())
+    assert shares.pop("de") > 0.97 and max(shares.values()) < 0.01
+
+
 def test_query_covers_all_pages_and_documents(spark, corpus, documents):
     found = identified_languages(spark, corpus).collect()
     pages = spark.read.parquet(f"{corpus}/pages.parquet").collect()

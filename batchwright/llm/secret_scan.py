@@ -44,6 +44,9 @@ _KNOWN_FORM = re.compile(
 _NAME_PART = re.compile(r"[0-9]+[A-Za-z]{0,2}|(?:[A-Z]+|[a-z]*(?:[A-Z][a-z]{2,})*)[0-9]{0,4}")
 _PART = re.compile(r"[A-Za-z0-9]+")
 
+# So many letters in one case may as well be a key as a word, and only their tokens can tell.
+_LONG_RUN = re.compile(r"[a-z]{16}|[A-Z]{16}")
+
 # How the public byte-level vocabularies cut text into words before merging.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -112,14 +115,17 @@ def _pattern_spans(text: str) -> Iterator[Span]:
 def _random_strings(
     text: str, encoding: tiktoken.Encoding, min_length: int, max_ratio: float
 ) -> Iterator[tuple[int, int]]:
+    def falls_apart(string: str) -> bool:
+        stretches = (string[at : at + _STRETCH] for at in range(0, len(string), _STRETCH))
+        return len(string) <= max_ratio * sum(map(len, map(encoding.encode_ordinary, stretches)))
+
+    def is_name(part: str) -> bool:
+        return bool(_NAME_PART.fullmatch(part)) and not (_LONG_RUN.search(part) and falls_apart(part))
+
     for match in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}=*", text):
         unknown = _KNOWN_FORM.sub("", match[0].rstrip("="))
-        parts = _PART.findall(unknown)
-        odd = sum(len(part) for part in parts if not _NAME_PART.fullmatch(part))
-        if len(unknown) < min_length or 2 * odd < min_length:
-            continue
-        stretches = (unknown[at : at + _STRETCH] for at in range(0, len(unknown), _STRETCH))
-        if len(unknown) <= max_ratio * sum(map(len, map(encoding.encode_ordinary, stretches))):
+        odd = sum(len(part) for part in _PART.findall(unknown) if not is_name(part))
+        if len(unknown) >= min_length and 2 * odd >= min_length and falls_apart(unknown):
             yield match.span()
 
 

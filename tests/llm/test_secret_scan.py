@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 import re
+import string
 import uuid
 
 import pyarrow as pa
@@ -54,6 +55,17 @@ def test_random_keys_are_exposed_wherever_they_stand(spark):
     assert random_strings(spark, [f"{ODD_TEXTS[-1]} {blob}"]) == [[blob]]
 
 
+def test_query_adds_the_spans_of_keys_in_one_case(spark, tmp_path):
+    chance, alphabets = random.Random(1), (string.ascii_lowercase, string.ascii_uppercase)
+    texts = [f"é use {''.join(chance.choices(alphabets[i % 2], k=32))} here" for i in range(400)]
+    pq.write_table(pa.table({"doc_id": range(400), "text": texts}), tmp_path / "documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).collect()
+    assert {row.spans for row in found} <= {"", "random:6:38"}
+    assert {row.base_sha256 for row in found} == {hashlib.sha256().hexdigest()}
+    for case in range(2):
+        assert sum(bool(row.spans) for row in found if row.doc_id % 2 == case) >= 185
+
+
 def test_digests_identifiers_and_words_are_left_alone(spark):
     sha = hashlib.sha256(b"made up")
     harmless = [

@@ -89,12 +89,13 @@ def test_perplexities_are_exact(spark, order, shard_tokens):
 def test_each_language_is_cut_at_its_own_quantile(spark, model, as_if_large):
     vocabularies = {"aa": 100, "bb": 30_000, None: 3000}
     texts = [(prose(i, 30, size), lang) for lang, size in vocabularies.items() for i in range(41)]
-    texts += [("all alike", "tied")] * 5
+    texts += [("all alike", "tied")] * 5 + [(text, "aa") for text in TRUSTED[1:40]]
     docs = with_clashes(table(spark, [(i, *row) for i, row in enumerate(texts)], LABELLED))
     found = by_id(classify_quality(docs, model, keep_share=0.7)).values()
     for lang in [*vocabularies, "tied"]:
         own = sorted((row for row in found if row["lang"] == lang), key=lambda r: r["perplexity"])
-        quantile = own[ceil(0.7 * len(own)) - 1]["perplexity"]
+        unseen = [row for row in own if texts[row["doc_id"]][0] not in TRUSTED]
+        quantile = unseen[ceil(0.7 * len(unseen)) - 1]["perplexity"]
         assert all(quantile <= row["threshold"] < quantile * 1.0003 for row in own)
         assert all(row["keep"] == (row["perplexity"] <= row["threshold"]) for row in own)
 
@@ -105,10 +106,18 @@ def test_empty_tables_and_odd_ids(spark, model):
     found = by_id(classify_quality(docs, train_kneser_ney(docs_of(spark, []))))
     assert {i: (row["n_tokens"], row["keep"]) for i, row in found.items()} == {
         1: (6, True),
-        2: (1, True),
+        2: (1, False),
     }
 
 
+def test_blank_texts_are_dropped_and_a_language_of_fitted_texts_is_kept(spark, model):
+    texts = [*((text, "x") for text in ODD_TEXTS[:4]), (TRUSTED[9], "y")]
+    docs = table(spark, [(i, *row) for i, row in enumerate(texts)], LABELLED)
+    found = by_id(classify_quality(docs, model))
+    assert [found[i]["keep"] for i in range(5)] == [False, False, False, True, True]
+    assert (found[4]["in_fit"], found[4]["threshold"]) == (True, None)
+
+
 def test_the_sample_stays_within_its_bound_and_takes_small_strata_whole(spark):
     rows = [(i, "x" * 99, "large") for i in range(3000)]
     rows += [(-1, "short", "small"), (-2, "", "small"), (-3, "x" * 20_000, "small")]

@@ -20,6 +20,9 @@ from batchwright.llm.corpus import id_and_text, tokenizer_path
 from batchwright.llm.tasks import Batches, Columns, groups, map_batches, portions
 from batchwright.llm.token_ids import encoder_for
 from batchwright.llm.words import cut_bytes
+from batchwright.session import shuffle_partitions
+
+OPEN_BINS = 256
 
 # A sequence id holds its lane above this many bits.
 _SEQUENCE_BITS = 36
@@ -95,31 +98,36 @@ def pack_pieces(
     documents: int,
     *,
     capacity: int,
-    open_bins: int = 4096,
+    open_bins: int = OPEN_BINS,
     lane_documents: int = 32_768,
+    longest_first: bool = False,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which runs from 0 without gaps.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``; other columns are carried along, and
     earlier ones with the added names are replaced. ``documents`` is their approximate number, from
-    which the lanes are sized. Within a lane the pieces arrive in waves of ``open_bins`` documents,
-    the longest first, so that the short ones find gaps. Ties go by a hash of the id, and so the
-    result does not depend on partitioning.
+    which the lanes are sized; a task takes any number of lanes in turn. Within a lane the pieces
+    arrive in the order of a hash of their ids, whatever their lengths, and so the result does not
+    depend on partitioning. ``longest_first`` sorts each wave of ``open_bins`` documents instead.
+    With thousands of bins that saves a sequence in a hundred, but it is no longer online.
 
     A repeated row is packed each time, and its ``copy`` counts up from 0. No rows give no rows.
     """
     if min(capacity, open_bins, lane_documents) < 1:
         raise ValueError("capacity, open_bins and lane_documents must be positive")
     lanes = max(1, ceil(documents / lane_documents))
-    waves = max(1, ceil(documents / lanes / open_bins))
+    tasks = min(lanes, shuffle_partitions(pieces.sparkSession))
     rows = pieces.drop("copy", "sequence_id", "offset").select(F.struct("*").alias("row"))
-    copies = "PARTITION BY lane, row.doc_id, row.piece ORDER BY row.length"
+    identity = "row.doc_id, row.piece, row.length"
+    copies = f"PARTITION BY task, lane, {identity} ORDER BY row.length"
+    draw, waves = F.expr(f"xxhash64({identity}, copy)"), max(1, ceil(documents / lanes / open_bins))
+    order = [F.pmod(draw, waves), F.desc("row.length"), draw] if longest_first else [draw]
     arriving = (
-        rows.selectExpr("row", f"int(pmod(xxhash64(row.doc_id), {lanes})) AS lane")
-        .repartitionById(lanes, "lane")
+        rows.selectExpr("row", f"int(pmod(xxhash64({identity}), {lanes})) AS lane")
+        .selectExpr("*", f"lane % {tasks} AS task")
+        .repartitionById(tasks, "task")
         .selectExpr("*", f"row_number() OVER ({copies}) - 1 AS copy")
-        .selectExpr("*", "xxhash64(row.doc_id, copy) AS draw", f"pmod(draw, {waves}) AS wave")
-        .sortWithinPartitions("lane", "wave", F.desc("row.length"), "draw", "row.piece")
+        .sortWithinPartitions("lane", *order)
     )
     schema = f"{rows.schema.toDDL()}, copy int, sequence_id bigint, offset bigint"
     placed = map_batches(arriving, _pack, schema, capacity=capacity, open_bins=open_bins)

@@ -7,10 +7,11 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from batchwright.llm.corpus import tokenizer_path
-from batchwright.llm.packing import OpenBins, assemble_sequences, cut_pieces, pack_pieces
+from batchwright.llm.packing import OPEN_BINS, OpenBins, assemble_sequences, cut_pieces, pack_pieces
 from batchwright.llm.queries import packed_sequences
 from batchwright.llm.token_ids import encoder_for
 from tests.llm.made_up import ODD_TEXTS, by_id, docs_of, prose, table, with_clashes
@@ -111,4 +112,18 @@ def test_query_needs_hardly_more_sequences_than_the_tokens_fill(spark, corpus, d
     ]
     assert sorted(row[:5] for row in found) == sorted(wanted)
     filled = sequences_of(found, 1024)
-    assert len(filled) <= 1.005 * ceil(sum(filled.values()) / 1024)
+    fewest = ceil(sum(filled.values()) / 1024)
+    assert len(filled) <= 1.02 * fewest
+
+    pieces, count = spark.createDataFrame(found), len(documents)
+    presorted = pack_pieces(pieces, count, capacity=1024, open_bins=4096, longest_first=True)
+    assert len(sequences_of(presorted.collect(), 1024)) <= 1.005 * fewest
+
+
+def test_query_packs_online_and_has_to_close_bins(spark, test_data):
+    packed = packed_sequences(spark, str(test_data / "sf0.1"))
+    arrivals = packed.orderBy(F.xxhash64("doc_id", "piece", "length", F.lit(0))).collect()
+    places = [(row.sequence_id, row.offset) for row in arrivals]
+    bounded, unbounded = OpenBins(1024, OPEN_BINS), OpenBins(1024, len(arrivals))
+    assert places == [bounded.place(row.length) for row in arrivals]
+    assert places != [unbounded.place(row.length) for row in arrivals]

@@ -33,6 +33,7 @@ def exact_duplicates(
     longest original stays, and of those the smallest id. Null, empty and blank texts are all
     equal. A row without an id yields to any copy that has one. A repeated row is counted and
     returned each time, with the same verdict. No rows give no rows, and other columns are ignored.
+    A very long text is compared whole.
 
     However many copies a text has, the last stage sees at most ``salts`` of them. Any ``digest``
     gives the same groups; one that collides only makes the final join carry the texts.

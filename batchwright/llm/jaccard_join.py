@@ -69,7 +69,8 @@ def jaccard_classes(
 
     Words are separated by ASCII white space, and A to Z count as lower case. A text with too few
     words is one shingle. A row without words or without an id has no links and is its own class. A
-    repeated row is a copy like any other. No rows give no rows, and other columns are ignored.
+    repeated row is a copy like any other, and a very long text is shingled whole. No rows give no
+    rows, and other columns are ignored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")

@@ -105,7 +105,8 @@ def train_text_model(
     sample = bounded_sample(labelled, max_bytes_per_language, "label").drop("doc_id")
     partial = map_batches(sample, _count_features, "label string, feature int, n bigint")
     counted = aggregate(partial, ["label", "feature"], n="sum(n)")
-    lists = aggregate(counted, ["label"], letters="sum(n)", found="collect_list(struct(feature, n))")
+    found = "collect_list(struct(feature, n))"
+    lists = aggregate(counted, ["label"], letters="sum(n)", found=found)
     largest = lists.orderBy(F.desc("letters"), "label").limit(max_languages)
     profiles = largest.selectExpr("label", "letters", "found.feature", "found.n").toArrow()
     letters = profiles["letters"].to_numpy()

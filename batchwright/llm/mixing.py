@@ -67,7 +67,8 @@ def plan_mix(
 
     A null source is a source like any other, and a null size is 0. A row of size 0 is repeated
     like its neighbours; a source of size or weight 0 gives nothing. Repeated rows count each time
-    and get equal numbers of copies. No rows give no rows, and other columns are ignored.
+    and get equal numbers of copies. A very long text is taken whole or not at all. No rows give no
+    rows, and other columns are ignored.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("neither the budget nor the epochs may be negative")

@@ -124,7 +124,8 @@ def top_inner_products(
 
     def search(block: pa.Table) -> DataFrame:
         settings = {"queries": block, "k": k, "skip_own_id": skip_own_id}
-        best = ranked(map_batches(for_sketching(offered), best_of_task, schema, **settings), k, True)
+        leaders = map_batches(for_sketching(offered), best_of_task, schema, **settings)
+        best = ranked(leaders, k, distinct=True)
         if kind == "bigint":
             checked = f"IF(score = {_TOO_LOW}, raise_error('{_OVERFLOW}'), score)"
             best = best.withColumn("score", F.expr(checked))

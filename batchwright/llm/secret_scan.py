@@ -120,7 +120,9 @@ def _random_strings(
         return len(string) <= max_ratio * sum(map(len, map(encoding.encode_ordinary, stretches)))
 
     def is_name(part: str) -> bool:
-        return bool(_NAME_PART.fullmatch(part)) and not (_LONG_RUN.search(part) and falls_apart(part))
+        if not _NAME_PART.fullmatch(part):
+            return False
+        return not (_LONG_RUN.search(part) and falls_apart(part))
 
     for match in re.finditer(f"[A-Za-z0-9+/_-]{{{min_length},}}=*", text):
         unknown = _KNOWN_FORM.sub("", match[0].rstrip("="))

@@ -75,7 +75,8 @@ def write_archives(
 
     Null html is an empty payload, and a null address is ``about:blank``. Blanks, control characters
     and letters beyond ASCII in an address are percent-encoded. A repeated row is written each time,
-    as the same type. No rows give no files, and other columns are ignored.
+    as the same type. A row without an id is always a response, and a very long page is one record.
+    No rows give no files, and other columns are ignored.
     """
     rows = pages.select(
         F.col(id_column).cast("long").alias("page_id"),

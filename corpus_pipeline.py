@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, what the stage before has kept, and the folder of the tables. All but
-the last return the columns of ``documents`` and drop any others. No rows give no rows.
+the last return the columns of ``documents`` and drop any others. No rows give no rows, and a very
+long text is always taken whole.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -32,6 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     ``lang`` is both the training label and the declared language, and ``source`` is the host. If
     no document names a language there is nothing to judge by, and all stay. So do rows without id.
+    Repeated rows stay or go together, and a tie between two languages is not accepted.
     """
     docs = docs.select(*DOCUMENTS.columns)
     model = train_text_model(docs)
@@ -46,27 +48,39 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of those whose texts are equal but for white space. Rows without id stay."""
+    """Keep one row of those whose texts are equal but for white space. Rows without id stay.
+
+    The longest stays, and of those that tie the smallest id. Null and blank texts are all equal.
+    """
     docs = docs.select(*DOCUMENTS.columns)
     copies = exact_duplicates(spread_if_small(docs)).where("group_size > 1")
     return keep_one_per_group(docs, copies.selectExpr("doc_id", "kept AS stays"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class of similar texts. Rows without words or id stay."""
+    """Keep the smallest id of each class of similar texts. Rows without words or id stay.
+
+    A repeated row with words stays once.
+    """
     docs = docs.select(*DOCUMENTS.columns)
     linked = jaccard_classes(spread_if_small(docs), count_links=False).where("is_linked")
     return keep_one_per_group(docs, linked.selectExpr("doc_id", "doc_id = class_id AS stays"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until each source has its weight. Repeats keep their id."""
+    """Repeat and leave out documents until each source has its weight. Repeats keep their id.
+
+    A null or empty text has no words, and so adds nothing to its source. Null is a source too.
+    """
     docs = docs.select(*DOCUMENTS.columns)
     return apply_mix(docs, standard_mix(spread_if_small(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of every row, repeats included: its token ids and its place."""
+    """One row per piece of every row, repeats included: its token ids and its place.
+
+    A null or empty text is one piece that holds just the end token.
+    """
     pieces = standard_pieces(spread_if_small(docs))
     return pack_pieces(
         pieces, docs.count(), capacity=SEQUENCE_TOKENS, lane_documents=_LANE_DOCUMENTS

@@ -1,9 +1,11 @@
+import hashlib
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from batchwright.llm.exact_dedup import exact_duplicates, sha256
+from batchwright.llm.queries import exact_copies
 from tests.llm.made_up import ODD_TEXTS, by_id, docs_of, plan_of, table
 
 
@@ -32,6 +34,13 @@ def test_a_hot_text_is_counted_exactly_without_python(spark, as_if_large):
     assert not re.search("Python|Arrow|Pandas|Window", plan_of(found))
 
 
+def test_query_equals_brute_force(spark, corpus, documents):
+    ids, texts = zip(*sorted((doc["doc_id"], doc["text"]) for doc in documents), strict=True)
+    digests = [hashlib.sha256(b"".join(text.encode().split())).hexdigest() for text in texts]
+    wanted = [(ids[i], ids[kept], *group, digests[i]) for i, kept, *group in expected(texts)]
+    assert sorted(map(tuple, exact_copies(spark, corpus).collect())) == wanted
+
+
 def test_empty_tables_and_odd_ids(spark):
     assert by_id(exact_duplicates(docs_of(spark, []))) == {}
     rows = [(None, "a  b"), (4, "ab"), (4, "ab"), (None, "alone")]

@@ -69,7 +69,8 @@ def plain_likelihoods(text):
     profiles, features = [trigrams((own + "xyz ") * 500) for own in (GERMAN, FRENCH)], 2**16
     total, asked = profiles[0].total() + features / 10, trigrams(text)
     known = [sum(n * log((own[g] + 0.1) / total) for g, n in asked.items()) for own in profiles]
-    usual = sum(n * log((n - 0.9) / (total - 1)) for n in profiles[0].values()) / profiles[0].total()
+    counts = profiles[0].values()
+    usual = sum(n * log((n - 0.9) / (total - 1)) for n in counts) / sum(counts)
     return [each / 3 for each in (asked.total() * (0.4 * usual - 0.6 * log(features)), *known)]
 
 
@@ -79,7 +80,7 @@ def test_every_posterior_equals_that_of_a_plain_model(spark, model):
     texts = ["xyz", "xyz xyz", "aba", "cdc xyz", "aba cddc", "qqq", GERMAN, FRENCH]
     pages = [tuple(map(chance.choice, (texts, [None, *codes[1:]], hosts))) for _ in range(90)]
     own = [
-        [value + log(20) * (code == declared) for code, value in zip(codes, plain_likelihoods(text))]
+        [value + log(20) * (c == declared) for c, value in zip(codes, plain_likelihoods(text))]
         for text, declared, _ in pages
     ]
     votes = [(host.split("."), scores.index(max(scores))) for (*_, host), scores in zip(pages, own)]
@@ -87,7 +88,7 @@ def test_every_posterior_equals_that_of_a_plain_model(spark, model):
         address, tallies = votes[place][0], Counter()
         for other, vote in votes[:place] + votes[place + 1 :]:
             tallies[sum(other[-n:] == address[-n:] for n in (1, 2, 3)), vote] += vote > 0
-        belief = [(tallies[0, i] + 1) * (10 if c == address[-1] else 1) for i, c in enumerate(codes)]
+        belief = [(tallies[0, i] + 1) * 10 ** (c == address[-1]) for i, c in enumerate(codes)]
         for level in (1, 2, 3):
             belief = [tallies[level, i] + 5 * part / sum(belief) for i, part in enumerate(belief)]
         joint = [exp(value) * part for value, part in zip(own[place], belief)]

@@ -1,12 +1,16 @@
 """Round trips and splits at every kind of place. The archives and their damage are made up."""
 
 import gzip
+import hashlib
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from batchwright.llm import queries
 from batchwright.llm.warc import DamagedArchive, read_archives, records_in_range, write_archives
 from batchwright.llm.warc_records import GZIP_MAGIC, compress_record
 from tests.llm.made_up import ODD_TEXTS, table, with_clashes
@@ -48,6 +52,22 @@ def test_pages_survive_the_round_trip_at_any_split_size(spark, tmp_path, as_if_l
     assert plain.count(b"WARC-Record-ID: ") == len(rows)
 
 
+def test_query_describes_revisits_when_read_in_small_splits(spark, tmp_path, corpus, monkeypatch):
+    given = pq.read_table(f"{corpus}/pages.parquet")["html"].to_pylist()
+    texts = [*given, *given[:30], *["é" * 500, "é" * 499 + "e", None] * 3]
+    pages = pa.table({"page_id": range(len(texts)), "html": texts})
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    payloads = [(text or "").encode() for text in texts]
+    last = {payload: i for i, payload in enumerate(payloads) if len(payload) >= 1000}
+    expected = [
+        (i, len(payload), hashlib.sha1(payload).hexdigest())
+        + (("response", None) if last.get(payload, i) == i else ("revisit", last[payload]))
+        for i, payload in enumerate(payloads)
+    ]
+    monkeypatch.setattr(queries, "read_archives", partial(read_archives, split_bytes=3000))
+    assert sorted(map(tuple, queries.archived_pages(spark, str(tmp_path)).collect())) == expected
+
+
 def test_every_byte_may_be_a_split_point():
     blocks = [b"", b"first", GZIP_MAGIC * 9, b"last"]
     archive = b"".join(member(block, level=0) for block in blocks)

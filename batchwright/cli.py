@@ -117,7 +117,7 @@ def _erase(options: Options) -> None:
 
 
 def _link_names(options: Options) -> None:
-    """Give employee ids to the names in a Parquet table, learning the directory if there is none."""
+    """Give employee ids to the names in a Parquet table; learn a directory if there is none."""
     warehouse = _open(options)
     if options.learn or not warehouse.folders_of(employees.DIRECTORY):
         pairs = employees.named_employees(warehouse.read(APPLICATIONS.extract), APPLICATIONS)

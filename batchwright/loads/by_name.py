@@ -24,7 +24,7 @@ from batchwright.sources.warehouse import Warehouse
 def load_by_name(
     spark: SparkSession, feed: Feed, staging: str, database: str, run: Run
 ) -> Iterator[FactResult]:
-    """Strictly load the pending batches, oldest first, until one fails; yield after each attempt."""
+    """Strictly load the pending batches, oldest first, until one fails; yield each result."""
     job = LoadJob(NamedWarehouse(spark, feed, staging, database), feed, run)
     found = job.find_batches()
     for batch in found.pending_for_fact:
@@ -44,7 +44,8 @@ def target_states(
     )
     return spark.sql(f"""
         WITH sizes AS (
-            SELECT target, count(*) AS held, count_if(etl_update_datetm = {literal(run.time)}) AS new
+            SELECT target, count(*) AS held,
+                   count_if(etl_update_datetm = {literal(run.time)}) AS new
             FROM ({sizes}) GROUP BY target),
         recorded AS (
             SELECT target_tbl_name AS target, * FROM {identifier(database, CONTROL.name)}
@@ -80,7 +81,8 @@ def trial_databases(tables: Tables, feed: Feed) -> Iterator[tuple[str, str]]:
     }
     with Scratch(spark, "databases") as scratch, ExitStack() as dropping:
         for database, offered in contents.items():
-            spark.sql(f"CREATE DATABASE {database} LOCATION {literal(f'{scratch.path}/{database}')}")
+            location = literal(f"{scratch.path}/{database}")
+            spark.sql(f"CREATE DATABASE {database} LOCATION {location}")
             dropping.callback(spark.sql, f"DROP DATABASE {database} CASCADE")
             for table in offered:
                 if isinstance(tables, Warehouse):

@@ -58,7 +58,8 @@ class Overlay:
 
     def applied_to(self, raw: DataFrame) -> DataFrame:
         """Released rows get their corrections, superseded ones go, and held ones stay faulty."""
-        verdicts = self._part("row_id", "outcome", "IF(outcome = 'HELD', NULL, fixes) AS fixes")
+        fixes = "IF(outcome = 'HELD', NULL, fixes) AS fixes"
+        verdicts = self._judged.selecting("row_id", "outcome", fixes)
         rows = join_dimension(raw, verdicts, ["row_id"]).where("NOT outcome <=> 'SUPERSEDED'")
         return with_fixes(rows, self._feed).selectExpr(*raw.columns)
 
@@ -66,8 +67,6 @@ class Overlay:
         """The rows that the reload sets aside, with the judged ones as they were."""
         if quarantined is None:
             return self._judged.rows
-        marked = join_dimension(quarantined, self._part("row_id", "true AS _judged"), ["row_id"])
+        judged = self._judged.selecting("row_id", "true AS _judged")
+        marked = join_dimension(quarantined, judged, ["row_id"])
         return marked.where("_judged IS NULL").drop("_judged").unionByName(self._judged.rows)
-
-    def _part(self, *columns: str) -> Sized:
-        return Sized(self._judged.rows.selectExpr(*columns), self._judged.size)

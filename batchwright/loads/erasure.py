@@ -70,14 +70,14 @@ class _Erasure:
         self._erase_staging(doomed, extract_rows or 0)
         self._erase_fact(doomed, fact_rows or 0)
         warehouse.remove_own_unused_folders()
-        finished = warehouse.transaction().point(self._receipts, warehouse.folders_of(self._receipts))
-        finished.commit(**{self._unfinished: None})
+        receipts = warehouse.folders_of(self._receipts)
+        warehouse.transaction().point(self._receipts, receipts).commit(**{self._unfinished: None})
         return receipt
 
     def _plan(self) -> int:
         """Publish the receipt, unless a stopped run has, and return the erasure's number."""
-        warehouse, feed = self._warehouse, self._feed
-        digest = list(self._requested.rows.selectExpr("count(*)", "bit_xor(xxhash64(_who))").first())
+        warehouse, feed, requested = self._warehouse, self._feed, self._requested.rows
+        digest = list(requested.selectExpr("count(*)", "bit_xor(xxhash64(_who))").first())
         if unfinished := warehouse.marks.get(self._unfinished):
             if unfinished["requests"] != digest:
                 raise ValueError(f"erasure {unfinished['number']} must be rerun with its requests")
@@ -141,7 +141,8 @@ class _Erasure:
         table, goes = self._feed.images, f"_goes AND {self._home.is_own}"
         images = _with_verdict(self._identified(self._warehouse.read(table)), doomed)
         if commits := [n for (n,) in images.where(goes).select("commit_no").distinct().collect()]:
-            kept = [f for f in transaction.folders_of(table) if int(partition_of(table, f)) not in commits]
+            folders = transaction.folders_of(table)
+            kept = [folder for folder in folders if int(partition_of(table, folder)) not in commits]
             blanked = self._blanked(images.where(is_one_of("commit_no", commits)), goes)
             transaction.point(table, kept).append(table, blanked).write()
 
@@ -155,13 +156,13 @@ class _Erasure:
         """Raw or typed rows with their match ``_key``, and in ``_asked`` their id if requested."""
         is_raw = BATCH_DATE in rows.columns
         key, who = (f.value if is_raw else f.target for f in (self._feed.key, self._subject))
-        asked = Sized(self._requested.rows.selectExpr("*", "_who AS _asked"), 2 * self._requested.size)
+        asked = self._requested.selecting("_who", "_who AS _asked")
         named = rows.selectExpr("*", f"{fold(key)} AS _key", f"{fold(who)} AS _who")
         return join_dimension(named, asked, ["_who"])
 
 
 def _with_verdict(identified: DataFrame, doomed: Sized) -> DataFrame:
-    listed = Sized(doomed.rows.selectExpr("_key", "true AS _listed"), doomed.size)
+    listed = doomed.selecting("_key", "true AS _listed")
     goes = "_listed IS NOT NULL OR _asked IS NOT NULL AS _goes"
     return join_dimension(identified, listed, ["_key"]).selectExpr("*", goes)
 
@@ -170,8 +171,8 @@ def _commit_if_lost(transaction: Transaction, table: Table, expected: int) -> No
     """Count the rows in the folders that go and in those that come, as they are stored."""
     transaction.write()
     warehouse = transaction.warehouse
-    before, after = (set(state.folders_of(table)) for state in (warehouse, transaction))
-    gone, come = (warehouse.scan(table, sorted(f)).count() for f in (before - after, after - before))
+    old, new = (set(state.folders_of(table)) for state in (warehouse, transaction))
+    gone, come = (warehouse.scan(table, sorted(only)).count() for only in (old - new, new - old))
     if gone - come != expected:
         raise ErasureMismatch(f"{table.name} would lose {gone - come} rows instead of {expected}")
     transaction.commit()

@@ -87,8 +87,8 @@ class FactLoad:
             job.log.commit(transaction, counts)
             totals.update(counts)
         return [
-            FactResult(b.src_file_date, b.batch_rows, "LOADED", n.records_inserted, n.records_updated)
-            for b, n in totals.items()
+            FactResult(day, batch.batch_rows, "LOADED", n.records_inserted, n.records_updated)
+            for day, (batch, n) in zip(self.dates, totals.items(), strict=True)
         ]
 
     def stage(self) -> StagedBatches:
@@ -110,7 +110,7 @@ class FactLoad:
 
     def merge(self, merge: FactMerge, staged: StagedBatches, counts: Totals) -> list[str]:
         """Write the images of the merge, and fill in each batch's ``counts``."""
-        source, stored = self.with_ids(staged.latest()), merge.stored(staged.latest())
+        source, stored = self.with_ids(staged.latest), merge.stored(staged.latest)
         images, counted = self.counting(merge.images(source, stored, len(self.batches) > 1))
         written = write_images(self.warehouse, self.feed, images)
         counts.update(counted())

@@ -1,5 +1,7 @@
 """Batches that have been typed once, and are sorted into rows to merge and rows to set aside."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ class StagedBatches:
             count, example = problems.selectExpr("count(*)", f"max({key})").first()
             raise BatchRejected(f"{count} keys are blank or repeated, such as {example!r}")
 
+    @cached_property
     def latest(self) -> DataFrame:
         """The latest good row of each key in each batch, conformed."""
         if not self._repeated.size:

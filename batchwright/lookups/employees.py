@@ -110,7 +110,8 @@ def _nearest(names: DataFrame, entries: DataFrame, longest: int, scratch: Scratc
         f"THEN struct(holders * double({share}) AS likelihood, '{evidence}' AS evidence)"
         for (ours, theirs), (evidence, share) in _SLIPS.items()
     )
-    weighed = matches.selectExpr("*", "double(length(name)) AS letters", f"CASE {slips} END AS slip")
+    letters = "double(length(name)) AS letters"
+    weighed = matches.selectExpr("*", letters, f"CASE {slips} END AS slip")
     candidates = aggregate(weighed, ["name", "emp_id"], slip="max(slip)")
     beliefs = aggregate(
         candidates, ["name"], best="max(struct(slip, emp_id))", total="sum(slip.likelihood)"
@@ -132,7 +133,7 @@ def _holders(entries: DataFrame, by: list[str]) -> DataFrame:
 
 
 def _with_keys(names: DataFrame, longest: int, left_out: str) -> DataFrame:
-    """A row for each ``key`` of a name, and in ``left_out`` the characters that it lacks: 0 or 1."""
+    """A row for each ``key`` of a name, and in ``left_out`` the 0 or 1 characters it lacks."""
     places = f"explode(sequence(0, IF(length(name) > {longest}, 0, length(name)))) AS place"
     shorter = "IF(place = 0, name, overlay(name PLACING '' FROM place FOR 1))"
     key = f"xxhash64(sort_array(array_remove(split({shorter}, ' '), ''))) AS key"

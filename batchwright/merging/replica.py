@@ -57,7 +57,7 @@ class Replica:
         return len(waiting)
 
     def differences(self) -> DataFrame:
-        """An audit against the fact: the rows that only one side has, with ``only_in`` naming it."""
+        """An audit against the fact: the rows that are ``only_in`` one of the two."""
         sides = [(self._source.read(self._feed.fact), 1), (self._target.read(self.table), -1)]
         fact, copy = (rows.selectExpr("*", f"{sign} AS _side") for rows, sign in sides)
         balances = aggregate(fact.union(copy), list(self.table.columns), _side="sum(_side)")

@@ -24,7 +24,7 @@ from batchwright.sources.warehouse import Transaction, Warehouse
 
 
 class FactMerge:
-    """One merge into a feed's fact: find the ``stored`` rows, write the ``images``, ``apply`` them."""
+    """One merge into a fact: find the ``stored`` rows, write the ``images``, ``apply`` them."""
 
     def __init__(self, warehouse: Warehouse, feed: Feed, run: Run, policy: MergePolicy = STANDARD):
         self._feed, self._run, self._policy = feed, run, policy

@@ -27,6 +27,10 @@ class Sized:
     def renamed(self, *columns: str) -> "Sized":
         return Sized(self.rows.toDF(*columns), self.size)
 
+    def selecting(self, *columns: str) -> "Sized":
+        """Columns that are each no larger than one of the present ones."""
+        return Sized(self.rows.selectExpr(*columns), self.size * len(columns))
+
 
 def total_bytes(rows: DataFrame) -> str:
     """An SQL aggregate for the uncompressed size of ``rows``, which file sizes understate."""

@@ -110,8 +110,8 @@ def plan_images(
         ("'UPDATE_BEFORE'", "merge_action IS NOT NULL", "valid_to", "false"),
     ]
     listed = ", ".join(
-        f"struct({image} AS image, IF({when}, {day}, NULL) AS src_file_date, {is_stored} AS _stored)"
-        for image, when, day, is_stored in shots
+        f"struct({image} AS image, IF({when}, {day}, NULL) AS src_file_date, {stored} AS _stored)"
+        for image, when, day, stored in shots
     )
     taken = f"inline(filter(array({listed}), shot -> shot.src_file_date IS NOT NULL))"
     return plan.selectExpr("*", taken).selectExpr(

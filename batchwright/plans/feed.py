@@ -108,7 +108,7 @@ class Feed:
         object.__setattr__(self, "attributes", tuple(owned.get(f, f) for f in self.attributes))
 
     def reading_day_first(self, batches: Mapping[str, Sequence[date]]) -> "Feed":
-        """This feed, but reading some date columns of the extract day first in their ``batches``."""
+        """This feed, but reading some extract columns day first in their ``batches``."""
         dated = {f.source: f for f in self.fields_of_kind("date")}
         if unknown := sorted(batches.keys() - dated.keys()):
             raise ValueError(f"not date columns of {self.extract_name}: {unknown}")

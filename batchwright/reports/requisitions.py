@@ -119,9 +119,9 @@ def _recount(transaction: Transaction, doubtful: DataFrame) -> DataFrame | None:
     keys = measure(doubtful.select(*_KEY))
     if not keys.size:
         return None
-    created, oldest = "job_app_create_date", doubtful.selectExpr("min(first_application)").first()[0]
+    created = "job_app_create_date"
     tests = [f"{created} IS NULL", f"{created} = {NO_DATE}"]
-    if oldest:
+    if oldest := doubtful.selectExpr("min(first_application)").first()[0]:
         tests.append(f"{created} >= {literal(oldest)}")
     fact = transaction.warehouse.scan(APPLICATIONS.fact, transaction.folders_of(APPLICATIONS.fact))
     recent = fact.where(" OR ".join(tests)).selectExpr("*", f"{fold('job_reqn_id')} AS req_key")

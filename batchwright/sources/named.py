@@ -54,9 +54,9 @@ class NamedWarehouse(Warehouse):
         if BY_NAME + sources[feed.extract] not in self.folders_of(feed.extract):
             raise UnfitTables(f"{database} is not loaded from {sources[feed.extract]}")
         for table in self._viewed:
-            if sources[table] != self._adopted_name(table):
-                kind = "VIEW" if spark.catalog.getTable(sources[table]).tableType == "VIEW" else "TABLE"
-                spark.sql(f"ALTER {kind} {sources[table]} RENAME TO {self._adopted_name(table)}")
+            if (name := sources[table]) != self._adopted_name(table):
+                kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+                spark.sql(f"ALTER {kind} {name} RENAME TO {self._adopted_name(table)}")
             show_as_view(self, table, database)
 
     def publish(
@@ -120,7 +120,7 @@ def _select(tables: Tables, table: Table) -> str:
 
 def _select_from(table: Table, folders: Iterable[str]) -> str:
     def select(values: Mapping[str | None, str], rest: str) -> str:
-        columns = (f"CAST({values.get(c, c)} AS {kind}) AS {c}" for c, kind in _shown(table).items())
+        columns = (f"CAST({values.get(c, c)} AS {t}) AS {c}" for c, t in _shown(table).items())
         return f"SELECT {', '.join(columns)} {rest}"
 
     parts, by_partition = [], defaultdict(list)

@@ -40,8 +40,9 @@ def split_records(
         )
     ).selectExpr("*", "shiftright(line, 6) AS stretch", "int(line & 63) AS place")
 
+    notes = aggregate(lines, _STRETCH, odd="bit_or(toggles << place)", first="min(line)")
     stretches = scan_groups(
-        scratch.store(aggregate(lines, _STRETCH, odd="bit_or(toggles << place)", first="min(line)")),
+        scratch.store(notes),
         ["file"],
         ["start", "stretch"],
         scratch=scratch,
@@ -73,11 +74,9 @@ def _joined(lines: DataFrame, line_end: str, separator: str) -> DataFrame:
     opening = rf'^(?:(?:{opened}"|[^"{comma}]*+){comma})*+{opened}\z'
     is_sound = f"before % 2 = 1 OR value RLIKE {literal(opening)}"
     text = f"IF({is_sound}, value, raise_error(concat(file, ' holds a stray quote')))"
-    parts = lines.selectExpr(
-        "file", "before DIV 2 AS number", "is_header", f"struct(start, line, {text} AS text) AS part"
-    )
+    part = f"struct(start, line, {text} AS text) AS part"
     return aggregate(
-        parts,
+        lines.selectExpr("file", "before DIV 2 AS number", "is_header", part),
         ["file", "number"],
         record=f"array_join(sort_array(collect_list(part)).text, {literal(line_end)})",
         is_header="bool_or(is_header)",

@@ -21,8 +21,8 @@ PLACED = {
 
 
 def test_each_batch_is_read_by_the_layout_that_most_of_its_values_prove(spark, tmp_path):
-    texts = [(day, text) for day, own in PLACED.items() for text in own]
-    rows = [extract_row(n, day, order_no=str(n), placed=text) for n, (day, text) in enumerate(texts)]
+    texts = enumerate((day, text) for day, own in PLACED.items() for text in own)
+    rows = [extract_row(n, day, order_no=str(n), placed=text) for n, (day, text) in texts]
     warehouse = new_warehouse(spark, tmp_path, FEED, order_extract=rows)
     layouts = write_layouts(warehouse, warehouse.read(FEED.extract), FEED)
     assert values(layouts, "* EXCEPT (column_name)") == [
@@ -34,7 +34,7 @@ def test_each_batch_is_read_by_the_layout_that_most_of_its_values_prove(spark, t
 
     load_backlog(LoadJob(warehouse, with_layouts(FEED, layouts), TRIAL_RUN))
     placed = dict(values(warehouse.read(FEED.fact), "int(order_id)", "placed_on"))
-    assert [placed[n] for n in (1, 2, 4)] == [date(2023, 1, 2), date(2023, 12, 13), date(2023, 2, 1)]
+    assert [str(placed[n]) for n in (1, 2, 4)] == ["2023-01-02", "2023-12-13", "2023-02-01"]
     rejected = values(warehouse.read(FEED.quarantine), "placed")
     assert rejected == [("1/13/2023",), ("13/1/2024",), ("?",)]
 

@@ -66,7 +66,8 @@ def test_slips_are_linked_and_held_out_employees_are_not(spark, test_data):
     extract = read_table(spark, str(test_data / "sf0.1"), APPLICATIONS.extract)
     people = materialize(named_employees(extract, APPLICATIONS).select("emp_id", "name").distinct())
     place = "1 + int(pmod(xxhash64(name), length(name)))"
-    slips = (f"overlay(name, '{text}', {place}, {cut})" for text, cut in [("", 1), ("X", 0), ("X", 1)])
+    edits = [("", 1), ("X", 0), ("X", 1)]
+    slips = (f"overlay(name, '{text}', {place}, {cut})" for text, cut in edits)
     mentions = people.selectExpr(f"explode(array({', '.join(slips)})) AS name", "emp_id AS true_id")
     links = materialize(link_names(mentions, "name", people.where("crc32(emp_id) % 5 > 0")))
     assert link_quality(links, "true_id").first().precision > 0.995

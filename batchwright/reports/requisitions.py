@@ -4,6 +4,8 @@ A load's images are all that the counts need: a before image is taken off and an
 An earliest date cannot be taken off. Only a requisition that has lost its own is counted anew.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 
 from batchwright.functions.comparison import NO_DATE, known_date
@@ -14,7 +16,7 @@ from batchwright.loads.batches import FactResult
 from batchwright.loads.job import LoadJob
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.images import TAKES_AWAY
-from batchwright.operators.joins import join_dimension, measure
+from batchwright.operators.joins import join_dimension, measure, store_sized
 from batchwright.plans.applications import APPLICATIONS
 from batchwright.plans.feed import Feed
 from batchwright.plans.run import Run
@@ -86,32 +88,44 @@ def _contributions(rows: DataFrame) -> DataFrame:
 def _follow(transaction: Transaction, images: DataFrame) -> None:
     """Bring the summary up to the fact that a transaction has written, by its images."""
     warehouse, key = transaction.warehouse, list(_KEY)
-    moves = aggregate(
+    with Scratch(warehouse.spark, "summary") as scratch:
+        moves = store_sized(_moves(images), scratch)
+        known = join_dimension(_as_it_was(warehouse), moves.selecting(*key, "true AS moves"), key)
+        untouched = known.where("moves IS NULL").select(*key, "old.*", "old", "since")
+        touched = scratch.store(_moved(moves.rows.join(known.where("moves"), key, "left")))
+        parts = [untouched, touched.where("NOT is_doubtful")]
+        doubtful = touched.where("is_doubtful")
+        if (recounted := _recount(transaction, doubtful)) is not None:
+            parts.append(doubtful.drop(*_FIGURES).join(recounted, key))
+        summary = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        _publish(transaction, summary).write()
+
+
+def _moves(images: DataFrame) -> DataFrame:
+    """Per requisition, the change in each count, and the earliest dates that came and went."""
+    return aggregate(
         _contributions(images),
-        key,
+        list(_KEY),
         batch="max(src_file_date)",
         **{c: f"sum(IF({TAKES_AWAY}, -{c}, {c}))" for c in _COUNTS},
         **{f"gained_{c}": f"min({c}) FILTER (WHERE is_final)" for c in _EARLIEST},
         **{f"lost_{c}": f"min({c}) FILTER (WHERE {TAKES_AWAY})" for c in _EARLIEST},
     )
+
+
+def _moved(moves: DataFrame) -> DataFrame:
+    """The figures after moves from the ``old`` ones. They are doubtful if an earliest date went."""
     losses = (f"(lost_{c} <= old.{c} AND (gained_{c} <= old.{c}) IS NOT TRUE)" for c in _EARLIEST)
-    moved = moves.join(_as_it_was(warehouse), key, "full").selectExpr(
-        *key,
-        *(f"coalesce(old.{c}, 0) + coalesce({c}, 0) AS {c}" for c in _COUNTS),
+    return moves.selectExpr(
+        *_KEY,
+        *(f"coalesce(old.{c}, 0) + {c} AS {c}" for c in _COUNTS),
         *(f"least(old.{c}, gained_{c}) AS {c}" for c in _EARLIEST),
         _DAYS_TO_FILL,
         "old",
         "since",
         "batch",
         f"({' OR '.join(losses)}) IS TRUE AS is_doubtful",
-    )
-    with Scratch(warehouse.spark, "summary") as scratch:
-        summary = scratch.store(moved.where("applications > 0"))
-        doubtful = summary.where("is_doubtful")
-        if (recounted := _recount(transaction, doubtful)) is not None:
-            settled = doubtful.drop(*_FIGURES).join(recounted, key)
-            summary = summary.where("NOT is_doubtful").unionByName(settled)
-        _publish(transaction, summary).write()
+    ).where("applications > 0")
 
 
 def _recount(transaction: Transaction, doubtful: DataFrame) -> DataFrame | None:

@@ -16,7 +16,13 @@ from batchwright.plans.tables import Table
 from batchwright.sources.tables import Tables, partition_of
 
 # With more keys than this, nearly every row group holds one of them or seems to.
-MOST_LISTED_KEYS = 2000
+MOST_LISTED_KEYS = 1000
+
+
+def listing_of(keys: DataFrame) -> str | None:
+    """A test for one column of keys that a scan can use; None if they are too many to list."""
+    listed = [key for (key,) in keys.take(MOST_LISTED_KEYS + 1)]
+    return is_one_of(*keys.columns, listed) if len(listed) <= MOST_LISTED_KEYS else None
 
 
 def rows_with_keys(tables: Tables, table: Table, folders: Sequence[str], keys: Sized) -> DataFrame:
@@ -30,7 +36,6 @@ def rows_with_keys(tables: Tables, table: Table, folders: Sequence[str], keys: S
     ]
     parts = [keyed, *(rows.selectExpr("*", f"{value} AS {key}") for rows in unkeyed)]
     rows = reduce(DataFrame.union, parts)
-    listed = [row[key] for row in keys.rows.take(MOST_LISTED_KEYS + 1)]
-    if len(listed) <= MOST_LISTED_KEYS:
-        return rows.where(is_one_of(key, listed))
+    if is_listed := listing_of(keys.rows):
+        return rows.where(is_listed)
     return join_dimension(rows.where(f"{key} IS NOT NULL"), keys, [key], "inner")

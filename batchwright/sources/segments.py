@@ -19,6 +19,7 @@ from batchwright.operators.source_systems import HomeSource
 from batchwright.plans.feed import Feed
 from batchwright.plans.tables import Table
 from batchwright.sources.buckets import read_bucketed, write_bucketed
+from batchwright.sources.key_search import listing_of
 from batchwright.sources.warehouse import Transaction, Warehouse
 
 # The last two parts of the folder of a row's file, which tell it from all other folders.
@@ -55,14 +56,21 @@ class Segments:
         self.buckets: int | None = counts.pop() if len(counts) == 1 else None
 
     def own_folders_with(self, keys: DataFrame) -> list[str]:
-        """The folders that may hold home rows with these match keys. Only that column is read."""
+        """The folders that may hold home rows with these match keys.
+
+        Only that column is read, and for few keys only the row groups in whose range they fall.
+        """
         if not self.buckets:
             return self.folders
         system = "_".join(map(str, self._home.ids.values()))
         own = [folder for folder, name in self._names.items() if name["system"] == system]
-        key = self._feed.match_key
+        if not own:
+            return []
+        key, located = self._feed.match_key, self._located(own)
+        if is_listed := listing_of(keys.select(key)):
+            return self._folders_of(located.where(is_listed))
         wanted = self.aligned(keys.select(key)).hint("merge")
-        return self._folders_of(self._located(own).join(wanted, key, "semi")) if own else []
+        return self._folders_of(located.join(wanted, key, "semi"))
 
     def read(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders with their match key, in one partition for each bucket."""

@@ -4,6 +4,7 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from batchwright.cli import main
@@ -52,6 +53,32 @@ def test_landing_loading_correcting_and_exporting(spark, tmp_path, capsys):
     assert (exported.job_offr_stat_typ_name, exported.create_month) == ("Accepted", JAN)
 
 
+def test_day_first_dates_replica_employee_links_and_erasure(spark, tmp_path, capsys):
+    def run(command, *arguments):
+        assert main([command, str(tmp_path / "warehouse"), *map(str, arguments)]) is None
+        return capsys.readouterr().out.splitlines()
+
+    def table(name, value):
+        pq.write_table(pa.table({name: [value]}), tmp_path / f"{name}.parquet")
+        return tmp_path / f"{name}.parquet"
+
+    # The candidate and the manager are made up.
+    people = {"candidate_id": "C-1", "reports_to_manager": "Marisol Quenneville (042)"}
+    run("init", write_tables(tmp_path / "tables"))
+    deliver(tmp_path / "inbox", FEB, created_date_time="13/1/2024", **people)
+    run("land", tmp_path / "inbox", "--crlf")
+    assert run("replicate", tmp_path / "copy") == ["0 commits applied, up to 0"]
+    assert [json.loads(line)["day_first"] for line in run("detect-layouts")] == [1]
+    assert [json.loads(line)["inserted"] for line in run("load")] == [1]
+    assert run("replicate", tmp_path / "copy") == ["1 commits applied, up to 1"]
+    assert run("arrange") == run("expire-images", 1) == []
+
+    run("link-names", table("who", "Quenneville Marisol"), "who", tmp_path / "links")
+    assert pq.read_table(tmp_path / "links")["emp_id"].to_pylist() == ["042"]
+    assert any("/job_app_extract/" in folder for folder in run("erase", table("id", "c-1")))
+    assert read_table(spark, str(tmp_path / "warehouse"), APPLICATIONS.fact).isEmpty()
+
+
 def test_registry_may_come_in_normalized_form(spark, tmp_path):
     rows = [[(4, 1), (5, 1)], [(4, "Shop")], [(1, "Web")]]
     for table, values in zip(REGISTRY_PARTS, rows, strict=True):

@@ -43,19 +43,19 @@ def score_texts(
     id_column: str = "doc_id",
     text_column: str = "text",
     *,
-    rounds: int = 2,
+    passes: int = 2,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, ``n_known``, and two log10 probabilities of its whole text.
 
     ``base_score`` is exact under add-one unigrams. ``score`` is that of the n-gram model, within
     half a quantisation step, 0.002, for each token. The windows of all texts are larger than the
-    texts. So the documents take turns, in ``rounds``, and only one round's are on disk at a time.
+    texts. So the documents take turns, in ``passes``, and only those of one are on disk at a time.
 
     A null or empty text is scored as its end alone. Rows that share an id are added up, and rows
     without one are left out. No rows give no rows, and other columns are ignored.
     """
     texts = id_and_text(docs, id_column, text_column).where("doc_id IS NOT NULL")
-    turns = (texts.where(f"pmod(hash(doc_id), {rounds}) = {turn}") for turn in range(rounds))
+    turns = (texts.where(f"pmod(hash(doc_id), {passes}) = {turn}") for turn in range(passes))
     results = Scratch(docs.sparkSession, "scores")
     with releasing_shuffles(docs.sparkSession):
         return reduce(DataFrame.union, (results.store(_scores(turn, model)) for turn in turns))

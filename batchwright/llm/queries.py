@@ -169,7 +169,7 @@ def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
     groups = group_vectors(_integer_embeddings(spark, location, "floor(64 * double(x)) + 1000000"))
     model = fit_whitening(groups, components=32)
     result, n = whiten(groups, model), model.centre.weight
-    sums = f"CAST(array({', '.join(map(literal, model.centre.sums))}) AS array<bigint>)"
+    sums = f"try_cast(array({', '.join(map(str, model.centre.sums))}) AS array<bigint>)"
     gaps = f"zip_with(vector, {sums}, (x, total) -> try_subtract(try_multiply({n}L, x), total))"
     deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
     entries = result.rows.selectExpr("vec_id", f"{deviation} AS deviation", "whitened").selectExpr(

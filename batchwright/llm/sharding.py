@@ -42,7 +42,7 @@ class Ranges:
     sizes: np.ndarray
     rows: np.ndarray
     loads: np.ndarray
-    rounds: int
+    passes: int
 
 
 def text_bytes(column: str) -> Column:
@@ -63,7 +63,7 @@ def shard_records(
 ) -> DataFrame:
     """Add each record's ``shard`` from 0 and its ``slot`` there, which runs from 0 without gaps.
 
-    Shards and slots follow ``key``, an integer or a string, with null first and ties by id. Each
+    Shards and slots follow ``key``, an integer or a short string, null first and ties by id. Each
     shard's total ``size`` is within ``tolerance`` of an even share, give or take one record. Equal
     keys are neighbours, and are parted only where a shard ends. Tasks sort ranges of at most about
     ``range_rows``, and ``oversampling`` keys are drawn for each splitter. The draws are hashes, so
@@ -122,7 +122,7 @@ def find_ranges(loads: DataFrame, oversampling: int) -> Ranges:
     """
     kind = ArrayType(loads.schema["position"].dataType)
     listed, cuts = "[]", 0
-    for rounds in count():
+    for passes in count():
         splitters = F.from_json(F.lit(listed), kind)
         number = _range_number(splitters, cuts)
         located = loads.withColumn("range", number)
@@ -135,9 +135,9 @@ def find_ranges(loads: DataFrame, oversampling: int) -> Ranges:
         is_overfull = np.zeros(cuts + 1, bool)
         is_overfull[numbers] = measures["load"][numbers] - census["heaviest"].to_numpy() > 1
         if not is_overfull.any():
-            return Ranges(number, *measures.values(), rounds)
+            return Ranges(number, *measures.values(), passes)
 
-        drawn = _quantiles(located.where(_of_range(is_overfull, "boolean")), oversampling, rounds)
+        drawn = _quantiles(located.where(_of_range(is_overfull, "boolean")), oversampling, passes)
         merged = drawn.select(F.sort_array(F.concat(F.collect_list("position"), splitters)))
         listed, cuts = merged.toDF("cuts").selectExpr("to_json(cuts)", "size(cuts)").first()
 

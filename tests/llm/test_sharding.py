@@ -50,7 +50,7 @@ def test_overfull_ranges_are_cut_again_until_none_is_left(spark):
         "struct(id) AS position", "id % 9 AS size", "1L AS rows", "id % 9 / 400 AS load"
     )
     ranges = find_ranges(loads, oversampling=2)
-    assert ranges.rounds > 1
+    assert ranges.passes > 1
     assert ranges.rows.sum() == 20_000 and ranges.sizes.max() <= 400 + 8
 
 

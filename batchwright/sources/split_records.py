@@ -4,7 +4,8 @@ A task that starts in the middle of a file cannot tell whether a line break ends
 within a quoted field. That depends on whether the quotes before it are even in number. So tasks
 split the file into plain lines and note which hold an odd number of quotes. A running sum over
 these notes, which are one row per 64 lines, then tells every line which record it belongs to.
-Only the lines of records that span several are brought together; all others stay where they are.
+Only the lines of records that span several are grouped. The others need no shuffle, as long as the
+notes on such records are few enough to broadcast.
 """
 
 import re

@@ -1,6 +1,7 @@
 """Small NumPy idioms that several operators share."""
 
 import numpy as np
+import pandas as pd
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -40,7 +41,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def sum_by_row(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix, told apart by their hashes, with their summed counts."""
-    hashes = row_hashes(rows)
-    order = np.argsort(hashes)
-    starts = run_starts(hashes[order])
-    return rows[order[starts]], np.add.reduceat(counts[order], starts)
+    codes, _ = pd.factorize(row_hashes(rows))
+    firsts = run_starts(np.maximum.accumulate(codes))
+    sums = [np.bincount(codes, own.astype(np.float64)) for own in np.atleast_2d(counts.T)]
+    totals = np.column_stack(sums) if counts.ndim > 1 else sums[0]
+    return rows.take(firsts, axis=0), totals.astype(counts.dtype)
+
+
+def distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct values among integers from 0 up, and the place of each value there.
+
+    Sorting the values with their positions packed in is several times as fast as sorting by them.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    packed = np.sort(values << bits | np.arange(len(values)))
+    ordered, places = packed >> bits, np.empty(len(values), np.int64)
+    is_new = np.diff(ordered, prepend=-1) > 0
+    places[packed & ((1 << bits) - 1)] = np.cumsum(is_new) - 1
+    return ordered[is_new], places

@@ -10,6 +10,9 @@ import numpy as np
 
 from batchwright.llm.arrays import starts_of
 
+# From this many queries for each word of high bits, one sweep over them all beats searching.
+_SWEEP_FROM = 2
+
 
 class PackedInts:
     """Integers of equal width, as few bits as their range needs: width, least value, then bits."""
@@ -64,9 +67,8 @@ class EliasFano:
 
     def decode(self) -> np.ndarray:
         """All values, in one sweep."""
-        ones = np.flatnonzero(np.unpackbits(self._high.view(np.uint8), bitorder="little"))
-        places = np.arange(len(ones))
-        return (ones - places - 1) << self._low_bits | self._low[places]
+        places = np.arange(len(self._ones))
+        return (self._ones - places - 1) << self._low_bits | self._low[places]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of the first value at or above each target, and whether it is the target."""
@@ -74,19 +76,21 @@ class EliasFano:
         wanted = targets & ((1 << self._low_bits) - 1)
         first = self._select(bucket, ones=False) - bucket
         end = self._select(bucket + 1, ones=False) - bucket - 1
-        is_equal = np.zeros(len(targets), bool)
         searching = np.flatnonzero(first < end)
+        base, width, sought = first[searching], (end - first)[searching], wanted[searching]
         while len(searching):
-            middle = (first[searching] + end[searching]) // 2
-            difference = self._low[middle] - wanted[searching]
-            is_equal[searching] |= difference == 0
-            first[searching] = np.where(difference < 0, middle + 1, first[searching])
-            end[searching] = np.where(difference < 0, end[searching], middle)
-            searching = searching[first[searching] < end[searching]]
-        return first, is_equal
+            half = width >> 1
+            is_below = self._low[base + half] < sought
+            base, width = base + (half + 1) * is_below, (width - is_below) >> 1
+            first[searching] = base
+            left = np.flatnonzero(width)
+            searching, base, width, sought = searching[left], base[left], width[left], sought[left]
+        return first, (first < end) & (self._low[first] == wanted)
 
     def _select(self, ranks: np.ndarray, ones: bool) -> np.ndarray:
         """Where the one, or else the zero, of each rank lies among the high bits."""
+        if len(ranks) >= _SWEEP_FROM * len(self._high):
+            return (self._ones if ones else self._zeros)[ranks]
         before = self._ones_before if ones else self._zeros_before
         word = np.searchsorted(before, ranks, side="right") - 1
         bits = self._high[word] if ones else ~self._high[word]
@@ -98,6 +102,14 @@ class EliasFano:
             within += np.uint8(half) * is_above
         return word * 64 + within
 
+    @cached_property
+    def _ones(self) -> np.ndarray:
+        return _set_bits(self._high)
+
+    @cached_property
+    def _zeros(self) -> np.ndarray:
+        return _set_bits(~self._high)
+
     @cached_property
     def _ones_before(self) -> np.ndarray:
         return starts_of(np.bitwise_count(self._high).astype(np.int64))
@@ -107,5 +119,9 @@ class EliasFano:
         return np.arange(len(self._high)) * 64 - self._ones_before
 
 
+def _set_bits(words: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.unpackbits(words.view(np.uint8), bitorder="little").view(bool))
+
+
 def _word_and_shift(bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return bit >> 6, (bit & 63).astype(np.uint64)

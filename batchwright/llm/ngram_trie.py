@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from batchwright.llm.arrays import run_starts, starts_of
+from batchwright.llm.arrays import distinct_and_places, run_starts, starts_of
 from batchwright.llm.elias_fano import EliasFano, PackedInts
 from batchwright.llm.ngrams import NOTHING
 from batchwright.llm.tasks import create_shared, open_shared
@@ -64,9 +64,10 @@ class Trie:
 
     def _children(self, level: int, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Each parent's child with that label, or -1. Repeats are searched once, in file order."""
-        edges, repeats = np.unique(parents * len(self._vocabulary) + labels, return_inverse=True)
+        edges, repeats = distinct_and_places(parents * len(self._vocabulary) + labels)
         parents, labels = np.divmod(edges, len(self._vocabulary))
-        parents, families = np.unique(parents, return_inverse=True)
+        is_first = np.diff(parents, prepend=-1) > 0
+        parents, families = parents[is_first], np.cumsum(is_first) - 1
         pointers = EliasFano(self._arrays[f"pointers_{level}"])
         stored = EliasFano(self._arrays[f"labels_{level}"])
         bases, ends = stored[pointers[parents]], pointers[parents + 1]
@@ -88,7 +89,7 @@ def write_trie(
         longer = np.flatnonzero(labels[:, level])
         labels, counts = labels.take(longer, axis=0), counts[longer]
         paths = nodes[longer] * len(vocabulary) + labels[:, level]
-        edges, nodes = np.unique(paths, return_inverse=True)
+        edges, nodes = distinct_and_places(paths)
         parents, words = np.divmod(edges, len(vocabulary))
         pointers = np.append(0, np.cumsum(np.bincount(parents, minlength=size)))
         greatest, families = np.zeros(size, np.int64), parents[run_starts(parents)]

@@ -180,7 +180,7 @@ def address_lookups(
     return {
         "task": tasks[order[blocks]],
         "shard": shards[order[blocks]],
-        "windows": pack_runs(blocks, windows[order]),
+        "windows": pack_runs(blocks, windows.take(order, axis=0)),
         "runs": pack_runs(np.searchsorted(runs, blocks), doc_ids[runs], lengths),
     }
 
@@ -270,5 +270,5 @@ def _count(batches: Batches, layout: Layout) -> Iterator[Columns]:
         shards = layout.shard_of(windows)
         order = np.argsort(shards.astype(np.min_scalar_type(layout.shards)), kind="stable")
         starts = run_starts(shards[order])
-        blocks = pack_runs(starts, windows[order], counts[order])
+        blocks = pack_runs(starts, windows.take(order, axis=0), counts[order])
         yield {"shard": shards[order[starts]], "counts": blocks}

@@ -2,6 +2,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from batchwright.llm.arrays import distinct_and_places
 from batchwright.llm.elias_fano import EliasFano, PackedInts
 
 NUMBERS = st.integers(0, 40) | st.integers(0, 10**5) | st.integers(0, 2**60)
@@ -21,6 +22,18 @@ def test_access_and_successor_equal_those_of_a_plain_array(numbers, others):
     assert sequence[np.arange(len(values))].tolist() == values.tolist()
     assert places.tolist() == np.searchsorted(values, targets).tolist()
     assert is_equal.tolist() == np.isin(targets, values).tolist()
+    assert sequence.decode().tolist() == values.tolist()
+
+    # A lone query searches the high bits, where many sweep them.
+    assert sequence.successor(targets[-1:])[0] == places[-1]
+    assert sequence[np.array([len(values) // 2])] == values[len(values) // 2]
+
+
+@given(st.lists(NUMBERS, max_size=50))
+def test_distinct_values_and_places_are_those_of_numpy(numbers):
+    values = np.array(numbers, np.int64)
+    expected = np.unique(values, return_inverse=True)
+    assert all(map(np.array_equal, distinct_and_places(values), expected))
 
 
 def test_size_is_within_two_bits_of_the_gaps():

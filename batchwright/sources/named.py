@@ -6,8 +6,7 @@ folders that it has published. So SQL users need do nothing to see a commit, and
 that did not get there. The catalog is the session's own; no server is involved.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -109,8 +108,9 @@ def _select(tables: Tables, table: Table) -> str:
     rows = _select_from(table, tables.folders_of(table))
     if table is CONTROL:
         written = _select_from(*tables.control_of_feeds())
-        kept = f"({rows}) ANTI JOIN ({written}) USING (target_tbl_name, src_tbl_name)"
-        return f"SELECT * FROM {kept} UNION ALL {written}"
+        return f"""WITH written AS ({written})
+                   SELECT * FROM ({rows}) ANTI JOIN written USING (target_tbl_name, src_tbl_name)
+                   UNION ALL SELECT * FROM written"""
     if table is EXECUTION_LOG:
         event = f"inline(array(from_json(value, {literal(table.ddl)}, map('mode', 'FAILFAST'))))"
         for folder in tables.folders.get(EVENT_FOLDERS, ()):
@@ -118,18 +118,20 @@ def _select(tables: Tables, table: Table) -> str:
     return rows
 
 
-def _select_from(table: Table, folders: Iterable[str]) -> str:
-    def select(values: Mapping[str | None, str], rest: str) -> str:
+def _select_from(table: Table, folders: Sequence[str]) -> str:
+    def select(source: str, values: Mapping[str, str]) -> str:
         columns = (f"CAST({values.get(c, c)} AS {t}) AS {c}" for c, t in _shown(table).items())
-        return f"SELECT {', '.join(columns)} {rest}"
-
-    parts, by_partition = [], defaultdict(list)
-    for folder in folders:
-        if folder.startswith(BY_NAME):
-            parts.append(select({}, f"FROM {folder.removeprefix(BY_NAME)}"))
-        else:
-            by_partition[partition_of(table, folder)].append(folder)
-    for value, own in by_partition.items():
-        values = {table.partitioned_by: literal(value)} if value else {}
-        parts += [select(values, f"FROM {identifier('parquet', p)}") for p in as_patterns(own)]
-    return " UNION ALL ".join(parts) or select(dict.fromkeys(table.columns, "NULL"), "WHERE false")
+        return f"SELECT {', '.join(columns)} FROM {source}"
+
+    def scans(own: Sequence[str], values: Mapping[str, str]) -> list[str]:
+        return [select(identifier("parquet", pattern), values) for pattern in as_patterns(own)]
+
+    named = [entry for entry in folders if entry.startswith(BY_NAME)]
+    partitions = [folder for folder in folders if partition_of(table, folder)]
+    in_path = "regexp_extract(_metadata.file_path, '=([^/=]+)/[^/]+$')"
+    parts = [
+        *(select(entry.removeprefix(BY_NAME), {}) for entry in named),
+        *scans([folder for folder in folders if folder not in {*named, *partitions}], {}),
+        *scans(partitions, {table.partitioned_by: in_path}),
+    ]
+    return " UNION ALL ".join(parts) or select("range(0)", dict.fromkeys(table.columns, "NULL"))

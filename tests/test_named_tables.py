@@ -4,8 +4,10 @@ import uuid
 
 import pytest
 
-from batchwright.loads.by_name import load_by_name
+from batchwright.loads.backlog import load_next_batch
+from batchwright.loads.by_name import load_by_name, trial_databases
 from batchwright.loads.drill import Stopped
+from batchwright.loads.job import LoadJob
 from batchwright.plans.run import TRIAL_RUN
 from batchwright.plans.tables import CONTROL, EXECUTION_LOG, LINEAGE_COLUMNS, SOURCE_REGISTRY
 from batchwright.sources.inline import inline_rows
@@ -96,6 +98,19 @@ def test_killed_run_shows_nothing_uncommitted_and_the_next_mends_the_names(
     assert values(spark.table(f"{databases[1]}.orders"), "amount") == [(1,)]
 
 
+def test_trial_databases_offer_a_loaded_warehouse_and_leave_it_alone(spark, tmp_path):
+    origin = made_up.new_warehouse(spark, tmp_path)
+    made_up.land(origin, ORDERS, [extract_row(d.month, d, order_no=str(d)) for d in (JAN, FEB)])
+    load_next_batch(LoadJob(origin, ORDERS, TRIAL_RUN))
+    with trial_databases(origin, ORDERS) as names:
+        assert load(spark, names) == ["LOADED"]
+        assert spark.table(f"{names[1]}.orders").count() == 2
+        log = spark.table(f"{names[1]}.etl_execution_log")
+        assert log.count() == log.select("log_id").distinct().count() == 2 * 18
+    assert not any(map(spark.catalog.databaseExists, names))
+    assert Warehouse(spark, origin.root.path).read(ORDERS.fact).count() == 1
+
+
 def test_unfit_tables_are_all_named_before_anything_is_written(spark, databases, tmp_path):
     staging, warehouse = databases
     spark.sql(f"DROP TABLE {warehouse}.statuses")

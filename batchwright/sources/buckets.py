@@ -43,10 +43,7 @@ class Buckets:
         return read_bucketed(spark, self._layout, [self.folder], self._key, self.count)
 
     def count_for(self, size: int) -> int:
-        """How many buckets ``size`` bytes need. The number stays until it is half of that."""
-        cores = self._warehouse.spark.sparkContext.defaultParallelism
-        needed = max(1, ceil(size / _BUCKET_BYTES), min(cores, size // _LEAST_BUCKET_BYTES))
-        return self.count if 2 * self.count > needed else needed
+        return bucket_count(self._warehouse.spark, size, self.count)
 
     def replace(self, transaction: Transaction, rows: DataFrame, count: int) -> None:
         """Replace the bucketed folder by rows that are in ``count`` partitions by key."""
@@ -61,6 +58,13 @@ class Buckets:
         transaction.point(table, kept).add(table, write)
 
 
+def bucket_count(spark: SparkSession, size: int, present: int) -> int:
+    """How many buckets ``size`` bytes need. The ``present`` number stays until it is half that."""
+    cores = spark.sparkContext.defaultParallelism
+    needed = max(1, ceil(size / _BUCKET_BYTES), min(cores, size // _LEAST_BUCKET_BYTES))
+    return present if 2 * present > needed else needed
+
+
 def read_bucketed(
     spark: SparkSession, layout: Table, folders: Sequence[str], key: str, count: int, *extra: str
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """The current state of every key, from rows that may come late, twice or out of order."""
 
+import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,18 +11,26 @@ from batchwright.operators.grouping import latest_rows
 from batchwright.operators.partitions import estimated_bytes
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed
 from batchwright.plans.tables import Table
-from batchwright.sources.buckets import Buckets
+from batchwright.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from batchwright.sources.scratch import Scratch
+from batchwright.sources.segments import FOLDER_OF_ROW, short_name
 from batchwright.sources.warehouse import Warehouse
 from batchwright.streaming.runner import StreamJob
 
+# Every trigger of a batch adds a folder. Once they are this many, the next change joins them.
+MOST_FOLDERS_PER_BATCH = 32
+
+_NAME = re.compile(r"/segment=(?P<batch>[^/_]+)_in_(?P<buckets>\d+)_buckets$")
+
 
 class CurrentStateStream(StreamJob):
     """Keeps some conformed ``columns`` of each key's latest good row, and the batches that list it.
 
-    After every trigger ``table`` holds one row per key. It is bucketed by key, so that only new
+    After every trigger ``table`` holds one row per key, in a folder of the last batch that lists
+    it. A trigger writes the rows that it alters and the folders that these leave, so keys that the
+    extracts no longer list are not written again. All folders are bucketed by key, so that only new
     rows are shuffled. Two summaries of a key combine to the same result in any order and however
-    often, which makes a repeated trigger harmless.
+    often, and a repeated trigger writes nothing.
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed, columns: Sequence[str]):
@@ -40,28 +50,70 @@ class CurrentStateStream(StreamJob):
         return good.selectExpr(self._feed.match_key, *self._latest)
 
     def apply(self, rows: DataFrame, trigger: int) -> None:
-        key, transaction = self._feed.match_key, self.warehouse.transaction()
+        spark, key = self.warehouse.spark, self._feed.match_key
         folders = self.warehouse.folders_of(self.table)
-        buckets = Buckets(self.warehouse, self.table, folders, key, "keys")
-        stored = buckets.read() if buckets.folder else self.warehouse.read(self.table)
-        with Scratch(self.warehouse.spark, "trigger") as scratch:
+        with Scratch(spark, "trigger") as scratch:
             dates = f"collect_set({BATCH_DATE})"
             news = scratch.store(latest_rows(rows, [key], ARRIVAL_ORDER, listed_in=dates))
-            count = buckets.count_for(estimated_bytes(stored) + estimated_bytes(news))
-            if count != buckets.count:
-                stored = stored.repartition(count, key)
-            buckets.replace(transaction, self._combine(stored, news.repartition(count, key)), count)
-            transaction.commit()
+            size = estimated_bytes(self.warehouse.read(self.table)) + estimated_bytes(news)
+            count = bucket_count(spark, size, _buckets_of(folders))
+            if not folders:
+                self._publish(news, [], count)
+                return
+            stored = self._stored(folders, count)
+            changes = scratch.store(self._changes(stored, news.repartition(count, key)))
+            if hit := {row.folder for row in changes.select("folder").distinct().collect()}:
+                due = _crowded(folders) if count == _buckets_of(folders) else set(folders)
+                touched = [f for f in folders if f in due or short_name(f) in hit]
+                self._publish(changes.drop("folder"), touched, count)
+
+    def _stored(self, folders: Sequence[str], count: int) -> DataFrame:
+        """Rows with the ``folder`` that each lies in, in ``count`` partitions by key."""
+        spark, key = self.warehouse.spark, self._feed.match_key
+        located = f"{FOLDER_OF_ROW} AS folder"
+        if count == _buckets_of(folders):
+            return read_bucketed(spark, self.table, folders, key, count, located)
+        rows = self.warehouse.scan(self.table, folders)
+        return rows.selectExpr("*", located).repartition(count, key)
 
-    def _combine(self, stored: DataFrame, news: DataFrame) -> DataFrame:
+    def _changes(self, stored: DataFrame, news: DataFrame) -> DataFrame:
+        """The new row of each key that ``news`` alters, and the ``folder`` of its old one."""
         key, row = self._feed.match_key, f"struct({', '.join(self._latest)})"
-        old, new = (
-            rows.selectExpr(key, f"{row} AS {side}", f"listed_in AS {side}_dates")
-            for side, rows in (("old", stored), ("new", news))
-        )
-        dates = "coalesce(array_union(old_dates, new_dates), old_dates, new_dates)"
+        old = stored.selectExpr(key, f"{row} AS old", "listed_in AS old_dates", "folder")
+        new = news.selectExpr(key, f"{row} AS new", "listed_in AS new_dates")
+        dates = "coalesce(array_union(old_dates, new_dates), new_dates)"
         return (
-            old.join(new, key, "full")
-            .selectExpr(key, "greatest(old, new) AS latest", f"{dates} AS listed_in")
-            .selectExpr(key, "latest.*", "listed_in")
+            new.join(old.hint("merge"), key, "left")
+            .selectExpr("*", "greatest(old, new) AS latest", f"{dates} AS listed_in")
+            .where("NOT (latest <=> old AND listed_in <=> old_dates)")
+            .selectExpr(key, "latest.*", "listed_in", "folder")
         )
+
+    def _publish(self, changed: DataFrame, touched: Sequence[str], count: int) -> None:
+        """Replace the ``touched`` folders by the ``changed`` rows and their own other rows."""
+        key, target = self._feed.match_key, self.warehouse.new_folder(self.name)
+        rows = changed.repartition(count, key)
+        if touched:
+            stored = self._stored(touched, count).drop("folder")
+            rows = stored.join(rows.select(key).hint("merge"), key, "anti").union(rows)
+        named = rows.selectExpr("*", f"concat({BATCH_DATE}, '_in_{count}_buckets') AS segment")
+
+        def write() -> list[str]:
+            write_bucketed(named, target, key, count, partitioned_by="segment")
+            return self.warehouse.partitions_in(target)
+
+        kept = (f for f in self.warehouse.folders_of(self.table) if f not in touched)
+        self.warehouse.transaction().point(self.table, kept).add(self.table, write).commit()
+
+
+def _buckets_of(folders: Sequence[str]) -> int:
+    """The number of buckets that all these folders have, or else 0."""
+    counts = {int(name["buckets"]) if name else 0 for name in map(_NAME.search, folders)}
+    return counts.pop() if len(counts) == 1 else 0
+
+
+def _crowded(folders: Sequence[str]) -> set[str]:
+    """The folders of each batch that has too many."""
+    batches = {folder: _NAME.search(folder)["batch"] for folder in folders}
+    counts = Counter(batches.values())
+    return {folder for folder, batch in batches.items() if counts[batch] >= MOST_FOLDERS_PER_BATCH}

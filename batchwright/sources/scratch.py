@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.sources.folders import TemporaryFolder
 
+_of_step: ContextVar["Scratch | None"] = ContextVar("scratch of the running step", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a single machine may go without one."""
@@ -40,5 +45,22 @@ class Scratch(TemporaryFolder):
 
 
 def materialize(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """Cut the lineage of ``rows``. The result lasts as long as ``scratch``, or the application."""
-    return (scratch or Scratch(rows.sparkSession, "result")).store(rows)
+    """Cut the lineage of ``rows``.
+
+    The result lasts as long as ``scratch``, or else the enclosing ``tidy_step`` or the application.
+    """
+    return (scratch or _of_step.get() or Scratch(rows.sparkSession, "result")).store(rows)
+
+
+@contextmanager
+def tidy_step(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, what this thread has materialized in it without a scratch.
+
+    It is for a step that writes its own result elsewhere before it ends.
+    """
+    with Scratch(spark, "step") as scratch:
+        outer = _of_step.set(scratch)
+        try:
+            yield
+        finally:
+            _of_step.reset(outer)

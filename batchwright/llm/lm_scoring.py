@@ -1,7 +1,8 @@
 """Scoring texts with a sharded n-gram model that may be far larger than any executor.
 
 The model stays where it is. One shuffle takes each token's window to a task that maps the right
-shard, and a small second one adds up the partial sums of each document.
+shard, and a small second one adds up the partial sums of each document. With very many shards the
+windows go by way of a relay.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from batchwright.llm.ngrams import (
     arriving_lookups,
     total_sums,
 )
+from batchwright.llm.relay import BUNDLES, bundled, needs_relay, relayed
 from batchwright.llm.tasks import (
     Batches,
     Columns,
@@ -63,8 +65,7 @@ def score_texts(
 
 def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
     lanes = Lanes.of(model.loads, shuffle_partitions(texts.sparkSession))
-    lookups = map_batches(texts, _ask, LOOKUPS, layout=model.layout, lanes=lanes)
-    by_shard = dealt_to_tasks(lookups, "task", lanes.tasks, ["shard"])
+    by_shard = dealt_to_tasks(_lookups(texts, model.layout, lanes), "task", lanes.tasks, ["shard"])
     partial = map_batches(by_shard, _answer, PARTIAL_SUMS, model=model, tasks=lanes.tasks)
     return total_sums(partial, lanes.tasks, ["tokens", "known", "base_score", "steps"]).selectExpr(
         "doc_id",
@@ -75,10 +76,31 @@ def _scores(texts: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def _lookups(texts: DataFrame, layout: Layout, lanes: Lanes) -> DataFrame:
+    if not needs_relay(texts.sparkSession, layout.shards):
+        return map_batches(texts, _ask, LOOKUPS, layout=layout, lanes=lanes)
+
+    def address(records: np.ndarray) -> Columns:
+        return address_lookups(records[:, 1:], records[:, 0], layout, lanes)
+
+    bundles = map_batches(texts, _ask_by_relay, BUNDLES, layout=layout, lanes=lanes)
+    return relayed(bundles, lanes, 1 + layout.order, address, LOOKUPS)
+
+
 def _ask(batches: Batches, layout: Layout, lanes: Lanes) -> Iterator[Columns]:
+    for windows, doc_ids in _windows(batches, layout):
+        yield address_lookups(windows, doc_ids, layout, lanes)
+
+
+def _ask_by_relay(batches: Batches, layout: Layout, lanes: Lanes) -> Iterator[Columns]:
+    for windows, doc_ids in _windows(batches, layout):
+        yield bundled(lanes, layout.shard_of(windows), doc_ids, windows)
+
+
+def _windows(batches: Batches, layout: Layout) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for batch in portions(batches, "text"):
         windows, tokens = layout.windows(batch["text"])
-        yield address_lookups(windows, np.repeat(batch["doc_id"].to_numpy(), tokens), layout, lanes)
+        yield windows, np.repeat(batch["doc_id"].to_numpy(), tokens)
 
 
 def _answer(batches: Batches, model: LanguageModel, tasks: int) -> Iterator[Columns]:

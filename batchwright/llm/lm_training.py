@@ -23,12 +23,13 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from batchwright.llm.arrays import run_starts, scramble
+from batchwright.llm.arrays import run_starts, scramble, sum_by_row
 from batchwright.llm.corpus import whole_text
 from batchwright.llm.ngram_trie import Trie, open_trie, write_scores, write_trie
 from batchwright.llm.ngrams import (
     BOUNDARY,
     FIRST_WORD,
+    Lanes,
     Layout,
     commonest_words,
     deal_counts,
@@ -37,17 +38,21 @@ from batchwright.llm.ngrams import (
     pack,
     pack_runs,
     unpack,
+    with_every_shard,
 )
+from batchwright.llm.relay import BUNDLES, bundled, needs_relay, relayed
 from batchwright.llm.tasks import (
     Batches,
     Columns,
     groups,
     map_batches,
     open_shared,
+    portions,
     releasing_shuffles,
     whole,
 )
 from batchwright.llm.words import bytes_of, cut_bytes
+from batchwright.session import shuffle_partitions
 from batchwright.sources.folders import Folder
 from batchwright.sources.scratch import Scratch
 
@@ -138,10 +143,10 @@ def train_language_model(
         tokens, listed, counts = commonest_words(texts, _LISTED_WORDS, _LEAST_REPEATS)
         hot = FIRST_WORD + int(np.count_nonzero(counts > shard_tokens * _HOT_SHARE_OF_SHARD))
         shards = min(max(1, ceil(tokens / shard_tokens)), _MOST_SHARDS)
-        layout = SuffixLayout(order, shards, listed, hot)
+        layout, is_relayed = SuffixLayout(order, shards, listed, hot), needs_relay(spark, shards)
 
         schema = "shard int, tokens bigint, cold_words bigint, rarities array<bigint>, block binary"
-        dealt = deal_counts(texts, layout)
+        dealt = _relay_counts(texts, layout) if is_relayed else deal_counts(texts, layout)
         counted = scratch.store(
             map_batches(dealt, _write_tries, schema, layout=layout, folder=target.path)
         )
@@ -151,15 +156,18 @@ def train_language_model(
         rarities = np.sum(totals["rarities"].to_numpy()).reshape(-1, 2)
         discounts = [n1 / (n1 + 2 * n2) if n1 and n2 else _FALLBACK_DISCOUNT for n1, n2 in rarities]
 
-        def delivered(messages: DataFrame) -> DataFrame:
-            return dealt_by_shard(messages, layout, "sender")
-
         # The successors of a context lie in many shards, so its totals are summed in yet another.
         own = counted.selectExpr("shard", "-1 AS sender", "block")
-        shares = map_batches(delivered(own), _report_contexts, _REPORTS, model=model)
-        sums = scratch.store(map_batches(delivered(shares), _sum_contexts, _ANSWERS))
-        informed = delivered(own.union(sums))
-        map_batches(informed, _write_scores, "shard int", model=model, discounts=discounts).count()
+        exchange = _relay_contexts if is_relayed else _exchange_contexts
+        sums = scratch.store(exchange(dealt_by_shard(own, layout), model))
+        map_batches(
+            dealt_by_shard(own.union(sums), layout, "sender"),
+            _write_scores,
+            "shard int",
+            model=model,
+            discounts=discounts,
+            is_relayed=is_relayed,
+        ).count()
 
     description = io.BytesIO()
     np.savez(description, loads=model.loads, distinct=distinct, **asdict(layout))
@@ -254,6 +262,12 @@ def _write_tries(batches: Batches, layout: SuffixLayout, folder: str) -> Iterato
         }
 
 
+def _exchange_contexts(own: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows of ``_ANSWERS``, one for each pair of shards that have a context to settle."""
+    shares = map_batches(own, _report_contexts, _REPORTS, model=model)
+    return map_batches(dealt_by_shard(shares, model.layout, "sender"), _sum_contexts, _ANSWERS)
+
+
 def _report_contexts(batches: Batches, model: LanguageModel) -> Iterator[Columns]:
     for shard, rows in groups(batches, "shard"):
         nodes = _Nodes.of(model, shard, whole(rows)["block"])
@@ -284,12 +298,68 @@ def _sum_contexts(batches: Batches) -> Iterator[Columns]:
         }
 
 
+def _even_lanes(spark: SparkSession, layout: Layout) -> Lanes:
+    return Lanes.of(np.ones(layout.shards), shuffle_partitions(spark))
+
+
+def _relay_counts(texts: DataFrame, layout: Layout) -> DataFrame:
+    """The same as ``deal_counts``, for very many shards."""
+    lanes = _even_lanes(texts.sparkSession, layout)
+    bundles = map_batches(texts, _bundle_counts, BUNDLES, layout=layout, lanes=lanes)
+    blocks = relayed(bundles, lanes, width=layout.order + 2)
+    return with_every_shard(blocks.toDF("shard", "counts"), layout)
+
+
+def _bundle_counts(batches: Batches, layout: Layout, lanes: Lanes) -> Iterator[Columns]:
+    for batch in portions(batches, "text"):
+        windows, _ = layout.windows(batch["text"])
+        windows, counts = sum_by_row(windows, np.ones(len(windows), np.uint64))
+        shards = layout.shard_of(windows)
+        yield bundled(lanes, shards, shards, windows, counts)
+
+
+def _relay_contexts(own: DataFrame, model: LanguageModel) -> DataFrame:
+    """Rows of ``_ANSWERS`` without one for each pair of shards.
+
+    A block mixes many senders, so each context carries its sender and its place in their order.
+    """
+    lanes = _even_lanes(own.sparkSession, model.layout)
+    shares = map_batches(own, _bundle_contexts, BUNDLES, model=model, lanes=lanes)
+    reports = dealt_by_shard(relayed(shares, lanes, width=6), model.layout)
+    sums = map_batches(reports, _bundle_sums, BUNDLES, lanes=lanes)
+    return relayed(sums, lanes, width=4).selectExpr("shard", "0 AS sender", "block")
+
+
+def _bundle_contexts(batches: Batches, model: LanguageModel, lanes: Lanes) -> Iterator[Columns]:
+    for shard, rows in groups(batches, "shard"):
+        nodes = _Nodes.of(model, shard, whole(rows)["block"])
+        summers, keys = nodes.summers[nodes.sending_order], nodes.keys[nodes.sending_order]
+        senders, places = np.full(len(keys), shard), np.arange(len(keys))
+        yield bundled(lanes, summers, summers, keys, senders, places, *nodes.shares())
+
+
+def _bundle_sums(batches: Batches, lanes: Lanes) -> Iterator[Columns]:
+    for _, rows in groups(batches, "shard"):
+        keys, senders, places, *shares = unpack(whole(rows)["block"], 5).T
+        context, _ = pd.factorize(keys)
+        sums = (np.bincount(context, share.astype(np.float64))[context] for share in shares)
+        yield bundled(lanes, senders, senders, places, *sums)
+
+
+def _in_sending_order(blocks: pa.BinaryArray, is_relayed: bool) -> np.ndarray:
+    if not is_relayed:
+        return unpack(blocks, 2)
+    placed = unpack(blocks, 3)
+    return placed[np.argsort(placed[:, 0]), 1:]
+
+
 def _write_scores(
-    batches: Batches, model: LanguageModel, discounts: list[float]
+    batches: Batches, model: LanguageModel, discounts: list[float], is_relayed: bool
 ) -> Iterator[Columns]:
     for shard, rows in groups(batches, "shard"):
         blocks = whole(rows)["block"]
         nodes = _Nodes.of(model, shard, blocks[:1])
-        counts, scores = nodes.folded_scores(unpack(blocks[1:], 2), discounts, model.unigram_total)
+        answers = _in_sending_order(blocks[1:], is_relayed)
+        counts, scores = nodes.folded_scores(answers, discounts, model.unigram_total)
         write_scores(model.folder, _file_name("scores", shard), counts, scores)
         yield {"shard": [shard]}

@@ -129,6 +129,12 @@ def unpack(blocks: pa.BinaryArray, width: int) -> np.ndarray:
     return np.hstack([np.frombuffer(part, np.uint64).reshape(width, -1) for part in contents]).T
 
 
+def unpacked_portions(batches: Batches, column: str, width: int) -> Iterator[np.ndarray]:
+    """The rows of a column of blocks, in matrices of a bounded size."""
+    for batch in portions(batches, column, _UNPACKED_AT_ONCE, _unpacked_bytes):
+        yield unpack(batch[column], width)
+
+
 def commonest_words(
     texts: DataFrame, limit: int, least: int = 1
 ) -> tuple[int, np.ndarray, np.ndarray]:
@@ -154,8 +160,13 @@ def dealt_by_shard(rows: DataFrame, layout: Layout, *order: str) -> DataFrame:
 def deal_counts(texts: DataFrame, layout: Layout) -> DataFrame:
     """Blocks of partly summed ``counts`` of all windows, at least one for every ``shard``."""
     partial = map_batches(texts.select("text"), _count, "shard int, counts binary", layout=layout)
+    return with_every_shard(partial, layout)
+
+
+def with_every_shard(partial: DataFrame, layout: Layout) -> DataFrame:
+    """Deal out blocks of ``counts``, with an empty one for every ``shard``."""
     nothing = F.lit(pack(np.empty((0, layout.order + 1))))
-    shards = texts.sparkSession.range(0, layout.shards, 1, 1).select(F.expr("int(id)"), nothing)
+    shards = partial.sparkSession.range(0, layout.shards, 1, 1).select(F.expr("int(id)"), nothing)
     return dealt_by_shard(partial.union(shards), layout)
 
 
@@ -210,8 +221,7 @@ def total_sums(partial: DataFrame, tasks: int, names: Sequence[str]) -> DataFram
 
 
 def _add_up(batches: Batches, names: Sequence[str]) -> Iterator[Columns]:
-    blocks = (b["sums"] for b in portions(batches, "sums", _UNPACKED_AT_ONCE, _unpacked_bytes))
-    records = (unpack(some, 1 + len(names)) for some in blocks)
+    records = unpacked_portions(batches, "sums", 1 + len(names))
     parts = ((some[:, 0].view(np.int64), some[:, 1:].view(np.float64)) for some in records)
     for doc_ids, sums in _combined(parts):
         yield {"doc_id": doc_ids, **dict(zip(names, sums.T, strict=True))}

@@ -40,9 +40,10 @@ from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import join_dimension, store_sized
 from batchwright.session import shuffle_partitions
 from batchwright.sources.folders import Folder
+from batchwright.sources.scratch import Scratch
 
 # Finds the page id within the record ids that the writer gives.
-PAGE_ID_PATTERN = r"^<urn:page:[0-9a-f]+:(-?\d+)>$"
+PAGE_ID_PATTERN = r"^<urn:page:[0-9a-f]+:(-?\d+)[:>]"
 
 _RECORDS = """
     path string, offset bigint, record_type string, record_id string, target_uri string,
@@ -75,35 +76,26 @@ def write_archives(
 
     Null html is an empty payload, and a null address is ``about:blank``. Blanks, control characters
     and letters beyond ASCII in an address are percent-encoded. A repeated row is written each time,
-    as the same type. A row without an id is always a response, and a very long page is one record.
-    No rows give no files, and other columns are ignored.
+    as the same type but with a record id of its own. A row without an id is always a response, and
+    a very long page is one record. No rows give no files, and other columns are ignored.
     """
     rows = pages.select(
         F.col(id_column).cast("long").alias("page_id"),
         F.coalesce(F.col(url_column), F.lit("about:blank")).alias("url"),
         F.coalesce(F.col(html_column).cast("binary"), F.lit(b"")).alias("payload"),
     ).selectExpr("*", "unhex(sha2(payload, 256)) AS identity")
-    shared = aggregate(
-        rows.where(f"length(payload) >= {min_revisit_bytes}"),
-        ["identity"],
-        original="max(struct(page_id, url))",
-        captures="count(*)",
-    )
-    originals = store_sized(shared.where("captures > 1").drop("captures"))
-    marked = join_dimension(rows, originals, ["identity"]).selectExpr(
-        "page_id", "url", "payload", "IF(original.page_id != page_id, original, NULL) AS original"
-    )
     target = Folder(pages.sparkSession, folder)
     target.create()
-    written = map_batches(
-        marked,
-        _write_archive,
-        "records bigint",
-        folder=target.path,
-        crawl=uuid.uuid4().hex,
-        date=f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
-    )
-    return written.selectExpr("coalesce(sum(records), 0)").first()[0]
+    with Scratch(pages.sparkSession, "originals") as scratch:
+        written = map_batches(
+            _with_originals(rows, min_revisit_bytes, scratch),
+            _write_archive,
+            "records bigint",
+            folder=target.path,
+            crawl=uuid.uuid4().hex,
+            date=f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}",
+        )
+        return written.selectExpr("coalesce(sum(records), 0)").first()[0]
 
 
 def read_archives(spark: SparkSession, path: str, *, split_bytes: int = 32 << 20) -> DataFrame:
@@ -196,24 +188,54 @@ def _as_columns(rows: list[dict[str, Any]]) -> Columns:
     return {name: [row[name] for row in rows] for name in rows[0]}
 
 
+def _with_originals(rows: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
+    """Each row with the ``original`` that it revisits, if any, and whether it ``is_original``.
+
+    Where an original's row is repeated, the repeats are stored with serial numbers to pick one.
+    """
+    large = rows.where(f"length(payload) >= {min_revisit_bytes}")
+    shared = aggregate(
+        aggregate(large, ["identity", "page_id", "url"], repeats="count(*)"),
+        ["identity"],
+        original="max(struct(page_id, url, repeats))",
+        least_id="min(page_id)",
+    )
+    originals = store_sized(shared.where("least_id < original.page_id").drop("least_id"), scratch)
+    marked = join_dimension(rows, originals, ["identity"]).selectExpr(
+        "*", "original.page_id <=> page_id AND original.url <=> url AS is_original"
+    )
+    if originals.size and not originals.rows.where("original.repeats > 1").isEmpty():
+        is_rival = F.expr("is_original AND original.repeats > 1")
+        serial = F.monotonically_increasing_id()
+        rivals = scratch.store(marked.where(is_rival).withColumn("serial", serial))
+        firsts = store_sized(aggregate(rivals, ["identity"], first="min(serial)"), scratch)
+        settled = join_dimension(rivals, firsts, ["identity"])
+        settled = settled.withColumn("is_original", F.expr("serial = first"))
+        marked = marked.where(~is_rival).union(settled.select(marked.columns))
+    original = "IF(original.page_id != page_id, original, NULL) AS original"
+    return marked.selectExpr("page_id", "url", "payload", original, "is_original")
+
+
 def _write_archive(batches: Batches, folder: str, crawl: str, date: str) -> Iterator[Columns]:
     parts = portions(batches, "payload")
     if (first := next(parts, None)) is None:
         return
-    records = 0
-    with create_shared(folder, f"{crawl}-{task_number():06d}.warc.gz") as file:
+    task, records = task_number(), 0
+    with create_shared(folder, f"{crawl}-{task:06d}.warc.gz") as file:
         for batch in chain([first], parts):
-            for page in batch.to_pylist():
-                file.write(_page_record(page, crawl, date))
+            for number, page in enumerate(batch.to_pylist(), records):
+                file.write(_page_record(page, crawl, date, f"{task}-{number}"))
             records += len(batch)
     yield {"records": [records]}
 
 
-def _page_record(page: Mapping[str, Any], crawl: str, date: str) -> bytes:
+def _page_record(page: Mapping[str, Any], crawl: str, date: str, place: str) -> bytes:
+    """Its ``place`` makes a record's id unique. An original has none, for revisits to name it."""
     payload, original = page["payload"], page["original"]
+    name = page["page_id"] if page["is_original"] else f"{page['page_id']}:{place}"
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": f"<urn:page:{crawl}:{page['page_id']}>",
+        "WARC-Record-ID": f"<urn:page:{crawl}:{name}>",
         "WARC-Date": date,
         "WARC-Target-URI": quote(page["url"], safe=string.punctuation),
         "WARC-Payload-Digest": f"sha1:{hashlib.sha1(payload).hexdigest()}",

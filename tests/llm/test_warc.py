@@ -34,7 +34,7 @@ def test_pages_survive_the_round_trip_at_any_split_size(spark, tmp_path, as_if_l
     rows = [(i, f"http://example.org/{i}", html) for i, html in enumerate(ODD_TEXTS)]
     rows += [(20, "http://example.org/a b\r\nWARC-Type: é", "\r\n\r\nWARC/1.1\r\n\r\n\r\n")]
     rows += [(i, f"http://c.org/{i}", shared) for i in (30, 31, 32, 32)]
-    rows += [(None, None, "nameless")]
+    rows += [(None, None, "nameless")] * 2
     folder = str(tmp_path / "new folder")
     assert write_archives(with_clashes(table(spark, rows, PAGES)), folder) == len(rows)
 
@@ -43,8 +43,10 @@ def test_pages_survive_the_round_trip_at_any_split_size(spark, tmp_path, as_if_l
         payloads = [row.payload.decode() for row in found if row.record_type == "response"]
         assert Counter(payloads) == Counter(html or "" for i, _, html in rows if i not in (30, 31))
         revisits = [row for row in found if row.record_type == "revisit"]
-        (original,) = {row.record_id for row in found if row.target_uri == "http://c.org/32"}
-        assert [(r.payload, r.headers["warc-refers-to"]) for r in revisits] == [(b"", original)] * 2
+        named = {row.record_id: (row.target_uri, row.payload.decode()) for row in found}
+        assert len(named) == len(rows)
+        referred = [(row.payload, named[row.headers["warc-refers-to"]]) for row in revisits]
+        assert referred == [(b"", ("http://c.org/32", shared))] * 2
         escaped = {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20%C3%A9"}
         assert escaped < {row.target_uri for row in found}
 

@@ -65,29 +65,54 @@ def plan_mix(
     ``target``. What a source gives differs from its target by at most half a document, and does not
     depend on partitioning. If all sources are clamped, the mix is smaller than the budget.
 
-    A null source is a source like any other, and a null size is 0. A row of size 0 is repeated
-    like its neighbours; a source of size or weight 0 gives nothing. Repeated rows count each time
-    and get equal numbers of copies. A very long text is taken whole or not at all. No rows give no
-    rows, and other columns are ignored.
+    A null source is a source like any other, and a null or negative size is 0. A row of size 0 is
+    repeated like its neighbours; a source of size or weight 0 gives nothing. Repeated rows count
+    each time and get equal numbers of copies. A very long text is taken whole or not at all. No
+    rows give no rows, and other columns are ignored.
     """
-    if budget < 0 or max_epochs < 0:
-        raise ValueError("neither the budget nor the epochs may be negative")
-    source = F.col(source_column).cast("string").alias("source")
-    sizes = materialize(
-        docs.select(
-            F.col(id_column).alias("doc_id"),
-            F.struct(source).alias("origin"),
-            F.coalesce(size.cast("long"), F.lit(0)).alias("size"),
-        )
+    sizes = docs.select(*_id_and_origin(id_column, source_column), size.alias("size"))
+    planned = _plan(sizes, weighting, budget, max_epochs, seed)
+    return planned.select("doc_id", "source", "size", "source_size", "target", "copies")
+
+
+def mix_documents(
+    docs: DataFrame,
+    weighting: Weighting,
+    size: Column,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    *,
+    budget: float = 1.0,
+    max_epochs: float = 2.0,
+    seed: int = 0,
+) -> DataFrame:
+    """The mixed corpus: each row, with all its columns, as often as ``plan_mix`` would take it.
+
+    A source's sample is the start of its seeded order, and so is told by where it ends. Only these
+    cut-offs, one for each source, are joined to the rows. While they are small enough to broadcast,
+    no text is shuffled, however many documents there are. Odd rows fare as in ``plan_mix``.
+    """
+    identity = _id_and_origin(id_column, source_column)
+    cut_offs = aggregate(
+        _plan(docs.select(*identity, size.alias("size")), weighting, budget, max_epochs, seed),
+        ["origin", "documents", "epochs"],
+        last_sampled="max(IF(copies > epochs, struct(shelf, draw), NULL))",
+    )
+    rows = docs.select(*identity, F.struct("*").alias("row"))
+    copies = "int(epochs) + IF(struct(shelf, draw) <= last_sampled, 1, 0)"
+    return (
+        join_dimension(rows, store_sized(cut_offs), ["origin"])
+        .selectExpr("*", *_seeded_order(seed))
+        .selectExpr("row", f"explode(array_repeat(0, {copies}))")
+        .select("row.*")
     )
-    totals = aggregate(sizes, ["origin"], source_size="sum(size)", documents="count(*)")
-    sources = materialize(weighting(materialize(totals.selectExpr("*", "origin.source"))))
-    targets = store_sized(fill_to_level(sources, budget, max_epochs))
-    return _sample_copies(sizes, targets, seed)
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The mixed corpus: each row of ``docs``, unchanged, as often as the plan says for its id."""
+    """Each row of ``docs`` as often as a stored or edited plan says for its id.
+
+    This shuffles the rows once the plan is too large to broadcast; ``mix_documents`` does not.
+    """
     keyed = plan.selectExpr("struct(doc_id) AS key", "copies")
     copies = aggregate(keyed, ["key"], copies="max(copies)")
     rows = docs.select(
@@ -118,6 +143,28 @@ def fill_to_level(sources: DataFrame, budget: float, max_epochs: float) -> DataF
         level, clamped = (budget * total - max_epochs * given) / open_weight, now_clamped
 
 
+def _id_and_origin(id_column: str, source_column: str) -> tuple[Column, Column]:
+    """The ``origin`` wraps the source, so that null can be joined like any other."""
+    source = F.col(source_column).cast("string").alias("source")
+    return F.col(id_column).alias("doc_id"), F.struct(source).alias("origin")
+
+
+def _plan(
+    sizes: DataFrame, weighting: Weighting, budget: float, max_epochs: float, seed: int
+) -> DataFrame:
+    if budget < 0 or max_epochs < 0:
+        raise ValueError("neither the budget nor the epochs may be negative")
+    sizes = materialize(sizes.withColumn("size", F.expr("greatest(bigint(size), 0)")))
+    totals = aggregate(sizes, ["origin"], source_size="sum(size)", documents="count(*)")
+    sources = materialize(weighting(materialize(totals.selectExpr("*", "origin.source"))))
+    return _sample_copies(sizes, store_sized(fill_to_level(sources, budget, max_epochs)), seed)
+
+
+def _seeded_order(seed: int) -> tuple[str, str]:
+    """A source's ``documents`` are ordered by ``shelf``, and on a shelf by ``draw``."""
+    return f"xxhash64({seed}L, doc_id) AS draw", "pmod(draw, ceil(sqrt(documents))) AS shelf"
+
+
 def _sample_copies(sizes: DataFrame, targets: Sized, seed: int) -> DataFrame:
     """Take each source's documents in a seeded order until its fractional epoch is used up.
 
@@ -125,10 +172,7 @@ def _sample_copies(sizes: DataFrame, targets: Sized, seed: int) -> DataFrame:
     the shelves and another within each shelf, so no task sees all of a large source.
     """
     shelved = join_dimension(sizes, targets, ["origin"]).selectExpr(
-        "*",
-        f"xxhash64({seed}L, doc_id) AS draw",
-        "pmod(draw, ceil(sqrt(documents))) AS shelf",
-        "coalesce(floor(try_divide(target, source_size)), 0) AS epochs",
+        "*", *_seeded_order(seed), "coalesce(floor(try_divide(target, source_size)), 0) AS epochs"
     )
     shelves = aggregate(shelved, ["origin", "shelf"], size="sum(size)").selectExpr(
         "origin", "shelf", "sum(size) OVER (PARTITION BY origin ORDER BY shelf) - size AS earlier"
@@ -140,5 +184,4 @@ def _sample_copies(sizes: DataFrame, targets: Sized, seed: int) -> DataFrame:
         f"sum(size) OVER ({in_order} RANGE CURRENT ROW) AS drawn",
     )
     is_sampled = "reach - drawn / 2 < target - epochs * source_size"
-    copies = f"epochs + IF({is_sampled}, 1, 0) AS copies"
-    return placed.selectExpr("doc_id", "source", "size", "source_size", "target", copies)
+    return placed.selectExpr("*", f"epochs + IF({is_sampled}, 1, 0) AS copies")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from batchwright.llm.mixing import plan_mix, repeating_weights, word_count
+from batchwright.llm.mixing import mix_documents, plan_mix, repeating_weights, word_count
 from batchwright.llm.packing import cut_pieces
 
 SEQUENCE_TOKENS = 1024
@@ -19,6 +19,12 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, weighting, word_count("text"), budget=MIX_BUDGET, max_epochs=MAX_EPOCHS)
 
 
+def standard_mixed_corpus(docs: DataFrame) -> DataFrame:
+    """The documents, each as often as ``standard_mix`` takes it."""
+    weighting, size = repeating_weights(SOURCE_WEIGHTS), word_count("text")
+    return mix_documents(docs, weighting, size, budget=MIX_BUDGET, max_epochs=MAX_EPOCHS)
+
+
 def standard_pieces(docs: DataFrame) -> DataFrame:
     """The documents' tokens in pieces that fit a training sequence."""
     return cut_pieces(docs, capacity=SEQUENCE_TOKENS, end_id=END_OF_TEXT)

@@ -15,13 +15,12 @@ from batchwright.llm.corpus import DOCUMENTS, keep_one_per_group
 from batchwright.llm.exact_dedup import exact_duplicates
 from batchwright.llm.jaccard_join import jaccard_classes
 from batchwright.llm.language import UNDETERMINED, identify_languages, train_text_model
-from batchwright.llm.mixing import apply_mix
 from batchwright.llm.packing import pack_pieces
-from batchwright.llm.settings import SEQUENCE_TOKENS, standard_mix, standard_pieces
+from batchwright.llm.settings import SEQUENCE_TOKENS, standard_mixed_corpus, standard_pieces
 from batchwright.operators.joins import join_dimension, store_sized
 from batchwright.operators.partitions import spread_if_small
 from batchwright.session import build_session
-from batchwright.sources.scratch import Scratch
+from batchwright.sources.scratch import Scratch, tidy_step
 from batchwright.sources.warehouse import read_table
 
 # The pieces carry their token ids, so that a lane of this many documents is some tens of megabytes.
@@ -72,8 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no words, and so adds nothing to its source. Null is a source too.
     """
-    docs = docs.select(*DOCUMENTS.columns)
-    return apply_mix(docs, standard_mix(spread_if_small(docs)))
+    return standard_mixed_corpus(spread_if_small(docs.select(*DOCUMENTS.columns)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,11 +95,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored until the next has been written."""
+    """Apply all stages to ``documents``. Each result is stored until the next has been written.
+
+    A stage's own intermediate results go as soon as it has ended.
+    """
     docs, previous = read_table(spark, sf_dir, DOCUMENTS), None
     for name, stage in STAGES:
         scratch = Scratch(spark, name)
-        docs = scratch.store(stage(spark, docs, sf_dir))
+        with tidy_step(spark):
+            docs = scratch.store(stage(spark, docs, sf_dir))
         if previous:
             previous.remove()
         previous = scratch

@@ -5,8 +5,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from batchwright.llm.mixing import apply_mix, named_weights, plan_mix, repeating_weights, word_count
+from batchwright.llm.mixing import (
+    apply_mix,
+    mix_documents,
+    named_weights,
+    plan_mix,
+    repeating_weights,
+    word_count,
+)
 from batchwright.llm.queries import source_mix
+from batchwright.session import BROADCAST_BYTES
 from tests.llm.made_up import ODD_TEXTS, by_id, plan_of, table, with_clashes, words_of
 
 SIZED = "doc_id bigint, source string, words bigint"
@@ -80,6 +88,22 @@ def test_the_mix_repeats_whole_rows_and_repeated_rows_alike(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 4, None: 2, 2: 1}
 
 
+@pytest.mark.parametrize("budget", [0.3, 1.5])
+def test_cut_offs_give_the_planned_mix_without_shuffling_the_rows(spark, skewed, configure, budget):
+    odd = [(7, "mid", 4), (7, "mid", 4), (None, None, 3), (-2, "hot", -900)]
+    docs = skewed.union(with_clashes(table(spark, odd, SIZED)))
+    arguments = docs, repeating_weights([5, 2, 1]), F.col("words")
+    planned = Counter()
+    for row in plan_mix(*arguments, budget=budget, seed=3).collect():
+        planned[row.doc_id, row.source] += row.copies
+
+    configure(BROADCAST_BYTES, 2000)
+    mixed = mix_documents(*arguments, budget=budget, seed=3)
+    assert mixed.columns == docs.columns
+    assert Counter((row.doc_id, row.source) for row in mixed.collect()) == planned
+    assert not re.search(r"\bExchange", plan_of(mixed))
+
+
 def test_empty_table(spark):
     assert plan_mix(table(spark, [], SIZED), repeating_weights([1]), F.col("words")).count() == 0
 

@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -6,6 +7,7 @@ import corpus_pipeline
 from batchwright.llm.corpus import DOCUMENTS
 from tests.llm.made_up import table, with_clashes
 from tests.llm.test_jaccard_join import all_pairs
+from tests.support.running import AS_IF_LARGE
 
 STAGES = dict(corpus_pipeline.STAGES)
 
@@ -40,6 +42,16 @@ def test_each_stage_takes_effect_on_what_the_last_kept(spark, corpus, tmp_path):
     assert sorted(corpus_pipeline.run(spark, corpus).collect()) == sorted(docs.collect())
 
 
+def test_the_plans_for_large_data_give_the_same_rows_and_leave_only_these(spark, sample, configure):
+    expected = sorted(corpus_pipeline.run(spark, sample).collect())
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(shared.iterdir())
+    assert sorted(corpus_pipeline.run(spark, sample).collect()) == expected
+    assert [folder.name.split("-")[1] for folder in set(shared.iterdir()) - earlier] == ["packing"]
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [

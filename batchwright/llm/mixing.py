@@ -15,6 +15,7 @@ from batchwright.llm.corpus import BLANKS
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, join_dimension, store_sized
 from batchwright.operators.ordered import scan_groups, sum_before
+from batchwright.operators.partitions import spread_if_small
 from batchwright.sources.scratch import materialize
 
 # Adds ``weight`` to a table with one row per ``source``.
@@ -93,8 +94,9 @@ def mix_documents(
     no text is shuffled, however many documents there are. Odd rows fare as in ``plan_mix``.
     """
     identity = _id_and_origin(id_column, source_column)
+    sizes = spread_if_small(docs).select(*identity, size.alias("size"))
     cut_offs = aggregate(
-        _plan(docs.select(*identity, size.alias("size")), weighting, budget, max_epochs, seed),
+        _plan(sizes, weighting, budget, max_epochs, seed),
         ["origin", "documents", "epochs"],
         last_sampled="max(IF(copies > epochs, struct(shelf, draw), NULL))",
     )

@@ -71,7 +71,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text has no words, and so adds nothing to its source. Null is a source too.
     """
-    return standard_mixed_corpus(spread_if_small(docs.select(*DOCUMENTS.columns)))
+    return standard_mixed_corpus(docs.select(*DOCUMENTS.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

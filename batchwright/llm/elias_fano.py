@@ -13,6 +13,9 @@ from batchwright.llm.arrays import starts_of
 # From this many queries for each word of high bits, one sweep over them all beats searching.
 _SWEEP_FROM = 2
 
+# A value of up to this many bits lies within the eight bytes from its first one on.
+_ONE_READ_BITS = 57
+
 
 class PackedInts:
     """Integers of equal width, as few bits as their range needs: width, least value, then bits."""
@@ -20,6 +23,7 @@ class PackedInts:
     def __init__(self, words: np.ndarray):
         self._width, self._least = map(int, words[:2].view(np.int64))
         self._bits = words[2:]
+        self._from_byte = np.ndarray(self._bits.nbytes - 7, "<i8", self._bits, strides=1)
 
     @staticmethod
     def encode(values: np.ndarray) -> np.ndarray:
@@ -33,9 +37,17 @@ class PackedInts:
         return np.concatenate([np.array([width, least]).view(np.uint64), bits])
 
     def __getitem__(self, places: np.ndarray) -> np.ndarray:
-        word, shift = _word_and_shift(places * self._width)
-        bits = self._bits[word] >> shift | self._bits[word + 1] << 1 << (63 - shift)
-        return (bits & ((1 << self._width) - 1)).view(np.int64) + self._least
+        first_bits = places * self._width
+        if self._width > _ONE_READ_BITS:
+            word, shift = _word_and_shift(first_bits)
+            bits = self._bits[word] >> shift | self._bits[word + 1] << 1 << (63 - shift)
+            return (bits & ((1 << self._width) - 1)).view(np.int64) + self._least
+        values = self._from_byte[first_bits >> 3]
+        first_bits &= 7
+        values >>= first_bits
+        values &= (1 << self._width) - 1
+        values += self._least
+        return values
 
 
 class EliasFano:

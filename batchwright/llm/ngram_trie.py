@@ -14,6 +14,7 @@ Scores need the counts of all shards, and so are written later, to a file of the
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,9 @@ from batchwright.llm.tasks import create_shared, open_shared
 # Scores are whole numbers of these parts of a power of ten, which takes about twelve bits.
 STEPS_PER_DECADE = 256
 
+# The common words have ids below this, and are found in a plain table instead of by hashing.
+_SMALL_IDS = 1 << 19
+
 
 def quantise(log_probabilities: np.ndarray | float) -> np.ndarray:
     return np.rint(np.multiply(log_probabilities, STEPS_PER_DECADE)).astype(np.int64)
@@ -60,7 +64,17 @@ class Trie:
         return counts, scores
 
     def _labels_of(self, words: np.ndarray) -> np.ndarray:
-        return np.maximum(self._vocabulary.get_indexer(words), 0)
+        labels = self._small_labels[np.minimum(words, _SMALL_IDS).view(np.int64)]
+        large = np.flatnonzero(labels < 0)
+        labels[large] = np.maximum(self._vocabulary.get_indexer(words[large]), 0)
+        return labels
+
+    @cached_property
+    def _small_labels(self) -> np.ndarray:
+        """The label of each small id, and then -1 for all others."""
+        small, labels = self.words[self.words < _SMALL_IDS], np.zeros(_SMALL_IDS + 1, np.int64)
+        labels[small], labels[-1] = np.arange(len(small)), -1
+        return labels
 
     def _children(self, level: int, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """Each parent's child with that label, or -1. Repeats are searched once, in file order."""

@@ -1,28 +1,28 @@
 """An interpolated modified Kneser-Ney model (Chen and Goodman, 1998) as a sharded table of counts.
 
-N-grams are sharded by the word before their last. That word is in the context at every order, so
-one shard holds all counts that a probability needs, but for the unigram. Texts are scored by
-joining their windows to those shards.
+N-grams are sharded by the word before their last, which is in the context at every order. A word
+that is too common for one shard is *split* over several, by the word after it. What no shard can
+count alone is added up in one exchange of *tallies*: the distinct words before each word, and the
+totals of the contexts of split words. Texts are scored by joining their windows to the shards.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchwright.llm.arrays import row_hashes, starts_of, sum_by_row
-from batchwright.llm.corpus import bounded_sample, id_and_text
+from batchwright.llm.arrays import row_hashes, run_starts, scramble, sum_by_row
+from batchwright.llm.corpus import id_and_text
 from batchwright.llm.ngrams import (
-    FIRST_WORD,
     LOOKUPS,
     NOTHING,
     PARTIAL_SUMS,
-    UNKNOWN,
     Lanes,
     Layout,
     Sums,
@@ -31,8 +31,10 @@ from batchwright.llm.ngrams import (
     arriving_lookups,
     commonest_words,
     deal_counts,
+    dealt_by_shard,
     merged_counts,
     pack,
+    pack_runs,
     total_sums,
     unpack,
 )
@@ -44,55 +46,81 @@ from batchwright.llm.tasks import (
     map_batches,
     portions,
     releasing_shuffles,
+    whole,
 )
+from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, store_sized
 from batchwright.session import shuffle_partitions
-from batchwright.sources.scratch import Scratch, materialize
+from batchwright.sources.scratch import materialize
 
-# The discounts of counts 0, 1, 2 and more, for a sample too small to estimate them from.
+# The discounts of counts 0, 1, 2 and more, for too little text to estimate them from.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
+_RARITIES = 5
 
 # Surprise is summed in whole parts of a power of ten, so that the order of adding does not matter.
 _PARTS_PER_DECADE = 1 << 30
 
-# Rows under this shard number bring the sums that needed no counts.
-_SETTLED = -1
+# The commonest words get short ids and can be split. All others go by their hashes.
+_LISTED_WORDS = 1 << 18
+_PIECES_PER_SHARD = 2
+
+# Every task gets one number per shard. Beyond this many, shards grow larger instead.
+_MOST_SHARDS = 1 << 20
+
+# A tally is a context, latest word first and padded, and then these numbers: the total count of its
+# n-grams, how many of them count 1, 2 and more, and for a single word the distinct words before it.
+_TALLIED = 5
 
 
 @dataclass(frozen=True)
 class ContextLayout(Layout):
-    """Lists every trusted word; all others are one unknown word."""
+    """Keeps all words apart. ``pieces`` gives, by id, the number of shards that share a word."""
+
+    pieces: np.ndarray
 
     def unlisted_ids(self, hashes: np.ndarray) -> np.ndarray:
-        return np.full_like(hashes, UNKNOWN)
+        return hashes | np.uint64(1 << 63)
 
     def shard_keys(self, windows: np.ndarray) -> np.ndarray:
-        return windows[:, 1]
+        word, previous = windows[:, 0], windows[:, 1]
+        return self.first_shard(previous) + scramble(word) % self._pieces_of(previous)
+
+    def shard_of(self, windows: np.ndarray) -> np.ndarray:
+        return (self.shard_keys(windows) % np.uint64(self.shards)).astype(np.int32)
+
+    def first_shard(self, words: np.ndarray) -> np.ndarray:
+        return scramble(words) % np.uint64(self.shards)
+
+    def is_split(self, words: np.ndarray) -> np.ndarray:
+        return self._pieces_of(words) > 1
+
+    def split_words_in(self, shard: int) -> np.ndarray:
+        words = np.flatnonzero(self.pieces > 1).astype(np.uint64)
+        piece = (shard + self.shards - self.first_shard(words)) % np.uint64(self.shards)
+        return words[piece < self.pieces[words]]
+
+    def _pieces_of(self, words: np.ndarray) -> np.ndarray:
+        return self.pieces[np.where(words < len(self.pieces), words, NOTHING)]
 
 
 @dataclass(frozen=True)
 class Summary:
-    """What every task knows of the model. Its size is bounded by that of the training sample.
+    """What every task knows of the model: the listed words, and one number per shard.
 
-    ``discounts[n - 1]`` are those of n-grams. ``unigrams`` and ``backoffs`` go by word id, and
-    ``pairs`` is a one-hash Bloom filter of the trusted word pairs, with a byte per token.
+    ``discounts[n - 1]`` are those of n-grams. There are ``pairs`` distinct word pairs, and
+    ``unseen`` is the unigram probability of a word that no trusted text has.
     """
 
     layout: ContextLayout
     loads: np.ndarray
     discounts: np.ndarray
-    unigrams: np.ndarray
-    backoffs: np.ndarray
-    pairs: np.ndarray
-
-    def may_hold(self, pairs: np.ndarray) -> np.ndarray:
-        byte, mask = _filter_bits(pairs, len(self.pairs))
-        return self.pairs[byte] & mask != 0
+    pairs: int
+    unseen: float
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """A trained model. ``shards`` is stored, with a block of window ``counts`` per ``shard``.
+    """A trained model. ``shards`` stores blocks of ``counts`` and of ``tallies`` by ``shard``.
 
     ``fitted`` has the ``text_hash`` of each text that it has learned from.
     """
@@ -108,73 +136,141 @@ def train_kneser_ney(
     text_column: str = "text",
     *,
     order: int = 3,
-    max_training_bytes: int = 16 << 20,
     shard_tokens: int = 250_000,
 ) -> KneserNey:
-    """Fit the model to a reproducible sample of at most ``max_training_bytes`` of whole texts.
+    """Fit the model to every word of every trusted text.
 
     Words are separated by ASCII white space, A to Z count as lower case, and each text ends with a
     boundary token. No probability depends on ``shard_tokens``. A null text is empty and a repeated
     row counts each time. No rows give a model under which all texts have the same perplexity.
     """
-    spark = trusted.sparkSession
-    with releasing_shuffles(spark), Scratch(spark, "trusted") as scratch:
-        texts = id_and_text(trusted, id_column, text_column)
-        sample = scratch.store(bounded_sample(texts, max_training_bytes))
-        tokens, words, _ = commonest_words(sample, max_training_bytes // 2)
-        layout = ContextLayout(order, max(1, ceil(tokens / shard_tokens)), words)
-        schema = "shard int, tokens bigint, rarities binary, pairs binary, counts binary"
-        shards = materialize(
-            map_batches(deal_counts(sample, layout), _count_shards, schema, order=order)
+    texts = id_and_text(trusted, id_column, text_column)
+    with releasing_shuffles(trusted.sparkSession):
+        layout = _layout_for(texts, order, shard_tokens)
+        schema = "shard int, tokens bigint, rarities binary, counts binary"
+        counts = materialize(
+            map_batches(deal_counts(texts, layout), _count_shards, schema, order=order)
         )
-        fitted = store_sized(sample.selectExpr("xxhash64(text) AS text_hash").distinct())
-    return KneserNey(_summarize(shards, layout), shards.select("shard", "counts"), fitted)
+        reports = map_batches(counts, _report, "shard int, tallies binary", layout=layout)
+        schema = "shard int, rarities binary, tallies binary"
+        tallies = materialize(
+            map_batches(dealt_by_shard(reports, layout), _add_up, schema, order=order)
+        )
+        fitted = store_sized(texts.selectExpr("xxhash64(text) AS text_hash").distinct())
+    shards = counts.unionByName(tallies, allowMissingColumns=True).drop("tokens", "rarities")
+    return KneserNey(_summarize(counts, tallies, layout), shards, fitted)
 
 
 def perplexities(
-    docs: DataFrame, model: KneserNey, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    model: KneserNey,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    *,
+    passes: int = 5,
 ) -> DataFrame:
     """Per ``doc_id``: ``n_tokens``, and the exact ``perplexity`` of its whole text.
 
-    Only windows that hold a trusted word pair are shuffled, as the others match no count. A shard
-    is copied to as many tasks as its share of the lookups needs, so a hot word fills no single one.
+    The windows of all texts are larger than the texts. So the shards take turns, in ``passes``, and
+    only the windows of one are on disk at a time. A shard is copied to as many tasks as its share
+    of the trusted tokens needs.
 
     A null or empty text is scored as its end alone. Rows that share an id are scored together, and
     rows without one are left out. No rows give no rows, and other columns are ignored.
     """
-    summary = model.summary
-    lanes = Lanes.of(summary.loads, shuffle_partitions(docs.sparkSession))
     texts = id_and_text(docs, id_column, text_column).where("doc_id IS NOT NULL")
-    lookups = map_batches(texts, _ask, LOOKUPS, summary=summary, lanes=lanes)
-
-    edges, shard = F.lit(lanes.edges.astype(np.int32).tolist()), F.col("shard")
-    copies = model.shards.withColumn("task", F.explode(F.sequence(edges[shard], edges[shard + 1])))
-    both = copies.unionByName(lookups, allowMissingColumns=True)
-    counts_first = dealt_to_tasks(both, "task", lanes.tasks, [shard, F.isnull("counts")])
-    partial = map_batches(counts_first, _join, PARTIAL_SUMS, summary=summary, tasks=lanes.tasks)
-    return total_sums(partial, lanes.tasks, ["tokens", "surprise"]).selectExpr(
-        "doc_id",
-        "bigint(tokens) AS n_tokens",
-        f"pow(10, surprise / {_PARTS_PER_DECADE} / tokens) AS perplexity",
+    turns = np.arange(model.summary.layout.shards) % passes
+    with releasing_shuffles(docs.sparkSession):
+        parts = [materialize(_sums(texts, model, turns == turn)) for turn in np.unique(turns)]
+    return aggregate(
+        reduce(DataFrame.union, parts),
+        ["doc_id"],
+        n_tokens="bigint(sum(tokens))",
+        perplexity=f"pow(10, sum(surprise) / {_PARTS_PER_DECADE} / sum(tokens))",
     )
 
 
-class _Level:
-    """A shard's n-grams of one length, and their contexts, as the build side of two hash joins."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, discounts: np.ndarray):
-        self._length = grams.shape[1]
-        contexts, context = np.unique(row_hashes(grams[:, 1:]), return_inverse=True)
-        taken, totals = discounts[np.minimum(counts, 3)], np.bincount(context, counts)
-        self._grams, self._contexts = pd.Index(row_hashes(grams)), pd.Index(contexts)
-        # A miss has the index -1, and so finds the values for what was never seen.
-        self._own_parts = np.append((counts - taken) / totals[context], 0)
-        self._backoffs = np.append(np.bincount(context, taken) / totals, 1)
-
-    def interpolate(self, windows: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        gram = self._grams.get_indexer(row_hashes(windows[:, : self._length]))
-        context = self._contexts.get_indexer(row_hashes(windows[:, 1 : self._length]))
-        return self._own_parts[gram] + self._backoffs[context] * lower
+def _layout_for(texts: DataFrame, order: int, shard_tokens: int) -> ContextLayout:
+    tokens, listed, counts = commonest_words(texts, _LISTED_WORDS)
+    shards = min(max(1, ceil(tokens / shard_tokens)), _MOST_SHARDS)
+    shares = np.concatenate([[0, texts.count(), 0], counts]) / max(tokens, 1)
+    pieces = np.clip(np.ceil(shares * shards * _PIECES_PER_SHARD), 1, shards)
+    return ContextLayout(order, shards, listed, pieces.astype(np.uint32))
+
+
+def _sums(texts: DataFrame, model: KneserNey, is_asked: np.ndarray) -> DataFrame:
+    """Each document's ``tokens`` and ``surprise`` in the shards that are asked."""
+    spark, summary, asked = texts.sparkSession, model.summary, np.flatnonzero(is_asked)
+    lanes = Lanes.of(summary.loads * is_asked, shuffle_partitions(spark))
+    lookups = map_batches(texts, _ask, LOOKUPS, layout=summary.layout, lanes=lanes, only=is_asked)
+
+    edges = lanes.edges.astype(np.int32)
+    spans = {"shard": asked.astype(np.int32), "low": edges[asked], "high": edges[asked + 1]}
+    copies = model.shards.join(F.broadcast(spark.createDataFrame(pa.table(spans))), "shard")
+    both = copies.selectExpr("* EXCEPT (low, high)", "explode(sequence(low, high)) AS task")
+    both = both.unionByName(lookups, allowMissingColumns=True)
+    marked = both.selectExpr("*", "int(windows IS NOT NULL) AS is_lookup")
+    model_first = dealt_to_tasks(marked, "task", lanes.tasks, ["shard", "is_lookup"])
+    partial = map_batches(model_first, _join, PARTIAL_SUMS, summary=summary, tasks=lanes.tasks)
+    return total_sums(partial, lanes.tasks, ["tokens", "surprise"])
+
+
+class _Values:
+    """A number for each of some rows of ids, as the build side of a hash join."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, missing: float):
+        # A miss has the index -1, and so finds the value for what was never seen.
+        self._index, self._values = pd.Index(row_hashes(keys)), np.append(values, missing)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        return self._values[self._index.get_indexer(row_hashes(keys))]
+
+
+class _Shard:
+    """The probabilities that follow from one shard's counts and tallies."""
+
+    def __init__(self, rows: pa.RecordBatch, summary: Summary):
+        self._layout, order = summary.layout, summary.layout.order
+        blocks, width = rows["tallies"].drop_null(), order - 1 + _TALLIED
+        shared = unpack(blocks, width) if len(blocks) else np.empty((0, width), np.uint64)
+        lengths = np.count_nonzero(shared[:, :-_TALLIED], axis=1)
+
+        words = shared[lengths == 1]
+        own = (words[:, -1] - summary.discounts[0][np.minimum(words[:, -1], 3)]) / summary.pairs
+        self._unigrams = _Values(words[:, :1], own + summary.unseen, summary.unseen)
+        self._levels = []
+        for length, (grams, counts) in enumerate(_levels(rows["counts"].drop_null(), order), 1):
+            is_local, discounts = ~self._layout.is_split(grams[:, 1]), summary.discounts[length]
+            local = _context_tallies(grams[is_local], counts[is_local], order)
+            tallies = np.vstack([local, shared[(lengths == length) & (shared[:, -_TALLIED] > 0)]])
+            contexts, (totals, *rare, _) = tallies[:, :length], tallies[:, -_TALLIED:].T
+            taken = sum(discount * n for discount, n in zip(discounts[1:], rare, strict=True))
+            kept = counts - discounts[np.minimum(counts, 3)]
+            own = kept / _Values(contexts, totals, np.nan)[grams[:, 1:]]
+            self._levels.append((_Values(grams, own, 0), _Values(contexts, taken / totals, 1)))
+
+    def factors(self, windows: np.ndarray) -> np.ndarray:
+        """A factor for each window. Those of a text multiply to its probability.
+
+        Two parts of a token's probability may be unknown to its shard, and are traded with its
+        neighbours. The next window brings its unigram, and the first window that of the text's end.
+        The previous window brings the backoffs of those longer contexts that end in a split word.
+        """
+        probabilities = self._unigrams[windows[:, :1]]
+        traded = self._unigrams[windows[:, 1:2]] / probabilities
+        is_split, follows_split = self._layout.is_split(windows[:, :2]).T
+        for length, (own_parts, backoffs) in enumerate(self._levels, 2):
+            backoff = backoffs[windows[:, 1:length]]
+            probabilities = own_parts[windows[:, :length]] + backoff * probabilities
+            if length > 2:
+                traded[follows_split] /= backoff[follows_split]
+                traded[is_split] *= backoffs[windows[is_split, : length - 1]]
+        return probabilities * traded
+
+
+def _levels(block: pa.BinaryArray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    records = unpack(block, order + 1)
+    return _adjusted(records[:, :-1], records[:, -1].astype(np.int64))
 
 
 def _adjusted(windows: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -190,8 +286,8 @@ def _adjusted(windows: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray,
 
 
 def _rarities(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
+    """How many of the counts are 1, 2, 3, 4 and more."""
+    return np.bincount(np.minimum(counts, _RARITIES), minlength=_RARITIES + 1)[1:]
 
 
 def _discounts(rarities: np.ndarray) -> np.ndarray:
@@ -207,88 +303,111 @@ def _discounts(rarities: np.ndarray) -> np.ndarray:
 def _count_shards(batches: Batches, order: int) -> Iterator[Columns]:
     for shard, windows, counts in merged_counts(batches, order):
         levels = _adjusted(windows, counts)
+        # Windows compress better in the order of their contexts.
+        by_context = np.lexsort(np.roll(windows, -2, axis=1).T)
         yield {
             "shard": [shard],
             "tokens": [counts.sum()],
             "rarities": [pack(np.array([_rarities(adjusted) for _, adjusted in levels]))],
-            "pairs": [pack(*levels[0])],
-            "counts": [pack(windows, counts)],
+            "counts": [pack(windows[by_context], counts[by_context])],
         }
 
 
-def _summarize(shards: DataFrame, layout: ContextLayout) -> Summary:
-    """Derive the discounts and the per-word values from what the shards report on their pairs."""
-    reports = shards.drop("counts").toArrow().sort_by("shard")
-    loads, size = reports["tokens"].to_numpy().copy(), FIRST_WORD + len(layout.listed)
-    rarities = unpack(reports["rarities"], 4).reshape(layout.shards, -1, 4).sum(axis=0)
-    discounts = list(map(_discounts, rarities))
+def _tallies(contexts: np.ndarray, numbers: np.ndarray, order: int) -> np.ndarray:
+    contexts, numbers = sum_by_row(contexts, numbers)
+    padding = np.full((len(contexts), order - 1 - contexts.shape[1]), NOTHING, np.uint64)
+    return np.hstack([contexts, padding, numbers.astype(np.uint64)])
+
 
-    continued, totals, taken = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
-    seen = np.zeros(loads.sum() + 1, np.uint8)
-    for shard in range(layout.shards):
-        pairs = unpack(reports["pairs"][shard : shard + 1], 3)
-        word, previous, counts = pairs.astype(np.int64).T
-        np.add.at(continued, word, 1)
-        np.add.at(totals, previous, counts)
-        np.add.at(taken, previous, discounts[0][np.minimum(counts, 3)])
-        np.bitwise_or.at(seen, *_filter_bits(pairs[:, :2], len(seen)))
+def _context_tallies(grams: np.ndarray, counts: np.ndarray, order: int) -> np.ndarray:
+    numbers = [counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)]
+    return _tallies(grams[:, 1:], np.column_stack(numbers), order)
 
-    discounts.insert(0, _discounts(_rarities(continued)))
-    own_parts = (continued - discounts[0][np.minimum(continued, 3)]) / max(continued.sum(), 1)
-    unigrams = own_parts + (1 - own_parts.sum()) / (size - 1)
-    backoffs = np.divide(taken, totals, out=np.ones(size), where=totals > 0)
-    return Summary(layout, loads, np.array(discounts), unigrams, backoffs, seen)
 
+def _addressed(shards: np.ndarray, tallies: np.ndarray) -> Columns:
+    order = np.lexsort((tallies[:, 1], tallies[:, 0], tallies[:, 1] != NOTHING, shards))
+    starts = run_starts(shards[order])
+    return {"shard": shards[order[starts]], "tallies": pack_runs(starts, tallies[order])}
 
-def _filter_bits(pairs: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The byte and the mask of each pair in a Bloom filter of ``size`` bytes."""
-    hashes = row_hashes(pairs)
-    return (hashes >> 3) % np.uint64(size), 1 << (hashes & 7).astype(np.uint8)
+
+def _report(batches: Batches, layout: ContextLayout) -> Iterator[Columns]:
+    """Each shard's part of the tallies that it needs, with its own number in a last column.
+
+    A context of several words is added up in the shard that gets the windows which end in it.
+    """
+    order = layout.order
+    for shard, rows in groups(batches, "shard"):
+        levels = _levels(whole(rows)["counts"], order)
+        pairs, _ = levels[0]
+        words = np.concatenate([pairs[:, 0], pd.unique(pairs[:, 1]), layout.split_words_in(shard)])
+        numbers = np.zeros((len(words), _TALLIED), np.int64)
+        numbers[: len(pairs), -1] = 1
+        parts = [_tallies(words[:, None], numbers, order)]
+        for grams, counts in levels:
+            is_split = layout.is_split(grams[:, 1])
+            parts.append(_context_tallies(grams[is_split], counts[is_split], order))
+        tallies = _tallies(*np.hsplit(np.vstack(parts), [order - 1]), order)
+        is_word = ~tallies[:, 1:-_TALLIED].any(axis=1)
+        homes = layout.shard_of(tallies)
+        homes[is_word] = layout.first_shard(tallies[is_word, 0])
+        yield _addressed(homes, np.insert(tallies, tallies.shape[1], shard, axis=1))
+
+
+def _add_up(batches: Batches, order: int) -> Iterator[Columns]:
+    """Whole tallies for the shards that reported them, and the ``rarities`` of the words."""
+    for home, rows in groups(batches, "shard"):
+        reports = unpack(whole(rows)["tallies"], order + _TALLIED)
+        contexts, senders = reports[:, : order - 1], reports[:, -1].astype(np.int32)
+        tallies = _tallies(contexts, reports[:, order - 1 : -1], order)
+        places, _ = pd.factorize(row_hashes(contexts))
+        is_word, is_sent = ~tallies[:, 1:-_TALLIED].any(axis=1), senders != home
+        answers = _addressed(senders[is_sent], tallies[places[is_sent]])
+        yield {**answers, "rarities": [None] * len(answers["shard"])}
+
+        stays = ~is_word
+        stays[places[~is_sent]] = True
+        rarities = pack(_rarities(tallies[is_word, -1].astype(np.int64))[None])
+        yield {"shard": [home], "rarities": [rarities], "tallies": [pack(tallies[stays])]}
+
+
+def _summarize(counts: DataFrame, tallies: DataFrame, layout: ContextLayout) -> Summary:
+    """Derive the discounts from the few numbers that each shard reports."""
+    reports = counts.drop("counts").toArrow().sort_by("shard")
+    of_grams = unpack(reports["rarities"], _RARITIES).reshape(layout.shards, -1, _RARITIES)
+    blocks = tallies.select("rarities").dropna().toArrow()["rarities"]
+    of_words = unpack(blocks, _RARITIES) if len(blocks) else np.zeros((1, _RARITIES))
+    rarities = np.vstack([of_words.sum(axis=0), of_grams.sum(axis=0)])
+    discounts = np.array([_discounts(own[:-1]) for own in rarities])
+
+    words, pairs = map(int, rarities[:2].sum(axis=1))
+    taken = rarities[0] @ discounts[0][[1, 2, 3, 3, 3]] / pairs if pairs else 1
+    loads = reports["tokens"].to_numpy().copy()
+    return Summary(layout, loads, discounts, pairs, taken / (max(words, 1) + 1))
 
 
 def _surprise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * -_PARTS_PER_DECADE)
 
 
-def _ask(batches: Batches, summary: Summary, lanes: Lanes) -> Iterator[Columns]:
+def _ask(batches: Batches, layout: Layout, lanes: Lanes, only: np.ndarray) -> Iterator[Columns]:
     for batch in portions(batches, "text"):
-        doc_ids = batch["doc_id"].to_numpy()
-        windows, tokens = summary.layout.windows(batch["text"])
-        ends_pair = summary.may_hold(windows[:, :2])
-        follows_pair = np.roll(ends_pair, 1) & windows[:, 2:].any(axis=1)
-        windows[~follows_pair, 2:] = NOTHING
-        is_sent = ends_pair | follows_pair
-        owners = np.repeat(doc_ids, tokens)[is_sent]
-        yield address_lookups(windows[is_sent], owners, summary.layout, lanes)
-
-        alone = summary.backoffs[windows[:, 1]] * summary.unigrams[windows[:, 0]]
-        surprise = np.add.reduceat(_surprise(alone) * ~is_sent, starts_of(tokens))
-        for settled in address_sums([(doc_ids, np.column_stack([tokens, surprise]))], lanes.tasks):
-            blocks = len(settled["task"])
-            yield {
-                "task": settled["task"],
-                "shard": [_SETTLED] * blocks,
-                "windows": [None] * blocks,
-                "runs": settled["sums"],
-            }
+        windows, tokens = layout.windows(batch["text"])
+        is_sent = only[layout.shard_of(windows)]
+        owners = np.repeat(batch["doc_id"].to_numpy(), tokens)[is_sent]
+        yield address_lookups(windows[is_sent], owners, layout, lanes)
 
 
 def _join(batches: Batches, summary: Summary, tasks: int) -> Iterator[Columns]:
-    for shard, rows in groups(batches, "shard"):
-        if shard == _SETTLED:
-            yield from ({"task": batch["task"], "sums": batch["runs"]} for batch in rows)
-        else:
-            yield from address_sums(_join_shard(iter(rows), summary), tasks)
+    sums = (part for _, rows in groups(batches, "shard") for part in _join_shard(rows, summary))
+    return address_sums(sums, tasks)
 
 
 def _join_shard(rows: Batches, summary: Summary) -> Iterator[Sums]:
-    """The first row holds the shard's counts, and the lookups stream past them."""
-    first, order = next(rows), summary.layout.order
-    records = unpack(first["counts"][:1], order + 1)
-    adjusted = _adjusted(records[:, :-1], records[:, -1].astype(np.int64))
-    levels = [_Level(*level, summary.discounts[n]) for n, level in enumerate(adjusted, 1)]
-    for lookups in arriving_lookups(chain([first[1:]], rows), order):
-        probabilities = summary.unigrams[lookups.windows[:, 0]]
-        for level in levels:
-            probabilities = level.interpolate(lookups.windows, probabilities)
-        yield lookups.summed(np.zeros(len(probabilities)), _surprise(probabilities))
+    """The shard's own rows come first, and the lookups stream past them."""
+    parts = groups(rows, "is_lookup")
+    own = whole(next(parts)[1])
+    for _, asked in parts:
+        shard = _Shard(own, summary)
+        for lookups in arriving_lookups(asked, summary.layout.order):
+            factors = shard.factors(lookups.windows)
+            yield lookups.summed(np.ones(len(factors)), _surprise(factors))

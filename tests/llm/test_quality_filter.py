@@ -6,6 +6,7 @@ from math import ceil, log10
 import pyarrow.parquet as pq
 import pytest
 
+from batchwright.llm import kneser_ney
 from batchwright.llm.corpus import bounded_sample
 from batchwright.llm.kneser_ney import perplexities, train_kneser_ney
 from batchwright.llm.quality_filter import classify_quality
@@ -86,6 +87,26 @@ def test_perplexities_are_exact(spark, order, shard_tokens):
     assert [found[i]["perplexity"] for i in sorted(found)] == expected
 
 
+def test_every_trusted_text_is_counted_however_much_there_is(spark):
+    text = "concat(id, repeat(concat(' ', repeat('x', 999)), 100)) AS text"
+    trained = train_kneser_ney(spark.range(200).selectExpr("id AS doc_id", text))
+    assert trained.summary.loads.sum() == 200 * 102
+    assert trained.fitted.rows.count() == 200
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_split_and_unlisted_words_keep_their_exact_probabilities(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "_LISTED_WORDS", 20)
+    trusted = [*TRUSTED, *(f"u{n % 7} the v{n} the the end" for n in range(400)), *["a b"] * 300]
+    texts = [*trusted[::9], "", "a the a", "u1 the never b"]
+    texts += [prose(-seed, seed, 9000) for seed in range(1, 30)]
+    trained = train_kneser_ney(docs_of(spark, trusted), order=order, shard_tokens=200)
+    assert trained.summary.loads.max() < sum(words_of(text).count(b"the") for text in trusted)
+    found = by_id(perplexities(docs_of(spark, texts), trained, passes=2))
+    expected = list(map(PlainKneserNey(trusted, order).perplexity, texts))
+    assert [found[i]["perplexity"] for i in sorted(found)] == pytest.approx(expected, rel=1e-8)
+
+
 def test_each_language_is_cut_at_its_own_quantile(spark, model, as_if_large):
     vocabularies = {"aa": 100, "bb": 30_000, None: 3000}
     texts = [(prose(i, 30, size), lang) for lang, size in vocabularies.items() for i in range(41)]

@@ -13,11 +13,13 @@ from math import ceil, isqrt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchwright.operators.joins import join_method
 from batchwright.operators.merge import with_match_key
 from batchwright.operators.partitions import estimated_bytes
 from batchwright.operators.source_systems import HomeSource
 from batchwright.plans.feed import Feed
 from batchwright.plans.tables import Table
+from batchwright.session import shuffle_partitions
 from batchwright.sources.buckets import read_bucketed, write_bucketed
 from batchwright.sources.key_search import listing_of
 from batchwright.sources.warehouse import Transaction, Warehouse
@@ -25,8 +27,9 @@ from batchwright.sources.warehouse import Transaction, Warehouse
 # The last two parts of the folder of a row's file, which tell it from all other folders.
 FOLDER_OF_ROW = "substring_index(substring_index(_metadata.file_path, '/', -3), '/', 2)"
 
-# A task works through one bucket of the months in question, which is mostly a small part of this.
-_BUCKET_BYTES = 1 << 30
+# A task may have to sort a whole bucket, whose rows take many times their stored size in memory.
+_BUCKET_BYTES = 32 << 20
+_MOST_GROWTH = 8
 _MOST_BUCKETS = 100_000
 _SMALL_FILE_BYTES = 64 * 1024
 
@@ -50,6 +53,7 @@ class Segments:
         self._warehouse, self._feed, self._home = warehouse, feed, home
         self._table = table or feed.fact
         self._layout = Table(self._table.name, {**self._table.columns, feed.match_key: "string"})
+        self._identity = f"struct({', '.join(feed.key_columns)})"
         self.folders = list(warehouse.folders_of(self._table))
         self._names = {folder: _NAME.search(folder) for folder in self.folders}
         counts = {name and int(name["buckets"]) for name in self._names.values()}
@@ -69,8 +73,12 @@ class Segments:
         key, located = self._feed.match_key, self._located(own)
         if is_listed := listing_of(keys.select(key)):
             return self._folders_of(located.where(is_listed))
-        wanted = self.aligned(keys.select(key)).hint("merge")
-        return self._folders_of(located.join(wanted, key, "semi"))
+        return self._folders_of(located.join(self.wanted(keys), key, "semi"))
+
+    def wanted(self, rows: DataFrame) -> DataFrame:
+        """The distinct match keys of ``rows``, ready to have stored rows stream past them."""
+        keys = rows.select(self._feed.match_key)
+        return self.aligned(keys).distinct().hint(self._join_method(keys))
 
     def read(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders with their match key, in one partition for each bucket."""
@@ -84,7 +92,7 @@ class Segments:
 
     def replaced(self, stored: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
         """``stored`` without the rows that ``removed`` names by their key, and with ``added``."""
-        return self._replaced(stored, removed, added, self.buckets)
+        return self._replaced(stored, self._named(removed, self.buckets), added, self.buckets)
 
     def change(
         self,
@@ -96,20 +104,22 @@ class Segments:
         """Take some rows away and add others. All other folders keep their paths.
 
         ``among`` names the only folders that can hold removed rows, if they are known. Only a table
-        that has outgrown its buckets twice over is written anew as a whole.
+        that has outgrown its buckets eight times over is written anew as a whole.
         """
         whole = self._warehouse.scan(self._table, self.folders)
         size = estimated_bytes(whole) + estimated_bytes(added)
-        if self.buckets and 2 * self.buckets > min(size / _BUCKET_BYTES, _MOST_BUCKETS):
+        if self.buckets and _MOST_GROWTH * self.buckets > min(size / _BUCKET_BYTES, _MOST_BUCKETS):
             buckets, touched = self.buckets, self._crowded_folders()
+            named = self._named(removed, buckets)
             if searched := self.folders if among is None else among:
-                hit = self._join_rows(self._located(searched), removed, buckets, "semi")
+                hit = self._join_rows(self._located(searched), named, "semi")
                 touched = sorted({*touched, *self._folders_of(hit)})
             stored = self.read(touched)
         else:
             buckets, touched = self._buckets_for(size), self.folders
+            named = self._named(removed, buckets)
             stored = with_match_key(whole, self._feed).repartition(buckets, self._feed.match_key)
-        rows = self._replaced(stored, removed, added, buckets)
+        rows = self._replaced(stored, named, added, buckets)
         transaction.point(self._table, (f for f in self.folders if f not in touched))
         self._write(transaction, rows, buckets, self._monthly())
 
@@ -141,29 +151,37 @@ class Segments:
         return self._home.is_own if self._home and not is_arranged else "true"
 
     def _buckets_for(self, size: int) -> int:
-        """A small table shares its growth between more tasks and larger files."""
+        """A small table shares its growth between more tasks and larger files.
+
+        A large one gets buckets of a bounded size, in whole waves of tasks.
+        """
         cores = self._warehouse.spark.sparkContext.defaultParallelism
-        for_cores = min(cores, isqrt(size // _SMALL_FILE_BYTES))
-        return min(max(1, for_cores, ceil(size / _BUCKET_BYTES)), _MOST_BUCKETS)
+        needed = ceil(size / _BUCKET_BYTES)
+        if needed > cores:
+            return min(cores * ceil(needed / cores), _MOST_BUCKETS)
+        return max(1, needed, min(cores, isqrt(size // _SMALL_FILE_BYTES)))
 
     def _replaced(
-        self, stored: DataFrame, removed: DataFrame, added: DataFrame, buckets: int | None
+        self, stored: DataFrame, named: DataFrame, added: DataFrame, buckets: int | None
     ) -> DataFrame:
         added = added.selectExpr(*stored.columns)
         if buckets:
             added = added.repartition(buckets, self._feed.match_key)
-        return self._join_rows(stored, removed, buckets, "anti").union(added)
+        return self._join_rows(stored, named, "anti").union(added)
 
-    def _join_rows(
-        self, stored: DataFrame, named: DataFrame, buckets: int | None, how: str
-    ) -> DataFrame:
-        key, identity = self._feed.match_key, f"struct({', '.join(self._feed.key_columns)})"
-        named = named.selectExpr(f"{key} AS _key", f"{identity} AS _identity")
-        if buckets:
-            named = named.repartition(buckets, "_key")
+    def _named(self, rows: DataFrame, buckets: int | None) -> DataFrame:
+        """The keys of some rows, ready to have stored rows stream past them."""
+        named = rows.selectExpr(f"{self._feed.match_key} AS _key", f"{self._identity} AS _identity")
+        method = self._join_method(named)
+        return (named.repartition(buckets, "_key") if buckets else named).hint(method)
+
+    def _join_method(self, keys: DataFrame) -> str:
+        return join_method(keys, self.buckets or shuffle_partitions(keys.sparkSession))
+
+    def _join_rows(self, stored: DataFrame, named: DataFrame, how: str) -> DataFrame:
         # A second equality would become part of the join's key, which the buckets would not fit.
-        is_same = F.expr(f"{key} = _key AND array_contains(array(_identity), {identity})")
-        return stored.join(named.hint("merge"), is_same, how)
+        is_same = f"array_contains(array(_identity), {self._identity})"
+        return stored.join(named, F.expr(f"{self._feed.match_key} = _key AND {is_same}"), how)
 
     def _write(self, transaction: Transaction, rows: DataFrame, buckets: int, monthly: str) -> None:
         """Add a folder for each segment of ``rows``. Those that are ``monthly`` go by their age."""

@@ -42,7 +42,7 @@ def release_rows(warehouse: Warehouse, feed: Feed, corrections: DataFrame, run:
         conformed = scratch.store(conform(corrected, feed))
         winners = scratch.store(_unrivalled(conformed, warehouse, feed))
         source = with_lookup_ids(winners, warehouse, feed, scratch)
-        written = write_images(warehouse, feed, merge.images(source, merge.stored(winners)))
+        written = write_images(warehouse, feed, merge.images(source, merge.matching(winners)))
         images = warehouse.scan(feed.images, written)
         news = scratch.store(_new_outcomes(corrected, conformed, winners, images, feed))
         if not (dates := list(batch_sizes(news))):

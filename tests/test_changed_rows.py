@@ -67,6 +67,13 @@ def test_only_folders_in_which_a_row_changes_are_read_in_full_or_written(spark,
     assert len(FactMerge(job.warehouse, FEED, TRIAL_RUN).stored(keys).inputFiles()) == 1
 
 
+def test_a_merge_is_given_only_the_stored_rows_of_its_keys_and_each_once(spark, job):
+    arrange_fact(job.warehouse, FEED)
+    keys = spark.sql("SELECT explode(array('WARM', 'WARM', 'ABSENT', NULL)) AS order_key")
+    matching = FactMerge(job.warehouse, FEED, TRIAL_RUN).matching(keys)
+    assert values(matching, "order_id", "amount") == [("warm", 1)]
+
+
 def test_folders_that_a_month_keeps_gaining_are_joined(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(segments, "_MOST_ADDED_FOLDERS", 2)
     days = enumerate([JAN, FEB, MAR])

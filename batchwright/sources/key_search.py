@@ -21,7 +21,7 @@ MOST_LISTED_KEYS = 1000
 
 def listing_of(keys: DataFrame) -> str | None:
     """A test for one column of keys that a scan can use; None if they are too many to list."""
-    listed = [key for (key,) in keys.take(MOST_LISTED_KEYS + 1)]
+    listed = [key for (key,) in keys.dropna().take(MOST_LISTED_KEYS + 1)]
     return is_one_of(*keys.columns, listed) if len(listed) <= MOST_LISTED_KEYS else None
 
 

@@ -32,7 +32,7 @@ from batchwright.plans.tables import (
     LINEAGE_COLUMNS,
     SOURCE_REGISTRY,
 )
-from batchwright.session import run_together
+from batchwright.session import run_together, wide_steps_unfused
 from batchwright.sources.inline import inline_rows
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Warehouse, open_branch, open_tables
@@ -194,8 +194,9 @@ def replicate_applications(spark: SparkSession, location: str, run: Run = TRIAL_
     replica.copy_fact()
     backlog.load_backlog(job, batches_per_commit=1)
     replica.catch_up()
-    if not replica.differences().isEmpty():
-        raise RuntimeError("the replica differs from the applications")
+    with wide_steps_unfused(spark):
+        if not replica.differences().isEmpty():
+            raise RuntimeError("the replica differs from the applications")
     columns = [column for column in APPLICATIONS.fact.columns if column not in LINEAGE_COLUMNS]
     images = read_images(source, APPLICATIONS, start).select("src_file_date", "image", *columns)
     return by_name(images, source, APPLICATIONS)

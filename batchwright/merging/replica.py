@@ -1,14 +1,16 @@
 """A downstream copy of a fact that is kept in step from its images alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from batchwright.merging.change_feed import last_commit, read_images
 from batchwright.operators.grouping import aggregate
-from batchwright.operators.images import net_changes
+from batchwright.operators.images import TAKES_AWAY
+from batchwright.operators.joins import join_method
 from batchwright.operators.source_systems import home_source
 from batchwright.plans.feed import Feed
 from batchwright.plans.tables import SOURCE_REGISTRY, Table
-from batchwright.sources.scratch import Scratch
+from batchwright.session import shuffle_partitions
 from batchwright.sources.segments import Segments
 from batchwright.sources.warehouse import Warehouse
 
@@ -48,12 +50,9 @@ class Replica:
         waiting = range(self.position + 1, last_commit(self._source, self._feed) + 1)[:max_commits]
         if waiting:
             images = read_images(self._source, self._feed, self.position, waiting[-1])
-            with Scratch(self._target.spark, "replica") as scratch:
-                changes = scratch.store(net_changes(images, self._feed).drop("before"))
-                added = changes.where("after IS NOT NULL").select(self._feed.match_key, "after.*")
-                transaction = self._target.transaction()
-                self._segments().change(transaction, changes, added)
-                transaction.commit(**{self._position: waiting[-1]})
+            copy, transaction = self._segments(), self._target.transaction()
+            copy.change(transaction, images.where(TAKES_AWAY), self._lasting_rows(images, copy))
+            transaction.commit(**{self._position: waiting[-1]})
         return len(waiting)
 
     def differences(self) -> DataFrame:
@@ -64,5 +63,14 @@ class Replica:
         only_in = "IF(_side > 0, 'FACT', 'REPLICA') AS only_in"
         return balances.where("_side != 0").selectExpr("* EXCEPT (_side)", only_in)
 
+    def _lasting_rows(self, images: DataFrame, copy: Segments) -> DataFrame:
+        """The rows that a commit leaves and no later one takes away. Only keys are compared."""
+        key, identity = self._feed.match_key, f"struct({', '.join(self._feed.key_columns)})"
+        gone = images.where(TAKES_AWAY).selectExpr(key, f"{identity} AS _gone", "commit_no AS _at")
+        method = join_method(gone, copy.buckets or shuffle_partitions(images.sparkSession))
+        ends = copy.aligned(gone).withColumnRenamed(key, "_key").hint(method)
+        is_ended = f"{key} = _key AND commit_no < _at AND array_contains(array(_gone), {identity})"
+        return images.where("is_final").join(ends, F.expr(is_ended), "anti")
+
     def _segments(self) -> Segments:
         return Segments(self._target, self._feed, self._home, self.table)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchwright.functions.sql_text import literal
 from batchwright.plans.tables import Table
+from batchwright.session import wide_steps_unfused
 from batchwright.sources.tables import as_patterns
 from batchwright.sources.warehouse import Transaction, Warehouse
 
@@ -85,7 +86,7 @@ def write_bucketed(
     rows: DataFrame, folder: str, key: str, count: int, partitioned_by: str | None = None
 ) -> None:
     """Write rows that are in ``count`` partitions by key, so that each task fills one bucket."""
-    with _passing_name(rows.sparkSession) as name:
+    with wide_steps_unfused(rows.sparkSession), _passing_name(rows.sparkSession) as name:
         writer = rows.write.bucketBy(count, key).sortBy(key)
         writer.saveAsTable(name, "parquet", partitionBy=partitioned_by, path=folder)
 

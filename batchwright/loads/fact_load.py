@@ -22,7 +22,7 @@ from batchwright.merging.change_feed import write_images
 from batchwright.merging.upsert import FactMerge
 from batchwright.operators.conform import replace_columns
 from batchwright.plans.feed import BATCH_DATE
-from batchwright.session import SparkThreads
+from batchwright.session import SparkThreads, wide_steps_unfused
 from batchwright.sources.scratch import Scratch
 from batchwright.sources.warehouse import Transaction
 
@@ -55,6 +55,7 @@ class FactLoad:
     def run(self, strict: bool = False) -> list[FactResult]:
         job, batches, spark = self.job, self.batches, self.warehouse.spark
         with (
+            wide_steps_unfused(spark),
             Scratch(spark, "staged") as self.scratch,
             SparkThreads(spark) as threads,
             job.log.load(batches) as totals,

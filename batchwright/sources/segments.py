@@ -167,13 +167,16 @@ class Segments:
         added = added.selectExpr(*stored.columns)
         if buckets:
             added = added.repartition(buckets, self._feed.match_key)
-        return self._join_rows(stored, named, "anti").union(added)
+        # In this order the union keeps the buckets, so that one task writes both parts of each.
+        return added.union(self._join_rows(stored, named, "anti"))
 
     def _named(self, rows: DataFrame, buckets: int | None) -> DataFrame:
         """The keys of some rows, ready to have stored rows stream past them."""
-        named = rows.selectExpr(f"{self._feed.match_key} AS _key", f"{self._identity} AS _identity")
-        method = self._join_method(named)
-        return (named.repartition(buckets, "_key") if buckets else named).hint(method)
+        key = self._feed.match_key
+        named = rows.selectExpr(key, f"{self._identity} AS _identity")
+        dealt = named.repartition(buckets, key) if buckets else named
+        # Spark would resize a shuffle right below a join, and then shuffle stored rows twice.
+        return dealt.withColumnRenamed(key, "_key").hint(self._join_method(named))
 
     def _join_method(self, keys: DataFrame) -> str:
         return join_method(keys, self.buckets or shuffle_partitions(keys.sparkSession))

@@ -14,7 +14,7 @@ from batchwright.functions.sql_text import compiled_apart, literal, names_where,
 from batchwright.functions.text import clean, fold, is_filled
 from batchwright.operators.filters import keep_where
 from batchwright.operators.grouping import aggregate, latest_rows
-from batchwright.operators.partitions import spread_if_small
+from batchwright.operators.partitions import spread_if_uneven
 from batchwright.plans.feed import ARRIVAL_ORDER, BATCH_DATE, Feed, Field
 
 
@@ -54,7 +54,7 @@ def conform(extract: DataFrame, feed: Feed, keep_rejected: bool = False) -> Data
     bad_columns = names_where({f.source: _is_bad(f) for f in feed.strict_fields})
     texts = ", ".join(field.source for field in feed.fields)
     whole = [f"array({texts}) AS _whole"] if keep_rejected else []
-    rows = _beside_raw_text(spread_if_small(extract), feed.fields, [*ARRIVAL_ORDER, *whole])
+    rows = _beside_raw_text(spread_if_uneven(extract), feed.fields, [*ARRIVAL_ORDER, *whole])
     columns = [
         *ARRIVAL_ORDER,
         f"{fold(feed.key.target)} AS {feed.match_key}",

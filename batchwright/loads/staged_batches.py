@@ -34,6 +34,7 @@ class StagedBatches:
         is_good = f"{feed.key.target} IS NOT NULL AND bad_columns IS NULL"
         self._good = self._rows.where(is_good).drop("rejected", "bad_columns")
         self._repeated = self._repeated_keys()
+        self._rivals = self._rows_of_repeated_keys() if self._repeated.size else None
 
     def reject_bad_values(self) -> None:
         if self._faults["bad_rows"]:
@@ -54,10 +55,15 @@ class StagedBatches:
 
     @cached_property
     def latest(self) -> DataFrame:
-        """The latest good row of each key in each batch, conformed."""
+        """The latest good row of each key in each batch, conformed.
+
+        It takes one scan of the typed rows, and a second only if some latest row came twice.
+        """
         if not self._repeated.size:
             return self._good
         marked = join_dimension(self._good, self._repeated, self._batch_key)
+        if self._rivals.where("is_winner AND copies > 1").isEmpty():
+            return marked.where("_winner IS NULL OR row_id = _winner").drop("_winner")
         winners = marked.where("row_id = _winner").distinct()
         return marked.where("_winner IS NULL").union(winners).drop("_winner")
 
@@ -66,8 +72,7 @@ class StagedBatches:
         rows = rejected_rows(self._rows, self._feed)
         if not self._repeated.size:
             return rows.distinct() if self._faults["faulty_rows"] else None
-        rivals = join_dimension(self._good, self._repeated, self._batch_key, "inner")
-        losers = rivals.where("row_id != _winner").selectExpr("row_id").distinct()
+        losers = self._rivals.where("NOT is_winner").selectExpr("row_id").distinct()
         raw = join_dimension(self._raw, store_sized(losers, self._scratch), ["row_id"], "inner")
         return rows.unionByName(as_superseded(raw)).distinct()
 
@@ -81,6 +86,13 @@ class StagedBatches:
         )
         return store_sized(keys.where("copies > 1").drop("copies"), self._scratch)
 
+    def _rows_of_repeated_keys(self) -> DataFrame:
+        """The ``row_id`` of each, its number of ``copies``, and whether it ``is_winner``."""
+        named = [*self._batch_key, "row_id"]
+        rivals = join_dimension(self._good.select(*named), self._repeated, self._batch_key, "inner")
+        counted = aggregate(rivals, named, copies="count(*)", is_winner="any(row_id = _winner)")
+        return self._scratch.store(counted.drop(*self._batch_key))
+
 
 def as_superseded(raw: DataFrame) -> DataFrame:
     """Good raw rows that are set aside because their key has a later one."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from batchwright.llm.arrays import row_hashes, run_starts, scramble, sum_by_row
 from batchwright.llm.corpus import id_and_text
 from batchwright.llm.ngrams import (
+    BOUNDARY,
     LOOKUPS,
     NOTHING,
     PARTIAL_SUMS,
@@ -48,6 +49,7 @@ from batchwright.llm.tasks import (
     releasing_shuffles,
     whole,
 )
+from batchwright.llm.words import split_words
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, store_sized
 from batchwright.session import shuffle_partitions
@@ -88,6 +90,26 @@ class ContextLayout(Layout):
     def shard_of(self, windows: np.ndarray) -> np.ndarray:
         return (self.shard_keys(windows) % np.uint64(self.shards)).astype(np.int32)
 
+    def windows_in(self, only: np.ndarray, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows of the shards that ``only`` marks, and how many of them each text has.
+
+        Shards are worked out once for each distinct word, and no other window is ever built.
+        """
+        words = split_words(texts)
+        ids = np.append(self.ids_of(words.distinct), np.uint64(BOUNDARY))
+        places = np.insert(words.places, np.cumsum(words.per_text), len(words.distinct))
+        previous = np.roll(places, 1).astype(np.intp)
+        keys, pieces = self.first_shard(ids).astype(np.int32).take(previous), self._pieces_of(ids)
+        split = np.flatnonzero((pieces > 1).take(previous))
+        keys[split] += (scramble(ids)[places[split]] % pieces[previous[split]]).astype(np.int32)
+        # A key is a first shard plus a piece, and so goes round the shards at most once.
+        sent = np.flatnonzero(np.tile(only, 2).take(keys))
+        columns = [ids.take(places.take(sent - back, mode="wrap")) for back in range(self.order)]
+        for back in range(2, self.order):
+            columns[back][columns[back - 1] <= BOUNDARY] = NOTHING
+        ends = np.searchsorted(sent, np.cumsum(words.per_text + 1))
+        return np.column_stack(columns), np.diff(ends, prepend=0)
+
     def first_shard(self, words: np.ndarray) -> np.ndarray:
         return scramble(words) % np.uint64(self.shards)
 
@@ -389,12 +411,13 @@ def _surprise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) * -_PARTS_PER_DECADE)
 
 
-def _ask(batches: Batches, layout: Layout, lanes: Lanes, only: np.ndarray) -> Iterator[Columns]:
+def _ask(
+    batches: Batches, layout: ContextLayout, lanes: Lanes, only: np.ndarray
+) -> Iterator[Columns]:
     for batch in portions(batches, "text"):
-        windows, tokens = layout.windows(batch["text"])
-        is_sent = only[layout.shard_of(windows)]
-        owners = np.repeat(batch["doc_id"].to_numpy(), tokens)[is_sent]
-        yield address_lookups(windows[is_sent], owners, layout, lanes)
+        windows, per_text = layout.windows_in(only, batch["text"])
+        owners = np.repeat(batch["doc_id"].to_numpy(), per_text)
+        yield address_lookups(windows, owners, layout, lanes, narrow=True)
 
 
 def _join(batches: Batches, summary: Summary, tasks: int) -> Iterator[Columns]:
@@ -408,6 +431,6 @@ def _join_shard(rows: Batches, summary: Summary) -> Iterator[Sums]:
     own = whole(next(parts)[1])
     for _, asked in parts:
         shard = _Shard(own, summary)
-        for lookups in arriving_lookups(asked, summary.layout.order):
+        for lookups in arriving_lookups(asked, summary.layout.order, narrow=True):
             factors = shard.factors(lookups.windows)
             yield lookups.summed(np.ones(len(factors)), _surprise(factors))

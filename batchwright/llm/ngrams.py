@@ -9,6 +9,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -60,12 +61,15 @@ class Layout(ABC):
     def shard_of(self, windows: np.ndarray) -> np.ndarray:
         return (scramble(self.shard_keys(windows)) % np.uint64(self.shards)).astype(np.int32)
 
+    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
+        places = self._places.get_indexer(hashes)
+        listed_ids = (places + FIRST_WORD).astype(np.uint64)
+        return np.where(places < 0, self.unlisted_ids(hashes), listed_ids)
+
     def windows(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The window of every token, and the number of tokens of each text."""
         words = split_words(texts)
-        places = self._places.get_indexer(words.distinct)
-        listed_ids = (places + FIRST_WORD).astype(np.uint64)
-        ids = np.where(places < 0, self.unlisted_ids(words.distinct), listed_ids)
+        ids = self.ids_of(words.distinct)
         tokens = np.insert(ids[words.places], np.cumsum(words.per_text), BOUNDARY)
         columns = [tokens, np.roll(tokens, 1)]
         for back in range(2, self.order):
@@ -129,6 +133,41 @@ def unpack(blocks: pa.BinaryArray, width: int) -> np.ndarray:
     return np.hstack([np.frombuffer(part, np.uint64).reshape(width, -1) for part in contents]).T
 
 
+def pack_narrow(starts: np.ndarray, ids: np.ndarray) -> list[bytes]:
+    """Like ``pack_runs``, but smaller for a matrix of ids of which most fit 32 bits.
+
+    A block holds its number of rows, the ids plus 1 in planes of one byte, and then in full those
+    that are too wide and so stand there as 0.
+    """
+    is_wide = ids >= np.iinfo(np.uint32).max
+    codes = np.where(is_wide, 0, ids + 1).astype(np.uint32, order="C").view(np.uint8)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [
+        compress(
+            int(end - start).to_bytes(8, "little")
+            + codes[start:end].T.copy().tobytes()
+            + ids[start:end][is_wide[start:end]].tobytes()
+        )
+        for start, end in pairwise([*starts, len(ids)])
+    ]
+
+
+def unpack_narrow(blocks: pa.BinaryArray, width: int) -> np.ndarray:
+    """The rows of one or more blocks from ``pack_narrow`` as one matrix."""
+    planes, wide = [], []
+    for content in map(zstandard.ZstdDecompressor().decompress, blocks.to_pylist()):
+        size = 4 * width * int.from_bytes(content[:8], "little")
+        planes.append(np.frombuffer(content, np.uint8, size, 8).reshape(width, 4, -1))
+        wide.append(content[8 + size :])
+    low, *higher = np.concatenate(planes, axis=2).swapaxes(0, 1)
+    codes = low.astype(np.uint32)
+    for place, plane in enumerate(higher, 1):
+        codes |= plane.astype(np.uint32) << 8 * place
+    ids = codes.T - np.uint64(1)
+    ids[codes.T == 0] = np.frombuffer(b"".join(wide), np.uint64)
+    return ids
+
+
 def unpacked_portions(batches: Batches, column: str, width: int) -> Iterator[np.ndarray]:
     """The rows of a column of blocks, in matrices of a bounded size."""
     for batch in portions(batches, column, _UNPACKED_AT_ONCE, _unpacked_bytes):
@@ -177,7 +216,7 @@ def merged_counts(batches: Batches, order: int) -> Iterator[tuple[int, np.ndarra
 
 
 def address_lookups(
-    windows: np.ndarray, doc_ids: np.ndarray, layout: Layout, lanes: Lanes
+    windows: np.ndarray, doc_ids: np.ndarray, layout: Layout, lanes: Lanes, narrow: bool = False
 ) -> Columns:
     """Rows of ``LOOKUPS`` that take each window, with its document, to a task of its shard."""
     shards = layout.shard_of(windows)
@@ -191,16 +230,17 @@ def address_lookups(
     return {
         "task": tasks[order[blocks]],
         "shard": shards[order[blocks]],
-        "windows": pack_runs(blocks, windows.take(order, axis=0)),
+        "windows": (pack_narrow if narrow else pack_runs)(blocks, windows.take(order, axis=0)),
         "runs": pack_runs(np.searchsorted(runs, blocks), doc_ids[runs], lengths),
     }
 
 
-def arriving_lookups(batches: Batches, order: int) -> Iterator[Lookups]:
-    """The lookups in rows of ``LOOKUPS``, a bounded portion at a time."""
-    for batch in portions(batches, "windows", _UNPACKED_AT_ONCE, _unpacked_bytes):
+def arriving_lookups(batches: Batches, order: int, narrow: bool = False) -> Iterator[Lookups]:
+    """The lookups in rows of ``LOOKUPS``, a bounded portion at a time. ``narrow`` is as sent."""
+    read, limit = (unpack_narrow, _UNPACKED_AT_ONCE // 2) if narrow else (unpack, _UNPACKED_AT_ONCE)
+    for batch in portions(batches, "windows", limit, _unpacked_bytes):
         doc_ids, lengths = unpack(batch["runs"], 2).astype(np.int64).T
-        yield Lookups(unpack(batch["windows"], order), doc_ids, lengths)
+        yield Lookups(read(batch["windows"], order), doc_ids, lengths)
 
 
 def address_sums(parts: Iterable[Sums], tasks: int) -> Iterator[Columns]:

@@ -23,15 +23,17 @@ class Words:
 def split_words(texts: pa.StringArray) -> Words:
     """Split texts without nulls at ASCII white space, with A to Z in lower case."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    is_word = pc.not_equal(pieces.flatten(), "")
-    coded = pieces.flatten().filter(is_word).dictionary_encode()
+    coded = pieces.flatten().dictionary_encode()
     spellings = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    owners = pc.list_parent_indices(pieces).filter(is_word).to_numpy()
-    return Words(
-        np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings)),
-        coded.indices.to_numpy(),
-        np.bincount(owners, minlength=len(texts)),
-    )
+    distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+    places, ends = coded.indices.to_numpy(), np.cumsum(pc.list_value_length(pieces).to_numpy())
+    # Outer white space leaves empty pieces, which are cheaper to drop as numbers than as strings.
+    if (empty := pc.index(coded.dictionary, "").as_py()) >= 0:
+        is_empty = places == empty
+        ends -= np.searchsorted(np.flatnonzero(is_empty), ends)
+        distinct, places = np.delete(distinct, empty), places[~is_empty]
+        places -= places > empty
+    return Words(distinct, places, np.diff(ends, prepend=0))
 
 
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -49,7 +49,7 @@ from batchwright.llm.tasks import (
     releasing_shuffles,
     whole,
 )
-from batchwright.llm.words import split_words
+from batchwright.llm.words import Splitter, scan_words, split_words
 from batchwright.operators.grouping import aggregate
 from batchwright.operators.joins import Sized, store_sized
 from batchwright.session import shuffle_partitions
@@ -79,6 +79,7 @@ class ContextLayout(Layout):
     """Keeps all words apart. ``pieces`` gives, by id, the number of shards that share a word."""
 
     pieces: np.ndarray
+    splitter: Splitter = split_words
 
     def unlisted_ids(self, hashes: np.ndarray) -> np.ndarray:
         return hashes | np.uint64(1 << 63)
@@ -95,7 +96,7 @@ class ContextLayout(Layout):
 
         Shards are worked out once for each distinct word, and no other window is ever built.
         """
-        words = split_words(texts)
+        words = self.splitter(texts)
         ids = np.append(self.ids_of(words.distinct), np.uint64(BOUNDARY))
         places = np.insert(words.places, np.cumsum(words.per_text), len(words.distinct))
         previous = np.roll(places, 1).astype(np.intp)
@@ -213,11 +214,11 @@ def perplexities(
 
 
 def _layout_for(texts: DataFrame, order: int, shard_tokens: int) -> ContextLayout:
-    tokens, listed, counts = commonest_words(texts, _LISTED_WORDS)
+    tokens, listed, counts = commonest_words(texts, _LISTED_WORDS, splitter=scan_words)
     shards = min(max(1, ceil(tokens / shard_tokens)), _MOST_SHARDS)
     shares = np.concatenate([[0, texts.count(), 0], counts]) / max(tokens, 1)
     pieces = np.clip(np.ceil(shares * shards * _PIECES_PER_SHARD), 1, shards)
-    return ContextLayout(order, shards, listed, pieces.astype(np.uint32))
+    return ContextLayout(order, shards, listed, pieces.astype(np.uint32), splitter=scan_words)
 
 
 def _sums(texts: DataFrame, model: KneserNey, is_asked: np.ndarray) -> DataFrame:

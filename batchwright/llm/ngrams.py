@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from batchwright.llm.arrays import run_starts, scramble, starts_of, sum_by_row
 from batchwright.llm.tasks import Batches, Columns, dealt_to_tasks, groups, map_batches, portions
-from batchwright.llm.words import split_words
+from batchwright.llm.words import Splitter, split_words
 from batchwright.operators.grouping import aggregate
 from batchwright.session import shuffle_partitions
 
@@ -40,12 +40,17 @@ _SUMS_AT_ONCE = 500_000
 
 @dataclass(frozen=True)
 class Layout(ABC):
-    """How a model numbers words and shards n-grams. ``listed`` words get small ids, in order."""
+    """How a model numbers words and shards n-grams. ``listed`` words get small ids, in order.
+
+    They are listed by the hashes that ``splitter`` gives them.
+    """
 
     order: int
     shards: int
     listed: np.ndarray
 
+    splitter = staticmethod(split_words)
+
     def __post_init__(self) -> None:
         if self.order < 2:
             raise ValueError("the order must be at least 2")
@@ -68,7 +73,7 @@ class Layout(ABC):
 
     def windows(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The window of every token, and the number of tokens of each text."""
-        words = split_words(texts)
+        words = self.splitter(texts)
         ids = self.ids_of(words.distinct)
         tokens = np.insert(ids[words.places], np.cumsum(words.per_text), BOUNDARY)
         columns = [tokens, np.roll(tokens, 1)]
@@ -175,14 +180,16 @@ def unpacked_portions(batches: Batches, column: str, width: int) -> Iterator[np.
 
 
 def commonest_words(
-    texts: DataFrame, limit: int, least: int = 1
+    texts: DataFrame, limit: int, least: int = 1, splitter: Splitter = split_words
 ) -> tuple[int, np.ndarray, np.ndarray]:
     """The number of tokens, and the hashes and counts of up to ``limit`` words, commonest first.
 
     With ``least`` above 1 the counts are lower bounds: a portion of text in which a word occurs
     less often does not report it.
     """
-    reports = map_batches(texts.select("text"), _count_words, "word bigint, n bigint", least=least)
+    reports = map_batches(
+        texts.select("text"), _count_words, "word bigint, n bigint", least=least, splitter=splitter
+    )
     counted = aggregate(reports, ["word"], n="sum(n)").orderBy(F.desc("n"), "word")
     top = counted.limit(limit + 1).toArrow()
     counts = top["n"].to_numpy()
@@ -304,10 +311,10 @@ def _merge(batches: Batches, order: int) -> tuple[np.ndarray, np.ndarray]:
     return windows, counts.view(np.int64)
 
 
-def _count_words(batches: Batches, least: int) -> Iterator[Columns]:
+def _count_words(batches: Batches, least: int, splitter: Splitter) -> Iterator[Columns]:
     """The row without a word counts all tokens, and so comes out on top."""
     for batch in portions(batches, "text"):
-        words = split_words(batch["text"])
+        words = splitter(batch["text"])
         counts = np.bincount(words.places)
         yield {"word": words.distinct[counts >= least].view(np.int64), "n": counts[counts >= least]}
         yield {"word": [None], "n": [len(words.places) + len(batch)]}

@@ -1,12 +1,23 @@
 """Texts as bytes and as hashed words, a batch at a time."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+from batchwright.llm.arrays import ranges, scramble, starts_of
+
+# The arrays for this much text stay in the processor's cache.
+_SCANNED_AT_ONCE = 1 << 19
+
+# Words are read in parts of eight bytes. The last is filled up with 0xFF, which UTF-8 never has.
+_PART = 8
+_FILLERS = ~np.array([(1 << 8 * length) - 1 for length in range(_PART + 1)], np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -20,6 +31,9 @@ class Words:
     per_text: np.ndarray
 
 
+Splitter = Callable[[pa.StringArray], Words]
+
+
 def split_words(texts: pa.StringArray) -> Words:
     """Split texts without nulls at ASCII white space, with A to Z in lower case."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
@@ -36,6 +50,27 @@ def split_words(texts: pa.StringArray) -> Words:
     return Words(distinct, places, np.diff(ends, prepend=0))
 
 
+def scan_words(texts: pa.StringArray) -> Words:
+    """The words of ``split_words`` under other hashes, for texts that are read many times.
+
+    They are hashed where they lie and never become strings, which is several times as fast.
+    """
+    lowered = pc.ascii_lower(texts).cast(pa.binary())
+    data, offsets = bytes_of(pc.binary_join_element_wise(lowered, b"", b" " * _PART))
+    is_blank = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    found, words_before, low = [np.empty(0, np.uint64)], np.zeros(len(offsets), np.int64), 0
+    while low < len(data):
+        high = min(low + _SCANNED_AT_ONCE, len(data) - 1)
+        high += is_blank[high:].argmax() + 1
+        edges = np.flatnonzero(np.diff(is_blank[low:high], prepend=True))
+        starts = edges[::2] + low
+        found.append(_word_hashes(data, starts, edges[1::2] - edges[::2]))
+        words_before += np.searchsorted(starts, offsets)
+        low = high
+    places, distinct = pd.factorize(np.concatenate(found), size_hint=words_before[-1] // 4)
+    return Words(distinct, places, np.diff(words_before))
+
+
 def bytes_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or blobs end to end, and where each begins and the last ends."""
     if not len(values):
@@ -50,3 +85,19 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Ar
     """Strings or blobs that are views of the bytes of ``data`` between ``offsets``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the hashes of its parts, each salted by its place in the word."""
+    parts = np.ndarray(len(data) - _PART + 1, "<u8", data, strides=1)
+
+    def hashed(words: np.ndarray | slice, skipped: np.ndarray) -> np.ndarray:
+        fillers = _FILLERS.take(lengths[words] - skipped, mode="clip")
+        return scramble((parts[starts[words] + skipped] | fillers) ^ scramble(skipped))
+
+    hashes = hashed(slice(None), np.zeros(1, np.int64))
+    long = np.flatnonzero(lengths > _PART)
+    more = (lengths[long] - 1) // _PART
+    later = hashed(np.repeat(long, more), ranges(np.ones_like(more), more) * _PART)
+    hashes[long] += np.add.reduceat(later, starts_of(more))
+    return hashes
